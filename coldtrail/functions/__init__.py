@@ -1,5 +1,6 @@
 """Spark SQL expressions for log records.
 
 Each function takes expressions as SQL text and returns SQL text, so they nest freely and fit ``selectExpr``,
-``where``, ``spark.sql`` and :func:`coldtrail.functions.sql.named`. All of them run in the JVM.
+``where``, ``spark.sql`` and :func:`coldtrail.functions.sql.named`. They run in the JVM; only
+:mod:`coldtrail.functions.encoding` works on Arrow batches instead.
 """

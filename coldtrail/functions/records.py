@@ -1,8 +1,6 @@
 """Expressions over a record's ``timestamp_ms``, ``record_key``, ``record_value`` and ``headers`` columns."""
 
-from collections.abc import Callable
-
-from coldtrail.functions.binary import big_endian, byte_count, from_hex, from_little_endian, little_endian
+from coldtrail.functions.binary import byte_count, from_hex, from_little_endian, little_endian
 from coldtrail.functions.sql import array_length, array_total, listed, quoted
 
 # Headers that backups and restores add to trace a record to its source. They are not part of its content.
@@ -18,7 +16,6 @@ CREATE_TIME = 0
 # header's two length fields.
 _FRAME_FIELDS_BYTES = 4 + 8 + 8 + 4 + 4 + 2
 _HEADER_FIELDS_BYTES = 2 + 4
-_MAX_U16 = 65_535
 
 
 def header(key: str) -> str:
@@ -61,52 +58,8 @@ def record_size() -> str:
     return f"({data_bytes()} + {array_total(header_sizes)})"
 
 
-def _sized(data: str, encode: Callable[[str, int], str]) -> str:
-    """Bytes behind their 4-byte length. Null is length -1, so it differs from empty."""
-    return f"concat({encode(f'coalesce(octet_length({data}), -1)', 4)}, coalesce(binary({data}), X''))"
-
-
-def canonical_bytes(offset: str = "record_offset") -> str:
-    """The bytes that define "the same record" in the source, an archive and a restored topic.
-
-    They cover the partition, the source offset, the timestamp, key, value and the user headers in order.
-    """
-    each_header = f"concat(bytes, {_sized('h.key', big_endian)}, {_sized('h.value', big_endian)})"
-    header_count = big_endian(f"array_size({user_headers()})", 4)
-    return f"""concat(
-        {big_endian("partition_no", 4)}, {big_endian(offset, 8)}, {big_endian("timestamp_ms", 8)},
-        {_sized("record_key", big_endian)}, {_sized("record_value", big_endian)},
-        aggregate({user_headers()}, {header_count}, (bytes, h) -> {each_header}))"""
-
-
-def record_sha256(offset: str = "record_offset") -> str:
-    return f"sha2({canonical_bytes(offset)}, 256)"
-
-
-def _u16(number: str, what: str) -> str:
-    too_large = f"raise_error('{what} does not fit an archive frame')"
-    return f"if({number} > {_MAX_U16}, {too_large}, {little_endian(number, 2)})"
-
-
-def _framed_header(key: str, value: str) -> str:
-    key_length = _u16(f"octet_length({key})", "a header key")
-    return f"concat({key_length}, binary({key}), {_sized(value, little_endian)})"
-
-
-def archive_frame() -> str:
-    """A source record as an archive frame, with its offset and timestamp added as the last two headers."""
-    return f"""concat(
-        {little_endian(f"{archive_frame_size()} - 4", 4)},
-        {little_endian("timestamp_ms", 8)}, {little_endian("record_offset", 8)},
-        {_sized("record_key", little_endian)}, {_sized("record_value", little_endian)},
-        {_u16(f"{array_length('headers')} + 2", "the number of headers")},
-        coalesce(aggregate(headers, X'', (bytes, h) -> bytes || {_framed_header("h.key", "h.value")}), X''),
-        {_framed_header(quoted(ORIGINAL_OFFSET), little_endian("record_offset", 8))},
-        {_framed_header(quoted(ORIGINAL_TIMESTAMP), little_endian("timestamp_ms", 8))})"""
-
-
 def archive_frame_size() -> str:
-    """The length of :func:`archive_frame`, without building it."""
+    """The length of a source record's archive frame, bookkeeping headers included, without building it."""
     added = sum(_HEADER_FIELDS_BYTES + len(key) + 8 for key in (ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP))
     own = f"transform(headers, h -> {_HEADER_FIELDS_BYTES} + octet_length(h.key) + {byte_count('h.value')})"
     return f"({_FRAME_FIELDS_BYTES + added} + {data_bytes()} + {array_total(own)})"

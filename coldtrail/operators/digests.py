@@ -5,12 +5,17 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.records import canonical_bytes, record_sha256
+from coldtrail.functions.encoding import Encoding, as_stored, canonical, record_hash
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import utc_day
-from coldtrail.operators.folds import fold_groups
+from coldtrail.operators.folds import RecordFold
+from coldtrail.operators.relay import plan_legs, relay_digests
+from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.tables import PARTITION
+from coldtrail.workspace import broadcast_if_small
 
+ROWS_PER_TASK_SETTING = "spark.coldtrail.digestRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 50_000_000
 TREE_CHUNK_OFFSETS = 65_536
 
 
@@ -21,11 +26,31 @@ def _sha256(group: dict, pieces: Iterator[memoryview]) -> tuple[str]:
     return (digest.hexdigest(),)
 
 
-def ordered_sha256(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], data: str, **measures: tuple[str, str]
-) -> DataFrame:
-    """Per group, the measures and the ``digest`` of ``data`` joined in ``order``. Repeats count once."""
-    return fold_groups(rows, keys, order, data, lambda: _sha256, "digest STRING", **measures)
+def _digests(records: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
+    """Measures and ``digest`` of groups that are known to be small enough for one task each."""
+    return fold.consume(fold.pack(records, encoding), lambda: _sha256, "digest STRING")
+
+
+def _checked_digests(records: DataFrame, outline: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
+    """Digests of groups of any size. ``outline`` gives the records' keys and offsets cheaply, to count them."""
+    limit = int(records.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    oversized = outline.groupBy(*fold.keys).count().where(f"count > {limit}")
+    if oversized.isEmpty():
+        return _digests(records, fold, encoding)
+    oversized = broadcast_if_small(oversized)
+    legs = plan_legs(outline.join(oversized, fold.keys, "left_semi"), fold, limit)
+    relayed = relay_digests(fold.pack(records.join(oversized, fold.keys, "left_semi"), encoding), fold, legs)
+    return _digests(records.join(oversized, fold.keys, "left_anti"), fold, encoding).unionByName(relayed)
+
+
+def _bounds(offset: str) -> dict[str, tuple[str, str]]:
+    return {
+        "records": ("count", offset),
+        "min_ts": ("min", "timestamp_ms"),
+        "max_ts": ("max", "timestamp_ms"),
+        "first_offset": ("min", offset),
+        "last_offset": ("max", offset),
+    }
 
 
 def with_day(records: DataFrame) -> DataFrame:
@@ -33,28 +58,13 @@ def with_day(records: DataFrame) -> DataFrame:
 
 
 def record_digests(
-    records: DataFrame,
-    keys: Sequence[str],
-    offset: str = "record_offset",
-    order: Sequence[str] = (),
-    **more: tuple[str, str],
+    records: DataFrame, keys: Sequence[str], offset: str = "record_offset", order: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, time bounds, offset bounds, ``more`` measures and digest of each group's records.
+    """Count, time bounds, offset bounds and digest of each group's records. Repeats count once.
 
     ``offset`` names the source offset, which is also the order unless another one is given.
     """
-    return ordered_sha256(
-        records,
-        keys,
-        order or [offset],
-        canonical_bytes(offset),
-        records=("count", offset),
-        min_ts=("min", "timestamp_ms"),
-        max_ts=("max", "timestamp_ms"),
-        first_offset=("min", offset),
-        last_offset=("max", offset),
-        **more,
-    )
+    return _checked_digests(records, records, RecordFold(keys, order or [offset], **_bounds(offset)), canonical(offset))
 
 
 def day_digests(log: DataFrame) -> DataFrame:
@@ -62,6 +72,23 @@ def day_digests(log: DataFrame) -> DataFrame:
     return record_digests(with_day(log), [*PARTITION, "day"])
 
 
+def archive_digests(
+    archive: Archive, keys: Sequence[str], order: Sequence[str] = ARCHIVE_ORDER, **counted: str
+) -> DataFrame:
+    """:func:`record_digests` of an archive's frames, repeats included, with a count for each given condition.
+
+    ``keys`` are entry columns, and ``day``.
+    """
+    keep = [*(key for key in keys if key != "day"), "start_offset"]
+    flags = named(**{name: f"bigint({condition})" for name, condition in counted.items()})
+    outline, records = (
+        with_day(archive.records(["frame_no", "record_offset", "timestamp_ms", *content], keep)).select("*", *flags)
+        for content in ([], ["canonical"])
+    )
+    fold = RecordFold(keys, order, **_bounds("record_offset"), **{name: ("sum", name) for name in counted})
+    return _checked_digests(records, outline, fold, as_stored("canonical"))
+
+
 def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of either side: ``source_records``, ``copied_records`` and whether they are the ``same``."""
     return (
@@ -78,10 +105,8 @@ def tree_digests(records: DataFrame, keys: Sequence[str], offset: str = "record_
     Records are hashed where they are read, so 32 bytes per record are shuffled instead of its content, and a
     group of any size is hashed by many tasks at once.
     """
-    hashed = records.select(*keys, offset, *named(leaf=f"unhex({record_sha256(offset)})")).distinct()
-    hashed = hashed.select("*", *named(chunk=f"{offset} div {TREE_CHUNK_OFFSETS}"))
-    chunks = ordered_sha256(hashed, [*keys, "chunk"], [offset], "leaf", leaves=("count", offset))
-    trees = ordered_sha256(
-        chunks, keys, ["chunk"], "unhex(digest)", records=("sum", "leaves"), chunks=("count", "chunk")
-    )
+    ranged = records.select("*", *named(range_no=f"{offset} div {TREE_CHUNK_OFFSETS}"))
+    ranges = _digests(ranged, RecordFold([*keys, "range_no"], [offset], leaves=("count", offset)), record_hash(offset))
+    whole = RecordFold(keys, ["range_no"], records=("sum", "leaves"), chunks=("count", "range_no"))
+    trees = _digests(ranges.select("*", *named(raw="unhex(digest)")), whole, as_stored("raw"))
     return trees.withColumnRenamed("digest", "tree_digest")

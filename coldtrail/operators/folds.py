@@ -1,7 +1,8 @@
-"""Stream each group's bytes, in order, into a hash or a file.
+"""Stream each group's bytes, in order, into a hash, a compressor or a file.
 
-Spark shuffles and sorts the rows, spilling as needed. Python then sees them batch by batch and hands whole
-stretches of an Arrow buffer to the consumer, so there is no per-row call and no group is held in memory.
+Records are encoded, rid of repeats and packed into blocks in the task that reads them. Spark then shuffles
+and sorts blocks instead of records, and the task that owns a group only merges them, one offset chunk at a
+time. So all work per record is spread evenly, and no group is ever held in memory.
 """
 
 import hashlib
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coldtrail.functions.encoding import Encoding
 from coldtrail.functions.sql import named, quoted
-from coldtrail.sources.cursors import binary_buffer
+from coldtrail.operators.ordered import chunk_of
+from coldtrail.sources.cursors import binary_buffer, binary_column
 from coldtrail.sources.files import Files
 from coldtrail.sources.folder import Folder
 
@@ -34,45 +37,44 @@ _MEASURES = {
     "last": (lambda values, starts, ends: values[ends - 1], lambda earlier, later: later),
 }
 
-Stretch = tuple[tuple, memoryview, tuple]
+Batches = Iterator[pa.RecordBatch]
+#: Measures by name: a kind from the table above, and an integer column.
+Measures = dict[str, tuple[str, str]]
+#: Takes a group's keys by name and its bytes in pieces. Once these are read, the dictionary has the measures too.
 Consumer = Callable[[dict[str, Any], Iterator[memoryview]], tuple]
 
 
-def _differs_from_previous(batch: pa.RecordBatch, before: pa.RecordBatch | None, columns: Sequence[str]):
-    differs = np.zeros(len(batch), bool)
+def _run_starts(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The rows that differ from the row before them in any of the columns."""
+    differs = np.arange(len(batch)) == 0
     for name in columns:
-        values = batch[name]
-        differs[0] |= before is None or not values[:1].equals(before[name][-1:])
-        differs[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
-    return differs
+        differs[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(differs)
 
 
-def _stretches(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], order: Sequence[str], measures: list[tuple]
-) -> Iterator[Stretch]:
-    """Key, bytes and measures of each run of equal keys in each sorted batch, without repeated rows."""
-    before = None
+def _in_order_once(batch: pa.RecordBatch, groups: list[np.ndarray], order: Sequence[str]) -> pa.RecordBatch:
+    """The batch sorted by group numbers and ``order``, with only one of the rows that are equal in both."""
+    positions = np.array([*groups, *(batch[name].to_numpy() for name in order)])
+    indices = np.lexsort(positions[::-1])
+    indices = indices[np.append(True, np.diff(positions[:, indices]).any(axis=0))]
+    return batch if np.array_equal(indices, np.arange(len(batch))) else batch.take(indices)
+
+
+def _stretches(batches: Batches, keys: Sequence[str], measures: Measures) -> Iterator[tuple]:
+    """Key, bytes and measures of each run of equal keys in each sorted batch."""
     for batch in filter(len, batches):
-        new_group = _differs_from_previous(batch, before, keys)
-        fresh = new_group | _differs_from_previous(batch, before, order)
-        before = batch
-        if not fresh.all():
-            batch, new_group = batch.filter(fresh), new_group[fresh]
-        if not len(batch):
-            continue
-        new_group[0] = True
-        starts = np.flatnonzero(new_group)
+        starts = _run_starts(batch, keys)
         ends = np.append(starts[1:], len(batch))
         data, edges = binary_buffer(batch["_data"])
-        measured = [_MEASURES[kind][0](batch[name].to_numpy(), starts, ends) for kind, name in measures]
+        measured = [_MEASURES[kind][0](batch[name].to_numpy(), starts, ends) for kind, name in measures.values()]
         yield from zip(
-            zip(*(batch[name].take(starts).to_pylist() for name in keys)),
+            zip(*(batch[name].take(starts).to_numpy(zero_copy_only=False).tolist() for name in keys)),
             (data[start:end] for start, end in zip(edges[starts].tolist(), edges[ends].tolist())),
             zip(*(values.tolist() for values in measured)) if measures else itertools.repeat(()),
         )
 
 
-def _pieces(stretches: Iterator[Stretch], group: dict, measures: dict[str, tuple]) -> Iterator[memoryview]:
+def _pieces(stretches: Iterator[tuple], group: dict, measures: Measures) -> Iterator[memoryview]:
     """A group's bytes. Its measures are put into ``group`` once they have all been read."""
     totals = None
     for _, data, values in stretches:
@@ -83,42 +85,95 @@ def _pieces(stretches: Iterator[Stretch], group: dict, measures: dict[str, tuple
     group.update(zip(measures, totals))
 
 
-def fold_groups(
-    rows: DataFrame,
+def _consume_groups(
+    sorted_rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    data: str,
+    measures: Measures,
     open_consumer: Callable[[], Consumer],
     returns: str,
-    **measures: tuple[str, str],
+    prepare: Callable[[Batches], Batches] = iter,
 ) -> DataFrame:
-    """One row per group: its keys, its measures and what the consumer returns for its bytes.
-
-    ``open_consumer`` is called once per task. The consumer gets the group's keys by name and the pieces of
-    ``data`` in ``order``; once it has read them, the same dictionary holds the measures too. A measure is a
-    kind (count, sum, min, max, first, last) and a bigint column. Rows that are equal in keys and order count
-    once. Keys, order and measured columns must not be null.
-    """
-    columns = dict.fromkeys([*keys, *order, *(name for _, name in measures.values())])
+    """One row per group: its keys, its measures, and what the consumer ``returns`` for its ``_data``."""
     added = StructType.fromDDL(", ".join([*(f"{name} BIGINT" for name in measures), returns]))
-    schema = StructType([*(rows.schema[key] for key in keys), *added])
+    schema = StructType([*(sorted_rows.schema[key] for key in keys), *added])
     arrow_schema = to_arrow_schema(schema)
 
-    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def results(batches: Batches) -> Iterator[tuple]:
         consume = open_consumer()
-        stretches = _stretches(batches, keys, order, list(measures.values()))
-        for key, of_group in itertools.groupby(stretches, operator.itemgetter(0)):
+        for key, stretches in itertools.groupby(_stretches(batches, keys, measures), operator.itemgetter(0)):
             group = dict(zip(keys, key))
-            returned = consume(group, _pieces(of_group, group, measures))
+            returned = consume(group, _pieces(stretches, group, measures))
             yield *group.values(), *returned
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = folded(batches)
-        while done := list(itertools.islice(results, _OUTPUT_ROWS)):
+    def fold(batches: Batches) -> Batches:
+        for done in itertools.batched(results(prepare(batches)), _OUTPUT_ROWS):
             yield pa.record_batch(list(map(list, zip(*done))), arrow_schema)
 
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.select(*columns, *named(_data=data)).mapInArrow(fold, schema)
+    return sorted_rows.mapInArrow(fold, schema)
+
+
+class RecordFold:
+    """How records are grouped, ordered and measured.
+
+    ``order`` names integer columns, of which the first is an offset. Records that are equal in keys and order
+    count once. None of these columns may be null.
+    """
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str], **measures: tuple[str, str]):
+        self.keys, self.order, self.measures = list(keys), list(order), measures
+        self._block = [*keys, "_chunk"]
+        measured = [column for _, column in measures.values()]
+        self._numbers = [column for column in dict.fromkeys([*order, *measured]) if column not in keys]
+
+    def pack(self, records: DataFrame, encoding: Encoding) -> DataFrame:
+        """One block per group and ``_chunk`` in each batch: its records' ``_numbers`` and ``_data``."""
+
+        def pack(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                groups = [batch[key].dictionary_encode().indices.to_numpy() for key in self.keys]
+                batch = _in_order_once(batch, groups, self.order)
+                data, edges = binary_buffer(encoding.encode(*(batch[name] for name in encoding.columns)))
+                numbers = np.column_stack([*(batch[name] for name in self._numbers), np.diff(edges)])
+                bounds = np.append(_run_starts(batch, self._block), len(batch))
+                blocks = batch.select(self._block).take(bounds[:-1])
+                blocks = blocks.append_column("_numbers", binary_column(numbers.data, bounds * numbers[0].nbytes))
+                yield blocks.append_column("_data", binary_column(data, edges[bounds]))
+
+        needed = dict.fromkeys([*self.keys, *self._numbers, *encoding.columns])
+        chunked = records.select(*needed, *named(_chunk=chunk_of(records.sparkSession, self.order[0])))
+        schema = StructType([chunked.schema[name] for name in self._block])
+        return chunked.mapInArrow(pack, schema.add("_numbers", "binary").add("_data", "binary"))
+
+    def _unpack(self, blocks: pa.RecordBatch) -> pa.RecordBatch:
+        packed, edges = binary_buffer(blocks["_numbers"])
+        numbers = np.frombuffer(packed[edges[0] : edges[-1]], np.int64).reshape(-1, len(self._numbers) + 1)
+        owners = np.repeat(np.arange(len(blocks)), np.diff(edges) // numbers[0].nbytes)
+        records = blocks.drop_columns(["_numbers", "_data"]).take(owners)
+        for name, values in zip(self._numbers, numbers.T):
+            records = records.append_column(name, pa.array(values))
+        data, edges = binary_buffer(blocks["_data"])
+        return records.append_column("_data", binary_column(data, np.cumsum(np.append(edges[0], numbers[:, -1]))))
+
+    def _merge(self, batches: Batches) -> Batches:
+        """The records of sorted blocks, in order. A batch's last chunk waits, as the next one may add to it."""
+        waiting = []
+        for blocks in filter(len, batches):
+            records = pa.concat_batches([*waiting, self._unpack(blocks)])
+            chunk_numbers = np.searchsorted(_run_starts(records, self._block), np.arange(len(records)), "right")
+            records = _in_order_once(records, [chunk_numbers], self.order)
+            last_chunk = _run_starts(records, self._block)[-1]
+            waiting = [records.slice(last_chunk)]
+            yield records.slice(0, last_chunk)
+        yield from waiting
+
+    def consume(self, blocks: DataFrame, open_consumer: Callable[[], Consumer], returns: str) -> DataFrame:
+        """One row per group: its keys, its measures, and what the consumer ``returns`` for its bytes.
+
+        ``open_consumer`` is called once per task. Columns that were added to the blocks count as keys.
+        """
+        keys = [name for name in blocks.columns if name not in ("_chunk", "_numbers", "_data")]
+        in_order = blocks.repartition(*self.keys).sortWithinPartitions(*self._block)
+        return _consume_groups(in_order, keys, self.measures, open_consumer, returns, self._merge)
 
 
 def write_text_files(
@@ -135,8 +190,8 @@ def write_text_files(
 ) -> DataFrame:
     """Write one file per ``file_path``: ``head``, the rows' ``text`` joined by ``separator``, and ``tail``.
 
-    ``file_path``, ``text`` and ``head`` are expressions. Computing the result writes the files and gives one
-    receipt each: ``keys``, ``file_path``, ``size_bytes`` and ``sha256``.
+    ``file_path``, ``order``, ``text`` and ``head`` are expressions. Computing the result writes the files and
+    gives one receipt each: ``keys``, ``file_path``, ``size_bytes`` and ``sha256``.
     """
     uri = folder.uri
 
@@ -156,14 +211,12 @@ def write_text_files(
         return write
 
     positions = {f"_order_{index}": position for index, position in enumerate(order)}
-    labelled = parts.select(*keys, *named(file_path=file_path, _head=head, _text=text, **positions))
-    data = f"binary(concat({quoted(separator)}, coalesce(_text, '')))"
-    receipts = fold_groups(
-        labelled,
-        [*keys, "file_path", "_head"],
-        list(positions),
-        data,
-        open_writer,
-        "size_bytes BIGINT, sha256 STRING",
+    data = f"binary(concat({quoted(separator)}, coalesce({text}, '')))"
+    in_order = (
+        parts.select(*keys, *named(file_path=file_path, _head=head, _data=data, **positions))
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", *positions)
+        .drop(*positions)
     )
-    return receipts.drop("_head")
+    receipt = "size_bytes BIGINT, sha256 STRING"
+    return _consume_groups(in_order, [*keys, "file_path", "_head"], {}, open_writer, receipt).drop("_head")

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import lower_hex
-from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, header_equals, record_sha256
+from coldtrail.functions.encoding import record_hash
+from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, header_equals
 from coldtrail.functions.sql import named
-from coldtrail.operators.digests import record_digests, with_day
+from coldtrail.operators.digests import archive_digests
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.operators.ordered import chunks_of_ranges, join_ranges
-from coldtrail.sources.archive import RECORD_COLUMNS, Archive
+from coldtrail.sources.archive import Archive
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY, named_objects
 from coldtrail.sources.object_format import READABLE
 from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.workspace import broadcast_if_small
 
-ARCHIVE_ORDER = ["start_offset", "frame_no"]
 BACKUP_DAY = [*BACKUP_PARTITION, "day"]
 
 CHECKSUM_STATUS = """CASE
@@ -90,14 +90,10 @@ def reaches(start: str, end: str, first_offset: int | None, last_offset: int | N
 
 def describe_records(archive: Archive, entries: DataFrame) -> DataFrame:
     """A short description and hash of each archived record; an object without any gives its ``status`` alone."""
-    frames = archive.records(["status", *RECORD_COLUMNS], entries=entries, keep_frameless=True)
-    described = named(
-        key_hex=lower_hex("record_key"),
-        value_bytes="bigint(octet_length(record_value))",
-        header_count="array_size(headers)",
-        record_sha256=record_sha256(),
-    )
-    return frames.select(*ENTRY, "status", "frame_no", "record_offset", "timestamp_ms", *described)
+    position, sizes = ["status", "frame_no", "record_offset", "timestamp_ms"], ["value_bytes", "header_count"]
+    frames = archive.records([*position, "record_key", *sizes, "record_hash"], entries=entries, keep_frameless=True)
+    key_hex, record_sha256 = named(key_hex=lower_hex("record_key"), record_sha256=lower_hex("record_hash"))
+    return frames.select(*ENTRY, *position, key_hex, *sizes, record_sha256)
 
 
 def unusable_objects(entries: DataFrame, decoded: DataFrame, keys: Sequence[str] = ENTRY) -> DataFrame:
@@ -107,11 +103,6 @@ def unusable_objects(entries: DataFrame, decoded: DataFrame, keys: Sequence[str]
     return labelled.where(f"status != '{READABLE}'").select(*keys, "object_key", *named(reason="status"))
 
 
-def archived_days(archive: Archive) -> DataFrame:
-    """Count and digest of each backup's records per partition and day, in archive order and with repeats."""
-    return record_digests(with_day(archive.records()), BACKUP_DAY, order=ARCHIVE_ORDER)
-
-
 def content_compare(archive: Archive, source_days: DataFrame, expected: DataFrame) -> DataFrame:
     """Compare each day of each archive with the source's digest.
 
@@ -120,7 +111,7 @@ def content_compare(archive: Archive, source_days: DataFrame, expected: DataFram
     source = archive.backups.join(source_days, "topic").select(
         *BACKUP_DAY, "first_offset", *named(source_records="records", source_digest="digest")
     )
-    archived = archived_days(archive).select(*BACKUP_DAY, *named(archived_records="records", archive_digest="digest"))
+    archived = archive_digests(archive, BACKUP_DAY).select(*BACKUP_DAY, *named(archived_records="records", archive_digest="digest"))
     status = """CASE
         WHEN source_records = 0 THEN 'not_in_source'
         WHEN first_offset >= coalesce(expected_first, 0) THEN if(archive_digest <=> source_digest, 'same', 'differs')
@@ -139,23 +130,21 @@ def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
     Records travel as hashes. Each source record only meets the backups whose offsets hold it, however many
     backups its topic has.
     """
-    content = f"unhex({record_sha256()})"
     span = ("first_offset", "archived_to")
     claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
     claims = broadcast_if_small(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION))
-    hashed = log.select(*RECORD, *named(source_ts="timestamp_ms", source=content))
+    hashed = log.select(*RECORD, *named(source_ts="timestamp_ms"), record_hash().column().alias("source"))
     source = join_ranges(hashed, "record_offset", claims, *span, PARTITION)
 
-    key = [*BACKUP_PARTITION, "record_offset"]
-    archived = archive.records(keep=BACKUP_PARTITION).select(*key, *named(copy=content))
+    archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
     findings = named(
         problem="""CASE
-            WHEN count(copy) = 0 THEN 'missing'
+            WHEN count(record_hash) = 0 THEN 'missing'
             WHEN max(source) IS NULL THEN 'unexpected'
-            WHEN min(copy) != max(source) OR max(copy) != max(source) THEN 'altered'
-            WHEN count(copy) > 1 THEN 'duplicated' END""",
-        copies="count(copy)",
+            WHEN min(record_hash) != max(source) OR max(record_hash) != max(source) THEN 'altered'
+            WHEN count(record_hash) > 1 THEN 'duplicated' END""",
+        copies="count(record_hash)",
         source_ts="max(source_ts)",
     )
     both = source.unionByName(archived, allowMissingColumns=True)
-    return both.groupBy(*key).agg(*findings).where("problem IS NOT NULL")
+    return both.groupBy(*BACKUP_PARTITION, "record_offset").agg(*findings).where("problem IS NOT NULL")

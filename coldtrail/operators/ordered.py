@@ -73,11 +73,13 @@ def running(
     """Add to each row the measures over the rows with the same keys at lower positions.
 
     ``position`` is an integer expression; pass ``~position`` to run downwards. ``ties`` orders rows at one
-    position, and ``inclusive`` counts the row itself too. ``rows`` is evaluated twice.
+    position, and ``inclusive`` counts the row itself too. Keys and positions must not be null.
     """
     in_chunk = [*keys, "_chunk"]
     chunk = chunk_of(rows.sparkSession, position, chunk_bits)
-    chunked = rows.select("*", *named(_position=position, _chunk=chunk))
+    # Stating what the join below implies keeps both uses of the rows alike, so they share earlier shuffles.
+    placed = " AND ".join(f"{name} IS NOT NULL" for name in in_chunk)
+    chunked = rows.select("*", *named(_position=position, _chunk=chunk)).where(placed)
     over_chunks, over_rows = _over(keys, ["_chunk"]), _over(in_chunk, ["_position", *ties], inclusive)
 
     per_chunk, before, inside, results = {}, {}, {}, {}

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.display import base64_line, lenient_text
 from coldtrail.functions.records import source_offset, user_headers
 from coldtrail.functions.sql import named
-from coldtrail.operators.object_checks import ARCHIVE_ORDER
 from coldtrail.sources import manifests
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.avro import decode_values
 from coldtrail.sources.tables import PARTITION, RECORD
 

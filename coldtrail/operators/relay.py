@@ -1,0 +1,63 @@
+"""Hash a group that is too large for one task, without changing its digest.
+
+SHA-256 is a chain, so one group cannot be hashed in parallel. It can be hashed in legs, though: each leg
+takes a bounded part of every oversized group, and stores the state of the hash for the next. No task has to
+fetch a whole group, and a lost executor costs one leg.
+"""
+
+import ctypes
+import ctypes.util
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from coldtrail.functions.sql import named
+from coldtrail.operators.folds import Consumer, RecordFold
+from coldtrail.operators.ordered import chunk_of
+from coldtrail.workspace import broadcast_if_small, scratch
+
+# Size of OpenSSL's SHA256_CTX, a plain structure without pointers.
+_STATE_BYTES = 112
+_OVER_LEGS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
+
+
+def _open_hasher() -> Consumer:
+    """``hashlib`` cannot hand over an unfinished hash, so this calls the library behind it."""
+    crypto = ctypes.CDLL(ctypes.util.find_library("crypto"))
+
+    def resume(group: dict, pieces: Iterator[memoryview]) -> tuple[bytes, str]:
+        state, digest = ctypes.create_string_buffer(group["handed_over"], _STATE_BYTES), ctypes.create_string_buffer(32)
+        if not group["handed_over"]:
+            crypto.SHA256_Init(state)
+        for piece in pieces:
+            crypto.SHA256_Update(state, bytes(piece), ctypes.c_size_t(len(piece)))
+        unfinished = state.raw
+        crypto.SHA256_Final(digest, state)
+        return unfinished, digest.raw.hex()
+
+    return resume
+
+
+def plan_legs(outline: DataFrame, fold: RecordFold, rows_per_leg: int) -> DataFrame:
+    """The ``leg`` of each group's ``_chunk``, numbered from 0 without gaps."""
+    in_order = f"PARTITION BY {', '.join(fold.keys)} ORDER BY"
+    return broadcast_if_small(
+        outline.groupBy(*fold.keys, *named(_chunk=chunk_of(outline.sparkSession, fold.order[0])))
+        .agg(*named(size="count(*)"))
+        .select("*", *named(share=f"(sum(size) OVER ({in_order} _chunk) - size) div {rows_per_leg}"))
+        .select(*fold.keys, "_chunk", *named(leg=f"dense_rank() OVER ({in_order} share) - 1"))
+    )
+
+
+def relay_digests(blocks: DataFrame, fold: RecordFold, legs: DataFrame) -> DataFrame:
+    """The measures and ``digest`` of each group that has ``legs``."""
+    folder, keys = scratch(blocks.sparkSession), fold.keys
+    staged = folder.write("blocks", blocks.join(legs, [*keys, "_chunk"]), partition_by=["leg"])
+    states = None
+    for leg in range(legs.selectExpr("max(leg) + 1").first()[0]):
+        part = staged.where(f"leg = {leg}").drop("leg")
+        part = part.select("*", *named(handed_over="X''")) if states is None else part.join(states, keys)
+        done = folder.write(f"done/leg={leg}", fold.consume(part, _open_hasher, "state BINARY, digest STRING"))
+        states = done.select(*keys, *named(handed_over="state"))
+    totals = {name: f"{_OVER_LEGS[kind]}({name})" for name, (kind, _) in fold.measures.items()}
+    return folder.read("done").groupBy(*keys).agg(*named(**totals, digest="max_by(digest, leg)"))

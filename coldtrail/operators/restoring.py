@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.records import CREATE_TIME, record_size
 from coldtrail.functions.sql import named, quoted, total
 from coldtrail.functions.times import in_window, overlaps
-from coldtrail.operators.object_checks import ARCHIVE_ORDER
 from coldtrail.operators.offset_sets import WORD_START, count_below, offset_set
 from coldtrail.operators.ordered import chunk_of
 from coldtrail.policy import Policy, TimeWindow
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.manifests import snapshot_offsets
 
 TARGET_PARTITION = ["target_topic", "partition_no"]

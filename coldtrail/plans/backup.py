@@ -6,10 +6,9 @@ from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named
 from coldtrail.operators import archiving
 from coldtrail.operators.consumers import positions
-from coldtrail.operators.digests import compare_digests, day_digests, record_digests, with_day
+from coldtrail.operators.digests import archive_digests, compare_digests, day_digests, with_day
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import start_offsets, watermarks, within_watermarks
-from coldtrail.operators.object_checks import archived_days
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
@@ -81,7 +80,7 @@ def _covered_day_verdicts(tables: Tables, archive: Archive, marks: DataFrame) ->
         .where("first_offset >= low_offset AND last_offset < high_offset")
     )
     source = day_digests(within_watermarks(tables.log_records, marks))
-    archived = archived_days(archive).withColumnRenamed("backup_id", "topic")
+    archived = archive_digests(archive, day)
     compared = compare_digests(source, archived, day).join(covered, day, "left_semi")
     evidence = observe(compared, "topic", sentence("partition %s differs on %s", "partition_no", "day"), days_match="same")
     return verdicts(tables.topic_catalog.select("topic"), "topic", ["days_match"], [evidence])
@@ -105,10 +104,10 @@ def backup_since(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
             lambda: version.write("without_start", starts.where("start_offset IS NULL").select(*PARTITION)),
         )
         archive = write_backup(tables, version / "archive", policy, marks)
-        records = archive.records(keep=PARTITION).select("*", *named(early=f"bigint(timestamp_ms < {instant})"))
+        early = f"timestamp_ms < {instant}"
         held, _ = together(
             tables.spark,
-            lambda: version.write("partitions", record_digests(records, PARTITION, records_before_instant=("sum", "early"))),
+            lambda: version.write("partitions", archive_digests(archive, PARTITION, records_before_instant=early)),
             lambda: record_gates(version, _covered_day_verdicts(tables, archive, marks), "topic", "backup_since"),
         )
     return held.selectExpr(

@@ -14,10 +14,9 @@ from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named, quoted
 from coldtrail.functions.times import day_in_window, in_window
 from coldtrail.operators import restoring
-from coldtrail.operators.digests import compare_digests, record_digests, with_day
+from coldtrail.operators.digests import archive_digests, compare_digests, record_digests, with_day
 from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results, observe, verdicts
-from coldtrail.operators.object_checks import archived_days
 from coldtrail.plans.backup import open_backup, write_backup
 from coldtrail.plans.backup_verification import checksum_evidence
 from coldtrail.plans.baseline import write_baseline
@@ -91,7 +90,7 @@ def _verify(run: Run, topics: DataFrame, version: Folder) -> None:
     archive = run.working_archive(topics)
     evidence = [
         checksum_evidence(archive.store.fingerprint(archive.entries), "topic"),
-        _matches_baseline(run.read("baseline", "days"), archived_days(archive).withColumnRenamed("backup_id", "topic")),
+        _matches_baseline(run.read("baseline", "days"), archive_digests(archive, [*PARTITION, "day"])),
     ]
     record_gates(version, verdicts(topics, "topic", ["objects_match", "content_matches"], evidence), "topic", "verify")
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.records import record_sha256
+from coldtrail.functions.encoding import record_sha256
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import day_end, day_start, in_window
 from coldtrail.operators import restoring
@@ -85,10 +85,11 @@ def audit_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame
     refuse_existing(target, requests)
     with Versions(target).publish(whole=False) as version:
         records = write_restore(archive, requests, version, "audit").records
-    proof = named(
-        record_sha256=record_sha256("source_offset"), in_audit_days=in_window("timestamp_ms", *policy.audit_days.bounds)
+    return records.select(
+        *[*TARGET_PARTITION, "target_offset", "source_offset", "timestamp_ms"],
+        record_sha256("source_offset"),
+        *named(in_audit_days=in_window("timestamp_ms", *policy.audit_days.bounds)),
     )
-    return records.select(*TARGET_PARTITION, "target_offset", "source_offset", "timestamp_ms", *proof)
 
 
 def _missed_per_day(archive: Archive, restore: Restore, window: TimeWindow, version: Folder) -> DataFrame:

@@ -15,6 +15,7 @@ from coldtrail.sources.object_format import OBJECT_COLUMNS, decode_objects
 from coldtrail.sources.tables import Tables
 from coldtrail.workspace import materialize
 
+ARCHIVE_ORDER = ("start_offset", "frame_no")
 RECORD_COLUMNS = ("frame_no", "record_offset", "timestamp_ms", "record_key", "record_value", "headers")
 
 _FINGERPRINT = {"actual_bytes": "bigint(octet_length(content))", "actual_sha256": "sha2(content, 256)"}

@@ -83,3 +83,9 @@ def binary_buffer(values: pa.Array) -> tuple[memoryview, np.ndarray]:
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     return memoryview(data or b""), np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+
+
+def binary_column(data: bytes | memoryview, edges: np.ndarray) -> pa.Array:
+    """The reverse of :func:`binary_buffer`: a column whose values lie between ``edges`` in ``data``."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())

@@ -2,8 +2,8 @@
 
 An object is a header, a compressed payload of frames and a footer; all numbers are little-endian. A frame is
 its length (u32), timestamp and offset (i64), key and value (i32 length, negative for null, then the bytes),
-a header count (u16), and per header its key (u16 length) and its value. Frames are built in the JVM by
-:func:`coldtrail.functions.records.archive_frame`.
+a header count (u16), and per header its key (u16 length) and its value. Frames are built by
+:func:`coldtrail.functions.encoding.archive_frames`.
 """
 
 import hashlib
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from coldtrail.functions.encoding import canonical, record_hash
 from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer
 
 # Constants of the object layout. The header holds mark, version, codec, two zero bytes, record count, first
@@ -53,7 +54,13 @@ FRAME_COLUMNS = {
     "record_key": pa.binary(),
     "record_value": pa.binary(),
     "headers": pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])),
+    "value_bytes": pa.int64(),
+    "header_count": pa.int32(),
+    "canonical": pa.binary(),
+    "record_hash": pa.binary(),
 }
+# Frame columns that spare the content a trip through the JVM. They need the object's partition_no.
+_ENCODED_COLUMNS = {"canonical": canonical(), "record_hash": record_hash()}
 
 
 def pack_object(payload: bytes, records: int, first_offset: int, last_offset: int) -> bytes:
@@ -176,6 +183,12 @@ class _Frames:
         cuts = np.flatnonzero(np.diff(self._ends[self._sound] // _BATCH_BYTES)) + 1
         return [rows for rows in np.split(self._sound, cuts) if len(rows)]
 
+    def column(self, name: str, rows: np.ndarray, owners: pa.RecordBatch) -> pa.Array:
+        """A frame column for a slice, or a column of the ``owners`` of its frames."""
+        if encoding := _ENCODED_COLUMNS.get(name):
+            return encoding.encode(*(self.column(part, rows, owners) for part in encoding.columns))
+        return getattr(self, name)(rows) if name in FRAME_COLUMNS else owners[name]
+
     def frame_no(self, rows: np.ndarray) -> pa.Array:
         return pa.array(self._frame_no[rows], pa.int32())
 
@@ -194,6 +207,12 @@ class _Frames:
     def record_value(self, rows: np.ndarray) -> pa.Array:
         return self._cursors.gather(self._values[rows])
 
+    def value_bytes(self, rows: np.ndarray) -> pa.Array:
+        return pa.array(self._values[rows, 1], mask=self._values[rows, 1] < 0)
+
+    def header_count(self, rows: np.ndarray) -> pa.Array:
+        return pa.array(self._header_counts[rows], pa.int32())
+
     def headers(self, rows: np.ndarray) -> pa.Array:
         counts = self._header_counts[rows]
         edges = np.concatenate([[0], np.cumsum(counts)])
@@ -235,8 +254,9 @@ def decode_objects(objects: DataFrame, columns: Sequence[str], keep_frameless: b
                 facts = facts.append_column(name, values)
             names = facts.column_names + frame_columns
             for rows in frames.slices():
-                fields = [getattr(frames, name)(rows) for name in frame_columns]
-                yield pa.record_batch(facts.take(frames.owner[rows]).columns + fields, names)
+                owners = facts.take(frames.owner[rows])
+                fields = [frames.column(name, rows, owners) for name in frame_columns]
+                yield pa.record_batch(owners.columns + fields, names)
             if keep_frameless:
                 frameless = facts.filter([not item.frame_ends for item in group])
                 fields = [pa.nulls(len(frameless), FRAME_COLUMNS[name]) for name in frame_columns]

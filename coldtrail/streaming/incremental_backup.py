@@ -5,13 +5,12 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coldtrail.functions.records import archive_frame
+from coldtrail.functions.encoding import ARCHIVE_FRAME, as_stored
 from coldtrail.functions.sql import named
 from coldtrail.operators import archiving
-from coldtrail.operators.digests import record_digests
+from coldtrail.operators.digests import archive_digests
 from coldtrail.operators.manifest_checks import partition_totals
-from coldtrail.operators.object_checks import ARCHIVE_ORDER
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.streaming.deliveries import first_deliveries
@@ -23,7 +22,7 @@ def _append_batch(frames: DataFrame, batch_id: int, out: Folder, object_max_byte
     archive, now_ms, earlier = out / "archive", time.time_ns() // 10**6, results(out).latest()
     plan = archiving.plan_objects(frames.select("*", *named(object_max_bytes=f"{object_max_bytes}L")), "frame_bytes")
     with results(out).publish(batch_id=batch_id) as version:
-        packed = archiving.pack_objects(frames, plan, archive, "frame").drop("object_no")
+        packed = archiving.pack_objects(frames, plan, archive, as_stored("frame")).drop("object_no")
         added = version.write("objects", packed.select("*", *named(uploaded_at=f"{now_ms}L")))
         topics, entries = added.select("topic").distinct(), added
         if earlier:
@@ -38,7 +37,7 @@ def back_up_incrementally(
     log: DataFrame, out: Folder, object_max_bytes: int = archiving.DEFAULT_OBJECT_BYTES, interval: str | None = None
 ) -> StreamingQuery:
     """Archive every record of the stream exactly once, in whatever order and however often it arrives."""
-    frames = log.select(*RECORD, "timestamp_ms", *named(frame=archive_frame()))
+    frames = log.select(*RECORD, "timestamp_ms", ARCHIVE_FRAME.column().alias("frame"))
     fresh = first_deliveries(frames, PARTITION, "record_offset").select("*", *named(frame_bytes="octet_length(frame)"))
     return start(fresh, out, lambda batch, batch_id: _append_batch(batch, batch_id, out, object_max_bytes), interval)
 
@@ -50,8 +49,7 @@ def incremental_archive(out: Folder) -> Archive:
 def archived_partitions(out: Folder) -> DataFrame:
     """Per partition, what the archive holds when all its objects are decoded, and how many there are."""
     archive = incremental_archive(out)
-    records = archive.records(keep=[*PARTITION, "start_offset"])
-    held = record_digests(records, PARTITION, order=["record_offset", *ARCHIVE_ORDER])
+    held = archive_digests(archive, PARTITION, ["record_offset", *ARCHIVE_ORDER])
     objects = partition_totals(archive.partitions).select(*PARTITION, "objects")
     figures = ["records", "first_offset", "last_offset", "min_ts", "max_ts", "digest", "objects"]
     return held.join(objects, PARTITION).select(*PARTITION, *figures)
