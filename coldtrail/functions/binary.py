@@ -8,10 +8,6 @@ def _swap_nibbles(number: str) -> str:
     return f"(shiftleft({number} & {_LOW_NIBBLES}, 4) | (shiftrightunsigned({number}, 4) & {_LOW_NIBBLES}))"
 
 
-def big_endian(number: str, size: int) -> str:
-    return f"unhex(substr(lpad(hex(bigint({number})), 16, '0'), {17 - 2 * size}))"
-
-
 def little_endian(number: str, size: int) -> str:
     return f"unhex(rpad(reverse(hex({_swap_nibbles(f'bigint({number})')})), {2 * size}, '0'))"
 
@@ -40,6 +36,6 @@ def lower_hex(data: str) -> str:
 def invert_middle_byte(data: str) -> str:
     """``data`` with every bit of byte ``floor(length / 2)`` flipped; empty data stays empty."""
     middle = f"int(octet_length({data}) div 2)"
-    inverted = big_endian(f"255 - {from_hex(f'hex(substr({data}, {middle} + 1, 1))')}", 1)
+    inverted = little_endian(f"255 - {from_hex(f'hex(substr({data}, {middle} + 1, 1))')}", 1)
     changed = f"concat(substr({data}, 1, {middle}), {inverted}, substr({data}, {middle} + 2))"
     return f"if(octet_length({data}) = 0, {data}, {changed})"

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.encoding import Encoding, as_stored, canonical, record_hash
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import array_total, named
 from coldtrail.functions.times import utc_day
 from coldtrail.operators.folds import RecordFold
 from coldtrail.operators.relay import plan_legs, relay_digests
@@ -26,6 +26,10 @@ def _sha256(group: dict, pieces: Iterator[memoryview]) -> tuple[str]:
     return (digest.hexdigest(),)
 
 
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def _digests(records: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
     """Measures and ``digest`` of groups that are known to be small enough for one task each."""
     return fold.consume(fold.pack(records, encoding), lambda: _sha256, "digest STRING")
@@ -33,7 +37,7 @@ def _digests(records: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFr
 
 def _checked_digests(records: DataFrame, outline: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
     """Digests of groups of any size. ``outline`` gives the records' keys and offsets cheaply, to count them."""
-    limit = int(records.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    limit = _rows_per_task(records)
     oversized = outline.groupBy(*fold.keys).count().where(f"count > {limit}")
     if oversized.isEmpty():
         return _digests(records, fold, encoding)
@@ -77,16 +81,18 @@ def archive_digests(
 ) -> DataFrame:
     """:func:`record_digests` of an archive's frames, repeats included, with a count for each given condition.
 
-    ``keys`` are entry columns, and ``day``.
+    ``keys`` are a backup's partition, maybe with ``day``. Frames are only counted beforehand if the manifests
+    show a partition that is too large for one task.
     """
-    keep = [*(key for key in keys if key != "day"), "start_offset"]
+    keep, position = [
+        *(key for key in keys if key != "day"), "start_offset"
+    ], ["frame_no", "record_offset", "timestamp_ms"]
     flags = named(**{name: f"bigint({condition})" for name, condition in counted.items()})
-    outline, records = (
-        with_day(archive.records(["frame_no", "record_offset", "timestamp_ms", *content], keep)).select("*", *flags)
-        for content in ([], ["canonical"])
-    )
+    records = with_day(archive.records([*position, "canonical"], keep)).select("*", *flags)
     fold = RecordFold(keys, order, **_bounds("record_offset"), **{name: ("sum", name) for name in counted})
-    return _checked_digests(records, outline, fold, as_stored("canonical"))
+    if archive.partitions.where(f"{array_total('entries.record_count')} > {_rows_per_task(records)}").isEmpty():
+        return _digests(records, fold, as_stored("canonical"))
+    return _checked_digests(records, with_day(archive.records(position, keep)), fold, as_stored("canonical"))
 
 
 def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:

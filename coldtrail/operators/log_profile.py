@@ -19,6 +19,7 @@ from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.workspace import broadcast_if_small
 
 LOOKBACK_DAYS = (30, 60, 90, 180)
+EARLIER_RECORDS = {"clock_ts": greatest("timestamp_ms"), "previous_offset": greatest("record_offset")}
 
 _TIME_CHUNK_BITS = 20
 _IN_RANGE = "(record_offset >= low_offset AND record_offset < high_offset)"
@@ -35,6 +36,12 @@ def distinct_records(log: DataFrame, *columns: str, **derived: str) -> DataFrame
     return log.select(*RECORD, *columns, *named(**derived)).distinct()
 
 
+def without_repeats(log: DataFrame) -> DataFrame:
+    """Each whole record once. Repeats are found from identities alone, so usually only their values are shuffled."""
+    repeated = broadcast_if_small(log.groupBy(*RECORD).count().where("count > 1").select(*RECORD))
+    return log.join(repeated, RECORD, "left_anti").union(log.join(repeated, RECORD, "left_semi").dropDuplicates(RECORD))
+
+
 def within_watermarks(log: DataFrame, marks: DataFrame) -> DataFrame:
     """The rows from the log start up to, but not including, the high watermark."""
     return log.join(marks, PARTITION).where(_IN_RANGE).select(*log.columns)
@@ -66,22 +73,36 @@ def with_clock(records: DataFrame) -> DataFrame:
     return clocked.select("*", *named(lateness_ms="if(clock_ts > timestamp_ms, clock_ts - timestamp_ms, 0)"))
 
 
+def profiled_records(log: DataFrame) -> DataFrame:
+    return distinct_records(log, "timestamp_ms", "timestamp_type", schema_id=schema_id())
+
+
+def health_counters(policy: Policy) -> dict[str, str]:
+    """Aggregates over any part of a partition's :func:`profiled_records`, given :data:`EARLIER_RECORDS`."""
+    return {
+        "records": "count(*)",
+        "offset_gaps": "count_if(record_offset - previous_offset > 1)",
+        "backwards_steps": "count_if(timestamp_ms < clock_ts)",
+        "non_create_time": f"count_if(timestamp_type != {CREATE_TIME})",
+        "bad_magic": "count_if(schema_id IS NULL)",
+        "min_ts": "min(timestamp_ms)",
+        "max_ts": "max(timestamp_ms)",
+        "future_records": f"count_if(timestamp_ms > {policy.now_ms})",
+    }
+
+
+def profile_from_parts(parts: DataFrame, policy: Policy) -> DataFrame:
+    """Add up :func:`health_counters` that were kept apart by ``schema_id`` and maybe more."""
+    bounds = {"min_ts": "min", "max_ts": "max"}
+    totals = {name: f"{bounds.get(name, 'sum')}({name})" for name in health_counters(policy)}
+    schema_ids = "array_join(sort_array(collect_set(schema_id)), ',')"
+    return parts.groupBy(*PARTITION).agg(*named(**totals, schema_ids=schema_ids))
+
+
 def partition_profile(log: DataFrame, policy: Policy) -> DataFrame:
     """Each partition's gaps, backward time steps, foreign formats, time range and schema ids."""
-    records = distinct_records(log, "timestamp_ms", "timestamp_type", schema_id=schema_id())
-    earlier = {"clock_ts": greatest("timestamp_ms"), "previous_offset": greatest("record_offset")}
-    counters = named(
-        records="count(*)",
-        offset_gaps="count_if(record_offset - previous_offset > 1)",
-        backwards_steps="count_if(timestamp_ms < clock_ts)",
-        non_create_time=f"count_if(timestamp_type != {CREATE_TIME})",
-        bad_magic="count_if(schema_id IS NULL)",
-        min_ts="min(timestamp_ms)",
-        max_ts="max(timestamp_ms)",
-        future_records=f"count_if(timestamp_ms > {policy.now_ms})",
-        schema_ids="array_join(sort_array(collect_set(schema_id)), ',')",
-    )
-    return running(records, PARTITION, "record_offset", **earlier).groupBy(*PARTITION).agg(*counters)
+    records = running(profiled_records(log), PARTITION, "record_offset", **EARLIER_RECORDS)
+    return profile_from_parts(records.groupBy(*PARTITION, "schema_id").agg(*named(**health_counters(policy))), policy)
 
 
 def offset_gaps(log: DataFrame, marks: DataFrame) -> DataFrame:
@@ -140,8 +161,10 @@ def start_offsets(log: DataFrame, instant_ms: int) -> DataFrame:
 
 def with_start_offset(instants: DataFrame, instant: str, log: DataFrame, name: str) -> DataFrame:
     """:func:`start_offsets` for a table of partitions and instants, added to it as ``name``."""
+    earliest = instants.groupBy(*PARTITION).agg(*named(earliest=f"min({instant})"))
     stamps = (
-        log.join(instants, PARTITION, "left_semi")
+        log.join(earliest, PARTITION)
+        .where("timestamp_ms >= earliest")
         .groupBy(*PARTITION, "timestamp_ms")
         .agg(*named(record_offset="min(record_offset)"))
     )

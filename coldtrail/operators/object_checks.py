@@ -111,7 +111,9 @@ def content_compare(archive: Archive, source_days: DataFrame, expected: DataFram
     source = archive.backups.join(source_days, "topic").select(
         *BACKUP_DAY, "first_offset", *named(source_records="records", source_digest="digest")
     )
-    archived = archive_digests(archive, BACKUP_DAY).select(*BACKUP_DAY, *named(archived_records="records", archive_digest="digest"))
+    archived = archive_digests(archive, BACKUP_DAY).select(
+        *BACKUP_DAY, *named(archived_records="records", archive_digest="digest")
+    )
     status = """CASE
         WHEN source_records = 0 THEN 'not_in_source'
         WHEN first_offset >= coalesce(expected_first, 0) THEN if(archive_digest <=> source_digest, 'same', 'differs')
@@ -124,19 +126,12 @@ def content_compare(archive: Archive, source_days: DataFrame, expected: DataFram
     )
 
 
-def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
-    """The records that an archive lost, invented, altered or holds twice, within the offsets it claims.
+def hashed_source(log: DataFrame, *columns: str) -> DataFrame:
+    return log.select(*RECORD, *columns, *named(source_ts="timestamp_ms"), record_hash().column().alias("source"))
 
-    Records travel as hashes. Each source record only meets the backups whose offsets hold it, however many
-    backups its topic has.
-    """
-    span = ("first_offset", "archived_to")
-    claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
-    claims = broadcast_if_small(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION))
-    hashed = log.select(*RECORD, *named(source_ts="timestamp_ms"), record_hash().column().alias("source"))
-    source = join_ranges(hashed, "record_offset", claims, *span, PARTITION)
 
-    archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
+def differing_records(source: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offsets at which :func:`hashed_source` and the ``record_hash`` of its copies do not match one to one."""
     findings = named(
         problem="""CASE
             WHEN count(record_hash) = 0 THEN 'missing'
@@ -146,5 +141,20 @@ def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
         copies="count(record_hash)",
         source_ts="max(source_ts)",
     )
-    both = source.unionByName(archived, allowMissingColumns=True)
-    return both.groupBy(*BACKUP_PARTITION, "record_offset").agg(*findings).where("problem IS NOT NULL")
+    # The aggregation sorts by its keys, and the offset alone settles nearly every comparison.
+    compared = source.unionByName(copies, allowMissingColumns=True).groupBy("record_offset", *keys).agg(*findings)
+    return compared.where("problem IS NOT NULL").select(*keys, "record_offset", "problem", "copies", "source_ts")
+
+
+def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
+    """The records that an archive lost, invented, altered or holds twice, within the offsets it claims.
+
+    Records travel as hashes. Each source record only meets the backups whose offsets hold it, however many
+    backups its topic has.
+    """
+    span = ("first_offset", "archived_to")
+    claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
+    claims = broadcast_if_small(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION))
+    source = join_ranges(hashed_source(log), "record_offset", claims, *span, PARTITION)
+    archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
+    return differing_records(source, archived, BACKUP_PARTITION)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import from_little_endian
+from coldtrail.functions.encoding import record_hash
 from coldtrail.functions.records import (
     CREATE_TIME,
     ORIGINAL_OFFSET,
@@ -14,10 +15,11 @@ from coldtrail.functions.records import (
     schema_id,
     source_offset,
 )
-from coldtrail.functions.sql import named
-from coldtrail.functions.times import day_in_window, in_window, overlaps
+from coldtrail.functions.sql import named, total
+from coldtrail.functions.times import day_end, day_in_window, day_start, in_window, overlaps
 from coldtrail.operators.digests import record_digests, with_day
 from coldtrail.operators.hazards import BOUNDS, hazards
+from coldtrail.operators.object_checks import differing_records, hashed_source
 from coldtrail.operators.offset_sets import offset_set
 from coldtrail.operators.ordered import previous, running, summed
 from coldtrail.operators.restoring import WINDOW
@@ -31,6 +33,9 @@ RESTORED_DAY = [*RESTORED_PARTITION, "day"]
 POSITION = [*RESTORED_PARTITION, "target_offset"]
 TRACED = f"(octet_length({header(ORIGINAL_OFFSET)}) <=> 8)"
 
+_IN_EXACT_DAYS = in_window("day", "exact_from", "exact_to")
+_STAMPS_IN_WINDOW = f"array_size(filter(stamps, stamp -> {in_window('stamp')}))"
+
 
 def record_checks(restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
     """Per restored partition, how many records break each bookkeeping rule."""
@@ -53,23 +58,37 @@ def record_checks(restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
     return in_order.groupBy(*RESTORED_PARTITION).agg(*counters)
 
 
-def predicted_missing(restore_runs: DataFrame, archive: Archive) -> DataFrame:
-    """Per restore, partition and day, the records inside the window whose entry the window does not select.
+def _hazards_by_restore(restore_runs: DataFrame, archive: Archive) -> DataFrame:
+    """Each restore with the ``stamps`` of its backup's records that lie outside their entry's bounds.
 
-    Only records outside their entry's bounds can be such, and they meet the restores object by object.
+    Only such records can be hidden from a window. They meet the restores by object and day, not one by one.
     """
-    windowed = restore_runs.where("window_start_ms IS NOT NULL OR window_end_ms IS NOT NULL")
     at_risk = (
-        with_day(hazards(archive, archive.entries.join(windowed, "backup_id", "left_semi")))
+        with_day(hazards(archive, archive.entries.join(restore_runs, "backup_id", "left_semi")))
         .groupBy("backup_id", "partition_no", "entry_start", *BOUNDS, "day")
         .agg(*named(stamps="collect_list(timestamp_ms)"))
     )
-    return (
-        at_risk.join(windowed, "backup_id")
-        .where(f"NOT {overlaps(*BOUNDS)}")
-        .groupBy(*RESTORED_DAY)
-        .agg(*named(predicted_missing=f"sum(array_size(filter(stamps, stamp -> {in_window('stamp')})))"))
+    return materialize(at_risk).join(restore_runs, "backup_id")
+
+
+def predicted_missing(restore_runs: DataFrame, archive: Archive) -> DataFrame:
+    """Per restore, partition and day, the records inside the window whose entry the window does not select."""
+    windowed = restore_runs.where("window_start_ms IS NOT NULL OR window_end_ms IS NOT NULL")
+    hidden = _hazards_by_restore(windowed, archive).where(f"NOT {overlaps(*BOUNDS)}")
+    return hidden.groupBy(*RESTORED_DAY).agg(*named(predicted_missing=f"sum({_STAMPS_IN_WINDOW})"))
+
+
+def pad_recovery(restore_runs: DataFrame, archive: Archive) -> DataFrame:
+    """Per restore with exact days, their records that those days alone would not select, and what the pad did."""
+    exact = restore_runs.where("exact_from IS NOT NULL OR exact_to IS NOT NULL")
+    needs_pad = f"NOT {overlaps(*BOUNDS, day_start('exact_from'), day_end('exact_to'))}"
+    counts = named(
+        needing_pad="sum(array_size(stamps))",
+        recovered_by_pad=total(_STAMPS_IN_WINDOW, overlaps(*BOUNDS)),
+        still_missing="needing_pad - recovered_by_pad",
     )
+    hidden = _hazards_by_restore(exact, archive).where(f"{_IN_EXACT_DAYS} AND {needs_pad}")
+    return exact.select("restore_id").join(hidden.groupBy("restore_id").agg(*counts), "restore_id", "left").fillna(0)
 
 
 def day_compare(restore_runs: DataFrame, restored: DataFrame, source_days: DataFrame, archive: Archive) -> DataFrame:
@@ -88,7 +107,7 @@ def day_compare(restore_runs: DataFrame, restored: DataFrame, source_days: DataF
         WHEN digest = restored_digest THEN 'same'
         WHEN source_records - restored = predicted_missing AND predicted_missing > 0 THEN 'explained'
         ELSE 'unexplained' END"""
-    must_match = f"{whole} AND {in_window('day', 'exact_from', 'exact_to')}"
+    must_match = f"{whole} AND {_IN_EXACT_DAYS}"
     counts = ["source_records", "restored", "predicted_missing"]
     return (
         restore_runs.select("restore_id", "topic")
@@ -102,6 +121,27 @@ def day_compare(restore_runs: DataFrame, restored: DataFrame, source_days: DataF
     )
 
 
+def record_diff(restore_runs: DataFrame, restored: DataFrame, log: DataFrame) -> DataFrame:
+    """The records of its window that a restore lost, and those that it invented, altered or sent twice.
+
+    A source record only meets the restores whose window touches its day.
+    """
+    days = with_day(log).select("topic", "day").distinct().join(restore_runs, "topic")
+    wanted = broadcast_if_small(
+        days.where(overlaps(day_start(), day_end())).select("restore_id", "topic", "day", *WINDOW)
+    )
+    hashed = hashed_source(with_day(log).join(wanted, ["topic", "day"], "left_semi"), "day")
+    source = hashed.join(wanted, ["topic", "day"]).where(in_window("source_ts"))
+    copies = (
+        restored.where(TRACED)
+        .join(restore_runs, "restore_id", "left_semi")
+        .select("*", *named(record_offset=source_offset()))
+        .select(*POSITION, "record_offset", record_hash().column().alias("record_hash"))
+        .distinct()
+    )
+    return differing_records(source, copies, RESTORED_PARTITION)
+
+
 def even_sample(restored: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Up to ``size`` evenly spaced traced records with a schema id from each restored partition.
 

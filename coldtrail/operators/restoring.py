@@ -58,7 +58,9 @@ def renumbered_records(archive: Archive, selected: DataFrame, offsets: DataFrame
     chunk_starts = (
         offsets.groupBy(*TARGET_PARTITION, *named(_chunk=chunk_of(spark, WORD_START)))
         .agg(*named(size="sum(bit_count(bits))"))
-        .select(*in_chunk, *named(base="sum(size) OVER (PARTITION BY target_topic, partition_no ORDER BY _chunk) - size"))
+        .select(
+            *in_chunk, *named(base="sum(size) OVER (PARTITION BY target_topic, partition_no ORDER BY _chunk) - size")
+        )
     )
     in_order = f"OVER (PARTITION BY {', '.join(in_chunk)} ORDER BY record_offset, {', '.join(ARCHIVE_ORDER)})"
     return (
@@ -68,7 +70,7 @@ def renumbered_records(archive: Archive, selected: DataFrame, offsets: DataFrame
         .select("*", *named(repeated=f"record_offset <=> lag(record_offset) {in_order}"))
         .where("NOT repeated")
         .select("*", *named(number=f"row_number() {in_order} - 1"))
-        .join(chunk_starts, in_chunk)
+        .join(chunk_starts, in_chunk, "left")
         .selectExpr(
             *TARGET_PARTITION,
             "base + number AS target_offset",

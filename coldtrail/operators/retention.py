@@ -160,7 +160,9 @@ def retention_for_size(expiry: DataFrame, policy: Policy, target_percent: int =
 
     Segments are summed by the longest retention that still deletes them, so no candidate is tried in turn.
     """
-    age_ms = f"{policy.now_ms} - least(greatest(expires_ts, {policy.days_ago(MAX_RETENTION_DAYS + 1)}), {policy.now_ms})"
+    age_ms = (
+        f"{policy.now_ms} - least(greatest(expires_ts, {policy.days_ago(MAX_RETENTION_DAYS + 1)}), {policy.now_ms})"
+    )
     by_age = expiry.groupBy("topic", *named(days=f"({age_ms} - 1) div {DAY_MS}")).agg(
         *named(log_bytes="sum(log_bytes)", last_segments="count_if(active)")
     )

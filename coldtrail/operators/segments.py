@@ -4,25 +4,36 @@ from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import from_hex
 from coldtrail.functions.sql import named, quoted, total
-from coldtrail.functions.text import capture, capture_number
+from coldtrail.functions.text import matches
 from coldtrail.operators.log_profile import distinct_records
-from coldtrail.operators.ordered import as_of, greatest, least, running
+from coldtrail.operators.ordered import Measure, as_of, greatest, least, running
 from coldtrail.sources.tables import PARTITION
 
 SEGMENT = [*PARTITION, "base_offset"]
 
+#: What a segment holds, as aggregates over its records.
+CONTENTS = {
+    "records": "count(*)",
+    "first_offset": "min(record_offset)",
+    "last_offset": "max(record_offset)",
+    "min_ts": "min(timestamp_ms)",
+    "max_ts": "max(timestamp_ms)",
+}
+
 _INDEX_ITEM_BYTES = 12
 
 
 def _files(broker_files: DataFrame, extension: str, **columns: str) -> DataFrame:
     """The files ``TOPIC-PARTITION/BASE.extension``. Topic names may hold dashes and digits themselves."""
-    path = rf"([^/]+)-([0-9]+)/([0-9]{{20}})\.{extension}"
+    path = rf"[^/]+-[0-9]+/[0-9]{{20}}\.{extension}"
+    folder = "substring_index(file_path, '/', 1)"
+    number = f"substring_index({folder}, '-', -1)"
     parts = named(
-        topic=capture("file_path", path, 1),
-        partition_no=capture_number("file_path", path, 2, "INT"),
-        base_offset=capture_number("file_path", path, 3),
+        topic=f"left({folder}, length({folder}) - length({number}) - 1)",
+        partition_no=f"try_cast({number} AS INT)",
+        base_offset="try_cast(left(substring_index(file_path, '/', -1), 20) AS BIGINT)",
     )
-    of_kind = broker_files.where(f"endswith(file_path, '.{extension}')")
+    of_kind = broker_files.where(f"endswith(file_path, '.{extension}') AND {matches('file_path', path)}")
     return of_kind.select("stage", *parts, *named(**columns)).dropna(subset=["partition_no", "base_offset"])
 
 
@@ -57,34 +68,35 @@ def segment_inventory(broker_files: DataFrame) -> DataFrame:
     return segment_chain(broker_files).join(indexes, ["stage", *SEGMENT], "left")
 
 
-def assign_segments(records: DataFrame, broker_files: DataFrame) -> DataFrame:
+def assign_segments(records: DataFrame, broker_files: DataFrame, **earlier: Measure) -> DataFrame:
     """Add the ``base_offset`` of the baseline segment that each record belongs to; null without segments.
 
-    Records below every base belong to the first segment.
+    Records below every base belong to the first segment. Measures over ``earlier`` records come for free.
     """
     bases = segment_files(at_stage(broker_files, "baseline"))
     starts = bases.select(*PARTITION, *named(_from="base_offset", _base="base_offset")).unionByName(
         bases.groupBy(*PARTITION).agg(*named(_from="0L", _base="min(base_offset)"))
     )
-    return as_of(records, "record_offset", starts, "_from", PARTITION, base_offset=greatest("_base"))
-
+    return as_of(records, "record_offset", starts, "_from", PARTITION, base_offset=greatest("_base"), **earlier)
 
-def segment_contents(records: DataFrame, broker_files: DataFrame, **more: str) -> DataFrame:
-    """Every baseline segment with the count, offset and time bounds of its records, and ``more`` aggregates.
 
-    ``records`` must hold each record once.
-    """
-    bounds = named(
-        records="count(*)",
-        first_offset="min(record_offset)",
-        last_offset="max(record_offset)",
-        min_ts="min(timestamp_ms)",
-        max_ts="max(timestamp_ms)",
-        **more,
-    )
-    contents = assign_segments(records, broker_files).groupBy(*SEGMENT).agg(*bounds)
+def with_contents(broker_files: DataFrame, contents: DataFrame) -> DataFrame:
+    """The baseline's inventory with each segment's :data:`CONTENTS`, and whether its time index agrees."""
     segments = segment_inventory(at_stage(broker_files, "baseline")).drop("stage")
-    return segments.join(contents, SEGMENT, "left").fillna(0, ["records"])
+    filled = segments.join(contents, SEGMENT, "left").fillna(0, ["records"])
+    return filled.select("*", *named(index_matches="index_max_ts <=> max_ts"))
+
+
+def contents_from_parts(parts: DataFrame) -> DataFrame:
+    """Add up :data:`CONTENTS` that were kept apart within segments."""
+    totals = {name: f"{aggregate.partition('(')[0]}({name})" for name, aggregate in CONTENTS.items()}
+    return parts.groupBy(*SEGMENT).agg(*named(**totals | {"records": "sum(records)"}))
+
+
+def segment_contents(records: DataFrame, broker_files: DataFrame, **more: str) -> DataFrame:
+    """Every baseline segment with its :data:`CONTENTS` and ``more`` aggregates over its distinct records."""
+    contents = assign_segments(records, broker_files).groupBy(*SEGMENT).agg(*named(**CONTENTS, **more))
+    return with_contents(broker_files, contents)
 
 
 def segment_stats(log: DataFrame, broker_files: DataFrame) -> DataFrame:
@@ -92,15 +104,6 @@ def segment_stats(log: DataFrame, broker_files: DataFrame) -> DataFrame:
     return segment_contents(distinct_records(log, "timestamp_ms"), broker_files)
 
 
-def time_index_check(stats: DataFrame) -> DataFrame:
-    """Whether the broker's time index agrees with each segment's records, as retention relies on it."""
-    return stats.select(
-        *SEGMENT,
-        *["log_bytes", "active", "records", "first_offset", "last_offset", "min_ts", "max_ts", "index_max_ts"],
-        *named(index_matches="index_max_ts <=> max_ts"),
-    )
-
-
 def broker_size_check(reported: DataFrame, broker_files: DataFrame) -> DataFrame:
     """Compare the partition sizes that brokers ``reported`` in each run with the sum of the segment files."""
     on_disk = segment_files(at_stage(broker_files, "baseline")).groupBy("topic")

@@ -1,5 +1,8 @@
 """Jobs that catalog, inspect and repair stored archives."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named, quoted
@@ -41,17 +44,21 @@ def catalog_table(catalog: Folder, name: str) -> DataFrame:
     return Versions(catalog).read_by_key(name, ["backup_id"], claims="backups")
 
 
+def _over_copies(copies: dict[str, Archive], check: Callable[[Archive], DataFrame]) -> DataFrame:
+    checked = (check(archive).select(*named(bucket_name=quoted(name)), "*") for name, archive in copies.items())
+    return reduce(DataFrame.unionByName, checked)
+
+
+def strays(copies: dict[str, Archive]) -> DataFrame:
+    return _over_copies(copies, object_checks.stray_objects)
+
+
 def check_checksums(copies: dict[str, Archive], out: Folder) -> DataFrame:
     """Hash every object of the named copies against its manifest, and store the objects that none names."""
-    checks, strays = None, None
-    for name, archive in copies.items():
-        bucket = named(bucket_name=quoted(name))
-        checked = object_checks.checksums(archive)
-        checked = checked.select("backup_id", *bucket, "object_key", "actual_bytes", "actual_sha256", "status")
-        stray = object_checks.stray_objects(archive).select(*bucket, "*")
-        checks, strays = (checked, stray) if checks is None else (checks.union(checked), strays.union(stray))
+    checks = _over_copies(copies, object_checks.checksums)
+    checks = checks.select("backup_id", "bucket_name", "object_key", "actual_bytes", "actual_sha256", "status")
     with Versions(out).publish() as version:
-        return write_tables(version, checksums=checks, stray_objects=strays)["checksums"]
+        return write_tables(version, checksums=checks, stray_objects=strays(copies))["checksums"]
 
 
 def check_decoding(archive: Archive, out: Folder) -> DataFrame:

@@ -54,7 +54,12 @@ def _store_plan(plan: DataFrame, out: Folder, *backup_columns: str) -> tuple[Dat
 
 
 def prune_by_size(
-    archive: Archive, out: Folder, policy: Policy, cap_bytes: int | None = None, keep_newest: int = 0, execute: bool = False
+    archive: Archive,
+    out: Folder,
+    policy: Policy,
+    cap_bytes: int | None = None,
+    keep_newest: int = 0,
+    execute: bool = False,
 ) -> DataFrame:
     """Give up each backup's oldest objects until it fits the cap (default: half its size); the new ranges."""
     plan = archive_retention.plan_by_size(archive.entries, cap_bytes, keep_newest)

@@ -55,7 +55,15 @@ def open_backup(folder: Folder, topics: DataFrame | None = None) -> Archive:
 def describe_objects(archive: Archive) -> DataFrame:
     """What each object really holds, from decoding the stored file."""
     measured = archive.per_object(
-        ["payload_bytes", "payload_sha256", "actual_bytes", "actual_sha256", "frame_no", "record_offset", "timestamp_ms"],
+        [
+            "payload_bytes",
+            "payload_sha256",
+            "actual_bytes",
+            "actual_sha256",
+            "frame_no",
+            "record_offset",
+            "timestamp_ms",
+        ],
         first_offset="min(record_offset)",
         last_offset="max(record_offset)",
         min_ts="min(timestamp_ms)",
@@ -82,7 +90,9 @@ def _covered_day_verdicts(tables: Tables, archive: Archive, marks: DataFrame) ->
     source = day_digests(within_watermarks(tables.log_records, marks))
     archived = archive_digests(archive, day)
     compared = compare_digests(source, archived, day).join(covered, day, "left_semi")
-    evidence = observe(compared, "topic", sentence("partition %s differs on %s", "partition_no", "day"), days_match="same")
+    evidence = observe(
+        compared, "topic", sentence("partition %s differs on %s", "partition_no", "day"), days_match="same"
+    )
     return verdicts(tables.topic_catalog.select("topic"), "topic", ["days_match"], [evidence])
 
 

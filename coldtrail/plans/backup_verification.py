@@ -113,7 +113,14 @@ def _object_evidence(archive: Archive, version: Folder) -> list[DataFrame]:
         _observe(
             inspected.where("records > 0").select("*", *named(offset_before=before)),
             "%s: starts at %s after %s, %s offset breaks, %s bad offset and %s bad timestamp headers",
-            *["object_key", "first_offset", "offset_before", "offset_breaks", "bad_offset_headers", "bad_timestamp_headers"],
+            *[
+                "object_key",
+                "first_offset",
+                "offset_before",
+                "offset_breaks",
+                "bad_offset_headers",
+                "bad_timestamp_headers",
+            ],
             objects_decode="offset_breaks = 0 AND (offset_before IS NULL OR try_add(offset_before, 1) = first_offset)",
             offset_headers_ok="bad_offset_headers + bad_timestamp_headers = 0",
         ),
@@ -151,7 +158,9 @@ def verify_backups(
 
     def from_documents() -> list[DataFrame]:
         version.write("anchors", archive.backups.select("backup_id", *anchors))
-        return _manifest_evidence(archive, marks, expected) + _snapshot_evidence(archive.backups, tables.group_commits, policy)
+        return _manifest_evidence(archive, marks, expected) + _snapshot_evidence(
+            archive.backups, tables.group_commits, policy
+        )
 
     def from_objects() -> list[DataFrame]:
         if checksums_only:

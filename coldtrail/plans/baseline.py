@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named
@@ -16,7 +17,7 @@ from coldtrail.policy import Policy
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, RECORD, Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import together
+from coldtrail.workspace import materialize, together, write_tables
 
 BASELINE_GATES = (
     "stable_watermarks",
@@ -71,7 +72,7 @@ def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> D
             segment_counts="in_segments = records",
         ),
         observe(
-            segments.time_index_check(stats),
+            stats,
             "topic",
             sentence(
                 "partition %s, segment %s: index says %s, records say %s",
@@ -84,12 +85,17 @@ def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> D
 
 
 def _profile_and_judge(tables: Tables, version: Folder, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    log = tables.log_records
-    profile, stats = together(
-        tables.spark,
-        lambda: version.write("partition_profile", log_profile.partition_profile(log, policy)),
-        lambda: version.write("segment_stats", segments.segment_stats(log, tables.broker_files)),
+    """The partition profile and the segment contents need the records in the same order, so one pass does both."""
+    records = log_profile.profiled_records(tables.log_records)
+    parts = materialize(
+        segments.assign_segments(records, tables.broker_files, **log_profile.EARLIER_RECORDS)
+        .groupBy(*segments.SEGMENT, "schema_id")
+        .agg(*named(**segments.CONTENTS | log_profile.health_counters(policy)))
     )
+    stats = segments.with_contents(tables.broker_files, segments.contents_from_parts(parts))
+    profile, stats = write_tables(
+        version, partition_profile=log_profile.profile_from_parts(parts, policy), segment_stats=stats
+    ).values()
     return stats, record_gates(version, baseline_verdicts(tables, profile, stats), "topic", "baseline")
 
 
@@ -122,10 +128,9 @@ def store_bounded_scan(tables: Tables, out: Folder) -> DataFrame:
     marks = watermarks(tables.partition_marks)
     records = (
         log_profile.within_watermarks(tables.log_records, marks)
-        .select("*", *named(file_no=f"record_offset div {OFFSETS_PER_FILE}"))
-        .repartition(*PARTITION, "file_no")
-        .dropDuplicates([*RECORD, "file_no"])
-        .drop("file_no")
+        .transform(log_profile.without_repeats)
+        .repartition(*PARTITION, F.expr(f"record_offset div {OFFSETS_PER_FILE}"))
+        .sortWithinPartitions(*RECORD)
     )
     with Versions(out).publish() as version:
         report, _ = together(

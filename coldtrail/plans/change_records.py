@@ -80,7 +80,9 @@ def _attachments(tables: Tables, version: Folder, policy: Policy) -> dict[str, D
 def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy) -> DataFrame:
     final_stage = attached["stages"].where(f"retention_days = {policy.retention_days}")
     parts = [
-        attached["watermarks"].groupBy("topic").agg(*named(partitions="count(*)", offsets="sum(high_offset - low_offset)")),
+        attached["watermarks"].groupBy("topic").agg(
+            *named(partitions="count(*)", offsets="sum(high_offset - low_offset)")
+        ),
         attached["paperwork"].drop("result_line"),
         attached["verification"].select("topic", *named(verified="passed")),
         attached["exports"].select("topic", *named(schema_export_sha256="sha256")),
@@ -111,7 +113,9 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str,
         "Validation and anchor": (
             attached["paperwork"],
             "''",
-            sentence("%s (clean: %s); anchor `%s` (intact: %s)", "result_line", "validated", "anchor_sha256", "anchor_intact"),
+            sentence(
+                "%s (clean: %s); anchor `%s` (intact: %s)", "result_line", "validated", "anchor_sha256", "anchor_intact"
+            ),
         ),
         "Independent verification": (
             gate_results(attached["verification"], "topic"),
@@ -122,7 +126,13 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str,
         "Consumer groups": (
             attached["consumers"],
             "group_id",
-            sentence("%s: behind the cut in %s of %s partitions, acknowledged: %s", "group_id", "behind", "partitions", "acknowledged"),
+            sentence(
+                "%s: behind the cut in %s of %s partitions, acknowledged: %s",
+                "group_id",
+                "behind",
+                "partitions",
+                "acknowledged",
+            ),
         ),
         "Staged plan": (
             attached["stages"],
@@ -141,7 +151,11 @@ def assemble_change_records(tables: Tables, out: Folder, policy: Policy) -> Data
     with Versions(out).publish() as version:
         attached = _attachments(tables, version, policy)
         summary = version.write("summary", _summary(tables.topic_catalog.select("topic"), attached, policy))
-        title = sentence("# Change record for %s\n\n%s.\n\nOpen points: %s.", "topic", "headline", "if(ready, 'none', open_points)")
-        documents = write_documents(summary, "topic", title, _sections(attached), version, "'topics/' || topic || '.md'")
+        title = sentence(
+            "# Change record for %s\n\n%s.\n\nOpen points: %s.", "topic", "headline", "if(ready, 'none', open_points)"
+        )
+        documents = write_documents(
+            summary, "topic", title, _sections(attached), version, "'topics/' || topic || '.md'"
+        )
         version.write("documents", documents)
     return summary

@@ -55,7 +55,12 @@ def _summarise(archive: Archive, chosen: DataFrame, version: Folder) -> None:
 
 
 def export_readable(
-    archive: Archive, schemas: DataFrame, out: Folder, instant_ms: int, partition_no: int = 0, first: int = EXPORTED_RECORDS
+    archive: Archive,
+    schemas: DataFrame,
+    out: Folder,
+    instant_ms: int,
+    partition_no: int = 0,
+    first: int = EXPORTED_RECORDS,
 ) -> DataFrame:
     """Write the first records of one object per backup as redacted JSON lines, and return them as read back."""
     chosen = materialize(readable.choose_entries(archive, partition_no, instant_ms))

@@ -81,7 +81,13 @@ def _matches_baseline(baseline_days: DataFrame, copied_days: DataFrame) -> DataF
     return observe(
         compare_digests(baseline_days, copied_days, [*PARTITION, "day"]),
         "topic",
-        sentence("partition %s, %s: %s records for %s in the source", "partition_no", "day", "copied_records", "source_records"),
+        sentence(
+            "partition %s, %s: %s records for %s in the source",
+            "partition_no",
+            "day",
+            "copied_records",
+            "source_records",
+        ),
         content_matches="same",
     )
 
@@ -172,7 +178,9 @@ def outcome(run: Run) -> DataFrame:
     ):
         figures[name] = "bigint(NULL)"
         if run.finished(phase):
-            topics = topics.join(run.read(phase, table).groupBy("topic").agg(*named(**{name: f"sum({column})"})), "topic", "left")
+            topics = topics.join(
+                run.read(phase, table).groupBy("topic").agg(*named(**{name: f"sum({column})"})), "topic", "left"
+            )
             figures[name] = f"if({shown}, coalesce({name}, 0), NULL)"
     return topics.select("topic", *named(**figures))
 

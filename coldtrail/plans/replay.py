@@ -69,7 +69,9 @@ def _stage_waves(prepared: Folder, version: Folder, policy: Policy) -> None:
     """Store the records by wave, so that sending one reads nothing else."""
     batch = [*TARGET_PARTITION, "batch_no"]
     records = prepared.read("records").select("*", *named(batch_no=f"target_offset div {policy.batch_records}"))
-    version.write("records", records.join(prepared.read("batches").select(*batch, "wave"), batch), partition_by=["wave"])
+    version.write(
+        "records", records.join(prepared.read("batches").select(*batch, "wave"), batch), partition_by=["wave"]
+    )
 
 
 def _send_waves(
@@ -80,7 +82,9 @@ def _send_waves(
     for wave, size in waves.orderBy("wave").toLocalIterator():
         started = time.monotonic()
         records = staged.read(f"records/wave={wave}").repartition(*TARGET_PARTITION)
-        cluster.send(records.sortWithinPartitions(*TARGET_PARTITION, "target_offset").withColumnRenamed("target_topic", "topic"))
+        cluster.send(
+            records.sortWithinPartitions(*TARGET_PARTITION, "target_offset").withColumnRenamed("target_topic", "topic")
+        )
         staged.files.write(_PROGRESS_FILE, str(wave + 1).encode())
         pause(max(0.0, size / bytes_per_second - (time.monotonic() - started)))
 
@@ -90,7 +94,9 @@ def _write_group_resets(prepared: Folder, held: DataFrame, version: Folder) -> N
 
     The offsets come from what the cluster really holds, since a retried task may have sent records twice.
     """
-    stopped = prepared.read("group_offsets").select(*TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset"))
+    stopped = prepared.read("group_offsets").select(
+        *TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset")
+    )
     held = held.withColumnsRenamed({"topic": "target_topic", "record_offset": "target_offset"})
     resets = version.write("offsets", resume_offsets(stopped, held, TARGET_PARTITION))
     line = "concat_ws(',', target_topic, partition_no, target_offset)"

@@ -31,7 +31,9 @@ def seal_evidence(evidence: DataFrame, out: Folder) -> DataFrame:
 
 
 def write_documents(
-    titles: DataFrame, subject: str, title: str, sections: dict[str, tuple[DataFrame, str, str]], folder: Folder, path: str
+    titles: DataFrame, subject: str, title: str, sections: dict[
+        str, tuple[DataFrame, str, str]
+    ], folder: Folder, path: str
 ) -> DataFrame:
     """Receipts for one Markdown file per row of ``titles``; computing them writes the files.
 
@@ -47,9 +49,14 @@ def write_documents(
         titles.selectExpr(subject, f"posexplode(array({headings})) AS (number, text)").selectExpr(
             subject, "2 * number AS position", "'' AS item", "text"
         ),
-        *(lines(rows, 2 * number + 1, order, f"'- ' || {text}") for number, (rows, order, text) in enumerate(sections.values())),
+        *(
+            lines(rows, 2 * number + 1, order, f"'- ' || {text}")
+            for number, (rows, order, text) in enumerate(sections.values())
+        ),
     ]
-    return write_text_files(reduce(DataFrame.unionByName, parts), folder, path, ["position", "item", "text"], "text", keys=[subject])
+    return write_text_files(
+        reduce(DataFrame.unionByName, parts), folder, path, ["position", "item", "text"], "text", keys=[subject]
+    )
 
 
 def report_runs(evidence: DataFrame, out: Folder) -> DataFrame:
@@ -62,14 +69,18 @@ def report_runs(evidence: DataFrame, out: Folder) -> DataFrame:
             timings=evidence_files.phase_timings(evidence),
             peaks=evidence_files.peak_stats(evidence),
         ).values()
-        runs = version.write("verdicts", evidence_files.run_verdicts(evidence.select("run_id").distinct(), gates, findings))
+        runs = version.write(
+            "verdicts", evidence_files.run_verdicts(evidence.select("run_id").distinct(), gates, findings)
+        )
         sections = {
             "Gates by phase": (
                 gates,
                 "format_string('%s %010d', phase, line_no)",
                 f"concat_ws(' - ', {sentence('%s `%s`: %s', 'phase', 'gate', 'status')}, nullif(detail, ''))",
             ),
-            "Findings": (findings, "format_string('%s %010d', phase, first_line)", sentence("%s: %s", "phase", "finding")),
+            "Findings": (
+                findings, "format_string('%s %010d', phase, first_line)", sentence("%s: %s", "phase", "finding")
+            ),
             "Timings": (timings, "phase", sentence("%s: %s, %s", "phase", "wall_clock", "status")),
             "Peak resources": (
                 peaks,

@@ -154,7 +154,9 @@ def _drill_requests(archive: Archive, log: DataFrame, policy: Policy) -> DataFra
     """One request each for the oldest, the middle and the newest day of every backed-up topic."""
     days = with_day(log).select("topic", "day").distinct()
     numbered = days.selectExpr(
-        "*", "row_number() OVER (PARTITION BY topic ORDER BY day) - 1 AS day_no", "count(*) OVER (PARTITION BY topic) AS days"
+        "*",
+        "row_number() OVER (PARTITION BY topic ORDER BY day) - 1 AS day_no",
+        "count(*) OVER (PARTITION BY topic) AS days",
     )
     picks = "stack(3, 'oldest', 0L, 'middle', days div 2, 'newest', days - 1) AS (pick, picked_no)"
     request = named(
@@ -187,7 +189,9 @@ def restore_drill(archive: Archive, log: DataFrame, out: Folder, policy: Policy)
         compared = compare_digests(source, restored, TARGET_PARTITION).groupBy("target_topic").agg(*named(**tallies))
         read = restore.entries.groupBy("target_topic").agg(*named(objects_read="count_if(selected)"))
         results = compared.join(requests, "target_topic").join(read, "target_topic", "left").fillna(0)
-        results = results.select("topic", "pick", "day", *tallies, "objects_read", *named(passed="differing_partitions = 0"))
+        results = results.select(
+            "topic", "pick", "day", *tallies, "objects_read", *named(passed="differing_partitions = 0")
+        )
         results = version.write("results", results)
         version.files.write("timings.tsv", f"restore-drill\t{int(time.monotonic() - started)}\tDONE\n".encode())
     return results

@@ -59,7 +59,10 @@ def _record_evidence(checks: DataFrame) -> list[DataFrame]:
 def _check_records(tables: Tables, version: Folder) -> DataFrame:
     checks = version.write("record_checks", restore_checks.record_checks(tables.restore_runs, tables.restored_records))
     finding = sentence(
-        "FINDING restore %s, partition %s: %s records repeat a header key", "restore_id", "partition_no", "doubled_headers"
+        "FINDING restore %s, partition %s: %s records repeat a header key",
+        "restore_id",
+        "partition_no",
+        "doubled_headers",
     )
     checks.where("doubled_headers > 0").selectExpr(finding).write.text((version / "findings").uri)
     return checks

@@ -59,7 +59,9 @@ def topic_evidence(
     """Evidence for :data:`TOPIC_GATES`. The prediction and the consumer inventory are stored for the approver."""
     fate, predicted = write_prediction(baseline_expiry(tables, stats), version, policy)
     behind = groups_behind_cut(tables, predicted)
-    inventory = consumers.positions(tables.group_commits).join(behind, ["group_id", *PARTITION, "committed_offset"], "left")
+    inventory = consumers.positions(tables.group_commits).join(
+        behind, ["group_id", *PARTITION, "committed_offset"], "left"
+    )
     inventory = version.write("consumers", inventory.drop("errored"))
     newest = tables.log_records.groupBy("topic").agg(*named(max_ts="max(timestamp_ms)"))
     return [

@@ -20,6 +20,11 @@ def _working(spark: SparkSession, data_dir: str, archive_dir: str | None = None)
     return Archive.working(Tables.in_folder(spark, data_dir))
 
 
+def _both_copies(spark: SparkSession, data_dir: str, archive_dir: str | None) -> dict[str, Archive]:
+    copies = {"working": _working(spark, data_dir, archive_dir)}
+    return copies if archive_dir else copies | {"sealed": Archive.sealed(Tables.in_folder(spark, data_dir))}
+
+
 def _expected_offsets(archive: Archive, tables: Tables) -> DataFrame:
     return manifest_checks.expected_offsets(archive.backups, watermarks(tables.partition_marks))
 
@@ -77,10 +82,12 @@ def object_checksum_check(
     spark: SparkSession, data_dir: str, out: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """Hash every stored object of both copies against its manifest, without decoding."""
-    copies = {"working": _working(spark, data_dir, archive_dir)}
-    if archive_dir is None:
-        copies["sealed"] = Archive.sealed(Tables.in_folder(spark, data_dir))
-    return archive_audit.check_checksums(copies, output_folder(spark, out))
+    return archive_audit.check_checksums(_both_copies(spark, data_dir, archive_dir), output_folder(spark, out))
+
+
+def stray_objects(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Stored objects of both copies that no manifest names: they cost money, and no restore will read them."""
+    return archive_audit.strays(_both_copies(spark, data_dir, archive_dir))
 
 
 def object_decode_check(

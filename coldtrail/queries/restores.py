@@ -98,6 +98,18 @@ def restore_day_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_verification.compare_days(Tables.in_folder(spark, data_dir))
 
 
+def restore_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact records behind a failed day comparison: lost, invented, altered or restored twice."""
+    tables = Tables.in_folder(spark, data_dir)
+    return restore_checks.record_diff(tables.restore_runs, tables.restored_records, tables.log_records)
+
+
+def restore_pad_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each restore's exact days could only come back because its window was padded."""
+    tables = Tables.in_folder(spark, data_dir)
+    return restore_checks.pad_recovery(tables.restore_runs, Archive.working(tables))
+
+
 def restore_sample_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode an evenly spaced sample of each restored partition with the restore registry."""
     tables = Tables.in_folder(spark, data_dir)

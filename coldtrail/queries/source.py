@@ -76,7 +76,8 @@ def broker_segment_inventory(spark: SparkSession, data_dir: str, log_dir: str |
 def broker_segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each broker segment holds, and whether its time index agrees."""
     tables = Tables.in_folder(spark, data_dir)
-    return segments.time_index_check(segments.segment_stats(tables.log_records, tables.broker_files))
+    stats = segments.segment_stats(tables.log_records, tables.broker_files)
+    return stats.select(*segments.SEGMENT, "log_bytes", "active", *segments.CONTENTS, "index_max_ts", "index_matches")
 
 
 def broker_size_check(spark: SparkSession, data_dir: str) -> DataFrame:

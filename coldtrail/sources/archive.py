@@ -86,7 +86,8 @@ def _with_backup_files(folder: Folder, backups: DataFrame) -> DataFrame:
         wanted = backups.drop(column, "manifest").select("*", *named(file_key=backup_file(name)))
         found = folder.with_content(wanted, "file_key")
         backups = found.select("*", *named(**{column: "string(content)"})).drop("file_key", "content")
-    return backups
+    unknown = [column for column in ("anchor_sha256", "start_offsets") if column not in backups.columns]
+    return backups.select("*", *named(**dict.fromkeys(unknown, "string(NULL)")))
 
 
 class Archive:
@@ -122,8 +123,7 @@ class Archive:
         found = store.files().where(matches("object_key", pattern))
         found = _with_backup_files(folder, found.select(*named(backup_id=capture("object_key", pattern))))
         topic = "coalesce(get_json_object(manifest, '$.topics[0].name'), backup_id)"
-        described = named(topic=topic, anchor_sha256="string(NULL)", start_offsets="string(NULL)")
-        return cls(materialize(found.select("*", *described)), store)
+        return cls(materialize(found.select("*", *named(topic=topic))), store)
 
     def main(self) -> "Archive":
         """Only each topic's main backup, the one that is named after it."""

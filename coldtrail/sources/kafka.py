@@ -59,7 +59,9 @@ class KafkaCluster:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, "includeHeaders": "true"} | more | self.options
 
     def _read(self, reader, **options: str) -> DataFrame:
-        configured = reader.format("kafka").options(**self._options(maxRecordsPerPartition=self.records_per_task, **options))
+        configured = reader.format("kafka").options(
+            **self._options(maxRecordsPerPartition=self.records_per_task, **options)
+        )
         return from_connector(configured.load())
 
     def scan(self, marks: DataFrame) -> DataFrame:

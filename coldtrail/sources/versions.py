@@ -59,9 +59,9 @@ class Versions:
         version.files.write(_MARKER, json.dumps({"whole": whole, "batch_id": batch_id}).encode())
 
     def _numbered(self, table: str) -> DataFrame:
-        paths = [(version / table).uri for version in self.current()]
+        paths = [(version / table).uri for version in self.current() if table in version.names()]
         if not paths:
-            raise FileNotFoundError(f"nothing has been published in {self.folder.uri}")
+            raise FileNotFoundError(f"no table {table} has been published in {self.folder.uri}")
         number = capture_number("_metadata.file_path", f".*/{_NAME}/.*")
         return self.folder.spark.read.parquet(*paths).select("*", *named(_version=number))
 

@@ -42,4 +42,6 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
 
     blocked = stream.select("*", *named(block=f"shiftright({offset}, {BLOCK_BITS})"))
     grouped = blocked.groupBy(*keys, "block")
-    return grouped.applyInPandasWithState(unseen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout).drop("block")
+    return grouped.applyInPandasWithState(
+        unseen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
+    ).drop("block")

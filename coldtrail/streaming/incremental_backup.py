@@ -46,6 +46,12 @@ def incremental_archive(out: Folder) -> Archive:
     return Archive.in_folder(out / "archive", results(out).read("anchors"))
 
 
+def listed_partitions(out: Folder) -> DataFrame:
+    """Per partition, what the archive holds according to its manifests."""
+    totals = partition_totals(incremental_archive(out).partitions)
+    return totals.select(*PARTITION, "objects", "records", "first_offset", "archived_to", "compressed_bytes")
+
+
 def archived_partitions(out: Folder) -> DataFrame:
     """Per partition, what the archive holds when all its objects are decoded, and how many there are."""
     archive = incremental_archive(out)

@@ -14,9 +14,10 @@ from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, RECORD
+from coldtrail.sources.versions import Versions
 from coldtrail.streaming.deliveries import first_deliveries
 from coldtrail.streaming.runner import results, start, with_stored_totals
-from coldtrail.workspace import materialize, write_tables
+from coldtrail.workspace import write_tables
 
 PARTITION_DAY = [*PARTITION, "day"]
 
@@ -44,7 +45,9 @@ def track_daily_stats(log: DataFrame, out: Folder, interval: str | None = None)
 
     def upsert(days: DataFrame, batch_id: int) -> None:
         combine = {name: function for name, (function, _) in _DAILY.items()}
-        results(out).upsert("days", with_stored_totals(days, out, "days", PARTITION_DAY, **combine), PARTITION_DAY, batch_id)
+        results(out).upsert(
+            "days", with_stored_totals(days, out, "days", PARTITION_DAY, **combine), PARTITION_DAY, batch_id
+        )
 
     return start(first_deliveries(_sized(log), PARTITION, "record_offset"), out, upsert, interval, per_day)
 
@@ -102,16 +105,25 @@ def late_records(out: Folder) -> DataFrame:
     return results(out).read("late_records")
 
 
-def backup_horizons(archive: Archive, predicted: DataFrame) -> DataFrame:
-    """Per partition, the offset that it is ``archived_to`` and its ``predicted_log_start``, fixed as of now."""
+def fix_horizons(archive: Archive, predicted: DataFrame, out: Folder) -> None:
+    """Store the offset that each partition is ``archived_to`` and its ``predicted_log_start``.
+
+    Lag is counted against them for as long as ``out`` is used, so new horizons need a new folder.
+    """
+    if has_horizons(out):
+        raise FileExistsError(f"{out.uri} already counts lag against other horizons")
     archived = partition_totals(archive.partitions).select(*PARTITION, "archived_to")
-    return materialize(archived.join(predicted.select(*PARTITION, "predicted_log_start"), PARTITION, "full"))
+    with Versions(out / "horizons").publish() as version:
+        version.write("horizons", archived.join(predicted.select(*PARTITION, "predicted_log_start"), PARTITION, "full"))
+
+
+def has_horizons(out: Folder) -> bool:
+    return Versions(out / "horizons").latest() is not None
 
 
-def track_backup_lag(
-    log: DataFrame, horizons: DataFrame, out: Folder, interval: str | None = None
-) -> StreamingQuery:
-    """Keep :func:`lag_alerts` up to date against :func:`backup_horizons`. New horizons need a new ``out``."""
+def track_backup_lag(log: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
+    """Keep :func:`lag_alerts` up to date, against what :func:`fix_horizons` stored in ``out``."""
+    horizons = Versions(out / "horizons").read("horizons")
     lagging = "(record_offset <= archived_to) IS NOT TRUE"
     figures = {
         "newest_offset": ("max", "record_offset"),

@@ -47,7 +47,9 @@ def start(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def with_stored_totals(increments: DataFrame, out: Folder, table: str, keys: Sequence[str], **combine: str) -> DataFrame:
+def with_stored_totals(
+    increments: DataFrame, out: Folder, table: str, keys: Sequence[str], **combine: str
+) -> DataFrame:
     """The new totals of the keys in ``increments``; ``combine`` names the aggregate function of each column."""
     if results(out).latest() is None:
         return increments

@@ -11,25 +11,27 @@ from tests.awkward.documents import add_evidence, add_prices, add_registries
 from tests.awkward.topics import TopicMaker
 from tests.building import write_tables
 
-# Topic names that trouble paths, patterns and SQL, each with the chance of every flaw in its data.
+# Topic names, some of which trouble paths, patterns and SQL; each with its chance of flaws and its twist.
 TOPICS = {
-    "sound.a-1-2": 0.0,
-    "_sound é'%20": 0.0,
-    "backups": 0.0,
-    "007": 0.02,
-    "mild": 0.03,
-    "worn": 0.06,
-    "..": 0.1,
-    "rough": 0.2,
-    "Rough": 0.3,
-    "wrecked-9": 0.45,
+    "sound.a-1-2": (0, None),
+    "_sound é'%20": (0, "pinned"),
+    "backups": (0, "new schema"),
+    "007": (0, "shifted"),
+    "..": (0, "ambiguous"),
+    **{twist: (0, twist) for twist in ("abandoned", "unacknowledged", "vacant", "stalled")},
+    **{twist: (0, twist) for twist in ("foreign schemas", "no backup", "no segments")},
+    "worn": (0.06, "long"),
+    "rough": (0.15, None),
+    "Rough": (0.3, None),
+    "ragged": (0.4, None),
+    "wrecked-9": (0.6, None),
 }
 
 
-def build_awkward_tables(folder: Path, seed: int = 1) -> Path:
+def build_awkward_tables(folder: Path, seed: int = 2) -> Path:
     rng, tables = random.Random(seed), defaultdict(list)
-    for number, (topic, dirt) in enumerate(TOPICS.items()):
-        TopicMaker(tables, rng, topic, dirt, run_id=number, long=topic == "worn").add_all()
+    for run_id, (topic, (dirt, twist)) in enumerate(TOPICS.items()):
+        TopicMaker(tables, rng, topic, run_id, dirt, twist).add_all()
     add_registries(tables)
     add_evidence(tables, rng)
     add_prices(tables)

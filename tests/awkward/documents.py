@@ -18,12 +18,16 @@ FIELDS = {
 
 
 def avro_schema(fields):
-    return {"type": "record", "name": "Relevé", "fields": [{"name": name, "type": kind} for name, kind in fields.items()]}
+    return {
+        "type": "record", "name": "Relevé", "fields": [{"name": name, "type": kind} for name, kind in fields.items()]
+    }
 
 
 READINGS = {
     3: avro_schema(FIELDS),
-    4: avro_schema({"gridZone": ["null", "string"], "armed": "boolean", "tilt": "float"} | dict(reversed(FIELDS.items()))),
+    4: avro_schema(
+        {"gridZone": ["null", "string"], "armed": "boolean", "tilt": "float"} | dict(reversed(FIELDS.items()))
+    ),
     5: avro_schema({"eventTime": "long", "deviceId": "string"}),
     6: avro_schema({"seq": "long", "eventTime": "long"}),
     4_000_000_000: avro_schema(FIELDS),
@@ -38,7 +42,10 @@ def _schema(identifier, registry, text, kind=None, refs=()):
 def add_registries(tables):
     chain = {identifier: [identifier + 1] for identifier in range(20, 29)} | {20: [21, 21, 24], 29: [22, 29, 99]}
     tables["registry_schemas"] += [
-        *(_schema(identifier, "source", json.dumps(schema, ensure_ascii=False)) for identifier, schema in READINGS.items()),
+        *(
+            _schema(identifier, "source", json.dumps(schema, ensure_ascii=False))
+            for identifier, schema in READINGS.items()
+        ),
         *(_schema(i, "target", json.dumps(READINGS[i], sort_keys=True, indent=1), "AVRO") for i in (3, 4)),
         _schema(6, "target", json.dumps(avro_schema({"eventTime": "long"}))),
         *(_schema(7, registry, "message Beat {}", "PROTOBUF") for registry in ("source", "target")),
@@ -66,13 +73,22 @@ STATS_LINES = [
         for cpu, memory in [("7.50%", "1GiB / 2GiB"), ("--", "1024MiB / 2GiB"), ("701%", "-- / --"), ("3%", "9TiB")]
     ),
     *['{"MemUsage": "12.5kB / 1GB"}', '{"Name": "idle", "MemUsage": "12"}\r', '{"Name": "idle"}', "{}"],
-    *['{"Name": "cut", "CPUPerc": "900%"', '{"Name": "tail"} x', "{'Name': 'quoted'}", '[{"Name": "listed"}]', "7", "null"],
+    *[
+        '{"Name": "cut", "CPUPerc": "900%"',
+        '{"Name": "tail"} x',
+        "{'Name': 'quoted'}",
+        '[{"Name": "listed"}]',
+        "7",
+        "null",
+    ],
 ]
 CLEAN_REPORT = [
     *["Segments Missing:   0", "Segments Corrupted: 0", "Data Gaps: 0", "Pruned Ranges: 00", "Missing Topics: 0"],
     "Result: VALID",
 ]
-REPORT_FLAWS = ["Data Gaps: 10", "Data Gaps:3", "Result: VALID\r", "Result: VALID (mostly)", "Issues Found: 1", " Result: NO"]
+REPORT_FLAWS = [
+    "Data Gaps: 10", "Data Gaps:3", "Result: VALID\r", "Result: VALID (mostly)", "Issues Found: 1", " Result: NO"
+]
 COUNTER_LINES = [
     'store_requests_total{api="putobject",node="n1"} %d',
     'store_requests_total{node="n 2",api="putobject"} %de+01',
@@ -120,8 +136,16 @@ def _page(*items):
 
 def add_prices(tables):
     meters = enumerate(["Data Stored", "Write Operations", "Read Operations"], 1)
-    usual = [(f"{tier} LRS", f"{tier} {meter}", 0, n / len(tier)) for n, meter in meters for tier in ("Hot", "Cool", "COLD", "Archive")]
-    ignored = [("Hot ZRS", "Data Stored", 0, 9), ("Hot LRS", "Data Stored", 50, 9), ("Archive LRS", "Priority Read Operations", 0, 9)]
+    usual = [
+        (f"{tier} LRS", f"{tier} {meter}", 0, n / len(tier))
+        for n, meter in meters
+        for tier in ("Hot", "Cool", "COLD", "Archive")
+    ]
+    ignored = [
+        ("Hot ZRS", "Data Stored", 0, 9),
+        ("Hot LRS", "Data Stored", 50, 9),
+        ("Archive LRS", "Priority Read Operations", 0, 9),
+    ]
     tables["price_pages"] += [
         ("north-1", 1, _page(*usual)),
         ("north-1", 2, _page(("Cool LRS", "List and Create, Write Operations", 0.0, 2), *ignored)),

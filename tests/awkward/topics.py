@@ -2,16 +2,21 @@
 
 import json
 import struct
+from collections import namedtuple
 from datetime import UTC, datetime
 from itertools import batched
 
 from tests.awkward.documents import READINGS, STATES
 from tests.building import entry_for, log_row
-from tests.model.estate import AUDIT_WINDOW, CUT, DAY, HOUR, INSTANT, MARGIN, NOW, day_of, inside, span_of
+from tests.model.estate import AUDIT_WINDOW, CUT, DAY, HOUR, INSTANT, MARGIN, NOW, day_of, inside, selects, span_of
 from tests.model.formats import Record, avro_value, frame, pack, sha, with_bookkeeping, wrap
 
+Bounds = namedtuple("Bounds", "start_timestamp end_timestamp")
+
 GROUPS = ["billing-rollup", "Billing-Rollup", "prévision"]
-ODD_TIMES = [0, -1, -DAY - 1, NOW, NOW + 1, NOW + 400 * DAY, CUT, CUT - 1, CUT - MARGIN, CUT + MARGIN, INSTANT, *AUDIT_WINDOW]
+ODD_TIMES = [
+    0, -1, -DAY - 1, NOW, NOW + 1, NOW + 400 * DAY, CUT, CUT - 1, CUT - MARGIN, CUT + MARGIN, INSTANT, *AUDIT_WINDOW
+]
 ODD_HEADERS = [
     *[("trace", b"\0" * 70), ("trace", None), ("clé🔑", b""), ("", b"x"), ("X-Original-Offset", b"1")],
     *[("x-original-offset", b"short"), ("x-source-cluster", b"east"), ("x-source-partition", struct.pack("<i", -1))],
@@ -19,14 +24,27 @@ ODD_HEADERS = [
 
 
 class TopicMaker:
-    """Adds a topic to the tables. ``dirt`` is the chance of each flaw; with 0 the topic passes every gate."""
+    """Adds a topic to the tables.
+
+    ``dirt`` is the chance of each random flaw and ``twist`` names one certain flaw. With neither, the topic
+    passes every gate.
+    """
 
-    def __init__(self, tables, rng, topic, dirt, run_id, long=False):
-        self.tables, self.rng, self.topic, self.dirt, self.run_id = tables, rng, topic, dirt, run_id
-        sizes = [1300 if long else 150, *(self.either(70, 0, 1) for _ in range(2))]
+    def __init__(self, tables, rng, topic, run_id, dirt, twist):
+        self.tables, self.rng, self.topic, self.run_id, self.dirt, self.twist = tables, rng, topic, run_id, dirt, twist
+        sizes = [1300 if twist == "long" else 150, *(self.either(70, 0, 1) for _ in range(2))]
+        sizes = {"vacant": [0, 0, 0], "stalled": [70, 0, 0]}.get(twist, sizes)
         self.log = {partition: self.records(partition, count) for partition, count in enumerate(sizes)}
-        self.marks = {p: (found[0].offset, found[-1].offset + 1) if found else (5, self.either(5, 9)) for p, found in self.log.items()}
-        self.positions = {(group, p): rng.choice([rng.randint(*marks), marks[1]]) for group in GROUPS for p, marks in self.marks.items()}
+        self.marks = {partition: self.watermarks(records) for partition, records in self.log.items()}
+        self.positions = {
+            (group, p): rng.choice([rng.randint(*marks), marks[1]])
+            for group in GROUPS
+            for p, marks in self.marks.items()
+        }
+
+    def watermarks(self, records):
+        low, high = (records[0].offset, records[-1].offset + 1) if records else (5, 5)
+        return {"shifted": (low + 1, high + 1), "stalled": (low - 2, high + 3)}.get(self.twist, (low, high))
 
     def flaw(self, weight=1.0):
         return self.rng.random() < self.dirt * weight
@@ -35,22 +53,41 @@ class TopicMaker:
         return self.rng.choice(odd) if self.flaw(weight) else usual
 
     def value(self, ts, offset):
-        identifier, number = self.either(3 + offset % 2, *READINGS, weight=0.05), self.rng.uniform(-5, 5)
+        usual = 5 if self.twist == "new schema" else 3 + offset % 2
+        identifier, number = self.either(usual, *READINGS, weight=0.05), self.rng.uniform(-5, 5)
         fields = dict.fromkeys(["activePowerW", "reactivePowerVar", "voltageV", "frequencyHz", "tilt"], number)
         fields |= {name: self.rng.choice([None, number]) for name in ("stateOfChargePct", "exportLimitW")}
-        fields |= {"deviceId": f"dé-{offset % 7}", "siteId": "", "firmwareVersion": "1.0", "gridZone": self.either("z", None)}
-        fields |= {"eventTime": self.either(ts, ts + 1, weight=0.1), "seq": -offset, "status": STATES[offset % 4], "armed": True}
-        whole = avro_value(identifier, READINGS[identifier], **fields, rawPayload=self.rng.randbytes(self.either(3, 0, 5000, weight=0.1)))
+        fields |= {
+            "deviceId": f"dé-{offset % 7}", "siteId": "", "firmwareVersion": "1.0", "gridZone": self.either("z", None)
+        }
+        fields |= {
+            "eventTime": self.either(ts, ts + 1, weight=0.1),
+            "seq": -offset,
+            "status": STATES[offset % 4],
+            "armed": True,
+        }
+        whole = avro_value(
+            identifier,
+            READINGS[identifier],
+            **fields,
+            rawPayload=self.rng.randbytes(self.either(3, 0, 5000, weight=0.1)),
+        )
         foreign = [b"\0" + other.to_bytes(4) + b"\2" for other in (7, 8, 20, 26, 999)]
-        return self.either(whole, None, b"", whole[:4], whole[:5], whole[:-2], whole + b"more", b"text!", *foreign, weight=0.08)
+        if self.twist == "foreign schemas":
+            return foreign[offset % len(foreign)]
+        return self.either(
+            whole, None, b"", whole[:4], whole[:5], whole[:-2], whole + b"more", b"text!", *foreign, weight=0.08
+        )
 
     def records(self, partition, count):
-        offset, records = self.rng.choice([0, 65_500, 2**33 - 20]), []
-        days = self.either(360, 300)
+        offset, records = self.rng.choice([0 if self.twist != "stalled" else 9, 65_500, 2**33 - 20]), []
+        days = 300 if self.twist == "abandoned" else 360
         for number in range(count):
             clock = NOW - 361 * DAY + (number + 1) * days * DAY // count
             ts = self.rng.choice([clock] * 8 + [clock - 70 * HOUR, clock - 20 * DAY, clock // DAY * DAY - number % 2])
+            ts = {17: clock, 18: clock - 9 * DAY}.get(number, ts)
             ts = self.either(ts, *ODD_TIMES, weight=0.1)
+            ts = {"pinned": NOW + DAY, "ambiguous": CUT + 1}.get(self.twist, ts) if number == 30 else ts
             key = self.either(b"k%d" % (number % 5), None, b"", self.rng.randbytes(self.rng.randrange(14)))
             headers = tuple(self.rng.choices(ODD_HEADERS[: None if self.flaw() else 5], k=self.rng.randrange(3)))
             records.append(Record(partition, offset, ts, key, self.value(ts, offset), headers, int(self.flaw(0.02))))
@@ -59,52 +96,93 @@ class TopicMaker:
 
     def add_all(self):
         configs = [("retention.ms", self.either("-1", "1"), "TOPIC"), ("note", None, None), ("Note", "x", "DEFAULT")]
-        acknowledged = self.either(" , ".join(GROUPS), None, "billing-rollup,,\tprévision")
+        acknowledged = self.either(
+            " , ".join(GROUPS[self.twist == "unacknowledged" :]), None, "billing-rollup,,\tprévision"
+        )
         if not self.flaw(0.5):
             limit = self.either(2000, None, 0, -5, 300)
-            self.tables["topic_catalog"].append((self.topic, self.either(3, 1, 5), self.either(configs, None), limit, acknowledged))
+            self.tables["topic_catalog"].append(
+                (self.topic, self.either(3, 1, 5), self.either(configs, None), limit, acknowledged)
+            )
         for partition, records in self.log.items():
-            self.tables["log_records"] += [log_row(self.topic, r) for r in records for _ in range(self.rng.choice([1] * 9 + [3]))]
+            self.tables["log_records"] += [
+                log_row(self.topic, r) for r in records for _ in range(self.rng.choice([1] * 9 + [3]))
+            ]
             self.add_broker(partition, records)
         for (group, partition), offset in self.positions.items():
             self.add_commits(group, "source", self.topic, partition, offset)
-        if not self.flaw(0.3):
+        if not self.flaw(0.3) and self.twist != "no backup":
             self.add_backup(self.topic)
         self.add_backup(self.topic + "-since", self.either(INSTANT, NOW + 500 * DAY, -5))
-        late_day = day_of(min(zip(self.log[0][1:], self.log[0]), key=lambda pair: pair[0].ts - pair[1].ts)[0].ts)
+        late_day = day_of(self.log[0][18].ts if self.log[0] else 0)
         for number, window in enumerate([(None, None), span_of(late_day), (None, INSTANT)]):
             self.add_restore(self.run_id * 10 + number, window)
 
     def add_commits(self, group, side, topic, partition, offset):
-        history = [(1, offset + 3), (2, offset - 1), (2, offset), (2, offset), *self.either([], [(3, -1)], [(3, 0)], weight=0.3)]
+        history = [
+            (1, offset + 3),
+            (2, offset - 1),
+            (2, offset),
+            (2, offset),
+            *self.either([], [(3, -1)], [(3, 0)], weight=0.3),
+        ]
         for day, committed in history:
             error = self.rng.choice([None, None, "OFFSET_OUT_OF_RANGE", "offset_out_of_range"])
-            self.tables["group_commits"].append((group, side, topic, partition, committed, datetime(2025, 9, day, tzinfo=UTC), error))
+            self.tables["group_commits"].append(
+                (group, side, topic, partition, committed, datetime(2025, 9, day, tzinfo=UTC), error)
+            )
 
     def add_broker(self, partition, records):
         low, high = self.marks[partition]
         segments = {held[0].offset: max(record.ts for record in held) for held in batched(records, 12)} or {high: None}
         segments |= self.either({}, {high + 1: None}, {high: None})
         kept_from = min((base for base, ts in segments.items() if ts is None or ts >= CUT), default=high)
+        kept_from += self.twist == "unacknowledged"
         for stage in ("baseline", "scanned", "gate", "after"):
             start = kept_from if stage == "after" else low
-            polls = self.either([(start, high), (0, high), (start, high)], [], [(start + 2, high + 2)], [(0, high - 30)], weight=0.4)
+            polls = self.either(
+                [(start, high), (0, high), (start, high)], [], [(start + 2, high + 2)], [(0, high - 30)], weight=0.4
+            )
             self.tables["partition_marks"] += [(self.topic, partition, stage, *poll) for poll in polls]
             for base, ts in segments.items():
-                if stage != "scanned" and base >= start and not self.flaw(0.1):
-                    stem, index = f"{self.topic}-{partition}/{base:020}", b"" if ts is None else struct.pack(">qiqi", 1, 0, ts, 256)
-                    index = self.either(index + self.rng.choice([b"", bytes(24), b"\1\2"]), None, bytes(12), index[:12], weight=0.2)
-                    files = [(".log", 100 + base % 50 + self.flaw(0.1), None), (".timeindex", 24, index), (".log.deleted", 7, None)]
-                    self.tables["broker_files"] += [(stem + ending, stage, size, content) for ending, size, content in files]
+                if stage != "scanned" and base >= start and not self.flaw(0.1) and self.twist != "no segments":
+                    stem, index = (
+                        f"{self.topic}-{partition}/{base:020}",
+                        b"" if ts is None else struct.pack(">qiqi", 1, 0, ts, 256),
+                    )
+                    index = self.either(
+                        index + self.rng.choice([b"", bytes(24), b"\1\2"]), None, bytes(12), index[:12], weight=0.2
+                    )
+                    files = [
+                        (".log", 100 + base % 50 + self.flaw(0.1), None),
+                        (".timeindex", 24, index),
+                        (".log.deleted", 7, None),
+                    ]
+                    self.tables["broker_files"] += [
+                        (stem + ending, stage, size, content) for ending, size, content in files
+                    ]
 
     def stored_object(self, held):
         if not self.flaw(0.5):
             return pack(held)
-        sound, payload, altered = pack(held), b"".join(map(frame, held)), held[0]._replace(key=b"other", ts=held[0].ts + 2 * DAY)
+        sound, payload, altered = pack(held), b"".join(map(frame, held)), held[0]._replace(
+            key=b"other", ts=held[0].ts + 2 * DAY
+        )
         return self.rng.choice(
             [
-                *[b"", sound[:39], sound[:-1], sound[:40] + b"?" + sound[41:], pack(held, version=2), pack(held, codec=2)],
-                *[wrap(sound[32:-12]), wrap(payload[:-1], codec=0), wrap(payload[:24] + b"\xff" * 3 + payload[27:], codec=0)],
+                *[
+                    b"",
+                    sound[:39],
+                    sound[:-1],
+                    sound[:40] + b"?" + sound[41:],
+                    pack(held, version=2),
+                    pack(held, codec=2),
+                ],
+                *[
+                    wrap(sound[32:-12]),
+                    wrap(payload[:-1], codec=0),
+                    wrap(payload[:24] + b"\xff" * 3 + payload[27:], codec=0),
+                ],
                 *[pack(held, codec=0), pack(held, count=2**63), pack([]), pack(held[1:]), pack(held[::-1])],
                 *[pack([*held, altered]), pack([altered._replace(offset=altered.offset + 10**6, headers=()), *held])],
             ]
@@ -115,13 +193,19 @@ class TopicMaker:
         for at in range(0, len(records), 17):
             held = [with_bookkeeping(record) for record in records[at : at + self.either(17, 19, 60, weight=0.2)]]
             key, content = f"{backup_id}/p{partition}/{at}", self.stored_object(held)
-            entry = entry_for(self.rng.choice([key, "backups/" + key]) if backup_id != "backups" else "backups/" + key, held, content)
+            entry = entry_for(
+                self.rng.choice([key, "backups/" + key]) if backup_id != "backups" else "backups/" + key, held, content
+            )
             entry |= self.rng.choice([{}, {}, {"uploaded_at": CUT}, {"uploaded_at": CUT - 1}])
-            entry |= self.either({}, {"sha256": ""}, {"sha256": None}, {"compressed_size": None}, {"compressed_size": 1}, weight=0.2)
+            entry |= self.either(
+                {}, {"sha256": ""}, {"sha256": None}, {"compressed_size": None}, {"compressed_size": 1}, weight=0.2
+            )
             entries += self.either([entry], [], weight=0.2)
             for bucket, lock in (("working", None), ("sealed", self.either("COMPLIANCE", None, weight=0.1))):
                 if not self.flaw(0.1) and (bucket == "working" or backup_id == self.topic or at % 2):
-                    self.tables["store_objects"].append(("backups/" + key, bucket, lock, self.either(content, content[::-1], weight=0.05)))
+                    self.tables["store_objects"].append(
+                        ("backups/" + key, bucket, lock, self.either(content, content[::-1], weight=0.05))
+                    )
         return self.rng.sample(entries, len(entries))
 
     def add_backup(self, backup_id, since=None):
@@ -132,18 +216,34 @@ class TopicMaker:
             lines.append(f" {self.topic}:{partition}:{self.either(start, '', start + 1)}\r")
             low = self.marks[partition][0]
             ranges = {"gaps": (low + 10, low + 60), "pruned": (low, low + 25)}
-            notes = {kind: [{"start_offset": a, "end_offset": b, "reason": "x"}] for kind, (a, b) in ranges.items() if self.flaw()}
+            notes = {
+                kind: [{"start_offset": a, "end_offset": b, "reason": "x"}]
+                for kind, (a, b) in ranges.items()
+                if self.flaw()
+            }
             partitions += self.either([{"partition_id": partition, "segments": entries, **notes}], [], weight=0.3)
         listing = {"name": self.topic, "partitions": partitions, "note": "kept"}
-        listing |= self.either({"original_partition_count": 3, "configurations": {"retention.ms": "-1", "extra": ""}}, {})
+        listing |= self.either(
+            {"original_partition_count": 3, "configurations": {"retention.ms": "-1", "extra": ""}}, {}
+        )
         foreign = {"name": "foreign", "partitions": [{"partition_id": 9, "segments": []}]}
         text = json.dumps({"backup_id": backup_id, "created_at": NOW, "topics": [foreign, listing]}, ensure_ascii=False)
-        offsets = {g: {str(p): self.either(self.positions[g, p], -1, 10**12, weight=0.3) for p in self.log} for g in GROUPS}
-        snapshot = json.dumps({"groups": [{"group_id": g, "offsets": {self.topic: offsets[g], "foreign": {"0": 1}}} for g in GROUPS]})
+        offsets = {
+            g: {str(p): self.either(self.positions[g, p], -1, 10**12, weight=0.3) for p in self.log} for g in GROUPS
+        }
+        snapshot = json.dumps(
+            {"groups": [{"group_id": g, "offsets": {self.topic: offsets[g], "foreign": {"0": 1}}} for g in GROUPS]}
+        )
         manifests = [self.either(text, None, text[:-1], text + "}", text + " ", weight=0.5) for _ in range(2)]
         self.tables["backup_sets"].append(
             (
-                *(backup_id, self.topic, self.either(self.run_id, None), 2000, self.either(self.rng.uniform(1e-4, 1e-2), None, 0.0)),
+                *(
+                    backup_id,
+                    self.topic,
+                    self.either(self.run_id, None),
+                    2000,
+                    self.either(self.rng.uniform(1e-4, 1e-2), None, 0.0),
+                ),
                 *((None, None, *manifests) if since is None else (since, "\n".join(lines), manifests[0], None)),
                 *(self.either(sha(text), None), self.either(snapshot, None, snapshot[:-2])),
             )
@@ -152,15 +252,34 @@ class TopicMaker:
     def add_restore(self, restore_id, window):
         target, group = f"copy-{restore_id}", GROUPS[0] if window == (None, None) or self.flaw() else None
         exact = self.either((None, None), (day_of(INSTANT), None), (None, day_of(0)))
-        seconds = self.either(self.rng.uniform(1e-4, 1e-2), None, -1.0)
-        self.tables["restore_runs"] += self.either([(restore_id, self.topic, self.topic, target, *window, *exact, group, seconds)], [], weight=0.2)
+        seconds = self.either(10 ** self.rng.uniform(-5, -2), None, -1.0)
+        self.tables["restore_runs"] += self.either(
+            [(restore_id, self.topic, self.topic, target, *window, *exact, group, seconds)], [], weight=0.2
+        )
         for partition, records in self.log.items():
             restored = []
+            records = [
+                r for held in batched(records, 17) if selects(window, Bounds(held[0].ts, held[-1].ts)) for r in held
+            ]
             for record in (with_bookkeeping(r) for r in records if inside(r.ts, window) or self.flaw(0.02)):
                 untraced = record._replace(headers=(*record.headers, ("x-original-offset", None)))
-                faults = [[], [record, *restored[-3:]], [untraced], [record._replace(ts=record.ts + 1)], [record._replace(key=b"?")]]
+                faults = [
+                    [],
+                    [record, *restored[-3:]],
+                    [untraced],
+                    [record._replace(ts=record.ts + 1)],
+                    [record._replace(key=b"?")],
+                ]
                 restored += self.either([record], *faults, weight=0.1)
             for number, record in enumerate(restored):
-                self.tables["restored_records"] += [log_row(restore_id, record._replace(offset=number))] * self.either(1, 2)
+                self.tables["restored_records"] += [
+                    log_row(restore_id, record._replace(offset=number))
+                ] * self.either(1, 2)
             if group:
-                self.add_commits(group, "target", target, partition, sum(r.offset < self.positions[group, partition] for r in restored))
+                self.add_commits(
+                    group,
+                    "target",
+                    target,
+                    partition,
+                    sum(r.offset < self.positions[group, partition] for r in restored),
+                )

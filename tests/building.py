@@ -12,16 +12,19 @@ from coldtrail.sources.tables import SCHEMAS
 from tests.model.formats import Record, frame, pack, sha, with_bookkeeping
 
 
-def arrow_table(ddl: str, rows) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+def arrow_table(table_or_ddl: str, rows) -> pa.Table:
+    """Rows may be dictionaries or tuples; columns that they leave out are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(table_or_ddl, table_or_ddl)))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def write_tables(folder: Path, **tables) -> Path:
     """Write all input tables into a folder; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, ddl in SCHEMAS.items():
-        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
 

@@ -6,12 +6,13 @@ from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 from itertools import groupby, pairwise
 
-from tests.model.estate import AUDIT_DAYS, PAD, bounds, by_day, day_of, grouped, span_of
+from tests.model.estate import AUDIT_DAYS, PAD, bounds, by_day, day_of, grouped, parsed, span_of
 from tests.model.formats import avro_decode, canonical, digest, header_number, schema_id, sha, user_headers
 
 ENTRY_FIELDS = "start_timestamp end_timestamp record_count uncompressed_size compressed_size sha256 uploaded_at"
 READING_FIELDS = (
-    "seq activePowerW reactivePowerVar voltageV frequencyHz stateOfChargePct exportLimitW status firmwareVersion gridZone"
+    "seq activePowerW reactivePowerVar voltageV frequencyHz stateOfChargePct exportLimitW "
+    "status firmwareVersion gridZone"
 )
 
 
@@ -20,7 +21,11 @@ def instant(ts):
 
 
 def all_entries(estate):
-    return (((name, entry.partition, entry.start_offset), entry) for name, copy in estate.working.items() for entry in copy.entries)
+    return (
+        ((name, entry.partition, entry.start_offset), entry)
+        for name, copy in estate.working.items()
+        for entry in copy.entries
+    )
 
 
 def manifest_load(estate):
@@ -67,7 +72,16 @@ def coverage(estate, copy, skip=0):
         breaks = sum(b.start_offset != a.end_offset + 1 for a, b in pairwise(entries))
         miscounted = sum(e.record_count != e.end_offset - e.start_offset + 1 for e in entries)
         covered = breaks == miscounted == 0 and held == expected and None not in held
-        yield copy.backup_id, partition, *expected, *held, sum(e.record_count for e in entries), breaks, miscounted, covered
+        yield (
+            copy.backup_id,
+            partition,
+            *expected,
+            *held,
+            sum(e.record_count for e in entries),
+            breaks,
+            miscounted,
+            covered,
+        )
 
 
 def manifest_coverage_check(estate):
@@ -76,7 +90,11 @@ def manifest_coverage_check(estate):
 
 def _holes(copy, partition, first, high):
     causes = {None: "segments", "pruned": "pruned", "gap": "gaps"}
-    spans = [(r["start_offset"], r["end_offset"], cause) for cause, kind in causes.items() for r in copy.ranges(partition, kind)]
+    spans = [
+        (r["start_offset"], r["end_offset"], cause)
+        for cause, kind in causes.items()
+        for r in copy.ranges(partition, kind)
+    ]
 
     def cause_of(piece):
         return next((cause for start, end, cause in spans if start <= piece[0] <= end), "unexplained")
@@ -91,7 +109,9 @@ def _holes(copy, partition, first, high):
 def manifest_holes(estate):
     for name, copy in estate.working.items():
         for partition, (low, high) in estate.marks_of(copy.topic).items():
-            yield from ((name, partition, *hole) for hole in _holes(copy, partition, copy.starts.get(partition, low), high))
+            yield from (
+                (name, partition, *hole) for hole in _holes(copy, partition, copy.starts.get(partition, low), high)
+            )
 
 
 def manifest_anchor_check(estate):
@@ -183,23 +203,28 @@ def archive_content_compare(estate):
     return (row for copy in estate.working.values() for row in content_days(estate, copy))
 
 
+def differences(source, copied):
+    originals, all_copies = {record.offset: record for record in source}, grouped(copied, lambda r: r.offset)
+    for offset in {*originals, *all_copies}:
+        original, copies = originals.get(offset), all_copies.get(offset, [])
+        problems = {
+            "missing": not copies,
+            "unexpected": not original,
+            "altered": original and any(canonical(held) != canonical(original) for held in copies),
+            "duplicated": len(copies) > 1,
+        }
+        if problem := next(filter(problems.get, problems), None):
+            yield offset, problem, len(copies), original and original.ts
+
+
 def archive_record_diff(estate):
     for name, copy in estate.working.items():
         for partition, entries in copy.partitions.items():
             first, last = bounds(e.start_offset for e in entries)[0], bounds(e.end_offset for e in entries)[1]
             records = estate.log.get((copy.topic, partition), []) if entries else []
-            source = {record.offset: record for record in records if first <= record.offset <= last}
-            archived = grouped((record for entry in entries for record in entry.records), lambda r: r.offset)
-            for offset in {*source, *archived}:
-                original, copies = source.get(offset), archived.get(offset, [])
-                problems = {
-                    "missing": not copies,
-                    "unexpected": not original,
-                    "altered": original and any(canonical(held) != canonical(original) for held in copies),
-                    "duplicated": len(copies) > 1,
-                }
-                if problem := next(filter(problems.get, problems), None):
-                    yield name, partition, offset, problem, len(copies), original and original.ts
+            source = [record for record in records if first <= record.offset <= last]
+            archived = [record for entry in entries for record in entry.records]
+            yield from ((name, partition, *difference) for difference in differences(source, archived))
 
 
 def time_window_hazards(estate):
@@ -262,3 +287,15 @@ def readable_archive_export(estate):
                     *(schema_id(r) if fields else None, fields.get("deviceId")),
                     f"<{len(fields['rawPayload'])} bytes>" if "rawPayload" in fields else None,
                 )
+
+
+def stray_objects(estate):
+    for bucket, copies in (("working", estate.working), ("sealed", estate.sealed)):
+        topics = [topic for copy in copies.values() for topic in (parsed(copy.text) or {}).get("topics", [])]
+        keys = {
+            entry["key"] for topic in topics for partition in topic["partitions"] for entry in partition["segments"]
+        }
+        named = {key if key.startswith("backups/") else "backups/" + key for key in keys}
+        yield from (
+            (bucket, key, len(content)) for key, (content, _) in estate.bucket(bucket).items() if key not in named
+        )

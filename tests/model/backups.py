@@ -31,7 +31,17 @@ def backup_since_instant(estate):
         if since := [record.offset for record in records if record.ts >= INSTANT]:
             held = [record for record in records if record.offset >= since[0]]
             oldest, early = min(record.ts for record in held), sum(record.ts < INSTANT for record in held)
-            yield topic, partition, since[0], held[-1].offset, len(held), early, oldest, oldest >= INSTANT - PAD, digest(held)
+            yield (
+                topic,
+                partition,
+                since[0],
+                held[-1].offset,
+                len(held),
+                early,
+                oldest,
+                oldest >= INSTANT - PAD,
+                digest(held),
+            )
 
 
 def all_ok(copy):
@@ -69,7 +79,9 @@ def seal_backup(estate):
     bucket = estate.bucket("sealed")
     for row in estate.rows("backup_sets"):
         copy = estate.working[row["backup_id"]]
-        absent = {entry.object_key: (entry.content, "locked") for entry in copy.entries if entry.object_key not in bucket}
+        absent = {
+            entry.object_key: (entry.content, "locked") for entry in copy.entries if entry.object_key not in bucket
+        }
         unlocked = sum(entry.object_key in bucket and bucket[entry.object_key][1] is None for entry in copy.entries)
         if not (copy.anchored and copy.entries and all_ok(copy)):
             yield copy.backup_id, "refused", 0, 0, unlocked, False

@@ -121,7 +121,9 @@ class Copy:
 
     @staticmethod
     def _entry(partition, fields, objects):
-        entry = SimpleNamespace(**dict.fromkeys(["uncompressed_size", "compressed_size", "sha256", "uploaded_at"]) | fields)
+        entry = SimpleNamespace(
+            **dict.fromkeys(["uncompressed_size", "compressed_size", "sha256", "uploaded_at"]) | fields
+        )
         entry.partition = partition
         entry.object_key = entry.key if entry.key.startswith("backups/") else "backups/" + entry.key
         entry.content, entry.lock_mode = objects.get(entry.object_key, (None, None))
@@ -196,7 +198,9 @@ class Estate:
                 index = files.get(path[:-3] + "timeindex", {}).get("content") or b""
                 items = [index[at : at + 12] for at in range(0, len(index) - 11, 12) if any(index[at : at + 12])]
                 index_ts = int.from_bytes(items[-1][:8], signed=True) if items else None
-                segment = SimpleNamespace(base=int(match[3]), size=files[path]["size_bytes"], index_ts=index_ts, records=[])
+                segment = SimpleNamespace(
+                    base=int(match[3]), size=files[path]["size_bytes"], index_ts=index_ts, records=[]
+                )
                 found[match[1], int(match[2])].append(segment)
         for key, segments in found.items():
             for record in self.log.get(key, []):

@@ -49,7 +49,9 @@ def evidence_report(estate):
     for run in {run for run, _ in estate.evidence}:
         kinds = {"main": {}, "negative": {}, "setup": {}, "emulator": {}}
         for _, phase, gate, status, *_ in all_gates.get(run, []):
-            special = {"90-emulator": "emulator", "95-negative-tests": "negative" if gate.startswith("negative.") else "setup"}
+            special = {
+                "90-emulator": "emulator", "95-negative-tests": "negative" if gate.startswith("negative.") else "setup"
+            }
             kinds[special.get(phase, "main")][f"{phase}/{gate}"] = status == "PASS"
         main, negative, setup, emulator = ((len(gates), sum(gates.values())) for gates in kinds.values())
         failed = ",".join(sorted(name for name, passed in kinds["main"].items() if not passed))
@@ -69,7 +71,9 @@ def phase_timings(estate):
         rows = [fields for fields in (line.split("\t") for line in lines) if len(fields) == 3 and fields[1].isdigit()]
         for phase, attempts in grouped(rows, lambda fields: fields[0]).items():
             s = int(attempts[-1][1])
-            shown = f"{s}.0s" if s < 60 else f"{s // 60}m {s % 60:02}s" if s < 3600 else f"{s // 3600}h {s // 60 % 60:02}m"
+            shown = (
+                f"{s}.0s" if s < 60 else f"{s // 60}m {s % 60:02}s" if s < 3600 else f"{s // 3600}h {s // 60 % 60:02}m"
+            )
             yield run, phase, s, attempts[-1][2], len(attempts), sum(int(fields[1]) for fields in attempts), shown
 
 
@@ -77,7 +81,9 @@ def peak_container_stats(estate):
     samples = {}
     for run, _, lines in files(estate, r"stats/([^/]+)\.jsonl"):
         for sample in (sample for sample in map(parsed, lines) if isinstance(sample, dict)):
-            cpu, text = re.match(r"(\d+\.?\d*)%", sample.get("CPUPerc", "")), sample.get("MemUsage", "0B").split(" / ")[0]
+            cpu, text = re.match(
+                r"(\d+\.?\d*)%", sample.get("CPUPerc", "")
+            ), sample.get("MemUsage", "0B").split(" / ")[0]
             memory = re.match(r"(\d+\.?\d*)([A-Za-z]+)", text)
             figures = float(cpu[1]) if cpu else 0.0, float(memory[1]) * UNITS.get(memory[2], 1) if memory else 0.0
             samples.setdefault((run, sample.get("Name", "?")), []).append((*figures, text))
@@ -89,7 +95,9 @@ def validation_report_check(estate):
     for run, backup, lines in files(estate, r"validate/(.+)\.txt"):
         result = next((line for line in reversed(lines) if line.startswith("Result:")), None)
         numbers = {match[1]: int(match[2]) for line in lines if (match := re.fullmatch(r"(.*): +([0-9]+)", line))}
-        counters, issues = [numbers.get(label) for label in LABELS], any(line.startswith("Issues Found:") for line in lines)
+        counters, issues = [numbers.get(label) for label in LABELS], any(
+            line.startswith("Issues Found:") for line in lines
+        )
         yield run, backup, result, *counters, issues, result == "Result: VALID" and counters == [0] * 5 and not issues
 
 
@@ -105,18 +113,25 @@ def fault_drill(estate):
     busiest = {row[0]: row[1] for row in archives.busiest_hazard_day(estate)}
     shifted = {identifier + 1: row for identifier, row in estate.source.items()}
     for topic, copy in estate.main.items():
-        groups = {(group, known) for p in predictions(estate) if p.topic == topic for group, _, known in behind(estate, p)}
+        groups = {
+            (group, known) for p in predictions(estate) if p.topic == topic for group, _, known in behind(estate, p)
+        }
         numbered = [(number, entry) for entries in copy.partitions.values() for number, entry in enumerate(entries)]
         of_day = [entry for entry, record in copy.archived if day_of(record.ts) == busiest.get(topic)]
         ids = id_counts(estate.records_of(topic))
         counts = {
             "gap": [sum(not row[-1] for row in archives.coverage(estate, copy, skip)) for skip in (0, 1)],
             "corruption": [
-                sum(archives.checksum_status(e, inverted(e.content) if n == hit else e.content) != "ok" for n, e in numbered)
+                sum(
+                    archives.checksum_status(e, inverted(e.content) if n == hit else e.content) != "ok"
+                    for n, e in numbered
+                )
                 for hit in (None, 0)
             ],
             "schema_ids": [
-                sum(not identical(estate.source.get(i), target.get(i)) for i in ids) for target in (estate.target, shifted)
+                sum(
+                    not identical(estate.source.get(i), target.get(i)) for i in ids
+                ) for target in (estate.target, shifted)
             ],
             "unacked_consumer": [sum(not known for _, known in groups), len(groups)],
             "unpadded_window": [sum(not selects(span_of(busiest[topic], pad), e) for e in of_day) for pad in (PAD, 0)],

@@ -200,7 +200,9 @@ def avro_decode(record, registry):
         return None
     try:
         reader = Reader(record.value[5:])
-        fields = {field["name"]: _avro_read(reader, field["type"]) for field in json.loads(row["schema_text"])["fields"]}
+        fields = {
+            field["name"]: _avro_read(reader, field["type"]) for field in json.loads(row["schema_text"])["fields"]
+        }
     except (ValueError, LookupError):
         return None
     return fields if "eventTime" in fields else None

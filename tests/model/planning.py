@@ -113,7 +113,9 @@ def lateness_quantiles(estate):
     """Quantiles are given as the set of values that an estimate may take."""
     for topic, keys in grouped(estate.log, lambda key: key[0]).items():
         if late := sorted(amount for key in keys for *_, amount in lateness(estate.log[key]) if amount):
-            ranks = ((math.floor((q - 0.005) * len(late)), math.ceil((q + 0.005) * len(late))) for q in (0.5, 0.9, 0.99))
+            ranks = (
+                (math.floor((q - 0.005) * len(late)), math.ceil((q + 0.005) * len(late))) for q in (0.5, 0.9, 0.99)
+            )
             yield topic, len(late), *(frozenset(late[max(low, 1) - 1 : high]) for low, high in ranks), late[-1]
 
 
@@ -140,7 +142,14 @@ def backup_duration_model(estate):
     for copy in copies:
         predicted = math.exp(weights @ features[copy]) if measured else None
         slowdown = copy.elapsed_seconds / predicted if copy in measured else None
-        yield copy.backup_id, copy.total("uncompressed_size"), len(copy.entries), copy.elapsed_seconds, predicted, slowdown
+        yield (
+            copy.backup_id,
+            copy.total("uncompressed_size"),
+            len(copy.entries),
+            copy.elapsed_seconds,
+            predicted,
+            slowdown,
+        )
 
 
 def log_growth_forecast(estate):

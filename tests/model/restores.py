@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 
+from tests.model.archives import differences
 from tests.model.estate import (
     AUDIT_DAYS,
     AUDIT_WINDOW,
@@ -32,7 +33,9 @@ def flat(partitions):
 
 
 def partitions_of(estate, run):
-    return {partition: records for (restore, partition), records in estate.restored.items() if restore == run.restore_id}
+    return {
+        partition: records for (restore, partition), records in estate.restored.items() if restore == run.restore_id
+    }
 
 
 def restore_plan(estate):
@@ -79,7 +82,9 @@ def full_restore(estate):
 def live_cluster_restore(estate):
     for topic, copy in estate.main_sealed.items():
         for partition, records in copy.restore().items():
-            sizes = [61 + sum(record_size(r) + 80 for r in records[at : at + 250]) for at in range(0, len(records), 250)]
+            sizes = [
+                61 + sum(record_size(r) + 80 for r in records[at : at + 250]) for at in range(0, len(records), 250)
+            ]
             oversized = sum(batch > 1048588 for batch in sizes)
             yield f"{topic}-restored", partition, len(records), len(sizes), sum(sizes), oversized, 0, "planned"
 
@@ -104,7 +109,10 @@ def restore_record_checks(estate):
             known = [record for _, record in traced(records)]
             yield (
                 *(run.restore_id, partition, len(records), sum(record.ts_type != 0 for record in records)),
-                *(sum(len(dict(record.headers)) < len(record.headers) for record in records), len(records) - len(known)),
+                *(
+                    sum(len(dict(record.headers)) < len(record.headers) for record in records),
+                    len(records) - len(known),
+                ),
                 sum(b.offset <= a.offset for a, b in pairwise(known)),
                 sum(header_number(record, "x-original-timestamp") != record.ts for record in known),
                 sum(header_number(record, "x-source-partition", 4) not in (None, partition) for record in known),
@@ -117,7 +125,9 @@ def restore_day_compare(estate):
         window, source = (run.window_start_ms, run.window_end_ms), by_day(estate.records_of(run.topic))
         restored = by_day(record for _, record in traced(flat(partitions_of(estate, run))))
         archived = estate.working[run.backup_id].archived if run.backup_id in estate.working else []
-        missing = Counter((r.partition, day_of(r.ts)) for e, r in archived if inside(r.ts, window) and not selects(window, e))
+        missing = Counter(
+            (r.partition, day_of(r.ts)) for e, r in archived if inside(r.ts, window) and not selects(window, e)
+        )
         for key in {*source, *restored}:
             wanted, found = source.get(key, []), restored.get(key, [])
             whole = all(inside(end, window) for end in span_of(key[1]))
@@ -132,6 +142,28 @@ def restore_day_compare(estate):
                 yield run.restore_id, *key, len(wanted), len(found), missing[key], status, must_match
 
 
+def restore_record_diff(estate):
+    for run in estate.runs:
+        window, restored = (run.window_start_ms, run.window_end_ms), partitions_of(estate, run)
+        source = grouped((r for r in estate.records_of(run.topic) if inside(r.ts, window)), lambda r: r.partition)
+        for partition in {*source, *restored}:
+            copies = [record for _, record in traced(restored.get(partition, []))]
+            yield from ((run.restore_id, partition, *found) for found in differences(source.get(partition, []), copies))
+
+
+def restore_pad_recovery(estate):
+    for run in (run for run in estate.runs if run.exact_from or run.exact_to):
+        window = run.window_start_ms, run.window_end_ms
+        exact = run.exact_from and span_of(run.exact_from)[0], run.exact_to and span_of(run.exact_to)[1]
+        archived = estate.working[run.backup_id].archived if run.backup_id in estate.working else []
+        saved = [
+            selects(window, e) and inside(r.ts, window)
+            for e, r in archived
+            if inside(r.ts, exact) and not selects(exact, e)
+        ]
+        yield run.restore_id, len(saved), saved.count(True), saved.count(False)
+
+
 def restore_sample_decode(estate, sample_size=500):
     for key, records in estate.restored.items():
         spaced = traced(records)[:: max(1, len(records) // sample_size)]
@@ -158,7 +190,9 @@ def group_offset_mapping(estate):
             if stopped is None or resumes is None:
                 verdict = "missing", False
             else:
-                verdict = ("at_end", resumes == target_end(records)) if stopped == high else ("record", found == stopped)
+                verdict = (
+                    "at_end", resumes == target_end(records)
+                ) if stopped == high else ("record", found == stopped)
             yield run.restore_id, partition, stopped, resumes, found, *verdict
 
 
@@ -166,16 +200,22 @@ def group_offset_translation(estate):
     for run in estate.runs:
         for (group, partition), offset in estate.positions(run.topic).items():
             records = estate.restored.get((run.restore_id, partition), [])
-            unread = ((at, "exact" if r.offset == offset else "next") for at, r in traced(records) if r.offset >= offset)
+            unread = (
+                (at, "exact" if r.offset == offset else "next") for at, r in traced(records) if r.offset >= offset
+            )
             yield run.restore_id, group, partition, offset, *next(unread, (target_end(records), "end"))
 
 
 def verify_restore(estate):
-    checks = restore_record_checks, restore_day_compare, restore_sample_decode, schema_resolution_check, group_offset_mapping
+    checks = (
+        restore_record_checks, restore_day_compare, restore_sample_decode, schema_resolution_check, group_offset_mapping
+    )
     results = [grouped(check(estate), lambda row: row[0]) for check in checks]
     for run in estate.runs:
         counters, days, samples, schemas, groups = (result.get(run.restore_id, []) for result in results)
-        records, retyped, _, untraced, unordered, restamped, moved, outside = (sum(row[i] for row in counters) for i in range(2, 10))
+        records, retyped, _, untraced, unordered, restamped, moved, outside = (
+            sum(row[i] for row in counters) for i in range(2, 10)
+        )
         flags = (
             untraced + unordered + moved == 0,
             retyped + restamped == 0,

@@ -4,7 +4,16 @@ from fractions import Fraction
 
 from tests.model.backups import all_ok, backup_flags
 from tests.model.estate import CUT, DAY, MARGIN, NOW, bounds, grouped
-from tests.model.segment_rules import again, ambiguous, behind, drift, predictions, snapshot_rows, topic_gates, total_size
+from tests.model.segment_rules import (
+    again,
+    ambiguous,
+    behind,
+    drift,
+    predictions,
+    snapshot_rows,
+    topic_gates,
+    total_size,
+)
 
 
 def by_topic(found):

@@ -15,7 +15,9 @@ def predict(key, segments, marks, cut):
     low, high = marks
 
     def deletable(segment):
-        return segment.max_ts is not None and segment.max_ts < cut and (segment is segments[-1] or segment.next_base <= high)
+        return segment.max_ts is not None and segment.max_ts < cut and (
+            segment is segments[-1] or segment.next_base <= high
+        )
 
     deleted = list(takewhile(deletable, segments))
     kept = segments[len(deleted) :]
@@ -53,11 +55,20 @@ def behind(estate, prediction):
 def drift(estate):
     before, after = (
         {(*key, "segment", s.base): s.size for key, segments in estate.segments(stage).items() for s in segments}
-        | {(*key, item, -1): mark for key, marks in estate.marks(stage).items() for item, mark in zip(("low", "high"), marks)}
+        | {
+            (*key, item, -1): mark
+            for key, marks in estate.marks(stage).items()
+            for item, mark in zip(("low", "high"), marks)
+        }
         for stage in ("baseline", "gate")
     )
     return [
-        (*key, before.get(key), after.get(key), "added" if key not in before else "changed" if key in after else "removed")
+        (
+            *key,
+            before.get(key),
+            after.get(key),
+            "added" if key not in before else "changed" if key in after else "removed",
+        )
         for key in {*before, *after}
         if before.get(key) != after.get(key)
     ]
@@ -78,5 +89,13 @@ def snapshot_rows(estate, copy):
     live = estate.positions(copy.topic)
     for key in {*live, *copy.snapshot}:
         noted, now = copy.snapshot.get(key), live.get(key)
-        status = "only_live" if noted is None else "only_snapshot" if now is None else "same" if noted == now else "different"
+        status = (
+            "only_live"
+            if noted is None
+            else "only_snapshot"
+            if now is None
+            else "same"
+            if noted == now
+            else "different"
+        )
         yield copy.backup_id, *key, noted, now, status

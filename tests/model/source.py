@@ -40,7 +40,9 @@ def baseline_gates(estate):
         segments = {p: found for (name, p), found in estate.segments().items() if name == topic}
         flags = (
             marks == estate.marks_of(topic, "scanned"),
-            set(records) <= set(marks) and all(len(records.get(p, [])) == high - low for p, (low, high) in marks.items()),
+            set(records) <= set(marks) and all(
+                len(records.get(p, [])) == high - low for p, (low, high) in marks.items()
+            ),
             all(b.offset == a.offset + 1 for found in records.values() for a, b in pairwise(found)),
             all(r.ts_type == 0 and schema_id(r) is not None for r in estate.records_of(topic)),
             all(s.index_ts == s.max_ts for found in segments.values() for s in found[:-1]),
@@ -148,5 +150,7 @@ def broker_size_check(estate):
             items = [item for folder in folders for item in folder.get("partitions") or []]
             for topic, found in grouped(items, lambda item: item["partition"].rpartition("-")[0]).items():
                 reported = sum(item["size"] for item in found)
-                on_disk = sum(s.size for key, segments in estate.segments().items() if key[0] == topic for s in segments)
+                on_disk = sum(
+                    s.size for key, segments in estate.segments().items() if key[0] == topic for s in segments
+                )
                 yield run, topic, len({item["partition"] for item in found}), reported, on_disk, reported == on_disk

@@ -9,7 +9,15 @@ from tests.model.source import day_groups, lateness
 def stream_incremental_backup(estate):
     for key, records in estate.log.items():
         objects = frozenset(range(1, len(records) + 1))
-        yield *key, len(records), records[0].offset, records[-1].offset, *bounds(r.ts for r in records), digest(records), objects
+        yield (
+            *key,
+            len(records),
+            records[0].offset,
+            records[-1].offset,
+            *bounds(r.ts for r in records),
+            digest(records),
+            objects,
+        )
 
 
 def stream_daily_stats(estate):
