@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         one.add_argument("data_dir", help="folder with the input tables as NAME.parquet")
         one.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         one.add_argument("--save", metavar="PATH", help="also write the whole result as a new Parquet table")
+        one.add_argument("--master", help="such as local[8]; leave out under spark-submit")
         for option in _options(command):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
@@ -85,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command = COMMANDS[given.command]
     options = {option.name: _value(option, vars(given)) for option in _options(command)}
     with scratch_scope():
-        result = materialize(command(build_session(), given.data_dir, **options))
+        result = materialize(command(build_session(given.master), given.data_dir, **options))
         result.show(given.show, truncate=64)
         if given.save:
             result.write.parquet(given.save)

@@ -36,7 +36,10 @@ def groups_behind(group_positions: DataFrame, predicted: DataFrame, topic_catalo
         .where("committed_offset < predicted_log_start")
         .join(topic_catalog.select("topic", "acked_groups"), "topic", "left")
         .select(
-            *["group_id", *PARTITION, "committed_offset", "predicted_log_start"],
+            "group_id",
+            *PARTITION,
+            "committed_offset",
+            "predicted_log_start",
             *named(acknowledged=f"array_contains({items}, group_id) IS TRUE"),
         )
     )

@@ -13,14 +13,17 @@ from coldtrail.operators.manifest_checks import backup_totals
 # Object store calls by the class in which they are billed; all other calls are free.
 REQUEST_CLASSES = {
     "write": (
-        *("putobject", "putobjectpart", "newmultipartupload", "completemultipartupload"),
-        *("copyobject", "copyobjectpart", "putobjectretention", "putobjecttagging"),
+        "putobject",
+        "putobjectpart",
+        "newmultipartupload",
+        "completemultipartupload",
+        "copyobject",
+        "copyobjectpart",
+        "putobjectretention",
+        "putobjecttagging",
     ),
     "list": ("listobjectsv1", "listobjectsv2", "listobjectversions", "listbuckets", "listmultipartuploads"),
-    "read": (
-        *("getobject", "headobject", "getobjectattributes"),
-        *("getobjectretention", "headbucket", "getbucketlocation"),
-    ),
+    "read": ("getobject", "headobject", "getobjectattributes", "getobjectretention", "headbucket", "getbucketlocation"),
 }
 
 # Storage tiers and the months for which each one is charged at least.
@@ -83,7 +86,10 @@ def segment_size_comparison(measured: DataFrame) -> DataFrame:
     filled = measured.where("objects > 0")
     main = filled.where("backup_id = topic").select("topic", *named(main_writes="write_requests"))
     return filled.join(main, "topic", "left").selectExpr(
-        *["backup_id", "topic", "segment_max_bytes", "objects"],
+        "backup_id",
+        "topic",
+        "segment_max_bytes",
+        "objects",
         "uncompressed_bytes / objects AS bytes_per_object",
         *(f"{name}_requests" for name in (*REQUEST_CLASSES, "other")),
         *(f"{name}_requests / objects AS {name}s_per_object" for name in REQUEST_CLASSES),
@@ -110,9 +116,12 @@ def price_table(price_pages: DataFrame) -> DataFrame:
     regions = price_pages.select("region_name").distinct()
     tiers = regions.selectExpr("region_name", f"explode(array({listed(MINIMUM_MONTHS)})) AS tier")
     return tiers.join(prices, ["region_name", "tier"], "left").selectExpr(
-        *["region_name", "tier", "store_gb_month"],
+        "region_name",
+        "tier",
+        "store_gb_month",
         "coalesce(list_10k, if(tier = 'hot', write_10k, NULL)) AS list_10k",
-        *["write_10k", "read_10k"],
+        "write_10k",
+        "read_10k",
         "coalesce(retrieval_gb, 0) AS retrieval_gb",
         "(store_gb_month + write_10k + read_10k) IS NOT NULL AS complete",
     )

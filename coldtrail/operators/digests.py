@@ -12,7 +12,7 @@ from coldtrail.operators.folds import RecordFold
 from coldtrail.operators.relay import plan_legs, relay_digests
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.tables import PARTITION
-from coldtrail.workspace import broadcast_if_small
+from coldtrail.workspace import broadcast_if_small, materialize
 
 ROWS_PER_TASK_SETTING = "spark.coldtrail.digestRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000_000
@@ -41,7 +41,7 @@ def _checked_digests(records: DataFrame, outline: DataFrame, fold: RecordFold, e
     oversized = outline.groupBy(*fold.keys).count().where(f"count > {limit}")
     if oversized.isEmpty():
         return _digests(records, fold, encoding)
-    oversized = broadcast_if_small(oversized)
+    oversized = broadcast_if_small(materialize(oversized))
     legs = plan_legs(outline.join(oversized, fold.keys, "left_semi"), fold, limit)
     relayed = relay_digests(fold.pack(records.join(oversized, fold.keys, "left_semi"), encoding), fold, legs)
     return _digests(records.join(oversized, fold.keys, "left_anti"), fold, encoding).unionByName(relayed)

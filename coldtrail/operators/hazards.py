@@ -51,7 +51,11 @@ def day_losses(archive: Archive, policy: Policy) -> DataFrame:
 def window_loss(losses: DataFrame) -> DataFrame:
     """The days of :func:`day_losses` that need a pad at all."""
     return losses.where("needed_pad_ms > 0").selectExpr(
-        *["backup_id", "day", "records", "lost_unpadded", "lost_padded"],
+        "backup_id",
+        "day",
+        "records",
+        "lost_unpadded",
+        "lost_padded",
         "lost_unpadded - lost_padded AS saved_by_pad",
         "needed_pad_ms",
     )

@@ -16,7 +16,7 @@ from coldtrail.operators.offset_sets import count_from, offset_set
 from coldtrail.operators.ordered import as_of, greatest, least, previous, running
 from coldtrail.policy import Policy
 from coldtrail.sources.tables import PARTITION, RECORD
-from coldtrail.workspace import broadcast_if_small
+from coldtrail.workspace import broadcast_if_small, materialize
 
 LOOKBACK_DAYS = (30, 60, 90, 180)
 EARLIER_RECORDS = {"clock_ts": greatest("timestamp_ms"), "previous_offset": greatest("record_offset")}
@@ -38,13 +38,17 @@ def distinct_records(log: DataFrame, *columns: str, **derived: str) -> DataFrame
 
 def without_repeats(log: DataFrame) -> DataFrame:
     """Each whole record once. Repeats are found from identities alone, so usually only their values are shuffled."""
-    repeated = broadcast_if_small(log.groupBy(*RECORD).count().where("count > 1").select(*RECORD))
+    repeated = broadcast_if_small(materialize(log.groupBy(*RECORD).count().where("count > 1")))
     return log.join(repeated, RECORD, "left_anti").union(log.join(repeated, RECORD, "left_semi").dropDuplicates(RECORD))
 
 
+def of_topics(log: DataFrame, topics: DataFrame) -> DataFrame:
+    return log.join(broadcast_if_small(topics.select("topic")), "topic", "left_semi")
+
+
 def within_watermarks(log: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows from the log start up to, but not including, the high watermark."""
-    return log.join(marks, PARTITION).where(_IN_RANGE).select(*log.columns)
+    """The rows from the log start up to, but not including, the high watermark, with the marks' other columns."""
+    return log.join(broadcast_if_small(marks), PARTITION).where(_IN_RANGE).drop("low_offset", "high_offset")
 
 
 def bounded_scan(log: DataFrame, marks: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def bounded_scan(log: DataFrame, marks: DataFrame) -> DataFrame:
         data_bytes=total("size", _IN_RANGE),
         reached_end="bool_or(record_offset >= high_offset - 1)",
     )
-    read = deliveries.join(marks, PARTITION).groupBy(*PARTITION).agg(*counters)
+    read = deliveries.join(broadcast_if_small(marks), PARTITION).groupBy(*PARTITION).agg(*counters)
     return (
         marks.join(read, PARTITION, "left")
         .fillna(0, ["records", "redelivered", "outside_range", "data_bytes"])
@@ -163,7 +167,7 @@ def with_start_offset(instants: DataFrame, instant: str, log: DataFrame, name: s
     """:func:`start_offsets` for a table of partitions and instants, added to it as ``name``."""
     earliest = instants.groupBy(*PARTITION).agg(*named(earliest=f"min({instant})"))
     stamps = (
-        log.join(earliest, PARTITION)
+        log.join(broadcast_if_small(earliest), PARTITION)
         .where("timestamp_ms >= earliest")
         .groupBy(*PARTITION, "timestamp_ms")
         .agg(*named(record_offset="min(record_offset)"))
@@ -187,7 +191,7 @@ def offsets_for_time(log: DataFrame, policy: Policy, days_back: Sequence[int] =
         .selectExpr(*PARTITION, f"inline(array({', '.join(firsts)}))")
         .where("start_offset IS NOT NULL")
     )
-    words = offset_set(log, PARTITION).join(broadcast_if_small(starts), PARTITION)
+    words = offset_set(log, PARTITION).join(broadcast_if_small(materialize(starts)), PARTITION)
     return words.groupBy(*starts.columns).agg(*named(records_from=f"sum({count_from('start_offset')})"))
 
 
@@ -202,7 +206,7 @@ def key_placement(log: DataFrame, topic_catalog: DataFrame) -> DataFrame:
     home = named(home=home_partition("record_key", "partition_count"))
     roles = (
         key_counts(log)
-        .join(topics, "topic")
+        .join(broadcast_if_small(topics), "topic")
         .select("topic", "record_key", "records", *named(actual="partition_no"), *home)
         .selectExpr("*", "stack(2, home, true, actual, false) AS (partition_no, as_home)")
     )

@@ -15,7 +15,7 @@ from coldtrail.sources.archive import Archive
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY, named_objects
 from coldtrail.sources.object_format import READABLE
 from coldtrail.sources.tables import PARTITION, RECORD
-from coldtrail.workspace import broadcast_if_small
+from coldtrail.workspace import broadcast_if_small, materialize
 
 BACKUP_DAY = [*BACKUP_PARTITION, "day"]
 
@@ -154,7 +154,7 @@ def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
     """
     span = ("first_offset", "archived_to")
     claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
-    claims = broadcast_if_small(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION))
+    claims = broadcast_if_small(materialize(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION)))
     source = join_ranges(hashed_source(log), "record_offset", claims, *span, PARTITION)
     archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
     return differing_records(source, archived, BACKUP_PARTITION)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.sql import named
 from coldtrail.operators.folds import Consumer, RecordFold
 from coldtrail.operators.ordered import chunk_of
-from coldtrail.workspace import broadcast_if_small, scratch
+from coldtrail.workspace import broadcast_if_small, materialize, scratch
 
 # Size of OpenSSL's SHA256_CTX, a plain structure without pointers.
 _STATE_BYTES = 112
@@ -41,12 +41,13 @@ def _open_hasher() -> Consumer:
 def plan_legs(outline: DataFrame, fold: RecordFold, rows_per_leg: int) -> DataFrame:
     """The ``leg`` of each group's ``_chunk``, numbered from 0 without gaps."""
     in_order = f"PARTITION BY {', '.join(fold.keys)} ORDER BY"
-    return broadcast_if_small(
+    legs = materialize(
         outline.groupBy(*fold.keys, *named(_chunk=chunk_of(outline.sparkSession, fold.order[0])))
         .agg(*named(size="count(*)"))
         .select("*", *named(share=f"(sum(size) OVER ({in_order} _chunk) - size) div {rows_per_leg}"))
         .select(*fold.keys, "_chunk", *named(leg=f"dense_rank() OVER ({in_order} share) - 1"))
     )
+    return broadcast_if_small(legs)
 
 
 def relay_digests(blocks: DataFrame, fold: RecordFold, legs: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def record_checks(restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
         "outside_window": f"NOT {in_window('timestamp_ms')}",
     }
     flags = named(source_offset=source_offset(), doubled_headers=has_doubled_headers(), **faults)
-    records = restored.join(restore_runs, "restore_id").select(*POSITION, "timestamp_type", *flags).distinct()
+    with_window = restored.join(broadcast_if_small(restore_runs), "restore_id")
+    records = with_window.select(*POSITION, "timestamp_type", *flags).distinct()
     counters = named(
         records="count(*)",
         non_create_time=f"count_if(timestamp_type != {CREATE_TIME})",
@@ -127,14 +128,13 @@ def record_diff(restore_runs: DataFrame, restored: DataFrame, log: DataFrame) ->
     A source record only meets the restores whose window touches its day.
     """
     days = with_day(log).select("topic", "day").distinct().join(restore_runs, "topic")
-    wanted = broadcast_if_small(
-        days.where(overlaps(day_start(), day_end())).select("restore_id", "topic", "day", *WINDOW)
-    )
+    touched = days.where(overlaps(day_start(), day_end())).select("restore_id", "topic", "day", *WINDOW)
+    wanted = broadcast_if_small(materialize(touched))
     hashed = hashed_source(with_day(log).join(wanted, ["topic", "day"], "left_semi"), "day")
     source = hashed.join(wanted, ["topic", "day"]).where(in_window("source_ts"))
     copies = (
         restored.where(TRACED)
-        .join(restore_runs, "restore_id", "left_semi")
+        .join(broadcast_if_small(restore_runs), "restore_id", "left_semi")
         .select("*", *named(record_offset=source_offset()))
         .select(*POSITION, "record_offset", record_hash().column().alias("record_hash"))
         .distinct()
@@ -155,9 +155,10 @@ def even_sample(restored: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     )
     traced = restored.where(TRACED).select(*POSITION).distinct()
     numbered = running(traced, RESTORED_PARTITION, "target_offset", number=summed("1"))
-    chosen = numbered.join(strides, RESTORED_PARTITION).where("number % stride = 0").select(*POSITION)
+    spaced = numbered.join(broadcast_if_small(strides), RESTORED_PARTITION)
+    chosen = spaced.where("number % stride = 0").select(*POSITION)
     return (
-        restored.join(broadcast_if_small(chosen), POSITION, "left_semi")
+        restored.join(broadcast_if_small(materialize(chosen)), POSITION, "left_semi")
         .where(f"{schema_id()} IS NOT NULL")
         .select(*POSITION, "timestamp_ms", "record_value")
         .distinct()

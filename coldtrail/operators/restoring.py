@@ -77,7 +77,9 @@ def renumbered_records(archive: Archive, selected: DataFrame, offsets: DataFrame
             "record_offset AS source_offset",
             "timestamp_ms",
             f"{CREATE_TIME} AS timestamp_type",
-            *["record_key", "record_value", "headers"],
+            "record_key",
+            "record_value",
+            "headers",
         )
     )
 

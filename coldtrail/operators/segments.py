@@ -114,7 +114,11 @@ def broker_size_check(reported: DataFrame, broker_files: DataFrame) -> DataFrame
         .join(on_disk.agg(*named(file_bytes="sum(log_bytes)")), "topic", "left")
         .fillna(0, ["file_bytes"])
         .select(
-            *["run_id", "topic", "reported_partitions", "reported_bytes", "file_bytes"],
+            "run_id",
+            "topic",
+            "reported_partitions",
+            "reported_bytes",
+            "file_bytes",
             *named(sizes_match="reported_bytes = file_bytes"),
         )
     )

@@ -18,8 +18,15 @@ from coldtrail.workspace import materialize, write_tables
 
 CATALOG_ENTRY_COLUMNS = [
     *ENTRY,
-    *["end_offset", "object_key", "start_timestamp", "end_timestamp", "record_count"],
-    *["uncompressed_size", "compressed_size", "sha256", "uploaded_at"],
+    "end_offset",
+    "object_key",
+    "start_timestamp",
+    "end_timestamp",
+    "record_count",
+    "uncompressed_size",
+    "compressed_size",
+    "sha256",
+    "uploaded_at",
 ]
 
 

@@ -15,14 +15,13 @@ from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import broadcast_if_small, together
+from coldtrail.workspace import together
 
 
 def snapshot_records(tables: Tables, marks: DataFrame | None = None) -> DataFrame:
     """The catalog topics' rows between ``marks`` (default: the baseline's), with their object size."""
     marks = watermarks(tables.partition_marks) if marks is None else marks
-    in_range = within_watermarks(tables.log_records, marks)
-    return in_range.join(archiving.object_limits(tables.topic_catalog), "topic")
+    return within_watermarks(tables.log_records, marks.join(archiving.object_limits(tables.topic_catalog), "topic"))
 
 
 def write_backup(tables: Tables, folder: Folder, policy: Policy, marks: DataFrame | None = None) -> Archive:
@@ -54,16 +53,9 @@ def open_backup(folder: Folder, topics: DataFrame | None = None) -> Archive:
 
 def describe_objects(archive: Archive) -> DataFrame:
     """What each object really holds, from decoding the stored file."""
+    fingerprints = ["payload_bytes", "payload_sha256", "actual_bytes", "actual_sha256"]
     measured = archive.per_object(
-        [
-            "payload_bytes",
-            "payload_sha256",
-            "actual_bytes",
-            "actual_sha256",
-            "frame_no",
-            "record_offset",
-            "timestamp_ms",
-        ],
+        [*fingerprints, "frame_no", "record_offset", "timestamp_ms"],
         first_offset="min(record_offset)",
         last_offset="max(record_offset)",
         min_ts="min(timestamp_ms)",
@@ -72,7 +64,11 @@ def describe_objects(archive: Archive) -> DataFrame:
     return measured.select(
         *PARTITION,
         *named(start_offset="first_offset", end_offset="last_offset"),
-        *["records", "min_ts", "max_ts", "payload_bytes", "payload_sha256"],
+        "records",
+        "min_ts",
+        "max_ts",
+        "payload_bytes",
+        "payload_sha256",
         *named(object_bytes="actual_bytes", object_sha256="actual_sha256"),
     )
 
@@ -108,22 +104,21 @@ def backup_since(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
         starts = baseline.join(firsts, PARTITION, "left").select("*", *named(since_ms=f"{instant}L"))
         starts = version.write("start_offsets", starts)
         marks = starts.dropna().select(*PARTITION, *named(low_offset="start_offset"), "high_offset")
-        marks, _ = together(
-            tables.spark,
-            lambda: broadcast_if_small(marks),
-            lambda: version.write("without_start", starts.where("start_offset IS NULL").select(*PARTITION)),
-        )
         archive = write_backup(tables, version / "archive", policy, marks)
         early = f"timestamp_ms < {instant}"
-        held, _ = together(
+        held, *_ = together(
             tables.spark,
             lambda: version.write("partitions", archive_digests(archive, PARTITION, records_before_instant=early)),
             lambda: record_gates(version, _covered_day_verdicts(tables, archive, marks), "topic", "backup_since"),
+            lambda: version.write("without_start", starts.where("start_offset IS NULL").select(*PARTITION)),
         )
     return held.selectExpr(
         *PARTITION,
         "first_offset AS start_offset",
-        *["last_offset", "records", "records_before_instant", "min_ts"],
+        "last_offset",
+        "records",
+        "records_before_instant",
+        "min_ts",
         f"min_ts >= {instant - policy.lateness_ms} AS starts_at_instant",
         "digest",
     )

@@ -48,19 +48,29 @@ def _manifest_evidence(archive: Archive, marks: DataFrame, expected: DataFrame)
         _observe(
             manifest_checks.coverage_check(archive.partitions, expected),
             "partition %s holds %s..%s of %s..%s, with %s breaks and %s miscounted entries",
-            *["partition_no", "first_offset", "last_offset", "expected_first", "expected_last", "breaks", "miscounted"],
+            "partition_no",
+            "first_offset",
+            "last_offset",
+            "expected_first",
+            "expected_last",
+            "breaks",
+            "miscounted",
             covers="covered",
         ),
         _observe(
             archive.partitions,
             "partition %s has %s gaps and %s pruned ranges",
-            *["partition_no", "array_size(gaps)", "array_size(pruned)"],
+            "partition_no",
+            "array_size(gaps)",
+            "array_size(pruned)",
             no_gaps_or_pruned="array_size(gaps) + array_size(pruned) = 0",
         ),
         _observe(
             archive.listings.join(partition_counts, "topic", "left"),
             "retention.ms is %s, and %s of %s partitions are captured",
-            *[retention, "listing.original_partition_count", "partitions"],
+            retention,
+            "listing.original_partition_count",
+            "partitions",
             config_captured=f"{retention} = '-1' AND listing.original_partition_count = coalesce(partitions, 0)",
         ),
     ]
@@ -70,7 +80,10 @@ def _snapshot_evidence(backups: DataFrame, group_commits: DataFrame, policy: Pol
     compared = _observe(
         consumers.snapshot_check(backups, consumers.positions(group_commits)),
         "group %s, partition %s: snapshot %s, live %s",
-        *["group_id", "partition_no", "snapshot_offset", "live_offset"],
+        "group_id",
+        "partition_no",
+        "snapshot_offset",
+        "live_offset",
         snapshot_matches="status = 'same'",
     )
     if policy.required_group is None:
@@ -107,20 +120,21 @@ def _object_evidence(archive: Archive, version: Folder) -> list[DataFrame]:
         _observe(
             inspected,
             "%s: %s, %s records where the manifest says %s",
-            *["object_key", "status", "records", "record_count"],
+            "object_key",
+            "status",
+            "records",
+            "record_count",
             objects_decode="header_matches",
         ),
         _observe(
             inspected.where("records > 0").select("*", *named(offset_before=before)),
             "%s: starts at %s after %s, %s offset breaks, %s bad offset and %s bad timestamp headers",
-            *[
-                "object_key",
-                "first_offset",
-                "offset_before",
-                "offset_breaks",
-                "bad_offset_headers",
-                "bad_timestamp_headers",
-            ],
+            "object_key",
+            "first_offset",
+            "offset_before",
+            "offset_breaks",
+            "bad_offset_headers",
+            "bad_timestamp_headers",
             objects_decode="offset_breaks = 0 AND (offset_before IS NULL OR try_add(offset_before, 1) = first_offset)",
             offset_headers_ok="bad_offset_headers + bad_timestamp_headers = 0",
         ),
@@ -132,7 +146,11 @@ def _content_evidence(archive: Archive, source_days: DataFrame, expected: DataFr
     return _observe(
         version.write("differing_days", compared.where("status NOT IN ('same', 'partial')")),
         "partition %s, %s: %s, with %s records in the source and %s archived",
-        *["partition_no", "day", "status", "source_records", "archived_records"],
+        "partition_no",
+        "day",
+        "status",
+        "source_records",
+        "archived_records",
         content_matches="false",
     )
 

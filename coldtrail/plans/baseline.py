@@ -41,7 +41,7 @@ class Baseline:
     @classmethod
     def stored_in(cls, folder: Folder) -> "Baseline":
         stored = Versions(folder)
-        return cls(stored.read("days"), stored.read("segment_stats"), stored.read("gates"))
+        return cls(stored.read("days"), stored.read("broker_segment_stats"), stored.read("gates"))
 
 
 def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> DataFrame:
@@ -62,8 +62,16 @@ def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> D
             sentence(
                 "partition %s: watermarks %s..%s, then %s..%s, %s records (%s in segments), %s gaps, "
                 "%s without create time, %s without schema id",
-                *["partition_no", "low_offset", "high_offset", "low_after", "high_after", "records"],
-                *["in_segments", "offset_gaps", "non_create_time", "bad_magic"],
+                "partition_no",
+                "low_offset",
+                "high_offset",
+                "low_after",
+                "high_after",
+                "records",
+                "in_segments",
+                "offset_gaps",
+                "non_create_time",
+                "bad_magic",
             ),
             stable_watermarks="low_offset <=> low_after AND high_offset <=> high_after",
             count_equals_offsets="records = coalesce(high_offset - low_offset, 0)",
@@ -76,7 +84,10 @@ def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> D
             "topic",
             sentence(
                 "partition %s, segment %s: index says %s, records say %s",
-                *["partition_no", "base_offset", "index_max_ts", "max_ts"],
+                "partition_no",
+                "base_offset",
+                "index_max_ts",
+                "max_ts",
             ),
             time_index_matches="active OR index_matches",
         ),
@@ -94,7 +105,7 @@ def _profile_and_judge(tables: Tables, version: Folder, policy: Policy) -> tuple
     )
     stats = segments.with_contents(tables.broker_files, segments.contents_from_parts(parts))
     profile, stats = write_tables(
-        version, partition_profile=log_profile.profile_from_parts(parts, policy), segment_stats=stats
+        version, partition_profile=log_profile.profile_from_parts(parts, policy), broker_segment_stats=stats
     ).values()
     return stats, record_gates(version, baseline_verdicts(tables, profile, stats), "topic", "baseline")
 

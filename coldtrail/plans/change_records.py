@@ -96,8 +96,12 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
     unmet = ", ".join(f"if({holds}, NULL, '{words}')" for words, holds in REQUIREMENTS.items())
     headline = sentence(
         f"{policy.retention_days} days of retention free %s of %s (%s of %s records) and pass %s of %s consumer groups",
-        *[byte_size("deleted_bytes"), byte_size("(deleted_bytes + kept_bytes)")],
-        *[thousands("deleted_records"), thousands("offsets"), "groups_behind", "consumer_groups"],
+        byte_size("deleted_bytes"),
+        byte_size("(deleted_bytes + kept_bytes)"),
+        thousands("deleted_records"),
+        thousands("offsets"),
+        "groups_behind",
+        "consumer_groups",
     )
     conclusion = named(headline=headline, open_points=f"concat_ws('; ', {unmet})", ready="open_points = ''")
     return topics.fillna(0).fillna(False).select("*", *conclusion)
@@ -139,8 +143,11 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str,
             "format_string('%010d', 1000000000 - retention_days)",
             sentence(
                 "%s days: frees a further %s, keeps %s; %s groups behind, %s records unprotected",
-                *["retention_days", byte_size("step_bytes"), byte_size("kept_bytes")],
-                *["groups_behind", thousands("unprotected_records")],
+                "retention_days",
+                byte_size("step_bytes"),
+                byte_size("kept_bytes"),
+                "groups_behind",
+                thousands("unprotected_records"),
             ),
         ),
     }

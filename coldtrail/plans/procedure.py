@@ -17,6 +17,7 @@ from coldtrail.operators import restoring
 from coldtrail.operators.digests import archive_digests, compare_digests, record_digests, with_day
 from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results, observe, verdicts
+from coldtrail.operators.log_profile import of_topics
 from coldtrail.plans.backup import open_backup, write_backup
 from coldtrail.plans.backup_verification import checksum_evidence
 from coldtrail.plans.baseline import write_baseline
@@ -66,8 +67,7 @@ def _baseline(run: Run, topics: DataFrame, version: Folder) -> None:
 
 
 def _schema_export(run: Run, topics: DataFrame, version: Folder) -> None:
-    log = run.tables.log_records.join(topics, "topic", "left_semi")
-    write_exports(run.tables.replacing(log_records=log), topics, version)
+    write_exports(run.tables.replacing(log_records=of_topics(run.tables.log_records, topics)), topics, version)
 
 
 def _backup(run: Run, topics: DataFrame, version: Folder) -> None:
@@ -114,7 +114,7 @@ def _seal(run: Run, topics: DataFrame, version: Folder) -> None:
 
 
 def _prune_gate(run: Run, topics: DataFrame, version: Folder) -> None:
-    evidence = topic_evidence(run.tables, version, run.policy, run.read("baseline", "segment_stats"))
+    evidence = topic_evidence(run.tables, version, run.policy, run.read("baseline", "broker_segment_stats"))
     record_gates(version, verdicts(topics, "topic", TOPIC_GATES, evidence), "topic", "prune_gate")
 
 

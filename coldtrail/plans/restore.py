@@ -86,7 +86,10 @@ def audit_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame
     with Versions(target).publish(whole=False) as version:
         records = write_restore(archive, requests, version, "audit").records
     return records.select(
-        *[*TARGET_PARTITION, "target_offset", "source_offset", "timestamp_ms"],
+        *TARGET_PARTITION,
+        "target_offset",
+        "source_offset",
+        "timestamp_ms",
         record_sha256("source_offset"),
         *named(in_audit_days=in_window("timestamp_ms", *policy.audit_days.bounds)),
     )
@@ -171,7 +174,7 @@ def _drill_requests(archive: Archive, log: DataFrame, policy: Policy) -> DataFra
 def restore_drill(archive: Archive, log: DataFrame, out: Folder, policy: Policy) -> DataFrame:
     """Restore three days of each topic into scratch topics and compare them with the source."""
     started = time.monotonic()
-    requests = broadcast_if_small(_drill_requests(archive, log, policy))
+    requests = broadcast_if_small(materialize(_drill_requests(archive, log, policy)))
     picked = with_day(log).join(requests, ["topic", "day"], "left_semi")
     with Versions(out).publish() as version:
         restore, source = together(

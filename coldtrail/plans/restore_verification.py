@@ -8,7 +8,7 @@ from coldtrail.functions.sql import named
 from coldtrail.operators import consumers, restore_checks, schemas
 from coldtrail.operators.digests import day_digests
 from coldtrail.operators.gates import observe, verdicts
-from coldtrail.operators.log_profile import watermarks
+from coldtrail.operators.log_profile import of_topics, watermarks
 from coldtrail.plans.outputs import record_gates
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -38,19 +38,25 @@ def _record_evidence(checks: DataFrame) -> list[DataFrame]:
         _observe(
             checks,
             "partition %s: %s records untraced, %s out of order, %s from another partition",
-            *["partition_no", "missing_header", "not_increasing", "partition_mismatch"],
+            "partition_no",
+            "missing_header",
+            "not_increasing",
+            "partition_mismatch",
             offsets_increasing="missing_header + not_increasing + partition_mismatch = 0",
         ),
         _observe(
             checks,
             "partition %s: %s records without create time, %s restamped",
-            *["partition_no", "non_create_time", "ts_header_mismatch"],
+            "partition_no",
+            "non_create_time",
+            "ts_header_mismatch",
             create_time_preserved="non_create_time + ts_header_mismatch = 0",
         ),
         _observe(
             checks,
             "partition %s: %s records outside the window",
-            *["partition_no", "outside_window"],
+            "partition_no",
+            "outside_window",
             inside_window="outside_window = 0",
         ),
     ]
@@ -72,7 +78,7 @@ def compare_days(tables: Tables, source_days: DataFrame | None = None) -> DataFr
     """Every restored day against ``source_days``, which default to those of the restored topics in the log."""
     runs = tables.restore_runs
     if source_days is None:
-        source_days = day_digests(tables.log_records.join(runs, "topic", "left_semi"))
+        source_days = day_digests(of_topics(tables.log_records, runs))
     return restore_checks.day_compare(runs, tables.restored_records, source_days, Archive.working(tables))
 
 
@@ -81,7 +87,11 @@ def _day_evidence(tables: Tables, source_days: DataFrame | None, version: Folder
     return _observe(
         version.write("differing_days", days.where("status IN ('explained', 'unexplained')")),
         "partition %s, %s: %s of %s records restored, %s predicted missing",
-        *["partition_no", "day", "restored", "source_records", "predicted_missing"],
+        "partition_no",
+        "day",
+        "restored",
+        "source_records",
+        "predicted_missing",
         days_match="NOT must_match",
         differences_explained="status = 'explained'",
     )
@@ -109,7 +119,10 @@ def _group_evidence(tables: Tables) -> DataFrame:
     mapped = _observe(
         group_mapping(tables),
         "partition %s: stopped at source offset %s, resumes at target offset %s, which holds %s",
-        *["partition_no", "source_offset", "target_offset", "found_offset"],
+        "partition_no",
+        "source_offset",
+        "target_offset",
+        "found_offset",
         group_mapped="ok",
     )
     nothing_to_map = _observe(tables.restore_runs.where("group_id IS NULL"), "", group_mapped="true")

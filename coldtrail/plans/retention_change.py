@@ -68,13 +68,19 @@ def topic_evidence(
         _observe(
             segments.topic_drift(tables.broker_files, tables.partition_marks),
             "partition %s: %s %s from %s to %s",
-            *["partition_no", "item", "change_kind", "baseline_value", "gate_value"],
+            "partition_no",
+            "item",
+            "change_kind",
+            "baseline_value",
+            "gate_value",
             topic_unchanged="false",
         ),
         _observe(
             fate,
             "partition %s, segment %s is too close to the cut: wait %s ms",
-            *["partition_no", "base_offset", "wait_ms"],
+            "partition_no",
+            "base_offset",
+            "wait_ms",
             unambiguous="NOT ambiguous",
         ),
         _observe(
@@ -87,7 +93,10 @@ def topic_evidence(
         _observe(
             inventory,
             "group %s is at %s in partition %s, which would start at %s",
-            *["group_id", "committed_offset", "partition_no", "predicted_log_start"],
+            "group_id",
+            "committed_offset",
+            "partition_no",
+            "predicted_log_start",
             consumers_acked="acknowledged IS NOT FALSE",
         ),
     ]
@@ -107,13 +116,20 @@ def _sealed_evidence(tables: Tables) -> list[DataFrame]:
         _observe(
             checksums(sealed).join(locks, "object_key", "left"),
             "%s: %s, lock %s",
-            *["object_key", "status", "lock_mode"],
+            "object_key",
+            "status",
+            "lock_mode",
             sealed_verified="status = 'ok' AND lock_mode IS NOT NULL",
         ),
         _observe(
             partition_totals(sealed.partitions).join(watermarks(tables.partition_marks, "gate"), PARTITION, "full"),
             "partition %s: sealed %s..%s with %s gaps, watermarks %s and %s",
-            *["partition_no", "first_offset", "archived_to", "gaps", "low_offset", "high_offset"],
+            "partition_no",
+            "first_offset",
+            "archived_to",
+            "gaps",
+            "low_offset",
+            "high_offset",
             backup_covers="gaps = 0 AND first_offset <= low_offset AND archived_to >= high_offset - 1",
         ),
     ]
@@ -125,15 +141,15 @@ def prune_gate(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
     A rerun also stores ``prediction_changes``: the segments on which it disagrees with the stored prediction.
     """
     stored = Versions(out)
-    reviewed = stored.latest()
+    earlier = stored.latest()
     with stored.publish() as version:
         verified, evidence = together(
             tables.spark,
             lambda: verify_backups(Archive.working(tables).main(), tables, version / "verification", policy),
             lambda: topic_evidence(tables, version, policy) + _sealed_evidence(tables),
         )
-        if reviewed:
-            changes = retention.prediction_changes(reviewed.read("segments"), version.read("segments"))
+        if earlier:
+            changes = retention.prediction_changes(earlier.read("segments"), version.read("segments"))
             version.write("prediction_changes", changes)
         failed = "map_keys(map_filter(details, (gate, failure) -> failure IS NOT NULL))"
         verified = verified.withColumnRenamed("backup_id", "topic")
@@ -181,8 +197,13 @@ def prune_check(tables: Tables, out: Folder, policy: Policy, stats: DataFrame |
             _observe(
                 partitions,
                 "partition %s: starts at %s (predicted %s), %s unexpected segments, deleted up to %s, sealed %s..%s",
-                *["partition_no", "low_after", "predicted_log_start", "unexpected_segments"],
-                *[utc_minute("removed_max_ts"), "sealed_from", "sealed_to"],
+                "partition_no",
+                "low_after",
+                "predicted_log_start",
+                "unexpected_segments",
+                utc_minute("removed_max_ts"),
+                "sealed_from",
+                "sealed_to",
                 log_start_matches="low_after = predicted_log_start",
                 segments_match="unexpected_segments = 0",
                 only_old_deleted=f"removed_max_ts IS NULL OR removed_max_ts < {policy.cut_ms}",
@@ -191,7 +212,9 @@ def prune_check(tables: Tables, out: Folder, policy: Policy, stats: DataFrame |
             _observe(
                 topics,
                 "%s segments and %s bytes were removed, %s bytes predicted",
-                *["removed_segments", "bytes_before - bytes_after", "deleted_bytes"],
+                "removed_segments",
+                "bytes_before - bytes_after",
+                "deleted_bytes",
                 bytes_match="bytes_before - bytes_after = deleted_bytes",
                 only_old_deleted="removed_segments > 0",
             ),

@@ -12,8 +12,14 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Some kernels stall a loopback TCP connection that is full in both directions, as the one to a Python worker is
+# with wide records. On a cluster, also point spark.python.unix.domain.socket.dir at a short path.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("coldtrail").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("coldtrail").config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=settings or {}).getOrCreate()

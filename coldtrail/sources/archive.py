@@ -13,13 +13,14 @@ from coldtrail.sources.folder import Folder
 from coldtrail.sources.manifests import ENTRY, KEY_PREFIX, MANIFEST_FILE, SNAPSHOT_FILE, backup_file
 from coldtrail.sources.object_format import OBJECT_COLUMNS, decode_objects
 from coldtrail.sources.tables import Tables
-from coldtrail.workspace import materialize
+from coldtrail.workspace import broadcast_if_small, materialize
 
 ARCHIVE_ORDER = ("start_offset", "frame_no")
 RECORD_COLUMNS = ("frame_no", "record_offset", "timestamp_ms", "record_key", "record_value", "headers")
 
 _FINGERPRINT = {"actual_bytes": "bigint(octet_length(content))", "actual_sha256": "sha2(content, 256)"}
 _LEVELS_TO_PARTITION_FOLDERS = 4
+_ENTRY_BYTES = 256
 
 
 class ObjectStore(Protocol):
@@ -49,7 +50,7 @@ class ObjectTable:
         return self.objects.select("object_key", "content")
 
     def fetch(self, rows: DataFrame) -> DataFrame:
-        return self.contents().join(rows, "object_key")
+        return self.contents().join(broadcast_if_small(rows, _ENTRY_BYTES), "object_key")
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         # Hashing before the join keeps the content out of the shuffle.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coldtrail.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
@@ -72,10 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession).write("rows", rows)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store narrow ``rows`` and mark them for broadcast if they are few enough; else joins shuffle them."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+def broadcast_if_small(rows: DataFrame, row_bytes: int = 128) -> DataFrame:
+    """Count ``rows`` and mark them for broadcast if they fit; else joins shuffle them and split skewed keys.
+
+    For the small side of a join with records or objects. Left to itself, Spark would learn the true size only
+    after it has begun to shuffle the large side. Materialize rows that are dear to compute first.
+    """
+    return F.broadcast(rows) if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -89,7 +89,7 @@ def test_oversized_archive_days_are_hashed_in_legs(spark, data_dir, setting, rec
     archive = Archive.working(
         Tables.in_folder(spark, data_dir(**backup_of("t", [records[at : at + 100] for at in range(0, 700, 100)])))
     )
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
     with setting(digests.ROWS_PER_TASK_SETTING, 200), setting("spark.sql.autoBroadcastJoinThreshold", -1):
         result = digests.archive_digests(archive, [*PARTITION, "day"])
         assert any("leg=2" in path for path in result.inputFiles())

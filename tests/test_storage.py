@@ -76,10 +76,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_only_tables_of_checked_size_are_broadcast(spark, monkeypatch, setting, capsys):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 24)
     with setting("spark.sql.autoBroadcastJoinThreshold", -1):
         for rows in (3, 4):
-            spark.range(9).join(workspace.broadcast_if_small(spark.range(rows)), "id").explain()
+            spark.range(9).join(workspace.broadcast_if_small(spark.range(rows), row_bytes=8), "id").explain()
             assert ("BroadcastHashJoin" in capsys.readouterr().out) == (rows == 3)
 
 
