@@ -8,7 +8,7 @@ from coldtrail.operators.offset_sets import count_below, offset_set
 from coldtrail.operators.ordered import as_of, least
 from coldtrail.sources.manifests import snapshot_offsets
 from coldtrail.sources.tables import PARTITION, RESTORED_PARTITION
-from coldtrail.workspace import materialize
+from coldtrail.workspace import broadcast_if_small, materialize
 
 OUT_OF_RANGE_ERROR = "OFFSET_OUT_OF_RANGE"
 
@@ -104,7 +104,7 @@ def offset_mapping(
         .select(*RESTORED_PARTITION, *named(source_offset="snapshot_offset"), "target_offset", "high_offset")
     )
     position = [*RESTORED_PARTITION, "target_offset"]
-    found = _offset_pairs(restored.join(carried, position, "left_semi")).distinct()
+    found = _offset_pairs(restored.join(broadcast_if_small(carried), position, "left_semi")).distinct()
     rule = """CASE WHEN source_offset IS NULL OR target_offset IS NULL THEN 'missing'
                    WHEN source_offset = high_offset THEN 'at_end' ELSE 'record' END"""
     ok = """CASE rule WHEN 'at_end' THEN target_offset = target_end

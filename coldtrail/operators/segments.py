@@ -80,10 +80,13 @@ def assign_segments(records: DataFrame, broker_files: DataFrame, **earlier: Meas
     return as_of(records, "record_offset", starts, "_from", PARTITION, base_offset=greatest("_base"), **earlier)
 
 
-def with_contents(broker_files: DataFrame, contents: DataFrame) -> DataFrame:
-    """The baseline's inventory with each segment's :data:`CONTENTS`, and whether its time index agrees."""
-    segments = segment_inventory(at_stage(broker_files, "baseline")).drop("stage")
-    filled = segments.join(contents, SEGMENT, "left").fillna(0, ["records"])
+def baseline_inventory(broker_files: DataFrame) -> DataFrame:
+    return segment_inventory(at_stage(broker_files, "baseline")).drop("stage")
+
+
+def with_contents(inventory: DataFrame, contents: DataFrame) -> DataFrame:
+    """Every segment with its :data:`CONTENTS`, and whether its time index agrees with them."""
+    filled = inventory.join(contents, SEGMENT, "left").fillna(0, ["records"])
     return filled.select("*", *named(index_matches="index_max_ts <=> max_ts"))
 
 
@@ -96,7 +99,7 @@ def contents_from_parts(parts: DataFrame) -> DataFrame:
 def segment_contents(records: DataFrame, broker_files: DataFrame, **more: str) -> DataFrame:
     """Every baseline segment with its :data:`CONTENTS` and ``more`` aggregates over its distinct records."""
     contents = assign_segments(records, broker_files).groupBy(*SEGMENT).agg(*named(**CONTENTS, **more))
-    return with_contents(broker_files, contents)
+    return with_contents(baseline_inventory(broker_files), contents)
 
 
 def segment_stats(log: DataFrame, broker_files: DataFrame) -> DataFrame:

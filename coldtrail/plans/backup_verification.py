@@ -1,5 +1,7 @@
 """Prove backups without trusting the tool that wrote them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import sentence
@@ -176,9 +178,9 @@ def verify_backups(
 
     def from_documents() -> list[DataFrame]:
         version.write("anchors", archive.backups.select("backup_id", *anchors))
-        return _manifest_evidence(archive, marks, expected) + _snapshot_evidence(
-            archive.backups, tables.group_commits, policy
-        )
+        observed = _manifest_evidence(archive, marks, expected)
+        observed += _snapshot_evidence(archive.backups, tables.group_commits, policy)
+        return [materialize(reduce(DataFrame.unionByName, observed))]
 
     def from_objects() -> list[DataFrame]:
         if checksums_only:

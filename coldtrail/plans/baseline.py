@@ -17,7 +17,7 @@ from coldtrail.policy import Policy
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, RECORD, Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import materialize, together, write_tables
+from coldtrail.workspace import materialize_all, together, write_tables
 
 BASELINE_GATES = (
     "stable_watermarks",
@@ -98,12 +98,13 @@ def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> D
 def _profile_and_judge(tables: Tables, version: Folder, policy: Policy) -> tuple[DataFrame, DataFrame]:
     """The partition profile and the segment contents need the records in the same order, so one pass does both."""
     records = log_profile.profiled_records(tables.log_records)
-    parts = materialize(
+    parts = (
         segments.assign_segments(records, tables.broker_files, **log_profile.EARLIER_RECORDS)
         .groupBy(*segments.SEGMENT, "schema_id")
         .agg(*named(**segments.CONTENTS | log_profile.health_counters(policy)))
     )
-    stats = segments.with_contents(tables.broker_files, segments.contents_from_parts(parts))
+    parts, inventory = materialize_all(parts, segments.baseline_inventory(tables.broker_files))
+    stats = segments.with_contents(inventory, segments.contents_from_parts(parts))
     profile, stats = write_tables(
         version, partition_profile=log_profile.profile_from_parts(parts, policy), broker_segment_stats=stats
     ).values()

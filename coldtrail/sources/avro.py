@@ -18,6 +18,7 @@ from coldtrail.functions.records import schema_id
 from coldtrail.functions.sql import named
 from coldtrail.functions.text import strict_json
 from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer
+from coldtrail.workspace import broadcast_if_small
 
 READING_FIELDS = """
     deviceId STRING, siteId STRING, eventTime BIGINT, seq BIGINT, activePowerW DOUBLE,
@@ -25,6 +26,7 @@ READING_FIELDS = """
     exportLimitW DOUBLE, status STRING, firmwareVersion STRING, rawPayload BINARY, gridZone STRING"""
 
 _FRAMING_BYTES = 5
+_LAYOUT_BYTES = 2048
 _FLOATS = {"float": "<f4", "double": "<f8"}
 
 
@@ -130,13 +132,14 @@ def decode_values(records: DataFrame, schemas: DataFrame, fields: str = READING_
     """
     wanted_fields = StructType.fromDDL(fields)
     wanted = to_arrow_schema(wanted_fields)
-    labelled = records.select("*", *named(schema_id=schema_id())).join(_layouts(schemas), "schema_id", "left")
+    layouts = broadcast_if_small(_layouts(schemas), _LAYOUT_BYTES)
+    labelled = records.select("*", *named(schema_id=schema_id())).join(layouts, "schema_id", "left")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = batch["layout"].dictionary_encode(null_encoding="encode")
-            for index, layout in enumerate(layouts.dictionary.to_pylist()):
-                rows = batch.drop_columns("layout").filter(layouts.indices.to_numpy() == index)
+            used = batch["layout"].dictionary_encode(null_encoding="encode")
+            for index, layout in enumerate(used.dictionary.to_pylist()):
+                rows = batch.drop_columns("layout").filter(used.indices.to_numpy() == index)
                 decodes, *decoded = _decode(rows["record_value"], layout, wanted)
                 failed = pa.array(np.arange(len(rows)), mask=decodes.to_numpy(zero_copy_only=False))
                 columns = dict(zip(rows.column_names, rows.columns))

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -18,6 +19,18 @@ from coldtrail.functions.sql import named
 BLOCK_BITS = 13
 
 
+def _without_nearby_copies(stream: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood of one record never reaches the shuffle."""
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity).append_column("row", pa.array(np.arange(len(batch)))))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch if len(firsts) == len(batch) else batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thinned, stream.schema)
+
+
 def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer: str | None = None) -> DataFrame:
     """Each key's row for each ``offset`` once; within a batch, the one with the least ``prefer``.
 
@@ -40,7 +53,8 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
             state.update((zlib.compress(np.packbits(seen).tobytes()),))
             yield fresh
 
-    blocked = stream.select("*", *named(block=f"shiftright({offset}, {BLOCK_BITS})"))
+    distinct = _without_nearby_copies(stream, [*keys, offset, prefer] if prefer else [*keys, offset])
+    blocked = distinct.select("*", *named(block=f"shiftright({offset}, {BLOCK_BITS})"))
     grouped = blocked.groupBy(*keys, "block")
     return grouped.applyInPandasWithState(
         unseen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout

@@ -17,7 +17,7 @@ from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.sources.versions import Versions
 from coldtrail.streaming.deliveries import first_deliveries
 from coldtrail.streaming.runner import results, start, with_stored_totals
-from coldtrail.workspace import write_tables
+from coldtrail.workspace import broadcast_if_small, write_tables
 
 PARTITION_DAY = [*PARTITION, "day"]
 
@@ -85,7 +85,9 @@ def track_late_records(log: DataFrame, out: Folder, policy: Policy, interval: st
         if earlier := results(out).latest():
             clocks = earlier.read("clocks")
             read_to = clocks.select(*PARTITION, *named(read_to="record_offset"))
-            fresh = records.join(read_to, PARTITION, "left").where("(record_offset <= read_to) IS NOT TRUE")
+            fresh = records.join(
+                broadcast_if_small(read_to), PARTITION, "left"
+            ).where("(record_offset <= read_to) IS NOT TRUE")
             records = fresh.drop("read_to").unionByName(clocks)
         late = with_clock(records).where("lateness_ms > 0")
         with results(out).publish(whole=False, batch_id=batch_id) as version:
@@ -123,7 +125,7 @@ def has_horizons(out: Folder) -> bool:
 
 def track_backup_lag(log: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`lag_alerts` up to date, against what :func:`fix_horizons` stored in ``out``."""
-    horizons = Versions(out / "horizons").read("horizons")
+    horizons = broadcast_if_small(Versions(out / "horizons").read("horizons"))
     lagging = "(record_offset <= archived_to) IS NOT TRUE"
     figures = {
         "newest_offset": ("max", "record_offset"),

@@ -1,6 +1,7 @@
 """Consume restored topics so that each source record is delivered once, even if it was restored twice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldtrail.functions.records import source_offset
@@ -19,7 +20,10 @@ def deliver_once(restored: DataFrame, out: Folder, interval: str | None = None)
     Each partition's target offsets must rise from batch to batch, repeats aside.
     """
     identified = restored.select("*", *named(traced=TRACED, identity=f"coalesce({source_offset()}, target_offset)"))
-    firsts = first_deliveries(identified, [*RESTORED_PARTITION, "traced"], "identity", prefer="target_offset")
+    # Nested values would become Python objects one by one on their way through pandas; one text does not.
+    flat = identified.withColumn("headers", F.to_json("headers"))
+    firsts = first_deliveries(flat, [*RESTORED_PARTITION, "traced"], "identity", prefer="target_offset")
+    firsts = firsts.withColumn("headers", F.from_json("headers", restored.schema["headers"].dataType))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with results(out).publish(whole=False, batch_id=batch_id) as version:

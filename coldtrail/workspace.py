@@ -88,6 +88,11 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in pending]
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent tables at the same time."""
+    return together(tables[0].sparkSession, *(functools.partial(materialize, rows) for rows in tables))
+
+
 def write_tables(folder: Folder, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables at the same time and return scans of them by name."""
     writes = [functools.partial(folder.write, name, rows) for name, rows in tables.items()]
