@@ -14,6 +14,7 @@ from types import NoneType
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.times import epoch_ms
+from coldtrail.plans.procedure import PHASES
 from coldtrail.queries import archives, backups, evidence, planning, restores, retention, schemas, source, streams
 from coldtrail.session import build_session
 from coldtrail.workspace import materialize, scratch_scope
@@ -29,19 +30,43 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 FAILURES = {
     "passed": "NOT passed",
     "verified": "NOT verified",
+    "ready": "NOT ready",
     "stopped_at": "stopped_at IS NOT NULL",
     "verdict": "verdict = 'FAIL'",
 }
 
+MEANINGS = {
+    "out": "folder for what the job stores; without it, nothing is kept",
+    "phase": "run only this phase: " + ", ".join(PHASES),
+    "archive_dir": "read the archive from this folder of files instead of the tables",
+    "baseline_dir": "use the baseline that source_baseline stored here instead of reading the log",
+    "evidence_dir": "read evidence from the run folders RUN_ID/ in this folder instead of the table",
+    "exports_dir": "use the exports that schema_export stored here",
+    "log_dir": "list this broker log folder instead of reading the table",
+    "checksums_only": "hash the objects, but decode nothing",
+    "plan_only": "store the plan, but do not act on it",
+    "cap_bytes": "the size that each backup may keep; by default half of what it has",
+    "max_age_days": "give up objects older than this",
+    "before_ms": "give up objects from before this instant instead",
+    "first_offset": "the least offset to read",
+    "last_offset": "the greatest offset to read",
+    "target_percent": "the share of its size that each topic may keep",
+    "sampled_objects": "about how many objects of each topic to compress",
+    "object_max_bytes": "uncompressed size at which a new object begins",
+    "bootstrap_servers": "the Kafka cluster to send to",
+    "bytes_per_second": "the rate limit for sending",
+}
+
 
 def _instant(text: str) -> int:
+    """Epoch milliseconds, or an ISO 8601 date or time."""
     return int(text) if text.lstrip("-").isdigit() else epoch_ms(text)
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object, meaning: str) -> None:
     flag = "--" + name.replace("_", "-")
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=meaning)
         return
     item = next((member for member in typing.get_args(kind) if member is not NoneType), kind)
     parser.add_argument(
@@ -49,7 +74,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default:
         type=_instant if name in ("now_ms", "before_ms") else item,
         nargs="+" if typing.get_origin(kind) is tuple else None,
         default=default,
-        help=None if default is None else f"default: {default}",
+        help=meaning if default is None else f"{meaning} (default: {default})",
     )
 
 
@@ -69,9 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option in _options(command):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):
-                    _add_option(one, field.name, field.type, field.default)
+                    _add_option(one, field.name, field.type, field.default, field.metadata["meaning"])
             else:
-                _add_option(one, option.name, option.annotation, option.default)
+                _add_option(one, option.name, option.annotation, option.default, MEANINGS[option.name])
     return parser
 
 

@@ -28,10 +28,15 @@ def capture_number(text: str, pattern: str, group: int = 1, kind: str = "BIGINT"
     return f"try_cast({capture(text, pattern, group)} AS {kind})"
 
 
+def without_trailing_blanks(line: str) -> str:
+    blanks = quoted(" \t\r")
+    return f"trim(TRAILING {blanks} FROM {line})"
+
+
 def plain_line(line: str) -> str:
     """A line of terminal output without colour codes and trailing blanks."""
-    colour_code, blanks = quoted(r"\x1b\[[0-9;]*m"), quoted(" \t\r")
-    return f"trim(TRAILING {blanks} FROM regexp_replace({line}, {colour_code}, ''))"
+    colour_code = quoted(r"\x1b\[[0-9;]*m")
+    return without_trailing_blanks(f"regexp_replace({line}, {colour_code}, '')")
 
 
 def strict_json(text: str, schema: str) -> str:

@@ -9,6 +9,7 @@ from coldtrail.functions.sql import listed, named, quoted, total
 from coldtrail.functions.text import capture, strict_json
 from coldtrail.operators.evidence import request_counters
 from coldtrail.operators.manifest_checks import backup_totals
+from coldtrail.policy import setting
 
 # Object store calls by the class in which they are billed; all other calls are free.
 REQUEST_CLASSES = {
@@ -45,12 +46,11 @@ QUOTAS = {"backup": 180, "restore": 120}
 
 @dataclass(frozen=True)
 class CostAssumptions:
-    region: str = "north-1"
-    sizes_tb: tuple[int, ...] = SIZES_TB
-    #: Replaces the measured ratio, for when the measured data compresses unlike production data.
-    compression_ratio: float | None = None
-    data_out_per_gb: float = 0.05
-    private_link_per_gb: float = 0.0
+    region: str = setting("north-1", "the region whose prices apply")
+    sizes_tb: tuple[int, ...] = setting(SIZES_TB, "uncompressed topic sizes to price, in 10^12 bytes")
+    compression_ratio: float | None = setting(None, "replaces the measured ratio, if production data differs")
+    data_out_per_gb: float = setting(0.05, "USD per GB read from the cluster")
+    private_link_per_gb: float = setting(0.0, "further USD per GB for a private network path")
 
 
 DEFAULT_ASSUMPTIONS = CostAssumptions()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import duration
 from coldtrail.functions.sql import listed, named, quoted
-from coldtrail.functions.text import capture, capture_number, matches, plain_line, strict_json
+from coldtrail.functions.text import capture, capture_number, matches, plain_line, strict_json, without_trailing_blanks
 from coldtrail.workspace import materialize
 
 # Phases whose gates do not decide a run: deliberate failures, and a smoke test against an emulated store.
@@ -193,9 +193,10 @@ def request_counters(evidence: DataFrame) -> DataFrame:
     """Every line of the object store's counter dumps; ``api`` is null on lines that count no requests."""
     counter = r'store_requests_total\{(?:[^}]*?,\s*)??api="([^"]+)".* ([^ ]+)'
     lines = _lines(evidence, r"requests/(before|after)/(.+)\.txt", "moment", "backup_id")
+    line = without_trailing_blanks("line")
     fields = named(
-        api=f"nullif({capture(plain_line('line'), counter, 1)}, '')",
-        value=f"try_cast({capture_number(plain_line('line'), counter, 2, 'DECIMAL(38, 0)')} AS BIGINT)",
+        api=f"nullif({capture(line, counter, 1)}, '')",
+        value=f"try_cast({capture_number(line, counter, 2, 'DECIMAL(38, 0)')} AS BIGINT)",
     )
     return lines.select("run_id", "backup_id", "moment", *fields)
 

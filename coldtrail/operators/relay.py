@@ -23,7 +23,10 @@ _OVER_LEGS = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 def _open_hasher() -> Consumer:
     """``hashlib`` cannot hand over an unfinished hash, so this calls the library behind it."""
-    crypto = ctypes.CDLL(ctypes.util.find_library("crypto"))
+    library = ctypes.util.find_library("crypto")
+    if library is None:
+        raise RuntimeError("hashing in legs needs OpenSSL's libcrypto on the executors")
+    crypto = ctypes.CDLL(library)
 
     def resume(group: dict, pieces: Iterator[memoryview]) -> tuple[bytes, str]:
         state, digest = ctypes.create_string_buffer(group["handed_over"], _STATE_BYTES), ctypes.create_string_buffer(32)

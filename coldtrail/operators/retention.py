@@ -11,8 +11,8 @@ from coldtrail.functions.binary import lower_hex
 from coldtrail.functions.sql import MAX_BIGINT, listed, named, total
 from coldtrail.functions.times import DAY_MS
 from coldtrail.operators.log_profile import distinct_records
-from coldtrail.operators.ordered import as_of, greatest, running
-from coldtrail.operators.segments import SEGMENT, segment_contents
+from coldtrail.operators.ordered import greatest, running
+from coldtrail.operators.segments import SEGMENT, assign_segments, segment_contents
 from coldtrail.policy import Policy
 from coldtrail.sources.tables import PARTITION
 from coldtrail.workspace import materialize
@@ -96,7 +96,7 @@ def staged_plan(
     """Per topic and retention stage, the gain and what should stop it: lost consumers and unsaved records."""
     spans = sealed_entries.select(*PARTITION, "start_offset", "end_offset")
     records = distinct_records(log, "timestamp_ms")
-    records = as_of(records, "record_offset", spans, "start_offset", PARTITION, saved_to=greatest("end_offset"))
+    records = assign_segments(records, broker_files, spans, saved_to=greatest("end_offset"))
     unprotected = "count_if((record_offset <= saved_to) IS NOT TRUE)"
     expiry = segment_expiry(materialize(segment_contents(records, broker_files, unprotected=unprotected)), marks)
 
@@ -128,7 +128,7 @@ def pins(log: DataFrame, broker_files: DataFrame, marks: DataFrame, policy: Poli
     """The record that stops retention in each partition, and the old data that it holds back."""
     cut = policy.cut_ms
     stats = segment_contents(
-        distinct_records(log, "timestamp_ms", "record_key"),
+        assign_segments(distinct_records(log, "timestamp_ms", "record_key"), broker_files),
         broker_files,
         overdue=f"count_if(timestamp_ms < {cut})",
         newest="max(struct(timestamp_ms, -record_offset AS negated_offset, record_key))",
@@ -160,9 +160,8 @@ def retention_for_size(expiry: DataFrame, policy: Policy, target_percent: int =
 
     Segments are summed by the longest retention that still deletes them, so no candidate is tried in turn.
     """
-    age_ms = (
-        f"{policy.now_ms} - least(greatest(expires_ts, {policy.days_ago(MAX_RETENTION_DAYS + 1)}), {policy.now_ms})"
-    )
+    now, too_old = policy.now_ms, policy.days_ago(MAX_RETENTION_DAYS + 1)
+    age_ms = f"{now} - least(greatest(expires_ts, {too_old}), {now})"
     by_age = expiry.groupBy("topic", *named(days=f"({age_ms} - 1) div {DAY_MS}")).agg(
         *named(log_bytes="sum(log_bytes)", last_segments="count_if(active)")
     )
@@ -181,6 +180,7 @@ def retention_for_size(expiry: DataFrame, policy: Policy, target_percent: int =
     already_small = "total_bytes <= target_bytes"
 
     def at_chosen_retention(value: str) -> str:
+        """Values only grow as the retention shrinks: take the first step that is enough, or else the last one."""
         at_longest = f"coalesce(max({value}) FILTER (WHERE days = {MAX_RETENTION_DAYS}), 0)"
         return f"if({already_small}, {at_longest}, coalesce(min({value}) FILTER (WHERE {reached}), max({value})))"
 

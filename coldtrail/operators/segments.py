@@ -68,16 +68,20 @@ def segment_inventory(broker_files: DataFrame) -> DataFrame:
     return segment_chain(broker_files).join(indexes, ["stage", *SEGMENT], "left")
 
 
-def assign_segments(records: DataFrame, broker_files: DataFrame, **earlier: Measure) -> DataFrame:
+def assign_segments(
+    records: DataFrame, broker_files: DataFrame, facts: DataFrame | None = None, **earlier: Measure
+) -> DataFrame:
     """Add the ``base_offset`` of the baseline segment that each record belongs to; null without segments.
 
-    Records below every base belong to the first segment. Measures over ``earlier`` records come for free.
+    Records below every base belong to the first segment. The same pass can take measures over the ``earlier``
+    records, and over further ``facts`` that hold from their ``start_offset`` on.
     """
     bases = segment_files(at_stage(broker_files, "baseline"))
-    starts = bases.select(*PARTITION, *named(_from="base_offset", _base="base_offset")).unionByName(
-        bases.groupBy(*PARTITION).agg(*named(_from="0L", _base="min(base_offset)"))
+    starts = bases.select(*PARTITION, *named(start_offset="base_offset", _base="base_offset")).unionByName(
+        bases.groupBy(*PARTITION).agg(*named(start_offset="0L", _base="min(base_offset)"))
     )
-    return as_of(records, "record_offset", starts, "_from", PARTITION, base_offset=greatest("_base"), **earlier)
+    starts = starts if facts is None else starts.unionByName(facts, allowMissingColumns=True)
+    return as_of(records, "record_offset", starts, "start_offset", PARTITION, base_offset=greatest("_base"), **earlier)
 
 
 def baseline_inventory(broker_files: DataFrame) -> DataFrame:
@@ -96,15 +100,15 @@ def contents_from_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*SEGMENT).agg(*named(**totals | {"records": "sum(records)"}))
 
 
-def segment_contents(records: DataFrame, broker_files: DataFrame, **more: str) -> DataFrame:
-    """Every baseline segment with its :data:`CONTENTS` and ``more`` aggregates over its distinct records."""
-    contents = assign_segments(records, broker_files).groupBy(*SEGMENT).agg(*named(**CONTENTS, **more))
+def segment_contents(assigned: DataFrame, broker_files: DataFrame, **more: str) -> DataFrame:
+    """Every baseline segment with its :data:`CONTENTS` and ``more`` aggregates over its ``assigned`` records."""
+    contents = assigned.groupBy(*SEGMENT).agg(*named(**CONTENTS, **more))
     return with_contents(baseline_inventory(broker_files), contents)
 
 
 def segment_stats(log: DataFrame, broker_files: DataFrame) -> DataFrame:
     """:func:`segment_contents` of the log as it was fetched."""
-    return segment_contents(distinct_records(log, "timestamp_ms"), broker_files)
+    return segment_contents(assign_segments(distinct_records(log, "timestamp_ms"), broker_files), broker_files)
 
 
 def broker_size_check(reported: DataFrame, broker_files: DataFrame) -> DataFrame:

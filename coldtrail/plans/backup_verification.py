@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import consumers, hazards, manifest_checks, object_checks
-from coldtrail.operators.digests import day_digests
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import watermarks
+from coldtrail.plans.baseline import Baseline, source_days
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
@@ -88,7 +88,7 @@ def _snapshot_evidence(backups: DataFrame, group_commits: DataFrame, policy: Pol
         "live_offset",
         snapshot_matches="status = 'same'",
     )
-    if policy.required_group is None:
+    if not policy.required_group:
         return [compared]
     group = quoted(policy.required_group)
     with_group = snapshot_offsets(backups).where(f"group_id = {group}")
@@ -143,8 +143,8 @@ def _object_evidence(archive: Archive, version: Folder) -> list[DataFrame]:
     ]
 
 
-def _content_evidence(archive: Archive, source_days: DataFrame, expected: DataFrame, version: Folder) -> DataFrame:
-    compared = object_checks.content_compare(archive, source_days, expected)
+def _content_evidence(archive: Archive, days: DataFrame, expected: DataFrame, version: Folder) -> DataFrame:
+    compared = object_checks.content_compare(archive, days, expected)
     return _observe(
         version.write("differing_days", compared.where("status NOT IN ('same', 'partial')")),
         "partition %s, %s: %s, with %s records in the source and %s archived",
@@ -162,13 +162,13 @@ def verify_backups(
     tables: Tables,
     out: Folder,
     policy: Policy,
+    baseline: Baseline | None = None,
     checksums_only: bool = False,
-    source_days: DataFrame | None = None,
 ) -> DataFrame:
     """Decide :data:`BACKUP_GATES` for every backup. Damage fails gates; it never stops the job.
 
-    ``checksums_only`` decodes nothing and leaves out the gates that need it. Pass the ``source_days`` of a
-    stored baseline to avoid reading the log again.
+    ``checksums_only`` decodes nothing and leaves out the gates that need it. With a stored ``baseline`` the
+    log is not read again.
     """
     archive = archive.parsed()
     marks = watermarks(tables.partition_marks)
@@ -190,7 +190,7 @@ def verify_backups(
     def from_content() -> list[DataFrame]:
         if checksums_only:
             return []
-        days = day_digests(tables.log_records) if source_days is None else source_days
+        days = source_days(tables, archive.backups, baseline)
         return [_content_evidence(archive, days, expected, version)]
 
     with Versions(out).publish() as version:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.functions.display import sentence
@@ -44,6 +44,15 @@ class Baseline:
         return cls(stored.read("days"), stored.read("broker_segment_stats"), stored.read("gates"))
 
 
+def open_baseline(spark: SparkSession, path: str | None) -> Baseline | None:
+    return None if path is None else Baseline.stored_in(Folder.at(spark, path))
+
+
+def source_days(tables: Tables, topics: DataFrame, baseline: Baseline | None) -> DataFrame:
+    """The digests to compare copies of ``topics`` with. Once retention is lowered, only a baseline has them."""
+    return baseline.days if baseline else day_digests(log_profile.of_topics(tables.log_records, topics))
+
+
 def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> DataFrame:
     """Whether the log stood still while it was read, was read whole, and has the expected formats."""
     before = watermarks(tables.partition_marks)

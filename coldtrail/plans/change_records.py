@@ -95,7 +95,8 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
         topics = topics.join(part, "topic", "left")
     unmet = ", ".join(f"if({holds}, NULL, '{words}')" for words, holds in REQUIREMENTS.items())
     headline = sentence(
-        f"{policy.retention_days} days of retention free %s of %s (%s of %s records) and pass %s of %s consumer groups",
+        f"{policy.retention_days} days of retention free %s of %s (%s of %s records) "
+        "and overtake %s of %s consumer groups",
         byte_size("deleted_bytes"),
         byte_size("(deleted_bytes + kept_bytes)"),
         thousands("deleted_records"),

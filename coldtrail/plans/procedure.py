@@ -5,13 +5,16 @@ topics that passed all earlier gates. A finished phase is never redone, so a sto
 starting it again.
 """
 
+import json
 import time
 from collections.abc import Callable
+from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import sentence
-from coldtrail.functions.sql import named, quoted
+from coldtrail.functions.sql import listed, named, quoted
 from coldtrail.functions.times import day_in_window, in_window
 from coldtrail.operators import restoring
 from coldtrail.operators.digests import archive_digests, compare_digests, record_digests, with_day
@@ -20,7 +23,7 @@ from coldtrail.operators.gates import gate_lines, gate_results, observe, verdict
 from coldtrail.operators.log_profile import of_topics
 from coldtrail.plans.backup import open_backup, write_backup
 from coldtrail.plans.backup_verification import checksum_evidence
-from coldtrail.plans.baseline import write_baseline
+from coldtrail.plans.baseline import Baseline, write_baseline
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import write_restore
 from coldtrail.plans.retention_change import TOPIC_GATES, topic_evidence
@@ -34,6 +37,7 @@ from coldtrail.sources.tables import PARTITION, Tables
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import together
 
+POLICY_FILE = "policy.json"
 TIMINGS_FILE = "timings.tsv"
 
 
@@ -114,7 +118,7 @@ def _seal(run: Run, topics: DataFrame, version: Folder) -> None:
 
 
 def _prune_gate(run: Run, topics: DataFrame, version: Folder) -> None:
-    evidence = topic_evidence(run.tables, version, run.policy, run.read("baseline", "broker_segment_stats"))
+    evidence = topic_evidence(run.tables, version, run.policy, Baseline.stored_in(run.folder / "baseline"))
     record_gates(version, verdicts(topics, "topic", TOPIC_GATES, evidence), "topic", "prune_gate")
 
 
@@ -164,25 +168,40 @@ def run_phase(run: Run, phase: str) -> None:
         run.evidence.files.write(TIMINGS_FILE, (run.evidence.files.read(TIMINGS_FILE) or b"") + timing.encode())
 
 
+def _with_total(topics: DataFrame, run: Run, phase: str, table: str, column: str) -> DataFrame:
+    """Add each topic's sum of a column that a phase stored; null while the phase has not finished."""
+    if not run.finished(phase):
+        return topics.select("*", *named(**{column: "bigint(NULL)"}))
+    totals = run.read(phase, table).groupBy("topic").agg(*named(**{column: f"sum({column})"}))
+    return topics.join(totals, "topic", "left").fillna(0, [column])
+
+
 def outcome(run: Run) -> DataFrame:
     """Per topic, the phase that stopped it, and the records archived, deletable and restored so far."""
-    topics, stops = run.tables.topic_catalog.select("topic"), ["string(NULL)"]
-    for phase in filter(run.finished, PHASES):
-        topics = topics.join(run.read(phase, "gates").select("topic", *named(**{phase: "passed"})), "topic", "left")
-        stops.append(f"if(NOT {phase}, '{phase}', NULL)")
-    figures = {"stopped_at": f"coalesce({', '.join(stops)})"}
-    for name, phase, table, column, shown in (
-        ("archived_records", "seal", "totals", "archived_records", "seal IS NOT NULL"),
-        ("deletable_records", "prune_gate", "topics", "deleted_records", "stopped_at IS NULL"),
-        ("restored_records", "verify_restore", "days", "records", "stopped_at IS NULL"),
-    ):
-        figures[name] = "bigint(NULL)"
-        if run.finished(phase):
-            topics = topics.join(
-                run.read(phase, table).groupBy("topic").agg(*named(**{name: f"sum({column})"})), "topic", "left"
-            )
-            figures[name] = f"if({shown}, coalesce({name}, 0), NULL)"
-    return topics.select("topic", *named(**figures))
+    stops = [
+        run.read(phase, "gates").where("NOT passed").select("topic", *named(stopped_at=quoted(phase)))
+        for phase in filter(run.finished, PHASES)
+    ]
+    topics = run.read("baseline", "gates").select("topic").join(reduce(DataFrame.union, stops), "topic", "left")
+    topics = _with_total(topics, run, "seal", "totals", "archived_records")
+    topics = _with_total(topics, run, "prune_gate", "topics", "deleted_records")
+    topics = _with_total(topics, run, "verify_restore", "days", "records")
+    before_sealing = list(PHASES)[: list(PHASES).index("seal")]
+    figures = named(
+        archived_records=f"if(stopped_at IN ({listed(before_sealing)}), NULL, archived_records)",
+        deletable_records="if(stopped_at IS NULL, deleted_records, NULL)",
+        restored_records="if(stopped_at IS NULL, records, NULL)",
+    )
+    return topics.select("topic", "stopped_at", *figures)
+
+
+def _fix_policy(run: Run) -> None:
+    """File the policy with the evidence. Phases that decided under different ones would not add up to a proof."""
+    policy, filed = json.dumps(asdict(run.policy)).encode(), run.evidence.files.read(POLICY_FILE)
+    if filed is None:
+        run.evidence.files.write(POLICY_FILE, policy)
+    elif filed != policy:
+        raise ValueError(f"the run in {run.folder.uri} was started with another policy: {filed.decode()}")
 
 
 def run_procedure(tables: Tables, out: Folder, policy: Policy, phase: str | None = None) -> DataFrame:
@@ -190,6 +209,7 @@ def run_procedure(tables: Tables, out: Folder, policy: Policy, phase: str | None
     if phase is not None and phase not in PHASES:
         raise ValueError(f"unknown phase {phase!r}; choose from {', '.join(PHASES)}")
     run = Run(tables, out, policy)
+    _fix_policy(run)
     for name in PHASES if phase is None else [phase]:
         run_phase(run, name)
     return outcome(run)

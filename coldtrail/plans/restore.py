@@ -17,10 +17,11 @@ from coldtrail.operators.digests import compare_digests, record_digests, with_da
 from coldtrail.operators.object_checks import unusable_objects
 from coldtrail.operators.offset_sets import merged
 from coldtrail.operators.restoring import TARGET_ENTRY, TARGET_PARTITION
+from coldtrail.plans.baseline import Baseline
 from coldtrail.policy import Policy, TimeWindow
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.tables import PARTITION
+from coldtrail.sources.tables import PARTITION, Tables
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import broadcast_if_small, materialize, together, write_tables
 
@@ -153,9 +154,9 @@ def full_restore(archive: Archive, target: Folder) -> DataFrame:
     )
 
 
-def _drill_requests(archive: Archive, log: DataFrame, policy: Policy) -> DataFrame:
+def _drill_requests(archive: Archive, dated: DataFrame, policy: Policy) -> DataFrame:
     """One request each for the oldest, the middle and the newest day of every backed-up topic."""
-    days = with_day(log).select("topic", "day").distinct()
+    days = dated.select("topic", "day").distinct()
     numbered = days.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY topic ORDER BY day) - 1 AS day_no",
@@ -171,16 +172,22 @@ def _drill_requests(archive: Archive, log: DataFrame, policy: Policy) -> DataFra
     return picked.select("backup_id", "topic", "pick", "day", *request)
 
 
-def restore_drill(archive: Archive, log: DataFrame, out: Folder, policy: Policy) -> DataFrame:
-    """Restore three days of each topic into scratch topics and compare them with the source."""
+def restore_drill(
+    archive: Archive, tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None
+) -> DataFrame:
+    """Restore three days of each topic into scratch topics, and compare them with the log or its ``baseline``."""
     started = time.monotonic()
-    requests = broadcast_if_small(materialize(_drill_requests(archive, log, policy)))
-    picked = with_day(log).join(requests, ["topic", "day"], "left_semi")
+    dated = baseline.days if baseline else with_day(tables.log_records)
+    requests = broadcast_if_small(materialize(_drill_requests(archive, dated, policy)))
+
+    def source_digests() -> DataFrame:
+        picked = dated.join(requests, ["topic", "day"], "left_semi")
+        days = picked if baseline else record_digests(picked, [*PARTITION, "day"])
+        return materialize(days.join(requests, ["topic", "day"]))
+
     with Versions(out).publish() as version:
         restore, source = together(
-            out.spark,
-            lambda: write_restore(archive, requests, version, "drill"),
-            lambda: materialize(record_digests(picked, [*PARTITION, "day"]).join(requests, ["topic", "day"])),
+            out.spark, lambda: write_restore(archive, requests, version, "drill"), source_digests
         )
         of_day = with_day(restore.records).join(requests, ["target_topic", "day"], "left_semi")
         restored = record_digests(of_day, TARGET_PARTITION, "source_offset")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named
 from coldtrail.operators import consumers, restore_checks, schemas
-from coldtrail.operators.digests import day_digests
 from coldtrail.operators.gates import observe, verdicts
-from coldtrail.operators.log_profile import of_topics, watermarks
+from coldtrail.operators.log_profile import watermarks
+from coldtrail.plans.baseline import Baseline, source_days
 from coldtrail.plans.outputs import record_gates
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -74,16 +74,13 @@ def _check_records(tables: Tables, version: Folder) -> DataFrame:
     return checks
 
 
-def compare_days(tables: Tables, source_days: DataFrame | None = None) -> DataFrame:
-    """Every restored day against ``source_days``, which default to those of the restored topics in the log."""
-    runs = tables.restore_runs
-    if source_days is None:
-        source_days = day_digests(of_topics(tables.log_records, runs))
-    return restore_checks.day_compare(runs, tables.restored_records, source_days, Archive.working(tables))
+def compare_days(tables: Tables, baseline: Baseline | None = None) -> DataFrame:
+    source = source_days(tables, tables.restore_runs, baseline)
+    return restore_checks.day_compare(tables.restore_runs, tables.restored_records, source, Archive.working(tables))
 
 
-def _day_evidence(tables: Tables, source_days: DataFrame | None, version: Folder) -> DataFrame:
-    days = compare_days(tables, source_days)
+def _day_evidence(tables: Tables, baseline: Baseline | None, version: Folder) -> DataFrame:
+    days = compare_days(tables, baseline)
     return _observe(
         version.write("differing_days", days.where("status IN ('explained', 'unexplained')")),
         "partition %s, %s: %s of %s records restored, %s predicted missing",
@@ -129,16 +126,16 @@ def _group_evidence(tables: Tables) -> DataFrame:
     return materialize(mapped.unionByName(nothing_to_map))
 
 
-def verify_restores(tables: Tables, out: Folder, source_days: DataFrame | None = None) -> DataFrame:
+def verify_restores(tables: Tables, out: Folder, baseline: Baseline | None = None) -> DataFrame:
     """Decide :data:`RESTORE_GATES` for every restore; ``group_mapped`` is null if it carried no group.
 
-    Pass the ``source_days`` of a stored baseline when the source no longer holds the restored days.
+    Pass a stored ``baseline`` when the source no longer holds the restored days.
     """
     with Versions(out).publish() as version:
         checks, *evidence = together(
             tables.spark,
             lambda: _check_records(tables, version),
-            lambda: _day_evidence(tables, source_days, version),
+            lambda: _day_evidence(tables, baseline, version),
             lambda: _sample_evidence(tables),
             lambda: _schema_evidence(tables),
             lambda: _group_evidence(tables),

@@ -11,6 +11,7 @@ from coldtrail.operators.manifest_checks import anchor_check, partition_totals
 from coldtrail.operators.object_checks import checksums
 from coldtrail.operators.segments import SEGMENT
 from coldtrail.plans.backup_verification import verify_backups
+from coldtrail.plans.baseline import Baseline
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
@@ -28,10 +29,12 @@ def _observe(rows: DataFrame, template: str, *values: str, **conditions: str) ->
     return observe(rows, "topic", sentence(template, *values), **conditions)
 
 
-def baseline_expiry(tables: Tables, stats: DataFrame | None = None) -> DataFrame:
-    """When each baseline segment expires; from the log, or from the ``stats`` of a stored baseline."""
-    if stats is None:
+def baseline_expiry(tables: Tables, baseline: Baseline | None = None) -> DataFrame:
+    """When each baseline segment expires; from a stored ``baseline``, or else from the log."""
+    if baseline is None:
         stats = materialize(segments.segment_stats(tables.log_records, tables.broker_files))
+    else:
+        stats = baseline.segment_stats
     return retention.segment_expiry(stats, watermarks(tables.partition_marks))
 
 
@@ -54,16 +57,17 @@ def predict(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
 
 
 def topic_evidence(
-    tables: Tables, version: Folder, policy: Policy, stats: DataFrame | None = None
+    tables: Tables, version: Folder, policy: Policy, baseline: Baseline | None = None
 ) -> list[DataFrame]:
     """Evidence for :data:`TOPIC_GATES`. The prediction and the consumer inventory are stored for the approver."""
-    fate, predicted = write_prediction(baseline_expiry(tables, stats), version, policy)
+    fate, predicted = write_prediction(baseline_expiry(tables, baseline), version, policy)
     behind = groups_behind_cut(tables, predicted)
     inventory = consumers.positions(tables.group_commits).join(
         behind, ["group_id", *PARTITION, "committed_offset"], "left"
     )
     inventory = version.write("consumers", inventory.drop("errored"))
-    newest = tables.log_records.groupBy("topic").agg(*named(max_ts="max(timestamp_ms)"))
+    stamps = baseline.days if baseline else tables.log_records.withColumnRenamed("timestamp_ms", "max_ts")
+    newest = stamps.groupBy("topic").agg(*named(max_ts="max(max_ts)"))
     return [
         _observe(
             segments.topic_drift(tables.broker_files, tables.partition_marks),
@@ -135,7 +139,7 @@ def _sealed_evidence(tables: Tables) -> list[DataFrame]:
     ]
 
 
-def prune_gate(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
+def prune_gate(tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None) -> DataFrame:
     """Decide for each topic whether its retention may be lowered. Nothing outside ``out`` is changed.
 
     A rerun also stores ``prediction_changes``: the segments on which it disagrees with the stored prediction.
@@ -145,8 +149,8 @@ def prune_gate(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
     with stored.publish() as version:
         verified, evidence = together(
             tables.spark,
-            lambda: verify_backups(Archive.working(tables).main(), tables, version / "verification", policy),
-            lambda: topic_evidence(tables, version, policy) + _sealed_evidence(tables),
+            lambda: verify_backups(Archive.working(tables).main(), tables, version / "verification", policy, baseline),
+            lambda: topic_evidence(tables, version, policy, baseline) + _sealed_evidence(tables),
         )
         if earlier:
             changes = retention.prediction_changes(earlier.read("segments"), version.read("segments"))
@@ -184,10 +188,10 @@ def _pruned_partitions(tables: Tables, expiry: DataFrame, policy: Policy) -> Dat
     )
 
 
-def prune_check(tables: Tables, out: Folder, policy: Policy, stats: DataFrame | None = None) -> DataFrame:
+def prune_check(tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None) -> DataFrame:
     """Prove that the broker deleted exactly what was predicted, and that the sealed backup holds all of it."""
     with Versions(out).publish() as version:
-        partitions = version.write("partitions", _pruned_partitions(tables, baseline_expiry(tables, stats), policy))
+        partitions = version.write("partitions", _pruned_partitions(tables, baseline_expiry(tables, baseline), policy))
         sums = {name: f"sum({name})" for name in ("bytes_before", "bytes_after", "deleted_bytes", "removed_segments")}
         reclaimed = exact_quotient("100 * (sum(bytes_before) - sum(bytes_after))", "sum(bytes_before)", 2)
         topics = partitions.groupBy("topic").agg(

@@ -1,12 +1,18 @@
 """The decisions that an operator makes once and every job then shares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from coldtrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms
 
 DAYS_PER_MONTH = 30
 
 
+def setting(default: Any, meaning: str) -> Any:
+    """A dataclass field whose meaning also serves as its help on the command line."""
+    return field(default=default, metadata={"meaning": meaning})
+
+
 @dataclass(frozen=True)
 class TimeWindow:
     """A stretch of epoch milliseconds that includes both ends; ``None`` leaves an end open."""
@@ -35,23 +41,17 @@ class Policy:
     use the same ``now_ms``.
     """
 
-    now_ms: int = epoch_ms("2025-10-01T06:00:00Z")
-    #: Retention that the topics are lowered to, and the longer ones applied on the way there.
-    retention_days: int = 30
-    interim_retention_days: tuple[int, ...] = (180, 90)
-    #: How far the broker's own retention check may lie from ``now_ms``.
-    margin_ms: int = 15 * MINUTE_MS
-    #: Lateness that producers are expected to stay within; restore windows are padded by it.
-    lateness_ms: int = 72 * HOUR_MS
-    #: Age of the instant that partial backups start from and as-at restores end at.
-    instant_days_ago: int = 90
-    audit_months_ago: int = 9
-    restore_days: int = 30
-    #: Consumer group that the snapshot of every main backup must hold; ``None`` requires none.
-    required_group: str | None = "billing-rollup"
-    #: Records per write batch of a restore, and the largest batch that the target accepts.
-    batch_records: int = 250
-    max_message_bytes: int = 1_048_588
+    now_ms: int = setting(epoch_ms("2025-10-01T06:00:00Z"), "the instant that the change is planned for")
+    retention_days: int = setting(30, "the retention that topics are lowered to")
+    interim_retention_days: tuple[int, ...] = setting((180, 90), "longer retentions applied on the way there")
+    margin_ms: int = setting(15 * MINUTE_MS, "how far the broker's own retention check may lie from now")
+    lateness_ms: int = setting(72 * HOUR_MS, "the lateness to expect of records, and so the pad of restore windows")
+    instant_days_ago: int = setting(90, "age of the instant that partial backups start from and as-at restores end at")
+    audit_months_ago: int = setting(9, "age of the first audit day, in months of 30 days")
+    restore_days: int = setting(30, "length of audit and as-at restores")
+    required_group: str = setting("billing-rollup", "consumer group that every main backup must hold; empty for none")
+    batch_records: int = setting(250, "records per write batch of a restore")
+    max_message_bytes: int = setting(1_048_588, "the largest write batch that the target accepts")
 
     def days_ago(self, days: int) -> int:
         return self.now_ms - days * DAY_MS

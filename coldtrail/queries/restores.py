@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import restore_checks, schemas
 from coldtrail.plans import replay, restore, restore_verification
-from coldtrail.plans.baseline import Baseline
+from coldtrail.plans.baseline import open_baseline
 from coldtrail.policy import DEFAULT_POLICY, Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -71,11 +71,15 @@ def live_cluster_restore(
 
 
 def restore_drill(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Restore each topic's oldest, middle and newest day, and compare them with the source."""
-    log = Tables.in_folder(spark, data_dir).log_records
-    return restore.restore_drill(_sealed(spark, data_dir), log, output_folder(spark, out), policy)
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    return restore.restore_drill(_sealed(spark, data_dir), tables, output_folder(spark, out), policy, baseline)
 
 
 def verify_restore(
@@ -83,8 +87,8 @@ def verify_restore(
 ) -> DataFrame:
     """Prove that each restored topic is the source data, against the log or a stored baseline."""
     tables = Tables.in_folder(spark, data_dir)
-    days = None if baseline_dir is None else Baseline.stored_in(Folder.at(spark, baseline_dir)).days
-    return restore_verification.verify_restores(tables, output_folder(spark, out), days).drop("details")
+    baseline = open_baseline(spark, baseline_dir)
+    return restore_verification.verify_restores(tables, output_folder(spark, out), baseline).drop("details")
 
 
 def restore_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:

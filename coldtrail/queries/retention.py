@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldtrail.operators import consumers, retention, segments
 from coldtrail.operators.log_profile import watermarks
 from coldtrail.plans import change_records, retention_change
+from coldtrail.plans.baseline import open_baseline
 from coldtrail.plans.retention_change import baseline_expiry
 from coldtrail.policy import DEFAULT_POLICY, Policy
 from coldtrail.sources.tables import Tables
@@ -69,19 +70,27 @@ def group_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_gate(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Decide for each topic whether its retention may safely be lowered."""
-    tables = Tables.in_folder(spark, data_dir)
-    return retention_change.prune_gate(tables, output_folder(spark, out), policy).drop("details")
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    return retention_change.prune_gate(tables, output_folder(spark, out), policy, baseline).drop("details")
 
 
 def prune_check(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Prove that the broker deleted exactly what was predicted, and that the sealed backup holds it."""
-    tables = Tables.in_folder(spark, data_dir)
-    return retention_change.prune_check(tables, output_folder(spark, out), policy).drop("details")
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    return retention_change.prune_check(tables, output_folder(spark, out), policy, baseline).drop("details")
 
 
 def change_record(

@@ -95,7 +95,7 @@ COUNTER_LINES = [
     'store_requests_total{subapi="x",api="getobject"} %d.0E2',
     'store_requests_total{api="listbuckets"} %d',
     'store_requests_total{api="PutObject"} %d',
-    'store_requests_total{api=""} %d',
+    'store_requests_total{api=""} %d\n\x1b[1mstore_requests_total{api="getobject"} 5',
     'store_requests_total{subapi="putobject"} %d',
     'store_requests_errors_total{api="putobject"} %d',
 ]

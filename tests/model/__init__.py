@@ -3,3 +3,11 @@
 Each function takes an :class:`tests.model.estate.Estate` and yields the rows that the query of the same name
 must return, as tuples in column order.
 """
+
+import importlib
+
+
+def model_of(query):
+    """The model that has the query's name, in the module that has the name of the query's module."""
+    area = query.__module__.rpartition(".")[2]
+    return getattr(importlib.import_module(f"{__name__}.{area}"), query.__name__, None)

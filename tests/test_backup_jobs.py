@@ -2,16 +2,18 @@
 
 import json
 import os
+import shutil
 
 import pytest
 from pyspark import TaskContext
 
+from coldtrail.cli import COMMANDS
 from coldtrail.functions.encoding import ARCHIVE_FRAME
 from coldtrail.operators import archiving
 from coldtrail.operators.archive_retention import plan_by_size
 from coldtrail.plans import archive_audit, archive_pruning, exports
-from coldtrail.plans.backup import open_backup, snapshot_records
-from coldtrail.plans.backup_verification import DECODING_GATES, verify_backups
+from coldtrail.plans.backup import snapshot_records
+from coldtrail.plans.backup_verification import DECODING_GATES
 from coldtrail.plans.baseline import Baseline
 from coldtrail.policy import DEFAULT_POLICY
 from coldtrail.queries import archives, backups, source
@@ -21,6 +23,7 @@ from coldtrail.sources.versions import Versions
 from tests.awkward.documents import READINGS
 from tests.building import backup_of, log_row, record
 from tests.compare import assert_rows, rows_of
+from tests.model import model_of
 from tests.model import archives as archive_model
 from tests.model import source as source_model
 from tests.model.estate import CUT, DAY, Estate
@@ -56,8 +59,15 @@ def test_the_baseline_is_stored_with_its_profiles_and_replaced_whole(spark, awkw
     source.source_baseline(spark, data_dir(**TOPIC), out.uri)
     assert_rows(Baseline.stored_in(out).days.select("topic", "records"), [("t", 6), ("t", 2)])
     assert_rows(Versions(out).read("topic_settings"), [("t", "retention.ms", "-1", None), ("t", "unset", None, None)])
-    without_log = data_dir(**backup_of("t", OBJECTS))
-    assert backups.verify_backup(spark, without_log, baseline_dir=out.uri).first().content_matches
+
+
+def test_a_stored_baseline_stands_in_for_a_log_that_is_gone(spark, awkward, out, tmp_path):
+    source.source_baseline(spark, awkward.folder, out.uri)
+    without_log = str(
+        shutil.copytree(awkward.folder, tmp_path / "tables", ignore=shutil.ignore_patterns("log_records*"))
+    )
+    for name in ("prune_gate", "prune_check", "verify_restore", "restore_drill"):
+        assert_rows(COMMANDS[name](spark, without_log, baseline_dir=out.uri), model_of(COMMANDS[name])(awkward))
 
 
 def test_the_bounded_scan_stores_each_record_in_range_once(spark, data_dir, out, out_path):
@@ -92,9 +102,7 @@ def test_a_backup_is_laid_out_as_documented_and_never_overwritten(spark, data_di
 
 def test_our_own_backups_pass_independent_verification(spark, awkward, out):
     backups.snapshot_backup(spark, awkward.folder, (out / "archive").uri)
-    decided = verify_backups(
-        open_backup(out / "archive"), Tables.in_folder(spark, awkward.folder), out / "proof", DEFAULT_POLICY
-    )
+    decided = backups.verify_backup(spark, awkward.folder, archive_dir=(out / "archive").uri)
     assert {"sound.a-1-2", "_sound é'%20", "backups", ".."} <= {
         row.backup_id for row in decided.where("passed").collect()
     }

@@ -1,25 +1,17 @@
 """Every query against its brute-force model."""
 
-import importlib
-
 import pytest
 
 from coldtrail.cli import COMMANDS
 from tests.compare import assert_rows
-from tests.model import backups, restores, retention, source
-
-
-def model_of(name):
-    area = COMMANDS[name].__module__.rpartition(".")[2]
-    return getattr(importlib.import_module(f"tests.model.{area}"), name, None)
-
+from tests.model import backups, model_of, restores, retention, source
 
-MODELLED = [name for name in COMMANDS if model_of(name)]
+MODELLED = [name for name in COMMANDS if model_of(COMMANDS[name])]
 
 
 @pytest.mark.parametrize("name", MODELLED)
 def test_query_on_awkward_tables(spark, awkward, name):
-    expected = list(model_of(name)(awkward))
+    expected = list(model_of(COMMANDS[name])(awkward))
     assert expected
     assert_rows(COMMANDS[name](spark, awkward.folder), expected)
 

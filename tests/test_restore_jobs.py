@@ -159,6 +159,9 @@ def test_an_interrupted_procedure_resumes_without_redoing_phases(spark, awkward,
     after_baseline = backups.end_to_end_run(spark, awkward.folder, out.uri, phase="baseline")
     assert {row.stopped_at for row in after_baseline.collect()} == {None, "baseline"}
 
+    with pytest.raises(ValueError, match="another policy"):
+        backups.end_to_end_run(spark, awkward.folder, out.uri, Policy(retention_days=7))
+
     real_backup = procedure.PHASES["backup"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setitem(procedure.PHASES, "backup", interrupted)
