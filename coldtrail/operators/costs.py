@@ -173,13 +173,11 @@ def throughput_extrapolation(
     projected = named(
         mb_per_s="bround(rate, 1)", hours=f"bround({hours}, 1)", within_1h=f"{hours} <= 1", within_24h=f"{hours} <= 24"
     )
+    measured = backup_totals(backups, "elapsed_seconds").withColumnRenamed("elapsed_seconds", "backup_seconds")
     full_restores = restore_runs.where("window_start_ms IS NULL AND window_end_ms IS NULL")
     return (
         full_restores.selectExpr("restore_id", "backup_id", "elapsed_seconds AS restore_seconds")
-        .join(
-            backup_totals(backups, "elapsed_seconds").withColumnRenamed("elapsed_seconds", "backup_seconds"),
-            "backup_id",
-        )
+        .join(measured, "backup_id")
         .where("restore_seconds > 0 AND backup_seconds > 0 AND uncompressed_bytes > 0")
         .selectExpr("restore_id", f"stack({len(scenarios)}, {', '.join(scenarios)}) AS (scenario, rate)")
         .selectExpr("*", f"explode(array({listed(sizes_tb)})) AS size_tb")

@@ -84,9 +84,8 @@ def archive_digests(
     ``keys`` are a backup's partition, maybe with ``day``. Frames are only counted beforehand if the manifests
     show a partition that is too large for one task.
     """
-    keep, position = [
-        *(key for key in keys if key != "day"), "start_offset"
-    ], ["frame_no", "record_offset", "timestamp_ms"]
+    keep = [*(key for key in keys if key != "day"), "start_offset"]
+    position = ["frame_no", "record_offset", "timestamp_ms"]
     flags = named(**{name: f"bigint({condition})" for name, condition in counted.items()})
     records = with_day(archive.records([*position, "canonical"], keep)).select("*", *flags)
     fold = RecordFold(keys, order, **_bounds("record_offset"), **{name: ("sum", name) for name in counted})

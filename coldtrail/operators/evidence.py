@@ -118,9 +118,9 @@ def phase_timings(evidence: DataFrame) -> DataFrame:
     """Each phase's last wall clock time and result, and the time spent on all its attempts."""
     pattern = r"([^\t]*)\t([0-9]+)\t([^\t]*)"
     fields = named(
-        phase=capture(
-            "line", pattern, 1
-        ), seconds=capture_number("line", pattern, 2), status=capture("line", pattern, 3)
+        phase=capture("line", pattern, 1),
+        seconds=capture_number("line", pattern, 2),
+        status=capture("line", pattern, 3),
     )
     latest = named(
         seconds="max_by(seconds, position)",

@@ -9,7 +9,7 @@ from coldtrail.operators.evidence import validation_reports
 from coldtrail.operators.gates import gate_results
 from coldtrail.operators.log_profile import watermarks
 from coldtrail.plans.backup_verification import verify_backups
-from coldtrail.plans.reports import write_documents
+from coldtrail.plans.reports import Section, write_documents
 from coldtrail.plans.retention_change import baseline_expiry, groups_behind_cut
 from coldtrail.plans.schema_transfer import write_exports
 from coldtrail.policy import Policy
@@ -108,27 +108,27 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
     return topics.fillna(0).fillna(False).select("*", *conclusion)
 
 
-def _sections(attached: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str, str]]:
+def _sections(attached: dict[str, DataFrame]) -> dict[str, Section]:
     return {
-        "Watermarks": (
+        "Watermarks": Section(
             attached["watermarks"],
             "format_string('%010d', partition_no)",
             sentence("partition %s: log start %s, high watermark %s", "partition_no", "low_offset", "high_offset"),
         ),
-        "Validation and anchor": (
+        "Validation and anchor": Section(
             attached["paperwork"],
             "''",
             sentence(
                 "%s (clean: %s); anchor `%s` (intact: %s)", "result_line", "validated", "anchor_sha256", "anchor_intact"
             ),
         ),
-        "Independent verification": (
+        "Independent verification": Section(
             gate_results(attached["verification"], "topic"),
             "gate",
             sentence("`%s`: %s - %s", "gate", "if(passed, 'PASS', 'FAIL')", "detail"),
         ),
-        "Schema export": (attached["exports"], "''", sentence("%s, SHA-256 `%s`", "file_path", "sha256")),
-        "Consumer groups": (
+        "Schema export": Section(attached["exports"], "''", sentence("%s, SHA-256 `%s`", "file_path", "sha256")),
+        "Consumer groups": Section(
             attached["consumers"],
             "group_id",
             sentence(
@@ -139,7 +139,7 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str,
                 "acknowledged",
             ),
         ),
-        "Staged plan": (
+        "Staged plan": Section(
             attached["stages"],
             "format_string('%010d', 1000000000 - retention_days)",
             sentence(

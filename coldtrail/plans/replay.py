@@ -2,7 +2,7 @@
 
 The records are restored to a table first. Each wave then sends a bounded slice of every partition, in order,
 and is noted only once the cluster has acknowledged it. After a stop, the replay continues with the first wave
-that was not noted.
+that was not noted. The rate limit holds on average over each wave.
 """
 
 import time
@@ -69,9 +69,8 @@ def _stage_waves(prepared: Folder, version: Folder, policy: Policy) -> None:
     """Store the records by wave, so that sending one reads nothing else."""
     batch = [*TARGET_PARTITION, "batch_no"]
     records = prepared.read("records").select("*", *named(batch_no=f"target_offset div {policy.batch_records}"))
-    version.write(
-        "records", records.join(prepared.read("batches").select(*batch, "wave"), batch), partition_by=["wave"]
-    )
+    scheduled = records.join(prepared.read("batches").select(*batch, "wave"), batch)
+    version.write("records", scheduled.hint("rebalance", "wave"), partition_by=["wave"])
 
 
 def _send_waves(
@@ -82,9 +81,8 @@ def _send_waves(
     for wave, size in waves.orderBy("wave").toLocalIterator():
         started = time.monotonic()
         records = staged.read(f"records/wave={wave}").repartition(*TARGET_PARTITION)
-        cluster.send(
-            records.sortWithinPartitions(*TARGET_PARTITION, "target_offset").withColumnRenamed("target_topic", "topic")
-        )
+        in_order = records.sortWithinPartitions(*TARGET_PARTITION, "target_offset")
+        cluster.send(in_order.withColumnRenamed("target_topic", "topic"))
         staged.files.write(_PROGRESS_FILE, str(wave + 1).encode())
         pause(max(0.0, size / bytes_per_second - (time.monotonic() - started)))
 

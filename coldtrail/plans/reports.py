@@ -1,8 +1,10 @@
 """Reports on runs, built from their evidence files alone."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named, quoted
@@ -16,10 +18,14 @@ from coldtrail.workspace import write_tables
 REPORT_FILE = "report.md"
 
 
+def _run_file(name: str) -> str:
+    return f"'runs/' || run_id || '/{name}'"
+
+
 def _write_inventories(checksums: DataFrame, folder: Folder) -> None:
     """One file per run that ``sha256sum --check`` understands."""
     lines = checksums.select("run_id", *named(listed="file_path", line="sha256 || '  ./' || file_path"))
-    write_text_files(lines, folder, f"'runs/' || run_id || '/{CHECKSUM_FILE}'", ["listed"], "line").count()
+    write_text_files(lines, folder, _run_file(CHECKSUM_FILE), ["listed"], "line").count()
 
 
 def seal_evidence(evidence: DataFrame, out: Folder) -> DataFrame:
@@ -30,67 +36,56 @@ def seal_evidence(evidence: DataFrame, out: Folder) -> DataFrame:
     return checksums
 
 
+class Section(NamedTuple):
+    """A list in a document: its rows, the text that orders them, and the text of each one's item."""
+
+    rows: DataFrame
+    order: str
+    text: str
+
+
 def write_documents(
-    titles: DataFrame, subject: str, title: str, sections: dict[
-        str, tuple[DataFrame, str, str]
-    ], folder: Folder, path: str
+    titles: DataFrame, subject: str, title: str, sections: dict[str, Section], folder: Folder, path: str
 ) -> DataFrame:
-    """Receipts for one Markdown file per row of ``titles``; computing them writes the files.
-
-    Each section is its rows, the text that orders them, and the text of each one's list item.
-    """
-
-    def lines(rows: DataFrame, position: int, order: str, text: str) -> DataFrame:
-        return rows.select(subject, *named(position=str(position), item=order, text=text))
-
-    headings = ", ".join(quoted(f"\n## {heading}\n") for heading in sections)
-    parts = [
-        lines(titles, -1, "''", title),
-        titles.selectExpr(subject, f"posexplode(array({headings})) AS (number, text)").selectExpr(
-            subject, "2 * number AS position", "'' AS item", "text"
-        ),
-        *(
-            lines(rows, 2 * number + 1, order, f"'- ' || {text}")
-            for number, (rows, order, text) in enumerate(sections.values())
-        ),
-    ]
-    return write_text_files(
-        reduce(DataFrame.unionByName, parts), folder, path, ["position", "item", "text"], "text", keys=[subject]
+    """Receipts for one Markdown file per row of ``titles``; computing them writes the files."""
+    blocks = [Section(titles, "''", title)]
+    for heading, section in sections.items():
+        blocks += [Section(titles, "''", quoted(f"\n## {heading}\n")), section._replace(text=f"'- ' || {section.text}")]
+    lines = (
+        block.rows.select(subject, *named(block=str(number), item=block.order, text=block.text))
+        for number, block in enumerate(blocks)
     )
+    order = ["block", "item", "text"]
+    return write_text_files(reduce(DataFrame.union, lines), folder, path, order, "text", keys=[subject])
+
+
+def _report_sections(gates: DataFrame, findings: DataFrame, timings: DataFrame, peaks: DataFrame) -> dict[str, Section]:
+    gate = f"concat_ws(' - ', {sentence('%s `%s`: %s', 'phase', 'gate', 'status')}, nullif(detail, ''))"
+    finding = sentence("%s: %s", "phase", "finding")
+    peak = sentence("%s: %s%% CPU, %s", "container", "peak_cpu_pct", "peak_memory_text")
+    return {
+        "Gates by phase": Section(gates, "format_string('%s %010d', phase, line_no)", gate),
+        "Findings": Section(findings, "format_string('%s %010d', phase, first_line)", finding),
+        "Timings": Section(timings, "phase", sentence("%s: %s, %s", "phase", "wall_clock", "status")),
+        "Peak resources": Section(peaks, "container", peak),
+    }
 
 
 def report_runs(evidence: DataFrame, out: Folder) -> DataFrame:
     """Replace each run's report, seal it together with the evidence, and return the verdicts."""
+    title = sentence("# Run %s: %s\n\n%s of %s main gates passed.", "run_id", "verdict", "gates_passed", "gates")
     with Versions(out).publish() as version:
-        gates, findings, timings, peaks = write_tables(
+        stored = write_tables(
             version,
             gates=evidence_files.latest_gates(evidence),
             findings=evidence_files.distinct_findings(evidence),
             timings=evidence_files.phase_timings(evidence),
             peaks=evidence_files.peak_stats(evidence),
-        ).values()
-        runs = version.write(
-            "verdicts", evidence_files.run_verdicts(evidence.select("run_id").distinct(), gates, findings)
         )
-        sections = {
-            "Gates by phase": (
-                gates,
-                "format_string('%s %010d', phase, line_no)",
-                f"concat_ws(' - ', {sentence('%s `%s`: %s', 'phase', 'gate', 'status')}, nullif(detail, ''))",
-            ),
-            "Findings": (
-                findings, "format_string('%s %010d', phase, first_line)", sentence("%s: %s", "phase", "finding")
-            ),
-            "Timings": (timings, "phase", sentence("%s: %s, %s", "phase", "wall_clock", "status")),
-            "Peak resources": (
-                peaks,
-                "container",
-                sentence("%s: %s%% CPU, %s", "container", "peak_cpu_pct", "peak_memory_text"),
-            ),
-        }
-        title = sentence("# Run %s: %s\n\n%s of %s main gates passed.", "run_id", "verdict", "gates_passed", "gates")
-        reports = write_documents(runs, "run_id", title, sections, version, f"'runs/' || run_id || '/{REPORT_FILE}'")
-        reports = version.write("reports", reports).drop("file_path").select("*", *named(file_path=quoted(REPORT_FILE)))
+        runs = evidence_files.run_verdicts(evidence.select("run_id").distinct(), stored["gates"], stored["findings"])
+        runs = version.write("verdicts", runs)
+        reports = write_documents(runs, "run_id", title, _report_sections(**stored), version, _run_file(REPORT_FILE))
+        reports = version.write("reports", reports).withColumn("file_path", F.lit(REPORT_FILE))
         sealed = evidence_files.file_checksums(evidence).where(f"file_path != '{REPORT_FILE}'")
         _write_inventories(sealed.unionByName(reports), version)
     return runs

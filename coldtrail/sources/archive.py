@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.sql import named
 from coldtrail.functions.text import capture, matches
 from coldtrail.sources import manifests
-from coldtrail.sources.folder import Folder
+from coldtrail.sources.folder import Folder, spread
 from coldtrail.sources.manifests import ENTRY, KEY_PREFIX, MANIFEST_FILE, SNAPSHOT_FILE, backup_file
 from coldtrail.sources.object_format import OBJECT_COLUMNS, decode_objects
 from coldtrail.sources.tables import Tables
@@ -36,6 +36,9 @@ class ObjectStore(Protocol):
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         """All rows, with their object's ``actual_bytes`` and ``actual_sha256``; null if it is missing."""
 
+    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        """The frames of each row's object, as :func:`decode_objects` gives them."""
+
 
 class ObjectTable:
     """Objects that are rows of a table with ``object_key`` and ``content``."""
@@ -56,6 +59,9 @@ class ObjectTable:
         # Hashing before the join keeps the content out of the shuffle.
         return rows.join(self.objects.select("object_key", *named(**_FINGERPRINT)), "object_key", "left")
 
+    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        return decode_objects(self.fetch(rows), columns, keep_frameless)
+
 
 class ObjectFolder:
     """Objects that are files. Tasks open them by key, so nothing is listed and no content is shuffled."""
@@ -80,6 +86,10 @@ class ObjectFolder:
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         return self.folder.with_content(rows, "object_key").select(*rows.columns, *named(**_FINGERPRINT))
 
+    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        load = self.folder.content_loader("object_key")
+        return decode_objects(spread(rows, "object_key"), columns, keep_frameless, load)
+
 
 def _with_backup_files(folder: Folder, backups: DataFrame) -> DataFrame:
     """Set each backup's ``group_snapshot`` and ``manifest`` to the text of its files; null if absent."""
@@ -152,7 +162,7 @@ class Archive:
     ) -> DataFrame:
         """The frames of the readable objects of ``entries`` (default: all), with the entry columns to keep."""
         wanted = (self.entries if entries is None else entries).select("object_key", *keep)
-        return decode_objects(self.store.fetch(wanted).drop("object_key"), columns, keep_frameless)
+        return self.store.decode(wanted, columns, keep_frameless)
 
     def per_object(
         self,

@@ -15,6 +15,8 @@ _ARROW_TYPES = {BinaryType(): pa.binary(), BooleanType(): pa.bool_(), LongType()
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
 _LISTING_DDL = "file_path STRING, size_bytes BIGINT"
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal out rows that are small but each stand for much work, which adaptive execution would merge."""
@@ -23,6 +25,24 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
 
 
+def _file_step(uri: str, inputs: list[str], output: str, kind: pa.DataType, act: Callable[..., Any]) -> BatchStep:
+    """Call ``act(files, *inputs)`` for each row and put the answer in place of any content, in bounded batches."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = Files(uri)
+        for batch in batches:
+            kept = batch.select([name for name in batch.column_names if name != "content"])
+            answers, held_bytes = [], 0
+            for done, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs)), 1):
+                answers.append(None if None in values else act(files, *values))
+                held_bytes += len(answers[-1]) if isinstance(answers[-1], bytes) else 0
+                if held_bytes >= _BATCH_BYTES or done == len(batch):
+                    yield kept.slice(done - len(answers), len(answers)).append_column(output, pa.array(answers, kind))
+                    answers, held_bytes = [], 0
+
+    return apply
+
+
 @dataclass(frozen=True)
 class Folder:
     spark: SparkSession
@@ -63,7 +83,7 @@ class Folder:
         """
         uri = self.uri
 
-        def descend(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def descend(recursive: bool) -> BatchStep:
             def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 files = Files(uri)
                 for batch in batches:
@@ -84,6 +104,10 @@ class Folder:
         """Add the ``content`` of the file that column ``key`` names; null if it is missing or not named."""
         return self._each_file(spread(rows, spread_by or key), [key], "content", BinaryType(), Files.read)
 
+    def content_loader(self, key: str) -> BatchStep:
+        """:meth:`with_content` as a step inside a Python task, for content that the JVM need never see."""
+        return _file_step(self.uri, [key], "content", pa.binary(), Files.read)
+
     def with_size(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the ``stored_bytes`` of the file that column ``key`` names; null if it is missing."""
         return self._each_file(spread(rows, key), [key], "stored_bytes", LongType(), Files.size)
@@ -109,21 +133,6 @@ class Folder:
     def _each_file(
         self, rows: DataFrame, inputs: list[str], output: str, kind: DataType, act: Callable[..., Any]
     ) -> DataFrame:
-        """Call ``act(files, *inputs)`` for each row in its task and put the answer in place of any content."""
-        uri, arrow_type = self.uri, _ARROW_TYPES[kind]
         kept = [field for field in rows.schema if field.name != "content"]
-        kept_names = [field.name for field in kept]
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = Files(uri)
-            for batch in batches:
-                answers, held_bytes = [], 0
-                for done, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs)), 1):
-                    answers.append(None if None in values else act(files, *values))
-                    held_bytes += len(answers[-1]) if isinstance(answers[-1], bytes) else 0
-                    if held_bytes >= _BATCH_BYTES or done == len(batch):
-                        answered = batch.slice(done - len(answers), len(answers)).select(kept_names)
-                        yield answered.append_column(output, pa.array(answers, arrow_type))
-                        answers, held_bytes = [], 0
-
-        return rows.mapInArrow(apply, StructType([*kept, StructField(output, kind)]))
+        step = _file_step(self.uri, inputs, output, _ARROW_TYPES[kind], act)
+        return rows.mapInArrow(step, StructType([*kept, StructField(output, kind)]))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from coldtrail.functions.encoding import canonical, record_hash
 from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer
+from coldtrail.sources.folder import BatchStep
 
 # Constants of the object layout. The header holds mark, version, codec, two zero bytes, record count, first
 # and last offset; the footer holds the CRC-32 of all bytes before it and the end mark.
@@ -223,11 +224,13 @@ class _Frames:
         return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pairs)
 
 
-def _opened(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[_Object]]]:
-    """The batch's objects in groups of bounded payload, each with the other columns of its rows."""
+def _opened(batch: pa.RecordBatch, kept: list[str]) -> Iterator[tuple[pa.RecordBatch, list[_Object]]]:
+    """The batch's objects in groups of bounded payload, each with the ``kept`` columns of its rows."""
     decompressor = zstandard.ZstdDecompressor()
+    if batch["content"].null_count:
+        batch = batch.filter(batch["content"].is_valid())
     data, edges = binary_buffer(batch["content"])
-    others = batch.drop_columns("content")
+    others = batch.select(kept)
     group, held_bytes = [], 0
     for done in range(1, len(batch) + 1):
         group.append(_Object(data[edges[done - 1] : edges[done]], decompressor))
@@ -237,17 +240,21 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[_Objec
             group, held_bytes = [], 0
 
 
-def decode_objects(objects: DataFrame, columns: Sequence[str], keep_frameless: bool = False) -> DataFrame:
-    """Replace each row's ``content`` by one row per frame, with the chosen object and frame columns.
+def decode_objects(
+    objects: DataFrame, columns: Sequence[str], keep_frameless: bool = False, load: BatchStep = iter
+) -> DataFrame:
+    """Replace each row's ``object_key`` and ``content`` by one row per frame, with the chosen columns.
 
-    Damage never raises: an unreadable object has no frames. With ``keep_frameless``, an object without
-    frames gives one row whose frame columns are null.
+    Damage never raises: an unreadable object has no frames. With ``keep_frameless``, an object without frames
+    gives one row whose frame columns are null. ``load`` may add the content inside the task; rows that end up
+    without any are left out.
     """
+    kept = objects.drop("object_key", "content").schema
     object_columns = [name for name in columns if name in OBJECT_COLUMNS]
     frame_columns = [name for name in columns if name not in OBJECT_COLUMNS]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for facts, group in (opened for batch in batches for opened in _opened(batch)):
+        for facts, group in (opened for batch in load(batches) for opened in _opened(batch, kept.names)):
             frames = _Frames(group)
             for name in object_columns:
                 values = pa.array([getattr(item, name) for item in group], OBJECT_COLUMNS[name])
@@ -264,5 +271,4 @@ def decode_objects(objects: DataFrame, columns: Sequence[str], keep_frameless: b
 
     types = OBJECT_COLUMNS | FRAME_COLUMNS
     added = from_arrow_schema(pa.schema([(name, types[name]) for name in object_columns + frame_columns]))
-    kept = [field for field in objects.schema if field.name != "content"]
     return objects.mapInArrow(decode, StructType([*kept, *added]))

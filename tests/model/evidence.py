@@ -81,9 +81,8 @@ def peak_container_stats(estate):
     samples = {}
     for run, _, lines in files(estate, r"stats/([^/]+)\.jsonl"):
         for sample in (sample for sample in map(parsed, lines) if isinstance(sample, dict)):
-            cpu, text = re.match(
-                r"(\d+\.?\d*)%", sample.get("CPUPerc", "")
-            ), sample.get("MemUsage", "0B").split(" / ")[0]
+            cpu = re.match(r"(\d+\.?\d*)%", sample.get("CPUPerc", ""))
+            text = sample.get("MemUsage", "0B").split(" / ")[0]
             memory = re.match(r"(\d+\.?\d*)([A-Za-z]+)", text)
             figures = float(cpu[1]) if cpu else 0.0, float(memory[1]) * UNITS.get(memory[2], 1) if memory else 0.0
             samples.setdefault((run, sample.get("Name", "?")), []).append((*figures, text))
