@@ -37,7 +37,7 @@ class TimeWindow:
 class Policy:
     """Retention, lateness and restore settings.
 
-    No job reads the wall clock to decide anything: a prediction and its later check only agree when both
+    No gate depends on the wall clock: a prediction and its later check only agree when both
     use the same ``now_ms``.
     """
 
