@@ -68,7 +68,7 @@ class Folder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return a scan of it. An existing table is never touched."""
-        rows.write.parquet((self / name).uri, mode="errorifexists", partitionBy=list(partition_by) or None)
+        rows.write.parquet((self / name).uri, "errorifexists", list(partition_by) or None, compression="zstd")
         stored = self.spark.read.schema(rows.schema).parquet((self / name).uri)
         return stored.select(*rows.columns) if partition_by else stored
 

@@ -21,6 +21,7 @@ from coldtrail.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 256 << 20
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
@@ -68,7 +69,12 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and return a scan of the stored result."""
+    """Compute ``rows`` once, now, and return a scan of the stored result.
+
+    The stored table replaces the shuffle files that led to it, so the session is told to free those when a
+    query ends and not whenever the JVM happens to collect garbage.
+    """
+    rows.sparkSession.conf.set(_FREE_SHUFFLES_SETTING, "true")
     return scratch(rows.sparkSession).write("rows", rows)
 
 
