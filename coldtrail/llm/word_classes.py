@@ -58,7 +58,7 @@ def move_gains(counts: np.ndarray, home: int, before: np.ndarray, after: np.ndar
     in_row, in_column = growth(rest, after[None, :]), growth(rest, before[:, None])
     gains = in_row.sum(1) - in_row.diagonal() + in_column.sum(0) - in_column.diagonal()
     gains += growth(rest.diagonal(), before + after + doubled)
-    gains -= growth(rest.sum(1), after.sum() + doubled) + growth(rest.sum(0), before.sum() + doubled)
+    gains -= growth(rest.sum(1) + before, after.sum() + doubled) + growth(rest.sum(0) + after, before.sum() + doubled)
     return gains - gains[home]
 
 
