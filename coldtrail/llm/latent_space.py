@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 
 from coldtrail.llm.arrays import Sparse, as_lists, as_struct, expand, offsets_of, run_starts
 from coldtrail.llm.batches import map_texts, slices, small_batches, sum_arrays
-from coldtrail.llm.words import Words
+from coldtrail.llm.words import rough_word_hashes
 
 # Words are hashed into this many terms, which bounds every table of terms whatever the corpus.
 TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 _ENTRIES_AT_ONCE = 1 << 15
 _OVERSAMPLING = 16
+_ROUNDING = 1e-6
+# Counted as if they held no term, so that a few occurrences do not make a term common in a small corpus.
+_PRIOR_PASSAGES = 1000
 _VECTORS_SCHEMA = "passage ARRAY<INT>, column ARRAY<INT>, weight ARRAY<FLOAT>, norms ARRAY<FLOAT>"
 
 
@@ -34,14 +37,14 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array, stride: int) -> "Passages":
-        words = Words.normalized(texts)
-        per_text = np.where(words.lengths, np.maximum(-(-words.lengths // stride) - 1, 1), 0)
+        hashes, offsets = rough_word_hashes(texts)
+        per_text = np.where(lengths := np.diff(offsets), np.maximum(-(-lengths // stride) - 1, 1), 0)
         owners, places = expand(per_text)
-        starts = words.offsets[owners] + places * stride
-        terms = (words.spellings.hashes() >> (64 - TERM_BITS)).astype(np.int32)[words.ids]
+        starts = offsets[owners] + places * stride
+        terms = (hashes >> (64 - TERM_BITS)).astype(np.int32)
         padded = np.concatenate([terms, np.zeros(2 * stride, np.int32)])
         matrix = np.lib.stride_tricks.sliding_window_view(padded, 2 * stride)[starts]
-        matrix[np.arange(2 * stride) >= (words.offsets[owners + 1] - starts)[:, None]] = TERMS
+        matrix[np.arange(2 * stride) >= (offsets[owners + 1] - starts)[:, None]] = TERMS
         matrix.sort(axis=1)
         new = np.ones(matrix.shape, bool)
         new[:, 1:] = matrix[:, 1:] != matrix[:, :-1]
@@ -83,7 +86,7 @@ class TermSpace:
                 total[TERMS] += passages.per_text.sum()
 
         frequencies = sum_arrays(corpus.select("text"), (TERMS + 1,), add_frequencies)
-        idf = (1 + np.log((1 + frequencies[TERMS]) / (1 + frequencies[:TERMS]))).astype(np.float32)
+        idf = (1 + np.log((_PRIOR_PASSAGES + frequencies[TERMS]) / (1 + frequencies[:TERMS]))).astype(np.float32)
 
         def add_key_terms(total: np.ndarray, batch: pa.RecordBatch) -> None:
             for part in small_batches([batch]):
@@ -154,6 +157,7 @@ def randomized_svd(
 
     ``rows`` holds the fields of :meth:`TermSpace.vectors`, and a ``mass`` that is each row's squared length. A pass
     multiplies a thin matrix by ``A'A`` where the rows lie, so only ``width`` times ``rank`` numbers ever travel.
+    The Nyström form of the sketch needs one such pass, and one more for each power iteration.
     """
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
@@ -166,9 +170,11 @@ def randomized_svd(
 
         return sum_arrays(rows, thin.shape, add)
 
-    basis = np.random.default_rng(seed).standard_normal((width, min(rank + _OVERSAMPLING, width)))
+    sketch = np.random.default_rng(seed).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(1 + power_iterations):
-        basis, _ = np.linalg.qr(times_gram(basis))
-    squares, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
-    vectors = np.ascontiguousarray(basis @ rotation[:, ::-1][:, :rank], np.float32)
-    return np.sqrt(np.maximum(squares[::-1][:rank], 0)), vectors
+        probe, _ = np.linalg.qr(sketch)
+        sketch = times_gram(probe)
+    squares, rotation = np.linalg.eigh(probe.T @ sketch)
+    root = sketch @ rotation / np.sqrt(np.maximum(squares, _ROUNDING * squares.max() + np.finfo(float).tiny))
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    return values[:rank], np.ascontiguousarray(vectors[:, :rank], np.float32)

@@ -1,5 +1,6 @@
 """The words of a batch of texts. Each spelling is held once, so work on spellings is done once per batch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coldtrail.llm.arrays import SpanHasher, expand, offsets_of
+from coldtrail.llm.arrays import SpanHasher, expand, mix, offsets_of
 
+WHITE_SPACE = " \t\n\v\f\r"
 NOT_LETTERS = r"[^\p{L}]+"
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{N}]+"
 
@@ -16,12 +18,49 @@ _WHOLE, _PREFIX, _SUFFIX, _INNER = range(4)
 Features = tuple[np.ndarray, np.ndarray]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The characters of all texts, end to end."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("", texts.type))
+    return np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.int32)
+
+
+def by_character(points: np.ndarray, code: Callable[[str], int]) -> np.ndarray:
+    """A one-byte code for each code point, worked out once per distinct character."""
+    table = np.zeros(points.max(initial=127) + 1, np.uint8)
+    table[:128] = table[points[points > 127]] = 1
+    for point in np.flatnonzero(table).tolist():
+        table[point] = code(chr(point))
+    return table.take(points)
+
+
+def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of :meth:`Words.normalized`, and where each text's begin, at a quarter of the cost.
+
+    A hash covers the word's length and its first and last eight characters. That suits retrieval, not proof.
+    """
+
+    def code(character: str) -> int:
+        if character.isalnum():
+            return 2 + ord(character.lower()[0]) % 251
+        return 0 if character in WHITE_SPACE else 1
+
+    codes = by_character(code_points(texts), code)
+    ends = offsets_of(pc.utf8_length(texts).to_numpy())
+    ends -= np.searchsorted(np.flatnonzero(codes == 1), ends)
+    codes = np.concatenate([np.insert(codes[codes != 1], ends, 0), np.zeros(8, np.uint8)])
+    starts, stops = (np.flatnonzero(np.diff(codes > 0)) + 1).reshape(-1, 2).T
+    eights, taken = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,)), np.minimum(stops - starts, 8)
+    surplus_bits = (64 - 8 * taken).astype(np.uint64)
+    heads, tails = eights[starts] << surplus_bits, eights[stops - taken] << surplus_bits
+    hashes = mix(mix(heads) + tails + (stops - starts).astype(np.uint64))
+    return hashes, np.searchsorted(starts, ends + np.arange(len(ends)))
+
+
 class Spellings:
     """Hashes of words and their parts. Parts come as two arrays: the word's number, and the part's hash."""
 
     def __init__(self, words: pa.Array):
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("", words.type))
-        self.code_points = np.frombuffer(joined[0].as_py().encode("utf-32-le"), np.uint32)
+        self.code_points = code_points(words)
         self.lengths = pc.utf8_length(words).to_numpy()
         self._starts = offsets_of(self.lengths)[:-1]
         self._ends = self._starts + self.lengths
