@@ -1,7 +1,8 @@
 """The command line: ``python -m coldtrail QUERY DATA_DIR [options]``.
 
 Every function in :mod:`coldtrail.queries` is a command, and its keyword arguments are the options. The exit
-status is 1 if the result has a gate that did not pass, so that a scheduler can stop there.
+status is 1 if a gate did not pass, be it in the result or only among the stored gate lines,
+so that a scheduler can stop there.
 """
 
 import argparse
@@ -14,6 +15,7 @@ from types import NoneType
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.times import epoch_ms
+from coldtrail.plans.outputs import recorded_gates
 from coldtrail.plans.procedure import PHASES
 from coldtrail.queries import archives, backups, evidence, planning, restores, retention, schemas, source, streams
 from coldtrail.session import build_session
@@ -33,12 +35,18 @@ FAILURES = {
     "ready": "NOT ready",
     "stopped_at": "stopped_at IS NOT NULL",
     "verdict": "verdict = 'FAIL'",
+    "status": "status = 'refused'",
 }
 
 MEANINGS = {
     "out": "folder for what the job stores; without it, nothing is kept",
     "phase": "run only this phase: " + ", ".join(PHASES),
     "archive_dir": "read the archive from this folder of files instead of the tables",
+    "sealed_dir": "the folder that seal_backup wrote, if it is not the archive's own",
+    "verification_dir": "use what verify_backup stored here instead of decoding the archive again",
+    "gate_dir": "judge by the prediction that prune_gate stored here",
+    "restore_dir": "verify the topics that a restore wrote here instead of those in the tables",
+    "run_id": "the number under which the run files its evidence",
     "baseline_dir": "use the baseline that source_baseline stored here instead of reading the log",
     "evidence_dir": "read evidence from the run folders RUN_ID/ in this folder instead of the table",
     "exports_dir": "use the exports that schema_export stored here",
@@ -110,10 +118,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = build_parser().parse_args(arguments)
     command = COMMANDS[given.command]
     options = {option.name: _value(option, vars(given)) for option in _options(command)}
-    with scratch_scope():
+    with scratch_scope(), recorded_gates() as gates:
         result = materialize(command(build_session(given.master), given.data_dir, **options))
         result.show(given.show, truncate=64)
         if given.save:
             result.write.parquet(given.save)
-        failures = [condition for column, condition in FAILURES.items() if column in result.columns]
-        return int(bool(failures) and not result.where(" OR ".join(failures)).isEmpty())
+        failures = [result.where(condition) for column, condition in FAILURES.items() if column in result.columns]
+        failures += [stored.where("NOT passed") for stored in gates]
+        return int(not all(rows.isEmpty() for rows in failures))

@@ -8,8 +8,17 @@ def _swap_nibbles(number: str) -> str:
     return f"(shiftleft({number} & {_LOW_NIBBLES}, 4) | (shiftrightunsigned({number}, 4) & {_LOW_NIBBLES}))"
 
 
+def big_endian_hex(number: str, size: int) -> str:
+    low_bytes = number if size == 8 else f"{number} & {(1 << 8 * size) - 1}L"
+    return f"lpad(hex({low_bytes}), {2 * size}, '0')"
+
+
+def little_endian_hex(number: str, size: int) -> str:
+    return f"rpad(reverse(hex({_swap_nibbles(f'bigint({number})')})), {2 * size}, '0')"
+
+
 def little_endian(number: str, size: int) -> str:
-    return f"unhex(rpad(reverse(hex({_swap_nibbles(f'bigint({number})')})), {2 * size}, '0'))"
+    return f"unhex({little_endian_hex(number, size)})"
 
 
 def from_hex(digits: str) -> str:

@@ -1,114 +1,60 @@
-"""Whole records as bytes, built column by column on Arrow batches.
+"""Whole records as bytes. Numbers and headers go through hex, as ANSI mode has no cast; keys and values never do."""
 
-Spark has no function that packs integers, and going through hex text costs many times more than these
-kernels. Whatever consumes the bytes, a hash or a compressor, runs in Python anyway.
-"""
+from coldtrail.functions.binary import big_endian_hex, little_endian_hex
+from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, archive_frame_size, user_headers
+from coldtrail.functions.sql import array_length
 
-import hashlib
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+_MAX_UINT16 = 0xFFFF
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from coldtrail.functions.records import BOOKKEEPING_HEADERS, ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP
+def _length(data: str) -> str:
+    """Null is length -1, so it differs from empty."""
+    return f"coalesce(octet_length({data}), -1)"
 
-CONTENT = ("timestamp_ms", "record_key", "record_value", "headers")
 
+def _record(before_key: list[str], before_value: str, after_value: list[str]) -> str:
+    """Key and value between the bytes that the given hex digits stand for."""
+    return f"""concat(
+        unhex(concat({", ".join(before_key)})), coalesce(record_key, X''),
+        unhex({before_value}), coalesce(record_value, X''),
+        unhex(concat_ws('', {", ".join(after_value)})))"""
 
-class Encoding(NamedTuple):
-    """The columns that a row's bytes are made from, and the function of their arrays that makes them."""
 
-    columns: Sequence[str]
-    encode: Callable[..., pa.Array]
-
-    def column(self) -> Column:
-        def encoded(*arrays: pa.Array) -> pa.Array:
-            return self.encode(*arrays)
-
-        return F.arrow_udf(encoded, BinaryType())(*self.columns)
-
-
-def _packed(numbers: pa.Array | np.ndarray, dtype: str) -> pa.Array:
-    numbers = np.asarray(numbers)
-    packed = numbers.astype(dtype)
-    if (packed != numbers).any():
-        raise OverflowError(f"a record has a length or count that does not fit {packed.itemsize} bytes")
-    fixed = pa.Array.from_buffers(pa.binary(packed.itemsize), len(packed), [None, pa.py_buffer(packed.tobytes())])
-    return fixed.cast(pa.binary())
-
-
-def _joined(*parts: pa.Array | bytes) -> pa.Array:
-    return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
-
-
-def _sized(values: pa.Array, dtype: str) -> tuple[pa.Array, pa.Array]:
-    """Each value's length and its bytes. Null is length -1, so it differs from empty."""
-    return _packed(pc.binary_length(values).fill_null(-1), dtype), values.cast(pa.binary())
-
-
-def _headers(headers: pa.Array, key_dtype: str, value_dtype: str, skipped: Sequence[str] = ()) -> tuple:
-    """Per record, the number of its headers other than the ``skipped`` ones, and their bytes in order."""
-    pairs = headers.flatten()
-    kept = ~pc.is_in(pairs.field("key"), pa.array(skipped, pa.string())).to_numpy(zero_copy_only=False)
-    all_edges = np.append(0, np.cumsum(pc.list_value_length(headers).fill_null(0)))
-    edges = np.append(0, np.cumsum(kept))[all_edges]
-    keys, values = pairs.filter(kept).flatten()
-    each = _joined(*_sized(keys, key_dtype), *_sized(values, value_dtype))
-    return np.diff(edges), pc.binary_join(pa.LargeListArray.from_arrays(edges, each), b"")
-
-
-def canonical_bytes(
-    partition: pa.Array, offset: pa.Array, timestamp: pa.Array, key: pa.Array, value: pa.Array, headers: pa.Array
-) -> pa.Array:
+def canonical_bytes(offset: str = "record_offset") -> str:
     """The bytes that define "the same record" in the source, an archive and a restored topic.
 
     They cover the partition, the source offset, the timestamp, key, value and the user headers in order.
     """
-    count, user_headers = _headers(headers, ">i4", ">i4", BOOKKEEPING_HEADERS)
-    position = _packed(partition, ">i4"), _packed(offset, ">i8"), _packed(timestamp, ">i8")
-    return _joined(*position, *_sized(key, ">i4"), *_sized(value, ">i4"), _packed(count, ">i4"), user_headers)
-
-
-def canonical_hashes(*record: pa.Array) -> pa.Array:
-    """The raw SHA-256 of each record's :func:`canonical_bytes`."""
-    each = canonical_bytes(*record).to_numpy(zero_copy_only=False)
-    return pa.array([hashlib.sha256(data).digest() for data in each], pa.binary())
-
-
-def archive_frames(
-    offset: pa.Array, timestamp: pa.Array, key: pa.Array, value: pa.Array, headers: pa.Array
-) -> pa.Array:
-    """Source records as archive frames, with their offset and timestamp added as the last two headers."""
-    count, own_headers = _headers(headers, "<u2", "<i4")
-    added = {ORIGINAL_OFFSET: _packed(offset, "<i8"), ORIGINAL_TIMESTAMP: _packed(timestamp, "<i8")}
-    parts = [added[ORIGINAL_TIMESTAMP], added[ORIGINAL_OFFSET], *_sized(key, "<i4"), *_sized(value, "<i4")]
-    parts += [_packed(count + len(added), "<u2"), own_headers]
-    for name, number in added.items():
-        parts += [len(name).to_bytes(2, "little") + name.encode(), *_sized(number, "<i4")]
-    return _joined(*_sized(_joined(*parts), "<u4"))
-
 
-def canonical(offset: str = "record_offset") -> Encoding:
-    return Encoding(("partition_no", offset, *CONTENT), canonical_bytes)
+    def length(data: str) -> str:
+        return big_endian_hex(_length(data), 4)
 
+    position = [big_endian_hex("partition_no", 4), big_endian_hex(offset, 8), big_endian_hex("timestamp_ms", 8)]
+    header = f"concat_ws('', {length('h.key')}, hex(h.key), {length('h.value')}, hex(h.value))"
+    headers = [big_endian_hex(f"array_size({user_headers()})", 4), f"transform({user_headers()}, h -> {header})"]
+    return _record([*position, length("record_key")], length("record_value"), headers)
 
-def record_hash(offset: str = "record_offset") -> Encoding:
-    return Encoding(("partition_no", offset, *CONTENT), canonical_hashes)
 
+def record_sha256(offset: str = "record_offset") -> str:
+    return f"sha2({canonical_bytes(offset)}, 256)"
 
-def record_sha256(offset: str) -> Column:
-    """:func:`record_hash` in hex, as the column ``record_sha256``."""
-    return F.lower(F.hex(record_hash(offset).column())).alias("record_sha256")
 
+def archive_frame() -> str:
+    """A source record as an archive frame, with its offset and timestamp added as the last two headers."""
 
-def as_stored(column: str) -> Encoding:
-    """Bytes that a column already holds."""
-    return Encoding((column,), lambda values: values)
+    def length(data: str) -> str:
+        return little_endian_hex(_length(data), 4)
 
+    def short(number: str) -> str:
+        overflow = "raise_error('a record has a header key or a number of headers that does not fit 2 bytes')"
+        return f"if({number} > {_MAX_UINT16}, {overflow}, {little_endian_hex(number, 2)})"
 
-ARCHIVE_FRAME = Encoding(("record_offset", *CONTENT), archive_frames)
+    offset, timestamp = (little_endian_hex(number, 8) for number in ("record_offset", "timestamp_ms"))
+    added = {ORIGINAL_OFFSET: offset, ORIGINAL_TIMESTAMP: timestamp}
+    key_length = short("coalesce(octet_length(h.key), 0)")
+    header = f"concat_ws('', {key_length}, hex(h.key), {length('h.value')}, hex(h.value))"
+    headers = [short(f"({array_length('headers')} + {len(added)})"), f"transform(headers, h -> {header})"]
+    for key, number in added.items():
+        headers += [f"'{(len(key).to_bytes(2, 'little') + key.encode() + (8).to_bytes(4, 'little')).hex()}'", number]
+    rest = little_endian_hex(f"{archive_frame_size()} - 4", 4)
+    return _record([rest, timestamp, offset, length("record_key")], length("record_value"), headers)

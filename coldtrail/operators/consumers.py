@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.records import source_offset
 from coldtrail.functions.sql import named, quoted, total
 from coldtrail.operators.offset_sets import count_below, offset_set
 from coldtrail.operators.ordered import as_of, least
@@ -81,7 +80,8 @@ def snapshot_check(backups: DataFrame, group_positions: DataFrame) -> DataFrame:
 
 
 def _offset_pairs(restored: DataFrame, keys: list[str] = RESTORED_PARTITION) -> DataFrame:
-    return restored.select(*keys, "target_offset", *named(found_offset=source_offset()))
+    """Restored rows need only their ``target_offset`` and their ``source_offset``, which is null if untraced."""
+    return restored.select(*keys, "target_offset", *named(found_offset="source_offset"))
 
 
 def _with_target_end(rows: DataFrame, restored: DataFrame, keys: list[str] = RESTORED_PARTITION) -> DataFrame:

@@ -1,60 +1,58 @@
-"""Order-sensitive content digests. Equal digests mean the same records in the same order."""
+"""Order-sensitive content digests. Equal digests mean the same records in the same order.
+
+A SHA-256 is a chain, so one task has to hash a whole group; it does nothing else. Where one group would be too
+much for that, :func:`tree_digests` proves the same with as many tasks as there are.
+"""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.encoding import Encoding, as_stored, canonical, record_hash
-from coldtrail.functions.sql import array_total, named
+from coldtrail.functions.encoding import canonical_bytes, record_sha256
+from coldtrail.functions.sql import named
 from coldtrail.functions.times import utc_day
-from coldtrail.operators.folds import RecordFold
-from coldtrail.operators.relay import plan_legs, relay_digests
+from coldtrail.operators.folds import fold_in_order, without_floods
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
+from coldtrail.sources.cursors import joined_bytes
 from coldtrail.sources.tables import PARTITION
-from coldtrail.workspace import broadcast_if_small, materialize
 
-ROWS_PER_TASK_SETTING = "spark.coldtrail.digestRowsPerTask"
-DEFAULT_ROWS_PER_TASK = 50_000_000
 TREE_CHUNK_OFFSETS = 65_536
 
 
-def _sha256(group: dict, pieces: Iterator[memoryview]) -> tuple[str]:
-    digest = hashlib.sha256()
-    for piece in pieces:
-        digest.update(piece)
-    return (digest.hexdigest(),)
-
-
-def _rows_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-
+class _Sha256:
+    def __init__(self) -> None:
+        self._digest = hashlib.sha256()
 
-def _digests(records: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
-    """Measures and ``digest`` of groups that are known to be small enough for one task each."""
-    return fold.consume(fold.pack(records, encoding), lambda: _sha256, "digest STRING")
+    def write(self, data: pa.Array) -> None:
+        self._digest.update(joined_bytes(data))
 
+    def close(self) -> tuple[str]:
+        return (self._digest.hexdigest(),)
 
-def _checked_digests(records: DataFrame, outline: DataFrame, fold: RecordFold, encoding: Encoding) -> DataFrame:
-    """Digests of groups of any size. ``outline`` gives the records' keys and offsets cheaply, to count them."""
-    limit = _rows_per_task(records)
-    oversized = outline.groupBy(*fold.keys).count().where(f"count > {limit}")
-    if oversized.isEmpty():
-        return _digests(records, fold, encoding)
-    oversized = broadcast_if_small(materialize(oversized))
-    legs = plan_legs(outline.join(oversized, fold.keys, "left_semi"), fold, limit)
-    relayed = relay_digests(fold.pack(records.join(oversized, fold.keys, "left_semi"), encoding), fold, legs)
-    return _digests(records.join(oversized, fold.keys, "left_anti"), fold, encoding).unionByName(relayed)
 
-
-def _bounds(offset: str) -> dict[str, tuple[str, str]]:
-    return {
-        "records": ("count", offset),
-        "min_ts": ("min", "timestamp_ms"),
-        "max_ts": ("max", "timestamp_ms"),
-        "first_offset": ("min", offset),
-        "last_offset": ("max", offset),
-    }
+def with_digest(
+    records: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str, offset: str = "record_offset"
+) -> DataFrame:
+    """Each record's keys, order, offset, timestamp and ``columns``; a group's last one has its ``digest``."""
+    kept = dict.fromkeys([*keys, *order, offset, "timestamp_ms", *columns])
+    encoded = records.select(*kept, *named(data=canonical_bytes(offset)))
+    return fold_in_order(encoded, keys, order, _Sha256, "digest STRING")
+
+
+def _summaries(records: DataFrame, keys: Sequence[str], order: Sequence[str], offset: str, **counted: str) -> DataFrame:
+    measures = named(
+        records="count(*)",
+        min_ts="min(timestamp_ms)",
+        max_ts="max(timestamp_ms)",
+        first_offset=f"min({offset})",
+        last_offset=f"max({offset})",
+        **{name: f"count_if({name})" for name in counted},
+        digest="max(digest)",
+    )
+    flagged = records.select("*", *named(**counted))
+    return with_digest(flagged, keys, order, *counted, offset=offset).groupBy(*keys).agg(*measures)
 
 
 def with_day(records: DataFrame) -> DataFrame:
@@ -62,36 +60,31 @@ def with_day(records: DataFrame) -> DataFrame:
 
 
 def record_digests(
-    records: DataFrame, keys: Sequence[str], offset: str = "record_offset", order: Sequence[str] = ()
+    records: DataFrame,
+    keys: Sequence[str],
+    offset: str = "record_offset",
+    position: str | None = None,
+    **counted: str,
 ) -> DataFrame:
-    """Count, time bounds, offset bounds and digest of each group's records. Repeats count once.
+    """Count, time bounds, offset bounds, a count for each given condition, and digest of each group's records.
 
-    ``offset`` names the source offset, which is also the order unless another one is given.
+    ``offset`` names the source offset, which is also the order unless a ``position`` is given. Repeats count once;
+    pass fetched rows through :func:`without_floods` first.
     """
-    return _checked_digests(records, records, RecordFold(keys, order or [offset], **_bounds(offset)), canonical(offset))
+    return _summaries(records, keys, [position or offset], offset, **counted)
 
 
 def day_digests(log: DataFrame) -> DataFrame:
     """The baseline that every copy is compared with: one digest per partition and UTC day."""
-    return record_digests(with_day(log), [*PARTITION, "day"])
+    return record_digests(with_day(without_floods(log, PARTITION, "record_offset")), [*PARTITION, "day"])
 
 
 def archive_digests(
     archive: Archive, keys: Sequence[str], order: Sequence[str] = ARCHIVE_ORDER, **counted: str
 ) -> DataFrame:
-    """:func:`record_digests` of an archive's frames, repeats included, with a count for each given condition.
-
-    ``keys`` are a backup's partition, maybe with ``day``. Frames are only counted beforehand if the manifests
-    show a partition that is too large for one task.
-    """
-    keep = [*(key for key in keys if key != "day"), "start_offset"]
-    position = ["frame_no", "record_offset", "timestamp_ms"]
-    flags = named(**{name: f"bigint({condition})" for name, condition in counted.items()})
-    records = with_day(archive.records([*position, "canonical"], keep)).select("*", *flags)
-    fold = RecordFold(keys, order, **_bounds("record_offset"), **{name: ("sum", name) for name in counted})
-    if archive.partitions.where(f"{array_total('entries.record_count')} > {_rows_per_task(records)}").isEmpty():
-        return _digests(records, fold, as_stored("canonical"))
-    return _checked_digests(records, with_day(archive.records(position, keep)), fold, as_stored("canonical"))
+    """:func:`record_digests` of an archive's frames, repeats included. ``keys`` are a partition, maybe with ``day``."""
+    frames = archive.records(keep=[*(key for key in keys if key != "day"), "start_offset"])
+    return _summaries(with_day(frames), keys, order, "record_offset", **counted)
 
 
 def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,11 +100,18 @@ def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) ->
 def tree_digests(records: DataFrame, keys: Sequence[str], offset: str = "record_offset") -> DataFrame:
     """Per group, a digest of the digests of fixed offset ranges.
 
-    Records are hashed where they are read, so 32 bytes per record are shuffled instead of its content, and a
-    group of any size is hashed by many tasks at once.
+    Records are hashed where they are read, so 32 bytes per record are shuffled instead of its content. A range's
+    hashes are 2 MB at most, so no step needs Python or holds much.
     """
-    ranged = records.select("*", *named(range_no=f"{offset} div {TREE_CHUNK_OFFSETS}"))
-    ranges = _digests(ranged, RecordFold([*keys, "range_no"], [offset], leaves=("count", offset)), record_hash(offset))
-    whole = RecordFold(keys, ["range_no"], records=("sum", "leaves"), chunks=("count", "range_no"))
-    trees = _digests(ranges.select("*", *named(raw="unhex(digest)")), whole, as_stored("raw"))
-    return trees.withColumnRenamed("digest", "tree_digest")
+
+    def chained(hashes: str, order: str) -> str:
+        return f"sha2(listagg({hashes}) WITHIN GROUP (ORDER BY {order}), 256)"
+
+    return (
+        records.select(*keys, offset, *named(leaf=f"unhex({record_sha256(offset)})"))
+        .distinct()
+        .groupBy(*keys, *named(range_no=f"{offset} div {TREE_CHUNK_OFFSETS}"))
+        .agg(*named(leaves="count(*)", branch=f"unhex({chained('leaf', offset)})"))
+        .groupBy(*keys)
+        .agg(*named(records="sum(leaves)", chunks="count(*)", tree_digest=chained("branch", "range_no")))
+    )

@@ -174,16 +174,23 @@ def validation_reports(evidence: DataFrame) -> DataFrame:
 
 
 def reported_partition_sizes(evidence: DataFrame) -> DataFrame:
-    """The ``size`` that some broker reported for a ``partition``, one row per report."""
+    """:func:`sizes_in_reports` of the report that each run filed with its baseline."""
+    reports = evidence.where("file_path = 'baseline/log-dirs.txt'")
+    return sizes_in_reports(reports.select("run_id", "content"))
+
+
+def sizes_in_reports(reports: DataFrame) -> DataFrame:
+    """In place of each report's ``content``, every ``size`` that it gives for a ``partition`` of a ``topic``."""
     schema = """STRUCT<brokers: ARRAY<STRUCT<logDirs: ARRAY<STRUCT<
         partitions: ARRAY<STRUCT<partition: STRING, size: BIGINT>>>>>>>"""
+    kept = reports.drop("content").columns
     return (
-        _lines(evidence, r"baseline/log-dirs\.txt")
+        reports.selectExpr(*kept, f"explode({_LINES}) AS line")
         .where("startswith(line, '{')")
-        .select("run_id", *named(report=strict_json("line", schema)))
-        .selectExpr("run_id", "inline(report.brokers)")
-        .selectExpr("run_id", "inline(logDirs)")
-        .selectExpr("run_id", "inline(partitions)")
+        .select(*kept, *named(report=strict_json("line", schema)))
+        .selectExpr(*kept, "inline(report.brokers)")
+        .selectExpr(*kept, "inline(logDirs)")
+        .selectExpr(*kept, "inline(partitions)")
         .where("contains(partition, '-')")
         .select("*", *named(topic=capture("partition", "(.*)-.*")))
     )

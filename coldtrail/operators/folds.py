@@ -1,179 +1,133 @@
 """Stream each group's bytes, in order, into a hash, a compressor or a file.
 
-Records are encoded, rid of repeats and packed into blocks in the task that reads them. Spark then shuffles
-and sorts blocks instead of records, and the task that owns a group only merges them, one offset chunk at a
-time. So all work per record is spread evenly, and no group is ever held in memory.
+Spark encodes, shuffles, sorts and aggregates. All that is left for Python is what Spark has no function for: feeding
+the sorted bytes to a sink, batch by batch, so that no group is ever held in memory.
 """
 
 import hashlib
-import itertools
-import operator
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from coldtrail.functions.encoding import Encoding
 from coldtrail.functions.sql import named, quoted
-from coldtrail.operators.ordered import chunk_of
-from coldtrail.sources.cursors import binary_buffer, binary_column
+from coldtrail.sources.cursors import joined_bytes
 from coldtrail.sources.files import Files
 from coldtrail.sources.folder import Folder
 
-_OUTPUT_ROWS = 10_000
+# So many rows within 64 offsets are a flood of copies. A flood beyond the largest ones is too small to matter.
+FLOOD_ROWS = 4096
+MAX_FLOODS = 100_000
 
-# Per kind of measure: its value for each stretch of a batch, and how two stretches of a group combine.
-_MEASURES = {
-    "count": (lambda values, starts, ends: ends - starts, operator.add),
-    "sum": (lambda values, starts, ends: np.add.reduceat(values, starts), operator.add),
-    "min": (lambda values, starts, ends: np.minimum.reduceat(values, starts), min),
-    "max": (lambda values, starts, ends: np.maximum.reduceat(values, starts), max),
-    "first": (lambda values, starts, ends: values[starts], lambda earlier, later: earlier),
-    "last": (lambda values, starts, ends: values[ends - 1], lambda earlier, later: later),
-}
 
-Batches = Iterator[pa.RecordBatch]
-#: Measures by name: a kind from the table above, and an integer column.
-Measures = dict[str, tuple[str, str]]
-#: Takes a group's keys by name and its bytes in pieces. Once these are read, the dictionary has the measures too.
-Consumer = Callable[[dict[str, Any], Iterator[memoryview]], tuple]
+class Sink(Protocol):
+    """Takes one group's ``data``."""
 
+    def write(self, data: pa.Array) -> None: ...
 
-def _run_starts(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The rows that differ from the row before them in any of the columns."""
-    differs = np.arange(len(batch)) == 0
-    for name in columns:
-        differs[1:] |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(differs)
-
-
-def _in_order_once(batch: pa.RecordBatch, groups: list[np.ndarray], order: Sequence[str]) -> pa.RecordBatch:
-    """The batch sorted by group numbers and ``order``, with only one of the rows that are equal in both."""
-    positions = np.array([*groups, *(batch[name].to_numpy() for name in order)])
-    indices = np.lexsort(positions[::-1])
-    indices = indices[np.append(True, np.diff(positions[:, indices]).any(axis=0))]
-    return batch if np.array_equal(indices, np.arange(len(batch))) else batch.take(indices)
-
-
-def _stretches(batches: Batches, keys: Sequence[str], measures: Measures) -> Iterator[tuple]:
-    """Key, bytes and measures of each run of equal keys in each sorted batch."""
-    for batch in filter(len, batches):
-        starts = _run_starts(batch, keys)
-        ends = np.append(starts[1:], len(batch))
-        data, edges = binary_buffer(batch["_data"])
-        measured = [_MEASURES[kind][0](batch[name].to_numpy(), starts, ends) for kind, name in measures.values()]
-        yield from zip(
-            zip(*(batch[name].take(starts).to_numpy(zero_copy_only=False).tolist() for name in keys)),
-            (data[start:end] for start, end in zip(edges[starts].tolist(), edges[ends].tolist())),
-            zip(*(values.tolist() for values in measured)) if measures else itertools.repeat(()),
-        )
-
-
-def _pieces(stretches: Iterator[tuple], group: dict, measures: Measures) -> Iterator[memoryview]:
-    """A group's bytes. Its measures are put into ``group`` once they have all been read."""
-    totals = None
-    for _, data, values in stretches:
-        if totals is not None:
-            values = [_MEASURES[kind][1](a, b) for (kind, _), a, b in zip(measures.values(), totals, values)]
-        totals = values
-        yield data
-    group.update(zip(measures, totals))
-
-
-def _consume_groups(
-    sorted_rows: DataFrame,
-    keys: Sequence[str],
-    measures: Measures,
-    open_consumer: Callable[[], Consumer],
-    returns: str,
-    prepare: Callable[[Batches], Batches] = iter,
+    def close(self) -> tuple:
+        """The group's result."""
+
+
+def without_floods(
+    records: DataFrame, keys: Sequence[str], offset: str, outline: DataFrame | None = None
 ) -> DataFrame:
-    """One row per group: its keys, its measures, and what the consumer ``returns`` for its ``_data``."""
-    added = StructType.fromDDL(", ".join([*(f"{name} BIGINT" for name in measures), returns]))
-    schema = StructType([*(sorted_rows.schema[key] for key in keys), *added])
-    arrow_schema = to_arrow_schema(schema)
+    """Collapse the copies of records that were delivered very often, before they can all meet in one task.
 
-    def results(batches: Batches) -> Iterator[tuple]:
-        consume = open_consumer()
-        for key, stretches in itertools.groupby(_stretches(batches, keys, measures), operator.itemgetter(0)):
-            group = dict(zip(keys, key))
-            returned = consume(group, _pieces(stretches, group, measures))
-            yield *group.values(), *returned
+    Floods are found from keys and offsets alone, which ``outline`` may give more cheaply. Usually there is none,
+    and adaptive execution removes both joins and the second scan.
+    """
+    stretch, place = named(_stretch=f"shiftright({offset}, 6)"), [*keys, "_stretch"]
+    sizes = (records if outline is None else outline).groupBy(*keys, *stretch).count()
+    floods = F.broadcast(sizes.where(f"count > {FLOOD_ROWS}").orderBy(F.desc("count"), *place).limit(MAX_FLOODS))
+    placed = records.select("*", *stretch)
+    thinned = placed.join(floods, place, "left_semi").dropDuplicates([*keys, offset])
+    return placed.join(floods, place, "left_anti").union(thinned).select(*records.columns)
 
-    def fold(batches: Batches) -> Batches:
-        for done in itertools.batched(results(prepare(batches)), _OUTPUT_ROWS):
-            yield pa.record_batch(list(map(list, zip(*done))), arrow_schema)
 
-    return sorted_rows.mapInArrow(fold, schema)
+def _differs_from_previous(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    differs = np.arange(len(rows)) == 0
+    for name in columns:
+        later, earlier = rows[name][1:], rows[name][:-1]
+        unequal = pc.coalesce(pc.not_equal(later, earlier), pc.xor(later.is_null(), earlier.is_null()))
+        differs[1:] |= unequal.to_numpy(zero_copy_only=False)
+    return differs
 
 
-class RecordFold:
-    """How records are grouped, ordered and measured.
+def fold_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    open_sink: Callable[..., Sink],
+    returns: str,
+    arguments: Sequence[str] = (),
+) -> DataFrame:
+    """Write each group's binary column ``data`` to ``open_sink(*arguments)``, in order.
 
-    ``order`` names integer columns, of which the first is an offset. Records that are equal in keys and order
-    count once. None of these columns may be null.
+    Of rows that are equal in keys and order, one counts. Those rows come back without their data, so that the
+    caller can aggregate them, and the last one of each group has the columns that the sink ``returns``.
     """
-
-    def __init__(self, keys: Sequence[str], order: Sequence[str], **measures: tuple[str, str]):
-        self.keys, self.order, self.measures = list(keys), list(order), measures
-        self._block = [*keys, "_chunk"]
-        measured = [column for _, column in measures.values()]
-        self._numbers = [column for column in dict.fromkeys([*order, *measured]) if column not in keys]
-
-    def pack(self, records: DataFrame, encoding: Encoding) -> DataFrame:
-        """One block per group and ``_chunk`` in each batch: its records' ``_numbers`` and ``_data``."""
-
-        def pack(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                groups = [batch[key].dictionary_encode().indices.to_numpy() for key in self.keys]
-                batch = _in_order_once(batch, groups, self.order)
-                data, edges = binary_buffer(encoding.encode(*(batch[name] for name in encoding.columns)))
-                numbers = np.column_stack([*(batch[name] for name in self._numbers), np.diff(edges)])
-                bounds = np.append(_run_starts(batch, self._block), len(batch))
-                blocks = batch.select(self._block).take(bounds[:-1])
-                blocks = blocks.append_column("_numbers", binary_column(numbers.data, bounds * numbers[0].nbytes))
-                yield blocks.append_column("_data", binary_column(data, edges[bounds]))
-
-        needed = dict.fromkeys([*self.keys, *self._numbers, *encoding.columns])
-        chunked = records.select(*needed, *named(_chunk=chunk_of(records.sparkSession, self.order[0])))
-        schema = StructType([chunked.schema[name] for name in self._block])
-        return chunked.mapInArrow(pack, schema.add("_numbers", "binary").add("_data", "binary"))
-
-    def _unpack(self, blocks: pa.RecordBatch) -> pa.RecordBatch:
-        packed, edges = binary_buffer(blocks["_numbers"])
-        numbers = np.frombuffer(packed[edges[0] : edges[-1]], np.int64).reshape(-1, len(self._numbers) + 1)
-        owners = np.repeat(np.arange(len(blocks)), np.diff(edges) // numbers[0].nbytes)
-        records = blocks.drop_columns(["_numbers", "_data"]).take(owners)
-        for name, values in zip(self._numbers, numbers.T):
-            records = records.append_column(name, pa.array(values))
-        data, edges = binary_buffer(blocks["_data"])
-        return records.append_column("_data", binary_column(data, np.cumsum(np.append(edges[0], numbers[:, -1]))))
-
-    def _merge(self, batches: Batches) -> Batches:
-        """The records of sorted blocks, in order. A batch's last chunk waits, as the next one may add to it."""
-        waiting = []
-        for blocks in filter(len, batches):
-            records = pa.concat_batches([*waiting, self._unpack(blocks)])
-            chunk_numbers = np.searchsorted(_run_starts(records, self._block), np.arange(len(records)), "right")
-            records = _in_order_once(records, [chunk_numbers], self.order)
-            last_chunk = _run_starts(records, self._block)[-1]
-            waiting = [records.slice(last_chunk)]
-            yield records.slice(0, last_chunk)
-        yield from waiting
-
-    def consume(self, blocks: DataFrame, open_consumer: Callable[[], Consumer], returns: str) -> DataFrame:
-        """One row per group: its keys, its measures, and what the consumer ``returns`` for its bytes.
-
-        ``open_consumer`` is called once per task. Columns that were added to the blocks count as keys.
-        """
-        keys = [name for name in blocks.columns if name not in ("_chunk", "_numbers", "_data")]
-        in_order = blocks.repartition(*self.keys).sortWithinPartitions(*self._block)
-        return _consume_groups(in_order, keys, self.measures, open_consumer, returns, self._merge)
+    result_fields = StructType.fromDDL(returns)
+    result_type = to_arrow_type(result_fields)
+
+    def with_results(done: pa.RecordBatch, results: dict[int, tuple]) -> pa.RecordBatch:
+        places = np.full(len(done), len(results))
+        places[list(results)] = np.arange(len(results))
+        columns = pa.array([*results.values(), None], result_type).take(places).flatten()
+        return pa.record_batch([*done.columns, *columns], [*done.column_names, *result_fields.names])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row waits for the next batch, which tells whether it ends its group.
+        sink, waiting = None, []
+        for batch in filter(len, batches):
+            seen, data = pa.concat_batches([*waiting, batch.drop_columns("data")]), batch["data"]
+            opens = _differs_from_previous(seen, keys)
+            if not (counts := opens | _differs_from_previous(seen, order)).all():
+                seen, data, opens = seen.filter(counts), data.filter(counts[len(waiting) :]), opens[counts]
+            starts, results = np.flatnonzero(opens)[len(waiting) :], {}
+            given = [seen[name].take(starts).to_pylist() for name in arguments]
+            borders = [*(starts - len(waiting)).tolist(), len(data)]
+            if sink:
+                sink.write(data[: borders[0]])
+            for start, end, *values in zip(borders, borders[1:], *given):
+                if sink:
+                    results[start + len(waiting) - 1] = sink.close()
+                sink = open_sink(*values)
+                sink.write(data[start:end])
+            yield with_results(seen[:-1], results)
+            waiting = [seen[-1:]]
+        if sink:
+            yield with_results(*waiting, {0: sink.close()})
+
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return in_order.mapInArrow(fold, StructType([*rows.drop("data").schema, *result_fields]))
+
+
+class _TextFile:
+    def __init__(self, files: Files, key: str, head: str, separator: str, tail: str):
+        self._file, self._digest, self._size = files.create(key), hashlib.sha256(), 0
+        self._to_skip, self._tail = len(separator.encode()), tail
+        self._append(head.encode())
+
+    def _append(self, piece: bytes | memoryview) -> None:
+        self._file.write(piece)
+        self._digest.update(piece)
+        self._size += len(piece)
+
+    def write(self, data: pa.Array) -> None:
+        self._append(joined_bytes(data)[self._to_skip :])
+        self._to_skip = 0
+
+    def close(self) -> tuple[int, str]:
+        self._append(self._tail.encode())
+        self._file.commit()
+        return self._size, self._digest.hexdigest()
 
 
 def write_text_files(
@@ -195,28 +149,13 @@ def write_text_files(
     """
     uri = folder.uri
 
-    def open_writer() -> Consumer:
-        files = Files(uri)
-
-        def write(group: dict[str, Any], pieces: Iterator[memoryview]) -> tuple[int, str]:
-            file, digest, size = files.create(group["file_path"]), hashlib.sha256(), 0
-            opening = [group["_head"].encode(), next(pieces)[len(separator.encode()) :]]
-            for piece in itertools.chain(opening, pieces, [tail.encode()]):
-                file.write(piece)
-                digest.update(piece)
-                size += len(piece)
-            file.commit()
-            return size, digest.hexdigest()
-
-        return write
+    def open_file(key: str, opening: str) -> Sink:
+        return _TextFile(Files(uri), key, opening, separator, tail)
 
-    positions = {f"_order_{index}": position for index, position in enumerate(order)}
+    # The last position keeps rows that tie in all others from counting as one.
+    positions = {f"_order_{index}": value for index, value in enumerate([*order, "monotonically_increasing_id()"])}
     data = f"binary(concat({quoted(separator)}, coalesce({text}, '')))"
-    in_order = (
-        parts.select(*keys, *named(file_path=file_path, _head=head, _data=data, **positions))
-        .repartition("file_path")
-        .sortWithinPartitions("file_path", *positions)
-        .drop(*positions)
-    )
+    lines = parts.select(*keys, *named(file_path=file_path, _head=head, data=data, **positions))
     receipt = "size_bytes BIGINT, sha256 STRING"
-    return _consume_groups(in_order, [*keys, "file_path", "_head"], {}, open_writer, receipt).drop("_head")
+    written = fold_in_order(lines, ["file_path"], list(positions), open_file, receipt, ["file_path", "_head"])
+    return written.where("sha256 IS NOT NULL").drop("_head", *positions)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldtrail.functions.sql import listed, named, quoted
 
@@ -53,6 +54,20 @@ def verdicts(
     return explained.select(*subjects.columns, *named(**flags, passed=" AND ".join(flags.values())), "details")
 
 
+def until_first_failure(decided: DataFrame, gates: Sequence[str]) -> DataFrame:
+    """:func:`verdicts` of gates that are passed in turn: the one ``stopped_at``, and no word on those after it."""
+    names = f"array({listed(gates)})"
+    stop = named(stopped_at=f"get(filter({names}, gate -> details[gate] IS NOT NULL), 0)")
+    reached = f"(array_position({names}, gate) > array_position({names}, stopped_at)) IS NOT TRUE"
+    stopped = decided.drop(*gates).select("*", *stop)
+    return stopped.withColumn("details", F.expr(f"map_filter(details, (gate, failure) -> {reached})"))
+
+
+def failed_gates() -> str:
+    """The sorted names of a row's failed gates, comma-separated."""
+    return "array_join(sort_array(map_keys(map_filter(details, (gate, failure) -> failure IS NOT NULL))), ',')"
+
+
 def gate_results(decided: DataFrame, subject: str) -> DataFrame:
     """The result of :func:`verdicts` with one row per subject and gate."""
     rows = decided.selectExpr(subject, "explode(details) AS (gate, failure)")
@@ -65,4 +80,4 @@ def gate_lines(results: DataFrame, subject: str, phase: str) -> DataFrame:
     line = f"""format_string(
         'GATE %s.%s.%s: %s - %s', {quoted(phase)}, url_encode(string({subject})), gate,
         if(passed, 'PASS', 'FAIL'), regexp_replace(detail, {line_breaks}, ' '))"""
-    return results.select(*named(line=line))
+    return results.select(subject, *named(line=line))

@@ -6,7 +6,7 @@ and a restore that picks objects by these bounds never opens the one that holds
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import named, total
 from coldtrail.functions.times import day_end, day_start
 from coldtrail.operators.digests import with_day
 from coldtrail.policy import Policy
@@ -33,16 +33,21 @@ def hazards(archive: Archive, entries: DataFrame | None = None) -> DataFrame:
     return label_hazards(archive.records(HAZARD_COLUMNS, [*ENTRY, *BOUNDS], entries))
 
 
-def day_losses(archive: Archive, policy: Policy) -> DataFrame:
-    """For each day of each backup, what a restore of just that day misses without and with the pad."""
-    frames = with_day(archive.records(["timestamp_ms"], ["backup_id", *BOUNDS]))
+def entry_days(archive: Archive) -> DataFrame:
+    """The ``records`` that each entry's object holds of each day, with the entry's bounds."""
+    frames = with_day(archive.records(["timestamp_ms"], [*ENTRY, *BOUNDS]))
+    return frames.groupBy(*ENTRY, *BOUNDS, "day").agg(*named(records="count(*)"))
+
+
+def day_losses(held: DataFrame, policy: Policy) -> DataFrame:
+    """For each day of :func:`entry_days`, what a restore of just that day misses without and with the pad."""
     needed_pad = f"greatest(0, start_timestamp - {day_end()}, {day_start()} - end_timestamp)"
-    return frames.groupBy("backup_id", "day").agg(
+    return held.groupBy("backup_id", "day").agg(
         *named(
-            records="count(*)",
-            hidden=f"count_if(start_timestamp > {day_end()})",
-            lost_unpadded=f"count_if({needed_pad} > 0)",
-            lost_padded=f"count_if({needed_pad} > {policy.lateness_ms})",
+            records="sum(records)",
+            hidden=total("records", f"start_timestamp > {day_end()}"),
+            lost_unpadded=total("records", f"{needed_pad} > 0"),
+            lost_padded=total("records", f"{needed_pad} > {policy.lateness_ms}"),
             needed_pad_ms=f"max({needed_pad})",
         )
     )

@@ -1,23 +1,26 @@
 """Prove stored objects against their manifests and against the source, trusting neither writer nor store."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import lower_hex
-from coldtrail.functions.encoding import record_hash
+from coldtrail.functions.encoding import record_sha256
 from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, header_equals
 from coldtrail.functions.sql import named
-from coldtrail.operators.digests import archive_digests
+from coldtrail.operators.digests import with_day, with_digest
+from coldtrail.operators.hazards import BOUNDS, HAZARD_COLUMNS, OUTSIDE_BOUNDS
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.operators.ordered import chunks_of_ranges, join_ranges
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import ARCHIVE_ORDER, RECORD_COLUMNS, Archive
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY, named_objects
 from coldtrail.sources.object_format import READABLE
 from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.workspace import broadcast_if_small, materialize
 
 BACKUP_DAY = [*BACKUP_PARTITION, "day"]
+RECORD_HASH = f"unhex({record_sha256()})"
 
 CHECKSUM_STATUS = """CASE
     WHEN actual_bytes IS NULL THEN 'missing'
@@ -27,11 +30,13 @@ CHECKSUM_STATUS = """CASE
     ELSE 'ok' END"""
 
 HEADER_COLUMNS = ["header_records", "header_first_offset", "header_last_offset"]
-_FRAME_COUNTERS = {
-    "offset_breaks": "count_if(frame_no > 1 AND NOT try_add(previous_offset, 1) <=> record_offset)",
-    "bad_offset_headers": f"count_if(NOT {header_equals(ORIGINAL_OFFSET, 'record_offset', 8)})",
-    "bad_timestamp_headers": f"count_if(NOT {header_equals(ORIGINAL_TIMESTAMP, 'timestamp_ms', 8)})",
+_FRAME_FAULTS = {
+    "offset_breaks": "frame_no > 1 AND NOT try_add(previous_offset, 1) <=> record_offset",
+    "bad_offset_headers": f"NOT {header_equals(ORIGINAL_OFFSET, 'record_offset', 8)}",
+    "bad_timestamp_headers": f"NOT {header_equals(ORIGINAL_TIMESTAMP, 'timestamp_ms', 8)}",
 }
+_HEADER_MATCHES = f"""status = '{READABLE}' AND header_records = record_count AND records = record_count
+                      AND header_first_offset = start_offset AND header_last_offset = end_offset"""
 
 
 def checksums(archive: Archive, entries: DataFrame | None = None) -> DataFrame:
@@ -45,26 +50,64 @@ def stray_objects(archive: Archive) -> DataFrame:
     return archive.store.inventory().join(named_objects(archive.backups), "object_key", "left_anti")
 
 
-def inspect_objects(archive: Archive, columns: Sequence[str] = (), **more: str) -> DataFrame:
-    """Decode each entry's object and count what is wrong with its frames.
+def inspect_objects(archive: Archive) -> DataFrame:
+    """Decode each entry's object and count what is wrong with its frames."""
+    columns = [*HEADER_COLUMNS, "frame_no", "record_offset", "previous_offset", "timestamp_ms", "headers"]
+    inspected = archive.per_object(columns, **{name: f"count_if({fault})" for name, fault in _FRAME_FAULTS.items()})
+    return inspected.select("*", *named(header_matches=_HEADER_MATCHES))
 
-    ``columns`` and ``more`` add object columns and aggregates, so that one pass can serve several checks.
+
+class Examination(NamedTuple):
+    #: As :func:`inspect_objects`, with each object's actual size and hash and its first and last offset.
+    objects: DataFrame
+    #: ``records`` and ``digest`` per backup, partition and day.
+    days: DataFrame
+    #: The frames that lie outside their entry's time bounds.
+    outside_bounds: DataFrame
+
+
+def examine(archive: Archive) -> Examination:
+    """All that the objects can tell, from reading and decoding each of them once.
+
+    The frames' findings ride along through the shuffle that the digests need, and are stored per object and day.
     """
-    frame_columns = ["frame_no", "record_offset", "previous_offset", "timestamp_ms", "headers"]
-    inspected = archive.per_object(
-        [*HEADER_COLUMNS, *columns, *frame_columns],
-        keep=["start_timestamp", "end_timestamp"],
-        **_FRAME_COUNTERS,
-        **more,
+    facts = ["status", "actual_bytes", "actual_sha256", *HEADER_COLUMNS]
+    frames = archive.records([*facts, *RECORD_COLUMNS, "previous_offset"], [*ENTRY, *BOUNDS], keep_frameless=True)
+    findings = {
+        "facts": f"if(frame_no > 1, NULL, struct({', '.join(facts)}))",
+        "outside": OUTSIDE_BOUNDS,
+        **_FRAME_FAULTS,
+    }
+    digested = with_digest(with_day(frames).select("*", *named(**findings)), BACKUP_DAY, ARCHIVE_ORDER, *findings)
+    parts = materialize(
+        digested.groupBy(*ENTRY, "day").agg(
+            *named(
+                facts="any_value(facts, true)",
+                records="count(frame_no)",
+                first="min(struct(frame_no, record_offset))",
+                last="max(struct(frame_no, record_offset))",
+                **{name: f"count_if({name})" for name in _FRAME_FAULTS},
+                outside=f"collect_list(struct({', '.join(HAZARD_COLUMNS)})) FILTER (WHERE outside)",
+                digest="max(digest)",
+            )
+        )
+    )
+    totals = named(
+        facts="any_value(facts, true)",
+        first_offset="min(first).record_offset",
+        last_offset="max(last).record_offset",
+        **{name: f"sum({name})" for name in ("records", *_FRAME_FAULTS)},
     )
-    header_matches = """header_records = record_count AND records = record_count
-                        AND header_first_offset = start_offset AND header_last_offset = end_offset"""
-    return inspected.select("*", *named(header_matches=f"status = '{READABLE}' AND {header_matches}"))
+    found = parts.groupBy(*ENTRY).agg(*totals).select("*", "facts.*").drop("facts")
+    objects = archive.entries.join(found, ENTRY, "left").fillna({"status": "missing"})
+    days = parts.where("records > 0").groupBy(*BACKUP_DAY).agg(*named(records="sum(records)", digest="max(digest)"))
+    outside = parts.join(archive.entries, ENTRY).selectExpr(*ENTRY, *BOUNDS, "inline(outside)")
+    return Examination(objects.select("*", *named(header_matches=_HEADER_MATCHES)), days, outside)
 
 
 def decode_check(inspected: DataFrame) -> DataFrame:
     """Per entry, why its object is unreadable, or else its counters."""
-    counters = ["records", "header_matches", *_FRAME_COUNTERS]
+    counters = ["records", "header_matches", *_FRAME_FAULTS]
     if_readable = {name: f"if(status = '{READABLE}', {name}, NULL)" for name in counters}
     return inspected.select(*ENTRY, "status", *named(**if_readable))
 
@@ -77,7 +120,7 @@ def decode_counters(checked: DataFrame) -> DataFrame:
         unreadable_objects=f"count_if(status NOT IN ('missing', '{READABLE}'))",
         header_mismatches="count_if(NOT header_matches)",
     )
-    sums = {name: f"coalesce(sum({name}), 0)" for name in ("records", *_FRAME_COUNTERS)}
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("records", *_FRAME_FAULTS)}
     return checked.groupBy(*BACKUP_PARTITION).agg(*objects, *named(**sums))
 
 
@@ -90,10 +133,14 @@ def reaches(start: str, end: str, first_offset: int | None, last_offset: int | N
 
 def describe_records(archive: Archive, entries: DataFrame) -> DataFrame:
     """A short description and hash of each archived record; an object without any gives its ``status`` alone."""
-    position, sizes = ["status", "frame_no", "record_offset", "timestamp_ms"], ["value_bytes", "header_count"]
-    frames = archive.records([*position, "record_key", *sizes, "record_hash"], entries=entries, keep_frameless=True)
-    key_hex, record_sha256 = named(key_hex=lower_hex("record_key"), record_sha256=lower_hex("record_hash"))
-    return frames.select(*ENTRY, *position, key_hex, *sizes, record_sha256)
+    frames = archive.records(["status", *RECORD_COLUMNS], entries=entries, keep_frameless=True)
+    described = named(
+        key_hex=lower_hex("record_key"),
+        value_bytes="bigint(octet_length(record_value))",
+        header_count="array_size(headers)",
+        record_sha256=record_sha256(),
+    )
+    return frames.select(*ENTRY, "status", "frame_no", "record_offset", "timestamp_ms", *described)
 
 
 def unusable_objects(entries: DataFrame, decoded: DataFrame, keys: Sequence[str] = ENTRY) -> DataFrame:
@@ -103,15 +150,17 @@ def unusable_objects(entries: DataFrame, decoded: DataFrame, keys: Sequence[str]
     return labelled.where(f"status != '{READABLE}'").select(*keys, "object_key", *named(reason="status"))
 
 
-def content_compare(archive: Archive, source_days: DataFrame, expected: DataFrame) -> DataFrame:
+def content_compare(
+    backups: DataFrame, archived_days: DataFrame, source_days: DataFrame, expected: DataFrame
+) -> DataFrame:
     """Compare each day of each archive with the source's digest.
 
     A day that begins before the archive's start can only be partial, so it must merely not hold too much.
     """
-    source = archive.backups.join(source_days, "topic").select(
+    source = backups.join(source_days, "topic").select(
         *BACKUP_DAY, "first_offset", *named(source_records="records", source_digest="digest")
     )
-    archived = archive_digests(archive, BACKUP_DAY).select(
+    archived = archived_days.select(
         *BACKUP_DAY, *named(archived_records="records", archive_digest="digest")
     )
     status = """CASE
@@ -127,7 +176,7 @@ def content_compare(archive: Archive, source_days: DataFrame, expected: DataFram
 
 
 def hashed_source(log: DataFrame, *columns: str) -> DataFrame:
-    return log.select(*RECORD, *columns, *named(source_ts="timestamp_ms"), record_hash().column().alias("source"))
+    return log.select(*RECORD, *columns, *named(source_ts="timestamp_ms", source=RECORD_HASH))
 
 
 def differing_records(source: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -156,5 +205,6 @@ def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
     claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
     claims = broadcast_if_small(materialize(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION)))
     source = join_ranges(hashed_source(log), "record_offset", claims, *span, PARTITION)
-    archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
+    archived = archive.records(keep=BACKUP_PARTITION)
+    archived = archived.select(*BACKUP_PARTITION, "record_offset", *named(record_hash=RECORD_HASH))
     return differing_records(source, archived, BACKUP_PARTITION)

@@ -26,6 +26,12 @@ def merged(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sets.where("word IS NOT NULL").groupBy(*keys, "word").agg(*named(bits="bit_or(bits)"))
 
 
+def members(sets: DataFrame, name: str) -> DataFrame:
+    """One row per offset in the sets, with the offset as ``name``."""
+    offsets = f"explode(transform(filter(sequence(0, 63), bit -> bit_get(bits, bit) = 1), bit -> {WORD_START} + bit))"
+    return sets.where("bits != 0").select(*sets.drop("word", "bits").columns, *named(**{name: offsets}))
+
+
 def count_from(offset: str, word: str = "word", bits: str = "bits") -> str:
     """How many of one word's offsets lie at or above ``offset``."""
     return f"""CASE

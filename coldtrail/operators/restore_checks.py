@@ -1,9 +1,11 @@
-"""Prove restored topics against the source. A restored record is traced by the source offset in its headers."""
+"""Prove restored topics against the source. A restored record is traced by the source offset in its headers.
+
+Most checks need only a record's :func:`outline`, which a job can store once for all of them.
+"""
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import from_little_endian
-from coldtrail.functions.encoding import record_hash
 from coldtrail.functions.records import (
     CREATE_TIME,
     ORIGINAL_OFFSET,
@@ -18,13 +20,16 @@ from coldtrail.functions.records import (
 from coldtrail.functions.sql import named, total
 from coldtrail.functions.times import day_end, day_in_window, day_start, in_window, overlaps
 from coldtrail.operators.digests import record_digests, with_day
+from coldtrail.operators.folds import without_floods
 from coldtrail.operators.hazards import BOUNDS, hazards
-from coldtrail.operators.object_checks import differing_records, hashed_source
+from coldtrail.operators.object_checks import RECORD_HASH, differing_records, hashed_source
 from coldtrail.operators.offset_sets import offset_set
 from coldtrail.operators.ordered import previous, running, summed
-from coldtrail.operators.restoring import WINDOW
+from coldtrail.operators.restoring import WINDOW, selects
+from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.avro import decode_values
+from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY
 from coldtrail.sources.tables import RESTORED_PARTITION
 from coldtrail.workspace import broadcast_if_small, materialize
 
@@ -37,16 +42,27 @@ _IN_EXACT_DAYS = in_window("day", "exact_from", "exact_to")
 _STAMPS_IN_WINDOW = f"array_size(filter(stamps, stamp -> {in_window('stamp')}))"
 
 
-def record_checks(restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
+def outline(restored: DataFrame) -> DataFrame:
+    """Restored rows without their content: ``source_offset``, null if untraced, ``schema_id`` and header faults."""
+    found = named(
+        source_offset=source_offset(),
+        schema_id=schema_id(),
+        doubled_headers=has_doubled_headers(),
+        ts_header_mismatch=f"NOT {header_equals(ORIGINAL_TIMESTAMP, 'timestamp_ms', 8)}",
+        partition_mismatch=f"{from_little_endian(header(SOURCE_PARTITION), 4)} != partition_no",
+    )
+    return restored.select(*POSITION, "timestamp_ms", "timestamp_type", *found)
+
+
+def record_checks(restore_runs: DataFrame, outlined: DataFrame) -> DataFrame:
     """Per restored partition, how many records break each bookkeeping rule."""
-    faults = {
-        "ts_header_mismatch": f"NOT {header_equals(ORIGINAL_TIMESTAMP, 'timestamp_ms', 8)}",
-        "partition_mismatch": f"{from_little_endian(header(SOURCE_PARTITION), 4)} != partition_no",
-        "outside_window": f"NOT {in_window('timestamp_ms')}",
-    }
-    flags = named(source_offset=source_offset(), doubled_headers=has_doubled_headers(), **faults)
-    with_window = restored.join(broadcast_if_small(restore_runs), "restore_id")
-    records = with_window.select(*POSITION, "timestamp_type", *flags).distinct()
+    faults = ["ts_header_mismatch", "partition_mismatch", "outside_window"]
+    records = (
+        outlined.join(broadcast_if_small(restore_runs.select("restore_id", *WINDOW)), "restore_id")
+        .select("*", *named(outside_window=f"NOT {in_window('timestamp_ms')}"))
+        .select(*POSITION, "timestamp_type", "source_offset", "doubled_headers", *faults)
+        .distinct()
+    )
     counters = named(
         records="count(*)",
         non_create_time=f"count_if(timestamp_type != {CREATE_TIME})",
@@ -59,66 +75,77 @@ def record_checks(restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
     return in_order.groupBy(*RESTORED_PARTITION).agg(*counters)
 
 
-def _hazards_by_restore(restore_runs: DataFrame, archive: Archive) -> DataFrame:
-    """Each restore with the ``stamps`` of its backup's records that lie outside their entry's bounds.
+def _restores_by_day(restore_runs: DataFrame, dated: DataFrame, owner: str, wanted: str) -> DataFrame:
+    """Pair rows that have an ``owner`` and a ``day`` with only those of the owner's restores that want the day."""
+    days = dated.select(owner, "day").distinct().join(restore_runs, owner).where(wanted)
+    return dated.join(days, [owner, "day"])
+
 
-    Only such records can be hidden from a window. They meet the restores by object and day, not one by one.
+def hazard_stamps(restore_runs: DataFrame, archive: Archive, stored: DataFrame | None = None) -> DataFrame:
+    """Per entry of the restores' backups and day, the ``stamps`` of the records outside the entry's bounds.
+
+    Only such records can be hidden from a window. They are decoded unless a verification has ``stored`` them.
     """
-    at_risk = (
-        with_day(hazards(archive, archive.entries.join(restore_runs, "backup_id", "left_semi")))
-        .groupBy("backup_id", "partition_no", "entry_start", *BOUNDS, "day")
-        .agg(*named(stamps="collect_list(timestamp_ms)"))
-    )
-    return materialize(at_risk).join(restore_runs, "backup_id")
+    entries = archive.entries.join(restore_runs, "backup_id", "left_semi")
+    at_risk = with_day(hazards(archive, entries) if stored is None else stored)
+    stamps = at_risk.groupBy(*BACKUP_PARTITION, *named(start_offset="entry_start"), "day")
+    bounds = entries.select(*ENTRY, *BOUNDS, "min_timestamp", "max_timestamp")
+    return materialize(stamps.agg(*named(stamps="collect_list(timestamp_ms)")).join(bounds, ENTRY))
 
 
-def predicted_missing(restore_runs: DataFrame, archive: Archive) -> DataFrame:
+def predicted_missing(
+    restore_runs: DataFrame, archive: Archive, policy: Policy, stored_hazards: DataFrame | None = None
+) -> DataFrame:
     """Per restore, partition and day, the records inside the window whose entry the window does not select."""
     windowed = restore_runs.where("window_start_ms IS NOT NULL OR window_end_ms IS NOT NULL")
-    hidden = _hazards_by_restore(windowed, archive).where(f"NOT {overlaps(*BOUNDS)}")
-    return hidden.groupBy(*RESTORED_DAY).agg(*named(predicted_missing=f"sum({_STAMPS_IN_WINDOW})"))
+    stamps = hazard_stamps(windowed, archive, stored_hazards)
+    hidden = _restores_by_day(windowed, stamps, "backup_id", overlaps(day_start(), day_end()))
+    missing = named(predicted_missing=f"sum({_STAMPS_IN_WINDOW})")
+    return hidden.where(f"NOT {selects(policy)}").groupBy(*RESTORED_DAY).agg(*missing)
 
 
-def pad_recovery(restore_runs: DataFrame, archive: Archive) -> DataFrame:
+def pad_recovery(restore_runs: DataFrame, archive: Archive, policy: Policy) -> DataFrame:
     """Per restore with exact days, their records that those days alone would not select, and what the pad did."""
     exact = restore_runs.where("exact_from IS NOT NULL OR exact_to IS NOT NULL")
-    needs_pad = f"NOT {overlaps(*BOUNDS, day_start('exact_from'), day_end('exact_to'))}"
+    needs_pad = f"NOT {selects(policy, day_start('exact_from'), day_end('exact_to'))}"
     counts = named(
         needing_pad="sum(array_size(stamps))",
-        recovered_by_pad=total(_STAMPS_IN_WINDOW, overlaps(*BOUNDS)),
+        recovered_by_pad=total(_STAMPS_IN_WINDOW, selects(policy)),
         still_missing="needing_pad - recovered_by_pad",
     )
-    hidden = _hazards_by_restore(exact, archive).where(f"{_IN_EXACT_DAYS} AND {needs_pad}")
+    hidden = _restores_by_day(exact, hazard_stamps(exact, archive), "backup_id", _IN_EXACT_DAYS).where(needs_pad)
     return exact.select("restore_id").join(hidden.groupBy("restore_id").agg(*counts), "restore_id", "left").fillna(0)
 
 
-def day_compare(restore_runs: DataFrame, restored: DataFrame, source_days: DataFrame, archive: Archive) -> DataFrame:
-    """Compare each restored day with the source, and tell whether the manifest's bounds explain a shortfall.
+def restored_days(restored: DataFrame, outlined: DataFrame) -> DataFrame:
+    """The digest of each restored day's traced records, in the order in which they were restored."""
+    once = without_floods(restored, RESTORED_PARTITION, "target_offset", outlined)
+    traced = with_day(once.where(TRACED)).select("*", *named(source_offset=source_offset()))
+    return record_digests(traced, RESTORED_DAY, "source_offset", "target_offset")
+
+
+def day_compare(restore_runs: DataFrame, restored: DataFrame, source: DataFrame, missing: DataFrame) -> DataFrame:
+    """Compare :func:`restored_days` with the source's, and tell whether the predicted ``missing`` explain a shortfall.
 
     A day that the window only cuts through is an edge: it may hold fewer records, but never more.
     """
-    traced = with_day(restored.where(TRACED)).select("*", *named(source_offset=source_offset()))
-    found = record_digests(traced, RESTORED_DAY, "source_offset", ["target_offset"]).select(
-        *RESTORED_DAY, *named(restored="records", restored_digest="digest")
-    )
-    source = source_days.select("topic", "partition_no", "day", "digest", *named(source_records="records"))
-    whole = day_in_window("day")
+    whole, source_day = day_in_window("day"), ["topic", "partition_no", "day"]
     status = f"""CASE
         WHEN NOT {whole} THEN if(restored > source_records, 'unexplained', 'edge')
         WHEN digest = restored_digest THEN 'same'
         WHEN source_records - restored = predicted_missing AND predicted_missing > 0 THEN 'explained'
         ELSE 'unexplained' END"""
-    must_match = f"{whole} AND {_IN_EXACT_DAYS}"
     counts = ["source_records", "restored", "predicted_missing"]
+    found = restored.select(*RESTORED_DAY, *named(restored="records", restored_digest="digest"))
     return (
-        restore_runs.select("restore_id", "topic")
-        .join(source, "topic")
+        _restores_by_day(restore_runs, source, "topic", whole)
+        .select(*RESTORED_DAY)
         .join(found, RESTORED_DAY, "full")
-        .join(restore_runs.drop("topic"), "restore_id")
-        .where(f"restored IS NOT NULL OR {whole}")
-        .join(predicted_missing(restore_runs, archive), RESTORED_DAY, "left")
+        .join(missing, RESTORED_DAY, "left")
+        .join(restore_runs, "restore_id")
+        .join(source.select(*source_day, "digest", *named(source_records="records")), source_day, "left")
         .fillna(0, counts)
-        .select(*RESTORED_DAY, *counts, *named(status=status, must_match=must_match))
+        .select(*RESTORED_DAY, *counts, *named(status=status, must_match=f"{whole} AND {_IN_EXACT_DAYS}"))
     )
 
 
@@ -136,24 +163,24 @@ def record_diff(restore_runs: DataFrame, restored: DataFrame, log: DataFrame) ->
         restored.where(TRACED)
         .join(broadcast_if_small(restore_runs), "restore_id", "left_semi")
         .select("*", *named(record_offset=source_offset()))
-        .select(*POSITION, "record_offset", record_hash().column().alias("record_hash"))
+        .select(*POSITION, "record_offset", *named(record_hash=RECORD_HASH))
         .distinct()
     )
     return differing_records(source, copies, RESTORED_PARTITION)
 
 
-def even_sample(restored: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+def even_sample(restored: DataFrame, outlined: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     """Up to ``size`` evenly spaced traced records with a schema id from each restored partition.
 
     Positions are chosen without reading values. The stride leaves fewer than twice ``size`` of them per
     partition, and only those are fetched and ranked.
     """
     strides = materialize(
-        offset_set(restored, RESTORED_PARTITION, "target_offset")
+        offset_set(outlined, RESTORED_PARTITION, "target_offset")
         .groupBy(*RESTORED_PARTITION)
         .agg(*named(stride=f"greatest(1, sum(bit_count(bits)) div {size})"))
     )
-    traced = restored.where(TRACED).select(*POSITION).distinct()
+    traced = outlined.where("source_offset IS NOT NULL").select(*POSITION).distinct()
     numbered = running(traced, RESTORED_PARTITION, "target_offset", number=summed("1"))
     spaced = numbered.join(broadcast_if_small(strides), RESTORED_PARTITION)
     chosen = spaced.where("number % stride = 0").select(*POSITION)
@@ -168,19 +195,17 @@ def even_sample(restored: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
     )
 
 
-def sample_decode(restored: DataFrame, target_schemas: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_decode(sample: DataFrame, target_schemas: DataFrame) -> DataFrame:
     """Decode a sample with the restore registry; a wrong schema shows as an error or a wrong event time."""
-    decoded = decode_values(even_sample(restored, size), target_schemas, "eventTime BIGINT")
+    decoded = decode_values(sample, target_schemas, "eventTime BIGINT")
     outcome = "coalesce(decode_error, if(eventTime <=> timestamp_ms, 'ok', 'time_mismatch'))"
     return decoded.select(*POSITION, "schema_id", *named(outcome=outcome, event_time_ms="eventTime"))
 
 
-def schema_resolution(restored: DataFrame, agreement: DataFrame) -> DataFrame:
+def schema_resolution(outlined: DataFrame, agreement: DataFrame) -> DataFrame:
     """Whether each schema id in a restore's traced records means the same in both registries."""
     return (
-        restored.where(TRACED)
-        .select(*POSITION, *named(schema_id=schema_id()))
-        .where("schema_id IS NOT NULL")
+        outlined.where("source_offset IS NOT NULL AND schema_id IS NOT NULL")
         .transform(offset_set, [*RESTORED_PARTITION, "schema_id"], "target_offset")
         .groupBy("restore_id", "schema_id")
         .agg(*named(records="sum(bit_count(bits))"))

@@ -1,60 +1,79 @@
 """Bring archived records back as new topics, each source record once and in source order.
 
-A restore reads its objects twice. The first pass keeps only which offsets come back; from that, every chunk
-of a partition knows its first new offset. The second pass can then number the records chunk by chunk, with
-a single shuffle and no task that sees a whole partition.
+Objects are decoded once. A narrow look at the frames tells which offsets come back; from that, every chunk of a
+partition knows its first new offset. The records can then be numbered chunk by chunk, with a single shuffle and
+no task that sees a whole partition.
 """
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.records import CREATE_TIME, record_size
+from coldtrail.functions.records import CREATE_TIME
 from coldtrail.functions.sql import named, quoted, total
-from coldtrail.functions.times import in_window, overlaps
+from coldtrail.functions.times import in_window, overlaps, utc_day
 from coldtrail.operators.offset_sets import WORD_START, count_below, offset_set
 from coldtrail.operators.ordered import chunk_of
 from coldtrail.policy import Policy, TimeWindow
-from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
+from coldtrail.sources.archive import ARCHIVE_ORDER, RECORD_COLUMNS, Archive
 from coldtrail.sources.manifests import snapshot_offsets
 
 TARGET_PARTITION = ["target_topic", "partition_no"]
 TARGET_ENTRY = [*TARGET_PARTITION, "start_offset"]
 WINDOW = ["window_start_ms", "window_end_ms"]
+EXACT_DAYS = ["exact_from", "exact_to"]
+REQUEST = ["backup_id", "topic", "target_topic", *WINDOW, *EXACT_DAYS]
 
 #: A restored topic must never age its old records out again.
 KEEP_FOREVER = "map('retention.ms', '-1', 'retention.bytes', '-1')"
 
-#: Whether a window picks an entry: by its true bounds where the manifest has them.
-SELECTED = overlaps("coalesce(min_timestamp, start_timestamp)", "coalesce(max_timestamp, end_timestamp)")
-
 # Bytes that the Kafka protocol needs at most around one record, and around one batch.
 RECORD_OVERHEAD, BATCH_OVERHEAD = 80, 61
 
 
-def requests_for(backups: DataFrame, suffix: str, window: TimeWindow) -> DataFrame:
-    """One request per backup to restore a window into the topic's name plus ``suffix``."""
-    target = named(target_topic=f"topic || {quoted(suffix)}", **dict(zip(WINDOW, window.bounds)))
-    return backups.select("backup_id", "topic", *target)
+def selects(policy: Policy, *window: str) -> str:
+    """Whether a window picks an entry. Restores and the checks that explain their losses share this one rule."""
+    if policy.ignore_true_bounds:
+        return overlaps("start_timestamp", "end_timestamp", *window)
+    return overlaps("coalesce(min_timestamp, start_timestamp)", "coalesce(max_timestamp, end_timestamp)", *window)
+
+
+def requests_for(backups: DataFrame, suffix: str, window: TimeWindow, exact: TimeWindow = TimeWindow()) -> DataFrame:
+    """One request per backup to restore a window into the topic's name plus ``suffix``.
+
+    Of the window's whole days, those in ``exact`` must match the source.
+    """
+    bounds = dict(zip([*WINDOW, *EXACT_DAYS], [*window.bounds, *map(utc_day, exact.bounds)]))
+    return backups.select("backup_id", "topic", *named(target_topic=f"topic || {quoted(suffix)}", **bounds))
+
+
+def audit_requests(backups: DataFrame, policy: Policy) -> DataFrame:
+    return requests_for(backups, "-audit", policy.audit_window, policy.audit_days)
 
 
-def requested_entries(archive: Archive, requests: DataFrame) -> DataFrame:
+def requested_entries(archive: Archive, requests: DataFrame, policy: Policy) -> DataFrame:
     """The entries of each request's backup, ``selected`` or not."""
     entries = archive.entries.join(requests.select("backup_id", "target_topic", *WINDOW), "backup_id")
-    return entries.select("*", *named(selected=SELECTED))
+    return entries.select("*", *named(selected=selects(policy)))
+
 
+def window_frames(archive: Archive, selected: DataFrame) -> DataFrame:
+    """The frames that are ``inside`` the window, and at least one row with the ``status`` of each object found."""
+    frames = archive.records(["status", *RECORD_COLUMNS], [*TARGET_ENTRY, *WINDOW], selected, keep_frameless=True)
+    marked = frames.select("*", *named(inside=f"frame_no IS NOT NULL AND {in_window('timestamp_ms')}"))
+    return marked.where("inside OR coalesce(frame_no, 1) = 1").drop(*WINDOW)
 
-def index_objects(archive: Archive, selected: DataFrame) -> DataFrame:
-    """Per object found, its ``status`` and the set of its offsets inside the window."""
-    columns = ["status", "record_offset", "timestamp_ms"]
-    frames = archive.records(columns, [*TARGET_ENTRY, *WINDOW], selected, keep_frameless=True)
-    return offset_set(frames, [*TARGET_ENTRY, "status"], f"if({in_window('timestamp_ms')}, record_offset, NULL)")
 
+def index_frames(frames: DataFrame) -> DataFrame:
+    """Per object found and ``day``, its ``status`` and the set of its offsets inside the window."""
+    dated = frames.select("*", *named(day=f"if(inside, {utc_day()}, NULL)"))
+    return offset_set(dated, [*TARGET_ENTRY, "status", "day"], "if(inside, record_offset, NULL)")
 
-def renumbered_records(archive: Archive, selected: DataFrame, offsets: DataFrame) -> DataFrame:
+
+def renumbered_records(frames: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records inside the window with new offsets from 0; ``offsets`` is the set of their old ones.
 
     Of records that share a source offset, the first in archive order is taken.
     """
-    spark, in_chunk = selected.sparkSession, [*TARGET_PARTITION, "_chunk"]
+    spark, in_chunk = frames.sparkSession, [*TARGET_PARTITION, "_chunk"]
     chunk_starts = (
         offsets.groupBy(*TARGET_PARTITION, *named(_chunk=chunk_of(spark, WORD_START)))
         .agg(*named(size="sum(bit_count(bits))"))
@@ -64,8 +83,7 @@ def renumbered_records(archive: Archive, selected: DataFrame, offsets: DataFrame
     )
     in_order = f"OVER (PARTITION BY {', '.join(in_chunk)} ORDER BY record_offset, {', '.join(ARCHIVE_ORDER)})"
     return (
-        archive.records(keep=[*TARGET_ENTRY, *WINDOW], entries=selected)
-        .where(in_window("timestamp_ms"))
+        frames.where("inside")
         .select("*", *named(_chunk=chunk_of(spark, "record_offset")))
         .select("*", *named(repeated=f"record_offset <=> lag(record_offset) {in_order}"))
         .where("NOT repeated")
@@ -90,7 +108,7 @@ def target_settings(archive: Archive, requests: DataFrame) -> DataFrame:
         coalesce(listing.configurations, map()), {KEEP_FOREVER}, (name, captured, forced) -> nvl(forced, captured))"""
     partition_count = "greatest(listing.original_partition_count, array_max(listing.partitions.partition_id) + 1)"
     described = archive.listings.select("backup_id", *named(partition_count=partition_count, settings=settings))
-    return requests.join(described, "backup_id")
+    return requests.select(*REQUEST).join(described, "backup_id")
 
 
 def carried_offsets(backups: DataFrame, requests: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -104,6 +122,15 @@ def carried_offsets(backups: DataFrame, requests: DataFrame, offsets: DataFrame)
     return count_below(snapshots, "snapshot_offset", offsets, TARGET_PARTITION, "target_offset")
 
 
+def with_batch_fit(largest: DataFrame, policy: Policy) -> DataFrame:
+    """Add the size of a write batch of records of ``max_record_bytes``, and whether it fits one message."""
+    batch = named(
+        batch_bytes=f"{policy.batch_records} * (max_record_bytes + {RECORD_OVERHEAD}) + {BATCH_OVERHEAD}",
+        batch_fits=f"batch_bytes <= {policy.max_message_bytes}",
+    )
+    return largest.fillna(0, ["max_record_bytes"]).select("*", *batch)
+
+
 def size_restore(archive: Archive, entries: DataFrame, policy: Policy) -> DataFrame:
     """Per backup, what a restore has to fetch, and whether a batch of its largest records fits one message."""
     fetched = entries.groupBy("backup_id").agg(
@@ -114,10 +141,6 @@ def size_restore(archive: Archive, entries: DataFrame, policy: Policy) -> DataFr
             selected_records=total("record_count", "selected"),
         )
     )
-    records = archive.records(["record_key", "record_value", "headers"], ["backup_id"])
-    largest = records.groupBy("backup_id").agg(*named(max_record_bytes=f"max({record_size()})"))
-    batch = named(
-        batch_bytes=f"{policy.batch_records} * (max_record_bytes + {RECORD_OVERHEAD}) + {BATCH_OVERHEAD}",
-        batch_fits=f"batch_bytes <= {policy.max_message_bytes}",
-    )
-    return fetched.join(largest, "backup_id", "left").fillna(0).select("*", *batch)
+    sizes = archive.records(["record_bytes"], ["backup_id"])
+    largest = sizes.groupBy("backup_id").agg(*named(max_record_bytes="max(record_bytes)"))
+    return with_batch_fit(fetched.join(largest, "backup_id", "left"), policy)

@@ -32,7 +32,7 @@ def segment_expiry(stats: DataFrame, marks: DataFrame) -> DataFrame:
     return running(segments, PARTITION, "base_offset", inclusive=True, expires_ts=greatest("own_expires_ts"))
 
 
-def segment_fate(expiry: DataFrame, policy: Policy) -> DataFrame:
+def segment_fate(expiry: DataFrame, policy: Policy, *columns: str) -> DataFrame:
     """Whether each segment is deleted, kept, or blocked by an older one, and if it is too close to call."""
     cut, margin = policy.cut_ms, policy.margin_ms
     ambiguous = f"coalesce(max_ts BETWEEN {cut - margin} AND {cut + margin}, false)"
@@ -42,7 +42,7 @@ def segment_fate(expiry: DataFrame, policy: Policy) -> DataFrame:
         ambiguous=ambiguous,
         wait_ms=f"if({ambiguous}, max_ts + {margin} - {cut}, NULL)",
     )
-    return expiry.select(*SEGMENT, "log_bytes", "max_ts", *outcome)
+    return expiry.select(*SEGMENT, "log_bytes", "max_ts", *outcome, *columns)
 
 
 def _outcome(cut: str | int) -> dict[str, str]:
@@ -77,12 +77,36 @@ def topic_totals(predicted: DataFrame) -> DataFrame:
 
 
 def prediction_changes(earlier_fate: DataFrame, fate: DataFrame) -> DataFrame:
-    """The segments that only one of two predictions deletes."""
+    """The segments that only one of two predictions deletes, with their ``log_bytes`` in that one."""
     before, now = (
-        rows.where("fate = 'deleted'").select(*SEGMENT, *named(**{flag: "true"}))
-        for rows, flag in ((earlier_fate, "deleted_before"), (fate, "deleted_now"))
+        rows.where("fate = 'deleted'").select(*SEGMENT, *named(**{size: "log_bytes"}))
+        for rows, size in ((earlier_fate, "before"), (fate, "now"))
+    )
+    change = named(deleted_before="before IS NOT NULL", deleted_now="now IS NOT NULL", log_bytes="nvl(before, now)")
+    return before.join(now, SEGMENT, "full").select(*SEGMENT, *change).where("deleted_before != deleted_now")
+
+
+def sizes_around_cut(reported: DataFrame) -> DataFrame:
+    """Per run and partition, the bytes that brokers reported before and after the cut; null where none did."""
+    stages = {"bytes_before": "gate", "bytes_after": "after"}
+    sizes = {name: f"sum(size) FILTER (WHERE stage = '{stage}')" for name, stage in stages.items()}
+    around = reported.where(f"stage IN ({listed(stages.values())})")
+    return around.groupBy("run_id", "topic", "partition").agg(*named(**sizes))
+
+
+def reclaim(sizes: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Compare each topic's total of :func:`sizes_around_cut` with the bytes that were predicted to go."""
+    status = """CASE WHEN reclaimed_bytes IS NULL THEN 'unreported' WHEN predicted_bytes IS NULL THEN 'unpredicted'
+                     WHEN reclaimed_bytes = predicted_bytes THEN 'match'
+                     WHEN reclaimed_bytes > predicted_bytes THEN 'more' ELSE 'less' END"""
+    return (
+        sizes.groupBy("run_id", "topic")
+        .agg(*named(bytes_before="sum(bytes_before)", bytes_after="sum(bytes_after)"))
+        .join(topic_totals(predicted), "topic", "left")
+        .select("*", *named(reclaimed_bytes="bytes_before - bytes_after", predicted_bytes="deleted_bytes"))
+        .select("run_id", "topic", "bytes_before", "bytes_after", "reclaimed_bytes", "predicted_bytes")
+        .select("*", *named(status=status, passed="status = 'match'"))
     )
-    return before.join(now, SEGMENT, "full").fillna(False).where("deleted_before != deleted_now")
 
 
 def staged_plan(

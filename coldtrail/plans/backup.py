@@ -9,7 +9,7 @@ from coldtrail.operators.consumers import positions
 from coldtrail.operators.digests import archive_digests, compare_digests, day_digests, with_day
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import start_offsets, watermarks, within_watermarks
-from coldtrail.plans.outputs import record_gates
+from coldtrail.plans.outputs import record_anchors, record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -42,7 +42,7 @@ def write_backup(tables: Tables, folder: Folder, policy: Policy, marks: DataFram
     )
     entries = marks.join(objects, PARTITION, "left").select("*", *named(uploaded_at=f"{policy.now_ms}L"))
     anchors = archiving.write_manifests(archiving.captured_topics(catalog), entries, folder, policy.now_ms)
-    return Archive.in_folder(folder, folder.write("anchors", anchors))
+    return Archive.in_folder(folder, record_anchors(folder, anchors))
 
 
 def open_backup(folder: Folder, topics: DataFrame | None = None) -> Archive:

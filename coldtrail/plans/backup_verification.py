@@ -14,10 +14,10 @@ from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.manifests import ENTRY, snapshot_offsets
+from coldtrail.sources.manifests import is_anchored, snapshot_offsets
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import materialize, together
+from coldtrail.workspace import materialize, together, write_tables
 
 BACKUP_GATES = (
     "topic_listed",
@@ -102,20 +102,8 @@ def checksum_evidence(measured: DataFrame, subject: str = "backup_id") -> DataFr
     return observe(measured, subject, sentence("%s: %s", "object_key", status), objects_match=f"{status} = 'ok'")
 
 
-def _object_evidence(archive: Archive, version: Folder) -> list[DataFrame]:
-    """Hash, decode and check every object in one pass, and store the time-window hazards met on the way."""
-    hazard = f"struct({', '.join(hazards.HAZARD_COLUMNS)})"
-    inspected = materialize(
-        object_checks.inspect_objects(
-            archive,
-            ["actual_bytes", "actual_sha256"],
-            first_offset="min_by(record_offset, frame_no)",
-            last_offset="max_by(record_offset, frame_no)",
-            hazards=f"collect_list({hazard}) FILTER (WHERE {hazards.OUTSIDE_BOUNDS})",
-        )
-    )
-    at_risk = inspected.selectExpr(*ENTRY, *hazards.BOUNDS, "inline(hazards)")
-    version.write("time_window_hazards", hazards.label_hazards(at_risk))
+def object_evidence(inspected: DataFrame) -> list[DataFrame]:
+    """Evidence for the gates on hashes, framing and bookkeeping headers, from examined objects."""
     before = "lag(last_offset) OVER (PARTITION BY backup_id, partition_no ORDER BY start_offset)"
     return [
         checksum_evidence(inspected),
@@ -143,10 +131,9 @@ def _object_evidence(archive: Archive, version: Folder) -> list[DataFrame]:
     ]
 
 
-def _content_evidence(archive: Archive, days: DataFrame, expected: DataFrame, version: Folder) -> DataFrame:
-    compared = object_checks.content_compare(archive, days, expected)
+def _content_evidence(differing_days: DataFrame) -> DataFrame:
     return _observe(
-        version.write("differing_days", compared.where("status NOT IN ('same', 'partial')")),
+        differing_days,
         "partition %s, %s: %s, with %s records in the source and %s archived",
         "partition_no",
         "day",
@@ -157,6 +144,16 @@ def _content_evidence(archive: Archive, days: DataFrame, expected: DataFrame, ve
     )
 
 
+def _record_anchors(backups: DataFrame, version: Folder) -> None:
+    """Store each manifest's hash, and gate it against the one that was noted before, if any was."""
+    anchors = named(anchor_sha256="sha2(manifest, 256)", manifest_bytes="bigint(octet_length(manifest))")
+    version.write("anchors", backups.select("backup_id", *anchors))
+    noted = backups.where("anchor_sha256 IS NOT NULL")
+    evidence = _observe(noted, "the manifest no longer hashes to %s", "anchor_sha256", anchor_intact=is_anchored())
+    decided = verdicts(backups.select("backup_id"), "backup_id", ["anchor_intact"], [evidence])
+    record_gates(version / "anchor", decided, "backup_id", "verify_backup")
+
+
 def verify_backups(
     archive: Archive,
     tables: Tables,
@@ -167,17 +164,15 @@ def verify_backups(
 ) -> DataFrame:
     """Decide :data:`BACKUP_GATES` for every backup. Damage fails gates; it never stops the job.
 
-    ``checksums_only`` decodes nothing and leaves out the gates that need it. With a stored ``baseline`` the
-    log is not read again.
+    Each object is read once. ``checksums_only`` decodes nothing and leaves out the gates that need it. With a stored
+    ``baseline`` the log is not read again. The gate on the manifest's anchor is stored beside the others.
     """
     archive = archive.parsed()
     marks = watermarks(tables.partition_marks)
     expected = manifest_checks.expected_offsets(archive.backups, marks)
-    anchors = named(anchor_sha256="sha2(manifest, 256)", manifest_bytes="bigint(octet_length(manifest))")
     gates = [gate for gate in BACKUP_GATES if not (checksums_only and gate in DECODING_GATES)]
 
     def from_documents() -> list[DataFrame]:
-        version.write("anchors", archive.backups.select("backup_id", *anchors))
         observed = _manifest_evidence(archive, marks, expected)
         observed += _snapshot_evidence(archive.backups, tables.group_commits, policy)
         return [materialize(reduce(DataFrame.unionByName, observed))]
@@ -185,15 +180,33 @@ def verify_backups(
     def from_objects() -> list[DataFrame]:
         if checksums_only:
             return [checksum_evidence(archive.store.fingerprint(archive.entries))]
-        return _object_evidence(archive, version)
-
-    def from_content() -> list[DataFrame]:
-        if checksums_only:
-            return []
-        days = source_days(tables, archive.backups, baseline)
-        return [_content_evidence(archive, days, expected, version)]
+        found, source = together(
+            tables.spark,
+            lambda: object_checks.examine(archive),
+            lambda: source_days(tables, archive.backups, baseline),
+        )
+        compared = object_checks.content_compare(archive.backups, found.days, source, expected)
+        stored = write_tables(
+            version,
+            time_window_hazards=hazards.label_hazards(found.outside_bounds),
+            differing_days=compared.where("status NOT IN ('same', 'partial')"),
+            objects=found.objects,
+        )
+        return [*object_evidence(stored["objects"]), _content_evidence(stored["differing_days"])]
 
     with Versions(out).publish() as version:
-        evidence = sum(together(tables.spark, from_documents, from_objects, from_content), [])
-        decided = verdicts(archive.backups.select("backup_id"), "backup_id", gates, evidence, need_evidence=["covers"])
+        *evidence, _ = together(
+            tables.spark, from_documents, from_objects, lambda: _record_anchors(archive.backups, version)
+        )
+        decided = verdicts(archive.backups.select("backup_id"), "backup_id", gates, sum(evidence, []), ["covers"])
         return record_gates(version, decided, "backup_id", "verify_backup")
+
+
+def stored_verdicts(verification: Folder, backups: DataFrame) -> DataFrame:
+    """What a full :func:`verify_backups` stored about these very manifests. A changed manifest has no verdict."""
+    stored = Versions(verification)
+    gates = stored.read("gates")
+    if not set(DECODING_GATES) <= set(gates.columns):
+        raise ValueError(f"the verification in {verification.uri} only compared checksums")
+    now = backups.select("backup_id", *named(anchor_sha256="sha2(manifest, 256)"))
+    return gates.join(stored.read("anchors").join(now, now.columns), "backup_id", "left_semi")

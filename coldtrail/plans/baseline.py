@@ -17,7 +17,7 @@ from coldtrail.policy import Policy
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import PARTITION, RECORD, Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import materialize_all, together, write_tables
+from coldtrail.workspace import materialize, materialize_all, together, write_tables
 
 BASELINE_GATES = (
     "stable_watermarks",
@@ -49,8 +49,8 @@ def open_baseline(spark: SparkSession, path: str | None) -> Baseline | None:
 
 
 def source_days(tables: Tables, topics: DataFrame, baseline: Baseline | None) -> DataFrame:
-    """The digests to compare copies of ``topics`` with. Once retention is lowered, only a baseline has them."""
-    return baseline.days if baseline else day_digests(log_profile.of_topics(tables.log_records, topics))
+    """The stored digests to compare copies of ``topics`` with. Once retention is lowered, only a baseline has them."""
+    return baseline.days if baseline else materialize(day_digests(log_profile.of_topics(tables.log_records, topics)))
 
 
 def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> DataFrame:

@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import byte_size, sentence, thousands
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import consumers, retention
 from coldtrail.operators.evidence import validation_reports
 from coldtrail.operators.gates import gate_results
 from coldtrail.operators.log_profile import watermarks
-from coldtrail.plans.backup_verification import verify_backups
 from coldtrail.plans.reports import Section, write_documents
-from coldtrail.plans.retention_change import baseline_expiry, groups_behind_cut
+from coldtrail.plans.retention_change import prune_gate
 from coldtrail.plans.schema_transfer import write_exports
 from coldtrail.policy import Policy
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import Archive, Copies
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.manifests import is_anchored
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import together, write_tables
 
-# What has to hold before a change can be approved, by the words that name it when it does not.
+# The words that name each of the prune gate's flags when it fails.
+GATE_FAILURES = {
+    "backup_verified": "backup not verified",
+    "anchor_intact": "manifest anchor missing or changed",
+    "sealed_verified": "sealed objects missing, damaged or not locked",
+    "backup_covers": "sealed backup does not cover the topic",
+    "topic_unchanged": "topic changed since the baseline",
+    "unambiguous": "segments too close to the cut",
+    "newest_survives": "no record would survive",
+    "none_emptied": "partitions would be emptied",
+    "consumers_acked": "consumer groups not acknowledged",
+}
+# What else has to hold before a change can be approved, by the words that name it when it does not.
 REQUIREMENTS = {
     "validation report missing or not clean": "validated",
-    "backup not verified": "verified",
-    "manifest anchor missing or changed": "anchor_intact",
     "schemas not exported": "schema_export_sha256 IS NOT NULL",
-    "consumer groups not acknowledged": "unacknowledged_groups = 0",
     "records not in the sealed backup": "unprotected_records = 0",
-    "partitions would be emptied": "emptied_partitions = 0",
 }
 
 
@@ -43,38 +49,36 @@ def staged_plan(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
-def _consumer_inventory(tables: Tables, policy: Policy) -> DataFrame:
-    """Per topic and group, its partitions, those behind the cut, and whether that was acknowledged."""
-    behind = groups_behind_cut(tables, retention.prediction(baseline_expiry(tables), policy))
-    groups = consumers.positions(tables.group_commits).join(behind, ["group_id", "topic", "partition_no"], "left")
-    return groups.groupBy("topic", "group_id").agg(
-        *named(partitions="count(*)", behind="count(acknowledged)", acknowledged="bool_and(acknowledged)")
-    )
-
-
 def _paperwork(tables: Tables) -> DataFrame:
     """Per main backup, its anchor and what the backup tool's own validation said."""
     main = tables.backup_sets.where("backup_id = topic")
     reports = main.join(validation_reports(tables.evidence_files), ["run_id", "backup_id"], "left")
-    intact = f"{is_anchored()} AND {is_anchored('sealed_manifest')}"
-    return reports.select("topic", "result_line", *named(validated="passed", anchor_intact=intact), "anchor_sha256")
+    return reports.select("topic", "result_line", *named(validated="passed"), "anchor_sha256")
+
+
+def _gate_attachments(tables: Tables, out: Folder, policy: Policy, verification: Folder | None) -> dict[str, DataFrame]:
+    """The prune gate's verdicts, with the verification and the consumer inventory that they rest on."""
+    gates = prune_gate(tables, Copies.of(tables), out, policy, verification=verification)
+    verified = Versions(verification or Versions(out).latest() / "verification").read("gates")
+    groups = Versions(out).read("consumers").groupBy("topic", "group_id")
+    tallies = named(partitions="count(*)", behind="count(acknowledged)", acknowledged="bool_and(acknowledged)")
+    verified = verified.withColumnRenamed("backup_id", "topic")
+    return {"gates": gates, "verification": verified, "consumers": groups.agg(*tallies)}
 
 
-def _attachments(tables: Tables, version: Folder, policy: Policy) -> dict[str, DataFrame]:
+def _attachments(tables: Tables, version: Folder, policy: Policy, verification: Folder | None) -> dict[str, DataFrame]:
     def export_receipts() -> DataFrame:
         write_exports(tables, tables.topic_catalog, version / "schema_export")
         return (version / "schema_export").read("receipts")
 
-    verified, exports, groups, stages, stored = together(
+    gated, exports, stages, stored = together(
         tables.spark,
-        lambda: verify_backups(Archive.working(tables).main(), tables, version / "verification", policy),
+        lambda: _gate_attachments(tables, version / "prune_gate", policy, verification),
         export_receipts,
-        lambda: version.write("consumers", _consumer_inventory(tables, policy)),
         lambda: version.write("stages", staged_plan(tables, policy)),
         lambda: write_tables(version, watermarks=watermarks(tables.partition_marks), paperwork=_paperwork(tables)),
     )
-    verified = verified.withColumnRenamed("backup_id", "topic")
-    return stored | {"verification": verified, "exports": exports, "consumers": groups, "stages": stages}
+    return stored | gated | {"exports": exports, "stages": stages}
 
 
 def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy) -> DataFrame:
@@ -84,7 +88,9 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
             *named(partitions="count(*)", offsets="sum(high_offset - low_offset)")
         ),
         attached["paperwork"].drop("result_line"),
-        attached["verification"].select("topic", *named(verified="passed")),
+        attached["gates"].select(
+            "topic", "anchor_intact", *named(verified="backup_verified", gate_passed="passed"), "details"
+        ),
         attached["exports"].select("topic", *named(schema_export_sha256="sha256")),
         attached["consumers"]
         .groupBy("topic")
@@ -93,7 +99,8 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
     ]
     for part in parts:
         topics = topics.join(part, "topic", "left")
-    unmet = ", ".join(f"if({holds}, NULL, '{words}')" for words, holds in REQUIREMENTS.items())
+    unmet = [f"{quoted(words)} || ' (' || details[{quoted(gate)}] || ')'" for gate, words in GATE_FAILURES.items()]
+    unmet += [f"if({holds}, NULL, {quoted(words)})" for words, holds in REQUIREMENTS.items()]
     headline = sentence(
         f"{policy.retention_days} days of retention free %s of %s (%s of %s records) "
         "and overtake %s of %s consumer groups",
@@ -104,12 +111,15 @@ def _summary(topics: DataFrame, attached: dict[str, DataFrame], policy: Policy)
         "groups_behind",
         "consumer_groups",
     )
-    conclusion = named(headline=headline, open_points=f"concat_ws('; ', {unmet})", ready="open_points = ''")
-    return topics.fillna(0).fillna(False).select("*", *conclusion)
+    open_points = f"concat_ws('; ', {', '.join(unmet)})"
+    conclusion = named(headline=headline, open_points=open_points, ready="gate_passed AND open_points = ''")
+    return topics.fillna(0).fillna(False).select("*", *conclusion).drop("details")
 
 
 def _sections(attached: dict[str, DataFrame]) -> dict[str, Section]:
+    gate_item = sentence("`%s`: %s - %s", "gate", "if(passed, 'PASS', 'FAIL')", "detail")
     return {
+        "Prune gate": Section(gate_results(attached["gates"], "topic"), "gate", gate_item),
         "Watermarks": Section(
             attached["watermarks"],
             "format_string('%010d', partition_no)",
@@ -118,15 +128,9 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, Section]:
         "Validation and anchor": Section(
             attached["paperwork"],
             "''",
-            sentence(
-                "%s (clean: %s); anchor `%s` (intact: %s)", "result_line", "validated", "anchor_sha256", "anchor_intact"
-            ),
-        ),
-        "Independent verification": Section(
-            gate_results(attached["verification"], "topic"),
-            "gate",
-            sentence("`%s`: %s - %s", "gate", "if(passed, 'PASS', 'FAIL')", "detail"),
+            sentence("%s (clean: %s); anchor `%s`", "result_line", "validated", "anchor_sha256"),
         ),
+        "Independent verification": Section(gate_results(attached["verification"], "topic"), "gate", gate_item),
         "Schema export": Section(attached["exports"], "''", sentence("%s, SHA-256 `%s`", "file_path", "sha256")),
         "Consumer groups": Section(
             attached["consumers"],
@@ -154,10 +158,15 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, Section]:
     }
 
 
-def assemble_change_records(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
-    """Write one document per topic with its attachments as tables, and return one summary row per topic."""
+def assemble_change_records(
+    tables: Tables, out: Folder, policy: Policy, verification: Folder | None = None
+) -> DataFrame:
+    """Write one document per topic with its attachments as tables, and return one summary row per topic.
+
+    A topic is ``ready`` only if it passes the prune gate and all :data:`REQUIREMENTS`.
+    """
     with Versions(out).publish() as version:
-        attached = _attachments(tables, version, policy)
+        attached = _attachments(tables, version, policy, verification)
         summary = version.write("summary", _summary(tables.topic_catalog.select("topic"), attached, policy))
         title = sentence(
             "# Change record for %s\n\n%s.\n\nOpen points: %s.", "topic", "headline", "if(ready, 'none', open_points)"

@@ -1,5 +1,9 @@
 """Outputs that many jobs share: gate results, and archives as folders of files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named
@@ -7,16 +11,36 @@ from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.manifests import MANIFEST_FILE, SNAPSHOT_FILE, backup_file
+from coldtrail.sources.manifests import ANCHOR_FILE, MANIFEST_FILE, SNAPSHOT_FILE, backup_file
+
+_recorded: ContextVar[list[DataFrame]] = ContextVar("recorded_gates")
 
 
 def record_gates(folder: Folder, decided: DataFrame, subject: str, phase: str) -> DataFrame:
     """Store verdicts as the table ``gates`` and as ``GATE`` lines, and return the stored table."""
     stored = folder.write("gates", decided)
-    gate_lines(gate_results(stored, subject), subject, phase).write.text((folder / "gate_lines").uri)
+    gate_lines(gate_results(stored, subject), subject, phase).select("line").write.text((folder / "gate_lines").uri)
+    _recorded.get([]).append(stored)
     return stored
 
 
+@contextmanager
+def recorded_gates() -> Iterator[list[DataFrame]]:
+    """The tables that :func:`record_gates` stores inside the block, also those that a job's result does not show."""
+    tables: list[DataFrame] = []
+    token = _recorded.set(tables)
+    try:
+        yield tables
+    finally:
+        _recorded.reset(token)
+
+
+def record_anchors(folder: Folder, anchors: DataFrame) -> DataFrame:
+    """Note each backup's ``anchor_sha256`` beside its manifest, and all of them as the table ``anchors``."""
+    files = anchors.select("*", *named(file_key=backup_file(ANCHOR_FILE), content="binary(anchor_sha256)"))
+    return folder.write("anchors", folder.store_absent(files, "file_key").select(*anchors.columns))
+
+
 def backup_texts(backups: DataFrame, column: str, name: str) -> DataFrame:
     """A text column of the backups as ``object_key`` and ``content`` of each one's file with this name."""
     present = backups.where(f"{column} IS NOT NULL")

@@ -16,24 +16,27 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import listed, named, quoted
 from coldtrail.functions.times import day_in_window, in_window
-from coldtrail.operators import restoring
-from coldtrail.operators.digests import archive_digests, compare_digests, record_digests, with_day
+from coldtrail.operators import restore_checks, restoring
+from coldtrail.operators.digests import compare_digests, record_digests, with_day
 from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results, observe, verdicts
 from coldtrail.operators.log_profile import of_topics
+from coldtrail.operators.object_checks import examine
 from coldtrail.plans.backup import open_backup, write_backup
-from coldtrail.plans.backup_verification import checksum_evidence
+from coldtrail.plans.backup_verification import object_evidence
 from coldtrail.plans.baseline import Baseline, write_baseline
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import write_restore
+from coldtrail.plans.restore_verification import as_restored_records, record_evidence
 from coldtrail.plans.retention_change import TOPIC_GATES, topic_evidence
 from coldtrail.plans.schema_transfer import write_exports
 from coldtrail.plans.sealing import seal
 from coldtrail.policy import Policy
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import SEALED_FOLDER, Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.manifests import is_anchored
 from coldtrail.sources.tables import PARTITION, Tables
+from coldtrail.sources.trees import EVIDENCE_FOLDER
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import together
 
@@ -44,10 +47,10 @@ TIMINGS_FILE = "timings.tsv"
 class Run:
     """One run of the procedure: its inputs, and its folder with what the finished phases left there."""
 
-    def __init__(self, tables: Tables, folder: Folder, policy: Policy):
+    def __init__(self, tables: Tables, folder: Folder, policy: Policy, run_id: int):
         self.tables, self.folder, self.policy = tables, folder, policy
-        self.evidence = folder / "evidence"
-        self.sealed = folder / "sealed"
+        self.evidence = folder / EVIDENCE_FOLDER / str(run_id)
+        self.sealed = folder / SEALED_FOLDER
 
     def finished(self, phase: str) -> Folder | None:
         return Versions(self.folder / phase).latest()
@@ -97,24 +100,18 @@ def _matches_baseline(baseline_days: DataFrame, copied_days: DataFrame) -> DataF
 
 
 def _verify(run: Run, topics: DataFrame, version: Folder) -> None:
-    archive = run.working_archive(topics)
-    evidence = [
-        checksum_evidence(archive.store.fingerprint(archive.entries), "topic"),
-        _matches_baseline(run.read("baseline", "days"), archive_digests(archive, [*PARTITION, "day"])),
-    ]
-    record_gates(version, verdicts(topics, "topic", ["objects_match", "content_matches"], evidence), "topic", "verify")
+    found = examine(run.working_archive(topics))
+    evidence = [observed.withColumnRenamed("backup_id", "topic") for observed in object_evidence(found.objects)]
+    evidence.append(_matches_baseline(run.read("baseline", "days"), found.days.withColumnRenamed("backup_id", "topic")))
+    gates = ["objects_match", "objects_decode", "offset_headers_ok", "content_matches"]
+    record_gates(version, verdicts(topics, "topic", gates, evidence), "topic", "verify")
 
 
 def _seal(run: Run, topics: DataFrame, version: Folder) -> None:
-    receipts = seal(run.working_archive(topics), run.sealed, version / "receipts")
+    receipts = seal(run.working_archive(topics), run.sealed, version / "receipts", count_records=True)
+    version.write("totals", receipts.select("topic", "archived_records"))
     evidence = observe(receipts, "topic", sentence("%s, but not verified", "action"), sealed="verified")
-
-    def count_records() -> None:
-        records = Archive.in_folder(run.sealed, receipts).records(["frame_no"], ["topic"])
-        version.write("totals", records.groupBy("topic").agg(*named(archived_records="count(*)")))
-
-    decided = verdicts(topics, "topic", ["sealed"], [evidence], ["sealed"])
-    together(run.tables.spark, count_records, lambda: record_gates(version, decided, "topic", "seal"))
+    record_gates(version, verdicts(topics, "topic", ["sealed"], [evidence], ["sealed"]), "topic", "seal")
 
 
 def _prune_gate(run: Run, topics: DataFrame, version: Folder) -> None:
@@ -124,20 +121,26 @@ def _prune_gate(run: Run, topics: DataFrame, version: Folder) -> None:
 
 def _audit_restore(run: Run, topics: DataFrame, version: Folder) -> None:
     archive = Archive.in_folder(run.sealed, topics.select("topic", *named(backup_id="topic")))
-    requests = restoring.requests_for(archive.backups, "-audit", run.policy.audit_window)
-    skipped = write_restore(archive, requests, version, "audit").skipped.join(requests, "target_topic")
+    requests = restoring.audit_requests(archive.backups, run.policy)
+    skipped = write_restore(archive, requests, version, "audit", run.policy).skipped.join(requests, "target_topic")
     evidence = observe(skipped, "topic", sentence("%s: %s", "object_key", "reason"), objects_read="false")
     record_gates(version, verdicts(topics, "topic", ["objects_read"], [evidence]), "topic", "audit_restore")
 
 
 def _verify_restore(run: Run, topics: DataFrame, version: Folder) -> None:
-    audit_days = run.policy.audit_days.bounds
-    records = with_day(run.read("audit_restore", "records").where(in_window("timestamp_ms", *audit_days)))
-    days = record_digests(records, ["target_topic", "partition_no", "day"], "source_offset", ["target_offset"])
-    sources = run.read("audit_restore", "topics").select("target_topic", "topic")
-    days = version.write("days", days.join(sources, "target_topic"))
-    evidence = _matches_baseline(run.read("baseline", "days").where(day_in_window("day", *audit_days)), days)
-    record_gates(version, verdicts(topics, "topic", ["content_matches"], [evidence]), "topic", "verify_restore")
+    audit_days, written = run.policy.audit_days.bounds, run.read("audit_restore", "records")
+    requests = run.read("audit_restore", "topics").select("*", *named(restore_id="topic"))
+    records = with_day(written.where(in_window("timestamp_ms", *audit_days)))
+    days = record_digests(records, ["target_topic", "partition_no", "day"], "source_offset", "target_offset")
+    days = version.write("days", days.join(requests.select("target_topic", "topic"), "target_topic"))
+    outlined = restore_checks.outline(as_restored_records(written, requests))
+    checks = version.write("record_checks", restore_checks.record_checks(requests, outlined))
+    # A source record may itself carry the header that names a partition, and a restore must not change it.
+    checks = checks.drop("partition_mismatch").select("*", *named(partition_mismatch="0"))
+    evidence = [observed.withColumnRenamed("restore_id", "topic") for observed in record_evidence(checks)]
+    evidence.append(_matches_baseline(run.read("baseline", "days").where(day_in_window("day", *audit_days)), days))
+    gates = ["offsets_increasing", "create_time_preserved", "inside_window", "content_matches"]
+    record_gates(version, verdicts(topics, "topic", gates, evidence), "topic", "verify_restore")
 
 
 #: The phases in order. Each one stores the table ``gates`` for the topics that it is given.
@@ -204,11 +207,11 @@ def _fix_policy(run: Run) -> None:
         raise ValueError(f"the run in {run.folder.uri} was started with another policy: {filed.decode()}")
 
 
-def run_procedure(tables: Tables, out: Folder, policy: Policy, phase: str | None = None) -> DataFrame:
+def run_procedure(tables: Tables, out: Folder, policy: Policy, phase: str | None = None, run_id: int = 1) -> DataFrame:
     """Run all unfinished phases, or only the named one, and return the run's :func:`outcome`."""
     if phase is not None and phase not in PHASES:
         raise ValueError(f"unknown phase {phase!r}; choose from {', '.join(PHASES)}")
-    run = Run(tables, out, policy)
+    run = Run(tables, out, policy, run_id)
     _fix_policy(run)
     for name in PHASES if phase is None else [phase]:
         run_phase(run, name)

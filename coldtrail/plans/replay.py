@@ -1,8 +1,9 @@
 """Replay sealed backups into a live cluster: in acknowledged waves, under a rate limit, and resumable.
 
-The records are restored to a table first. Each wave then sends a bounded slice of every partition, in order,
-and is noted only once the cluster has acknowledged it. After a stop, the replay continues with the first wave
-that was not noted. The rate limit holds on average over each wave.
+The records are restored to a table first. A topic is refused if any of its objects could not be read or any of its
+batches is too large. Each wave then sends a bounded slice of every other partition, in order. After a stop, the
+replay asks the cluster what it holds and goes on from there, so nothing is sent twice. The rate limit holds on
+average over each wave.
 """
 
 import time
@@ -11,19 +12,22 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.records import record_size
+from coldtrail.functions.display import sentence
+from coldtrail.functions.records import record_size, source_offset
 from coldtrail.functions.sql import named
 from coldtrail.operators import restoring
 from coldtrail.operators.consumers import resume_offsets
 from coldtrail.operators.folds import write_text_files
+from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.ordered import running, summed
 from coldtrail.operators.restoring import BATCH_OVERHEAD, RECORD_OVERHEAD, TARGET_PARTITION
-from coldtrail.plans.restore import write_full_restore
+from coldtrail.plans.outputs import record_gates
+from coldtrail.plans.restore import Restore, write_full_restore
 from coldtrail.policy import Policy, TimeWindow
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import materialize
+from coldtrail.workspace import broadcast_if_small, materialize
 
 DEFAULT_BYTES_PER_SECOND = 120_000_000
 WAVE_SECONDS = 60
@@ -34,8 +38,8 @@ _PROGRESS_FILE = "waves-acknowledged"
 class Cluster(Protocol):
     """The target of a replay, such as :class:`coldtrail.sources.kafka.KafkaCluster`."""
 
-    def send(self, records: DataFrame) -> None:
-        """Append log records, each task's in order, and return once all of them are acknowledged."""
+    def send(self, records: DataFrame, batch_bytes: int) -> None:
+        """Append log records in batches, each task's in order, and return once all of them are acknowledged."""
 
     def fetch(self, topics: DataFrame) -> DataFrame:
         """The log records that these topics hold."""
@@ -59,43 +63,85 @@ def schedule_batches(records: DataFrame, policy: Policy, wave_bytes: int) -> Dat
     return placed.join(sizes, TARGET_PARTITION).select(*batches.columns, *wave)
 
 
-def _prepare(archive: Archive, version: Folder, policy: Policy, wave_bytes: int) -> None:
-    requests = restoring.requests_for(archive.backups, "-restored", TimeWindow())
-    restore, _ = write_full_restore(archive, requests, version)
-    version.write("batches", schedule_batches(restore.records, policy, wave_bytes))
+def _schedule(restore: Restore, batches: DataFrame, policy: Policy) -> DataFrame:
+    """Per partition with records or skipped objects, what would be sent and what speaks against it."""
+    sent = batches.groupBy(*TARGET_PARTITION).agg(
+        *named(
+            records="sum(records)",
+            batches="count(*)",
+            wire_bytes="sum(batch_bytes)",
+            oversized_batches=f"count_if(batch_bytes > {policy.max_message_bytes})",
+            last_wave="max(wave)",
+        )
+    )
+    skipped = restore.skipped.groupBy(*TARGET_PARTITION).agg(*named(skipped_objects="count(*)"))
+    return sent.join(skipped, TARGET_PARTITION, "full").fillna(0)
 
 
-def _stage_waves(prepared: Folder, version: Folder, policy: Policy) -> None:
-    """Store the records by wave, so that sending one reads nothing else."""
+def _prepare(archive: Archive, version: Folder, policy: Policy, wave_bytes: int) -> None:
+    requests = restoring.requests_for(archive.backups, "-restored", TimeWindow())
+    restore, _ = write_full_restore(archive, requests, version, policy)
+    batches = version.write("batches", schedule_batches(restore.records, policy, wave_bytes))
+    version.write("schedule", _schedule(restore, batches, policy))
+    unlisted = archive.listings.where("listing IS NULL").select("backup_id").join(requests, "backup_id")
+    evidence = [
+        observe(unlisted, "target_topic", "'no valid manifest lists the topic'", objects_read="false"),
+        observe(restore.skipped, "target_topic", sentence("%s: %s", "object_key", "reason"), objects_read="false"),
+        observe(
+            batches,
+            "target_topic",
+            sentence("partition %s, batch %s has %s bytes", "partition_no", "batch_no", "batch_bytes"),
+            batches_fit=f"batch_bytes <= {policy.max_message_bytes}",
+        ),
+    ]
+    decided = verdicts(requests.select("target_topic"), "target_topic", ["objects_read", "batches_fit"], evidence)
+    record_gates(version, decided, "target_topic", "replay")
+
+
+def _stage_waves(prepared: Folder, batches: DataFrame, version: Folder, policy: Policy) -> None:
+    """Store the records of these batches by wave, so that sending one reads nothing else."""
     batch = [*TARGET_PARTITION, "batch_no"]
     records = prepared.read("records").select("*", *named(batch_no=f"target_offset div {policy.batch_records}"))
-    scheduled = records.join(prepared.read("batches").select(*batch, "wave"), batch)
+    scheduled = records.join(batches.select(*batch, "wave"), batch)
     version.write("records", scheduled.hint("rebalance", "wave"), partition_by=["wave"])
 
 
+def _held(cluster: Cluster, topics: DataFrame) -> DataFrame:
+    """The position and the source offset of each record that the target topics hold."""
+    position = named(target_topic="topic", target_offset="record_offset", source_offset=source_offset())
+    return materialize(cluster.fetch(topics.selectExpr("target_topic AS topic")).select("partition_no", *position))
+
+
 def _send_waves(
-    batches: DataFrame, staged: Folder, cluster: Cluster, bytes_per_second: int, pause: Callable[[float], None]
+    batches: DataFrame,
+    staged: Folder,
+    held: DataFrame,
+    cluster: Cluster,
+    bytes_per_second: int,
+    pause: Callable[[float], None],
 ) -> None:
+    """Partitions are sent in source order, so what is ``held`` of each ends where sending has to go on."""
+    arrived = held.groupBy(*TARGET_PARTITION).agg(*named(arrived_to="max(source_offset)"))
+    arrived = broadcast_if_small(materialize(arrived))
     done = int(staged.files.read(_PROGRESS_FILE) or 0)
-    waves = batches.where(f"wave >= {done}").groupBy("wave").agg(*named(size="sum(batch_bytes)"))
-    for wave, size in waves.orderBy("wave").toLocalIterator():
+    sizes = named(size="sum(batch_bytes)", largest="max(batch_bytes)")
+    waves = batches.where(f"wave >= {done}").groupBy("wave").agg(*sizes)
+    for wave, size, largest in waves.orderBy("wave").collect():
         started = time.monotonic()
-        records = staged.read(f"records/wave={wave}").repartition(*TARGET_PARTITION)
-        in_order = records.sortWithinPartitions(*TARGET_PARTITION, "target_offset")
-        cluster.send(in_order.withColumnRenamed("target_topic", "topic"))
+        records = staged.read(f"records/wave={wave}").join(arrived, TARGET_PARTITION, "left")
+        unsent = records.where("(source_offset <= arrived_to) IS NOT TRUE").repartition(*TARGET_PARTITION)
+        in_order = unsent.sortWithinPartitions(*TARGET_PARTITION, "target_offset")
+        cluster.send(in_order.withColumnRenamed("target_topic", "topic"), largest)
         staged.files.write(_PROGRESS_FILE, str(wave + 1).encode())
         pause(max(0.0, size / bytes_per_second - (time.monotonic() - started)))
 
 
-def _write_group_resets(prepared: Folder, held: DataFrame, version: Folder) -> None:
+def _write_group_resets(carried: DataFrame, held: DataFrame, version: Folder) -> None:
     """One CSV file per group, for ``kafka-consumer-groups --reset-offsets --from-file``.
 
     The offsets come from what the cluster really holds, since a retried task may have sent records twice.
     """
-    stopped = prepared.read("group_offsets").select(
-        *TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset")
-    )
-    held = held.withColumnsRenamed({"topic": "target_topic", "record_offset": "target_offset"})
+    stopped = carried.select(*TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset"))
     resets = version.write("offsets", resume_offsets(stopped, held, TARGET_PARTITION))
     line = "concat_ws(',', target_topic, partition_no, target_offset)"
     write_text_files(resets, version, "'groups/' || group_id || '.csv'", TARGET_PARTITION, line).count()
@@ -112,30 +158,24 @@ def replay(
     """Prepare a replay and, given a ``cluster``, carry it out. Returns the schedule per partition.
 
     The target topics must exist, be empty, and have the partition counts and settings in the table ``topics``.
+    Until sending has begun, every call prepares anew, so a mended archive or another policy takes effect.
     """
     plans, stages = Versions(out / "prepared"), Versions(out / "waves")
-    if plans.latest() is None:
+    if stages.latest() is None:
         with plans.publish() as version:
             _prepare(archive, version, policy, bytes_per_second * WAVE_SECONDS)
     prepared = plans.latest()
-    batches = prepared.read("batches")
-    if cluster is not None:
-        topics = batches.selectExpr("target_topic AS topic").distinct()
+    admitted = prepared.read("gates").where("passed").select("target_topic")
+    if cluster is not None and not admitted.isEmpty():
+        batches, held = prepared.read("batches").join(admitted, "target_topic"), _held(cluster, admitted)
         if stages.latest() is None:
-            if not cluster.fetch(topics).isEmpty():
+            if not held.isEmpty():
                 raise FileExistsError("a target topic already holds records; a replay never appends")
             with stages.publish() as version:
-                _stage_waves(prepared, version, policy)
-        _send_waves(batches, stages.latest(), cluster, bytes_per_second, pause)
+                _stage_waves(prepared, batches, version, policy)
+        _send_waves(batches, stages.latest(), held, cluster, bytes_per_second, pause)
         with Versions(out / "group_resets").publish() as version:
-            _write_group_resets(prepared, cluster.fetch(topics), version)
-    return batches.groupBy(*TARGET_PARTITION).agg(
-        *named(
-            records="sum(records)",
-            batches="count(*)",
-            wire_bytes="sum(batch_bytes)",
-            oversized_batches=f"count_if(batch_bytes > {policy.max_message_bytes})",
-            last_wave="max(wave)",
-            status="'planned'" if cluster is None else "'acknowledged'",
-        )
-    )
+            carried = prepared.read("group_offsets").join(admitted, "target_topic")
+            _write_group_resets(carried, _held(cluster, admitted), version)
+    status = admitted.select("*", *named(status="'planned'" if cluster is None else "'acknowledged'"))
+    return prepared.read("schedule").join(status, "target_topic", "left").fillna({"status": "refused"})

@@ -7,17 +7,22 @@ A target is a folder that collects restored topics. Each restore adds a version
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from coldtrail.functions.display import sentence
 from coldtrail.functions.encoding import record_sha256
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import day_end, day_start, in_window
 from coldtrail.operators import restoring
 from coldtrail.operators.digests import compare_digests, record_digests, with_day
+from coldtrail.operators.folds import without_floods
+from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.object_checks import unusable_objects
 from coldtrail.operators.offset_sets import merged
 from coldtrail.operators.restoring import TARGET_ENTRY, TARGET_PARTITION
 from coldtrail.plans.baseline import Baseline
+from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy, TimeWindow
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -30,15 +35,20 @@ TARGET_DAY = [*TARGET_PARTITION, "day"]
 
 @dataclass(frozen=True)
 class Restore:
-    """What one restore wrote. ``entries`` are all that it considered, and ``offsets`` the set it brought back."""
+    """What one restore wrote. ``entries`` are all that it considered, and ``index`` tells what each object gave."""
 
     entries: DataFrame
     records: DataFrame
-    offsets: DataFrame
+    index: DataFrame
     skipped: DataFrame
 
-    def digests(self, keys: list[str], where: str = "true") -> DataFrame:
-        return record_digests(with_day(self.records.where(where)), keys, "source_offset")
+    @property
+    def offsets(self) -> DataFrame:
+        """The set of the source offsets that came back."""
+        return merged(self.index, TARGET_PARTITION)
+
+    def digests(self, keys: list[str]) -> DataFrame:
+        return record_digests(with_day(self.records), keys, "source_offset")
 
 
 def restored_table(target: Folder, name: str = "records") -> DataFrame:
@@ -56,59 +66,86 @@ def refuse_existing(target: Folder, requests: DataFrame, replacing_job: str | No
         raise FileExistsError(f"topic {taken.target_topic} already exists in {target.uri}")
 
 
-def write_restore(archive: Archive, requests: DataFrame, version: Folder, job: str) -> Restore:
-    """Restore the requested windows into an empty folder, decoding only the objects that they select."""
+def write_restore(archive: Archive, requests: DataFrame, version: Folder, job: str, policy: Policy) -> Restore:
+    """Restore the requested windows into an empty folder, decoding only the objects that they select, once."""
     settings = restoring.target_settings(archive, requests).select("*", *named(job=f"'{job}'"))
-    stored = write_tables(version, entries=restoring.requested_entries(archive, requests), topics=settings)
+    stored = write_tables(version, entries=restoring.requested_entries(archive, requests, policy), topics=settings)
     selected = stored["entries"].where("selected")
-    index = materialize(restoring.index_objects(archive, selected))
-    offsets = merged(index, TARGET_PARTITION)
-    stored |= write_tables(
-        version,
-        records=restoring.renumbered_records(archive, selected, offsets),
-        skipped=unusable_objects(selected, index, TARGET_ENTRY),
-    )
-    return Restore(stored["entries"], stored["records"], offsets, stored["skipped"])
+    # Frames wait on the executors' disks for their numbers; those of a lost executor are decoded again.
+    frames = restoring.window_frames(archive, selected).persist(StorageLevel.DISK_ONLY)
+    try:
+        index = materialize(restoring.index_frames(frames))
+        stored |= write_tables(
+            version,
+            records=restoring.renumbered_records(frames, merged(index, TARGET_PARTITION)),
+            skipped=unusable_objects(selected, index, TARGET_ENTRY),
+        )
+    finally:
+        frames.unpersist()
+    return Restore(stored["entries"], stored["records"], index, stored["skipped"])
 
 
-def plan_audit_restore(archive: Archive, out: Folder, policy: Policy) -> DataFrame:
-    """Size the audit restore, and store the keys of the objects that a cold tier has to rehydrate for it."""
-    requests = restoring.requests_for(archive.backups, "-audit", policy.audit_window)
-    entries = restoring.requested_entries(archive, requests)
+def batch_fit_evidence(sized: DataFrame, subject: str, policy: Policy) -> DataFrame:
+    template = f"{policy.batch_records} records of %s bytes need %s of the {policy.max_message_bytes} bytes allowed"
+    return observe(sized, subject, sentence(template, "max_record_bytes", "batch_bytes"), batch_fit="batch_fits")
+
+
+def _write_plan(archive: Archive, requests: DataFrame, version: Folder, policy: Policy) -> DataFrame:
+    """Store a restore's size, the objects that a cold tier has to rehydrate for it, and the gate on its batches."""
+    entries = restoring.requested_entries(archive, requests, policy)
     wanted = entries.where("selected").select("backup_id", "object_key", "compressed_size")
+    plan = write_tables(version, plan=restoring.size_restore(archive, entries, policy), objects=wanted)["plan"]
+    evidence = batch_fit_evidence(plan, "backup_id", policy)
+    decided = verdicts(plan.select("backup_id"), "backup_id", ["batch_fit"], [evidence])
+    record_gates(version, decided, "backup_id", "restore_plan")
+    return plan
+
+
+def plan_audit_restore(archive: Archive, out: Folder, policy: Policy) -> DataFrame:
+    """Size the audit restore without running it."""
     with Versions(out).publish() as version:
-        return write_tables(version, plan=restoring.size_restore(archive, entries, policy), objects=wanted)["plan"]
+        return _write_plan(archive, restoring.audit_requests(archive.backups, policy), version, policy)
+
+
+def _admitted(archive: Archive, requests: DataFrame, version: Folder, policy: Policy) -> DataFrame:
+    """The requests to carry out. A table takes records of any size, so batches only count if the policy says so."""
+    if not policy.require_batch_fit:
+        return requests
+    overflowing = _write_plan(archive, requests, version, policy).where("NOT batch_fits")
+    return requests.join(overflowing, "backup_id", "left_anti")
 
 
 def audit_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame:
     """Restore the audit days, padded for late records, and list what came back."""
-    requests = restoring.requests_for(archive.backups, "-audit", policy.audit_window)
+    requests = restoring.audit_requests(archive.backups, policy)
     refuse_existing(target, requests)
     with Versions(target).publish(whole=False) as version:
-        records = write_restore(archive, requests, version, "audit").records
-    return records.select(
-        *TARGET_PARTITION,
-        "target_offset",
-        "source_offset",
-        "timestamp_ms",
-        record_sha256("source_offset"),
-        *named(in_audit_days=in_window("timestamp_ms", *policy.audit_days.bounds)),
+        requests = _admitted(archive, requests, version, policy)
+        records = write_restore(archive, requests, version, "audit", policy).records
+    described = named(
+        record_sha256=record_sha256("source_offset"), in_audit_days=in_window("timestamp_ms", *policy.audit_days.bounds)
     )
+    return records.select(*TARGET_PARTITION, "target_offset", "source_offset", "timestamp_ms", *described)
 
 
 def _missed_per_day(archive: Archive, restore: Restore, window: TimeWindow, version: Folder) -> DataFrame:
-    """Store the window's archived records that did not come back, and count them for each of its days."""
+    """Store the window's archived records that did not come back, and count them for each of its days.
+
+    Only an object that was not selected can hide one, so no object is decoded a second time.
+    """
     record = [*TARGET_PARTITION, "source_offset"]
-    archived = materialize(
-        archive.records(["record_offset", "timestamp_ms"], TARGET_PARTITION, restore.entries)
+    hidden = materialize(
+        archive.records(["record_offset", "timestamp_ms"], TARGET_PARTITION, restore.entries.where("NOT selected"))
         .where(in_window("timestamp_ms", *window.bounds))
         .transform(with_day)
         .groupBy(*TARGET_DAY, *named(source_offset="record_offset"))
         .agg(*named(timestamp_ms="min(timestamp_ms)"))
         .join(restore.records.select(*record, "target_offset"), record, "left")
     )
-    version.write("missed", archived.where("target_offset IS NULL").drop("target_offset"))
-    return archived.groupBy(*TARGET_DAY).agg(*named(missed="count_if(target_offset IS NULL)"))
+    version.write("missed", hidden.where("target_offset IS NULL").drop("target_offset"))
+    restored_days = restore.index.where("day IS NOT NULL").select(*TARGET_DAY, *named(target_offset="0L"))
+    days = hidden.select(*restored_days.columns).union(restored_days)
+    return days.groupBy(*TARGET_DAY).agg(*named(missed="count_if(target_offset IS NULL)"))
 
 
 def as_at_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame:
@@ -117,25 +154,28 @@ def as_at_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame
     requests = restoring.requests_for(archive.backups, "-asat", window)
     refuse_existing(target, requests, replacing_job="as_at")
     with Versions(target).publish(whole=False) as version:
-        restore = write_restore(archive, requests, version, "as_at")
+        restore = write_restore(archive, _admitted(archive, requests, version, policy), version, "as_at", policy)
         days = _missed_per_day(archive, restore, window, version)
     described = days.join(restore.digests(TARGET_DAY), TARGET_DAY, "left")
     return described.select(*TARGET_DAY, *named(restored="coalesce(records, 0)"), "missed", "max_ts", "digest")
 
 
-def write_full_restore(archive: Archive, requests: DataFrame, version: Folder) -> tuple[Restore, DataFrame]:
+def write_full_restore(
+    archive: Archive, requests: DataFrame, version: Folder, policy: Policy
+) -> tuple[Restore, DataFrame]:
     """Restore everything, and only then store where each consumer group resumes."""
-    restore = write_restore(archive, requests, version, "full")
+    restore = write_restore(archive, requests, version, "full", policy)
     carried = restoring.carried_offsets(archive.backups, requests, restore.offsets)
     return restore, version.write("group_offsets", carried)
 
 
-def full_restore(archive: Archive, target: Folder) -> DataFrame:
+def full_restore(archive: Archive, target: Folder, policy: Policy) -> DataFrame:
     """Restore whole backups with their consumer groups, and describe every restored partition."""
     requests = restoring.requests_for(archive.backups, "-full", TimeWindow())
     refuse_existing(target, requests)
     with Versions(target).publish(whole=False) as version:
-        restore, groups = write_full_restore(archive, requests, version)
+        requests = _admitted(archive, requests, version, policy)
+        restore, groups = write_full_restore(archive, requests, version, policy)
     resume_at = "listagg(group_id || '=' || target_offset, ',') WITHIN GROUP (ORDER BY group_id)"
     described = named(
         records="coalesce(records, 0)",
@@ -167,6 +207,8 @@ def _drill_requests(archive: Archive, dated: DataFrame, policy: Policy) -> DataF
         target_topic="topic || '-drill-' || pick",
         window_start_ms=f"{day_start()} - {policy.lateness_ms}",
         window_end_ms=f"{day_end()} + {policy.lateness_ms}",
+        exact_from="day",
+        exact_to="day",
     )
     picked = numbered.selectExpr("*", picks).where("day_no = picked_no").join(archive.backups, "topic")
     return picked.select("backup_id", "topic", "pick", "day", *request)
@@ -181,13 +223,14 @@ def restore_drill(
     requests = broadcast_if_small(materialize(_drill_requests(archive, dated, policy)))
 
     def source_digests() -> DataFrame:
-        picked = dated.join(requests, ["topic", "day"], "left_semi")
+        source = dated if baseline else without_floods(dated, PARTITION, "record_offset")
+        picked = source.join(requests, ["topic", "day"], "left_semi")
         days = picked if baseline else record_digests(picked, [*PARTITION, "day"])
         return materialize(days.join(requests, ["topic", "day"]))
 
     with Versions(out).publish() as version:
         restore, source = together(
-            out.spark, lambda: write_restore(archive, requests, version, "drill"), source_digests
+            out.spark, lambda: write_restore(archive, requests, version, "drill", policy), source_digests
         )
         of_day = with_day(restore.records).join(requests, ["target_topic", "day"], "left_semi")
         restored = record_digests(of_day, TARGET_PARTITION, "source_offset")

@@ -1,20 +1,24 @@
 """Prove that restored topics are the source data, with every difference accounted for."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail.functions.display import sentence
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import consumers, restore_checks, schemas
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import watermarks
 from coldtrail.plans.baseline import Baseline, source_days
 from coldtrail.plans.outputs import record_gates
+from coldtrail.plans.restore import restored_table
+from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import materialize, together
+from coldtrail.workspace import broadcast_if_small, materialize, together
 
 RESTORE_GATES = (
     "offsets_increasing",
@@ -29,11 +33,21 @@ RESTORE_GATES = (
 GROUP_OFFSET_KEY = ["restore_id", "group_id", "partition_no"]
 
 
+@dataclass(frozen=True)
+class Origin:
+    """Where restores came from. A stored ``baseline`` spares reading the log, and stored ``hazards`` the archive."""
+
+    archive: Archive
+    policy: Policy
+    baseline: Baseline | None = None
+    hazards: DataFrame | None = None
+
+
 def _observe(rows: DataFrame, template: str, *values: str, **conditions: str) -> DataFrame:
     return observe(rows, "restore_id", sentence(template, *values), **conditions)
 
 
-def _record_evidence(checks: DataFrame) -> list[DataFrame]:
+def record_evidence(checks: DataFrame) -> list[DataFrame]:
     return [
         _observe(
             checks,
@@ -62,8 +76,8 @@ def _record_evidence(checks: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _check_records(tables: Tables, version: Folder) -> DataFrame:
-    checks = version.write("record_checks", restore_checks.record_checks(tables.restore_runs, tables.restored_records))
+def _check_records(tables: Tables, outlined: DataFrame, version: Folder) -> DataFrame:
+    checks = version.write("record_checks", restore_checks.record_checks(tables.restore_runs, outlined))
     finding = sentence(
         "FINDING restore %s, partition %s: %s records repeat a header key",
         "restore_id",
@@ -74,13 +88,18 @@ def _check_records(tables: Tables, version: Folder) -> DataFrame:
     return checks
 
 
-def compare_days(tables: Tables, baseline: Baseline | None = None) -> DataFrame:
-    source = source_days(tables, tables.restore_runs, baseline)
-    return restore_checks.day_compare(tables.restore_runs, tables.restored_records, source, Archive.working(tables))
+def compare_days(tables: Tables, outlined: DataFrame, origin: Origin) -> DataFrame:
+    runs = tables.restore_runs
+    restored, source, missing = together(
+        tables.spark,
+        lambda: materialize(restore_checks.restored_days(tables.restored_records, outlined)),
+        lambda: source_days(tables, runs, origin.baseline),
+        lambda: restore_checks.predicted_missing(runs, origin.archive, origin.policy, origin.hazards),
+    )
+    return restore_checks.day_compare(runs, restored, source, missing)
 
 
-def _day_evidence(tables: Tables, baseline: Baseline | None, version: Folder) -> DataFrame:
-    days = compare_days(tables, baseline)
+def _day_evidence(days: DataFrame, version: Folder) -> DataFrame:
     return _observe(
         version.write("differing_days", days.where("status IN ('explained', 'unexplained')")),
         "partition %s, %s: %s of %s records restored, %s predicted missing",
@@ -94,27 +113,29 @@ def _day_evidence(tables: Tables, baseline: Baseline | None, version: Folder) ->
     )
 
 
-def _sample_evidence(tables: Tables) -> DataFrame:
-    sample = restore_checks.sample_decode(tables.restored_records, schemas.registry(tables.registry_schemas, "target"))
+def decode_sample(tables: Tables, outlined: DataFrame) -> DataFrame:
+    sample = restore_checks.even_sample(tables.restored_records, outlined)
+    return restore_checks.sample_decode(sample, schemas.registry(tables.registry_schemas, "target"))
+
+
+def _sample_evidence(sample: DataFrame) -> DataFrame:
     description = ("partition %s, offset %s: %s", "partition_no", "target_offset", "outcome")
     return materialize(_observe(sample, *description, samples_decode="outcome = 'ok'"))
 
 
-def _schema_evidence(tables: Tables) -> DataFrame:
-    ids = restore_checks.schema_resolution(tables.restored_records, schemas.registry_agreement(tables.registry_schemas))
+def _schema_evidence(tables: Tables, outlined: DataFrame) -> DataFrame:
+    ids = restore_checks.schema_resolution(outlined, schemas.registry_agreement(tables.registry_schemas))
     return materialize(_observe(ids, "id %s differs between the registries", "schema_id", schemas_resolve="identical"))
 
 
-def group_mapping(tables: Tables) -> DataFrame:
+def group_mapping(tables: Tables, outlined: DataFrame, backups: DataFrame) -> DataFrame:
     marks = watermarks(tables.partition_marks)
-    return consumers.offset_mapping(
-        tables.restore_runs, tables.restored_records, tables.backup_sets, tables.group_commits, marks
-    )
+    return consumers.offset_mapping(tables.restore_runs, outlined, backups, tables.group_commits, marks)
 
 
-def _group_evidence(tables: Tables) -> DataFrame:
+def _group_evidence(tables: Tables, outlined: DataFrame, backups: DataFrame) -> DataFrame:
     mapped = _observe(
-        group_mapping(tables),
+        group_mapping(tables, outlined, backups),
         "partition %s: stopped at source offset %s, resumes at target offset %s, which holds %s",
         "partition_no",
         "source_offset",
@@ -126,33 +147,58 @@ def _group_evidence(tables: Tables) -> DataFrame:
     return materialize(mapped.unionByName(nothing_to_map))
 
 
-def verify_restores(tables: Tables, out: Folder, baseline: Baseline | None = None) -> DataFrame:
+def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
     """Decide :data:`RESTORE_GATES` for every restore; ``group_mapped`` is null if it carried no group.
 
-    Pass a stored ``baseline`` when the source no longer holds the restored days.
+    The restored records are read three times: for their outline, for their digests and for the sample.
     """
     with Versions(out).publish() as version:
+        outlined = materialize(restore_checks.outline(tables.restored_records))
         checks, *evidence = together(
             tables.spark,
-            lambda: _check_records(tables, version),
-            lambda: _day_evidence(tables, baseline, version),
-            lambda: _sample_evidence(tables),
-            lambda: _schema_evidence(tables),
-            lambda: _group_evidence(tables),
+            lambda: _check_records(tables, outlined, version),
+            lambda: _day_evidence(compare_days(tables, outlined, origin), version),
+            lambda: _sample_evidence(decode_sample(tables, outlined)),
+            lambda: _schema_evidence(tables, outlined),
+            lambda: _group_evidence(tables, outlined, origin.archive.backups),
         )
         counts = checks.groupBy("restore_id").agg(*named(records="sum(records)"))
         restores = tables.restore_runs.select("restore_id", "group_id").join(counts, "restore_id", "left").fillna(0)
-        evidence += [*_record_evidence(checks), _observe(restores, "nothing was restored", days_match="records > 0")]
+        evidence += [*record_evidence(checks), _observe(restores, "nothing was restored", days_match="records > 0")]
         needed = ["samples_decode", "schemas_resolve", "group_mapped"]
         decided = verdicts(restores, "restore_id", RESTORE_GATES, evidence, need_evidence=needed)
         decided = decided.withColumn("group_mapped", F.expr("nvl2(group_id, group_mapped, NULL)")).drop("group_id")
         return record_gates(version, decided, "restore_id", "verify_restore")
 
 
+def as_restored_records(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """A target's records in the shape of ``restored_records``, so that only their headers can trace them."""
+    labelled = records.join(broadcast_if_small(runs.select("target_topic", "restore_id")), "target_topic")
+    return labelled.drop("target_topic", "source_offset")
+
+
+def with_target(tables: Tables, target: Folder, policy: Policy) -> Tables:
+    """The tables with the topics that this library restored into ``target`` as their restores.
+
+    A restore's id is the hash of its topic's name. A full restore has to carry the policy's required group across.
+    """
+    topics = restored_table(target, "topics")
+    group = f"if(job = 'full', nullif({quoted(policy.required_group)}, ''), NULL)"
+    runs = materialize(topics.select("*", *named(restore_id="xxhash64(target_topic)", group_id=group)))
+    commits = tables.group_commits.where("side = 'source'")
+    if not runs.where("job = 'full'").isEmpty():
+        carried = named(side="'target'", topic="target_topic", committed_offset="target_offset")
+        carried = restored_table(target, "group_offsets").select("group_id", "partition_no", *carried)
+        commits = commits.unionByName(carried, allowMissingColumns=True)
+    records = as_restored_records(restored_table(target), runs)
+    return tables.replacing(restore_runs=runs, restored_records=records, group_commits=commits)
+
+
 def translate_group_offsets(tables: Tables, out: Folder) -> DataFrame:
     """Upsert where every group resumes in every restored topic, and return the stored table."""
     live = consumers.positions(tables.group_commits)
-    translated = consumers.offset_translation(tables.restore_runs, tables.restored_records, live)
+    outlined = restore_checks.outline(tables.restored_records)
+    translated = consumers.offset_translation(tables.restore_runs, outlined, live)
     stored = Versions(out)
     stored.upsert("group_offsets", translated, GROUP_OFFSET_KEY)
     return stored.read_by_key("group_offsets", GROUP_OFFSET_KEY)

@@ -1,21 +1,25 @@
 """Lowering a topic's retention: predict it, gate it, and check afterwards that the broker did just that."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import sentence, utc_minute
 from coldtrail.functions.sql import exact_quotient, named, total
 from coldtrail.operators import consumers, retention, segments
-from coldtrail.operators.gates import observe, verdicts
+from coldtrail.operators.evidence import sizes_in_reports
+from coldtrail.operators.gates import failed_gates, observe, verdicts
 from coldtrail.operators.log_profile import watermarks
-from coldtrail.operators.manifest_checks import anchor_check, partition_totals
+from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.operators.object_checks import checksums
 from coldtrail.operators.segments import SEGMENT
-from coldtrail.plans.backup_verification import verify_backups
+from coldtrail.plans.backup_verification import stored_verdicts, verify_backups
 from coldtrail.plans.baseline import Baseline
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import Archive, Copies
 from coldtrail.sources.folder import Folder
+from coldtrail.sources.manifests import is_anchored
 from coldtrail.sources.tables import PARTITION, Tables
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import materialize, together, write_tables
@@ -25,6 +29,18 @@ TOPIC_GATES = ("topic_unchanged", "unambiguous", "newest_survives", "none_emptie
 PRUNE_CHECKS = ("log_start_matches", "segments_match", "bytes_match", "only_old_deleted", "backup_covers")
 
 
+class Prediction(NamedTuple):
+    """What a cut deletes, as it was stored: each segment's fate, and the outcome per partition."""
+
+    segments: DataFrame
+    partitions: DataFrame
+
+    @classmethod
+    def stored_in(cls, folder: Folder) -> "Prediction":
+        """The prediction that a prune gate or a retention prediction last stored in its folder."""
+        return cls(*map(Versions(folder).read, cls._fields))
+
+
 def _observe(rows: DataFrame, template: str, *values: str, **conditions: str) -> DataFrame:
     return observe(rows, "topic", sentence(template, *values), **conditions)
 
@@ -42,18 +58,17 @@ def groups_behind_cut(tables: Tables, predicted: DataFrame) -> DataFrame:
     return consumers.groups_behind(consumers.positions(tables.group_commits), predicted, tables.topic_catalog)
 
 
-def write_prediction(expiry: DataFrame, version: Folder, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Store each segment's fate and the prediction per partition and topic; return the first two."""
-    fate, predicted = write_tables(
-        version, segments=retention.segment_fate(expiry, policy), partitions=retention.prediction(expiry, policy)
-    ).values()
-    version.write("topics", retention.topic_totals(predicted))
-    return fate, predicted
+def write_prediction(expiry: DataFrame, version: Folder, policy: Policy) -> Prediction:
+    """Store each segment's fate and the prediction per partition and topic."""
+    fate, outcome = retention.segment_fate(expiry, policy, "min_ts"), retention.prediction(expiry, policy)
+    predicted = Prediction(**write_tables(version, segments=fate, partitions=outcome))
+    version.write("topics", retention.topic_totals(predicted.partitions))
+    return predicted
 
 
-def predict(tables: Tables, out: Folder, policy: Policy) -> DataFrame:
+def predict(tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None) -> Prediction:
     with Versions(out).publish() as version:
-        return write_prediction(baseline_expiry(tables), version, policy)[1]
+        return write_prediction(baseline_expiry(tables, baseline), version, policy)
 
 
 def topic_evidence(
@@ -106,24 +121,28 @@ def topic_evidence(
     ]
 
 
-def _sealed_evidence(tables: Tables) -> list[DataFrame]:
-    sealed = Archive.sealed(tables).main()
-    locks = tables.store_objects.where("bucket_name = 'sealed'").select("object_key", "lock_mode")
-    anchors = anchor_check(tables.backup_sets.where("backup_id = topic")).withColumnRenamed("backup_id", "topic")
+def _sealed_evidence(tables: Tables, working: Archive, sealed: Archive) -> list[DataFrame]:
+    unlocked = sealed.store.unlocked().select("object_key", *named(unlocked="true"))
+    anchors = working.backups.select("topic", "anchor_sha256")
     return [
         _observe(
             tables.topic_catalog.join(sealed.backups, "topic", "left_anti"),
-            "the topic has no main backup",
-            **dict.fromkeys(ARCHIVE_GATES, "false"),
+            "the topic has no sealed main backup",
+            **dict.fromkeys(ARCHIVE_GATES[1:], "false"),
         ),
-        _observe(anchors, "%s manifest: %s", "copy_name", "status", anchor_intact="status = 'intact'"),
+        _observe(working.backups, "the working manifest is not anchored", anchor_intact=is_anchored()),
         _observe(
-            checksums(sealed).join(locks, "object_key", "left"),
-            "%s: %s, lock %s",
+            sealed.backups.drop("anchor_sha256").join(anchors, "topic", "left"),
+            "the sealed manifest is not anchored",
+            anchor_intact=is_anchored(),
+        ),
+        _observe(
+            checksums(sealed).join(unlocked, "object_key", "left"),
+            "%s: %s%s",
             "object_key",
             "status",
-            "lock_mode",
-            sealed_verified="status = 'ok' AND lock_mode IS NOT NULL",
+            "if(unlocked, ', not locked', '')",
+            sealed_verified="status = 'ok' AND unlocked IS NULL",
         ),
         _observe(
             partition_totals(sealed.partitions).join(watermarks(tables.partition_marks, "gate"), PARTITION, "full"),
@@ -139,48 +158,68 @@ def _sealed_evidence(tables: Tables) -> list[DataFrame]:
     ]
 
 
-def prune_gate(tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None) -> DataFrame:
+def prediction_change_evidence(changes: DataFrame, gate: str) -> DataFrame:
+    change = "if(deleted_now, 'is now deleted too', 'is no longer deleted')"
+    return _observe(changes, "partition %s, segment %s %s", "partition_no", "base_offset", change, **{gate: "false"})
+
+
+def prune_gate(
+    tables: Tables,
+    copies: Copies,
+    out: Folder,
+    policy: Policy,
+    baseline: Baseline | None = None,
+    verification: Folder | None = None,
+) -> DataFrame:
     """Decide for each topic whether its retention may be lowered. Nothing outside ``out`` is changed.
 
-    A rerun also stores ``prediction_changes``: the segments on which it disagrees with the stored prediction.
+    A stored ``verification`` of the same manifests spares decoding the backups again. A rerun also stores
+    ``prediction_changes``, the segments on which it disagrees with the stored prediction, and a gate on them.
     """
-    stored = Versions(out)
-    earlier = stored.latest()
-    with stored.publish() as version:
+    earlier = Versions(out).latest()
+    working, sealed = (archive.main() for archive in copies)
+    topics = tables.topic_catalog.select("topic")
+
+    def verify() -> DataFrame:
+        if verification:
+            return stored_verdicts(verification, working.backups)
+        return verify_backups(working, tables, version / "verification", policy, baseline)
+
+    with Versions(out).publish() as version:
         verified, evidence = together(
             tables.spark,
-            lambda: verify_backups(Archive.working(tables).main(), tables, version / "verification", policy, baseline),
-            lambda: topic_evidence(tables, version, policy, baseline) + _sealed_evidence(tables),
+            verify,
+            lambda: topic_evidence(tables, version, policy, baseline) + _sealed_evidence(tables, working, sealed),
         )
         if earlier:
             changes = retention.prediction_changes(earlier.read("segments"), version.read("segments"))
-            version.write("prediction_changes", changes)
-        failed = "map_keys(map_filter(details, (gate, failure) -> failure IS NOT NULL))"
+            changed = prediction_change_evidence(version.write("prediction_changes", changes), "prediction_unchanged")
+            unchanged = verdicts(topics, "topic", ["prediction_unchanged"], [changed])
+            record_gates(version / "rerun", unchanged, "topic", "prune_gate")
         verified = verified.withColumnRenamed("backup_id", "topic")
-        evidence.append(_observe(verified, "the backup fails %s", failed, backup_verified="passed"))
-        topics = tables.topic_catalog.select("topic")
-        decided = verdicts(topics, "topic", ARCHIVE_GATES + TOPIC_GATES, evidence, need_evidence=["sealed_verified"])
+        evidence.append(_observe(verified, "the backup fails %s", failed_gates(), backup_verified="passed"))
+        needed = ["backup_verified", "sealed_verified"]
+        decided = verdicts(topics, "topic", ARCHIVE_GATES + TOPIC_GATES, evidence, need_evidence=needed)
         return record_gates(version, decided, "topic", "prune_gate")
 
 
-def _pruned_partitions(tables: Tables, expiry: DataFrame, policy: Policy) -> DataFrame:
+def _pruned_partitions(tables: Tables, predicted: Prediction, sealed_copy: Archive) -> DataFrame:
     """Per partition that was seen after the change: the prediction, what happened, and what is sealed."""
     after = segments.segment_files(segments.at_stage(tables.broker_files, "after"))
-    both = expiry.join(after.select(*SEGMENT, *named(size_after="log_bytes")), SEGMENT, "full")
+    both = predicted.segments.join(after.select(*SEGMENT, *named(size_after="log_bytes")), SEGMENT, "full")
     happened = both.groupBy(*PARTITION).agg(
         *named(
             bytes_before=total("log_bytes"),
             bytes_after=total("size_after"),
-            unexpected_segments=f"count_if(((expires_ts >= {policy.cut_ms}) IS TRUE) = (size_after IS NULL))",
+            unexpected_segments="count_if(((fate != 'deleted') IS TRUE) = (size_after IS NULL))",
             removed_segments="count_if(size_after IS NULL)",
             removed_max_ts="max(max_ts) FILTER (WHERE size_after IS NULL)",
             oldest_retained_ts="min(min_ts) FILTER (WHERE size_after IS NOT NULL)",
         )
     )
-    sealed = partition_totals(Archive.sealed(tables).main().partitions)
+    sealed = partition_totals(sealed_copy.main().partitions)
     return (
-        retention.prediction(expiry, policy)
-        .select(*PARTITION, "predicted_log_start", "deleted_bytes")
+        predicted.partitions.select(*PARTITION, "predicted_log_start", "deleted_bytes")
         .join(watermarks(tables.partition_marks), PARTITION)
         .join(watermarks(tables.partition_marks, "after").toDF(*PARTITION, "low_after", "high_after"), PARTITION)
         .join(happened, PARTITION)
@@ -188,10 +227,10 @@ def _pruned_partitions(tables: Tables, expiry: DataFrame, policy: Policy) -> Dat
     )
 
 
-def prune_check(tables: Tables, out: Folder, policy: Policy, baseline: Baseline | None = None) -> DataFrame:
+def prune_check(tables: Tables, predicted: Prediction, sealed: Archive, out: Folder, policy: Policy) -> DataFrame:
     """Prove that the broker deleted exactly what was predicted, and that the sealed backup holds all of it."""
     with Versions(out).publish() as version:
-        partitions = version.write("partitions", _pruned_partitions(tables, baseline_expiry(tables, baseline), policy))
+        partitions = version.write("partitions", _pruned_partitions(tables, predicted, sealed))
         sums = {name: f"sum({name})" for name in ("bytes_before", "bytes_after", "deleted_bytes", "removed_segments")}
         reclaimed = exact_quotient("100 * (sum(bytes_before) - sum(bytes_after))", "sum(bytes_before)", 2)
         topics = partitions.groupBy("topic").agg(
@@ -225,3 +264,19 @@ def prune_check(tables: Tables, out: Folder, policy: Policy, baseline: Baseline
         ]
         decided = verdicts(topics.drop("deleted_bytes", "removed_segments"), "topic", PRUNE_CHECKS, evidence)
         return record_gates(version, decided, "topic", "prune_check")
+
+
+def reclaim_check(tables: Tables, predicted: Prediction, out: Folder) -> DataFrame:
+    """Per run and topic, whether the brokers themselves report that exactly the predicted bytes were freed."""
+    with Versions(out).publish() as version:
+        partitions = version.write("partitions", retention.sizes_around_cut(sizes_in_reports(tables.log_dir_reports)))
+        topics = version.write("topics", retention.reclaim(partitions, predicted.partitions))
+        evidence = [reclaim_evidence(topics)]
+        decided = verdicts(topics.select("topic").distinct(), "topic", ["reclaim"], evidence)
+        record_gates(version, decided, "topic", "broker_reclaim")
+    return topics
+
+
+def reclaim_evidence(reclaimed: DataFrame) -> DataFrame:
+    figures = ["run_id", "bytes_before", "bytes_after", "predicted_bytes", "status"]
+    return _observe(reclaimed, "run %s: from %s to %s bytes, %s predicted to go: %s", *figures, reclaim="passed")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named, total
 from coldtrail.operators.object_checks import checksums
-from coldtrail.plans.outputs import backup_texts
+from coldtrail.plans.outputs import backup_texts, copy_archive
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.manifests import MANIFEST_FILE, SNAPSHOT_FILE, backup_file, is_anchored
+from coldtrail.sources.manifests import ANCHOR_FILE, MANIFEST_FILE, SNAPSHOT_FILE, backup_file, is_anchored
 from coldtrail.sources.versions import Versions
 from coldtrail.workspace import materialize
 
@@ -48,27 +48,47 @@ def _decide(working: Archive, sealed: Folder, states: DataFrame) -> DataFrame:
     return known.select("backup_id", "topic", "anchor_sha256", *decision)
 
 
-def _prove(decisions: DataFrame, sealed: Folder) -> DataFrame:
-    """Add ``verified``, from hashing the sealed files as they are now."""
+def _prove(decisions: DataFrame, sealed: Folder, count_records: bool) -> DataFrame:
+    """Add ``verified``, from hashing the sealed files as they are now, and maybe the ``archived_records`` in them."""
     copy = Archive.in_folder(sealed, decisions.where("action != 'refused' AND unlocked_objects = 0"))
-    damaged = checksums(copy).where("(actual_sha256 = sha256) IS NOT TRUE")
+    if count_records:
+        measured = materialize(copy.per_object(["actual_sha256", "frame_no"]))
+        counts = measured.groupBy("backup_id").agg(*named(archived_records="sum(records)"))
+        decisions = decisions.join(counts, "backup_id", "left")
+    else:
+        measured = checksums(copy)
+    damaged = measured.where("(actual_sha256 = sha256) IS NOT TRUE")
     intact = copy.backups.where(is_anchored()).join(damaged, "backup_id", "left_anti")
     proven = decisions.join(intact.select("backup_id", *named(verified="true")), "backup_id", "left")
     return proven.fillna(False, ["verified"])
 
 
-def seal(working: Archive, sealed: Folder, receipts: Folder, unlocked: DataFrame | None = None) -> DataFrame:
+def adopt(bucket: Archive, sealed: Folder) -> None:
+    """Put what was sealed elsewhere into the sealed folder as it is, with its anchors, unless it is there already."""
+    anchors = backup_texts(bucket.backups.where("manifest IS NOT NULL"), "anchor_sha256", ANCHOR_FILE)
+    copy_archive(bucket, sealed).union(sealed.store_absent(anchors, "object_key")).count()
+
+
+def seal(
+    working: Archive, sealed: Folder, receipts: Folder, unlocked: DataFrame | None = None, count_records: bool = False
+) -> DataFrame:
     """Seal every backup whose manifest is anchored and whose objects match it; one receipt per backup.
 
-    ``unlocked`` lists the ``object_key`` of sealed objects that the store reports as not locked.
+    ``unlocked`` lists the ``object_key`` of sealed objects that the store reports as not locked. With
+    ``count_records``, the read that proves the copy decodes it too.
     """
     states = materialize(_object_states(working, sealed, unlocked))
     decisions = materialize(_decide(working, sealed, states))
     copied = decisions.where("action = 'copied'")
     backups = working.backups.join(copied, "backup_id", "left_semi")
-    wanted = states.where("absent").join(copied, "backup_id", "left_semi").select("object_key").distinct()
-    contents = working.store.fetch(wanted).unionByName(backup_texts(backups, "group_snapshot", SNAPSHOT_FILE))
+    wanted = states.where("absent").join(copied, "backup_id", "left_semi")
+    contents = (
+        working.store.fetch(wanted.select("object_key", *named(compressed_size="actual_bytes")).distinct())
+        .drop("compressed_size")
+        .unionByName(backup_texts(backups, "group_snapshot", SNAPSHOT_FILE))
+        .unionByName(backup_texts(backups, "anchor_sha256", ANCHOR_FILE))
+    )
     for files in (contents, backup_texts(backups, "manifest", MANIFEST_FILE)):
         sealed.store_absent(files, "object_key").count()
     with Versions(receipts).publish() as version:
-        return version.write("receipts", _prove(decisions, sealed))
+        return version.write("receipts", _prove(decisions, sealed, count_records))

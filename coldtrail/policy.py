@@ -52,6 +52,8 @@ class Policy:
     required_group: str = setting("billing-rollup", "consumer group that every main backup must hold; empty for none")
     batch_records: int = setting(250, "records per write batch of a restore")
     max_message_bytes: int = setting(1_048_588, "the largest write batch that the target accepts")
+    require_batch_fit: bool = setting(False, "restore no topic whose largest records would overflow a write batch")
+    ignore_true_bounds: bool = setting(False, "let windows select objects by their first and last timestamp only")
 
     def days_ago(self, days: int) -> int:
         return self.now_ms - days * DAY_MS

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import hazards, manifest_checks, object_checks
-from coldtrail.operators.digests import day_digests
+from coldtrail.operators.digests import archive_digests, day_digests
 from coldtrail.operators.log_profile import watermarks
 from coldtrail.operators.schemas import registry
-from coldtrail.plans import archive_audit, exports
+from coldtrail.plans import archive_audit, exports, history
+from coldtrail.plans.baseline import open_baseline
 from coldtrail.policy import DEFAULT_POLICY, Policy
-from coldtrail.sources.archive import Archive
-from coldtrail.sources.folder import Folder
+from coldtrail.sources.archive import Archive, sealed_archive, working_archive
 from coldtrail.sources.tables import Tables
 from coldtrail.workspace import output_folder
 
 
 def _working(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> Archive:
-    if archive_dir is not None:
-        return Archive.discovered(Folder.at(spark, archive_dir))
-    return Archive.working(Tables.in_folder(spark, data_dir))
+    return working_archive(Tables.in_folder(spark, data_dir), archive_dir)
 
 
 def _both_copies(spark: SparkSession, data_dir: str, archive_dir: str | None) -> dict[str, Archive]:
@@ -113,8 +111,8 @@ def archive_record_scan(
 def archive_content_compare(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Compare each archive's decoded content with the source, per partition and day."""
     archive, tables = _working(spark, data_dir, archive_dir), Tables.in_folder(spark, data_dir)
-    source_days = day_digests(tables.log_records)
-    return object_checks.content_compare(archive, source_days, _expected_offsets(archive, tables))
+    archived, source = archive_digests(archive, object_checks.BACKUP_DAY), day_digests(tables.log_records)
+    return object_checks.content_compare(archive.backups, archived, source, _expected_offsets(archive, tables))
 
 
 def archive_record_diff(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -132,12 +130,12 @@ def time_window_hazards(
 
 def busiest_hazard_day(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The day on which an unpadded one-day restore of each backup would skip the most late records."""
-    return hazards.busiest_day(hazards.day_losses(_working(spark, data_dir), policy))
+    return hazards.busiest_day(hazards.day_losses(hazards.entry_days(_working(spark, data_dir)), policy))
 
 
 def unpadded_window_loss(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What every possible one-day restore loses without a pad, and whether the usual pad is enough."""
-    return hazards.window_loss(hazards.day_losses(_working(spark, data_dir), policy))
+    return hazards.window_loss(hazards.day_losses(hazards.entry_days(_working(spark, data_dir)), policy))
 
 
 def manifest_bounds_repair(
@@ -161,3 +159,15 @@ def readable_archive_export(
     tables, folder = Tables.in_folder(spark, data_dir), output_folder(spark, out)
     archive, schemas = Archive.sealed(tables).main(), registry(tables.registry_schemas, "source")
     return exports.export_readable(archive, schemas, folder, policy.audit_days.start_ms).drop("reading")
+
+
+def topic_history(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    archive_dir: str | None = None,
+    baseline_dir: str | None = None,
+) -> DataFrame:
+    """After the cut, store each topic's whole history from sealed archive and live log, and prove it complete."""
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    return history.assemble_history(tables, sealed_archive(tables, archive_dir), output_folder(spark, out), baseline)

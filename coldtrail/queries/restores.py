@@ -2,28 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldtrail.operators import restore_checks, schemas
-from coldtrail.plans import replay, restore, restore_verification
+from coldtrail.operators import restore_checks
+from coldtrail.operators.restore_checks import outline
+from coldtrail.plans import replay, restore, restore_requests, restore_verification
 from coldtrail.plans.baseline import open_baseline
+from coldtrail.plans.restore_verification import Origin
 from coldtrail.policy import DEFAULT_POLICY, Policy
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import Archive, Copies, sealed_archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.kafka import KafkaCluster
 from coldtrail.sources.tables import Tables
+from coldtrail.sources.versions import Versions
 from coldtrail.workspace import output_folder
 
 
-def _sealed(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> Archive:
-    if archive_dir is not None:
-        return Archive.discovered(Folder.at(spark, archive_dir)).main()
-    return Archive.sealed(Tables.in_folder(spark, data_dir)).main()
+def _sealed(spark: SparkSession, data_dir: str, archive_dir: str | None) -> Archive:
+    return sealed_archive(Tables.in_folder(spark, data_dir), archive_dir).main()
+
+
+def _copies(tables: Tables, archive_dir: str | None) -> Copies:
+    """Both copies in the tables; an archive in a folder is restored from and also explains the losses."""
+    return Copies.of(tables) if archive_dir is None else Copies(*[sealed_archive(tables, archive_dir)] * 2)
 
 
 def restore_plan(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Size an audit restore before running it: what to fetch, and whether its write batches fit."""
-    return restore.plan_audit_restore(_sealed(spark, data_dir), output_folder(spark, out), policy)
+    return restore.plan_audit_restore(_sealed(spark, data_dir, archive_dir), output_folder(spark, out), policy)
 
 
 def audit_restore(
@@ -49,10 +59,28 @@ def as_at_restore(
 
 
 def full_restore(
-    spark: SparkSession, data_dir: str, out: str | None = None, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Restore whole backups into new topics and carry the consumer groups' offsets across."""
-    return restore.full_restore(_sealed(spark, data_dir, archive_dir), output_folder(spark, out))
+    return restore.full_restore(_sealed(spark, data_dir, archive_dir), output_folder(spark, out), policy)
+
+
+def restore_request_run(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    archive_dir: str | None = None,
+    baseline_dir: str | None = None,
+) -> DataFrame:
+    """Serve each restore request: check anchor, objects, schemas and batch fit, restore, and verify the result."""
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    copies = _copies(tables, archive_dir)
+    return restore_requests.serve_requests(tables, copies, output_folder(spark, out), policy, baseline)
 
 
 def live_cluster_restore(
@@ -62,12 +90,13 @@ def live_cluster_restore(
     policy: Policy = DEFAULT_POLICY,
     bootstrap_servers: str | None = None,
     bytes_per_second: int = replay.DEFAULT_BYTES_PER_SECOND,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Prepare a rate-limited replay into Kafka; it is only sent if ``bootstrap_servers`` are given."""
-    cluster = None
+    archive, cluster = _sealed(spark, data_dir, archive_dir), None
     if bootstrap_servers is not None:
         cluster = KafkaCluster(spark, bootstrap_servers, max_message_bytes=policy.max_message_bytes)
-    return replay.replay(_sealed(spark, data_dir), output_folder(spark, out), policy, cluster, bytes_per_second)
+    return replay.replay(archive, output_folder(spark, out), policy, cluster, bytes_per_second)
 
 
 def restore_drill(
@@ -76,30 +105,48 @@ def restore_drill(
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     baseline_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Restore each topic's oldest, middle and newest day, and compare them with the source."""
     tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
-    return restore.restore_drill(_sealed(spark, data_dir), tables, output_folder(spark, out), policy, baseline)
+    archive = _sealed(spark, data_dir, archive_dir)
+    return restore.restore_drill(archive, tables, output_folder(spark, out), policy, baseline)
 
 
 def verify_restore(
-    spark: SparkSession, data_dir: str, out: str | None = None, baseline_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
+    archive_dir: str | None = None,
+    restore_dir: str | None = None,
+    verification_dir: str | None = None,
 ) -> DataFrame:
     """Prove that each restored topic is the source data, against the log or a stored baseline."""
-    tables = Tables.in_folder(spark, data_dir)
-    baseline = open_baseline(spark, baseline_dir)
-    return restore_verification.verify_restores(tables, output_folder(spark, out), baseline).drop("details")
+    tables, hazards = Tables.in_folder(spark, data_dir), None
+    if restore_dir is not None:
+        tables = restore_verification.with_target(tables, Folder.at(spark, restore_dir), policy)
+    if verification_dir is not None:
+        hazards = Versions(Folder.at(spark, verification_dir)).read("time_window_hazards")
+    origin = Origin(_copies(tables, archive_dir).working, policy, open_baseline(spark, baseline_dir), hazards)
+    decided = restore_verification.verify_restores(tables, output_folder(spark, out), origin).drop("details")
+    if restore_dir is None:
+        return decided
+    return tables.restore_runs.select("restore_id", "target_topic").join(decided, "restore_id")
 
 
 def restore_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every restored record's bookkeeping: source offsets, timestamps and the window."""
     tables = Tables.in_folder(spark, data_dir)
-    return restore_checks.record_checks(tables.restore_runs, tables.restored_records)
+    return restore_checks.record_checks(tables.restore_runs, outline(tables.restored_records))
 
 
-def restore_day_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_day_compare(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Compare restored topics with the source per day, and explain each shortfall."""
-    return restore_verification.compare_days(Tables.in_folder(spark, data_dir))
+    tables = Tables.in_folder(spark, data_dir)
+    origin = Origin(Archive.working(tables), policy)
+    return restore_verification.compare_days(tables, outline(tables.restored_records), origin)
 
 
 def restore_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,22 +155,22 @@ def restore_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_checks.record_diff(tables.restore_runs, tables.restored_records, tables.log_records)
 
 
-def restore_pad_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_pad_recovery(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many records of each restore's exact days could only come back because its window was padded."""
     tables = Tables.in_folder(spark, data_dir)
-    return restore_checks.pad_recovery(tables.restore_runs, Archive.working(tables))
+    return restore_checks.pad_recovery(tables.restore_runs, Archive.working(tables), policy)
 
 
 def restore_sample_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode an evenly spaced sample of each restored partition with the restore registry."""
     tables = Tables.in_folder(spark, data_dir)
-    target = schemas.registry(tables.registry_schemas, "target")
-    return restore_checks.sample_decode(tables.restored_records, target)
+    return restore_verification.decode_sample(tables, outline(tables.restored_records))
 
 
 def group_offset_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that a consumer group carried across by a restore resumes at the record where it stopped."""
-    return restore_verification.group_mapping(Tables.in_folder(spark, data_dir))
+    tables = Tables.in_folder(spark, data_dir)
+    return restore_verification.group_mapping(tables, outline(tables.restored_records), tables.backup_sets)
 
 
 def group_offset_translation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import consumers, retention, segments
 from coldtrail.operators.log_profile import watermarks
-from coldtrail.plans import change_records, retention_change
+from coldtrail.plans import change_records, retention_change, retention_run
 from coldtrail.plans.baseline import open_baseline
-from coldtrail.plans.retention_change import baseline_expiry
+from coldtrail.plans.retention_change import Prediction, baseline_expiry
 from coldtrail.policy import DEFAULT_POLICY, Policy
+from coldtrail.sources.archive import Copies, sealed_archive
+from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import Tables
-from coldtrail.workspace import output_folder
+from coldtrail.workspace import input_folder, output_folder, scratch
+
+
+def _prediction(tables: Tables, policy: Policy, gate_dir: str | None, baseline_dir: str | None) -> Prediction:
+    """The prediction that was approved in ``gate_dir``, or else a fresh one."""
+    if gate_dir is not None:
+        return Prediction.stored_in(Folder.at(tables.spark, gate_dir))
+    return retention_change.predict(tables, scratch(tables.spark), policy, open_baseline(tables.spark, baseline_dir))
 
 
 def segment_fate(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -21,7 +30,7 @@ def retention_prediction(
     spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each partition's new log start, and the bytes and records reclaimed."""
-    return retention_change.predict(Tables.in_folder(spark, data_dir), output_folder(spark, out), policy)
+    return retention_change.predict(Tables.in_folder(spark, data_dir), output_folder(spark, out), policy).partitions
 
 
 def staged_retention_plan(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -75,10 +84,15 @@ def prune_gate(
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     baseline_dir: str | None = None,
+    archive_dir: str | None = None,
+    sealed_dir: str | None = None,
+    verification_dir: str | None = None,
 ) -> DataFrame:
     """Decide for each topic whether its retention may safely be lowered."""
     tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
-    return retention_change.prune_gate(tables, output_folder(spark, out), policy, baseline).drop("details")
+    copies, verification = Copies.of(tables, archive_dir, sealed_dir), input_folder(spark, verification_dir)
+    decided = retention_change.prune_gate(tables, copies, output_folder(spark, out), policy, baseline, verification)
+    return decided.drop("details")
 
 
 def prune_check(
@@ -87,15 +101,55 @@ def prune_check(
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     baseline_dir: str | None = None,
+    archive_dir: str | None = None,
+    gate_dir: str | None = None,
 ) -> DataFrame:
     """Prove that the broker deleted exactly what was predicted, and that the sealed backup holds it."""
+    tables = Tables.in_folder(spark, data_dir)
+    predicted, sealed = _prediction(tables, policy, gate_dir, baseline_dir), sealed_archive(tables, archive_dir)
+    return retention_change.prune_check(tables, predicted, sealed, output_folder(spark, out), policy).drop("details")
+
+
+def broker_reclaim_check(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
+    gate_dir: str | None = None,
+) -> DataFrame:
+    """Compare the sizes that brokers report before and after the cut with the predicted deleted bytes."""
+    tables = Tables.in_folder(spark, data_dir)
+    predicted = _prediction(tables, policy, gate_dir, baseline_dir)
+    return retention_change.reclaim_check(tables, predicted, output_folder(spark, out))
+
+
+def retention_change_run(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
+    archive_dir: str | None = None,
+    sealed_dir: str | None = None,
+    verification_dir: str | None = None,
+    gate_dir: str | None = None,
+) -> DataFrame:
+    """Carry out an approved change: gate again, refuse a changed prediction, lower retention, prove the result."""
     tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
-    return retention_change.prune_check(tables, output_folder(spark, out), policy, baseline).drop("details")
+    copies, verification = Copies.of(tables, archive_dir, sealed_dir), input_folder(spark, verification_dir)
+    approved = None if gate_dir is None else Prediction.stored_in(Folder.at(spark, gate_dir))
+    folder = output_folder(spark, out)
+    return retention_run.run_retention_change(tables, copies, folder, policy, approved, baseline, verification)
 
 
 def change_record(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    verification_dir: str | None = None,
 ) -> DataFrame:
     """Assemble everything that the approver of a topic's retention change has to see."""
-    tables = Tables.in_folder(spark, data_dir)
-    return change_records.assemble_change_records(tables, output_folder(spark, out), policy)
+    tables, verification = Tables.in_folder(spark, data_dir), input_folder(spark, verification_dir)
+    return change_records.assemble_change_records(tables, output_folder(spark, out), policy, verification)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.operators import schemas
-from coldtrail.operators.restore_checks import schema_resolution
+from coldtrail.operators.restore_checks import outline, schema_resolution
 from coldtrail.plans import schema_transfer
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import Tables
@@ -33,7 +33,7 @@ def schema_import(
 def schema_resolution_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every schema id in restored data means the same in the source and the restore registry."""
     tables = Tables.in_folder(spark, data_dir)
-    return schema_resolution(tables.restored_records, schemas.registry_agreement(tables.registry_schemas))
+    return schema_resolution(outline(tables.restored_records), schemas.registry_agreement(tables.registry_schemas))
 
 
 def schema_reference_closure(spark: SparkSession, data_dir: str) -> DataFrame:

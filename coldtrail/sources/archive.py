@@ -2,25 +2,28 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import listed, named, quoted, total
 from coldtrail.functions.text import capture, matches
 from coldtrail.sources import manifests
 from coldtrail.sources.folder import Folder, spread
-from coldtrail.sources.manifests import ENTRY, KEY_PREFIX, MANIFEST_FILE, SNAPSHOT_FILE, backup_file
+from coldtrail.sources.manifests import ANCHOR_FILE, ENTRY, KEY_PREFIX, MANIFEST_FILE, SNAPSHOT_FILE, backup_file
 from coldtrail.sources.object_format import OBJECT_COLUMNS, decode_objects
 from coldtrail.sources.tables import Tables
-from coldtrail.workspace import broadcast_if_small, materialize
+from coldtrail.workspace import broadcast_bytes, broadcast_if_small, materialize
 
 ARCHIVE_ORDER = ("start_offset", "frame_no")
 RECORD_COLUMNS = ("frame_no", "record_offset", "timestamp_ms", "record_key", "record_value", "headers")
+SEALED_FOLDER = "sealed"
+MAX_KEY_RANGES = 64
 
 _FINGERPRINT = {"actual_bytes": "bigint(octet_length(content))", "actual_sha256": "sha2(content, 256)"}
+_BACKUP_FILES = {"anchor_sha256": ANCHOR_FILE, "group_snapshot": SNAPSHOT_FILE, "manifest": MANIFEST_FILE}
 _LEVELS_TO_PARTITION_FOLDERS = 4
-_ENTRY_BYTES = 256
+_MAX_OBJECT_BYTES = 2 << 30
 
 
 class ObjectStore(Protocol):
@@ -30,18 +33,21 @@ class ObjectStore(Protocol):
     def contents(self) -> DataFrame:
         """``object_key`` and ``content`` of everything in the store."""
 
+    def unlocked(self) -> DataFrame:
+        """The ``object_key`` of what the store reports as not locked."""
+
     def fetch(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``object_key`` exists, with its ``content``."""
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         """All rows, with their object's ``actual_bytes`` and ``actual_sha256``; null if it is missing."""
 
-    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
-        """The frames of each row's object, as :func:`decode_objects` gives them."""
+    def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        """The frames of each row's object, as :func:`decode_objects` gives them, with the columns to ``keep``."""
 
 
 class ObjectTable:
-    """Objects that are rows of a table with ``object_key`` and ``content``."""
+    """Objects that are rows of a table with ``object_key``, ``content`` and ``lock_mode``."""
 
     def __init__(self, objects: DataFrame):
         self.objects = objects
@@ -52,15 +58,31 @@ class ObjectTable:
     def contents(self) -> DataFrame:
         return self.objects.select("object_key", "content")
 
+    def unlocked(self) -> DataFrame:
+        return self.objects.where("lock_mode IS NULL").select("object_key")
+
     def fetch(self, rows: DataFrame) -> DataFrame:
-        return self.contents().join(broadcast_if_small(rows, _ENTRY_BYTES), "object_key")
+        """The scan is given the range of the wanted keys in each folder, so it skips what holds none of them."""
+        bounds = named(low="min(low)", high="max(high)")
+        ranges = (
+            rows.select("*", *named(low="object_key", high="object_key"))
+            .groupBy(*named(folder=capture("object_key", "(.*)/.*")))
+            .agg(*bounds, *named(size=broadcast_bytes(rows)))
+            .select("*", *named(number=f"ntile({MAX_KEY_RANGES}) OVER (ORDER BY low)"))
+            .groupBy("number")
+            .agg(*bounds, *named(size="sum(size)"))
+            .collect()
+        )
+        wanted = " OR ".join(f"object_key BETWEEN {quoted(row.low)} AND {quoted(row.high)}" for row in ranges)
+        small = broadcast_if_small(rows, sum(row["size"] for row in ranges))
+        return self.contents().where(wanted or "false").join(small, "object_key")
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         # Hashing before the join keeps the content out of the shuffle.
         return rows.join(self.objects.select("object_key", *named(**_FINGERPRINT)), "object_key", "left")
 
-    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
-        return decode_objects(self.fetch(rows), columns, keep_frameless)
+    def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        return decode_objects(self.fetch(rows.select("object_key", *keep)), columns, keep_frameless)
 
 
 class ObjectFolder:
@@ -74,31 +96,45 @@ class ObjectFolder:
         return found.select(*named(object_key=f"'{KEY_PREFIX}' || file_path", stored_bytes="size_bytes"))
 
     def inventory(self) -> DataFrame:
-        name = "substring_index(object_key, '/', -1)"
-        return self.files().where(f"{name} NOT IN ('{MANIFEST_FILE}', '{SNAPSHOT_FILE}')")
+        return self.files().where(f"substring_index(object_key, '/', -1) NOT IN ({listed(_BACKUP_FILES.values())})")
 
     def contents(self) -> DataFrame:
         return self.fetch(self.inventory().select("object_key"))
 
+    def unlocked(self) -> DataFrame:
+        """Nothing: files do not tell, so locking is left to the retention rule of their bucket."""
+        return self.folder.spark.range(0).selectExpr("string(id) AS object_key")
+
     def fetch(self, rows: DataFrame) -> DataFrame:
-        return self.folder.with_content(rows, "object_key").where("content IS NOT NULL")
+        return self._with_content(rows).where("content IS NOT NULL")
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
-        return self.folder.with_content(rows, "object_key").select(*rows.columns, *named(**_FINGERPRINT))
+        return self._with_content(rows).select(*rows.columns, *named(**_FINGERPRINT))
+
+    def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
+        dealt = spread(rows.select("object_key", *keep), work_bytes=_claimed_bytes(rows))
+        return decode_objects(dealt, columns, keep_frameless, self.folder.content_loader("object_key"))
+
+    def _with_content(self, rows: DataFrame) -> DataFrame:
+        return self.folder.with_content(rows, "object_key", work_bytes=_claimed_bytes(rows))
 
-    def decode(self, rows: DataFrame, columns: Sequence[str], keep_frameless: bool) -> DataFrame:
-        load = self.folder.content_loader("object_key")
-        return decode_objects(spread(rows, "object_key"), columns, keep_frameless, load)
+
+def _claimed_bytes(rows: DataFrame) -> int:
+    """What manifest entries say that their objects weigh. It only decides how many tasks share them."""
+    if "compressed_size" not in rows.columns:
+        return 0
+    return rows.selectExpr(total("compressed_size", f"compressed_size BETWEEN 0 AND {_MAX_OBJECT_BYTES}")).first()[0]
 
 
 def _with_backup_files(folder: Folder, backups: DataFrame) -> DataFrame:
-    """Set each backup's ``group_snapshot`` and ``manifest`` to the text of its files; null if absent."""
-    for column, name in (("group_snapshot", SNAPSHOT_FILE), ("manifest", MANIFEST_FILE)):
-        wanted = backups.drop(column, "manifest").select("*", *named(file_key=backup_file(name)))
-        found = folder.with_content(wanted, "file_key")
-        backups = found.select("*", *named(**{column: "string(content)"})).drop("file_key", "content")
-    unknown = [column for column in ("anchor_sha256", "start_offsets") if column not in backups.columns]
-    return backups.select("*", *named(**dict.fromkeys(unknown, "string(NULL)")))
+    """Set each backup's ``group_snapshot``, ``manifest`` and, unless it is given, ``anchor_sha256`` from its files."""
+    given = {"anchor_sha256"} & set(backups.columns)
+    files = {column: name for column, name in _BACKUP_FILES.items() if column not in given}
+    backups = backups.drop(*files)
+    for column, name in files.items():
+        found = folder.with_content(backups.select("*", *named(file_key=backup_file(name))), "file_key")
+        backups = found.select(*backups.columns, *named(**{column: "string(content)"}))
+    return backups if "start_offsets" in backups.columns else backups.select("*", *named(start_offsets="string(NULL)"))
 
 
 class Archive:
@@ -161,8 +197,7 @@ class Archive:
         keep_frameless: bool = False,
     ) -> DataFrame:
         """The frames of the readable objects of ``entries`` (default: all), with the entry columns to keep."""
-        wanted = (self.entries if entries is None else entries).select("object_key", *keep)
-        return self.store.decode(wanted, columns, keep_frameless)
+        return self.store.decode(self.entries if entries is None else entries, keep, columns, keep_frameless)
 
     def per_object(
         self,
@@ -180,3 +215,43 @@ class Archive:
         facts = [name for name in columns if name in OBJECT_COLUMNS]
         found = frames.groupBy(*ENTRY, "status", *facts).agg(*named(records="count(frame_no)", **aggregates))
         return entries.join(found, ENTRY, "left").fillna({"status": "missing"})
+
+
+class Copies(NamedTuple):
+    """The working and the sealed copy of the same backups."""
+
+    working: Archive
+    sealed: Archive
+
+    @classmethod
+    def of(cls, tables: Tables, archive_dir: str | None = None, sealed_dir: str | None = None) -> "Copies":
+        """The copies in the tables, or in the folders that the backup job and the seal job wrote.
+
+        The seal job's folder may be the backup job's, and need not be named then.
+        """
+        if archive_dir is None and sealed_dir is None:
+            return cls(Archive.working(tables), Archive.sealed(tables))
+        if sealed_dir is None:
+            sealed = Archive.discovered(Folder.at(tables.spark, archive_dir) / SEALED_FOLDER)
+        else:
+            sealed = sealed_archive(tables, sealed_dir)
+        return cls(working_archive(tables, archive_dir), sealed)
+
+
+def _required(folder: Folder) -> Archive:
+    if KEY_PREFIX.rstrip("/") not in folder.names():
+        raise FileNotFoundError(f"there is no archive in {folder.uri}")
+    return Archive.discovered(folder)
+
+
+def working_archive(tables: Tables, path: str | None = None) -> Archive:
+    """The working copy in the tables, or the archive in the folder at ``path``."""
+    return Archive.working(tables) if path is None else _required(Folder.at(tables.spark, path))
+
+
+def sealed_archive(tables: Tables, path: str | None = None) -> Archive:
+    """The sealed copy in the tables, or the archive in the folder at ``path``; its sealed copy if it has one."""
+    if path is None:
+        return Archive.sealed(tables)
+    folder = Folder.at(tables.spark, path)
+    return _required(folder / SEALED_FOLDER if SEALED_FOLDER in folder.names() else folder)

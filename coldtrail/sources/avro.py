@@ -26,7 +26,6 @@ READING_FIELDS = """
     exportLimitW DOUBLE, status STRING, firmwareVersion STRING, rawPayload BINARY, gridZone STRING"""
 
 _FRAMING_BYTES = 5
-_LAYOUT_BYTES = 2048
 _FLOATS = {"float": "<f4", "double": "<f8"}
 
 
@@ -132,7 +131,7 @@ def decode_values(records: DataFrame, schemas: DataFrame, fields: str = READING_
     """
     wanted_fields = StructType.fromDDL(fields)
     wanted = to_arrow_schema(wanted_fields)
-    layouts = broadcast_if_small(_layouts(schemas), _LAYOUT_BYTES)
+    layouts = broadcast_if_small(_layouts(schemas))
     labelled = records.select("*", *named(schema_id=schema_id())).join(layouts, "schema_id", "left")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,12 +80,12 @@ class Cursors:
 
 def binary_buffer(values: pa.Array) -> tuple[memoryview, np.ndarray]:
     """The bytes behind an Arrow binary column and where each value starts in them, without copying."""
-    values = values.cast(pa.large_binary())
+    width = 8 if values.type in (pa.large_binary(), pa.large_string()) else 4
     _, offsets, data = values.buffers()
-    return memoryview(data or b""), np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return memoryview(data or b""), np.frombuffer(offsets, f"i{width}", len(values) + 1, width * values.offset)
 
 
-def binary_column(data: bytes | memoryview, edges: np.ndarray) -> pa.Array:
-    """The reverse of :func:`binary_buffer`: a column whose values lie between ``edges`` in ``data``."""
-    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).cast(pa.binary())
+def joined_bytes(values: pa.Array) -> memoryview:
+    """All values of an Arrow binary column end to end, without copying."""
+    data, edges = binary_buffer(values)
+    return data[edges[0] : edges[-1]]

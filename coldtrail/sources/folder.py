@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType, BooleanType, DataType, LongType, Struc
 
 from coldtrail.sources.files import Files
 
+TASK_BYTES = 64 << 20
 _BATCH_BYTES = 32 << 20
 _ARROW_TYPES = {BinaryType(): pa.binary(), BooleanType(): pa.bool_(), LongType(): pa.int64()}
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
@@ -18,11 +19,13 @@ _LISTING_DDL = "file_path STRING, size_bytes BIGINT"
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal out rows that are small but each stand for much work, which adaptive execution would merge."""
-    spark = rows.sparkSession
-    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *columns)
+def spread(rows: DataFrame, *columns: str, work_bytes: int = 0) -> DataFrame:
+    """Deal out rows that are small but stand for ``work_bytes`` in all, which adaptive execution would merge.
+
+    Every core gets a task, and no task much more than :data:`TASK_BYTES`.
+    """
+    tasks = max(-(-work_bytes // TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *columns)
 
 
 def _file_step(uri: str, inputs: list[str], output: str, kind: pa.DataType, act: Callable[..., Any]) -> BatchStep:
@@ -100,9 +103,10 @@ class Folder:
             found = spread(found, "file_path").mapInArrow(descend(level == levels), _LISTING_DDL)
         return found.where("size_bytes IS NOT NULL")
 
-    def with_content(self, rows: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
+    def with_content(self, rows: DataFrame, key: str, spread_by: str | None = None, work_bytes: int = 0) -> DataFrame:
         """Add the ``content`` of the file that column ``key`` names; null if it is missing or not named."""
-        return self._each_file(spread(rows, spread_by or key), [key], "content", BinaryType(), Files.read)
+        dealt = spread(rows, spread_by or key, work_bytes=work_bytes)
+        return self._each_file(dealt, [key], "content", BinaryType(), Files.read)
 
     def content_loader(self, key: str) -> BatchStep:
         """:meth:`with_content` as a step inside a Python task, for content that the JVM need never see."""

@@ -37,7 +37,7 @@ def to_connector(records: DataFrame) -> DataFrame:
 def range_options(marks: DataFrame) -> dict[str, str]:
     """Options to read each partition from its ``low_offset`` up to, but not including, its ``high_offset``."""
     starts, ends = {}, {}
-    for row in marks.toLocalIterator():
+    for row in marks.collect():
         starts.setdefault(row.topic, {})[row.partition_no] = row.low_offset
         ends.setdefault(row.topic, {})[row.partition_no] = row.high_offset
     assigned = {topic: sorted(partitions) for topic, partitions in starts.items()}
@@ -69,15 +69,16 @@ class KafkaCluster:
         return self._read(self.spark.read, **range_options(marks))
 
     def fetch(self, topics: DataFrame) -> DataFrame:
-        return self._read(self.spark.read, subscribe=",".join(row.topic for row in topics.toLocalIterator()))
+        return self._read(self.spark.read, subscribe=",".join(row.topic for row in topics.collect()))
 
     def follow(self, pattern: str) -> DataFrame:
         """A stream of all topics whose names match, from their log start."""
         return self._read(self.spark.readStream, subscribePattern=pattern, startingOffsets="earliest")
 
-    def send(self, records: DataFrame) -> None:
+    def send(self, records: DataFrame, batch_bytes: int) -> None:
         producer = {
             "kafka.acks": "all",
+            "kafka.batch.size": batch_bytes,
             "kafka.enable.idempotence": "true",
             "kafka.max.request.size": self.max_message_bytes,
         }

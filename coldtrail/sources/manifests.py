@@ -8,6 +8,7 @@ from coldtrail.functions.text import capture_number, strict_json
 KEY_PREFIX = "backups/"
 MANIFEST_FILE = "manifest.json"
 SNAPSHOT_FILE = "consumer-groups-snapshot.json"
+ANCHOR_FILE = "manifest.sha256"
 
 BACKUP_PARTITION = ["backup_id", "partition_no"]
 ENTRY = [*BACKUP_PARTITION, "start_offset"]

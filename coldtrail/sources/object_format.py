@@ -3,7 +3,7 @@
 An object is a header, a compressed payload of frames and a footer; all numbers are little-endian. A frame is
 its length (u32), timestamp and offset (i64), key and value (i32 length, negative for null, then the bytes),
 a header count (u16), and per header its key (u16 length) and its value. Frames are built by
-:func:`coldtrail.functions.encoding.archive_frames`.
+:func:`coldtrail.functions.encoding.archive_frame`.
 """
 
 import hashlib
@@ -13,13 +13,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldtrail.functions.encoding import canonical, record_hash
-from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer
+from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer, joined_bytes
+from coldtrail.sources.files import PendingFile
 from coldtrail.sources.folder import BatchStep
 
 # Constants of the object layout. The header holds mark, version, codec, two zero bytes, record count, first
@@ -35,6 +36,7 @@ READABLE = "readable"
 
 _MIN_FRAME_BYTES = 30
 _MIN_HEADER_BYTES = 6
+_VALUE_START_BYTES = 5
 _BATCH_BYTES = 16 << 20
 
 OBJECT_COLUMNS = {
@@ -55,19 +57,44 @@ FRAME_COLUMNS = {
     "record_key": pa.binary(),
     "record_value": pa.binary(),
     "headers": pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])),
-    "value_bytes": pa.int64(),
-    "header_count": pa.int32(),
-    "canonical": pa.binary(),
-    "record_hash": pa.binary(),
+    "record_bytes": pa.int64(),
+    "value_start": pa.binary(),
 }
-# Frame columns that spare the content a trip through the JVM. They need the object's partition_no.
-_ENCODED_COLUMNS = {"canonical": canonical(), "record_hash": record_hash()}
 
 
-def pack_object(payload: bytes, records: int, first_offset: int, last_offset: int) -> bytes:
-    header = struct.pack(HEADER_LAYOUT, START_MARK, VERSION, ZSTD, records, first_offset, last_offset)
-    body = zstandard.ZstdCompressor(level=ZSTD_LEVEL).compress(payload)
-    return b"".join([header, body, struct.pack(FOOTER_LAYOUT, zlib.crc32(body, zlib.crc32(header)), END_MARK)])
+class ObjectWriter:
+    """Compresses frames into one object as they come. Without a ``file`` the object is only measured."""
+
+    RESULT = "compressed_size BIGINT, sha256 STRING"
+
+    def __init__(self, file: PendingFile | None, records: int, first_offset: int, last_offset: int, payload_bytes: int):
+        self._file, self._digest, self._crc, self._size = file, hashlib.sha256(), 0, 0
+        self._compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL).compressobj(size=payload_bytes)
+        self._append(struct.pack(HEADER_LAYOUT, START_MARK, VERSION, ZSTD, records, first_offset, last_offset))
+
+    def _append(self, piece: bytes) -> None:
+        self._crc, self._size = zlib.crc32(piece, self._crc), self._size + len(piece)
+        self._digest.update(piece)
+        if self._file:
+            self._file.write(piece)
+
+    def add_payload(self, payload: bytes | memoryview) -> None:
+        self._append(self._compressor.compress(payload))
+
+    def write(self, frames: pa.Array) -> None:
+        self.add_payload(joined_bytes(frames))
+
+    def close(self) -> tuple[int, str]:
+        self._append(self._compressor.flush())
+        self._append(struct.pack(FOOTER_LAYOUT, self._crc, END_MARK))
+        if self._file:
+            self._file.commit()
+        return self._size, self._digest.hexdigest()
+
+
+def payload_of(content: memoryview) -> bytes | memoryview:
+    """The uncompressed frames of a readable object."""
+    return _Object(content, zstandard.ZstdDecompressor()).payload
 
 
 def _decompress(body: memoryview, decompressor: zstandard.ZstdDecompressor) -> bytes | None:
@@ -184,12 +211,6 @@ class _Frames:
         cuts = np.flatnonzero(np.diff(self._ends[self._sound] // _BATCH_BYTES)) + 1
         return [rows for rows in np.split(self._sound, cuts) if len(rows)]
 
-    def column(self, name: str, rows: np.ndarray, owners: pa.RecordBatch) -> pa.Array:
-        """A frame column for a slice, or a column of the ``owners`` of its frames."""
-        if encoding := _ENCODED_COLUMNS.get(name):
-            return encoding.encode(*(self.column(part, rows, owners) for part in encoding.columns))
-        return getattr(self, name)(rows) if name in FRAME_COLUMNS else owners[name]
-
     def frame_no(self, rows: np.ndarray) -> pa.Array:
         return pa.array(self._frame_no[rows], pa.int32())
 
@@ -208,16 +229,26 @@ class _Frames:
     def record_value(self, rows: np.ndarray) -> pa.Array:
         return self._cursors.gather(self._values[rows])
 
-    def value_bytes(self, rows: np.ndarray) -> pa.Array:
-        return pa.array(self._values[rows, 1], mask=self._values[rows, 1] < 0)
+    def value_start(self, rows: np.ndarray) -> pa.Array:
+        """Enough of each value to tell its schema id."""
+        starts, lengths = self._values[rows].T
+        return self._cursors.gather(np.column_stack([starts, np.minimum(lengths, _VALUE_START_BYTES)]))
 
-    def header_count(self, rows: np.ndarray) -> pa.Array:
-        return pa.array(self._header_counts[rows], pa.int32())
-
-    def headers(self, rows: np.ndarray) -> pa.Array:
+    def _header_slots(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the headers of these frames are noted, and where each frame's begin among them."""
         counts = self._header_counts[rows]
         edges = np.concatenate([[0], np.cumsum(counts)])
-        slots = np.arange(edges[-1]) + np.repeat(self._first_header[rows] - edges[:-1], counts)
+        return np.arange(edges[-1]) + np.repeat(self._first_header[rows] - edges[:-1], counts), edges
+
+    def record_bytes(self, rows: np.ndarray) -> pa.Array:
+        """As :func:`coldtrail.functions.records.record_size`, without sending the content to the JVM for it."""
+        slots, edges = self._header_slots(rows)
+        characters = pc.utf8_length(self._cursors.gather(self._header_keys[slots]).view(pa.string())).to_numpy()
+        in_headers = np.diff(np.cumsum(np.append(0, characters + self._header_values[slots, 1].clip(0)))[edges])
+        return pa.array(self._keys[rows, 1].clip(0) + self._values[rows, 1].clip(0) + in_headers)
+
+    def headers(self, rows: np.ndarray) -> pa.Array:
+        slots, edges = self._header_slots(rows)
         keys = self._cursors.gather(self._header_keys[slots]).view(pa.string())
         values = self._cursors.gather(self._header_values[slots])
         pairs = pa.StructArray.from_arrays([keys, values], ["key", "value"])
@@ -262,7 +293,7 @@ def decode_objects(
             names = facts.column_names + frame_columns
             for rows in frames.slices():
                 owners = facts.take(frames.owner[rows])
-                fields = [frames.column(name, rows, owners) for name in frame_columns]
+                fields = [getattr(frames, name)(rows) for name in frame_columns]
                 yield pa.record_batch(owners.columns + fields, names)
             if keep_frameless:
                 frameless = facts.filter([not item.frame_ends for item in group])

@@ -34,6 +34,7 @@ SCHEMAS = {
         refs ARRAY<STRUCT<name: STRING, subject: STRING, version: INT>>""",
     "evidence_files": "run_id BIGINT, file_path STRING, content STRING",
     "price_pages": "region_name STRING, page_no INT, body STRING",
+    "log_dir_reports": "run_id BIGINT, stage STRING, content STRING",
 }
 
 PARTITION = ["topic", "partition_no"]

@@ -6,6 +6,9 @@ from coldtrail.functions.sql import named, quoted
 from coldtrail.functions.text import capture, capture_number
 from coldtrail.sources.folder import Folder
 
+#: Where jobs file their evidence below their own folder, in one subfolder per run.
+EVIDENCE_FOLDER = "evidence"
+
 
 def broker_files(log_dir: Folder, stage: str) -> DataFrame:
     """A listing of a broker's log folder. Only time indexes are read; segments are merely measured."""

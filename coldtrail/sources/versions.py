@@ -2,64 +2,90 @@
 
 Every run writes a new numbered subfolder and marks it complete as its last step. Readers only look at
 complete ones, so a stopped run leaves the previous state readable. One writer at a time is assumed.
+
+Changes are folded together in tiers, like the digits of a counter. After n of them a reader opens about log n
+versions, and each row has been rewritten about log n times.
 """
 
 import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named
 from coldtrail.functions.text import capture_number
 from coldtrail.sources.folder import Folder
+from coldtrail.workspace import write_tables
 
-MAX_CHANGES = 16
+#: So many versions of one tier become one of the next.
+FOLDED_TOGETHER = 16
 
 _NAME = r"v([0-9]{8})"
 _MARKER = "_COMPLETE"
 
 
+class _Version(NamedTuple):
+    number: int
+    #: The earliest version that this one replaces; its own number if it only adds.
+    replaces_from: int
+    tier: int
+    batch_id: int | None
+
+
 class Versions:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def _names(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(_NAME, name)]
+    def _numbers(self) -> list[int]:
+        return [int(name[1:]) for name in self.folder.names() if re.fullmatch(_NAME, name)]
 
-    def _newest_first(self) -> Iterator[tuple[Folder, dict]]:
-        for name in reversed(self._names()):
-            marker = (self.folder / name).files.read(_MARKER)
-            if marker is not None:
-                yield self.folder / name, json.loads(marker)
+    def _folder_of(self, number: int) -> Folder:
+        return self.folder / f"v{number:08d}"
+
+    def _in_force(self) -> Iterator[_Version]:
+        """Newest first. The markers of replaced versions are not even read."""
+        replaced_from = float("inf")
+        for number in reversed(self._numbers()):
+            if number < replaced_from and (marker := self._folder_of(number).files.read(_MARKER)):
+                noted = json.loads(marker)
+                replaced_from = noted.get("replaces_from", 0 if noted["whole"] else number)
+                yield _Version(number, replaced_from, noted.get("tier", 0), noted["batch_id"])
 
     def latest(self) -> Folder | None:
-        return next((version for version, _ in self._newest_first()), None)
+        return next((self._folder_of(version.number) for version in self._in_force()), None)
 
     def current(self) -> list[Folder]:
-        """The last whole version and the changes published since, newest first."""
-        versions = []
-        for version, marker in self._newest_first():
-            versions.append(version)
-            if marker["whole"]:
-                break
-        return versions
+        """The versions that make up the current state, newest first."""
+        return [self._folder_of(version.number) for version in self._in_force()]
+
+    def superseded(self) -> list[Folder]:
+        """The earlier versions, finished or not, that no reader needs any more and that may be expired."""
+        needed = {version.number for version in self._in_force()}
+        return [self._folder_of(n) for n in self._numbers() if n < max(needed, default=0) and n not in needed]
 
     def ends_with(self, batch_id: int) -> bool:
         """Whether this streaming batch was the last one published, as it is when a batch is replayed."""
-        return next((marker["batch_id"] == batch_id for _, marker in self._newest_first()), False)
+        return next((version.batch_id == batch_id for version in self._in_force()), False)
 
     @contextmanager
-    def publish(self, whole: bool = True, batch_id: int | None = None) -> Iterator[Folder]:
-        """A new folder to write into. It replaces all earlier ones if ``whole``, else it adds to them."""
-        number = max((int(name[1:]) for name in self._names()), default=0) + 1
-        version = self.folder / f"v{number:08d}"
-        yield version
-        version.files.write(_MARKER, json.dumps({"whole": whole, "batch_id": batch_id}).encode())
-
-    def _numbered(self, table: str) -> DataFrame:
-        paths = [(version / table).uri for version in self.current() if table in version.names()]
+    def publish(
+        self, whole: bool = True, batch_id: int | None = None, folding: Sequence[_Version] = ()
+    ) -> Iterator[Folder]:
+        """A new folder to write into. It replaces all earlier ones if ``whole``, else only those it is ``folding``."""
+        number = max(self._numbers(), default=0) + 1
+        yield self._folder_of(number)
+        marker = {"whole": whole, "batch_id": batch_id}
+        if folding:
+            marker |= {"replaces_from": folding[-1].replaces_from, "tier": folding[-1].tier + 1}
+        self._folder_of(number).files.write(_MARKER, json.dumps(marker).encode())
+
+    def _numbered(self, table: str, versions: Sequence[_Version] | None = None) -> DataFrame:
+        folders = self.current() if versions is None else [self._folder_of(version.number) for version in versions]
+        paths = [(folder / table).uri for folder in folders if table in folder.names()]
         if not paths:
             raise FileNotFoundError(f"no table {table} has been published in {self.folder.uri}")
         number = capture_number("_metadata.file_path", f".*/{_NAME}/.*")
@@ -77,14 +103,31 @@ class Versions:
         """
         if len(self.current()) <= 1:
             return self.read(table)
-        newest = self._numbered(claims or table).groupBy(*keys).agg(*named(_version="max(_version)"))
-        rows = self._numbered(table)
-        return rows.join(newest, [*keys, "_version"], "left_semi").select(*rows.columns).drop("_version")
+        return _newest(self._numbered(table), self._numbered(claims or table), keys)
+
+    def _due_for_folding(self) -> list[_Version]:
+        """The newest versions, as far as the next one completes their tiers."""
+        versions, due, tier = list(self._in_force()), [], 0
+        while len(same := list(takewhile(lambda v: v.tier == tier, versions[len(due) :]))) + 1 >= FOLDED_TOGETHER:
+            due, tier = due + same, tier + 1
+        return due
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Publish changed rows of the folder's only table; many changes are folded into a whole version."""
-        whole = len(self.current()) > MAX_CHANGES
-        if whole:
-            rows = rows.unionByName(self.read_by_key(table, keys).join(rows, list(keys), "left_anti"))
-        with self.publish(whole, batch_id) as version:
+        """Publish changed rows of the folder's only table."""
+        if due := self._due_for_folding():
+            earlier = self._numbered(table, due)
+            rows = rows.unionByName(_newest(earlier, earlier, keys).join(rows, list(keys), "left_anti"))
+        with self.publish(False, batch_id, due) as version:
             version.write(table, rows)
+
+    def append(self, added: dict[str, DataFrame], batch_id: int | None = None, **state: DataFrame) -> None:
+        """Publish more rows of the ``added`` tables, along with ``state`` tables to be read from :meth:`latest`."""
+        if due := self._due_for_folding():
+            added = {name: rows.unionByName(self._numbered(name, due).drop("_version")) for name, rows in added.items()}
+        with self.publish(False, batch_id, due) as version:
+            write_tables(version, **added, **state)
+
+
+def _newest(rows: DataFrame, claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = claims.groupBy(*keys).agg(*named(_version="max(_version)"))
+    return rows.join(newest, [*keys, "_version"], "left_semi").select(*rows.columns).drop("_version")

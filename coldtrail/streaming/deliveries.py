@@ -6,7 +6,7 @@ also the unit of parallelism, so a hot partition is spread over all tasks.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -59,3 +59,21 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
     return grouped.applyInPandasWithState(
         unseen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
     ).drop("block")
+
+
+def first_wide_deliveries(
+    stream: DataFrame, keys: Sequence[str], offset: str, prefer: str | None = None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """:func:`first_deliveries` for rows with content, which then never leaves the JVM.
+
+    Returns a stream of all rows together with the identities of the first deliveries, and the function that picks
+    those rows from a stored batch of it.
+    """
+    identity = [*keys, offset, prefer] if prefer else [*keys, offset]
+    firsts = first_deliveries(stream.select(*identity), keys, offset, prefer).select("*", *named(_is_first="true"))
+
+    def pick(batch: DataFrame) -> DataFrame:
+        rows = batch.where("_is_first IS NULL").dropDuplicates(identity)
+        return rows.join(batch.where("_is_first"), identity, "left_semi").select(*stream.columns)
+
+    return stream.unionByName(firsts, allowMissingColumns=True), pick

@@ -5,24 +5,24 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coldtrail.functions.encoding import ARCHIVE_FRAME, as_stored
 from coldtrail.functions.sql import named
 from coldtrail.operators import archiving
 from coldtrail.operators.digests import archive_digests
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.tables import PARTITION, RECORD
-from coldtrail.streaming.deliveries import first_deliveries
+from coldtrail.sources.tables import PARTITION
+from coldtrail.streaming.deliveries import first_wide_deliveries
 from coldtrail.streaming.runner import results, start
+from coldtrail.workspace import materialize
 
 
-def _append_batch(frames: DataFrame, batch_id: int, out: Folder, object_max_bytes: int) -> None:
+def _append_batch(records: DataFrame, batch_id: int, out: Folder, object_max_bytes: int) -> None:
     """Objects first, then manifests, then the batch's receipt. Each step can be repeated without harm."""
     archive, now_ms, earlier = out / "archive", time.time_ns() // 10**6, results(out).latest()
-    plan = archiving.plan_objects(frames.select("*", *named(object_max_bytes=f"{object_max_bytes}L")), "frame_bytes")
+    plan = archiving.plan_objects(records.select("*", *named(object_max_bytes=f"{object_max_bytes}L")))
     with results(out).publish(batch_id=batch_id) as version:
-        packed = archiving.pack_objects(frames, plan, archive, as_stored("frame")).drop("object_no")
+        packed = archiving.pack_objects(records, plan, archive).drop("object_no")
         added = version.write("objects", packed.select("*", *named(uploaded_at=f"{now_ms}L")))
         topics, entries = added.select("topic").distinct(), added
         if earlier:
@@ -37,9 +37,12 @@ def back_up_incrementally(
     log: DataFrame, out: Folder, object_max_bytes: int = archiving.DEFAULT_OBJECT_BYTES, interval: str | None = None
 ) -> StreamingQuery:
     """Archive every record of the stream exactly once, in whatever order and however often it arrives."""
-    frames = log.select(*RECORD, "timestamp_ms", ARCHIVE_FRAME.column().alias("frame"))
-    fresh = first_deliveries(frames, PARTITION, "record_offset").select("*", *named(frame_bytes="octet_length(frame)"))
-    return start(fresh, out, lambda batch, batch_id: _append_batch(batch, batch_id, out, object_max_bytes), interval)
+    stream, firsts_of = first_wide_deliveries(log, PARTITION, "record_offset")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _append_batch(materialize(firsts_of(batch)), batch_id, out, object_max_bytes)
+
+    return start(stream, out, append, interval)
 
 
 def incremental_archive(out: Folder) -> Archive:

@@ -1,14 +1,12 @@
 """Watch a live log: daily statistics, late records, and backups that fall behind."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldtrail.functions.binary import byte_count
 from coldtrail.functions.sql import named
-from coldtrail.functions.times import utc_day
 from coldtrail.operators.digests import with_day
-from coldtrail.operators.log_profile import distinct_records, with_clock
+from coldtrail.operators.log_profile import with_clock
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
@@ -17,7 +15,7 @@ from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.sources.versions import Versions
 from coldtrail.streaming.deliveries import first_deliveries
 from coldtrail.streaming.runner import results, start, with_stored_totals
-from coldtrail.workspace import broadcast_if_small, write_tables
+from coldtrail.workspace import broadcast_if_small
 
 PARTITION_DAY = [*PARTITION, "day"]
 
@@ -56,57 +54,42 @@ def daily_stats(out: Folder) -> DataFrame:
     return results(out).read_by_key("days", PARTITION_DAY)
 
 
-def settled_days(log: DataFrame, policy: Policy) -> DataFrame:
-    """A stream that gives each day's statistics once, when the expected lateness has passed.
-
-    For sinks that cannot take corrections. Unlike :func:`track_daily_stats` it ignores records that come later
-    than expected, and those stamped after the wall clock, which would otherwise close every open day.
-    """
-    return (
-        _sized(log)
-        .select("*", *named(event_time="timestamp_millis(timestamp_ms)"))
-        .where("event_time <= current_timestamp()")
-        .withWatermark("event_time", f"{policy.lateness_ms} milliseconds")
-        .dropDuplicatesWithinWatermark(RECORD)
-        .groupBy(*PARTITION, F.window("event_time", "1 day"))
-        .agg(*named(**_DAILY_AGGREGATES))
-        .select(*PARTITION, *named(day=utc_day("min_ts")), *_DAILY)
-    )
-
-
 def track_late_records(log: DataFrame, out: Folder, policy: Policy, interval: str | None = None) -> StreamingQuery:
-    """Append to :func:`late_records`. Each partition's offsets must rise from batch to batch, repeats aside.
+    """Append to :func:`late_records`. Each partition's offsets should rise from batch to batch, repeats aside.
 
     A partition's state is one row: its last offset, stamped with its clock. Put in front of the next batch, it
-    carries the clock into the same chunked computation that the batch jobs use.
+    carries the clock into the same chunked computation that the batch jobs use. A new record below that offset
+    can no longer be judged; it goes to :func:`out_of_order_records`, and counts towards the clock from then on.
     """
 
     def append(records: DataFrame, batch_id: int) -> None:
-        if earlier := results(out).latest():
-            clocks = earlier.read("clocks")
-            read_to = clocks.select(*PARTITION, *named(read_to="record_offset"))
-            fresh = records.join(
-                broadcast_if_small(read_to), PARTITION, "left"
-            ).where("(record_offset <= read_to) IS NOT TRUE")
-            records = fresh.drop("read_to").unionByName(clocks)
-        late = with_clock(records).where("lateness_ms > 0")
-        with results(out).publish(whole=False, batch_id=batch_id) as version:
-            write_tables(
-                version,
-                late_records=late.select("*", *named(beyond_pad=f"lateness_ms > {policy.lateness_ms}")),
-                clocks=records.groupBy(*PARTITION).agg(
-                    *named(record_offset="max(record_offset)", timestamp_ms="max(timestamp_ms)")
-                ),
-            )
-
-    stamps = log.select(*RECORD, "timestamp_ms")
-    return start(stamps, out, append, interval, lambda batch: distinct_records(batch, "timestamp_ms"))
+        clocks = earlier.read("clocks") if (earlier := results(out).latest()) else records.limit(0)
+        read_to = broadcast_if_small(clocks.select(*PARTITION, *named(read_to="record_offset")))
+        placed = records.join(read_to, PARTITION, "left")
+        behind = placed.where("record_offset <= read_to")
+        ahead = placed.where("(record_offset <= read_to) IS NOT TRUE").drop("read_to")
+        in_order = _clocks(clocks.unionByName(behind.drop("read_to"))).unionByName(ahead)
+        late = with_clock(in_order).where("lateness_ms > 0")
+        late = late.select("*", *named(beyond_pad=f"lateness_ms > {policy.lateness_ms}"))
+        results(out).append({"late_records": late, "out_of_order": behind}, batch_id, clocks=_clocks(in_order))
+
+    stamps = first_deliveries(log.select(*RECORD, "timestamp_ms"), PARTITION, "record_offset")
+    return start(stamps, out, append, interval)
+
+
+def _clocks(records: DataFrame) -> DataFrame:
+    return records.groupBy(*PARTITION).agg(*named(record_offset="max(record_offset)", timestamp_ms="max(timestamp_ms)"))
 
 
 def late_records(out: Folder) -> DataFrame:
     return results(out).read("late_records")
 
 
+def out_of_order_records(out: Folder) -> DataFrame:
+    """The records that first arrived after their partition had been ``read_to`` a higher offset."""
+    return results(out).read("out_of_order")
+
+
 def fix_horizons(archive: Archive, predicted: DataFrame, out: Folder) -> None:
     """Store the offset that each partition is ``archived_to`` and its ``predicted_log_start``.
 

@@ -1,7 +1,6 @@
 """Consume restored topics so that each source record is delivered once, even if it was restored twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldtrail.functions.records import source_offset
@@ -9,9 +8,8 @@ from coldtrail.functions.sql import named
 from coldtrail.operators.restore_checks import TRACED
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import RESTORED_PARTITION
-from coldtrail.streaming.deliveries import first_deliveries
+from coldtrail.streaming.deliveries import first_wide_deliveries
 from coldtrail.streaming.runner import results, start
-from coldtrail.workspace import write_tables
 
 
 def deliver_once(restored: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
@@ -20,20 +18,16 @@ def deliver_once(restored: DataFrame, out: Folder, interval: str | None = None)
     Each partition's target offsets must rise from batch to batch, repeats aside.
     """
     identified = restored.select("*", *named(traced=TRACED, identity=f"coalesce({source_offset()}, target_offset)"))
-    # Nested values would become Python objects one by one on their way through pandas; one text does not.
-    flat = identified.withColumn("headers", F.to_json("headers"))
-    firsts = first_deliveries(flat, [*RESTORED_PARTITION, "traced"], "identity", prefer="target_offset")
-    firsts = firsts.withColumn("headers", F.from_json("headers", restored.schema["headers"].dataType))
+    stream, firsts_of = first_wide_deliveries(identified, [*RESTORED_PARTITION, "traced"], "identity", "target_offset")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with results(out).publish(whole=False, batch_id=batch_id) as version:
-            write_tables(
-                version,
-                delivered=batch.where("traced").select(*restored.columns, *named(source_offset="identity")),
-                quarantine=batch.where("NOT traced").select(*restored.columns),
-            )
-
-    return start(firsts, out, append, interval)
+        added = {
+            "delivered": firsts_of(batch.where("traced")).select(*restored.columns, *named(source_offset="identity")),
+            "quarantine": firsts_of(batch.where("NOT traced")).select(*restored.columns),
+        }
+        results(out).append(added, batch_id)
+
+    return start(stream, out, append, interval)
 
 
 def delivered(out: Folder) -> DataFrame:

@@ -4,8 +4,8 @@ Results that several steps read are written as tables below ``spark.checkpoint.d
 of any executor, and they give the optimizer true sizes to choose joins by.
 """
 
+import atexit
 import functools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,37 +16,45 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from coldtrail.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
+# What a row costs in a broadcast hash table beyond its texts and bytes.
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+_made_outside_scopes: list[Folder] = []
 
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="coldtrail-", ignore_cleanup_errors=True)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
+def _shared_root(spark: SparkSession) -> Folder:
+    """``spark.checkpoint.dir``, or else a folder of the warehouse, as long as all executors can reach that."""
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return Folder.at(spark, configured)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder().name
+    return Folder.at(spark, warehouse) / "coldtrail-scratch"
 
 
 def scratch(spark: SparkSession) -> Folder:
-    """A new, empty folder on shared storage. It lasts until the enclosing :func:`scratch_scope` ends."""
-    folder = Folder.at(spark, _shared_root(spark)) / f"coldtrail-{uuid.uuid4().hex}"
-    _made_in_scope.get([]).append(folder)
+    """A new, empty folder on shared storage. It lasts until the enclosing :func:`scratch_scope` or the program ends."""
+    folder = _shared_root(spark) / f"coldtrail-{uuid.uuid4().hex}"
+    _made_in_scope.get(_made_outside_scopes).append(folder)
     return folder
 
 
+def _remove(made: list[Folder]) -> None:
+    for folder in made:
+        folder.files.delete_all()
+
+
+atexit.register(_remove, _made_outside_scopes)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, and nothing else.
@@ -59,8 +67,7 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            folder.files.delete_all()
+        _remove(made)
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
@@ -68,6 +75,10 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return scratch(spark) if path is None else Folder.at(spark, path)
 
 
+def input_folder(spark: SparkSession, path: str | None) -> Folder | None:
+    return None if path is None else Folder.at(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the stored result.
 
@@ -78,13 +89,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scratch(rows.sparkSession).write("rows", rows)
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: int = 128) -> DataFrame:
-    """Count ``rows`` and mark them for broadcast if they fit; else joins shuffle them and split skewed keys.
+def broadcast_bytes(rows: DataFrame) -> str:
+    """An aggregate for the memory that ``rows`` take when they are broadcast."""
+    sizes = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Measure ``rows`` and mark them for broadcast if they fit; else joins shuffle them and split skewed keys.
 
     For the small side of a join with records or objects. Left to itself, Spark would learn the true size only
-    after it has begun to shuffle the large side. Materialize rows that are dear to compute first.
+    after it has begun to shuffle the large side. Materialize rows that are dear to compute first, or pass their
+    :func:`broadcast_bytes` as ``size``.
     """
-    return F.broadcast(rows) if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
+    size = rows.selectExpr(broadcast_bytes(rows)).collect()[0][0] if size is None else size
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
-from tests.awkward.documents import add_evidence, add_prices, add_registries
+from tests.awkward.documents import add_evidence, add_log_dir_reports, add_prices, add_registries
 from tests.awkward.topics import TopicMaker
 from tests.building import write_tables
 
@@ -37,4 +37,5 @@ def build_awkward_tables(folder: Path, seed: int = 2) -> Path:
     add_prices(tables)
     for rows in tables.values():
         rng.shuffle(rows)
+    add_log_dir_reports(tables)
     return write_tables(folder, **tables)

@@ -129,6 +129,22 @@ def add_evidence(tables, rng):
     tables["evidence_files"] += [(*key, "\n".join(lines)) for key, lines in files.items()]
 
 
+def add_log_dir_reports(tables):
+    """What brokers said around the cut: the truth in run 1, and in run 2 a few figures that are off or absent."""
+    for stage in ("gate", "after"):
+        sizes = [
+            {"partition": path.split("/")[0], "size": size, "isFuture": False}
+            for path, listed_at, size, _ in tables["broker_files"]
+            if listed_at == stage and path.endswith(".log")
+        ]
+        odd = [{"partition": name, "size": 2**33 * (stage == "gate")} for name in ("no-such-0", "backups-0")]
+        odd += [{"partition": f"only-{stage}-1", "size": 0}, {"partition": "worn-0", "size": 9}]
+        for run, items in ((1, sizes), (2, odd)):
+            folders = [{"partitions": items[::2]}, {}, {"partitions": items[1::2]}]
+            report = json.dumps({"brokers": [{"logDirs": folders}]})
+            tables["log_dir_reports"].append((run, stage, f"asking\n{report}\r\n {report}\n{report[:-1]}"))
+
+
 def _page(*items):
     names = "skuName", "meterName", "tierMinimumUnits", "retailPrice"
     return json.dumps({"Items": [dict(zip(names, item)) for item in items]})

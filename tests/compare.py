@@ -1,9 +1,17 @@
 """Compare a DataFrame with expected rows, in any order."""
 
 import math
+import tomllib
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+COLUMNS = tomllib.loads(Path(__file__).with_name("columns.toml").read_text())
+
+
+def assert_columns(frame: DataFrame, query: str) -> None:
+    assert [f"{name} {kind}" for name, kind in frame.dtypes] == COLUMNS[query]
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

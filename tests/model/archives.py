@@ -299,3 +299,18 @@ def stray_objects(estate):
         yield from (
             (bucket, key, len(content)) for key, (content, _) in estate.bucket(bucket).items() if key not in named
         )
+
+
+def topic_history(estate):
+    for topic in {*(name for name, _ in estate.log), *estate.main_sealed}:
+        starts = {partition: low for partition, (low, _) in estate.marks_of(topic, "after").items()}
+        held = {(r.partition, r.offset): r for r in estate.records_of(topic) if r.offset >= starts.get(r.partition, 0)}
+        for _, record in estate.main_sealed[topic].archived if topic in estate.main_sealed else ():
+            if record.offset < starts.get(record.partition, 0):
+                held.setdefault((record.partition, record.offset), record)
+        history, source = by_day(held[key] for key in sorted(held)), by_day(estate.records_of(topic))
+        for key in {*history, *source}:
+            found, wanted = history.get(key, []), source.get(key, [])
+            live = sum(record.offset >= starts.get(record.partition, 0) for record in found)
+            lost = sum((record.partition, record.offset) not in held for record in wanted)
+            yield topic, *key, live, len(found) - live, digest(found), lost, digest(found) == digest(wanted)

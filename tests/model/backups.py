@@ -94,6 +94,26 @@ def seal_backup(estate):
         yield copy.backup_id, action, *copied, unlocked, not unlocked and after.anchored and intact
 
 
+def archive_compaction(estate):
+    for name, copy in estate.working.items():
+        limit = max(estate.catalog.get(copy.topic, {}).get("object_max_bytes") or 0, 0) or 134217728
+        for partition, entries in copy.partitions.items():
+            merged, previous = {}, None
+            for entry in entries:
+                if entry.status != "readable" or archives.checksum_status(entry, entry.content) != "ok":
+                    previous = None
+                    continue
+                if previous is None or entry.start_offset != previous.end_offset + 1:
+                    stretch, written = entry.start_offset, 0
+                merged.setdefault((stretch, written // limit), []).append(entry)
+                previous, written = entry, written + sum(len(frame(record)) for record in entry.records)
+            for parts in merged.values():
+                held = [record for entry in parts for record in entry.records]
+                payload, span = b"".join(map(frame, held)), (parts[0].start_offset, parts[-1].end_offset)
+                described = len(parts), len(held), *bounds(record.ts for record in held), len(payload), sha(payload)
+                yield name, partition, *span, *described, len(pack(held))
+
+
 def age(entry):
     return entry.end_timestamp if entry.uploaded_at is None else entry.uploaded_at
 

@@ -1,9 +1,10 @@
 """Restores and their proofs."""
 
 from collections import Counter
-from itertools import pairwise
+from copy import copy as shallow_copy
+from itertools import batched, pairwise
 
-from tests.model.archives import differences
+from tests.model.archives import checksum_status, differences
 from tests.model.estate import (
     AUDIT_DAYS,
     AUDIT_WINDOW,
@@ -14,6 +15,7 @@ from tests.model.estate import (
     by_day,
     day_of,
     grouped,
+    identical,
     inside,
     selects,
     size,
@@ -81,12 +83,15 @@ def full_restore(estate):
 
 def live_cluster_restore(estate):
     for topic, copy in estate.main_sealed.items():
-        for partition, records in copy.restore().items():
-            sizes = [
-                61 + sum(record_size(r) + 80 for r in records[at : at + 250]) for at in range(0, len(records), 250)
-            ]
-            oversized = sum(batch > 1048588 for batch in sizes)
-            yield f"{topic}-restored", partition, len(records), len(sizes), sum(sizes), oversized, 0, "planned"
+        restored, rows = copy.restore(), []
+        for partition, entries in copy.partitions.items():
+            records, skipped = restored.get(partition, []), sum(entry.status != "readable" for entry in entries)
+            sizes = [61 + sum(record_size(record) + 80 for record in batch) for batch in batched(records, 250)]
+            if records or skipped:
+                oversized = sum(batch > 1048588 for batch in sizes)
+                rows.append((partition, len(records), len(sizes), sum(sizes), oversized, 0, skipped))
+        status = "refused" if any(oversized or skipped for *_, oversized, _, skipped in rows) else "planned"
+        yield from ((f"{topic}-restored", *row, status) for row in rows)
 
 
 def restore_drill(estate):
@@ -227,3 +232,36 @@ def verify_restore(estate):
             None if run.group_id is None else bool(groups) and all(row[-1] for row in groups),
         )
         yield run.restore_id, records, *flags, False not in flags
+
+
+def request_obstacle(estate, copy, window):
+    if copy is None or not copy.anchored:
+        return "anchor"
+    if any(e.status != "readable" or checksum_status(e, e.content) != "ok" for e in copy.entries if selects(window, e)):
+        return "objects"
+    for identifier in {schema_id(record) for record in flat(copy.restore(window))} - {None}:
+        known = estate.source.get(identifier)
+        if not identical(known, estate.target.get(identifier, known)):
+            return "schemas"
+    largest = max((record_size(record) for _, record in copy.archived), default=0)
+    return "batch_fit" if 250 * (largest + 80) + 61 > 1048588 else None
+
+
+def restore_request_run(estate):
+    checks = "offsets_increasing create_time_preserved inside_window days_match differences_explained".split()
+    checks += ["samples_decode", "schemas_resolve"]
+    for run in estate.runs:
+        copy, window = estate.sealed.get(run.backup_id), (run.window_start_ms, run.window_end_ms)
+        if stop := request_obstacle(estate, copy, window):
+            yield run.restore_id, stop, None, None, None
+            continue
+        after = shallow_copy(estate)
+        after.runs, after.target = [run], estate.source | estate.target
+        after.restored = {
+            (run.restore_id, partition): [record._replace(offset=number) for number, record in enumerate(records)]
+            for partition, records in copy.restore(window).items()
+        }
+        ((_, restored, *flags),) = verify_restore(after)
+        failed = ",".join(sorted(name for name, flag in zip(checks, flags) if not flag))
+        differing = sum(must_match and status != "same" for *_, status, must_match in restore_day_compare(after))
+        yield run.restore_id, "verify" if failed else None, restored, failed, differing

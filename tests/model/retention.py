@@ -3,7 +3,7 @@
 from fractions import Fraction
 
 from tests.model.backups import all_ok, backup_flags
-from tests.model.estate import CUT, DAY, MARGIN, NOW, bounds, grouped
+from tests.model.estate import CUT, DAY, MARGIN, NOW, bounds, grouped, parsed
 from tests.model.segment_rules import (
     again,
     ambiguous,
@@ -144,3 +144,45 @@ def prune_check(estate):
         )
         reclaimed = float(round(Fraction(100 * (before - after), before), 2)) if before else None
         yield topic, before, after, reclaimed, sum(p.start - p.low for p in partitions), *flags, all(flags)
+
+
+def broker_reclaim_check(estate):
+    predicted = {topic: sum(total_size(p.deleted) for p in found) for topic, found in by_topic(predictions(estate))}
+    items = [
+        (report["run_id"], item["partition"].rpartition("-")[0], report["stage"], item["size"])
+        for report in estate.rows("log_dir_reports")
+        for line in report["content"].split("\n")
+        if line.startswith("{")
+        for broker in (parsed(line) or {}).get("brokers") or []
+        for folder in broker.get("logDirs") or []
+        for item in folder.get("partitions") or []
+    ]
+    for (run, topic), found in grouped(items, lambda item: item[:2]).items():
+        sizes = {stage: sum(item[3] for item in own) for stage, own in grouped(found, lambda item: item[2]).items()}
+        freed, wanted = sizes["gate"] - sizes["after"] if len(sizes) == 2 else None, predicted.get(topic)
+        if freed is None or wanted is None:
+            status = "unreported" if freed is None else "unpredicted"
+        else:
+            status = "match" if freed == wanted else "more" if freed > wanted else "less"
+        yield run, topic, sizes.get("gate"), sizes.get("after"), freed, wanted, status, status == "match"
+
+
+def retention_change_run(estate):
+    gated, checked = ({row[0] for row in check(estate) if row[-1]} for check in (prune_gate, prune_check))
+    reclaims = grouped(broker_reclaim_check(estate), lambda row: row[1])
+    surprised = {row[1] for row in consumer_out_of_range(estate) if row[-1] == "mismatch"}
+    for topic, row in estate.catalog.items():
+        fresh = [p for p in predictions(estate) if p.topic == topic]
+        approved = [again(p, CUT - DAY) for p in fresh]
+        changed = [s for then, now in zip(approved, fresh) for s in now.deleted[len(then.deleted) :]]
+        failures = {
+            "gate": topic not in gated,
+            "prediction": bool(changed),
+            "prune_check": topic not in checked,
+            "reclaim": topic not in reclaims or not all(found[-1] for found in reclaims[topic]),
+            "consumers": topic in surprised,
+        }
+        stop = next((step for step, failed in failures.items() if failed), None)
+        before = {config["name"]: config["value"] for config in row["configs"] or []}.get("retention.ms")
+        setting = before if stop in ("gate", "prediction") else str(30 * DAY)
+        yield topic, sum(total_size(p.deleted) for p in approved), len(changed), total_size(changed), stop, setting

@@ -8,7 +8,6 @@ import pytest
 from pyspark import TaskContext
 
 from coldtrail.cli import COMMANDS
-from coldtrail.functions.encoding import ARCHIVE_FRAME
 from coldtrail.operators import archiving
 from coldtrail.operators.archive_retention import plan_by_size
 from coldtrail.plans import archive_audit, archive_pruning, exports
@@ -115,9 +114,7 @@ def test_a_task_that_dies_after_writing_is_retried_without_harm(spark, data_dir,
             os._exit(1)
 
     records = snapshot_records(Tables.in_folder(spark, data_dir(**TOPIC)))
-    calm, shaken = (
-        archiving.pack_objects(records, archiving.plan_objects(records), out / name, ARCHIVE_FRAME) for name in "ab"
-    )
+    calm, shaken = (archiving.pack_objects(records, archiving.plan_objects(records), out / name) for name in "ab")
     assert_rows(shaken.mapInArrow(die_once, shaken.schema), rows_of(calm))
     assert contents(out_path / "a") == contents(out_path / "b")
 

@@ -3,13 +3,14 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 import zstandard
 
 from coldtrail.sources import object_format
 from coldtrail.sources.archive import RECORD_COLUMNS
 from coldtrail.sources.avro import decode_values
-from coldtrail.sources.object_format import decode_objects, pack_object
+from coldtrail.sources.object_format import ObjectWriter, decode_objects
 from tests.awkward.documents import READINGS, avro_schema
 from tests.building import record
 from tests.compare import assert_rows
@@ -74,8 +75,12 @@ def test_a_malformed_frame_spoils_its_own_object_only(frame, monkeypatch, batch_
     assert_rows(decode_objects(frame("n INT, content BINARY", contents), RECORD_COLUMNS), expected)
 
 
-def test_packed_objects_read_back_without_the_library():
-    assert unpack(pack_object(PAYLOAD, 3, 7, 9)) == ("readable", (3, 7, 9), HELD)
+def test_packed_objects_read_back_without_the_library(out):
+    writer = ObjectWriter(out.files.create("object"), 3, 7, 9, len(PAYLOAD))
+    for held in (HELD[:1], [], HELD[1:]):
+        writer.write(pa.array(list(map(frame_bytes, held)), pa.binary()))
+    size, _ = writer.close()
+    assert unpack(out.files.read("object")) == ("readable", (3, 7, 9), HELD) and size == out.files.size("object")
 
 
 def registry_of(frame, schemas):

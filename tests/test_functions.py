@@ -3,11 +3,10 @@ import struct
 from datetime import date
 from fractions import Fraction
 
-import pyarrow as pa
 import pytest
 
 from coldtrail.functions import binary, display, partitioner, records, text, times
-from coldtrail.functions.encoding import ARCHIVE_FRAME, archive_frames, canonical
+from coldtrail.functions.encoding import archive_frame, canonical_bytes
 from coldtrail.functions.sql import exact_quotient, quoted
 from coldtrail.policy import Policy, TimeWindow
 from tests.building import log_row, record
@@ -68,17 +67,15 @@ def test_policy_derives_its_windows_from_now():
 
 def test_records_encode_byte_for_byte(frame):
     log = frame("log_records", [log_row("t", item) for item in ODD_RECORDS]).coalesce(1)
-    encoded = log.selectExpr("*", f"{records.archive_frame_size()} AS size").select(
-        canonical().column(), ARCHIVE_FRAME.column(), "size"
-    )
+    encoded = log.selectExpr(canonical_bytes(), archive_frame(), records.archive_frame_size())
     frames = [formats.frame(formats.with_bookkeeping(item)) for item in ODD_RECORDS]
     assert rows_of(encoded) == list(zip(map(formats.canonical, ODD_RECORDS), frames, map(len, frames)))
 
 
-def test_a_header_key_that_overflows_its_frame_field_is_refused():
-    number, data = pa.array([0]), pa.array([b""])
-    with pytest.raises(OverflowError):
-        archive_frames(number, number, data, data, pa.array([[{"key": "k" * 65_536, "value": b""}]]))
+def test_a_header_key_that_overflows_its_frame_field_is_refused(frame):
+    log = frame("log_records", [log_row("t", record(0, headers=[("k" * 65_536, b"")]))])
+    with pytest.raises(Exception, match="does not fit"):
+        log.selectExpr(archive_frame()).collect()
 
 
 def test_the_last_header_counts_even_if_it_is_unusable(frame):

@@ -5,9 +5,8 @@ import random
 import pytest
 
 from coldtrail import workspace
-from coldtrail.functions.encoding import canonical
-from coldtrail.operators import digests
-from coldtrail.operators.folds import RecordFold, write_text_files
+from coldtrail.operators import digests, folds
+from coldtrail.operators.folds import without_floods, write_text_files
 from coldtrail.operators.offset_sets import count_below, offset_set
 from coldtrail.operators.ordered import as_of, chunks_of_ranges, greatest, join_ranges, least, previous, running, summed
 from coldtrail.sources.archive import Archive
@@ -75,31 +74,30 @@ def day_rows(records):
         yield "t", partition, day, len(held), held[0].ts, held[0].ts, held[0].offset, held[-1].offset, digest(held)
 
 
-@pytest.mark.parametrize("rows_per_task", [10**6, 300])
-def test_digests_ignore_row_order_repeats_batches_and_legs(frame, rng, setting, records, rows_per_task):
+@pytest.mark.parametrize("flood_rows, batch_rows", [(10**6, 5), (90, 1)])
+def test_digests_ignore_row_order_repeats_batches_and_floods(
+    frame, rng, setting, records, monkeypatch, flood_rows, batch_rows
+):
     rows = [log_row("t", item) for item in records + rng.choices(records, k=300)]
     log = frame("log_records", rng.sample(rows, len(rows)))
-    with setting(digests.ROWS_PER_TASK_SETTING, rows_per_task), setting(
-        "spark.sql.execution.arrow.maxRecordsPerBatch", 5
-    ):
+    monkeypatch.setattr(folds, "FLOOD_ROWS", flood_rows)
+    monkeypatch.setattr(folds, "MAX_FLOODS", 2)
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
         assert_rows(digests.day_digests(log), day_rows(records))
 
 
-def test_oversized_archive_days_are_hashed_in_legs(spark, data_dir, setting, records, monkeypatch):
+def test_archive_days_are_the_same_when_nothing_may_be_broadcast(spark, data_dir, setting, records, monkeypatch):
     archive = Archive.working(
         Tables.in_folder(spark, data_dir(**backup_of("t", [records[at : at + 100] for at in range(0, 700, 100)])))
     )
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
-    with setting(digests.ROWS_PER_TASK_SETTING, 200), setting("spark.sql.autoBroadcastJoinThreshold", -1):
-        result = digests.archive_digests(archive, [*PARTITION, "day"])
-        assert any("leg=2" in path for path in result.inputFiles())
-        assert_rows(result, day_rows(records))
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        assert_rows(digests.archive_digests(archive, [*PARTITION, "day"]), day_rows(records))
 
 
-def test_copies_of_one_record_collapse_before_the_shuffle(frame):
-    log = frame("log_records", [log_row("t", record(5))] * 200).coalesce(1)
-    (block,) = RecordFold(PARTITION, ["record_offset"]).pack(log, canonical()).collect()
-    assert sha(bytes(block["_data"])) == digest([record(5)])
+def test_a_flood_of_one_record_collapses_before_the_shuffle(frame):
+    log = frame("log_records", [log_row("t", record(5))] * 2 * folds.FLOOD_ROWS + [log_row("t", record(500))] * 2)
+    assert_rows(without_floods(log, PARTITION, "record_offset").select("record_offset"), [(5,), (500,), (500,)])
 
 
 def test_swapping_two_records_changes_the_tree_digest(frame):

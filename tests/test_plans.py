@@ -5,9 +5,16 @@ import re
 import pytest
 
 from coldtrail.cli import COMMANDS
+from coldtrail.operators import schemas
 from coldtrail.operators.digests import day_digests
+from coldtrail.plans.restore_verification import Origin, verify_restores
+from coldtrail.policy import DEFAULT_POLICY
+from coldtrail.sources import object_format
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.tables import Tables
+from coldtrail.workspace import materialize
+from tests.building import backup_of, record
+from tests.model.estate import AUDIT_WINDOW, INSTANT
 
 ORDERED_OVER_RECORDS = [
     "partition_profile",
@@ -46,10 +53,64 @@ def test_values_are_not_read_where_they_do_not_matter(spark, awkward, plan_of, n
     assert "record_offset" in plan and "record_value" not in plan
 
 
-def test_day_digests_shuffle_the_log_once(spark, awkward, plan_of):
-    assert plan_of(lambda: day_digests(Tables.in_folder(spark, awkward.folder).log_records)).count("Exchange") == 1
+def test_day_digests_send_the_values_through_one_shuffle_and_into_python_once(spark, awkward, setting):
+    with setting("spark.sql.maxMetadataStringLength", 999):
+        days = day_digests(Tables.in_folder(spark, awkward.folder).log_records)
+        days.collect()
+        plan = days._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == plan.count("REPARTITION_BY_COL") == plan.count("record_value:binary") == 1
 
 
 def test_objects_are_filtered_at_the_scan_and_decoded_without_a_shuffle(spark, awkward, plan_of):
     plan = plan_of(Archive.sealed(Tables.in_folder(spark, awkward.folder)).records)
     assert "EqualTo(bucket_name,sealed)" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_the_keys_of_the_wanted_objects_are_pushed_into_the_scan(spark, data_dir, plan_of):
+    archive = Archive.sealed(Tables.in_folder(spark, data_dir(**backup_of("t", [[record(n)] for n in range(9)]))))
+    plan = plan_of(lambda: archive.records(entries=archive.entries.where("start_offset BETWEEN 3 AND 5")))
+    assert "GreaterThanOrEqual(object_key,backups/t/3), LessThanOrEqual(object_key,backups/t/5)" in plan
+
+
+@pytest.mark.parametrize(
+    "name, decoded", [("verify_backup", 4), ("audit_restore", 1), ("as_at_restore", 4), ("full_restore", 4)]
+)
+def test_no_object_is_decoded_twice(spark, data_dir, monkeypatch, name, decoded):
+    opened, decompress = spark.sparkContext.accumulator(0), object_format._decompress
+
+    def counting(*arguments):
+        opened.add(1)
+        return decompress(*arguments)
+
+    monkeypatch.setattr(object_format, "_decompress", counting)
+    stamps = [0, AUDIT_WINDOW[0], INSTANT - 1, INSTANT]
+    COMMANDS[name](spark, data_dir(**backup_of("t", [[record(*stamp)] for stamp in enumerate(stamps)]))).collect()
+    assert opened.value == decoded
+
+
+def test_verifying_a_restore_reads_its_records_three_times(spark, awkward, out):
+    read, tables = spark.sparkContext.accumulator(0), Tables.in_folder(spark, awkward.folder)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = tables.restored_records.mapInArrow(counting, tables.restored_records.schema)
+    verify_restores(tables.replacing(restored_records=counted), out, Origin(Archive.working(tables), DEFAULT_POLICY))
+    assert read.value == 3 * len(awkward.rows("restored_records"))
+
+
+def test_refs_that_no_used_schema_reaches_are_never_expanded(frame, monkeypatch):
+    def schema(number, refs):
+        return number, "source", None, "{}", [(f"s{number}", 1)], [("part", f"s{ref}", 1) for ref in refs]
+
+    def counting(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    hub = [schema(0, range(1000, 2000)), *(schema(n, [0] * (n >= 2000)) for n in range(1000, 3000)), schema(1, [1000])]
+    stored, source = [], schemas.registry(frame("registry_schemas", hub), "source")
+    monkeypatch.setattr(schemas, "materialize", counting)
+    closure = schemas.reference_closure(frame("topic STRING, schema_id BIGINT", [("t", 1)]), source, source)
+    assert closure.count() == max(rows.count() for rows in stored) == 2

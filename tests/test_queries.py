@@ -3,7 +3,8 @@
 import pytest
 
 from coldtrail.cli import COMMANDS
-from tests.compare import assert_rows
+from coldtrail.plans import restore_requests
+from tests.compare import assert_columns, assert_rows
 from tests.model import backups, model_of, restores, retention, source
 
 MODELLED = [name for name in COMMANDS if model_of(COMMANDS[name])]
@@ -13,10 +14,15 @@ MODELLED = [name for name in COMMANDS if model_of(COMMANDS[name])]
 def test_query_on_awkward_tables(spark, awkward, name):
     expected = list(model_of(COMMANDS[name])(awkward))
     assert expected
-    assert_rows(COMMANDS[name](spark, awkward.folder), expected)
+    result = COMMANDS[name](spark, awkward.folder)
+    assert_columns(result, name)
+    assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", ["end_to_end_run", "verify_restore", "cost_model", "backup_duration_model"])
+@pytest.mark.parametrize(
+    "name",
+    "end_to_end_run restore_request_run verify_restore archive_compaction cost_model backup_duration_model".split(),
+)
 def test_query_on_empty_tables(spark, data_dir, name):
     assert_rows(COMMANDS[name](spark, data_dir()), [])
 
@@ -43,3 +49,9 @@ def test_awkward_tables_pass_and_fail_every_gate(awkward, model):
 def test_awkward_tables_stop_the_procedure_at_every_gate(awkward):
     stops = {row[1] for row in backups.end_to_end_run(awkward)}
     assert stops == {"baseline", "schema_export", "verify", "prune_gate", None}
+
+
+def test_awkward_tables_stop_requests_and_changes_at_every_step(awkward):
+    assert {row[1] for row in restores.restore_request_run(awkward)} == {*restore_requests.STEPS, None}
+    assert {row[4] for row in retention.retention_change_run(awkward)} >= {"gate", "reclaim", "consumers"}
+    assert len({row[6] for row in retention.broker_reclaim_check(awkward)}) == 5

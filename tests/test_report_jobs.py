@@ -32,7 +32,7 @@ def test_a_second_prune_gate_reports_how_its_prediction_differs(spark, data_dir,
     retention.prune_gate(spark, tables, out.uri)
     assert_rows(Versions(out).read("topics").select("deleted_segments", "kept_bytes"), [(1, 20)])
     retention.prune_gate(spark, tables, out.uri, Policy(now_ms=NOW + 10 * DAY))
-    assert_rows(Versions(out).read("prediction_changes"), [("t", 0, 1, False, True)])
+    assert_rows(Versions(out).read("prediction_changes"), [("t", 0, 1, False, True, 10)])
     assert_rows(Versions(out).read("consumers"), [("g", "t", 0, 1, 2, False)])
 
 
@@ -44,6 +44,8 @@ def test_change_records_agree_with_the_checks_that_they_cite(spark, awkward, out
         (topic, topic in verified, freed.get(topic, 0), len(awkward.marks_of(topic))) for topic in awkward.catalog
     ]
     assert_rows(summary.select("topic", "verified", "deleted_bytes", "partitions"), expected)
+    gated = {row[0] for row in retention_model.prune_gate(awkward) if row[-1]}
+    assert {row.topic for row in summary.where("ready").collect()} <= gated
     open_points = dict(rows_of(summary.select("topic", "open_points")))
     assert open_points["sound.a-1-2"] == ""
     assert "consumer groups not acknowledged" in open_points["unacknowledged"]

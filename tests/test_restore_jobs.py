@@ -4,15 +4,12 @@ import json
 
 import pytest
 
-from coldtrail.operators import evidence
-from coldtrail.operators.restore_checks import sample_decode
+from coldtrail.operators.restore_checks import even_sample, outline, sample_decode
 from coldtrail.operators.schemas import registry
-from coldtrail.plans import procedure, replay
-from coldtrail.plans import restore
+from coldtrail.plans import procedure, replay, restore
 from coldtrail.plans.restore import restored_table
 from coldtrail.policy import DEFAULT_POLICY, Policy
-from coldtrail.queries import archives, backups, restores
-from coldtrail.sources import trees
+from coldtrail.queries import archives, backups, evidence, restores
 from coldtrail.sources.archive import Archive, ObjectTable
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
@@ -98,8 +95,9 @@ def test_verification_stores_differing_days_and_notes_doubled_headers(spark, dat
 
 def test_small_samples_are_evenly_spaced(spark, awkward):
     tables = Tables.in_folder(spark, awkward.folder)
-    sample = sample_decode(tables.restored_records, registry(tables.registry_schemas, "target"), size=7)
-    assert_rows(sample, restore_model.restore_sample_decode(awkward, 7))
+    sample = even_sample(tables.restored_records, outline(tables.restored_records), size=7)
+    decoded = sample_decode(sample, registry(tables.registry_schemas, "target"))
+    assert_rows(decoded, restore_model.restore_sample_decode(awkward, 7))
 
 
 def test_translated_offsets_are_upserted(spark, data_dir, out):
@@ -112,14 +110,16 @@ def test_translated_offsets_are_upserted(spark, data_dir, out):
 
 
 class ListCluster:
-    """Stands in for a cluster with one partition, and loses the acknowledgement of one wave."""
+    """Stands in for a cluster with one partition, and breaks off in the middle of one wave."""
 
     def __init__(self, frame, failing_wave=None):
         self.frame, self.failing_wave, self.waves = frame, failing_wave, []
 
-    def send(self, records):
+    def send(self, records, batch_bytes):
         self.waves.append(records.collect())
+        self.batch_bytes = batch_bytes
         if len(self.waves) == self.failing_wave:
+            self.waves[-1].pop()
             raise ConnectionError
 
     def fetch(self, topics):
@@ -142,13 +142,35 @@ def test_a_replay_is_paced_resumes_and_resets_groups_by_what_arrived(spark, fram
     assert replay.replay(archive, out, **arguments).first().status == "acknowledged"
 
     sent = [[row.source_offset for row in wave] for wave in cluster.waves]
-    assert sent == [[10, 11, 12, 13], [14, 15, 16, 17], [14, 15, 16, 17], [18, 19, 20, 21]]
+    assert sent == [[10, 11, 12, 13], [14, 15, 16], [17], [18, 19, 20, 21]]
+    assert cluster.batch_bytes == 2 * (55 + 80) + 61
     assert len(pauses) == 3 and all(0 < pause <= replay.WAVE_SECONDS for pause in pauses)
-    assert Versions(out / "group_resets").latest().files.read("groups/g.csv") == b"t-restored,0,13\n"
+    assert Versions(out / "group_resets").latest().files.read("groups/g.csv") == b"t-restored,0,9\n"
     with pytest.raises(FileExistsError):
         replay.replay(archive, out / "second", **arguments)
 
 
+def test_a_replay_refuses_topics_with_unread_objects_or_oversized_batches(spark, frame, data_dir, out):
+    parts = [backup_of(topic, [[record(0)], [record(1)]]) for topic in ("whole", "holed", "gone")]
+    parts.append(backup_of("large", [[record(0, value=bytes(900))]]))
+    lost = ("backups/holed/1", "backups/gone/0", "backups/gone/1")
+    tables = data_dir(
+        backup_sets=[row for part in parts for row in part["backup_sets"]],
+        store_objects=[row for part in parts for row in part["store_objects"] if row[0] not in lost],
+    )
+    cluster = ListCluster(frame)
+    archive = Archive.sealed(Tables.in_folder(spark, tables))
+    schedule = replay.replay(archive, out, Policy(max_message_bytes=900), cluster)
+    expected = [
+        ("whole-restored", 2, 0, 0, "acknowledged"),
+        ("holed-restored", 1, 1, 0, "refused"),
+        ("gone-restored", 0, 2, 0, "refused"),
+        ("large-restored", 1, 0, 1, "refused"),
+    ]
+    assert_rows(schedule.select("target_topic", "records", "skipped_objects", "oversized_batches", "status"), expected)
+    assert {row.topic for wave in cluster.waves for row in wave} == {"whole-restored"}
+
+
 def test_an_interrupted_procedure_resumes_without_redoing_phases(spark, awkward, out, monkeypatch):
     def interrupted(run, topics, version):
         real_backup(run, topics, version)
@@ -168,9 +190,11 @@ def test_an_interrupted_procedure_resumes_without_redoing_phases(spark, awkward,
         backups.end_to_end_run(spark, awkward.folder, out.uri)
     assert_rows(backups.end_to_end_run(spark, awkward.folder, out.uri), backup_model.end_to_end_run(awkward))
 
-    filed = trees.evidence_files(out / "evidence", run_id=1)
-    assert_rows(evidence.phase_timings(filed).select("phase", "attempts"), [(phase, 1) for phase in procedure.PHASES])
-    gates = dict(rows_of(evidence.latest_gates(filed).select("gate", "status")))
+    timings = evidence.phase_timings(spark, "unused", evidence_dir=out.uri)
+    assert_rows(timings.select("run_id", "phase", "attempts"), [(1, phase, 1) for phase in procedure.PHASES])
+    gates = dict(rows_of(evidence.latest_gate_results(spark, "unused", evidence_dir=out.uri).select("gate", "status")))
+    with pytest.raises(FileNotFoundError, match="RUN_ID"):
+        evidence.evidence_report(spark, "unused", evidence_dir=(out / "sealed").uri)
     assert (
         gates["verify.007.content_matches"], gates["verify_restore.sound.a-1-2.content_matches"]
     ) == ("FAIL", "PASS")

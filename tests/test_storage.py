@@ -10,6 +10,7 @@ import pytest
 from coldtrail import workspace
 from coldtrail.queries.source import bounded_log_scan, broker_segment_inventory
 from coldtrail.sources import kafka, versions
+from coldtrail.sources.folder import TASK_BYTES, spread
 from coldtrail.sources.tables import check_schema
 from coldtrail.sources.versions import Versions
 from tests.compare import assert_rows
@@ -52,11 +53,26 @@ def test_a_stopped_writer_leaves_the_last_version_readable(spark, out):
 
 
 def test_upserts_survive_being_folded_together(frame, out, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_CHANGES", 1)
-    for step in range(4):
+    monkeypatch.setattr(versions, "FOLDED_TOGETHER", 2)
+    for step in range(6):
         Versions(out).upsert("t", frame("k INT, v INT", [(-1, step), (step, step)]), ["k"])
-    assert len(Versions(out).current()) == 2
-    assert_rows(Versions(out).read_by_key("t", ["k"]), [(-1, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
+    assert [version.read("t").count() for version in Versions(out).current()] == [3, 5]
+    assert_rows(Versions(out).read_by_key("t", ["k"]), [(-1, 5), *((step, step) for step in range(6))])
+
+
+def test_appended_tables_are_folded_in_tiers(spark, out, monkeypatch):
+    monkeypatch.setattr(versions, "FOLDED_TOGETHER", 3)
+    open_versions = []
+    for step in range(10):
+        Versions(out).append({"t": spark.range(step, step + 1, 1, 1)}, step)
+        open_versions.append(len(Versions(out).current()))
+    assert open_versions == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and len(Versions(out).superseded()) == 8
+    assert Versions(out).ends_with(9)
+    assert_rows(Versions(out).read("t"), zip(range(10)))
+
+
+def test_work_is_spread_by_its_bytes(spark):
+    assert [spread(spark.range(9), work_bytes=n * TASK_BYTES).rdd.getNumPartitions() for n in (0, 300)] == [4, 300]
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
@@ -70,17 +86,25 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch(cluster)
+        workspace.scratch(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/local"}, sparkContext=context))
+
+
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse(spark, tmp_path):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert workspace.scratch(session).uri.startswith(f"file:{tmp_path}/")
 
 
-def test_only_tables_of_checked_size_are_broadcast(spark, monkeypatch, setting, capsys):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 24)
+def test_only_tables_of_measured_size_are_broadcast(spark, monkeypatch, setting, capsys):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
     with setting("spark.sql.autoBroadcastJoinThreshold", -1):
-        for rows in (3, 4):
-            spark.range(9).join(workspace.broadcast_if_small(spark.range(rows), row_bytes=8), "id").explain()
-            assert ("BroadcastHashJoin" in capsys.readouterr().out) == (rows == 3)
+        for value, fits in (("'short'", True), ("repeat('x', 400)", False), ("array(repeat('x', 400))", False)):
+            rows = spark.range(3).selectExpr("id", f"{value} AS value")
+            spark.range(9).join(workspace.broadcast_if_small(rows), "id").explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) == fits
 
 
 def test_a_log_with_another_schema_is_refused(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Streaming jobs must end in the batch result, however deliveries, stops and replays fall."""
 
 import random
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,11 +14,10 @@ from coldtrail.queries import streams
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.tables import Tables
 from coldtrail.streaming import incremental_backup, monitoring, restore_consumer
-from coldtrail.streaming.runner import follow_table
 from tests.building import arrow_table, log_row, record
 from tests.compare import assert_rows
 from tests.model import streams as model
-from tests.model.estate import DAY, traced
+from tests.model.estate import traced
 
 
 def deliver(folder: Path, table: str, number: int, rows: list) -> None:
@@ -85,21 +83,14 @@ def test_lag_is_counted_against_fixed_horizons(spark, feed, awkward, out):
 def test_restored_records_are_delivered_once_or_quarantined(feed, awkward, out):
     delivered = feed(streams.follow_restores, "restored_records", rising_by="target_offset")
     identity = "restore_id", "partition_no", "source_offset", "target_offset", "timestamp_ms"
-    assert_rows(delivered.select(*identity, record_sha256("source_offset")), model.stream_restore_dedup(awkward))
+    assert_rows(delivered.selectExpr(*identity, record_sha256("source_offset")), model.stream_restore_dedup(awkward))
     untraced = sum(len(records) - len(traced(records)) for records in awkward.restored.values())
     assert restore_consumer.quarantined(out).count() == untraced > 0
 
 
-def test_days_settle_after_the_expected_lateness_despite_future_stamps(spark, tmp_path, out):
-    far_future = 100_000 * DAY
-    deliveries = [[(0, 10 * DAY), (1, 12 * DAY), (2, far_future)], [(0, 10 * DAY), (3, 10 * DAY + 5)], [(4, 15 * DAY)]]
-    for number, stamps in enumerate(deliveries):
+def test_a_new_record_below_the_offsets_read_is_set_aside_and_not_dropped(spark, tmp_path, out):
+    for number, stamps in enumerate([[(0, 50), (2, 60)], [(1, 70), (0, 50)], [(1, 70), (3, 65)]]):
         deliver(tmp_path, "log_records", number, [log_row("t", record(*stamp)) for stamp in stamps])
-        days = monitoring.settled_days(
-            follow_table(spark, "log_records", str(tmp_path / "log_records.parquet")), DEFAULT_POLICY
-        )
-        writer = days.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
-        writer.start(str(tmp_path / "days")).awaitTermination()
-    assert_rows(
-        spark.read.parquet(str(tmp_path / "days")), [("t", 0, date(1970, 1, 11), 2, 10 * DAY, 10 * DAY + 5, 0, 3, 2)]
-    )
+        late = streams.follow_late_records(spark, str(tmp_path), out.uri)
+    assert_rows(monitoring.out_of_order_records(out), [("t", 0, 1, 70, 2)])
+    assert_rows(late, [("t", 0, 3, 65, 70, 5, False)])
