@@ -32,6 +32,20 @@ def as_lists(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
 
 
+def as_binaries(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Runs of values as their bytes, which Spark moves far more cheaply than it does arrays."""
+    edges = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, edges.buffers()[1], pa.py_buffer(values.tobytes())])
+
+
+def from_binaries(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`as_binaries`."""
+    packed = packed.cast(pa.binary())
+    _, edges, data = packed.buffers()
+    edges = np.frombuffer(edges, np.int32, len(packed) + 1, 4 * packed.offset)
+    return np.diff(edges) // dtype.itemsize, np.frombuffer(memoryview(data or b"")[edges[0] : edges[-1]], dtype)
+
+
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 

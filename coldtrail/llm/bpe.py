@@ -1,13 +1,7 @@
-"""Byte-level BPE by a deterministic tokenization automaton (Berglund, Martens and van der Merwe, 2024).
-
-The automaton's arcs are labelled with tokens, and it accepts exactly the token sequences that BPE produces. So a
-word has one accepted path whose labels spell it: encoding finds that path by table look-ups, without ranking or
-merging pairs, and decoding emits the labels again.
-"""
+"""Byte-level BPE: texts are split into words, an automaton encodes each distinct word, and its labels decode."""
 
 import json
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +12,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import as_lists, as_struct
+from coldtrail.llm.arrays import as_lists, as_struct, from_binaries, offsets_of
 from coldtrail.llm.batches import SLICE_BYTES, map_texts, slices
+from coldtrail.llm.bpe_automaton import Automaton
 
 # Letters and numbers that are newer than Unicode 16. The vocabularies' own pre-tokenizer takes them for symbols.
 _NEWER_LETTERS = (
@@ -31,112 +26,46 @@ _NEWER_LETTERS = (
     r"\U000323b0-\U0003ffff"
 )
 _NEWER_NUMBERS = r"\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
-_LETTER = rf"[a-zA-Z[\p{{L}}--[{_NEWER_LETTERS}]]]"
-_NUMBER = rf"[\p{{N}}--[{_NEWER_NUMBERS}]]"
-# How byte-level vocabularies split a text into words before merging.
-WORD_PATTERN = rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+"
-
+_WHITE, _LETTER, _NUMBER, _OTHER = range(4)
+_KINDS = regex.compile(rf"(?V1s)(\s)|([\p{{L}}--[{_NEWER_LETTERS}]])|([\p{{N}}--[{_NEWER_NUMBERS}]])|(.)")
+# English endings that are words of their own.
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # Vocabulary files write these bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_START = 0
-_NO_TOKEN = -1
-_CACHED_WORDS = 1 << 18
-_CACHED_WORD_LENGTH = 32
-
-
-@dataclass(frozen=True)
-class Automaton:
-    """All arcs with one label lead to one state, so the table only has to tell which arcs a state lacks.
 
-    ``token`` may follow ``state`` unless bit ``columns[token]`` of ``missing[state]`` is set, and then leads to
-    ``targets[token]``. ``prefixes`` maps each label to its token, and the beginnings of labels to -1.
-    """
-
-    prefixes: dict[bytes, int]
-    columns: array
-    targets: array
-    missing: list[bytes]
 
-    @classmethod
-    def compile(cls, tokens: dict[bytes, int], merges: Sequence[tuple[bytes, bytes]]) -> "Automaton":
-        """Start with one state that accepts all bytes, and add one gadget for each merge, in order.
+def split_words(texts: list[str]) -> pa.ListArray:
+    """Each text as the words, in UTF-8, that byte-level vocabularies merge within.
 
-        The gadget for ``left + right`` puts an arc with the merged label beside every path ``left, right``, and then
-        turns the arcs labelled ``left`` to a copy of their target that lacks the arc ``right``.
-        """
-        columns, blocked = _columns(merges)
-        lacks = {bytes([byte]): 0 for byte in range(256)}
-        for (left, right), (first, end) in zip(merges, blocked):
-            lacks[left + right] = lacks[right]
-            lacks[left] |= (1 << end) - (1 << first)
-
-        states, size = {0: _START}, max(tokens.values()) + 1
-        prefixes = {label[:length]: _NO_TOKEN for label in lacks for length in range(1, len(label))}
-        column_of, target_of = array("i", [0]) * size, array("i", [0]) * size
-        for label, arcs in lacks.items():
-            prefixes[label] = token = tokens[label]
-            column_of[token], target_of[token] = columns[label], states.setdefault(arcs, len(states))
-        width = max(column_of) // 8 + 1
-        return cls(prefixes, column_of, target_of, [arcs.to_bytes(width, "little") for arcs in states])
-
-    def encode(self, word: bytes) -> list[int]:
-        """The labels of the accepted path that spells ``word``.
-
-        Longer labels are tried first. Each beginning of the word has one accepted path too, so no place is
-        visited twice and the time is linear in the word's length.
-        """
-        prefixes, columns, path = self.prefixes, self.columns, []
-        place, state, choices = 0, _START, []
-        while place < len(word):
-            missing = self.missing[state]
-            for end in range(place + 1, len(word) + 1):
-                token = prefixes.get(word[place:end])
-                if token is None:
-                    break
-                if token != _NO_TOKEN and not missing[columns[token] >> 3] >> (columns[token] & 7) & 1:
-                    choices.append((len(path), token, end))
-            depth, token, place = choices.pop()
-            path[depth:] = [token]
-            state = self.targets[token]
-        return path
-
-
-def _columns(merges: Sequence[tuple[bytes, bytes]]) -> tuple[dict[bytes, int], list[tuple[int, int]]]:
-    """Each label's column of the table, and the range of columns that each merge's gadget takes from a state.
-
-    A state that lacks an arc never gets the arcs that later merges build on its label. Labels are laid out so that
-    these follow it directly, and labels that no gadget tells apart share a column.
+    A word is a contraction, or a run of letters, of numbers or of other characters with the one space before it, or
+    a run of white space without the last character before any such run.
     """
-    sizes, reaches = {}, []
-    for left, right in reversed(merges):
-        sizes[left] = sizes.get(left, 1) + sizes.get(left + right, 1)
-        reaches.append((sizes[left] - sizes.get(left + right, 1), sizes.get(right, 1)))
-    singles = [bytes([byte]) for byte in range(256)]
-    places = dict(zip(singles, np.cumsum([0, *(sizes.get(label, 1) for label in singles)]).tolist()))
-    ranges = []
-    for (left, right), (distance, reach) in zip(merges, reversed(reaches)):
-        if left + right in places or left not in places or right not in places:
-            raise ValueError(f"the merge of {left!r} and {right!r} does not make a new token of two earlier ones")
-        places[left + right] = places[left] + distance
-        ranges.append((places[right], places[right] + reach))
-    borders = np.unique(ranges)
-    columns = np.searchsorted(borders, list(places.values()), "right").tolist()
-    return dict(zip(places, columns)), np.searchsorted(borders, ranges, "right").tolist()
-
-
-class _EncodedWords(dict):
-    """Words and their packed token ids, worked out when first asked for and forgotten when there are too many."""
-
-    def __init__(self, automaton: Automaton):
-        self._automaton = automaton
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("i", self._automaton.encode(word.encode())).tobytes()
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_LENGTH:
-            self[word] = packed
-        return packed
+    joined, borders = "".join(texts), offsets_of(list(map(len, texts)))
+    points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+    table = np.zeros(points.max(initial=0) + 1, np.uint8)
+    table[points] = 1
+    for point in np.flatnonzero(table).tolist():
+        table[point] = _KINDS.match(chr(point)).lastindex - 1
+    kinds, opens_text = table[points], np.zeros(len(points) + 1, bool)
+    opens_text[borders] = True
+
+    opens = opens_text.copy()
+    opens[1:-1] |= kinds[1:] != kinds[:-1]
+    last_white = (kinds == _WHITE) & opens[1:] & ~opens_text[1:]
+    opens[:-1] |= last_white
+    opens[1:] &= ~(last_white & (points == ord(" ")))
+    apostrophes = np.flatnonzero((points == ord("'")) & opens[:-1])
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for distance, letter in enumerate(contraction[1:], 1):
+            found = found[~opens_text[found + distance]]
+            found = found[points[found + distance] == ord(letter)]
+        opens[found + 1], opens[found + len(contraction)] = False, True
+
+    data, starts = joined.encode(), np.flatnonzero(opens)
+    in_bytes = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)[starts].astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(in_bytes), pa.py_buffer(data)])
+    return as_lists(np.diff(np.searchsorted(starts, borders)), words)
 
 
 @dataclass(frozen=True)
@@ -170,7 +99,7 @@ class BpeCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The text's token ids. Special tokens written in it get their own ids; a null text has no tokens."""
-        return map_texts(text, self._encoder(), "ARRAY<INT>")
+        return map_texts(text, self._encoded, "ARRAY<INT>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text that token ids spell.
@@ -187,33 +116,29 @@ class BpeCodec:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and the text ``decoded`` from them, to prove that nothing is lost."""
-        encode = self._encoder()
 
         def both(texts: pa.Array) -> pa.Array:
-            ids = encode(texts)
+            ids = self._encoded(texts)
             return as_struct(ids=ids, decoded=self._decoded(ids))
 
         return map_texts(text, both, "ids ARRAY<INT>, decoded STRING")
 
-    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        special = {content: array("i", [number]).tobytes() for content, number in self.special_tokens.items()}
-        alternatives = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-        at_special, words = regex.compile(f"({alternatives or '(?!)'})"), regex.compile(WORD_PATTERN)
-        of_task: list[_EncodedWords] = []
-
-        def encode_text(text: str) -> bytes:
-            pieces = at_special.split(text)
-            pieces[::2] = [b"".join(map(of_task[0].__getitem__, words.findall(piece))) for piece in pieces[::2]]
-            pieces[1::2] = [special[piece] for piece in pieces[1::2]]
-            return b"".join(pieces)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            if not of_task:
-                of_task.append(_EncodedWords(Automaton(**self.automaton.value)))
-            packed = [encode_text(text) for text in texts.to_pylist()]
-            return as_lists(np.array([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), np.int32))
-
-        return encode
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        """Texts are cut at special tokens, whose ids then go between the tokens of the pieces."""
+        longest_first = sorted(self.special_tokens, key=len, reverse=True)
+        at_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        pieces = [at_special.split(text) for text in texts.to_pylist()]
+        words = split_words([piece for own in pieces for piece in own[::2]])
+        coded = words.values.dictionary_encode()
+        lengths, data = from_binaries(coded.dictionary, np.dtype(np.uint8))
+        tokens, starts = Automaton(**self.automaton.value).encode(data, offsets_of(lengths))
+        of_words = as_lists(np.diff(starts), tokens).take(coded.indices)
+
+        piece_starts = of_words.offsets.to_numpy()[words.offsets.to_numpy()]
+        first_pieces = offsets_of([len(own[::2]) for own in pieces])
+        specials = [self.special_tokens[content] for own in pieces for content in own[1::2]]
+        ids = np.insert(of_words.values.to_numpy(), np.delete(piece_starts, first_pieces), specials)
+        return as_lists(np.diff(piece_starts[first_pieces] + first_pieces) - 1, ids)
 
     def _decoded(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
