@@ -66,9 +66,11 @@ def stratified_sample(examples: DataFrame, max_rows: int) -> DataFrame:
     if not sizes:
         return examples.withColumn("weight", F.lit(1.0))
     share, examples = max_rows // len(sizes), materialize(examples)
+    # Only the lowest lots can win, so the others need not be ranked.
+    lot = F.xxhash64("doc") / 2.0**64 + 0.5
     strata = (
-        examples.where(F.col("label") == label)
-        .orderBy(F.xxhash64("doc"), "doc")
+        examples.where((F.col("label") == label) & (lot <= (2 * share + 100) / size))
+        .orderBy(lot, "doc")
         .limit(share)
         .withColumn("weight", F.lit(max(size / share, 1.0)))
         for label, size in sizes

@@ -190,7 +190,7 @@ def fit_crf(
         scores = (matrix @ weights)[sequences.ids]
         beliefs, expected, log_partition = forward_backward(scores, transitions, sequences.offsets)
         loss = log_partition - (scores * truth).sum() - (transitions * seen).sum()
-        errors = np.column_stack([np.bincount(sequences.ids, column, matrix.shape[0]) for column in (beliefs - truth).T])
+        errors = np.column_stack([np.bincount(sequences.ids, own, matrix.shape[0]) for own in (beliefs - truth).T])
         gradient = np.vstack([matrix.T @ errors, expected - seen]) + penalty * parameters
         return loss + penalty / 2 * np.square(parameters).sum(), (gradient * units).ravel()
 

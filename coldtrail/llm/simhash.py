@@ -121,7 +121,8 @@ def drop_near_duplicates(
 def _classes(texts: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each document's fingerprint, and each fingerprint's class with its first document and its size."""
     prints = materialize(texts.select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")).distinct())
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("own"), F.count("*").alias("n")))
+    holders = F.min(F.struct(*KEY)).alias("own"), F.count("*").alias("n")
+    distinct = materialize(prints.groupBy("fingerprint").agg(*holders))
     roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     totals = materialize(rooted.groupBy("root").agg(F.min("own").alias("first"), F.sum("n").alias("component_size")))

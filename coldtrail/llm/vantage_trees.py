@@ -164,7 +164,8 @@ class _Nearest:
         ids = np.hstack([self._ids[queries], np.broadcast_to(ids, scores.shape)])
         scores = np.hstack([self._scores[queries], scores])
         best = np.lexsort([ids, -scores])[:, : self._ids.shape[1]]
-        self._ids[queries], self._scores[queries] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+        self._ids[queries] = np.take_along_axis(ids, best, 1)
+        self._scores[queries] = np.take_along_axis(scores, best, 1)
 
     def table(self) -> pa.Table:
         found = self._scores > -np.inf
