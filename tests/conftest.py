@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "250",
         "spark.coldtrail.chunkBits": "6",
+        # Compiling code for a few rows takes longer than interpreting it.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
