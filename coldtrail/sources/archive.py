@@ -1,12 +1,14 @@
 """An archive: manifests together with the store that holds their objects."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coldtrail.functions.sql import listed, named, quoted, total
+from coldtrail.functions.sql import listed, named, total
 from coldtrail.functions.text import capture, matches
 from coldtrail.sources import manifests
 from coldtrail.sources.folder import Folder, spread
@@ -73,9 +75,9 @@ class ObjectTable:
             .agg(*bounds, *named(size="sum(size)"))
             .collect()
         )
-        wanted = " OR ".join(f"object_key BETWEEN {quoted(row.low)} AND {quoted(row.high)}" for row in ranges)
+        wanted = reduce(or_, (F.col("object_key").between(row.low, row.high) for row in ranges), F.lit(False))
         small = broadcast_if_small(rows, sum(row["size"] for row in ranges))
-        return self.contents().where(wanted or "false").join(small, "object_key")
+        return self.contents().where(wanted).join(small, "object_key")
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         # Hashing before the join keeps the content out of the shuffle.

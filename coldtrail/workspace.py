@@ -82,11 +82,17 @@ def input_folder(spark: SparkSession, path: str | None) -> Folder | None:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the stored result.
 
-    The stored table replaces the shuffle files that led to it, so the session is told to free those when a
-    query ends and not whenever the JVM happens to collect garbage.
+    The stored table replaces the shuffle files that led to it, so Spark is told to free those when the write ends,
+    and not whenever the JVM happens to collect garbage.
     """
-    rows.sparkSession.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    return scratch(rows.sparkSession).write("rows", rows)
+    settings, folder = rows.sparkSession.conf, scratch(rows.sparkSession)
+    if settings.get(_FREE_SHUFFLES_SETTING) == "true":
+        return folder.write("rows", rows)
+    settings.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        return folder.write("rows", rows)
+    finally:
+        settings.unset(_FREE_SHUFFLES_SETTING)
 
 
 def broadcast_bytes(rows: DataFrame) -> str:
