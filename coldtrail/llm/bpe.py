@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coldtrail.llm.arrays import as_lists, as_struct, from_binaries, offsets_of
 from coldtrail.llm.batches import SLICE_BYTES, map_texts, slices
 from coldtrail.llm.bpe_automaton import Automaton
+from coldtrail.llm.words import by_character
 
 # Letters and numbers that are newer than Unicode 16. The vocabularies' own pre-tokenizer takes them for symbols.
 _NEWER_LETTERS = (
@@ -42,11 +43,8 @@ def split_words(texts: list[str]) -> pa.ListArray:
     """
     joined, borders = "".join(texts), offsets_of(list(map(len, texts)))
     points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
-    table = np.zeros(points.max(initial=0) + 1, np.uint8)
-    table[points] = 1
-    for point in np.flatnonzero(table).tolist():
-        table[point] = _KINDS.match(chr(point)).lastindex - 1
-    kinds, opens_text = table[points], np.zeros(len(points) + 1, bool)
+    kinds = by_character(points, lambda character: _KINDS.match(character).lastindex - 1)
+    opens_text = np.zeros(len(points) + 1, bool)
     opens_text[borders] = True
 
     opens = opens_text.copy()

@@ -18,7 +18,7 @@ from coldtrail.llm.arrays import as_lists, expand, mix, run_starts
 from coldtrail.llm.batches import map_texts, whole_text
 from coldtrail.llm.documents import labelled_sample, put_result, spare_name
 from coldtrail.llm.fitting import minimize, sigmoid
-from coldtrail.llm.words import Words
+from coldtrail.llm.words import Words, by_character
 
 # Strengths are counted in bins of this width between these limits, which bounds the histogram of any corpus.
 STRENGTH_STEP = 1 / 256
@@ -175,7 +175,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     def total(per_spelling: np.ndarray) -> np.ndarray:
         return np.bincount(owners, counts * per_spelling[ids], len(texts))
 
-    kinds = _character_kinds(spellings.code_points) + (len(_CHARACTER_KINDS) + 1) * expand(spellings.lengths)[0]
+    kinds = by_character(spellings.code_points, _kind_of) + (len(_CHARACTER_KINDS) + 1) * expand(spellings.lengths)[0]
     kinds = np.bincount(kinds, minlength=width * (len(_CHARACTER_KINDS) + 1)).reshape(width, -1).T.copy()
     n_characters = np.maximum(total(spellings.lengths), 1)
     commonest = np.zeros(len(texts), np.int64)
@@ -206,12 +206,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return (np.hstack([ramps, frequencies]) * (words.lengths > 0)[:, None]).astype(np.float32)
 
 
-def _character_kinds(code_points: np.ndarray) -> np.ndarray:
-    """Each character's place in :data:`_CHARACTER_KINDS`, or one beyond them."""
-    table = np.bincount(code_points)
-    for point in np.flatnonzero(table).tolist():
-        table[point] = [*map(category(chr(point)).startswith, _CHARACTER_KINDS), True].index(True)
-    return table[code_points]
+def _kind_of(character: str) -> int:
+    """A character's place in :data:`_CHARACTER_KINDS`, or one beyond them."""
+    return [*map(category(character).startswith, _CHARACTER_KINDS), True].index(True)
 
 
 def _features_of(text: str) -> Column:
