@@ -1,8 +1,8 @@
 """Finding and cutting repeated passages with a sparse suffix array.
 
 A window is a run of ``min_words`` words, exactly as written. Its minimiser is its run of ``anchor_words`` words
-with the least hash. That depends on content alone, so equal windows have it at the same place, and only the
-suffixes that start at minimisers need to be sorted: about one in twenty.
+that stutters least and, among those, has the least hash. That depends on content alone, so equal windows have it
+at the same place, and only the suffixes that start at minimisers need to be sorted: about one in twenty.
 
 1. Minimisers are counted. A suffix whose first words stand nowhere else has no match and is left out.
 2. The other suffixes are sorted by their text over the whole cluster.
@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from coldtrail.llm.arrays import SpanHasher, as_lists, expand, offsets_of, run_starts
 from coldtrail.llm.batches import small_batches, text_slices, whole_text
 from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result, spare_name
-from coldtrail.llm.words import Words
+from coldtrail.llm.words import WHITE_SPACE, Words
 from coldtrail.workspace import materialize
 
-# A minimiser at word `position` serves the windows that begin `least_back` to `most_back` words before it.
-_ANCHOR = ["gram", "position", "least_back", "most_back"]
-_ANCHOR_SCHEMA = f"{KEY_SCHEMA}, gram BIGINT, position INT, least_back INT, most_back INT"
+# A minimiser at word `position` serves the windows that begin `least_back` to `most_back` words before it. In a
+# periodic text it also stands for the equal suffixes that follow it, the last of them `stretch` words further on.
+_ANCHOR = ["gram", "position", "least_back", "most_back", "stretch"]
+_ANCHOR_SCHEMA = f"{KEY_SCHEMA}, gram BIGINT, position INT, least_back INT, most_back INT, stretch INT"
+# A word stutters if it equals one of so many words before it. Stuttering runs are common and tell texts apart badly.
+_STUTTER_REACH = 2
 _MATCH_SCHEMA = f"{KEY_SCHEMA}, start INT, end INT, later BOOLEAN, open_window BINARY"
 _CUT_SCHEMA = "text STRING, shared_words BIGINT, removed_words BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>"
 _CUT_TYPE = pa.struct(
@@ -44,8 +47,7 @@ _CUT_TYPE = pa.struct(
         "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
 )
-_WHITE_SPACE = " \t\n\v\f\r"
-_WORD = re.compile(f"[^{_WHITE_SPACE}]+")
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 
 @dataclass(frozen=True)
@@ -121,24 +123,36 @@ def repeated_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
 
 
 def minimisers(words: Words, rule: RepeatRule) -> dict[str, np.ndarray]:
-    """The minimisers of all windows, each once, with the number of their ``text``. Ties go to the leftmost."""
-    starts = np.arange(max(len(words.ids) - rule.anchor_words + 1, 0))
-    grams = SpanHasher(words.hashes())(starts, starts + rule.anchor_words)
-    least, covered = grams >> 32 << 32 | starts.astype(np.uint64), 1
+    """The minimisers of all windows, with the number of their ``text``. Ties go to the leftmost."""
+    hasher, starts = SpanHasher(words.hashes()), np.arange(max(len(words.ids) - rule.anchor_words + 1, 0))
+    grams, stutters = hasher(starts, starts + rule.anchor_words), np.zeros(len(starts), np.int64)
+    for distance in range(1, min(_STUTTER_REACH + 1, rule.anchor_words)):
+        so_far = offsets_of(words.ids[distance:] == words.ids[:-distance])
+        stutters += so_far[rule.anchor_words - distance :] - so_far[: len(starts)]
+    least, covered = np.minimum(stutters, 255).astype(np.uint64) << 56 | grams >> 40 << 32 | starts.astype(np.uint64), 1
     while step := min(covered, rule.min_words - rule.anchor_words + 1 - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
+
     texts, places = expand(np.maximum(words.lengths - rule.min_words + 1, 0))
     windows = words.offsets[texts] + places
     chosen = (least[windows] & 0xFFFFFFFF).astype(np.int64)
-    first = run_starts(chosen)
-    last, chosen = np.append(first, len(windows))[1:] - 1, chosen[first]
-    return {
-        "text": texts[first],
-        "gram": grams[chosen].view(np.int64),
-        "position": (chosen - words.offsets[texts[first]]).astype(np.int32),
-        "least_back": (chosen - windows[last]).astype(np.int32),
-        "most_back": (chosen - windows[first]).astype(np.int32),
+    borders = np.append(run_starts(chosen), len(windows))
+    texts, chosen = texts[borders[:-1]], chosen[borders[:-1]]
+    first, last = windows[borders[:-1]], windows[borders[1:] - 1]
+
+    # Of a row of equal suffixes, the first stays apart as the first occurrence, and the second stands for the rest.
+    suffixes = np.stack([texts, chosen - first, hasher(first, last + rule.min_words).view(np.int64)])
+    is_third = np.zeros(len(chosen), bool)
+    is_third[2:] = ((suffixes[:, 2:] == suffixes[:, 1:-1]) & (suffixes[:, 2:] == suffixes[:, :-2])).all(0)
+    kept = np.flatnonzero(~is_third)
+    figures = {
+        "position": (chosen - words.offsets[texts])[kept],
+        "least_back": (chosen - last)[kept],
+        "most_back": (chosen - first)[kept],
+        "stretch": chosen[np.append(kept, len(chosen))[1:] - 1] - chosen[kept],
     }
+    found = {"text": texts[kept], "gram": grams[chosen[kept]].view(np.int64)}
+    return found | {name: values.astype(np.int32) for name, values in figures.items()}
 
 
 def _shared_anchors(texts: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -184,7 +198,7 @@ def _phrases(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def _block_matches(block: pa.RecordBatch, rule: RepeatRule) -> Iterator[pa.RecordBatch]:
     """The repeats among consecutive sorted suffixes, and one holder of each window that other blocks may share."""
-    doc, edition, position, least_back, most_back = (block[name].to_numpy() for name in [*KEY, *_ANCHOR[1:]])
+    doc, edition, position, least_back, most_back, stretch = (block[name].to_numpy() for name in [*KEY, *_ANCHOR[1:]])
     words = Words.split(pc.binary_join_element_wise(block["left"], block["right"], ""))
     anchors, backs = words.offsets[:-1] + most_back, np.arange(most_back.max() + 1)
 
@@ -214,13 +228,13 @@ def _block_matches(block: pa.RecordBatch, rule: RepeatRule) -> Iterator[pa.Recor
                 "doc": doc[rows[first]],
                 "edition": edition[rows[first]],
                 "start": starts[last].astype(np.int32),
-                "end": (starts[first] + rule.min_words).astype(np.int32),
+                "end": (starts[first] + stretch[rows[first]] + rule.min_words).astype(np.int32),
                 "later": pa.repeat(pa.scalar(is_later, pa.bool_()), len(first)),
                 "open_window": pa.nulls(len(first), pa.binary()) if digests is None else digests,
             }
         )
 
-    # The windows of one suffix all hold its anchor, so any of them together are one span.
+    # The windows of one suffix all hold its anchor and overlap their periodic copies, so any of them are one span.
     for is_later in (False, True):
         chosen = np.flatnonzero(shared & (later == is_later))
         borders = np.append(run_starts(rows[chosen]), len(chosen))
@@ -260,7 +274,7 @@ def _cut(text: str, spans: pa.StructArray) -> dict:
     borders = [0, *places[removed].ravel().tolist(), len(text)]
     rest = "".join(text[start:end] for start, end in zip(borders[::2], borders[1::2]))
     return {
-        "text": rest.rstrip(_WHITE_SPACE) if borders[-2] == len(text) else rest,
+        "text": rest.rstrip(WHITE_SPACE) if borders[-2] == len(text) else rest,
         "shared_words": int(np.diff(shared).sum()),
         "removed_words": int(np.diff(removed).sum()),
         "removed": [{"start": start, "end": end} for start, end in places[removed].tolist()],
