@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import as_lists, as_struct, expand
+from coldtrail.llm.arrays import as_binaries, as_lists, as_struct, expand, from_binaries
 from coldtrail.llm.batches import map_texts, small_batches, sum_arrays, whole_text
 from coldtrail.llm.documents import KEY, attach, keyed_texts, put_result
-from coldtrail.llm.word_classes import BORDER, exchange_clustering
+from coldtrail.llm.word_classes import BORDER, WORD, exchange_clustering
 from coldtrail.llm.words import Spellings, Words
 from coldtrail.workspace import materialize
 
@@ -53,6 +53,10 @@ class FrequentWords:
         alone = (ranks >= 0) & (ranks < self.clustered)
         return ranks, 1 + np.where(alone, ranks, self.clustered + endings.astype(np.int64))
 
+    def unit_sequences(self, texts: pa.Array) -> pa.Array:
+        words = _lower_words(texts)
+        return as_binaries(words.lengths + 1, _tokens(words, self.look_up(words.vocabulary)[1]).astype(WORD))
+
 
 @dataclass(frozen=True)
 class ClassNgramModel:
@@ -82,24 +86,26 @@ class ClassNgramModel:
         """
         if order < 2 or n_classes < 2 or n_classes**order > MAX_TRANSITIONS:
             raise ValueError(f"order and n_classes must be 2 or more, with at most {MAX_TRANSITIONS} class n-grams")
+        if clustered_words + _ENDING_GROUPS >= np.iinfo(WORD).max:
+            raise ValueError(f"clustered_words must be below {np.iinfo(WORD).max - _ENDING_GROUPS}")
         texts = docs.select(whole_text(text_col).alias("text"))
         vocabulary = materialize(_word_counts(texts))
-        head = vocabulary.orderBy(F.desc("count"), "word").limit(max(broadcast_words, clustered_words)).toArrow()
+        head = _commonest(vocabulary, max(broadcast_words, clustered_words))
         counts = head["count"].to_numpy()
         clustered = min(clustered_words, np.count_nonzero(counts >= min_count))
         frequent = FrequentWords(head["word"].combine_chunks(), counts, int(clustered))
-        classes = exchange_clustering(_unit_bigrams(texts, frequent), frequent.n_units, n_classes, rounds)
+        sequences = materialize(texts.select(map_texts("text", frequent.unit_sequences, "BINARY").alias("words")))
+        classes = exchange_clustering(sequences, frequent.n_units, n_classes, rounds)
 
         def add_ngrams(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for part in small_batches([batch]):
-                words = _lower_words(part["text"])
-                _, units = frequent.look_up(words.vocabulary)
-                np.add.at(total.reshape(-1), _ngrams(words, classes[units], order, n_classes), 1.0)
+            for part in small_batches([batch], "words"):
+                _, units = from_binaries(part["words"], WORD)
+                np.add.at(total.reshape(-1), _ngrams(classes[units], order, n_classes), 1.0)
 
         def add_types(total: np.ndarray, batch: pa.RecordBatch) -> None:
             total += np.bincount(classes[frequent.look_up(batch["word"])[1]], minlength=n_classes)
 
-        ngram_counts = sum_arrays(texts, (n_classes,) * order, add_ngrams)
+        ngram_counts = sum_arrays(sequences, (n_classes,) * order, add_ngrams)
         return cls(vocabulary, frequent, classes, ngram_counts, sum_arrays(vocabulary, (n_classes,), add_types))
 
     @property
@@ -160,7 +166,8 @@ class ClassNgramModel:
             words = _lower_words(texts)
             ranks, units = frequent.look_up(words.vocabulary)
             classes, counts = unit_classes[units], np.append(frequent.counts, 0)[ranks]
-            steps = np.bincount(expand(words.lengths + 1)[0], log_steps[_ngrams(words, classes, order, n_classes)])
+            ngrams = _ngrams(_tokens(words, classes), order, n_classes)
+            steps = np.bincount(expand(words.lengths + 1)[0], log_steps[ngrams])
             emissions = np.log10(np.where(counts, counts - DISCOUNT, 1))
             is_rare, width = (ranks < 0)[words.ids], max(len(ranks), 1)
             pairs, n = np.unique(words.texts[is_rare] * width + words.ids[is_rare], return_counts=True)
@@ -199,13 +206,16 @@ def _lower_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts))
 
 
-def _ngrams(words: Words, codes: np.ndarray, order: int, base: int) -> np.ndarray:
-    """For each word and each end of a text, its code and those before it as the digits of one number."""
-    tokens = np.insert(codes[words.ids], words.offsets[1:], BORDER)
-    ngrams, earlier = tokens.copy(), tokens
+def _tokens(words: Words, codes: np.ndarray) -> np.ndarray:
+    """The code of each word, with a border after each text."""
+    return np.insert(codes[words.ids], words.offsets[1:], BORDER)
+
+
+def _ngrams(tokens: np.ndarray, order: int, base: int) -> np.ndarray:
+    """Each of :func:`_tokens` and those before it in its text, as the digits of one number."""
+    ngrams, earlier, opens_text = tokens.copy(), tokens, np.roll(tokens, 1) == BORDER
     for back in range(1, order):
-        earlier = np.concatenate([[BORDER], earlier[:-1]])
-        earlier[words.offsets[:-1] + np.arange(words.n_texts)] = BORDER
+        earlier = np.where(opens_text, BORDER, np.roll(earlier, 1))
         ngrams += earlier * base**back
     return ngrams
 
@@ -220,13 +230,10 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word STRING, count BIGINT").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _unit_bigrams(texts: DataFrame, frequent: FrequentWords) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = _lower_words(batch["text"])
-            _, units = frequent.look_up(words.vocabulary)
-            pairs, n = np.unique(_ngrams(words, units, 2, frequent.n_units), return_counts=True)
-            first, second = np.divmod(pairs, frequent.n_units)
-            yield pa.record_batch({"first": first.astype(np.int32), "second": second.astype(np.int32), "n": n})
-
-    return texts.mapInArrow(count, "first INT, second INT, n BIGINT")
+def _commonest(vocabulary: DataFrame, n: int) -> pa.Table:
+    """The ``n`` commonest words. A histogram of the counts first rules out nearly all others."""
+    powers = vocabulary.groupBy(F.length(F.bin("count")).alias("bits")).count().toArrow()
+    powers = powers.sort_by([("bits", "descending")])
+    enough = powers["bits"].filter(np.cumsum(powers["count"].to_numpy()) >= n).to_pylist()
+    candidates = vocabulary.where(F.col("count") >= (1 << enough[0] - 1 if enough else 0))
+    return candidates.orderBy(F.desc("count"), "word").limit(n).toArrow()

@@ -7,23 +7,28 @@ others of its round, so the result is the same however the words are partitioned
 """
 
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import mix
-from coldtrail.llm.batches import sum_arrays
+from coldtrail.llm.arrays import as_binaries, from_binaries, mix, run_starts
+from coldtrail.llm.batches import small_batches, sum_arrays
 from coldtrail.workspace import materialize
 
 BORDER = 0
+#: A text is a run of such numbers that ends in the border.
+WORD = np.dtype("<u2")
+_NEIGHBOUR = np.dtype([("other", "<i4"), ("n", "<i8")])
+_SLICES_PER_COUNT = 2
 _LEAST_GAIN = 1e-6
 
 
-def exchange_clustering(bigrams: DataFrame, n_words: int, n_classes: int, rounds: int) -> np.ndarray:
-    """The class of each word, given counts (``first``, ``second``, ``n``) in which a pair may repeat."""
-    neighbours = materialize(_neighbour_lists(bigrams, n_words))
+def exchange_clustering(sequences: DataFrame, n_words: int, n_classes: int, rounds: int) -> np.ndarray:
+    """The class of each word, given texts as the binary column ``words``."""
+    neighbours = materialize(_neighbour_lists(sequences, n_words))
     classes = np.concatenate([[BORDER], 1 + np.arange(n_words - 1) % (n_classes - 1)])
     counts = _class_bigrams(neighbours, classes, n_classes)
     best = (log_likelihood(counts), classes)
@@ -66,18 +71,43 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbour_lists(bigrams: DataFrame, n_words: int) -> DataFrame:
-    """One row per word. Words before it are shifted by ``n_words``, so a list has at most twice that many items."""
-    totals = bigrams.groupBy("first", "second").agg(F.sum("n").alias("n"))
-    sides = totals.selectExpr(f"stack(2, first, second, second, first + {n_words}) AS (word, other)", "n")
-    return sides.repartition("word").groupBy("word").agg(F.collect_list(F.struct("other", "n")).alias("others"))
+def _neighbour_lists(sequences: DataFrame, n_words: int) -> DataFrame:
+    """One row per word, with packed counts of the ``others`` after it and, shifted by ``n_words``, before it.
+
+    Counts are summed before the shuffle and streamed after it, so the commonest word costs no more than its list.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in batched(small_batches(batches, "words"), _SLICES_PER_COUNT):
+            words = np.concatenate([from_binaries(part["words"], WORD)[1] for part in parts]).astype(np.uint32)
+            pairs, n = np.unique(np.roll(words, 1) * n_words + words, return_counts=True)
+            first, second = np.divmod(pairs, n_words)
+            for own, other in ((first, second), (second, first + n_words)):
+                order = np.argsort(own.astype(WORD), kind="stable")
+                starts, entries = run_starts(own[order]), np.rec.fromarrays([other[order], n[order]], _NEIGHBOUR)
+                others = as_binaries(np.diff(starts, append=len(own)), entries)
+                yield pa.record_batch({"word": own[order[starts]].astype(np.int32), "others": others})
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in zip(batch["word"].to_pylist(), batch["others"]))
+        for word, own in groupby(rows, itemgetter(0)):
+            total = np.zeros(2 * n_words, np.int64)
+            for entries in (np.frombuffer(others.as_buffer(), _NEIGHBOUR) for _, others in own):
+                total[entries["other"]] += entries["n"]
+            seen = np.flatnonzero(total)
+            yield {"word": word, "others": np.rec.fromarrays([seen, total[seen]], _NEIGHBOUR).tobytes()}
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(rows) for rows in batched(merged(batches), 64))
+
+    by_word = sequences.mapInArrow(count, "word INT, others BINARY").repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(merge, "word BIGINT, others BINARY")
 
 
 def _contexts(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
     """Each row's word with the ``before``, ``after`` and ``doubled`` of :func:`move_gains`."""
-    words, items = batch["word"].to_numpy(), batch["others"].flatten()
-    rows = np.repeat(np.arange(len(words), dtype=np.int32), batch["others"].value_lengths())
-    others, n = items.field("other").to_numpy(), items.field("n").to_numpy()
+    words, (lengths, entries) = batch["word"].to_numpy(), from_binaries(batch["others"], _NEIGHBOUR)
+    rows, others, n = np.repeat(np.arange(len(words)), lengths), entries["other"], entries["n"]
     sided = np.concatenate([classes, classes + n_classes]).astype(np.int32)
     sums = np.bincount(rows * (2 * n_classes) + sided[others], n, len(words) * 2 * n_classes)
     after, before = sums.reshape(len(words), 2, n_classes).transpose(1, 0, 2)
@@ -90,16 +120,17 @@ def _contexts(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tup
 
 def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        words, _, after, doubled = _contexts(batch, classes, n_classes)
-        np.add.at(total, classes[words], after)
-        np.add.at(total, (classes[words], classes[words]), doubled)
+        for part in small_batches([batch], "others"):
+            words, _, after, doubled = _contexts(part, classes, n_classes)
+            np.add.at(total, classes[words], after)
+            np.add.at(total, (classes[words], classes[words]), doubled)
 
     return sum_arrays(neighbours, (n_classes, n_classes), add)
 
 
 def _exchange(neighbours: DataFrame, classes: np.ndarray, counts: np.ndarray, movable: np.ndarray) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "others"):
             moves = {}
             for word, *context in zip(*_contexts(batch, classes, len(counts))):
                 if movable[word]:
