@@ -15,9 +15,14 @@ from coldtrail.operators.ordered import as_of, greatest, previous, summed
 WORD_START = "shiftleft(word, 6)"
 
 
+def offset_bit(offset: str) -> str:
+    """The bit that stands for ``offset`` in its word."""
+    return f"shiftleft(1L, int({offset} & 63))"
+
+
 def offset_set(rows: DataFrame, keys: Sequence[str], offset: str = "record_offset") -> DataFrame:
     """Per key and ``word``, the ``bits`` of the offsets that occur."""
-    bits = named(bits=f"bit_or(shiftleft(1L, int({offset} & 63)))")
+    bits = named(bits=f"bit_or({offset_bit(offset)})")
     return rows.groupBy(*keys, *named(word=f"shiftright({offset}, 6)")).agg(*bits)
 
 

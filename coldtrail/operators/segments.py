@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.binary import from_hex
 from coldtrail.functions.sql import named, quoted, total
 from coldtrail.functions.text import matches
-from coldtrail.operators.log_profile import distinct_records
+from coldtrail.operators.offset_sets import offset_bit, offset_set
 from coldtrail.operators.ordered import Measure, as_of, greatest, least, running
-from coldtrail.sources.tables import PARTITION
+from coldtrail.sources.tables import PARTITION, RECORD
+from coldtrail.workspace import broadcast_if_small
 
 SEGMENT = [*PARTITION, "base_offset"]
 
@@ -107,8 +108,22 @@ def segment_contents(assigned: DataFrame, broker_files: DataFrame, **more: str)
 
 
 def segment_stats(log: DataFrame, broker_files: DataFrame) -> DataFrame:
-    """:func:`segment_contents` of the log as it was fetched."""
-    return segment_contents(assign_segments(distinct_records(log, "timestamp_ms"), broker_files), broker_files)
+    """:func:`segment_contents` of the log as it was fetched.
+
+    Records are summed up where they are read, in stretches of at most 64 offsets that no base offset cuts. Bounds
+    and offset bits ignore repeats, so only the stretches are shuffled and assigned to segments.
+    """
+    bases = offset_set(segment_files(at_stage(broker_files, "baseline")), PARTITION, "base_offset")
+    bases_passed = "bit_count(shiftleft(bits, 63 - int(record_offset & 63)))"
+    measures = CONTENTS | {"records": f"bit_count(bit_or({offset_bit('record_offset')}))"}
+    stretches = (
+        log.select(*RECORD, "timestamp_ms", *named(word="shiftright(record_offset, 6)"))
+        .join(broadcast_if_small(bases), [*PARTITION, "word"], "left")
+        .groupBy(*PARTITION, "word", *named(bases_passed=bases_passed))
+        .agg(*named(**measures, record_offset="min(record_offset)"))
+    )
+    contents = contents_from_parts(assign_segments(stretches, broker_files))
+    return with_contents(baseline_inventory(broker_files), contents)
 
 
 def broker_size_check(reported: DataFrame, broker_files: DataFrame) -> DataFrame:
