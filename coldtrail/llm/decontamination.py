@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import as_lists
 from coldtrail.llm.batches import small_batches, whole_text
+from coldtrail.llm.bloom import possibly_among
 from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result
 from coldtrail.llm.latent_space import TermSpace, matrix_blocks, randomized_svd
 from coldtrail.llm.words import Words
@@ -128,7 +129,8 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule, answer_co
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*leaks), _LEAK_TYPES)]
                 yield pa.record_batch(columns, [*KEY, "item_id", "overlap", "answer_found", "cosine"])
 
-    leaks = texts.join(suspects, KEY).mapInArrow(confirm, _LEAK_SCHEMA)
+    # Suspects are few, so most texts are ruled out where they are read and never enter the join's shuffle.
+    leaks = possibly_among(texts, candidates.select(*KEY)).join(suspects, KEY).mapInArrow(confirm, _LEAK_SCHEMA)
     return leaks.groupBy(*KEY, "item_id").agg(*(F.max(name).alias(name) for name in leaks.columns[3:]))
 
 

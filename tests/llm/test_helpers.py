@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from coldtrail.llm import batches
 from coldtrail.llm.arrays import SpanHasher, Sparse
+from coldtrail.llm.bloom import possibly_among
 from coldtrail.llm.documents import labelled_sample
 from coldtrail.llm.fitting import minimize
 from coldtrail.llm.words import Spellings, Words, rough_word_hashes
@@ -82,3 +83,13 @@ def test_a_sample_is_bounded_shared_among_labels_and_weighted_back(frame):
     sample = labelled_sample(docs, labels, 16, "doc_id", "text", "y").collect()
     assert sorted((row.label, row.weight) for row in sample) == [(0, 12.0)] * 8 + [(1, 1.0)] * 4
     assert all(row.text == str(row.doc) for row in sample)
+
+
+def test_a_bloom_filter_of_keys_keeps_all_their_rows_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS doc", "id % 7 AS edition", "id AS possible")
+    keys = rows.where("possible % 40 = 0").select("doc", "edition")
+    kept = possibly_among(rows, keys.union(keys))
+    numbers = [row.possible for row in kept.collect()]
+    assert kept.columns == rows.columns and set(range(0, 20_000, 40)) <= set(numbers)
+    assert len(numbers) == len(set(numbers)) < 600
+    assert possibly_among(rows, keys.limit(0)).isEmpty()

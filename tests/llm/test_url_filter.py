@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coldtrail.llm.url_filter import ALLOW, BLOCK, BlockedBloomFilter, Rule, canonical_url, judge_urls
+from coldtrail.llm.bloom import BlockedBloomFilter
+from coldtrail.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 from tests.compare import assert_rows
 from tests.llm.corpus import results
 
