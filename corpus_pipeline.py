@@ -11,7 +11,9 @@ from coldtrail.llm.decontamination import drop_contaminated
 from coldtrail.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, byte_bpe, quality_model, read_table
 from coldtrail.llm.simhash import drop_near_duplicates
 from coldtrail.llm.suffix_dedup import remove_repeats
-from coldtrail.workspace import materialize
+from coldtrail.sources.folder import Folder
+from coldtrail.sources.versions import Versions
+from coldtrail.workspace import materialize, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """:func:`run`, with each stage's result kept in a subfolder of ``out`` that is named after the stage.
+
+    Started again, it skips the stages that were completed, so new input needs a new ``out``. A stage's scratch
+    tables are given back as soon as its result is stored.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        results = Versions(Folder.at(spark, out) / name)
+        if results.latest() is None:
+            with scratch_scope(), results.publish() as version:
+                version.write("rows", stage(spark, docs, sf_dir))
+        docs = results.latest().read("rows")
+    return docs

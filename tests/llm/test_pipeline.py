@@ -60,3 +60,23 @@ def test_every_stage_copes_with_odd_rows_of_its_own(spark, tables):
 def test_no_documents_give_no_tokens(spark, tables):
     encoded = corpus_pipeline.run(spark, tables([], [], []))
     assert encoded.columns == ["doc_id", "token_ids", "n_tokens"] and encoded.isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_completed_stage(spark, tables, out_path, monkeypatch):
+    calls, suffixes = [], iter(["raise_error('stopped')", "'!'"])
+
+    def drop_nulls(spark, docs, folder):
+        calls.append("drop_nulls")
+        return materialize(docs.dropna(subset="text"))
+
+    def exclaim(spark, docs, folder):
+        calls.append("exclaim")
+        return docs.selectExpr("doc_id", f"concat(text, {next(suffixes)}) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_nulls", drop_nulls), ("exclaim", exclaim)])
+    folder = tables([(1, "one"), (2, None)], [], [])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, str(out_path))
+    for _ in range(2):
+        assert corpus_pipeline.run_resumably(spark, folder, str(out_path)).collect() == [(1, "one!")]
+    assert calls == ["drop_nulls", "exclaim", "exclaim"]
