@@ -4,38 +4,43 @@
 and emissions are absolutely discounted, which leaves each class some mass for a word that was never seen.
 
 The vocabulary is a table of exact counts and may have any size. Its most frequent words travel to the tasks; all
-others are looked up by a join, which for that reason has no hot keys. Frequent words are clustered one by one.
-Rare and unseen words have too few contexts for that, so they are clustered in groups that share an ending.
+others are looked up by a join, which for that reason has no hot keys. Every word with enough contexts is clustered on
+its own, wherever it is looked up. Rare and unseen words have too few, and are clustered in groups that share an ending.
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import as_binaries, as_lists, as_struct, expand, from_binaries
+from coldtrail.llm.arrays import as_binaries, as_lists, as_struct, from_binaries, offsets_of
 from coldtrail.llm.batches import map_texts, small_batches, sum_arrays, whole_text
-from coldtrail.llm.documents import KEY, attach, keyed_texts, put_result
+from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result
 from coldtrail.llm.word_classes import BORDER, WORD, exchange_clustering
 from coldtrail.llm.words import Spellings, Words
-from coldtrail.workspace import materialize
+from coldtrail.workspace import materialize, scratch_scope
 
 DISCOUNT = 0.75
 MAX_TRANSITIONS = 1 << 24
 _ENDING_LETTERS = 3
 _ENDING_GROUPS = 1024
-_PART_SCHEMA = """
-    n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_probability DOUBLE,
-    rare ARRAY<STRUCT<word: STRING, class: INT, n: BIGINT>>"""
+_ROW_ID_BITS = 33
+_CODED_SCHEMA = "codes BINARY, others ARRAY<STRING>, endings BINARY"
+_SUMS_SCHEMA = f"{KEY_SCHEMA}, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_probability DOUBLE"
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The head of the vocabulary by falling count. The first ``clustered`` words are clustered one by one."""
+    """The head of the vocabulary by falling count.
+
+    The vocabulary's first ``clustered`` words are clustered one by one. They may be more than the head holds.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -47,15 +52,52 @@ class FrequentWords:
         return 1 + self.clustered + _ENDING_GROUPS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of each word, or -1 if it is not frequent, and its unit."""
+        """The rank of each word, and its unit. Beyond the head they are -1 and the group of the word's ending."""
         ranks = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
-        endings = Spellings(pc.utf8_slice_codeunits(words, -_ENDING_LETTERS)).hashes() % _ENDING_GROUPS
         alone = (ranks >= 0) & (ranks < self.clustered)
-        return ranks, 1 + np.where(alone, ranks, self.clustered + endings.astype(np.int64))
+        return ranks, np.where(alone, 1 + ranks, self.ending_units(words))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``codes``, its distinct ``others`` that the head lacks, and the units of their ``endings``.
 
-    def unit_sequences(self, texts: pa.Array) -> pa.Array:
+        A token's code is 0 for the border, counts up from 1 in the head, and down from -1 in the text's others.
+        """
         words = _lower_words(texts)
-        return as_binaries(words.lengths + 1, _tokens(words, self.look_up(words.vocabulary)[1]).astype(WORD))
+        ranks, units = self.look_up(words.vocabulary)
+        codes, width = (ranks + 1).astype(WORD)[words.ids], max(len(ranks), 1)
+        beyond = np.flatnonzero(codes == 0)
+        owners = np.searchsorted(words.offsets, beyond, "right") - 1
+        pairs, places = np.unique(owners * width + words.ids[beyond], return_inverse=True)
+        lengths = np.bincount(pairs // width, minlength=words.n_texts)
+        codes[beyond] = offsets_of(lengths)[owners] - places - 1
+        return as_struct(
+            codes=as_binaries(words.lengths + 1, np.insert(codes, words.offsets[1:], BORDER)),
+            others=as_lists(lengths, words.vocabulary.take(pairs % width)),
+            endings=as_binaries(lengths, units[pairs % width].astype(WORD)),
+        )
+
+    def tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of :func:`_looked_up`: their numbers of tokens, and each token's unit and count (0 for a border)."""
+        lengths, codes = from_binaries(batch["codes"], WORD)
+        n_others, endings = from_binaries(batch["endings"], WORD)
+        units = np.concatenate([[BORDER], self.units, endings], dtype=WORD)
+        counts = np.concatenate([[0], self.counts, np.zeros(len(endings), np.int64)])
+        firsts = 1 + len(self.counts) + offsets_of(n_others)[:-1]
+        place, unit, count = (field.to_numpy() for field in batch["known"].flatten().flatten())
+        known = place + np.repeat(firsts, batch["known"].value_lengths().fill_null(0))
+        units[known], counts[known] = np.where(unit, unit, units[known]), count
+        entries = np.where(codes < 0, np.repeat(firsts - 1, lengths) - codes, codes)
+        return lengths, units[entries], counts[entries]
+
+    @cached_property
+    def units(self) -> np.ndarray:
+        """The unit of each word of the head."""
+        alone = min(self.clustered, len(self.words))
+        return np.concatenate([1 + np.arange(alone), self.ending_units(self.words[alone:])], dtype=WORD)
+
+    def ending_units(self, words: pa.Array) -> np.ndarray:
+        endings = Spellings(pc.utf8_slice_codeunits(words, -_ENDING_LETTERS)).hashes() % _ENDING_GROUPS
+        return 1 + self.clustered + endings.astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -75,38 +117,37 @@ class ClassNgramModel:
         order: int = 3,
         n_classes: int = 48,
         rounds: int = 10,
-        clustered_words: int = 8192,
+        clustered_words: int | None = None,
         min_count: int = 10,
         broadcast_words: int = 1 << 17,
     ) -> "ClassNgramModel":
         """Count and cluster the words of all ``docs``, with A-Z in lower case and one end token after each text.
 
-        Up to ``clustered_words`` words seen ``min_count`` times are clustered one by one. ``broadcast_words`` only
-        decides where a count is looked up, and does not change scores. Repeated rows count each time.
+        Every word seen ``min_count`` times is clustered on its own, unless the caller asks for only the commonest
+        ``clustered_words``. ``broadcast_words`` only decides where a word is looked up, and does not change scores.
+        Repeated rows count each time.
         """
         if order < 2 or n_classes < 2 or n_classes**order > MAX_TRANSITIONS:
             raise ValueError(f"order and n_classes must be 2 or more, with at most {MAX_TRANSITIONS} class n-grams")
-        if clustered_words + _ENDING_GROUPS >= np.iinfo(WORD).max:
-            raise ValueError(f"clustered_words must be below {np.iinfo(WORD).max - _ENDING_GROUPS}")
         texts = docs.select(whole_text(text_col).alias("text"))
-        vocabulary = materialize(_word_counts(texts))
-        head = _commonest(vocabulary, max(broadcast_words, clustered_words))
-        counts = head["count"].to_numpy()
-        clustered = min(clustered_words, np.count_nonzero(counts >= min_count))
-        frequent = FrequentWords(head["word"].combine_chunks(), counts, int(clustered))
-        sequences = materialize(texts.select(map_texts("text", frequent.unit_sequences, "BINARY").alias("words")))
-        classes = exchange_clustering(sequences, frequent.n_units, n_classes, rounds)
+        word_counts = materialize(_word_counts(texts))
+        vocabulary, clustered = _with_units(word_counts, min_count, clustered_words)
+        head = _commonest(word_counts, broadcast_words)
+        frequent = FrequentWords(head["word"].combine_chunks(), head["count"].to_numpy(), clustered)
 
         def add_ngrams(total: np.ndarray, batch: pa.RecordBatch) -> None:
             for part in small_batches([batch], "words"):
                 _, units = from_binaries(part["words"], WORD)
                 np.add.at(total.reshape(-1), _ngrams(classes[units], order, n_classes), 1.0)
 
-        def add_types(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            total += np.bincount(classes[frequent.look_up(batch["word"])[1]], minlength=n_classes)
-
-        ngram_counts = sum_arrays(sequences, (n_classes,) * order, add_ngrams)
-        return cls(vocabulary, frequent, classes, ngram_counts, sum_arrays(vocabulary, (n_classes,), add_types))
+        with scratch_scope():
+            sequences = _unit_sequences(texts, frequent, vocabulary)
+            classes = exchange_clustering(sequences, frequent.n_units, n_classes, rounds)
+            ngram_counts = sum_arrays(sequences, (n_classes,) * order, add_ngrams)
+        class_types = np.zeros(n_classes)
+        for number, types in _with_classes(vocabulary, frequent, classes).groupBy("class").count().collect():
+            class_types[number] = types
+        return cls(vocabulary, frequent, classes, ngram_counts, class_types)
 
     @property
     def train_tokens(self) -> int:
@@ -118,9 +159,7 @@ class ClassNgramModel:
 
     def word_classes(self) -> DataFrame:
         """``word``, ``count`` and ``class`` of every word of the training texts."""
-        frequent, classes = self.frequent, self.unit_classes
-        of_word = map_texts("word", lambda words: pa.array(classes[frequent.look_up(words)[1]], pa.int32()), "INT")
-        return self.vocabulary.withColumn("class", of_word)
+        return _with_classes(self.vocabulary, self.frequent, self.unit_classes)
 
     def score(
         self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", output_col: str = "likelihood"
@@ -132,16 +171,7 @@ class ClassNgramModel:
         comparison. An empty or null text is the end token alone. A model fitted on nothing finds all classes
         equally likely.
         """
-        scored = keyed_texts(docs, id_col, text_col).select(*KEY, self._without_rare_words().alias("part"))
-        parts = materialize(scored.select(F.monotonically_increasing_id().alias("row"), *KEY, "part.*"))
-        sums = ["n_known", "log_counts", "log_probability"]
-        totals = (
-            parts.drop("rare")
-            .unionByName(self._rare_word_terms(parts), allowMissingColumns=True)
-            .groupBy("row")
-            .agg(*(F.max(name).alias(name) for name in [*KEY, "n_tokens"]), *(F.sum(name).alias(name) for name in sums))
-            .dropDuplicates(KEY)
-        )
+        totals = self._sums(keyed_texts(docs, id_col, text_col)).dropDuplicates(KEY)
         distinct_tokens = int(self.class_types.sum()) + bool(self.train_tokens)
         log_total = float(np.log10(self.train_tokens + distinct_tokens + 1))
         findings = totals.select(
@@ -155,44 +185,29 @@ class ClassNgramModel:
         rows, found = attach(docs, id_col, text_col, findings)
         return put_result(rows, output_col, F.col(found), found)
 
-    def _without_rare_words(self) -> Column:
-        """Every term of the scores that needs no count of a rare word, and the list of those words."""
+    def _sums(self, texts: DataFrame) -> DataFrame:
+        """The sums over each keyed text's tokens that its scores are made of."""
         frequent, unit_classes, order = self.frequent, self.unit_classes, self.ngram_counts.ndim
         n_classes, n_ends = len(self.class_types), self.class_tokens[BORDER]
         emission_totals = np.where(np.arange(n_classes) == BORDER, 1, np.maximum(self.class_tokens, 1))
         log_steps = np.log10(witten_bell(self.ngram_counts) / emission_totals).reshape(-1)
-
-        def score(texts: pa.Array) -> pa.Array:
-            words = _lower_words(texts)
-            ranks, units = frequent.look_up(words.vocabulary)
-            classes, counts = unit_classes[units], np.append(frequent.counts, 0)[ranks]
-            ngrams = _ngrams(_tokens(words, classes), order, n_classes)
-            steps = np.bincount(expand(words.lengths + 1)[0], log_steps[ngrams])
-            emissions = np.log10(np.where(counts, counts - DISCOUNT, 1))
-            is_rare, width = (ranks < 0)[words.ids], max(len(ranks), 1)
-            pairs, n = np.unique(words.texts[is_rare] * width + words.ids[is_rare], return_counts=True)
-            rare = {"word": words.vocabulary.take(pairs % width), "class": classes[pairs % width].astype(np.int32)}
-            return as_struct(
-                n_tokens=words.lengths + 1,
-                n_known=words.sum_by_text(~is_rare).astype(np.int64) + bool(n_ends),
-                log_counts=words.sum_by_text(np.log10(counts + 1)[words.ids]) + np.log10(n_ends + 1),
-                log_probability=steps + words.sum_by_text(emissions[words.ids]),
-                rare=as_lists(np.bincount(pairs // width, minlength=words.n_texts), as_struct(**rare, n=n)),
-            )
-
-        return map_texts("text", score, _PART_SCHEMA)
-
-    def _rare_word_terms(self, parts: DataFrame) -> DataFrame:
-        """What each rare word adds to its row's sums, once its count is known."""
-        rare = parts.select("row", F.inline("rare")).join(self.vocabulary, "word", "left")
         reserved = np.where(self.class_types, DISCOUNT * self.class_types, 1.0)
-        share = F.coalesce(F.col("count") - DISCOUNT, F.get(F.lit(reserved.tolist()), "class"))
-        return rare.select(
-            "row",
-            F.when(F.col("count").isNotNull(), F.col("n")).alias("n_known"),
-            (F.col("n") * F.log10(F.col("count") + 1)).alias("log_counts"),
-            (F.col("n") * F.log10(share)).alias("log_probability"),
-        )
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "codes"):
+                lengths, units, counts = frequent.tokens(batch)
+                classes, starts = unit_classes[units], offsets_of(lengths)[:-1]
+                emissions = np.log10(np.where(counts, counts - DISCOUNT, reserved[classes]))
+                steps = log_steps[_ngrams(classes, order, n_classes)]
+                sums = {
+                    "n_tokens": lengths.astype(np.int64),
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64) + bool(n_ends),
+                    "log_counts": np.add.reduceat(np.log10(counts + 1), starts) + np.log10(n_ends + 1),
+                    "log_probability": np.add.reduceat(steps + emissions, starts),
+                }
+                yield pa.record_batch({name: batch[name] for name in KEY} | sums)
+
+        return _looked_up(texts, frequent, self.vocabulary).mapInArrow(add_up, _SUMS_SCHEMA)
 
 
 def witten_bell(counts: np.ndarray) -> np.ndarray:
@@ -206,13 +221,62 @@ def _lower_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts))
 
 
-def _tokens(words: Words, codes: np.ndarray) -> np.ndarray:
-    """The code of each word, with a border after each text."""
-    return np.insert(codes[words.ids], words.offsets[1:], BORDER)
+def _with_units(word_counts: DataFrame, min_count: int, at_most: int | None) -> tuple[DataFrame, int]:
+    """Add each word's own ``unit``, from 1 by falling count, or 0 if it has none; and tell how many have one."""
+    common = F.col("count") >= min_count
+    ordered = word_counts.where(common).orderBy(F.desc("count"), "word")
+    ordered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    # An id is the number of a sorted partition, and below it the row's place in that partition.
+    part, place = F.shiftright("id", _ROW_ID_BITS).cast("int"), F.col("id") % (1 << _ROW_ID_BITS)
+    sizes = dict(ordered.groupBy(part).count().collect())
+    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]).tolist()
+    clustered = firsts[-1] if at_most is None else min(firsts[-1], at_most)
+    if clustered + _ENDING_GROUPS >= np.iinfo(WORD).max:
+        raise ValueError(f"{clustered} words to cluster do not fit into 32-bit numbers")
+    rank = F.get(F.lit(firsts), part) + place
+    numbered = ordered.withColumn("unit", F.when(rank < clustered, rank + 1).otherwise(0).cast("int")).drop("id")
+    return numbered.union(word_counts.where(~common).withColumn("unit", F.lit(0))), clustered
+
+
+def _with_classes(vocabulary: DataFrame, frequent: FrequentWords, unit_classes: np.ndarray) -> DataFrame:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "word"):
+            own = batch["unit"].to_numpy()
+            classes = unit_classes[np.where(own, own, frequent.ending_units(batch["word"]))]
+            yield batch.drop_columns("unit").append_column("class", pa.array(classes, pa.int32()))
+
+    return vocabulary.mapInArrow(classify, "word STRING, count BIGINT, class INT")
+
+
+def _looked_up(texts: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``codes`` and ``endings``, and by what is ``known`` of its words beyond the head."""
+    kept = [name for name in texts.columns if name != "text"]
+    coded = texts.select(*kept, map_texts("text", frequent.encode, _CODED_SCHEMA).alias("coded"))
+    coded = materialize(coded.select(F.monotonically_increasing_id().alias("row"), *kept, "coded.*"))
+    others = coded.select("row", F.posexplode("others").alias("place", "word")).join(vocabulary, "word")
+    known = others.repartition("row").groupBy("row")
+    known = known.agg(F.collect_list(F.struct("place", "unit", "count")).alias("known"))
+    return coded.join(known, "row", "left").select(*kept, "codes", "endings", "known")
+
+
+def _unit_sequences(texts: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) -> DataFrame:
+    """A stored table with the units of each text's tokens as ``words``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "codes"):
+            lengths, units, _ = frequent.tokens(batch)
+            yield pa.record_batch({"words": as_binaries(lengths, units)})
+
+    # The result belongs to the caller's scope; the coded texts are given back as soon as it is stored.
+    callers_scope = copy_context()
+    with scratch_scope():
+        coded = _looked_up(texts, frequent, vocabulary.where(F.col("unit") > len(frequent.words)))
+        return callers_scope.run(materialize, coded.mapInArrow(pack, "words BINARY"))
 
 
 def _ngrams(tokens: np.ndarray, order: int, base: int) -> np.ndarray:
-    """Each of :func:`_tokens` and those before it in its text, as the digits of one number."""
+    """Each token and those before it in its text, as the digits of one number. Every text ends in a border."""
+    tokens = tokens.astype(np.int64)
     ngrams, earlier, opens_text = tokens.copy(), tokens, np.roll(tokens, 1) == BORDER
     for back in range(1, order):
         earlier = np.where(opens_text, BORDER, np.roll(earlier, 1))

@@ -1,28 +1,32 @@
 """Exchange clustering: move each word to the class where it most raises the likelihood of a class bigram model.
 
-Words are numbers below a fixed bound here. Number 0 marks the border between texts and has class 0 to itself.
+Words are 32-bit numbers here. Number 0 marks the border between texts and has class 0 to itself.
 Each round is two passes over the words' neighbour counts: one sums the class bigrams, and one lets half of the
 words choose their class against those sums (Uszkoreit and Brants, 2008). A word's choice does not depend on the
-others of its round, so the result is the same however the words are partitioned.
+others of its round, so the result is the same however the words are partitioned. Neighbour counts stay a table;
+only each word's class, one byte for up to 256 classes, travels to the tasks.
 """
 
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coldtrail.llm.arrays import as_binaries, from_binaries, mix, run_starts
+from coldtrail.llm.arrays import Sparse, as_binaries, from_binaries, mix, run_starts
 from coldtrail.llm.batches import small_batches, sum_arrays
 from coldtrail.workspace import materialize
 
 BORDER = 0
 #: A text is a run of such numbers that ends in the border.
-WORD = np.dtype("<u2")
-_NEIGHBOUR = np.dtype([("other", "<i4"), ("n", "<i8")])
-_SLICES_PER_COUNT = 2
+WORD = np.dtype("<i4")
+_COUNT = np.dtype("<i8")
+_SLICES_PER_COUNT = 4
+_LEAST_SHARDS = 1024
+_WORDS_PER_SHARD = 1024
+_TASKS_PER_CORE = 2
 _LEAST_GAIN = 1e-6
 
 
@@ -30,13 +34,11 @@ def exchange_clustering(sequences: DataFrame, n_words: int, n_classes: int, roun
     """The class of each word, given texts as the binary column ``words``."""
     neighbours = materialize(_neighbour_lists(sequences, n_words))
     classes = np.concatenate([[BORDER], 1 + np.arange(n_words - 1) % (n_classes - 1)])
+    classes = classes.astype(np.min_scalar_type(n_classes - 1))
     counts = _class_bigrams(neighbours, classes, n_classes)
     best = (log_likelihood(counts), classes)
     for number in range(rounds):
-        # Two consecutive rounds share out the words between them.
-        movable = mix(np.arange(n_words) + n_words * (number // 2)) % 2 == number % 2
-        movable[BORDER] = False
-        classes = _exchange(neighbours, classes, counts, movable)
+        classes = _exchange(neighbours, classes, counts, number)
         counts = _class_bigrams(neighbours, classes, n_classes)
         best = max(best, (log_likelihood(counts), classes), key=lambda entry: entry[0])
     return best[1]
@@ -47,101 +49,147 @@ def log_likelihood(counts: np.ndarray) -> float:
     return _x_log_x(counts).sum() - _x_log_x(counts.sum(0)).sum() - _x_log_x(counts.sum(1)).sum()
 
 
-def move_gains(counts: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, doubled: float) -> np.ndarray:
+def move_gains(
+    counts: np.ndarray, home: np.ndarray | int, before: np.ndarray, after: np.ndarray, doubled: np.ndarray | float
+) -> np.ndarray:
     """What taking a word out of class ``home`` and putting it into each class adds to :func:`log_likelihood`.
 
     ``before`` and ``after`` count the classes of the other words next to it, ``doubled`` the word next to itself.
+    All four may have one row per word.
     """
-    rest = counts.copy()
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= doubled
+    shape, homes, doubled = np.shape(before), np.atleast_1d(home), np.reshape(doubled, (-1, 1))
+    before, after = np.atleast_2d(before, after)
+    at_home = homes[:, None] == np.arange(len(counts))
 
-    def growth(cells: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(cells + added) - _x_log_x(cells)
+    def moved_into(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+        growth = _growth(cells, added)
+        own = np.broadcast_to(added, growth.shape)[at_home]
+        growth[at_home] = _growth(cells[homes] - own, own)
+        return growth
 
-    in_row, in_column = growth(rest, after[None, :]), growth(rest, before[:, None])
-    gains = in_row.sum(1) - in_row.diagonal() + in_column.sum(0) - in_column.diagonal()
-    gains += growth(rest.diagonal(), before + after + doubled)
-    gains -= growth(rest.sum(1) + before, after.sum() + doubled) + growth(rest.sum(0) + after, before.sum() + doubled)
-    return gains - gains[home]
+    gains = _row_gains(counts, homes, after, before) + _row_gains(counts.T, homes, before, after)
+    gains += moved_into(counts.diagonal(), before + after + doubled)
+    gains -= moved_into(counts.sum(1), after.sum(1, keepdims=True) + doubled)
+    gains -= moved_into(counts.sum(0), before.sum(1, keepdims=True) + doubled)
+    return (gains - gains[at_home][:, None]).reshape(shape)
+
+
+def _row_gains(counts: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """What each word adds in each class's row of ``counts``, off the diagonal.
+
+    Most words have few neighbours, and equally many of a class as other words do, so each such term is computed once.
+    """
+    words, n_classes = np.arange(len(homes)), len(counts)
+    rows, columns = np.nonzero((after > 0) & (homes[:, None] != np.arange(n_classes)))
+    n = after[rows, columns]
+    kinds, places = np.unique(n.astype(np.int64) * n_classes + columns, return_inverse=True)
+    terms = _growth(counts.T[kinds % n_classes], kinds[:, None] // n_classes)
+    terms[np.arange(len(kinds)), kinds % n_classes] = 0
+    gains = Sparse(rows, places, np.ones(len(rows)), (len(homes), len(kinds))) @ terms
+    gains += _growth(counts.T[homes] - before, after[words, homes][:, None])
+    gains[words, homes] = np.bincount(rows, _growth(counts[homes[rows], columns] - n, n), len(homes))
+    return gains
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(cells + added) - _x_log_x(cells)
+
+
 def _neighbour_lists(sequences: DataFrame, n_words: int) -> DataFrame:
-    """One row per word, with packed counts of the ``others`` after it and, shifted by ``n_words``, before it.
+    """One row per word: the packed words ``after`` and ``before`` it, and their counts ``n_after`` and ``n_before``.
 
     Counts are summed before the shuffle and streamed after it, so the commonest word costs no more than its list.
+    They travel in shards of words, because most words have too few neighbours in a batch to be worth a row.
     """
+    n_shards = max(_LEAST_SHARDS, n_words // _WORDS_PER_SHARD)
+    per_shard = -(-n_words // n_shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in batched(small_batches(batches, "words"), _SLICES_PER_COUNT):
-            words = np.concatenate([from_binaries(part["words"], WORD)[1] for part in parts]).astype(np.uint32)
-            pairs, n = np.unique(np.roll(words, 1) * n_words + words, return_counts=True)
-            first, second = np.divmod(pairs, n_words)
-            for own, other in ((first, second), (second, first + n_words)):
-                order = np.argsort(own.astype(WORD), kind="stable")
-                starts, entries = run_starts(own[order]), np.rec.fromarrays([other[order], n[order]], _NEIGHBOUR)
-                others = as_binaries(np.diff(starts, append=len(own)), entries)
-                yield pa.record_batch({"word": own[order[starts]].astype(np.int32), "others": others})
-
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(batch["word"].to_pylist(), batch["others"]))
-        for word, own in groupby(rows, itemgetter(0)):
-            total = np.zeros(2 * n_words, np.int64)
-            for entries in (np.frombuffer(others.as_buffer(), _NEIGHBOUR) for _, others in own):
-                total[entries["other"]] += entries["n"]
-            seen = np.flatnonzero(total)
-            yield {"word": word, "others": np.rec.fromarrays([seen, total[seen]], _NEIGHBOUR).tobytes()}
+            words = np.concatenate([from_binaries(part["words"], WORD)[1] for part in parts])
+            seats = (words % n_shards).astype(np.int64) * per_shard + words // n_shards
+            # A word's list of followers has an even number in its shard, and that of its forerunners the next.
+            for side, shift in enumerate((-1, 1)):
+                pairs, n = np.unique((2 * seats + side) * n_words + np.roll(words, shift), return_counts=True)
+                lists, others = np.divmod(pairs, n_words)
+                shards, lists = np.divmod(lists, 2 * per_shard)
+                starts, entries = run_starts(shards), {"lists": lists, "others": others, "n": n}
+                lengths = np.diff(starts, append=len(shards))
+                packed = {name: as_binaries(lengths, values.astype(WORD)) for name, values in entries.items()}
+                yield pa.record_batch({"shard": shards[starts]} | packed)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in small_batches(batches, "others"):
+            shards = batch["shard"].to_numpy()
+            for start, end in pairwise([*run_starts(shards).tolist(), len(batch)]):
+                lists, others, n = (from_binaries(column, WORD)[1] for column in batch[start:end].columns[1:])
+                yield shards[start], lists.astype(np.int64) * n_words + others, n
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(rows) for rows in batched(merged(batches), 64))
-
-    by_word = sequences.mapInArrow(count, "word INT, others BINARY").repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(merge, "word BIGINT, others BINARY")
-
-
-def _contexts(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
-    """Each row's word with the ``before``, ``after`` and ``doubled`` of :func:`move_gains`."""
-    words, (lengths, entries) = batch["word"].to_numpy(), from_binaries(batch["others"], _NEIGHBOUR)
-    rows, others, n = np.repeat(np.arange(len(words)), lengths), entries["other"], entries["n"]
-    sided = np.concatenate([classes, classes + n_classes]).astype(np.int32)
-    sums = np.bincount(rows * (2 * n_classes) + sided[others], n, len(words) * 2 * n_classes)
-    after, before = sums.reshape(len(words), 2, n_classes).transpose(1, 0, 2)
-    itself = others == words[rows]
+        for shard, own in groupby(pieces(batches), itemgetter(0)):
+            pairs = n = np.zeros(0, _COUNT)
+            for _, more_pairs, more_n in own:
+                pairs, n = np.concatenate([pairs, more_pairs]), np.concatenate([n, more_n])
+                order = np.argsort(pairs, kind="stable")
+                starts = run_starts(pairs[order])
+                pairs, n = pairs[order[starts]], np.add.reduceat(n[order], starts)
+            lists, others = np.divmod(pairs, n_words)
+            lengths = np.bincount(lists, minlength=2 * per_shard).reshape(-1, 2)
+            seen = np.flatnonzero(lengths.any(1))
+            columns = {"word": seen * n_shards + shard}
+            for side, name in enumerate(("after", "before")):
+                chosen = lists & 1 == side
+                columns[name] = as_binaries(lengths[seen, side], others[chosen].astype(WORD))
+                columns[f"n_{name}"] = as_binaries(lengths[seen, side], n[chosen])
+            yield pa.record_batch(columns)
+
+    counted = sequences.mapInArrow(count, "shard BIGINT, lists BINARY, others BINARY, n BINARY")
+    by_shard = counted.repartition("shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(merge, "word BIGINT, after BINARY, n_after BINARY, before BINARY, n_before BINARY")
+
+
+def _context(batch: pa.RecordBatch, side: str, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row's word, the ``before`` or ``after`` of :func:`move_gains`, and its ``doubled``."""
+    words, (lengths, others) = batch["word"].to_numpy(), from_binaries(batch[side], WORD)
+    rows, (_, n) = np.repeat(np.arange(len(words)), lengths), from_binaries(batch[f"n_{side}"], _COUNT)
+    sums = np.bincount(rows * n_classes + classes[others], n, len(words) * n_classes).reshape(-1, n_classes)
+    itself = np.flatnonzero(others == np.repeat(words.astype(WORD), lengths))
     doubled = np.bincount(rows[itself], n[itself], len(words))
-    for side in (before, after):
-        side[np.arange(len(words)), classes[words]] -= doubled
-    return words, before, after, doubled
+    sums[np.arange(len(words)), classes[words]] -= doubled
+    return sums, doubled
 
 
 def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for part in small_batches([batch], "others"):
-            words, _, after, doubled = _contexts(part, classes, n_classes)
-            np.add.at(total, classes[words], after)
-            np.add.at(total, (classes[words], classes[words]), doubled)
+        for part in small_batches([batch], "after"):
+            (lengths, others), (_, n) = from_binaries(part["after"], WORD), from_binaries(part["n_after"], _COUNT)
+            firsts = np.repeat(classes[part["word"].to_numpy()].astype(np.int64) * n_classes, lengths)
+            total += np.bincount(firsts + classes[others], n, total.size).reshape(total.shape)
 
-    return sum_arrays(neighbours, (n_classes, n_classes), add)
+    return sum_arrays(neighbours.select("word", "after", "n_after"), (n_classes, n_classes), add)
 
 
-def _exchange(neighbours: DataFrame, classes: np.ndarray, counts: np.ndarray, movable: np.ndarray) -> np.ndarray:
+def _exchange(neighbours: DataFrame, classes: np.ndarray, counts: np.ndarray, number: int) -> np.ndarray:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "others"):
-            moves = {}
-            for word, *context in zip(*_contexts(batch, classes, len(counts))):
-                if movable[word]:
-                    gains = move_gains(counts, classes[word], *context)
-                    gains[BORDER] = -np.inf
-                    if gains.max() > _LEAST_GAIN:
-                        moves[int(word)] = int(gains.argmax())
-            if moves:
-                yield pa.record_batch({"word": list(moves), "target": list(moves.values())})
-
+        for batch in small_batches(batches, "after"):
+            words = batch["word"].to_numpy()
+            # Two consecutive exchanges share out the words between them.
+            movable = (mix(words + len(classes) * (number // 2)) % 2 == number % 2) & (words != BORDER)
+            if not movable.any():
+                continue
+            batch, words = batch.filter(movable), words[movable]
+            before, _ = _context(batch, "before", classes, len(counts))
+            gains = move_gains(counts, classes[words], before, *_context(batch, "after", classes, len(counts)))
+            gains[:, BORDER] = -np.inf
+            moves = {"word": words.astype(WORD), "target": gains.argmax(1).astype(np.int16)}
+            yield pa.record_batch(moves).filter(gains.max(1) > _LEAST_GAIN)
+
+    tasks = _TASKS_PER_CORE * neighbours.sparkSession.sparkContext.defaultParallelism
+    moves = neighbours.coalesce(tasks).mapInArrow(choose, "word INT, target SMALLINT").toArrow()
     moved = classes.copy()
-    for word, target in neighbours.mapInArrow(choose, "word BIGINT, target BIGINT").collect():
-        moved[word] = target
+    moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
     return moved

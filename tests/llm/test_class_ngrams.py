@@ -78,6 +78,34 @@ def test_exchange_clustering_finds_parts_of_speech_and_prefers_their_order(frame
     assert fluent < 7 and scrambled > 100
 
 
+def test_every_word_with_enough_contexts_is_clustered_by_them_and_not_by_its_ending(frame):
+    # Made-up words: more than 16 bits can number, all with one ending, of two kinds that only context tells apart.
+    def text(kind, start):
+        return " ".join(f"before{kind} {kind}{number}ing after{kind}" for number in range(start, start + 500))
+
+    rows = [(start, text(kind, start)) for kind in "nv" for start in range(0, 34_000, 500)] * 10
+    model = ClassNgramModel.fit(frame(DOCS, rows), order=2, rounds=4, broadcast_words=1000)
+    classes = model.word_classes().where("word LIKE '%ing'").selectExpr("left(word, 1)", "class").distinct().collect()
+    nouns, verbs = ({number for own, number in classes if own == kind} for kind in "nv")
+    assert model.frequent.clustered == 68_004 and nouns and verbs and not nouns & verbs
+
+
+def test_words_beyond_the_head_are_clustered_and_scored_as_those_within_it(frame, documents, rng):
+    training = [(number, prose(rng, 80)) for number in range(40)] + odd_rows(3000)
+    rows = training + [(100 + number, prose(rng, 30, "cc") + " " + prose(rng, 30)) for number in range(10)]
+    joined, whole = (
+        ClassNgramModel.fit(frame(DOCS, training), n_classes=5, rounds=2, broadcast_words=n) for n in (7, 10_000)
+    )
+    assert joined.frequent.clustered > 100 and len(joined.frequent.words) == 7
+    assert sorted(joined.word_classes().collect()) == sorted(whole.word_classes().collect())
+    words = sorted({word for _, text in rows for word in words_of(text, lower=True)})
+    class_of = dict(zip(words, whole.unit_classes[whole.frequent.look_up(pa.array(words))[1]].tolist())) | {END: 0}
+    expected = brute_force([text for _, text in training], class_of, 5, 3)
+    docs = documents(rows)
+    for row in results(docs, joined.score(docs), "likelihood"):
+        assert tuple(row.likelihood) == pytest.approx(expected(row.text), rel=1e-9)
+
+
 def test_gains_equal_the_change_that_recounting_shows():
     rng = np.random.default_rng(3)
     bigrams, classes = rng.integers(0, 9, (7, 7)).astype(float), rng.integers(0, 3, 7)
