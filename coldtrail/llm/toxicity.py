@@ -64,6 +64,7 @@ def fit_severity(
     id_col: str = "doc_id",
     text_col: str = "text",
     grade_col: str = "grade",
+    weight_col: str | None = None,
     max_examples: int = 24_000,
     max_features: int = 5000,
     min_evidence: float = 15.0,
@@ -75,6 +76,8 @@ def fit_severity(
     weighted back to their true shares. It uses up to ``max_features`` features: those most surely commoner
     above the least grade, by a likelihood ratio statistic of ``min_evidence`` or more. A lasso ``penalty``
     silences those that add nothing. With a single grade every text gets it, and with none, grade 0.
+
+    If ``labels`` are a sample themselves, ``weight_col`` tells how many documents each stands for; null means one.
     """
     sample = materialize(labelled_sample(docs, labels, max_examples, id_col, text_col, grade_col))
     features = _telling_features(sample, max_features, min_evidence)
@@ -85,7 +88,12 @@ def fit_severity(
         return as_lists(lengths, as_struct(column=matrix.columns.astype(np.int32), value=matrix.values))
 
     listed = map_texts("text", entries, "ARRAY<STRUCT<column: INT, value: FLOAT>>").alias("entries")
-    table = sample.select("doc", F.col("label").cast("int"), "weight", listed).toArrow()
+    examples = sample.select("doc", F.col("label").cast("int"), "weight", listed)
+    if weight_col:
+        given = labels.groupBy(F.col(id_col).cast("bigint").alias("doc"), F.col(grade_col).cast("int").alias("label"))
+        given = given.agg(F.coalesce(F.max(weight_col).cast("double"), F.lit(1.0)).alias("given"))
+        examples = examples.join(given, ["doc", "label"]).withColumn("weight", F.col("weight") * F.col("given"))
+    table = examples.toArrow()
     table = table.sort_by([("doc", "ascending"), ("label", "ascending")])
     if not len(table):
         return SeverityModel(np.zeros(1, np.int32), np.zeros(0), features, np.zeros(len(features)))
