@@ -6,6 +6,8 @@
 3. Every corpus passage is compared with the benchmark's by cosine in that space.
 4. A candidate is confirmed by the longest common subsequence of words. Less is needed if the item's answer
    stands there too, since a reworded question with its answer leaks as much as a copy.
+5. A long verbatim run of an item's words is a leak too. It may be too small a part of its passage for the cosine,
+   so runs are also looked up by their hashes.
 
 Case and punctuation are ignored throughout.
 """
@@ -20,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import as_lists
+from coldtrail.llm.arrays import SpanHasher, as_lists, expand
 from coldtrail.llm.batches import small_batches, whole_text
 from coldtrail.llm.bloom import possibly_among
 from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result
 from coldtrail.llm.latent_space import TermSpace, matrix_blocks, randomized_svd
-from coldtrail.llm.words import Words
+from coldtrail.llm.words import Words, rough_word_hashes
 from coldtrail.workspace import materialize
 
 _SCORES_AT_ONCE = 1 << 22
+_RUN_FILTER_BITS = 24
 _QUERY_SCHEMA = """
-    query BIGINT, item_id BIGINT, norm FLOAT, latent ARRAY<FLOAT>, words ARRAY<BIGINT>, answer ARRAY<BIGINT>"""
+    query BIGINT, item_id BIGINT, norm FLOAT, latent ARRAY<FLOAT>, words ARRAY<BIGINT>, answer ARRAY<BIGINT>,
+    runs ARRAY<BIGINT>"""
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, item_id BIGINT, overlap DOUBLE, answer_found BOOLEAN, cosine DOUBLE"
 _LEAK_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.float64()]
 
@@ -47,6 +51,8 @@ class LeakRule:
     - ``min_overlap``, ``min_overlap_with_answer``: the share of an item's passage that must occur, in order, within
       a stretch of the document at most twice as long.
     - ``min_common_words``: no fewer words are evidence, so shorter items must occur whole.
+    - ``min_run``: so many consecutive words of an item are evidence by themselves. Runs are sought within an item's
+      passages, which hold every run of up to ``stride + 1`` words.
     - ``answer_words``: an item without a stated answer is taken to end in an answer of so many words.
     - ``block_rows``: about so many benchmark passages are broadcast for one scan of the corpus's passages.
     """
@@ -61,6 +67,7 @@ class LeakRule:
     min_common_words: int = 8
     answer_words: int = 5
     block_rows: int = 1 << 15
+    min_run: int = 13
 
 
 def flag_contamination(
@@ -78,6 +85,7 @@ def flag_contamination(
     It has ``contaminated``, the number ``n_items`` of items found, and the ``item_id``, ``overlap``,
     ``answer_found`` and ``cosine`` of the best match, which are null for a clean document. Ties go to the least
     item id. Documents without words are clean, items without words match nothing, and repeated items count once.
+    ``cosine`` is also null if only a verbatim run led to the match.
     """
     leaks = find_leaks(keyed_texts(docs, id_col, text_col), benchmark, rule, answer_col)
     details = ["item_id", "overlap", "answer_found", "cosine"]
@@ -137,7 +145,7 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule, answer_co
 def retrieve_candidates(
     texts: DataFrame, benchmark: DataFrame, rule: LeakRule, answer_col: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``passages`` of each keyed text that lie near a ``query``, and the table of those benchmark passages."""
+    """The ``passages`` of each keyed text that lie near or quote a ``query``, and the table of those queries."""
     answer = whole_text(answer_col) if answer_col else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"), answer.alias("answer"))
     space = TermSpace.fit(texts, items, rule.stride, rule.key_share, rule.max_columns)
@@ -148,7 +156,7 @@ def retrieve_candidates(
     queries = materialize(_queries(items, basis, rule))
     n_blocks = max(math.ceil(queries.count() / rule.block_rows), 1)
     blocks = (queries.where(F.pmod("query", F.lit(n_blocks)) == number) for number in range(n_blocks))
-    found = reduce(DataFrame.union, [materialize(_search(corpus, block, basis, rule)) for block in blocks])
+    found = reduce(DataFrame.union, [materialize(_candidates(texts, corpus, block, basis, rule)) for block in blocks])
     return found, queries
 
 
@@ -185,8 +193,10 @@ def _queries(items: DataFrame, basis: np.ndarray, rule: LeakRule) -> DataFrame:
             words = _word_lists(batch["text"])
             endings = (own[max(len(own) - rule.answer_words, 0) :] for own in words)
             answers = [stated if len(stated) else end for stated, end in zip(_word_lists(batch["answer"]), endings)]
+            n_runs, hashes = _runs(batch["text"], rule.min_run)
+            runs, per_passage = np.split(hashes, np.cumsum(n_runs)[:-1]), max(2 * rule.stride - rule.min_run + 1, 0)
             for block in matrix_blocks(batch, len(basis)):
-                starts = zip(block.owners, block.places * rule.stride)
+                starts = list(zip(block.owners, block.places * rule.stride))
                 yield pa.record_batch(
                     {
                         "query": batch["query"].to_numpy()[block.owners] ^ block.places,
@@ -195,12 +205,54 @@ def _queries(items: DataFrame, basis: np.ndarray, rule: LeakRule) -> DataFrame:
                         "latent": lists(list(block.matrix @ basis)),
                         "words": lists([words[owner][start : start + 2 * rule.stride] for owner, start in starts]),
                         "answer": lists([answers[owner] for owner in block.owners]),
+                        "runs": lists([runs[owner][start : start + per_passage] for owner, start in starts]),
                     }
                 )
 
     return items.withColumn("query", F.xxhash64("item_id", "text", "answer")).mapInArrow(project, _QUERY_SCHEMA)
 
 
+def _runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs of ``length`` words each text has, and the hashes of all in order."""
+    words, offsets = rough_word_hashes(texts)
+    n_runs = np.maximum(np.diff(offsets) - length + 1, 0)
+    owners, places = expand(n_runs)
+    starts = offsets[owners] + places
+    return n_runs, SpanHasher(words)(starts, starts + length).view(np.int64)
+
+
+def _candidates(
+    texts: DataFrame, corpus: DataFrame, queries: DataFrame, basis: np.ndarray, rule: LeakRule
+) -> DataFrame:
+    """What either search finds for one block of queries, as one row per text and query."""
+    hits = _search(corpus, queries, basis, rule).unionByName(_quotes(texts, queries, rule), allowMissingColumns=True)
+    cosine = F.round(F.max("cosine").cast("double"), 4).alias("cosine")
+    return hits.groupBy(*KEY, "query").agg(F.collect_set("passage").alias("passages"), cosine)
+
+
+def _quotes(texts: DataFrame, queries: DataFrame, rule: LeakRule) -> DataFrame:
+    """The passages in which a run of one of the queries begins."""
+    table = queries.select("query", F.explode("runs").alias("run")).toArrow().sort_by("run")
+    ids, runs = table["query"].to_numpy(), table["run"].to_numpy()
+    mask = (1 << _RUN_FILTER_BITS) - 1
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        possible = np.zeros(mask + 1, bool)
+        possible[runs & mask] = True
+        for batch in small_batches(batches):
+            n_runs, hashes = _runs(batch["text"], rule.min_run)
+            hopeful, ends = np.flatnonzero(possible[hashes & mask]), np.cumsum(n_runs)
+            first, last = (np.searchsorted(runs, hashes[hopeful], side) for side in ("left", "right"))
+            hits, nth = expand(last - first)
+            owners = np.searchsorted(ends, hopeful[hits], "right")
+            passages = (hopeful[hits] - (ends - n_runs)[owners]) // rule.stride
+            owners, found, passages = np.unique([owners, ids[first[hits] + nth], passages], axis=1)
+            keys = {name: batch[name].take(owners) for name in KEY}
+            yield pa.record_batch(keys | {"query": found, "passage": passages})
+
+    return texts.mapInArrow(search, f"{KEY_SCHEMA}, query BIGINT, passage BIGINT")
+
+
 def _search(corpus: DataFrame, queries: DataFrame, basis: np.ndarray, rule: LeakRule) -> DataFrame:
     """Compare one block of queries with every passage, by the cosine between it and the query's projection."""
     table = queries.select("query", "norm", "latent").toArrow()
@@ -225,9 +277,14 @@ def _search(corpus: DataFrame, queries: DataFrame, basis: np.ndarray, rule: Leak
                         | {"query": ids[found], "passage": block.places[rows[hits]], "cosine": cosines[hits, found]}
                     )
 
-    hits = corpus.mapInArrow(search, f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT")
-    cosine = F.round(F.max("cosine").cast("double"), 4).alias("cosine")
-    return hits.groupBy(*KEY, "query").agg(F.collect_set("passage").alias("passages"), cosine)
+    return corpus.mapInArrow(search, f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT")
+
+
+def _share_a_run(first: list[int], second: list[int], length: int) -> bool:
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[skip:] for skip in range(length)))
+
+    return not set(runs(first)).isdisjoint(runs(second))
 
 
 def _evidence(document: np.ndarray, candidate: dict, rule: LeakRule) -> tuple[float, bool] | None:
@@ -242,11 +299,13 @@ def _evidence(document: np.ndarray, candidate: dict, rule: LeakRule) -> tuple[fl
     for passage in candidate["passages"]:
         start, end = max(passage * rule.stride - size, 0), (passage + 2) * rule.stride + size
         near = document[start:end].tolist()
-        if common_subsequence(item, near) < needed(min(rule.min_overlap, rule.min_overlap_with_answer)):
+        at_most = common_subsequence(item, near)
+        quoted = at_most >= rule.min_run and _share_a_run(item, near, rule.min_run)
+        if not quoted and at_most < needed(min(rule.min_overlap, rule.min_overlap_with_answer)):
             continue
         common = max(common_subsequence(item, near[at : at + 2 * size]) for at in range(0, len(near), step))
         near = document[start : end + len(answer)].tolist()
         answered = bool(answer) and any(near[at : at + len(answer)] == answer for at in range(len(near)))
-        if common >= needed(rule.min_overlap) or answered and common >= needed(rule.min_overlap_with_answer):
+        if quoted or common >= needed(rule.min_overlap) or answered and common >= needed(rule.min_overlap_with_answer):
             confirmed.append((common / size, answered))
     return max(confirmed, default=None)

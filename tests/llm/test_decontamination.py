@@ -55,6 +55,21 @@ def test_planted_items_are_found_and_clean_documents_left_alone(frame, documents
     assert {tuple(row.contamination) for row in rows if row.doc_id not in found} == {(False, 0, *[None] * 4)}
 
 
+def test_a_verbatim_excerpt_of_thirteen_words_leaks_wherever_it_is_cut(frame, rng):
+    items = [prose(rng, 100).split() for _ in range(88)]
+
+    def quoting(number, start, length):
+        return hidden(rng, " ".join(["quote", *items[number][start : start + length], "unquote"]))
+
+    leaking = {number: quoting(number, number, 13) for number in range(88)}
+    leaking |= {1000: quoting(0, 0, 28), 1001: quoting(1, 0, 22).upper(), 1002: ", ".join(items[2][40:53])}
+    clean = {2000 + number: quoting(number, number, 12) for number in range(88)}
+    benchmark = frame(BENCHMARK, [(number, " ".join(item)) for number, item in enumerate(items)])
+    flagged = flag_contamination(frame(DOCS, list((leaking | clean).items())), benchmark).collect()
+    found = {row.doc_id: row.contamination.item_id for row in flagged if row.contamination.contaminated}
+    assert found == {number: number % 1000 for number in leaking}
+
+
 def test_a_loose_rewording_leaks_only_together_with_its_answer(frame, rng):
     question, answer = prose(rng, 40), prose(rng, 3, "bb")
     loose = reworded(rng, question, 2)
