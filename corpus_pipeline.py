@@ -40,9 +40,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row. Null and empty texts have no tokens."""
-    encoded = docs.select("doc_id", byte_bpe(spark).encode("text").alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row; ``round_trips`` if the ids decode to its text again.
+
+    Null and empty texts have no tokens, and count as restored by the empty text.
+    """
+    return docs.select("doc_id", "text", byte_bpe(spark).round_trip("text").alias("trip")).select(
+        "doc_id",
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+    )
 
 
 STAGES = [

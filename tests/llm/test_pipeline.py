@@ -57,9 +57,18 @@ def test_every_stage_copes_with_odd_rows_of_its_own(spark, tables):
     assert [len(stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES] == [9, 9, 12, 12, 12]
 
 
+def test_the_last_stage_decodes_its_tokens_and_tells_which_texts_come_back(spark, tables):
+    folder = tables(odd_rows(300), [], [])
+    # Bytes that are not UTF-8, made up for the test: they come back as U+FFFD.
+    broken = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").union(broken)
+    rows = corpus_pipeline.encode_tokens(spark, docs, folder).collect()
+    assert len(rows) == 13 and all(row.round_trips == (row.doc_id != 1) for row in rows)
+
+
 def test_no_documents_give_no_tokens(spark, tables):
     encoded = corpus_pipeline.run(spark, tables([], [], []))
-    assert encoded.columns == ["doc_id", "token_ids", "n_tokens"] and encoded.isEmpty()
+    assert encoded.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"] and encoded.isEmpty()
 
 
 def test_a_stopped_run_goes_on_after_its_last_completed_stage(spark, tables, out_path, monkeypatch):
