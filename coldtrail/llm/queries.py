@@ -13,6 +13,7 @@ from coldtrail.llm.bpe import BpeCodec
 from coldtrail.llm.class_ngrams import ClassNgramModel
 from coldtrail.llm.decontamination import flag_contamination
 from coldtrail.llm.language_id import fit_languages
+from coldtrail.llm.mixing import MixRule, plan_mix, repeating_weights
 from coldtrail.llm.quality import QualityModel, fit_on_labels
 from coldtrail.llm.simhash import near_duplicate_classes
 from coldtrail.llm.suffix_dedup import find_repeats
@@ -21,6 +22,8 @@ from coldtrail.llm.vantage_trees import VantageTrees
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 VOCABULARY_FILE = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_RULE = MixRule(budget_share=1.5, max_copies=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,3 +120,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_model(spark, docs, data_dir).score(docs, pass_mark=0.7)
     predicted = F.col("quality.accepted").cast("int").alias("predicted")
     return scored.select("doc_id", held_out(4), "quality.score", predicted, "quality.strength")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words go into a mix of one and a half times the corpus, and its source's target."""
+    docs = read_table(spark, data_dir, "documents")
+    planned = plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_RULE)
+    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.copies", "source")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from coldtrail.llm import queries
 from coldtrail.llm.suffix_dedup import RepeatRule
 from tests.compare import assert_rows
-from tests.llm import test_simhash, test_suffix_dedup, test_vantage_trees
+from tests.llm import test_mixing, test_simhash, test_suffix_dedup, test_vantage_trees
 from tests.llm.corpus import words_of
 
 
@@ -122,3 +122,22 @@ def test_held_out_documents_get_their_quality_label(spark, sample_dir, column):
     assert all(row.predicted == (row.score >= 0.7) and row.held_out == held_out(row.doc_id, 4) for row in rows)
     right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
     assert len(rows) == len(column("documents", "text")) and sum(right) >= 0.97 * len(right)
+
+
+def test_every_source_of_the_mix_is_within_one_document_of_its_target(spark, sample_dir, column):
+    sources, sizes, taken = column("documents", "source"), Counter(), Counter()
+    words = {number: len(words_of(text)) for number, text in column("documents", "text").items()}
+    for number, source in sources.items():
+        sizes[source] += words[number]
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
+    targets = test_mixing.targets_of(sizes, weights, queries.MIX_RULE)
+    schema = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
+    mixed, expected = leading(queries.source_mix(spark, sample_dir), schema), []
+    for number, size in words.items():
+        expected.append((number, size, sizes[sources[number]], targets[sources[number]], frozenset({0, size, 2 * size})))
+    assert_rows(mixed, expected)
+    for row in mixed.collect():
+        taken[sources[row.doc_id]] += row.taken
+    for source, target in targets.items():
+        assert abs(taken[source] - target) < max(words[number] for number in words if sources[number] == source)
+    assert not re.search("Python|Arrow|Pandas|RDD", mixed._jdf.queryExecution().executedPlan().toString())
