@@ -61,7 +61,10 @@ MEANINGS = {
     "target_percent": "the share of its size that each topic may keep",
     "sampled_objects": "about how many objects of each topic to compress",
     "object_max_bytes": "uncompressed size at which a new object begins",
-    "bootstrap_servers": "the Kafka cluster to send to",
+    "bootstrap_servers": "the Kafka cluster to read from or send to",
+    "locks": "the store's listing of the sealed files' locks, as JSON lines with object_key and lock_mode",
+    "approve": "make this run's prediction the approved one, in place of the one that is stored",
+    "keep_horizons": "count lag against the stored horizons instead of reading the manifests anew",
     "bytes_per_second": "the rate limit for sending",
 }
 

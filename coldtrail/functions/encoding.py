@@ -1,23 +1,12 @@
 """Whole records as bytes. Numbers and headers go through hex, as ANSI mode has no cast; keys and values never do."""
 
-from coldtrail.functions.binary import big_endian_hex, little_endian_hex
-from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, archive_frame_size, user_headers
-from coldtrail.functions.sql import array_length
-
-_MAX_UINT16 = 0xFFFF
+from coldtrail.functions.binary import big_endian_hex
+from coldtrail.functions.records import user_headers
 
 
 def _length(data: str) -> str:
     """Null is length -1, so it differs from empty."""
-    return f"coalesce(octet_length({data}), -1)"
-
-
-def _record(before_key: list[str], before_value: str, after_value: list[str]) -> str:
-    """Key and value between the bytes that the given hex digits stand for."""
-    return f"""concat(
-        unhex(concat({", ".join(before_key)})), coalesce(record_key, X''),
-        unhex({before_value}), coalesce(record_value, X''),
-        unhex(concat_ws('', {", ".join(after_value)})))"""
+    return big_endian_hex(f"coalesce(octet_length({data}), -1)", 4)
 
 
 def canonical_bytes(offset: str = "record_offset") -> str:
@@ -25,36 +14,24 @@ def canonical_bytes(offset: str = "record_offset") -> str:
 
     They cover the partition, the source offset, the timestamp, key, value and the user headers in order.
     """
-
-    def length(data: str) -> str:
-        return big_endian_hex(_length(data), 4)
-
     position = [big_endian_hex("partition_no", 4), big_endian_hex(offset, 8), big_endian_hex("timestamp_ms", 8)]
-    header = f"concat_ws('', {length('h.key')}, hex(h.key), {length('h.value')}, hex(h.value))"
+    header = f"concat_ws('', {_length('h.key')}, hex(h.key), {_length('h.value')}, hex(h.value))"
     headers = [big_endian_hex(f"array_size({user_headers()})", 4), f"transform({user_headers()}, h -> {header})"]
-    return _record([*position, length("record_key")], length("record_value"), headers)
+    return f"""concat(
+        unhex(concat({", ".join(position)}, {_length("record_key")})), coalesce(record_key, X''),
+        unhex({_length("record_value")}), coalesce(record_value, X''),
+        unhex(concat_ws('', {", ".join(headers)})))"""
 
 
 def record_sha256(offset: str = "record_offset") -> str:
     return f"sha2({canonical_bytes(offset)}, 256)"
 
 
-def archive_frame() -> str:
-    """A source record as an archive frame, with its offset and timestamp added as the last two headers."""
-
-    def length(data: str) -> str:
-        return little_endian_hex(_length(data), 4)
+def record_hash(offset: str = "record_offset") -> str:
+    """:func:`record_sha256` as 32 bytes."""
+    return f"unhex({record_sha256(offset)})"
 
-    def short(number: str) -> str:
-        overflow = "raise_error('a record has a header key or a number of headers that does not fit 2 bytes')"
-        return f"if({number} > {_MAX_UINT16}, {overflow}, {little_endian_hex(number, 2)})"
 
-    offset, timestamp = (little_endian_hex(number, 8) for number in ("record_offset", "timestamp_ms"))
-    added = {ORIGINAL_OFFSET: offset, ORIGINAL_TIMESTAMP: timestamp}
-    key_length = short("coalesce(octet_length(h.key), 0)")
-    header = f"concat_ws('', {key_length}, hex(h.key), {length('h.value')}, hex(h.value))"
-    headers = [short(f"({array_length('headers')} + {len(added)})"), f"transform(headers, h -> {header})"]
-    for key, number in added.items():
-        headers += [f"'{(len(key).to_bytes(2, 'little') + key.encode() + (8).to_bytes(4, 'little')).hex()}'", number]
-    rest = little_endian_hex(f"{archive_frame_size()} - 4", 4)
-    return _record([rest, timestamp, offset, length("record_key")], length("record_value"), headers)
+def chained_sha256(hashes: str, order: str) -> str:
+    """An aggregate: the hash of a group's hashes in order."""
+    return f"sha2(listagg({hashes}) WITHIN GROUP (ORDER BY {order}), 256)"

@@ -61,5 +61,6 @@ def record_size() -> str:
 def archive_frame_size() -> str:
     """The length of a source record's archive frame, bookkeeping headers included, without building it."""
     added = sum(_HEADER_FIELDS_BYTES + len(key) + 8 for key in (ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP))
-    own = f"transform(headers, h -> {_HEADER_FIELDS_BYTES} + octet_length(h.key) + {byte_count('h.value')})"
-    return f"({_FRAME_FIELDS_BYTES + added} + {data_bytes()} + {array_total(own)})"
+    own = [byte_count(f"array_join(CAST(headers.{part} AS ARRAY<STRING>), '')") for part in ("key", "value")]
+    lengths = f"{_HEADER_FIELDS_BYTES}L * {array_length('headers')}"
+    return f"({_FRAME_FIELDS_BYTES + added} + {data_bytes()} + {lengths} + {' + '.join(own)})"

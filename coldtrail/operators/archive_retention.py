@@ -57,7 +57,6 @@ def pruned_ranges(plan: DataFrame, *backup_columns: str) -> DataFrame:
         objects="count(*)",
         pruned_bytes="sum(compressed_bytes)",
         **{name: f"max({name})" for name in backup_columns},
-        entry_starts="collect_list(start_offset)",
     )
     return (
         plan.where(PRUNED)

@@ -1,90 +1,195 @@
-"""Order-sensitive content digests. Equal digests mean the same records in the same order.
+"""The plain SHA-256 of records in order, which any other tool can work out too.
 
-A SHA-256 is a chain, so one task has to hash a whole group; it does nothing else. Where one group would be too
-much for that, :func:`tree_digests` proves the same with as many tasks as there are.
+Such a hash is a chain, so one task has to see all of a group's bytes; but it need not sort them. A long group is cut
+into runs of offsets, which are shuffled, sorted and written to shared storage by as many tasks as there are. The one
+task then only streams those files into the hash. To compare two copies, :mod:`digest_trees` is far cheaper.
 """
 
 import hashlib
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coldtrail.functions.encoding import canonical_bytes, record_sha256
+from coldtrail.functions.encoding import chained_sha256, record_hash
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import utc_day
+from coldtrail.operators.digest_trees import RANGE_BITS, RANGE_COLUMNS, DigestTree
 from coldtrail.operators.folds import fold_in_order, without_floods
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
-from coldtrail.sources.cursors import joined_bytes
+from coldtrail.sources.cursors import each_sha256, joined_bytes
+from coldtrail.sources.files import Files
+from coldtrail.sources.record_bytes import CONTENT, canonical_records
 from coldtrail.sources.tables import PARTITION
+from coldtrail.workspace import broadcast_if_small, materialize, scratch
 
+PARTITION_DAY = [*PARTITION, "day"]
 TREE_CHUNK_OFFSETS = 65_536
+#: A group with more rows than this is sorted in runs of 2 ** RUN_BITS offsets, which are whole ranges of a tree.
+LONG_GROUP_ROWS = 65_536
+RUN_BITS = RANGE_BITS + 4
 
+# What is measured of each run, with the function that puts the measures of several together.
+_MEASURES = {"records": sum, "min_ts": min, "max_ts": max, "first_offset": min, "last_offset": max}
 
-class _Sha256:
-    def __init__(self) -> None:
-        self._digest = hashlib.sha256()
 
-    def write(self, data: pa.Array) -> None:
-        self._digest.update(joined_bytes(data))
+class _Run:
+    """Measures a run, and hashes its bytes or, given ``files``, stores them for :class:`_Chain`."""
+
+    RETURNS = "digest STRING, run_file STRING"
+
+    def __init__(self, files: Files | None, counted: Sequence[str]):
+        self._name, self._digest, self._counted, self._parts = files and uuid.uuid4().hex, hashlib.sha256(), counted, []
+        self._file = files and files.create(self._name)
+
+    @staticmethod
+    def prepare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        (self._file.write if self._file else self._digest.update)(joined_bytes(rows["data"]))
+        stamps, offsets = rows["timestamp_ms"].to_numpy(), rows["offset"].to_numpy()
+        counts = (rows[name].true_count for name in self._counted)
+        self._parts.append((len(rows), stamps.min(), stamps.max(), offsets.min(), offsets.max(), *counts))
+
+    def close(self) -> tuple:
+        if self._file:
+            self._file.commit()
+        combiners = [*_MEASURES.values(), *[sum] * len(self._counted)]
+        measures = (int(combine(values)) for combine, values in zip(combiners, zip(*self._parts)))
+        return *measures, None if self._file else self._digest.hexdigest(), self._name
+
+
+class _RunWithRanges(_Run):
+    """Also gives the ranges of the run's tree, while the records are at hand and in order."""
+
+    RETURNS = f"""{_Run.RETURNS},
+        ranges ARRAY<STRUCT<{", ".join(f"{name}: BIGINT" for name in RANGE_COLUMNS[:-1])}, digest: STRING>>"""
+
+    def __init__(self, files: Files | None, counted: Sequence[str]):
+        super().__init__(files, counted)
+        self._leaves = []
+
+    @staticmethod
+    def prepare(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("leaf", each_sha256(rows["data"]))
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        super().write(rows)
+        self._leaves += zip(rows["offset"].to_numpy().tolist(), rows["leaf"].to_numpy(zero_copy_only=False))
+
+    def close(self) -> tuple:
+        ranges = []
+        for number, held in groupby(self._leaves, lambda leaf: leaf[0] >> RANGE_BITS):
+            offsets, hashes = zip(*held)
+            ends = offsets[0], offsets[-1]
+            ranges.append((number, len(offsets), *ends, *ends, hashlib.sha256(b"".join(hashes)).hexdigest()))
+        return *super().close(), ranges
+
+
+class _Chain:
+    """Streams stored runs into one hash."""
+
+    def __init__(self, files: Files):
+        self._files, self._digest = files, hashlib.sha256()
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        for name in rows["run_file"].to_pylist():
+            for block in self._files.blocks(name):
+                self._digest.update(block)
 
     def close(self) -> tuple[str]:
         return (self._digest.hexdigest(),)
 
 
-def with_digest(
-    records: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str, offset: str = "record_offset"
-) -> DataFrame:
-    """Each record's keys, order, offset, timestamp and ``columns``; a group's last one has its ``digest``."""
-    kept = dict.fromkeys([*keys, *order, offset, "timestamp_ms", *columns])
-    encoded = records.select(*kept, *named(data=canonical_bytes(offset)))
-    return fold_in_order(encoded, keys, order, _Sha256, "digest STRING")
-
-
-def _summaries(records: DataFrame, keys: Sequence[str], order: Sequence[str], offset: str, **counted: str) -> DataFrame:
-    measures = named(
-        records="count(*)",
-        min_ts="min(timestamp_ms)",
-        max_ts="max(timestamp_ms)",
-        first_offset=f"min({offset})",
-        last_offset=f"max({offset})",
-        **{name: f"count_if({name})" for name in counted},
-        digest="max(digest)",
-    )
-    flagged = records.select("*", *named(**counted))
-    return with_digest(flagged, keys, order, *counted, offset=offset).groupBy(*keys).agg(*measures)
+class _Runs(NamedTuple):
+    """One row per run, and the function that turns them into one per group."""
 
+    rows: DataFrame
+    chain: Callable[[DataFrame], DataFrame] | None
 
-def with_day(records: DataFrame) -> DataFrame:
-    return records.select("*", *named(day=utc_day()))
+    def stored(self) -> "_Runs":
+        return self if self.chain else _Runs(materialize(self.rows), None)
 
+    def groups(self) -> DataFrame:
+        return self.chain(self.rows) if self.chain else self.rows.drop("run_no", "run_file", "ranges")
 
-def record_digests(
+
+def _sorted_runs(
     records: DataFrame,
     keys: Sequence[str],
-    offset: str = "record_offset",
-    position: str | None = None,
-    **counted: str,
-) -> DataFrame:
+    order: Sequence[str],
+    offset: str,
+    counted: dict[str, str],
+    sizes: DataFrame | None = None,
+    sink: type[_Run] = _Run,
+) -> _Runs:
+    """``sizes`` has the ``count`` of rows for some or all of the keys. It decides only who sorts, never a digest."""
+    long = (records.groupBy(*keys).count() if sizes is None else sizes).where(f"count > {LONG_GROUP_ROWS}")
+    records = records.select(*dict.fromkeys([*keys, *order, offset, *CONTENT]), *named(**counted))
+    uri, run_no = None, "bigint(NULL)"
+    if not long.isEmpty():
+        uri, run_no = scratch(records.sparkSession).uri, f"nvl2(count, shiftright({order[0]}, {RUN_BITS}), NULL)"
+        records = without_floods(records, keys, *order) if sizes is None else records
+        records = records.join(broadcast_if_small(materialize(long)), long.drop("count").columns, "left")
+
+    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
+        measured = {name: rows[name] for name in ("timestamp_ms", *counted)}
+        return sink.prepare(pa.record_batch(measured | {"offset": rows[offset], "data": canonical_records(rows, offset)}))
+
+    def open_run(number: int | None) -> _Run:
+        return sink(None if number is None else Files(uri), list(counted))
+
+    def chain(runs: DataFrame) -> DataFrame:
+        files = runs.where("run_file IS NOT NULL").select(*keys, "run_no", "run_file")
+        hashed = fold_in_order(files, keys, ["run_no"], lambda: _Chain(Files(uri)), "digest STRING", weighty=True)
+        totals = {name: f"{combine.__name__}({name})" for name, combine in measures.items()}
+        return runs.unionByName(hashed, True).groupBy(*keys).agg(*named(**totals, digest="max(digest)"))
+
+    measures = _MEASURES | dict.fromkeys(counted, sum)
+    returns = ", ".join([*(f"{name} BIGINT" for name in measures), sink.RETURNS])
+    numbered = records.select("*", *named(run_no=run_no))
+    runs = fold_in_order(numbered, [*keys, "run_no"], order, open_run, returns, ["run_no"], encode)
+    return _Runs(materialize(runs), chain) if uri else _Runs(runs, None)
+
+
+def with_day(records: DataFrame) -> DataFrame:
+    return records.select("*", *named(day=utc_day()))
+
+
+def record_digests(records: DataFrame, keys: Sequence[str], offset: str = "record_offset", **counted: str) -> DataFrame:
     """Count, time bounds, offset bounds, a count for each given condition, and digest of each group's records.
 
-    ``offset`` names the source offset, which is also the order unless a ``position`` is given. Repeats count once;
-    pass fetched rows through :func:`without_floods` first.
+    ``offset`` names the source offset, which is also the order. Repeats count once.
     """
-    return _summaries(records, keys, [position or offset], offset, **counted)
+    return _sorted_runs(records, keys, [offset], offset, counted).groups()
 
 
 def day_digests(log: DataFrame) -> DataFrame:
-    """The baseline that every copy is compared with: one digest per partition and UTC day."""
-    return record_digests(with_day(without_floods(log, PARTITION, "record_offset")), [*PARTITION, "day"])
+    """One digest per partition and UTC day."""
+    return record_digests(with_day(log), PARTITION_DAY)
+
+
+def day_digests_and_tree(log: DataFrame) -> tuple[DataFrame, DigestTree]:
+    """:func:`day_digests`, and the tree that copies of the log are compared with, from one read of the values."""
+    runs = _sorted_runs(with_day(log), PARTITION_DAY, ["record_offset"], "record_offset", {}, sink=_RunWithRanges).stored()
+    return runs.groups(), DigestTree.above(runs.rows.selectExpr(*PARTITION_DAY, "inline(ranges)"), PARTITION_DAY)
 
 
 def archive_digests(
-    archive: Archive, keys: Sequence[str], order: Sequence[str] = ARCHIVE_ORDER, **counted: str
+    archive: Archive, keys: Sequence[str], entries: DataFrame | None = None, keep: Sequence[str] = (), **counted: str
 ) -> DataFrame:
-    """:func:`record_digests` of an archive's frames, repeats included. ``keys`` are a partition, maybe with ``day``."""
-    frames = archive.records(keep=[*(key for key in keys if key != "day"), "start_offset"])
-    return _summaries(with_day(frames), keys, order, "record_offset", **counted)
+    """:func:`record_digests` of an archive's frames in archive order, repeats included.
+
+    ``keys`` are a partition, maybe with ``day``. Conditions may use the columns of ``entries`` that are to ``keep``.
+    """
+    entries, partition = archive.entries if entries is None else entries, [key for key in keys if key != "day"]
+    frames = with_day(archive.records(keep=[*partition, "start_offset", *keep], entries=entries))
+    sizes = entries.groupBy(*partition).agg(*named(count="sum(double(record_count))"))
+    return _sorted_runs(frames, keys, ARCHIVE_ORDER, "record_offset", counted, sizes).groups()
 
 
 def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,20 +203,16 @@ def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) ->
 
 
 def tree_digests(records: DataFrame, keys: Sequence[str], offset: str = "record_offset") -> DataFrame:
-    """Per group, a digest of the digests of fixed offset ranges.
+    """Per group, a digest of the digests of fixed offset ranges, in a form that other tools can work out too.
 
     Records are hashed where they are read, so 32 bytes per record are shuffled instead of its content. A range's
     hashes are 2 MB at most, so no step needs Python or holds much.
     """
-
-    def chained(hashes: str, order: str) -> str:
-        return f"sha2(listagg({hashes}) WITHIN GROUP (ORDER BY {order}), 256)"
-
     return (
-        records.select(*keys, offset, *named(leaf=f"unhex({record_sha256(offset)})"))
+        records.select(*keys, offset, *named(leaf=record_hash(offset)))
         .distinct()
         .groupBy(*keys, *named(range_no=f"{offset} div {TREE_CHUNK_OFFSETS}"))
-        .agg(*named(leaves="count(*)", branch=f"unhex({chained('leaf', offset)})"))
+        .agg(*named(leaves="count(*)", branch=f"unhex({chained_sha256('leaf', offset)})"))
         .groupBy(*keys)
-        .agg(*named(records="sum(leaves)", chunks="count(*)", tree_digest=chained("branch", "range_no")))
+        .agg(*named(records="sum(leaves)", chunks="count(*)", tree_digest=chained_sha256("branch", "range_no")))
     )

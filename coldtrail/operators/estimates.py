@@ -65,7 +65,7 @@ def archive_size(records: DataFrame, sampled_objects: int = SAMPLED_OBJECTS) ->
     )
     certain = f"objects <= {sampled_objects} OR {rank} = largest"
     chance = f"if({certain}, 1, least(1, {sampled_objects} * (size / payload_bytes)))"
-    draw = f"pmod(xxhash64({', '.join(OBJECT)}), {2**32}) / {2**32}"
+    draw = f"pmod(xxhash64(topic, partition_no, object_no), {2**32}) / {2**32}"
     sample = materialize(objects.join(topics, "topic").select("*", *named(chance=chance)).where(f"{draw} < chance"))
 
     packed = pack_objects(records, plan.join(sample, OBJECT, "left_semi"), folder=None)

@@ -1,11 +1,12 @@
 """Stream each group's bytes, in order, into a hash, a compressor or a file.
 
-Spark encodes, shuffles, sorts and aggregates. All that is left for Python is what Spark has no function for: feeding
-the sorted bytes to a sink, batch by batch, so that no group is ever held in memory.
+Spark shuffles and sorts. All that is left for Python is what Spark has no function for: feeding the sorted rows to a
+sink, batch by batch, so that no group is ever held in memory.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from coldtrail.functions.sql import named, quoted
 from coldtrail.sources.cursors import joined_bytes
 from coldtrail.sources.files import Files
-from coldtrail.sources.folder import Folder
+from coldtrail.sources.folder import Folder, spread
 
 # So many rows within 64 offsets are a flood of copies. A flood beyond the largest ones is too small to matter.
 FLOOD_ROWS = 4096
@@ -27,24 +28,22 @@ MAX_FLOODS = 100_000
 
 
 class Sink(Protocol):
-    """Takes one group's ``data``."""
+    """Takes one group's rows."""
 
-    def write(self, data: pa.Array) -> None: ...
+    def write(self, rows: pa.RecordBatch) -> None: ...
 
     def close(self) -> tuple:
         """The group's result."""
 
 
-def without_floods(
-    records: DataFrame, keys: Sequence[str], offset: str, outline: DataFrame | None = None
-) -> DataFrame:
+def without_floods(records: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
     """Collapse the copies of records that were delivered very often, before they can all meet in one task.
 
-    Floods are found from keys and offsets alone, which ``outline`` may give more cheaply. Usually there is none,
-    and adaptive execution removes both joins and the second scan.
+    Floods are found from keys and offsets alone. Usually there is none, and adaptive execution removes both joins and
+    the second scan.
     """
     stretch, place = named(_stretch=f"shiftright({offset}, 6)"), [*keys, "_stretch"]
-    sizes = (records if outline is None else outline).groupBy(*keys, *stretch).count()
+    sizes = records.groupBy(*keys, *stretch).count()
     floods = F.broadcast(sizes.where(f"count > {FLOOD_ROWS}").orderBy(F.desc("count"), *place).limit(MAX_FLOODS))
     placed = records.select("*", *stretch)
     thinned = placed.join(floods, place, "left_semi").dropDuplicates([*keys, offset])
@@ -67,69 +66,96 @@ def fold_in_order(
     open_sink: Callable[..., Sink],
     returns: str,
     arguments: Sequence[str] = (),
+    encode: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    weighty: bool = False,
+) -> DataFrame:
+    """Bring each group's rows to one task for :func:`fold_in_place`. ``weighty`` rows are small but stand for much."""
+    together = spread(rows, *keys) if weighty else rows.repartition(*keys)
+    return fold_in_place(together, keys, order, open_sink, returns, arguments, encode)
+
+
+def fold_in_place(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    open_sink: Callable[..., Sink],
+    returns: str,
+    arguments: Sequence[str],
+    encode: Callable[[pa.RecordBatch], pa.RecordBatch],
 ) -> DataFrame:
-    """Write each group's binary column ``data`` to ``open_sink(*arguments)``, in order.
+    """Write the rows that a task has of each group to ``open_sink(*arguments)``, in order and through ``encode``.
 
-    Of rows that are equal in keys and order, one counts. Those rows come back without their data, so that the
-    caller can aggregate them, and the last one of each group has the columns that the sink ``returns``.
+    Of rows that are equal in keys and order, one counts. The result has one row per sink: the keys, the arguments
+    and the columns that the sink ``returns``.
     """
-    result_fields = StructType.fromDDL(returns)
-    result_type = to_arrow_type(result_fields)
+    result_fields, labels = StructType.fromDDL(returns), list(dict.fromkeys([*keys, *arguments]))
+    result_type, identity = to_arrow_type(result_fields), [*keys, *order]
 
-    def with_results(done: pa.RecordBatch, results: dict[int, tuple]) -> pa.RecordBatch:
-        places = np.full(len(done), len(results))
-        places[list(results)] = np.arange(len(results))
-        columns = pa.array([*results.values(), None], result_type).take(places).flatten()
-        return pa.record_batch([*done.columns, *columns], [*done.column_names, *result_fields.names])
+    def finished(heads: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
+        columns = [*heads[: len(results)].columns, *pa.array(results, result_type).flatten()]
+        return pa.record_batch(columns, [*labels, *result_fields.names])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last row waits for the next batch, which tells whether it ends its group.
-        sink, waiting = None, []
+        # Lists of at most one row each: the last one seen, and the first one of the group that is still open.
+        sink, last, head = None, [], []
         for batch in filter(len, batches):
-            seen, data = pa.concat_batches([*waiting, batch.drop_columns("data")]), batch["data"]
-            opens = _differs_from_previous(seen, keys)
-            if not (counts := opens | _differs_from_previous(seen, order)).all():
-                seen, data, opens = seen.filter(counts), data.filter(counts[len(waiting) :]), opens[counts]
-            starts, results = np.flatnonzero(opens)[len(waiting) :], {}
-            given = [seen[name].take(starts).to_pylist() for name in arguments]
-            borders = [*(starts - len(waiting)).tolist(), len(data)]
-            if sink:
-                sink.write(data[: borders[0]])
-            for start, end, *values in zip(borders, borders[1:], *given):
+            seen = pa.concat_batches([*last, batch.select(identity)])
+            opens = _differs_from_previous(seen, keys)[len(last) :]
+            if not (counts := opens | _differs_from_previous(seen, order)[len(last) :]).all():
+                batch, opens = batch.filter(counts), opens[counts]
+            starts, encoded, results = np.flatnonzero(opens), encode(batch), []
+            heads = pa.concat_batches([*head, batch.select(labels).take(starts)])
+            given = [heads[name][len(head) :].to_pylist() for name in arguments]
+            borders = [*starts.tolist(), len(batch)]
+            if borders[0]:
+                sink.write(encoded[: borders[0]])
+            for (start, end), *values in zip(pairwise(borders), *given):
                 if sink:
-                    results[start + len(waiting) - 1] = sink.close()
+                    results.append(sink.close())
                 sink = open_sink(*values)
-                sink.write(data[start:end])
-            yield with_results(seen[:-1], results)
-            waiting = [seen[-1:]]
+                sink.write(encoded.slice(start, end - start))
+            yield finished(heads, results)
+            last, head = [seen[-1:]], [heads[-1:]]
         if sink:
-            yield with_results(*waiting, {0: sink.close()})
+            yield finished(*head, [sink.close()])
 
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(fold, StructType([*rows.drop("data").schema, *result_fields]))
+    in_order = rows.sortWithinPartitions(*identity)
+    return in_order.mapInArrow(fold, StructType([*rows.select(*labels).schema, *result_fields]))
 
 
-class _TextFile:
-    def __init__(self, files: Files, key: str, head: str, separator: str, tail: str):
+class HashedFile:
+    """The start of a sink that writes one file and gives its size and hash."""
+
+    RESULT = "size_bytes BIGINT, sha256 STRING"
+
+    def __init__(self, files: Files, key: str):
         self._file, self._digest, self._size = files.create(key), hashlib.sha256(), 0
-        self._to_skip, self._tail = len(separator.encode()), tail
-        self._append(head.encode())
 
-    def _append(self, piece: bytes | memoryview) -> None:
+    def append(self, piece: bytes | memoryview) -> None:
         self._file.write(piece)
         self._digest.update(piece)
         self._size += len(piece)
 
-    def write(self, data: pa.Array) -> None:
-        self._append(joined_bytes(data)[self._to_skip :])
-        self._to_skip = 0
-
     def close(self) -> tuple[int, str]:
-        self._append(self._tail.encode())
         self._file.commit()
         return self._size, self._digest.hexdigest()
 
 
+class _TextFile(HashedFile):
+    def __init__(self, files: Files, key: str, head: str, separator: str, tail: str):
+        super().__init__(files, key)
+        self._to_skip, self._tail = len(separator.encode()), tail
+        self.append(head.encode())
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        self.append(joined_bytes(rows["data"])[self._to_skip :])
+        self._to_skip = 0
+
+    def close(self) -> tuple[int, str]:
+        self.append(self._tail.encode())
+        return super().close()
+
+
 def write_text_files(
     parts: DataFrame,
     folder: Folder,
@@ -149,13 +175,13 @@ def write_text_files(
     """
     uri = folder.uri
 
-    def open_file(key: str, opening: str) -> Sink:
+    def open_file(key: str, opening: str, *_: object) -> Sink:
         return _TextFile(Files(uri), key, opening, separator, tail)
 
     # The last position keeps rows that tie in all others from counting as one.
     positions = {f"_order_{index}": value for index, value in enumerate([*order, "monotonically_increasing_id()"])}
     data = f"binary(concat({quoted(separator)}, coalesce({text}, '')))"
     lines = parts.select(*keys, *named(file_path=file_path, _head=head, data=data, **positions))
-    receipt = "size_bytes BIGINT, sha256 STRING"
-    written = fold_in_order(lines, ["file_path"], list(positions), open_file, receipt, ["file_path", "_head"])
-    return written.where("sha256 IS NOT NULL").drop("_head", *positions)
+    arguments = ["file_path", "_head", *keys]
+    written = fold_in_order(lines, ["file_path"], list(positions), open_file, HashedFile.RESULT, arguments)
+    return written.select(*keys, "file_path", "size_bytes", "sha256")

@@ -3,6 +3,9 @@
 A manifest is one document, so windows and arrays over its entries are bounded by the size of that document.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import utc_minute
@@ -14,6 +17,7 @@ from coldtrail.sources.manifests import BACKUP_PARTITION
 from coldtrail.workspace import materialize
 
 ALL_PARTITIONS = -1
+_RANGE_KINDS = ("expected", "entries", "pruned", "gaps")
 
 
 def _sums(entries: str) -> dict[str, str]:
@@ -111,36 +115,45 @@ def coverage_check(partitions: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def holes(partitions: DataFrame, expected: DataFrame) -> DataFrame:
-    """The runs of expected offsets that no entry spans, each pruned, a recorded gap, or unexplained.
-
-    One sweep over the ends of all ranges counts how many of each kind are open, so the work depends on the
-    number of ranges and not on their width.
-    """
-    kinds = ("expected", "entries", "pruned", "gaps")
+    """The runs of expected offsets that no entry spans, each pruned, a recorded gap, or unexplained."""
     listed = ", ".join(
         f"transform({kind}, r -> struct('{kind}' AS kind, r.start_offset AS first, r.end_offset AS last))"
-        for kind in kinds[1:]
-    )
-    ranges = partitions.selectExpr(*BACKUP_PARTITION, f"inline(concat({listed}))").unionByName(
-        expected.select(*BACKUP_PARTITION, *named(kind="'expected'", first="expected_first", last="expected_last"))
+        for kind in _RANGE_KINDS[1:]
     )
+    return _sweep(expected, BACKUP_PARTITION, [partitions.selectExpr(*BACKUP_PARTITION, f"inline(concat({listed}))")])
+
+
+def holes_among(expected: DataFrame, keys: Sequence[str], **ranges: DataFrame) -> DataFrame:
+    """:func:`holes` of any ``entries``, ``pruned`` and ``gaps`` that are rows with a start and an end offset."""
+    spans = [rows.selectExpr(*keys, f"'{kind}'", "start_offset", "end_offset") for kind, rows in ranges.items()]
+    return _sweep(expected, keys, spans)
+
+
+def _sweep(expected: DataFrame, keys: Sequence[str], ranges: Sequence[DataFrame]) -> DataFrame:
+    """One sweep over the ends of all ranges counts how many of each kind are open.
+
+    So the work does not depend on their width, and ends that meet cancel out before anything is sorted.
+    """
+    wanted = expected.select(*keys, *named(kind="'expected'", first="expected_first", last="expected_last"))
     ends = f"stack(2, first, 1, least(last, {MAX_BIGINT - 1}) + 1, -1) AS (hole_start, step)"
-    in_order = "OVER (PARTITION BY backup_id, partition_no ORDER BY hole_start)"
-    is_open = {kind: f"sum({kind}) {in_order} > 0" for kind in kinds}
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY hole_start)"
+    is_open = {kind: f"sum({kind}) {in_order} > 0" for kind in _RANGE_KINDS}
     cause = f"""CASE WHEN {is_open["entries"]} OR NOT {is_open["expected"]} THEN NULL
                      WHEN {is_open["pruned"]} THEN 'pruned' WHEN {is_open["gaps"]} THEN 'gap'
                      ELSE 'unexplained' END"""
     return (
-        ranges.where("first <= last")
-        .selectExpr(*BACKUP_PARTITION, "kind", ends)
-        .groupBy(*BACKUP_PARTITION, "hole_start")
-        .agg(*named(**{kind: f"sum(if(kind = '{kind}', step, 0))" for kind in kinds}))
+        reduce(DataFrame.union, ranges, wanted)
+        .where("first <= last")
+        .selectExpr(*keys, "kind", ends)
+        .groupBy(*keys, "hole_start")
+        .agg(*named(**{kind: f"sum(if(kind = '{kind}', step, 0))" for kind in _RANGE_KINDS}))
+        .where(" OR ".join(f"{kind} != 0" for kind in _RANGE_KINDS))
         .select("*", *named(cause=cause))
         .select("*", *named(continues=f"cause <=> lag(cause) {in_order}"))
         .where("NOT continues")
         .select("*", *named(hole_end=f"lead(hole_start) {in_order} - 1"))
         .where("cause IS NOT NULL")
-        .select(*BACKUP_PARTITION, "hole_start", "hole_end", *named(missing="hole_end - hole_start + 1"), "cause")
+        .select(*keys, "hole_start", "hole_end", *named(missing="hole_end - hole_start + 1"), "cause")
     )
 
 

@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import lower_hex
-from coldtrail.functions.encoding import record_sha256
+from coldtrail.functions.encoding import record_hash, record_sha256
 from coldtrail.functions.records import ORIGINAL_OFFSET, ORIGINAL_TIMESTAMP, header_equals
 from coldtrail.functions.sql import named
-from coldtrail.operators.digests import with_day, with_digest
-from coldtrail.operators.hazards import BOUNDS, HAZARD_COLUMNS, OUTSIDE_BOUNDS
+from coldtrail.operators.digest_trees import DigestTree, range_nodes
+from coldtrail.operators.digests import with_day
+from coldtrail.operators.hazards import BOUNDS, HAZARD_COLUMNS
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.operators.ordered import chunks_of_ranges, join_ranges
 from coldtrail.sources.archive import ARCHIVE_ORDER, RECORD_COLUMNS, Archive
@@ -20,7 +21,7 @@ from coldtrail.sources.tables import PARTITION, RECORD
 from coldtrail.workspace import broadcast_if_small, materialize
 
 BACKUP_DAY = [*BACKUP_PARTITION, "day"]
-RECORD_HASH = f"unhex({record_sha256()})"
+RECORD_HASH = record_hash()
 
 CHECKSUM_STATUS = """CASE
     WHEN actual_bytes IS NULL THEN 'missing'
@@ -60,49 +61,34 @@ def inspect_objects(archive: Archive) -> DataFrame:
 class Examination(NamedTuple):
     #: As :func:`inspect_objects`, with each object's actual size and hash and its first and last offset.
     objects: DataFrame
-    #: ``records`` and ``digest`` per backup, partition and day.
-    days: DataFrame
-    #: The frames that lie outside their entry's time bounds.
-    outside_bounds: DataFrame
+    #: Every frame's entry with its time bounds, its number, offset, timestamp and ``record_hash``.
+    frames: DataFrame
+
+    @property
+    def tree(self) -> DigestTree:
+        """The tree of each backup, partition and day."""
+        position = f"struct({', '.join(ARCHIVE_ORDER)})"
+        return DigestTree.above(range_nodes(with_day(self.frames), BACKUP_DAY, position=position), BACKUP_DAY)
 
 
 def examine(archive: Archive) -> Examination:
     """All that the objects can tell, from reading and decoding each of them once.
 
-    The frames' findings ride along through the shuffle that the digests need, and are stored per object and day.
+    A record is hashed by the task that decodes it, so no key or value reaches the JVM, let alone a shuffle.
     """
-    facts = ["status", "actual_bytes", "actual_sha256", *HEADER_COLUMNS]
-    frames = archive.records([*facts, *RECORD_COLUMNS, "previous_offset"], [*ENTRY, *BOUNDS], keep_frameless=True)
-    findings = {
-        "facts": f"if(frame_no > 1, NULL, struct({', '.join(facts)}))",
-        "outside": OUTSIDE_BOUNDS,
-        **_FRAME_FAULTS,
-    }
-    digested = with_digest(with_day(frames).select("*", *named(**findings)), BACKUP_DAY, ARCHIVE_ORDER, *findings)
-    parts = materialize(
-        digested.groupBy(*ENTRY, "day").agg(
-            *named(
-                facts="any_value(facts, true)",
-                records="count(frame_no)",
-                first="min(struct(frame_no, record_offset))",
-                last="max(struct(frame_no, record_offset))",
-                **{name: f"count_if({name})" for name in _FRAME_FAULTS},
-                outside=f"collect_list(struct({', '.join(HAZARD_COLUMNS)})) FILTER (WHERE outside)",
-                digest="max(digest)",
-            )
-        )
-    )
+    facts, kept = ["status", "actual_bytes", "actual_sha256", *HEADER_COLUMNS], [*HAZARD_COLUMNS, "record_hash"]
+    decoded = archive.records([*facts, *kept, "previous_offset", "headers"], [*ENTRY, *BOUNDS], keep_frameless=True)
+    frames = materialize(decoded.select(*ENTRY, *BOUNDS, *facts, *kept, *named(**_FRAME_FAULTS)))
     totals = named(
-        facts="any_value(facts, true)",
-        first_offset="min(first).record_offset",
-        last_offset="max(last).record_offset",
-        **{name: f"sum({name})" for name in ("records", *_FRAME_FAULTS)},
+        first_offset="min_by(record_offset, frame_no)",
+        last_offset="max_by(record_offset, frame_no)",
+        records="count(frame_no)",
+        **{name: f"count_if({name})" for name in _FRAME_FAULTS},
     )
-    found = parts.groupBy(*ENTRY).agg(*totals).select("*", "facts.*").drop("facts")
+    found = frames.groupBy(*ENTRY, *facts).agg(*totals)
     objects = archive.entries.join(found, ENTRY, "left").fillna({"status": "missing"})
-    days = parts.where("records > 0").groupBy(*BACKUP_DAY).agg(*named(records="sum(records)", digest="max(digest)"))
-    outside = parts.join(archive.entries, ENTRY).selectExpr(*ENTRY, *BOUNDS, "inline(outside)")
-    return Examination(objects.select("*", *named(header_matches=_HEADER_MATCHES)), days, outside)
+    records = frames.where("frame_no IS NOT NULL").select(*ENTRY, *BOUNDS, *kept)
+    return Examination(objects.select("*", *named(header_matches=_HEADER_MATCHES)), records)
 
 
 def decode_check(inspected: DataFrame) -> DataFrame:
@@ -205,6 +191,5 @@ def record_diff(archive: Archive, log: DataFrame) -> DataFrame:
     claims = partition_totals(archive.partitions).select("backup_id", *PARTITION, *span)
     claims = broadcast_if_small(materialize(chunks_of_ranges(log, "record_offset", claims, *span, PARTITION)))
     source = join_ranges(hashed_source(log), "record_offset", claims, *span, PARTITION)
-    archived = archive.records(keep=BACKUP_PARTITION)
-    archived = archived.select(*BACKUP_PARTITION, "record_offset", *named(record_hash=RECORD_HASH))
+    archived = archive.records(["record_offset", "record_hash"], BACKUP_PARTITION)
     return differing_records(source, archived, BACKUP_PARTITION)

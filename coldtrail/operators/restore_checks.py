@@ -6,6 +6,7 @@ Most checks need only a record's :func:`outline`, which a job can store once for
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.binary import from_little_endian
+from coldtrail.functions.encoding import record_hash
 from coldtrail.functions.records import (
     CREATE_TIME,
     ORIGINAL_OFFSET,
@@ -17,10 +18,10 @@ from coldtrail.functions.records import (
     schema_id,
     source_offset,
 )
-from coldtrail.functions.sql import named, total
-from coldtrail.functions.times import day_end, day_in_window, day_start, in_window, overlaps
-from coldtrail.operators.digests import record_digests, with_day
-from coldtrail.operators.folds import without_floods
+from coldtrail.functions.sql import MAX_BIGINT, named, total
+from coldtrail.functions.times import day_end, day_in_window, day_start, in_window, overlaps, utc_day
+from coldtrail.operators.digest_trees import DigestTree, range_nodes
+from coldtrail.operators.digests import with_day
 from coldtrail.operators.hazards import BOUNDS, hazards
 from coldtrail.operators.object_checks import RECORD_HASH, differing_records, hashed_source
 from coldtrail.operators.offset_sets import offset_set
@@ -31,7 +32,7 @@ from coldtrail.sources.archive import Archive
 from coldtrail.sources.avro import decode_values
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY
 from coldtrail.sources.tables import RESTORED_PARTITION
-from coldtrail.workspace import broadcast_if_small, materialize
+from coldtrail.workspace import broadcast_bytes, broadcast_if_small, materialize
 
 SAMPLE_SIZE = 500
 RESTORED_DAY = [*RESTORED_PARTITION, "day"]
@@ -43,15 +44,16 @@ _STAMPS_IN_WINDOW = f"array_size(filter(stamps, stamp -> {in_window('stamp')}))"
 
 
 def outline(restored: DataFrame) -> DataFrame:
-    """Restored rows without their content: ``source_offset``, null if untraced, ``schema_id`` and header faults."""
+    """Restored rows without content: ``source_offset`` (null if untraced), ``record_hash``, schema id and faults."""
     found = named(
-        source_offset=source_offset(),
+        record_hash=record_hash("source_offset"),
         schema_id=schema_id(),
         doubled_headers=has_doubled_headers(),
         ts_header_mismatch=f"NOT {header_equals(ORIGINAL_TIMESTAMP, 'timestamp_ms', 8)}",
         partition_mismatch=f"{from_little_endian(header(SOURCE_PARTITION), 4)} != partition_no",
     )
-    return restored.select(*POSITION, "timestamp_ms", "timestamp_type", *found)
+    traced = restored.select("*", *named(source_offset=source_offset()))
+    return traced.select(*POSITION, "timestamp_ms", "timestamp_type", "source_offset", *found)
 
 
 def record_checks(restore_runs: DataFrame, outlined: DataFrame) -> DataFrame:
@@ -117,15 +119,30 @@ def pad_recovery(restore_runs: DataFrame, archive: Archive, policy: Policy) -> D
     return exact.select("restore_id").join(hidden.groupBy("restore_id").agg(*counts), "restore_id", "left").fillna(0)
 
 
-def restored_days(restored: DataFrame, outlined: DataFrame) -> DataFrame:
-    """The digest of each restored day's traced records, in the order in which they were restored."""
-    once = without_floods(restored, RESTORED_PARTITION, "target_offset", outlined)
-    traced = with_day(once.where(TRACED)).select("*", *named(source_offset=source_offset()))
-    return record_digests(traced, RESTORED_DAY, "source_offset", "target_offset")
+def restored_tree(outlined: DataFrame) -> DigestTree:
+    """The tree of each restored day's traced records, in the order in which they were restored."""
+    traced = with_day(outlined.where("source_offset IS NOT NULL")).select(*POSITION, "day", "source_offset", "record_hash")
+    return DigestTree.above(range_nodes(traced.distinct(), RESTORED_DAY, "source_offset", "target_offset"), RESTORED_DAY)
+
+
+def records_in_reach(log: DataFrame, restore_runs: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each topic's records from the first to the last day that one of its restores wants or holds.
+
+    The outermost bounds go to the scan as literals, so that proving one month does not read a whole year.
+    """
+    held = restored.groupBy("restore_id").agg(*named(min_ts="min(timestamp_ms)", max_ts="max(timestamp_ms)"))
+    bounds = named(
+        from_ms=f"min(least(coalesce(window_start_ms, {~MAX_BIGINT}L), {day_start(utc_day('min_ts'))}))",
+        to_ms=f"max(greatest(coalesce(window_end_ms, {MAX_BIGINT}L), {day_end(utc_day('max_ts'))}))",
+    )
+    reach = materialize(restore_runs.join(held, "restore_id", "left").groupBy("topic").agg(*bounds))
+    size, first, last = reach.selectExpr(broadcast_bytes(reach), "nvl(min(from_ms), 0)", "nvl(max(to_ms), 0)").collect()[0]
+    nearby = log.where(log["timestamp_ms"].between(first, last)).join(broadcast_if_small(reach, size), "topic")
+    return nearby.where("timestamp_ms BETWEEN from_ms AND to_ms")
 
 
 def day_compare(restore_runs: DataFrame, restored: DataFrame, source: DataFrame, missing: DataFrame) -> DataFrame:
-    """Compare :func:`restored_days` with the source's, and tell whether the predicted ``missing`` explain a shortfall.
+    """Compare the roots of restored and source days, and tell whether the predicted ``missing`` explain a shortfall.
 
     A day that the window only cuts through is an edge: it may hold fewer records, but never more.
     """

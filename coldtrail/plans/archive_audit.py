@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import hazards, object_checks
 from coldtrail.operators.manifest_edits import with_true_bounds
-from coldtrail.plans.outputs import write_manifest_texts
 from coldtrail.sources import manifests
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -101,7 +100,7 @@ def repair_bounds(archive: Archive, out: Folder) -> DataFrame:
     """Write corrected copies of the manifests, with their hashes, and compare them with the originals."""
     with Versions(out).publish() as version:
         bounds = materialize(hazards.true_bounds(archive))
-        version.write("anchors", write_manifest_texts(with_true_bounds(archive.backups, bounds), version))
+        version.write("anchors", with_true_bounds(archive.backups, bounds).write(version))
         corrected = Archive.in_folder(version, archive.backups.select("backup_id", "topic"))
     stored = corrected.entries.select(*ENTRY, *named(min_ts="min_timestamp", max_ts="max_timestamp"))
     known = stored.join(bounds.where("min_ts IS NOT NULL"), ENTRY, "left_semi")

@@ -12,7 +12,7 @@ from coldtrail.operators.archive_retention import PRUNED, pruned_ranges
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.manifest_checks import holes
 from coldtrail.operators.manifest_edits import without_pruned
-from coldtrail.plans.outputs import copy_archive, record_gates, write_manifest_texts
+from coldtrail.plans.outputs import copy_archive, record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -39,7 +39,7 @@ def _prune_copy(archive: Archive, plan: DataFrame, ranges: DataFrame, out: Folde
         copy = version / "archive"
         copied = materialize(copy_archive(archive, copy))
         changed = archive.backups.join(ranges, "backup_id", "left_semi")
-        version.write("anchors", write_manifest_texts(without_pruned(changed, ranges, **notes), copy))
+        version.write("anchors", without_pruned(changed, plan.where(PRUNED), ranges, **notes).write(copy))
         pruned = Archive.in_folder(copy, archive.backups.select("backup_id", "topic"))
         sound = record_gates(version, _hole_verdicts(plan, pruned), "backup_id", "archive_prune").where("passed")
         given_up = plan.where(PRUNED).join(sound, "backup_id", "left_semi")
@@ -66,7 +66,7 @@ def prune_by_size(
     plan, ranges = _store_plan(plan, out / "plan", "cap_bytes", "bytes_after")
     if execute:
         _prune_copy(archive, plan, ranges, out / "pruned", reason="'size'", pruned_at=f"{policy.now_ms}L")
-    return ranges.drop("entry_starts")
+    return ranges
 
 
 def prune_by_age(

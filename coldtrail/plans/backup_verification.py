@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import consumers, hazards, manifest_checks, object_checks
+from coldtrail.operators.digest_trees import DigestTree, differing_ranges
+from coldtrail.operators.digests import PARTITION_DAY
 from coldtrail.operators.gates import observe, verdicts
-from coldtrail.operators.log_profile import watermarks
-from coldtrail.plans.baseline import Baseline, source_days
+from coldtrail.operators.log_profile import of_topics, watermarks
+from coldtrail.plans.baseline import Baseline, source_tree
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
 from coldtrail.sources.archive import Archive
@@ -164,42 +166,52 @@ def verify_backups(
 ) -> DataFrame:
     """Decide :data:`BACKUP_GATES` for every backup. Damage fails gates; it never stops the job.
 
-    Each object is read once. ``checksums_only`` decodes nothing and leaves out the gates that need it. With a stored
-    ``baseline`` the log is not read again. The gate on the manifest's anchor is stored beside the others.
+    Each object is read once, and only hashes of its records are shuffled. Days that differ from the source are stored
+    as ``differing_days``, and the offsets at fault as ``differing_ranges``. ``checksums_only`` decodes nothing and leaves
+    out the gates that need it. With a stored ``baseline`` the log is not read again. The gate on the manifest's anchor
+    is stored beside the others.
     """
     archive = archive.parsed()
     marks = watermarks(tables.partition_marks)
     expected = manifest_checks.expected_offsets(archive.backups, marks)
     gates = [gate for gate in BACKUP_GATES if not (checksums_only and gate in DECODING_GATES)]
 
-    def from_documents() -> list[DataFrame]:
+    def from_documents() -> DataFrame:
         observed = _manifest_evidence(archive, marks, expected)
         observed += _snapshot_evidence(archive.backups, tables.group_commits, policy)
-        return [materialize(reduce(DataFrame.unionByName, observed))]
+        return materialize(reduce(DataFrame.unionByName, observed))
 
-    def from_objects() -> list[DataFrame]:
-        if checksums_only:
-            return [checksum_evidence(archive.store.fingerprint(archive.entries))]
-        found, source = together(
+    def decide(evidence: list[DataFrame]) -> DataFrame:
+        decided = verdicts(archive.backups.select("backup_id"), "backup_id", gates, evidence, ["covers"])
+        return record_gates(version, decided, "backup_id", "verify_backup")
+
+    def locate_differences() -> None:
+        suspects = stored["differing_days"].join(archive.backups.select("backup_id", "topic"), "backup_id")
+        ranges = differing_ranges(suspects, source, PARTITION_DAY, found.tree, object_checks.BACKUP_DAY)
+        version.write("differing_ranges", ranges)
+
+    def compare() -> tuple[object_checks.Examination, DigestTree, dict[str, DataFrame]]:
+        examined, tree = together(
             tables.spark,
             lambda: object_checks.examine(archive),
-            lambda: source_days(tables, archive.backups, baseline),
+            lambda: baseline.tree if baseline else source_tree(of_topics(tables.log_records, archive.backups)),
         )
-        compared = object_checks.content_compare(archive.backups, found.days, source, expected)
-        stored = write_tables(
-            version,
-            time_window_hazards=hazards.label_hazards(found.outside_bounds),
-            differing_days=compared.where("status NOT IN ('same', 'partial')"),
-            objects=found.objects,
-        )
-        return [*object_evidence(stored["objects"]), _content_evidence(stored["differing_days"])]
+        compared = object_checks.content_compare(archive.backups, examined.tree.roots, tree.roots, expected)
+        findings = {
+            "differing_days": compared.where("status NOT IN ('same', 'partial')").drop("archive_digest"),
+            "time_window_hazards": hazards.label_hazards(examined.frames),
+            "objects": examined.objects,
+        }
+        return examined, tree, write_tables(version, **findings)
 
     with Versions(out).publish() as version:
-        *evidence, _ = together(
-            tables.spark, from_documents, from_objects, lambda: _record_anchors(archive.backups, version)
-        )
-        decided = verdicts(archive.backups.select("backup_id"), "backup_id", gates, sum(evidence, []), ["covers"])
-        return record_gates(version, decided, "backup_id", "verify_backup")
+        paperwork = from_documents, lambda: _record_anchors(archive.backups, version)
+        if checksums_only:
+            documented, _ = together(tables.spark, *paperwork)
+            return decide([documented, checksum_evidence(archive.store.fingerprint(archive.entries))])
+        (found, source, stored), documented, _ = together(tables.spark, compare, *paperwork)
+        observed = [documented, *object_evidence(stored["objects"]), _content_evidence(stored["differing_days"])]
+        return together(tables.spark, lambda: decide(observed), locate_differences)[0]
 
 
 def stored_verdicts(verification: Folder, backups: DataFrame) -> DataFrame:

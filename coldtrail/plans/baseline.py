@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named
 from coldtrail.operators import log_profile, segments
-from coldtrail.operators.digests import day_digests
+from coldtrail.operators.digest_trees import DigestTree, leaves, range_nodes
+from coldtrail.operators.digests import PARTITION_DAY, day_digests_and_tree, with_day
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import watermarks
 from coldtrail.operators.manifest_checks import live_settings
@@ -32,25 +33,28 @@ OFFSETS_PER_FILE = 262_144
 
 @dataclass(frozen=True)
 class Baseline:
-    """A stored baseline: digests per day, contents per segment, and the gates that vouch for them."""
+    """A stored baseline: digests per day, their trees, contents per segment, and the gates that vouch for them."""
 
     days: DataFrame
+    tree: DigestTree
     segment_stats: DataFrame
     gates: DataFrame
 
     @classmethod
     def stored_in(cls, folder: Folder) -> "Baseline":
         stored = Versions(folder)
-        return cls(stored.read("days"), stored.read("broker_segment_stats"), stored.read("gates"))
+        tree = DigestTree(stored.read("tree_roots"), stored.read("tree_ranges"))
+        return cls(stored.read("days"), tree, stored.read("broker_segment_stats"), stored.read("gates"))
 
 
 def open_baseline(spark: SparkSession, path: str | None) -> Baseline | None:
     return None if path is None else Baseline.stored_in(Folder.at(spark, path))
 
 
-def source_days(tables: Tables, topics: DataFrame, baseline: Baseline | None) -> DataFrame:
-    """The stored digests to compare copies of ``topics`` with. Once retention is lowered, only a baseline has them."""
-    return baseline.days if baseline else materialize(day_digests(log_profile.of_topics(tables.log_records, topics)))
+def source_tree(log: DataFrame) -> DigestTree:
+    """The trees to compare copies with, straight from the log. Once retention is lowered, only a baseline has them."""
+    ranges = range_nodes(leaves(with_day(log), *PARTITION_DAY), PARTITION_DAY)
+    return DigestTree.above(materialize(ranges), PARTITION_DAY)
 
 
 def baseline_verdicts(tables: Tables, profile: DataFrame, stats: DataFrame) -> DataFrame:
@@ -120,16 +124,22 @@ def _profile_and_judge(tables: Tables, version: Folder, policy: Policy) -> tuple
     return stats, record_gates(version, baseline_verdicts(tables, profile, stats), "topic", "baseline")
 
 
+def _write_digests(log: DataFrame, version: Folder) -> tuple[DataFrame, DigestTree]:
+    days, tree = day_digests_and_tree(log)
+    days, *levels = write_tables(version, days=days, tree_roots=tree.roots, tree_ranges=tree.ranges).values()
+    return days, DigestTree(*levels)
+
+
 def write_baseline(tables: Tables, version: Folder, policy: Policy) -> Baseline:
     """Write digests, profiles, watermarks, topic settings and gate results into an empty folder."""
-    (stats, gates), days, *_ = together(
+    (stats, gates), (days, tree), *_ = together(
         tables.spark,
         lambda: _profile_and_judge(tables, version, policy),
-        lambda: version.write("days", day_digests(tables.log_records)),
+        lambda: _write_digests(tables.log_records, version),
         lambda: version.write("watermarks", watermarks(tables.partition_marks)),
         lambda: version.write("topic_settings", live_settings(tables.topic_catalog)),
     )
-    return Baseline(days, stats, gates)
+    return Baseline(days, tree, stats, gates)
 
 
 def take_baseline(tables: Tables, out: Folder, policy: Policy) -> Baseline:

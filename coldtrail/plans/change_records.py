@@ -1,5 +1,7 @@
 """The record that an approver signs before a topic's retention is lowered."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import byte_size, sentence, thousands
@@ -8,6 +10,7 @@ from coldtrail.operators import consumers, retention
 from coldtrail.operators.evidence import validation_reports
 from coldtrail.operators.gates import gate_results
 from coldtrail.operators.log_profile import watermarks
+from coldtrail.plans.baseline import Baseline
 from coldtrail.plans.reports import Section, write_documents
 from coldtrail.plans.retention_change import prune_gate
 from coldtrail.plans.schema_transfer import write_exports
@@ -38,27 +41,42 @@ REQUIREMENTS = {
 }
 
 
-def staged_plan(tables: Tables, policy: Policy) -> DataFrame:
+class Grounds(NamedTuple):
+    """What a change rests on. A baseline or a verification that was not stored is worked out anew."""
+
+    copies: Copies
+    baseline: Baseline | None = None
+    verification: Folder | None = None
+
+
+def staged_plan(tables: Tables, sealed: Archive, policy: Policy) -> DataFrame:
     return retention.staged_plan(
         tables.log_records,
         tables.broker_files,
         watermarks(tables.partition_marks),
         consumers.positions(tables.group_commits),
-        Archive.sealed(tables).main().entries,
+        sealed.main().entries,
         policy,
     )
 
 
-def _paperwork(tables: Tables) -> DataFrame:
-    """Per main backup, its anchor and what the backup tool's own validation said."""
-    main = tables.backup_sets.where("backup_id = topic")
-    reports = main.join(validation_reports(tables.evidence_files), ["run_id", "backup_id"], "left")
+def _paperwork(tables: Tables, working: Archive, verified: DataFrame) -> DataFrame:
+    """Per main backup, its anchor and what the backup tool's own validation said.
+
+    An archive that no outside tool made has no such report, so its verification stands in.
+    """
+    main = working.main().backups
+    if "run_id" in main.columns:
+        reports = main.join(validation_reports(tables.evidence_files), ["run_id", "backup_id"], "left")
+    else:
+        reports = main.join(verified.select("topic", "passed", *named(result_line="'see verification'")), "topic", "left")
     return reports.select("topic", "result_line", *named(validated="passed"), "anchor_sha256")
 
 
-def _gate_attachments(tables: Tables, out: Folder, policy: Policy, verification: Folder | None) -> dict[str, DataFrame]:
+def _gate_attachments(tables: Tables, grounds: Grounds, out: Folder, policy: Policy) -> dict[str, DataFrame]:
     """The prune gate's verdicts, with the verification and the consumer inventory that they rest on."""
-    gates = prune_gate(tables, Copies.of(tables), out, policy, verification=verification)
+    copies, baseline, verification = grounds
+    gates = prune_gate(tables, copies, out, policy, baseline, verification)
     verified = Versions(verification or Versions(out).latest() / "verification").read("gates")
     groups = Versions(out).read("consumers").groupBy("topic", "group_id")
     tallies = named(partitions="count(*)", behind="count(acknowledged)", acknowledged="bool_and(acknowledged)")
@@ -66,18 +84,19 @@ def _gate_attachments(tables: Tables, out: Folder, policy: Policy, verification:
     return {"gates": gates, "verification": verified, "consumers": groups.agg(*tallies)}
 
 
-def _attachments(tables: Tables, version: Folder, policy: Policy, verification: Folder | None) -> dict[str, DataFrame]:
+def _attachments(tables: Tables, grounds: Grounds, version: Folder, policy: Policy) -> dict[str, DataFrame]:
     def export_receipts() -> DataFrame:
         write_exports(tables, tables.topic_catalog, version / "schema_export")
         return (version / "schema_export").read("receipts")
 
-    gated, exports, stages, stored = together(
+    gated, exports, stages = together(
         tables.spark,
-        lambda: _gate_attachments(tables, version / "prune_gate", policy, verification),
+        lambda: _gate_attachments(tables, grounds, version / "prune_gate", policy),
         export_receipts,
-        lambda: version.write("stages", staged_plan(tables, policy)),
-        lambda: write_tables(version, watermarks=watermarks(tables.partition_marks), paperwork=_paperwork(tables)),
+        lambda: version.write("stages", staged_plan(tables, grounds.copies.sealed, policy)),
     )
+    paperwork = _paperwork(tables, grounds.copies.working, gated["verification"])
+    stored = write_tables(version, watermarks=watermarks(tables.partition_marks), paperwork=paperwork)
     return stored | gated | {"exports": exports, "stages": stages}
 
 
@@ -158,15 +177,13 @@ def _sections(attached: dict[str, DataFrame]) -> dict[str, Section]:
     }
 
 
-def assemble_change_records(
-    tables: Tables, out: Folder, policy: Policy, verification: Folder | None = None
-) -> DataFrame:
+def assemble_change_records(tables: Tables, grounds: Grounds, out: Folder, policy: Policy) -> DataFrame:
     """Write one document per topic with its attachments as tables, and return one summary row per topic.
 
     A topic is ``ready`` only if it passes the prune gate and all :data:`REQUIREMENTS`.
     """
     with Versions(out).publish() as version:
-        attached = _attachments(tables, version, policy, verification)
+        attached = _attachments(tables, grounds, version, policy)
         summary = version.write("summary", _summary(tables.topic_catalog.select("topic"), attached, policy))
         title = sentence(
             "# Change record for %s\n\n%s.\n\nOpen points: %s.", "topic", "headline", "if(ready, 'none', open_points)"

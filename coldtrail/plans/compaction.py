@@ -14,14 +14,14 @@ from coldtrail.functions.sql import named
 from coldtrail.operators.archiving import DEFAULT_OBJECT_BYTES, OBJECT_HEADER, object_limits
 from coldtrail.operators.folds import fold_in_order
 from coldtrail.operators.gates import observe, verdicts
-from coldtrail.operators.manifest_edits import with_merged_entries
+from coldtrail.operators.manifest_edits import ENTRIES, ManifestRows
 from coldtrail.operators.object_checks import CHECKSUM_STATUS
-from coldtrail.plans.outputs import backup_texts, record_anchors, record_gates, write_manifest_texts
+from coldtrail.plans.outputs import backup_texts, record_anchors, record_gates
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.files import Files, PendingFile
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY, KEY_PREFIX, SNAPSHOT_FILE
-from coldtrail.sources.object_format import READABLE, ObjectWriter, payload_of
+from coldtrail.sources.object_format import READABLE, ObjectWriter, payload_pieces
 
 _MERGED_KEY = KEY_PREFIX + "%s/topics/%s/partition=%d/merged-%020d.bin.zst"
 _TIME_BOUNDS = {"min_ts": "min(timestamp_ms)", "max_ts": "max(timestamp_ms)"}
@@ -33,11 +33,11 @@ class _Merger:
     def __init__(self, file: PendingFile, *header: int):
         self._writer, self._digest = ObjectWriter(file, *header), hashlib.sha256()
 
-    def write(self, data: pa.Array) -> None:
-        for content in data:
-            payload = payload_of(memoryview(content.as_buffer()))
-            self._writer.add_payload(payload)
-            self._digest.update(payload)
+    def write(self, rows: pa.RecordBatch) -> None:
+        for content in rows["data"]:
+            for payload in payload_pieces(memoryview(content.as_buffer())):
+                self._writer.add_payload(payload)
+                self._digest.update(payload)
 
     def close(self) -> tuple[int, str, str]:
         return *self._writer.close(), self._digest.hexdigest()
@@ -80,7 +80,6 @@ def _write_merged(archive: Archive, sound: DataFrame, out: Folder) -> DataFrame:
             record_count="sum(records)",
             uncompressed_size="sum(payload_bytes)",
             uploaded_at="max(uploaded_at)",
-            last_merged="max(start_offset)",
             merged_objects="count(*)",
         )
     )
@@ -94,7 +93,7 @@ def _write_merged(archive: Archive, sound: DataFrame, out: Folder) -> DataFrame:
 
     returns = f"{ObjectWriter.RESULT}, joined_sha256 STRING"
     written = fold_in_order(contents, ["key"], ["part"], open_object, returns, ["key", *OBJECT_HEADER])
-    written = written.where("sha256 IS NOT NULL").select("key", "compressed_size", "sha256", "joined_sha256")
+    written = written.select("key", "compressed_size", "sha256", "joined_sha256")
     return entries.join(written, "key").drop("merged_start", "topic")
 
 
@@ -112,8 +111,9 @@ def compact(archive: Archive, topic_catalog: DataFrame, out: Folder) -> DataFram
     unchanged = archive.store.fetch(carried.select("object_key").distinct())
     snapshots = backup_texts(archive.backups, "group_snapshot", SNAPSHOT_FILE)
     out.store_absent(unchanged.unionByName(snapshots), "object_key").count()
-    manifests = with_merged_entries(archive.backups, merged.drop("merged_objects", "joined_sha256"))
-    receipts = out.write("manifests", write_manifest_texts(manifests, out))
+    manifests = ManifestRows.of(archive.backups).without_entries(plan.where("sound"))
+    manifests = manifests.adding(ENTRIES, merged.drop("merged_objects", "joined_sha256"))
+    receipts = out.write("manifests", manifests.write(out))
 
     backups = archive.backups.select("backup_id", "topic")
     copy = Archive.in_folder(out, backups)

@@ -7,7 +7,6 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named
-from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -56,9 +55,3 @@ def copy_archive(archive: Archive, folder: Folder) -> DataFrame:
         .unionByName(backup_texts(with_manifest, "group_snapshot", SNAPSHOT_FILE))
     )
     return folder.store_absent(files, "object_key")
-
-
-def write_manifest_texts(backups: DataFrame, folder: Folder) -> DataFrame:
-    """Receipts, with size and hash, for each backup's ``manifest`` as a file; computing them writes it."""
-    present = backups.where("manifest IS NOT NULL")
-    return write_text_files(present, folder, backup_file(MANIFEST_FILE), [], "manifest", keys=["backup_id"], tail="")

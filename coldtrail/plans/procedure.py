@@ -17,7 +17,7 @@ from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import listed, named, quoted
 from coldtrail.functions.times import day_in_window, in_window
 from coldtrail.operators import restore_checks, restoring
-from coldtrail.operators.digests import compare_digests, record_digests, with_day
+from coldtrail.operators.digests import compare_digests
 from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import gate_lines, gate_results, observe, verdicts
 from coldtrail.operators.log_profile import of_topics
@@ -38,7 +38,7 @@ from coldtrail.sources.manifests import is_anchored
 from coldtrail.sources.tables import PARTITION, Tables
 from coldtrail.sources.trees import EVIDENCE_FOLDER
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import together
+from coldtrail.workspace import materialize, together
 
 POLICY_FILE = "policy.json"
 TIMINGS_FILE = "timings.tsv"
@@ -102,7 +102,8 @@ def _matches_baseline(baseline_days: DataFrame, copied_days: DataFrame) -> DataF
 def _verify(run: Run, topics: DataFrame, version: Folder) -> None:
     found = examine(run.working_archive(topics))
     evidence = [observed.withColumnRenamed("backup_id", "topic") for observed in object_evidence(found.objects)]
-    evidence.append(_matches_baseline(run.read("baseline", "days"), found.days.withColumnRenamed("backup_id", "topic")))
+    archived = found.tree.roots.withColumnRenamed("backup_id", "topic")
+    evidence.append(_matches_baseline(run.read("baseline", "tree_roots"), archived))
     gates = ["objects_match", "objects_decode", "offset_headers_ok", "content_matches"]
     record_gates(version, verdicts(topics, "topic", gates, evidence), "topic", "verify")
 
@@ -130,15 +131,15 @@ def _audit_restore(run: Run, topics: DataFrame, version: Folder) -> None:
 def _verify_restore(run: Run, topics: DataFrame, version: Folder) -> None:
     audit_days, written = run.policy.audit_days.bounds, run.read("audit_restore", "records")
     requests = run.read("audit_restore", "topics").select("*", *named(restore_id="topic"))
-    records = with_day(written.where(in_window("timestamp_ms", *audit_days)))
-    days = record_digests(records, ["target_topic", "partition_no", "day"], "source_offset", "target_offset")
-    days = version.write("days", days.join(requests.select("target_topic", "topic"), "target_topic"))
-    outlined = restore_checks.outline(as_restored_records(written, requests))
+    outlined = materialize(restore_checks.outline(as_restored_records(written, requests)))
+    days = restore_checks.restored_tree(outlined.where(in_window("timestamp_ms", *audit_days))).roots
+    days = version.write("days", days.withColumnRenamed("restore_id", "topic"))
     checks = version.write("record_checks", restore_checks.record_checks(requests, outlined))
     # A source record may itself carry the header that names a partition, and a restore must not change it.
     checks = checks.drop("partition_mismatch").select("*", *named(partition_mismatch="0"))
     evidence = [observed.withColumnRenamed("restore_id", "topic") for observed in record_evidence(checks)]
-    evidence.append(_matches_baseline(run.read("baseline", "days").where(day_in_window("day", *audit_days)), days))
+    audited = run.read("baseline", "tree_roots").where(day_in_window("day", *audit_days))
+    evidence.append(_matches_baseline(audited, days))
     gates = ["offsets_increasing", "create_time_preserved", "inside_window", "content_matches"]
     record_gates(version, verdicts(topics, "topic", gates, evidence), "topic", "verify_restore")
 

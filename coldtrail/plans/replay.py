@@ -1,9 +1,9 @@
 """Replay sealed backups into a live cluster: in acknowledged waves, under a rate limit, and resumable.
 
 The records are restored to a table first. A topic is refused if any of its objects could not be read or any of its
-batches is too large. Each wave then sends a bounded slice of every other partition, in order. After a stop, the
-replay asks the cluster what it holds and goes on from there, so nothing is sent twice. The rate limit holds on
-average over each wave.
+batches is too large. Each wave then sends a bounded slice of every other partition, in order. After a stop, and after
+a task that failed while sending (:mod:`send_ledger`), the replay asks the cluster what it holds and goes on from there,
+so nothing is sent twice. The rate limit holds on average over each wave.
 """
 
 import time
@@ -23,6 +23,7 @@ from coldtrail.operators.ordered import running, summed
 from coldtrail.operators.restoring import BATCH_OVERHEAD, RECORD_OVERHEAD, TARGET_PARTITION
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import Restore, write_full_restore
+from coldtrail.plans.send_ledger import SendAttempt
 from coldtrail.policy import Policy, TimeWindow
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
@@ -31,6 +32,7 @@ from coldtrail.workspace import broadcast_if_small, materialize
 
 DEFAULT_BYTES_PER_SECOND = 120_000_000
 WAVE_SECONDS = 60
+ATTEMPTS_PER_WAVE = 4
 
 _PROGRESS_FILE = "waves-acknowledged"
 
@@ -112,6 +114,26 @@ def _held(cluster: Cluster, topics: DataFrame) -> DataFrame:
     return materialize(cluster.fetch(topics.selectExpr("target_topic AS topic")).select("partition_no", *position))
 
 
+def _arrived(held: DataFrame) -> DataFrame:
+    """Partitions are sent in source order, so what is ``held`` of each ends where sending has to go on."""
+    return broadcast_if_small(materialize(held.groupBy(*TARGET_PARTITION).agg(*named(arrived_to="max(source_offset)"))))
+
+
+def _send_wave(
+    records: DataFrame, batches: DataFrame, batch_bytes: int, arrived: DataFrame, cluster: Cluster, ledger: Folder
+) -> None:
+    for _ in range(ATTEMPTS_PER_WAVE):
+        attempt = SendAttempt(ledger)
+        unsent = records.join(arrived, TARGET_PARTITION, "left").where("(source_offset <= arrived_to) IS NOT TRUE")
+        cluster.send(attempt.guarded(unsent).withColumnRenamed("target_topic", "topic"), batch_bytes)
+        batches = attempt.settle(batches)
+        if batches.isEmpty():
+            return
+        records = records.join(broadcast_if_small(batches), TARGET_PARTITION, "left_semi")
+        arrived = _arrived(_held(cluster, batches.select("target_topic").distinct()))
+    raise ConnectionError(f"a wave was broken off {ATTEMPTS_PER_WAVE} times; start the replay again to go on")
+
+
 def _send_waves(
     batches: DataFrame,
     staged: Folder,
@@ -120,18 +142,13 @@ def _send_waves(
     bytes_per_second: int,
     pause: Callable[[float], None],
 ) -> None:
-    """Partitions are sent in source order, so what is ``held`` of each ends where sending has to go on."""
-    arrived = held.groupBy(*TARGET_PARTITION).agg(*named(arrived_to="max(source_offset)"))
-    arrived = broadcast_if_small(materialize(arrived))
-    done = int(staged.files.read(_PROGRESS_FILE) or 0)
+    arrived, done = _arrived(held), int(staged.files.read(_PROGRESS_FILE) or 0)
     sizes = named(size="sum(batch_bytes)", largest="max(batch_bytes)")
     waves = batches.where(f"wave >= {done}").groupBy("wave").agg(*sizes)
     for wave, size, largest in waves.orderBy("wave").collect():
         started = time.monotonic()
-        records = staged.read(f"records/wave={wave}").join(arrived, TARGET_PARTITION, "left")
-        unsent = records.where("(source_offset <= arrived_to) IS NOT TRUE").repartition(*TARGET_PARTITION)
-        in_order = unsent.sortWithinPartitions(*TARGET_PARTITION, "target_offset")
-        cluster.send(in_order.withColumnRenamed("target_topic", "topic"), largest)
+        own = staged.read(f"records/wave={wave}"), batches.where(f"wave = {wave}")
+        _send_wave(*own, largest, arrived, cluster, staged / "ledger")
         staged.files.write(_PROGRESS_FILE, str(wave + 1).encode())
         pause(max(0.0, size / bytes_per_second - (time.monotonic() - started)))
 
@@ -139,7 +156,7 @@ def _send_waves(
 def _write_group_resets(carried: DataFrame, held: DataFrame, version: Folder) -> None:
     """One CSV file per group, for ``kafka-consumer-groups --reset-offsets --from-file``.
 
-    The offsets come from what the cluster really holds, since a retried task may have sent records twice.
+    The offsets come from what the cluster really holds, and not from what it should.
     """
     stopped = carried.select(*TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset"))
     resets = version.write("offsets", resume_offsets(stopped, held, TARGET_PARTITION))

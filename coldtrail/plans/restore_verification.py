@@ -1,6 +1,7 @@
 """Prove that restored topics are the source data, with every difference accounted for."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from coldtrail.functions.display import sentence
 from coldtrail.functions.sql import named, quoted
 from coldtrail.operators import consumers, restore_checks, schemas
+from coldtrail.operators.digest_trees import DigestTree, differing_ranges
+from coldtrail.operators.digests import PARTITION_DAY
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import watermarks
-from coldtrail.plans.baseline import Baseline, source_days
+from coldtrail.plans.baseline import Baseline, source_tree
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import restored_table
 from coldtrail.policy import Policy
@@ -18,7 +21,7 @@ from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
-from coldtrail.workspace import broadcast_if_small, materialize, together
+from coldtrail.workspace import broadcast_if_small, in_background, materialize, together
 
 RESTORE_GATES = (
     "offsets_increasing",
@@ -88,15 +91,35 @@ def _check_records(tables: Tables, outlined: DataFrame, version: Folder) -> Data
     return checks
 
 
-def compare_days(tables: Tables, outlined: DataFrame, origin: Origin) -> DataFrame:
-    runs = tables.restore_runs
-    restored, source, missing = together(
-        tables.spark,
-        lambda: materialize(restore_checks.restored_days(tables.restored_records, outlined)),
-        lambda: source_days(tables, runs, origin.baseline),
-        lambda: restore_checks.predicted_missing(runs, origin.archive, origin.policy, origin.hazards),
-    )
-    return restore_checks.day_compare(runs, restored, source, missing)
+class Expectation(NamedTuple):
+    """What restores are held against: the source's days, and the records that each window is predicted to miss."""
+
+    source: DigestTree
+    missing: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, origin: Origin) -> "Expectation":
+        runs = tables.restore_runs
+
+        def source() -> DigestTree:
+            if origin.baseline:
+                return origin.baseline.tree
+            return source_tree(restore_checks.records_in_reach(tables.log_records, runs, tables.restored_records))
+
+        def missing() -> DataFrame:
+            return restore_checks.predicted_missing(runs, origin.archive, origin.policy, origin.hazards)
+
+        return cls(*together(tables.spark, source, missing))
+
+
+def compare_days(tables: Tables, restored: DigestTree, expected: Expectation) -> DataFrame:
+    return restore_checks.day_compare(tables.restore_runs, restored.roots, expected.source.roots, expected.missing)
+
+
+def _locate_differences(tables: Tables, restored: DigestTree, expected: Expectation, version: Folder) -> None:
+    suspects = version.read("differing_days").join(tables.restore_runs, "restore_id")
+    ranges = differing_ranges(suspects, expected.source, PARTITION_DAY, restored, restore_checks.RESTORED_DAY)
+    version.write("differing_ranges", ranges)
 
 
 def _day_evidence(days: DataFrame, version: Folder) -> DataFrame:
@@ -150,14 +173,17 @@ def _group_evidence(tables: Tables, outlined: DataFrame, backups: DataFrame) ->
 def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
     """Decide :data:`RESTORE_GATES` for every restore; ``group_mapped`` is null if it carried no group.
 
-    The restored records are read three times: for their outline, for their digests and for the sample.
+    The restored records are read three times: for their time span, for their outline with a hash of each, and for the
+    sample. No value is shuffled but the sample's. Days that differ from the source are stored as ``differing_days``,
+    and the offsets at fault as ``differing_ranges``.
     """
-    with Versions(out).publish() as version:
+    with Versions(out).publish() as version, in_background(tables.spark, lambda: Expectation.of(tables, origin)) as expected:
         outlined = materialize(restore_checks.outline(tables.restored_records))
+        restored = restore_checks.restored_tree(outlined)
         checks, *evidence = together(
             tables.spark,
             lambda: _check_records(tables, outlined, version),
-            lambda: _day_evidence(compare_days(tables, outlined, origin), version),
+            lambda: _day_evidence(compare_days(tables, restored, expected()), version),
             lambda: _sample_evidence(decode_sample(tables, outlined)),
             lambda: _schema_evidence(tables, outlined),
             lambda: _group_evidence(tables, outlined, origin.archive.backups),
@@ -168,7 +194,12 @@ def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
         needed = ["samples_decode", "schemas_resolve", "group_mapped"]
         decided = verdicts(restores, "restore_id", RESTORE_GATES, evidence, need_evidence=needed)
         decided = decided.withColumn("group_mapped", F.expr("nvl2(group_id, group_mapped, NULL)")).drop("group_id")
-        return record_gates(version, decided, "restore_id", "verify_restore")
+        gates, _ = together(
+            tables.spark,
+            lambda: record_gates(version, decided, "restore_id", "verify_restore"),
+            lambda: _locate_differences(tables, restored, expected(), version),
+        )
+        return gates
 
 
 def as_restored_records(records: DataFrame, runs: DataFrame) -> DataFrame:

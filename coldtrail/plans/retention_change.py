@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import sentence, utc_minute
 from coldtrail.functions.sql import exact_quotient, named, total
-from coldtrail.operators import consumers, retention, segments
+from coldtrail.operators import consumers, locks, retention, segments
 from coldtrail.operators.evidence import sizes_in_reports
 from coldtrail.operators.gates import failed_gates, observe, verdicts
 from coldtrail.operators.log_profile import watermarks
@@ -27,6 +27,8 @@ from coldtrail.workspace import materialize, together, write_tables
 ARCHIVE_GATES = ("backup_verified", "anchor_intact", "sealed_verified", "backup_covers")
 TOPIC_GATES = ("topic_unchanged", "unambiguous", "newest_survives", "none_emptied", "consumers_acked")
 PRUNE_CHECKS = ("log_start_matches", "segments_match", "bytes_match", "only_old_deleted", "backup_covers")
+# Where a rerun of the gate carries the approved prediction on, beside its own.
+_APPROVED = "approved"
 
 
 class Prediction(NamedTuple):
@@ -37,7 +39,10 @@ class Prediction(NamedTuple):
 
     @classmethod
     def stored_in(cls, folder: Folder) -> "Prediction":
-        """The prediction that a prune gate or a retention prediction last stored in its folder."""
+        """The prediction that was approved in a prune gate's folder, or last stored in a retention prediction's."""
+        latest = Versions(folder).latest()
+        if latest and _APPROVED in latest.names():
+            return cls(*map((latest / _APPROVED).read, cls._fields))
         return cls(*map(Versions(folder).read, cls._fields))
 
 
@@ -170,14 +175,16 @@ def prune_gate(
     policy: Policy,
     baseline: Baseline | None = None,
     verification: Folder | None = None,
+    approve: bool = False,
 ) -> DataFrame:
     """Decide for each topic whether its retention may be lowered. Nothing outside ``out`` is changed.
 
-    A stored ``verification`` of the same manifests spares decoding the backups again. A rerun also stores
-    ``prediction_changes``, the segments on which it disagrees with the stored prediction, and a gate on them.
+    A stored ``verification`` of the same manifests spares decoding the backups again. The first run's prediction is
+    the approved one. A rerun stores ``prediction_changes``, the segments on which it disagrees with that, and a gate on
+    them, which keeps failing until a run is told to ``approve`` its own prediction instead.
     """
-    earlier = Versions(out).latest()
-    working, sealed = (archive.main() for archive in copies)
+    approved = Prediction.stored_in(out) if Versions(out).latest() and not approve else None
+    working, sealed = copies.working.main(), copies.sealed.main()
     topics = tables.topic_catalog.select("topic")
 
     def verify() -> DataFrame:
@@ -191,8 +198,12 @@ def prune_gate(
             verify,
             lambda: topic_evidence(tables, version, policy, baseline) + _sealed_evidence(tables, working, sealed),
         )
-        if earlier:
-            changes = retention.prediction_changes(earlier.read("segments"), version.read("segments"))
+        if copies.locks is not None:
+            listed = version.write("locks", locks.folder_locks(sealed, policy.lock_mode, copies.locks))
+            evidence.append(locks.lock_evidence(sealed, listed, "sealed_verified").withColumnRenamed("backup_id", "topic"))
+        if approved:
+            write_tables(version / _APPROVED, **approved._asdict())
+            changes = retention.prediction_changes(approved.segments, version.read("segments"))
             changed = prediction_change_evidence(version.write("prediction_changes", changes), "prediction_unchanged")
             unchanged = verdicts(topics, "topic", ["prediction_unchanged"], [changed])
             record_gates(version / "rerun", unchanged, "topic", "prune_gate")

@@ -1,14 +1,17 @@
 """Copy checked backups to a write-once location and prove the copy against the manifest anchor.
 
 Files are only ever added. The manifest goes last, so an interrupted copy is simply finished by the next run.
-Locking itself is the store's duty: point the sealed folder at a bucket with a default retention rule.
+Locking itself is the store's duty: point the sealed folder at a bucket with a default retention rule,
+and prove that it worked from the store's listing of its locks.
 """
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.sql import named, total
+from coldtrail.operators import locks
+from coldtrail.operators.gates import verdicts
 from coldtrail.operators.object_checks import checksums
-from coldtrail.plans.outputs import backup_texts, copy_archive
+from coldtrail.plans.outputs import backup_texts, copy_archive, record_gates
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.manifests import ANCHOR_FILE, MANIFEST_FILE, SNAPSHOT_FILE, backup_file, is_anchored
@@ -92,3 +95,13 @@ def seal(
         sealed.store_absent(files, "object_key").count()
     with Versions(receipts).publish() as version:
         return version.write("receipts", _prove(decisions, sealed, count_records))
+
+
+def check_locks(sealed: Archive, out: Folder, mode: str, listing: DataFrame | None = None) -> DataFrame:
+    """Per backup, whether all of its sealed folder is locked in ``mode``. Each file's lock is stored as evidence."""
+    with Versions(out).publish() as version:
+        found = version.write("locks", locks.folder_locks(sealed, mode, listing))
+        evidence = locks.lock_evidence(sealed, found, "all_locked")
+        decided = verdicts(sealed.backups.select("backup_id"), "backup_id", ["all_locked"], [evidence])
+        record_gates(version, decided, "backup_id", "seal_locks")
+        return version.write("backups", locks.lock_report(sealed, found))

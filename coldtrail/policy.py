@@ -50,6 +50,7 @@ class Policy:
     audit_months_ago: int = setting(9, "age of the first audit day, in months of 30 days")
     restore_days: int = setting(30, "length of audit and as-at restores")
     required_group: str = setting("billing-rollup", "consumer group that every main backup must hold; empty for none")
+    lock_mode: str = setting("GOVERNANCE", "the mode in which a lock listing must show every sealed file")
     batch_records: int = setting(250, "records per write batch of a restore")
     max_message_bytes: int = setting(1_048_588, "the largest write batch that the target accepts")
     require_batch_fit: bool = setting(False, "restore no topic whose largest records would overflow a write batch")

@@ -1,4 +1,4 @@
-"""The pruning plans of :mod:`coldtrail.queries.backups` in plain DuckDB SQL, which the tests compare them with."""
+"""Some of :mod:`coldtrail.queries.backups` in plain DuckDB SQL, which the tests compare them with."""
 
 from coldtrail.policy import DEFAULT_POLICY
 from coldtrail.queries.archives_sql import MANIFEST_TERMS
@@ -28,3 +28,21 @@ SELECT backup_id, partition_no, min(start_offset) AS start_offset, arg_max(end_o
     remaining::BIGINT AS bytes_after
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY backup_id, partition_no ORDER BY start_offset) AS run FROM marked)
 GROUP BY backup_id, partition_no, run, total, remaining"""
+
+SEAL_LOCK_CHECK = f"""WITH {MANIFEST_TERMS},
+in_folder AS (
+    SELECT backup_id, object_key, octet_length(content) AS size,
+        lock_mode IS NOT DISTINCT FROM '{DEFAULT_POLICY.lock_mode}' AS is_locked
+    FROM backup_sets JOIN store_objects ON starts_with(object_key, 'backups/' || backup_id || '/')
+    WHERE bucket_name = 'sealed'),
+stored AS (
+    SELECT backup_id, count(object_key) AS objects, count(*) FILTER (is_locked) AS locked,
+        coalesce(sum(size) FILTER (NOT is_locked), 0)::BIGINT AS exposed_bytes
+    FROM backup_sets LEFT JOIN in_folder USING (backup_id) GROUP BY ALL),
+named AS (
+    SELECT backup_id, count(*) FILTER (is_locked IS NULL) AS missing,
+        sum(record_count) FILTER (is_locked IS NOT TRUE) AS exposed
+    FROM all_entries LEFT JOIN in_folder USING (backup_id, object_key) WHERE bucket_name = 'sealed' GROUP BY ALL)
+SELECT stored.*, coalesce(missing, 0) AS missing_objects, coalesce(exposed, 0)::BIGINT AS exposed_records,
+    objects > 0 AND locked = objects AS all_locked
+FROM stored LEFT JOIN named USING (backup_id)"""

@@ -145,8 +145,9 @@ def restore_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_day_compare(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Compare restored topics with the source per day, and explain each shortfall."""
     tables = Tables.in_folder(spark, data_dir)
-    origin = Origin(Archive.working(tables), policy)
-    return restore_verification.compare_days(tables, outline(tables.restored_records), origin)
+    expected = restore_verification.Expectation.of(tables, Origin(Archive.working(tables), policy))
+    restored = restore_checks.restored_tree(outline(tables.restored_records))
+    return restore_verification.compare_days(tables, restored, expected)
 
 
 def restore_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def retention_prediction(
 
 def staged_retention_plan(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Lower retention in stages: each stage's gain, and the conditions that should stop it."""
-    return change_records.staged_plan(Tables.in_folder(spark, data_dir), policy)
+    tables = Tables.in_folder(spark, data_dir)
+    return change_records.staged_plan(tables, sealed_archive(tables), policy)
 
 
 def retention_pins(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -87,12 +88,14 @@ def prune_gate(
     archive_dir: str | None = None,
     sealed_dir: str | None = None,
     verification_dir: str | None = None,
+    locks: str | None = None,
+    approve: bool = False,
 ) -> DataFrame:
     """Decide for each topic whether its retention may safely be lowered."""
     tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
-    copies, verification = Copies.of(tables, archive_dir, sealed_dir), input_folder(spark, verification_dir)
-    decided = retention_change.prune_gate(tables, copies, output_folder(spark, out), policy, baseline, verification)
-    return decided.drop("details")
+    copies, verification = Copies.of(tables, archive_dir, sealed_dir, locks), input_folder(spark, verification_dir)
+    folder = output_folder(spark, out)
+    return retention_change.prune_gate(tables, copies, folder, policy, baseline, verification, approve).drop("details")
 
 
 def prune_check(
@@ -134,10 +137,11 @@ def retention_change_run(
     sealed_dir: str | None = None,
     verification_dir: str | None = None,
     gate_dir: str | None = None,
+    locks: str | None = None,
 ) -> DataFrame:
     """Carry out an approved change: gate again, refuse a changed prediction, lower retention, prove the result."""
     tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
-    copies, verification = Copies.of(tables, archive_dir, sealed_dir), input_folder(spark, verification_dir)
+    copies, verification = Copies.of(tables, archive_dir, sealed_dir, locks), input_folder(spark, verification_dir)
     approved = None if gate_dir is None else Prediction.stored_in(Folder.at(spark, gate_dir))
     folder = output_folder(spark, out)
     return retention_run.run_retention_change(tables, copies, folder, policy, approved, baseline, verification)
@@ -149,7 +153,13 @@ def change_record(
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     verification_dir: str | None = None,
+    baseline_dir: str | None = None,
+    archive_dir: str | None = None,
+    sealed_dir: str | None = None,
+    locks: str | None = None,
 ) -> DataFrame:
     """Assemble everything that the approver of a topic's retention change has to see."""
-    tables, verification = Tables.in_folder(spark, data_dir), input_folder(spark, verification_dir)
-    return change_records.assemble_change_records(tables, output_folder(spark, out), policy, verification)
+    tables, baseline = Tables.in_folder(spark, data_dir), open_baseline(spark, baseline_dir)
+    copies, verification = Copies.of(tables, archive_dir, sealed_dir, locks), input_folder(spark, verification_dir)
+    grounds = change_records.Grounds(copies, baseline, verification)
+    return change_records.assemble_change_records(tables, grounds, output_folder(spark, out), policy)

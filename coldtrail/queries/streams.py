@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import retention
 from coldtrail.operators.archiving import DEFAULT_OBJECT_BYTES
+from coldtrail.operators.log_profile import watermarks
+from coldtrail.plans.baseline import open_baseline
 from coldtrail.plans.retention_change import baseline_expiry
+from coldtrail.plans.stream_offload import decide_offload
 from coldtrail.policy import DEFAULT_POLICY, Policy
-from coldtrail.sources.archive import Archive
+from coldtrail.sources.archive import working_archive
+from coldtrail.sources.folder import Folder
+from coldtrail.sources.kafka import KafkaCluster
 from coldtrail.sources.tables import Tables
-from coldtrail.streaming import incremental_backup, monitoring, restore_consumer
+from coldtrail.streaming import monitoring, restore_consumer
+from coldtrail.streaming.incremental_backup import IncrementalBackup
 from coldtrail.streaming.runner import follow_table
 from coldtrail.workspace import output_folder
 
@@ -21,13 +27,45 @@ def _follow(spark: SparkSession, data_dir: str, table: str = "log_records") -> D
     return follow_table(spark, table, f"{data_dir}/{table}.parquet")
 
 
+def _run_backup(
+    spark: SparkSession, data_dir: str, out: str | None, object_max_bytes: int, bootstrap_servers: str | None
+) -> IncrementalBackup:
+    """One run from the files or from a cluster. Without a catalog, the files' topics are archived as they come."""
+    tables = Tables.in_folder(spark, data_dir)
+    if bootstrap_servers is None:
+        stream = _follow(spark, data_dir)
+        tables = tables if "topic_catalog.parquet" in Folder.at(spark, data_dir).names() else None
+    else:
+        cluster, topics = KafkaCluster(spark, bootstrap_servers), tables.topic_catalog.select("topic")
+        marks = watermarks(tables.partition_marks).join(topics, "topic", "left_semi")
+        stream, tables = cluster.follow(topics), tables.replacing(log_records=cluster.scan(marks))
+    backup = IncrementalBackup(output_folder(spark, out), tables, object_max_bytes)
+    backup.run(stream)
+    return backup
+
+
 def follow_backup(
-    spark: SparkSession, data_dir: str, out: str | None = None, object_max_bytes: int = DEFAULT_OBJECT_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    object_max_bytes: int = DEFAULT_OBJECT_BYTES,
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
-    """Add the log's new records to an archive."""
-    folder = output_folder(spark, out)
-    incremental_backup.back_up_incrementally(_follow(spark, data_dir), folder, object_max_bytes).awaitTermination()
-    return incremental_backup.listed_partitions(folder)
+    """Add the log's new records to the archive in ``out/archive``."""
+    return _run_backup(spark, data_dir, out, object_max_bytes, bootstrap_servers).listed_partitions()
+
+
+def follow_offload(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    baseline_dir: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Add the log's new records to an archive, then verify it, seal it and decide whether retention may be lowered."""
+    backup = _run_backup(spark, data_dir, out, DEFAULT_OBJECT_BYTES, bootstrap_servers)
+    return decide_offload(backup, policy, open_baseline(spark, baseline_dir))
 
 
 def follow_daily_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -47,14 +85,22 @@ def follow_late_records(
 
 
 def follow_backup_lag(
-    spark: SparkSession, data_dir: str, out: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    archive_dir: str | None = None,
+    baseline_dir: str | None = None,
+    keep_horizons: bool = False,
 ) -> DataFrame:
     """Alert on partitions whose backup is behind the log, or behind what retention deletes next."""
     tables, folder = Tables.in_folder(spark, data_dir), output_folder(spark, out)
-    if not monitoring.has_horizons(folder):
-        predicted = retention.prediction(baseline_expiry(tables), policy)
-        monitoring.fix_horizons(Archive.working(tables).main(), predicted, folder)
+    if not keep_horizons:
+        predicted = retention.prediction(baseline_expiry(tables, open_baseline(spark, baseline_dir)), policy)
+        monitoring.publish_horizons(working_archive(tables, archive_dir).main(), predicted, folder)
     monitoring.track_backup_lag(_follow(spark, data_dir), folder).awaitTermination()
+    if not keep_horizons:
+        monitoring.refresh_lag_alerts(folder)
     return monitoring.lag_alerts(folder)
 
 

@@ -5,7 +5,7 @@ from functools import cached_property, reduce
 from operator import or_
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.functions.sql import listed, named, total
@@ -23,7 +23,12 @@ SEALED_FOLDER = "sealed"
 MAX_KEY_RANGES = 64
 
 _FINGERPRINT = {"actual_bytes": "bigint(octet_length(content))", "actual_sha256": "sha2(content, 256)"}
-_BACKUP_FILES = {"anchor_sha256": ANCHOR_FILE, "group_snapshot": SNAPSHOT_FILE, "manifest": MANIFEST_FILE}
+_BACKUP_FILES = {
+    "anchor_sha256": ANCHOR_FILE,
+    "start_offsets": manifests.START_OFFSETS_FILE,
+    "group_snapshot": SNAPSHOT_FILE,
+    "manifest": MANIFEST_FILE,
+}
 _LEVELS_TO_PARTITION_FOLDERS = 4
 _MAX_OBJECT_BYTES = 2 << 30
 
@@ -35,6 +40,9 @@ class ObjectStore(Protocol):
     def contents(self) -> DataFrame:
         """``object_key`` and ``content`` of everything in the store."""
 
+    def everything(self) -> DataFrame:
+        """The :meth:`inventory` with manifests and the like, and each one's ``lock_mode`` as far as the store tells."""
+
     def unlocked(self) -> DataFrame:
         """The ``object_key`` of what the store reports as not locked."""
 
@@ -55,7 +63,10 @@ class ObjectTable:
         self.objects = objects
 
     def inventory(self) -> DataFrame:
-        return self.objects.selectExpr("object_key", "bigint(octet_length(content)) AS stored_bytes")
+        return self.everything().drop("lock_mode")
+
+    def everything(self) -> DataFrame:
+        return self.objects.selectExpr("object_key", "bigint(octet_length(content)) AS stored_bytes", "lock_mode")
 
     def contents(self) -> DataFrame:
         return self.objects.select("object_key", "content")
@@ -103,8 +114,11 @@ class ObjectFolder:
     def contents(self) -> DataFrame:
         return self.fetch(self.inventory().select("object_key"))
 
+    def everything(self) -> DataFrame:
+        return self.files().select("*", *named(lock_mode="string(NULL)"))
+
     def unlocked(self) -> DataFrame:
-        """Nothing: files do not tell, so locking is left to the retention rule of their bucket."""
+        """Nothing: files do not tell. To hold a folder to its locks, give :class:`Copies` the store's listing."""
         return self.folder.spark.range(0).selectExpr("string(id) AS object_key")
 
     def fetch(self, rows: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ class ObjectFolder:
 
     def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
         dealt = spread(rows.select("object_key", *keep), work_bytes=_claimed_bytes(rows))
-        return decode_objects(dealt, columns, keep_frameless, self.folder.content_loader("object_key"))
+        return decode_objects(dealt, columns, keep_frameless, self.folder.uri)
 
     def _with_content(self, rows: DataFrame) -> DataFrame:
         return self.folder.with_content(rows, "object_key", work_bytes=_claimed_bytes(rows))
@@ -129,14 +143,10 @@ def _claimed_bytes(rows: DataFrame) -> int:
 
 
 def _with_backup_files(folder: Folder, backups: DataFrame) -> DataFrame:
-    """Set each backup's ``group_snapshot``, ``manifest`` and, unless it is given, ``anchor_sha256`` from its files."""
-    given = {"anchor_sha256"} & set(backups.columns)
-    files = {column: name for column, name in _BACKUP_FILES.items() if column not in given}
-    backups = backups.drop(*files)
-    for column, name in files.items():
-        found = folder.with_content(backups.select("*", *named(file_key=backup_file(name))), "file_key")
-        backups = found.select(*backups.columns, *named(**{column: "string(content)"}))
-    return backups if "start_offsets" in backups.columns else backups.select("*", *named(start_offsets="string(NULL)"))
+    """Set each backup's manifest and group snapshot from its files, and its anchor and start offsets unless given."""
+    given = {"anchor_sha256", "start_offsets"} & set(backups.columns)
+    files = {column: backup_file(name) for column, name in _BACKUP_FILES.items() if column not in given}
+    return folder.with_texts(backups.drop(*files), **files)
 
 
 class Archive:
@@ -220,24 +230,33 @@ class Archive:
 
 
 class Copies(NamedTuple):
-    """The working and the sealed copy of the same backups."""
+    """The working and the sealed copy of the same backups, and maybe the store's listing of the sealed one's locks."""
 
     working: Archive
     sealed: Archive
+    locks: DataFrame | None = None
 
     @classmethod
-    def of(cls, tables: Tables, archive_dir: str | None = None, sealed_dir: str | None = None) -> "Copies":
+    def of(
+        cls, tables: Tables, archive_dir: str | None = None, sealed_dir: str | None = None, locks: str | None = None
+    ) -> "Copies":
         """The copies in the tables, or in the folders that the backup job and the seal job wrote.
 
         The seal job's folder may be the backup job's, and need not be named then.
         """
+        listing = lock_listing(tables.spark, locks)
         if archive_dir is None and sealed_dir is None:
-            return cls(Archive.working(tables), Archive.sealed(tables))
+            return cls(Archive.working(tables), Archive.sealed(tables), listing)
         if sealed_dir is None:
             sealed = Archive.discovered(Folder.at(tables.spark, archive_dir) / SEALED_FOLDER)
         else:
             sealed = sealed_archive(tables, sealed_dir)
-        return cls(working_archive(tables, archive_dir), sealed)
+        return cls(working_archive(tables, archive_dir), sealed, listing)
+
+
+def lock_listing(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """A store's locks, from JSON lines with ``object_key`` and ``lock_mode``. A line that is cut off locks nothing."""
+    return None if path is None else spark.read.json(path, "object_key STRING, lock_mode STRING", mode="DROPMALFORMED")
 
 
 def _required(folder: Folder) -> Archive:

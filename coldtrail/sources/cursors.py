@@ -1,5 +1,8 @@
 """Read many binary records in step, one NumPy operation per field instead of one Python call per value."""
 
+import hashlib
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -89,3 +92,8 @@ def joined_bytes(values: pa.Array) -> memoryview:
     """All values of an Arrow binary column end to end, without copying."""
     data, edges = binary_buffer(values)
     return data[edges[0] : edges[-1]]
+
+
+def each_sha256(values: pa.Array) -> pa.Array:
+    data, edges = binary_buffer(values)
+    return pa.array([hashlib.sha256(data[start:end]).digest() for start, end in pairwise(edges.tolist())], pa.binary())

@@ -3,10 +3,14 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
+#: A larger file is not read whole.
+HELD_FILE_BYTES = 256 << 20
+_BLOCK_BYTES = 8 << 20
 _ARROW_SCHEMES = {"s3a": "s3"}
 _ESCAPE = "%"
 _PENDING = ".pending-"
@@ -33,6 +37,24 @@ class PendingFile:
         self._stream.close()
         self._filesystem.move(self._pending, self._path)
 
+    def discard(self) -> None:
+        self._stream.close()
+        self._filesystem.delete_file(self._pending)
+
+
+class FileView:
+    """A file that can be sliced like bytes, and reads only what is asked for."""
+
+    def __init__(self, file: NativeFile):
+        self._file = file
+
+    def __len__(self) -> int:
+        return self._file.size()
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(len(self))
+        return memoryview(self._file.read_at(stop - start, start))
+
 
 class Files:
     """The files below one fully qualified folder."""
@@ -61,6 +83,17 @@ class Files:
         with self._filesystem.open_input_file(info.path) as file:
             return file.read()
 
+    def view(self, key: str) -> memoryview | FileView | None:
+        """The file's bytes in bounded memory, or ``None`` if there is no such file."""
+        if (size := self.size(key)) is None:
+            return None
+        whole = FileView(self._filesystem.open_input_file(self._path(key)))
+        return whole[:] if size <= HELD_FILE_BYTES else whole
+
+    def blocks(self, key: str) -> Iterator[bytes]:
+        with self._filesystem.open_input_stream(self._path(key), compression=None) as stream:
+            yield from iter(lambda: stream.read(_BLOCK_BYTES), b"")
+
     def create(self, key: str) -> PendingFile:
         return PendingFile(self._filesystem, self._path(key))
 
@@ -69,6 +102,19 @@ class Files:
         file.write(data)
         file.commit()
 
+    def claim(self, key: str) -> bool:
+        """Make an empty file, and tell whether this caller was the first. Only atomic on a mounted file system."""
+        if not isinstance(self._filesystem, fs.LocalFileSystem):
+            if first := self.size(key) is None:
+                self.write(key, b"")
+            return first
+        self._filesystem.create_dir(posixpath.dirname(self._path(key)))
+        try:
+            Path(self._path(key)).touch(exist_ok=False)
+        except FileExistsError:
+            return False
+        return True
+
     def delete(self, key: str) -> None:
         """Remove a file if it is still there, so that a retried task does not fail."""
         if self.size(key) is not None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, BooleanType, DataType, LongType, StructField, StructType
 
@@ -69,6 +70,20 @@ class Folder:
         """What lies directly in the folder; nothing if it does not exist."""
         return sorted(key for key, _ in self.files.listing())
 
+    def claim(self, name: str) -> bool:
+        """:meth:`Files.claim` for the driver, which can also use the exclusive creation of a remote file system."""
+        if self.uri.startswith("file:"):
+            return self.files.claim(name)
+        location = self.spark._jvm.org.apache.hadoop.fs.Path((self / name).uri)
+        filesystem = location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        try:
+            filesystem.create(location, False).close()
+        except Py4JJavaError:
+            if filesystem.exists(location):
+                return False
+            raise
+        return True
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table and return a scan of it. An existing table is never touched."""
         rows.write.parquet((self / name).uri, "errorifexists", list(partition_by) or None, compression="zstd")
@@ -108,9 +123,18 @@ class Folder:
         dealt = spread(rows, spread_by or key, work_bytes=work_bytes)
         return self._each_file(dealt, [key], "content", BinaryType(), Files.read)
 
-    def content_loader(self, key: str) -> BatchStep:
-        """:meth:`with_content` as a step inside a Python task, for content that the JVM need never see."""
-        return _file_step(self.uri, [key], "content", pa.binary(), Files.read)
+    def with_texts(self, rows: DataFrame, **keys: str) -> DataFrame:
+        """Add a column for each keyword, with the text of the file that its expression names; null if it is missing."""
+        uri, names, count = self.uri, list(keys), len(rows.columns)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name in names:
+                batches = _file_step(uri, [f"_{name}"], name, pa.binary(), Files.read)(batches)
+            return batches
+
+        keyed = spread(rows.selectExpr("*", *(f"{key} AS _{name}" for name, key in keys.items())))
+        found = keyed.mapInArrow(read, StructType([*keyed.schema, *(StructField(name, BinaryType()) for name in names)]))
+        return found.select(*found.columns[:count], *(found[name].cast("string") for name in names))
 
     def with_size(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the ``stored_bytes`` of the file that column ``key`` names; null if it is missing."""

@@ -45,6 +45,10 @@ def range_options(marks: DataFrame) -> dict[str, str]:
     return {name: json.dumps(value, sort_keys=True) for name, value in options.items()}
 
 
+def _names(topics: DataFrame) -> str:
+    return ",".join(sorted(row.topic for row in topics.collect()))
+
+
 @dataclass(frozen=True)
 class KafkaCluster:
     spark: SparkSession
@@ -69,11 +73,11 @@ class KafkaCluster:
         return self._read(self.spark.read, **range_options(marks))
 
     def fetch(self, topics: DataFrame) -> DataFrame:
-        return self._read(self.spark.read, subscribe=",".join(row.topic for row in topics.collect()))
+        return self._read(self.spark.read, subscribe=_names(topics))
 
-    def follow(self, pattern: str) -> DataFrame:
-        """A stream of all topics whose names match, from their log start."""
-        return self._read(self.spark.readStream, subscribePattern=pattern, startingOffsets="earliest")
+    def follow(self, topics: DataFrame) -> DataFrame:
+        """A stream of the topics, from their log start."""
+        return self._read(self.spark.readStream, subscribe=_names(topics), startingOffsets="earliest")
 
     def send(self, records: DataFrame, batch_bytes: int) -> None:
         producer = {

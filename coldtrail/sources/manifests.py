@@ -9,6 +9,7 @@ KEY_PREFIX = "backups/"
 MANIFEST_FILE = "manifest.json"
 SNAPSHOT_FILE = "consumer-groups-snapshot.json"
 ANCHOR_FILE = "manifest.sha256"
+START_OFFSETS_FILE = "start-offsets.txt"
 
 BACKUP_PARTITION = ["backup_id", "partition_no"]
 ENTRY = [*BACKUP_PARTITION, "start_offset"]

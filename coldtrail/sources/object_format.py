@@ -3,13 +3,19 @@
 An object is a header, a compressed payload of frames and a footer; all numbers are little-endian. A frame is
 its length (u32), timestamp and offset (i64), key and value (i32 length, negative for null, then the bytes),
 a header count (u16), and per header its key (u16 length) and its value. Frames are built by
-:func:`coldtrail.functions.encoding.archive_frame`.
+:func:`coldtrail.sources.record_bytes.archive_frames`.
+
+An object gives either all its frames or none. So a payload that is too large to hold is decompressed twice, piece by
+piece: first to see that all of it is sound, and then for its frames.
 """
 
 import hashlib
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldtrail.sources.cursors import NULL_LENGTH, Cursors, binary_buffer, joined_bytes
-from coldtrail.sources.files import PendingFile
-from coldtrail.sources.folder import BatchStep
+from coldtrail.sources.cursors import NULL_LENGTH, Cursors, each_sha256, joined_bytes
+from coldtrail.sources.files import Files, FileView, PendingFile
+from coldtrail.sources.record_bytes import canonical_records
 
 # Constants of the object layout. The header holds mark, version, codec, two zero bytes, record count, first
 # and last offset; the footer holds the CRC-32 of all bytes before it and the end mark.
@@ -34,6 +40,10 @@ ZSTD_LEVEL = 3
 
 READABLE = "readable"
 
+#: No more of a payload is held at once, and an object with a larger frame is not readable.
+HELD_PAYLOAD_BYTES = 256 << 20
+# zstd shrinks nothing more than 32,768 times, so this bounds what one call can give.
+_FEED_BYTES = 4096
 _MIN_FRAME_BYTES = 30
 _MIN_HEADER_BYTES = 6
 _VALUE_START_BYTES = 5
@@ -59,8 +69,11 @@ FRAME_COLUMNS = {
     "headers": pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])),
     "record_bytes": pa.int64(),
     "value_start": pa.binary(),
+    "record_hash": pa.binary(),
 }
 
+Content = memoryview | FileView
+
 
 class ObjectWriter:
     """Compresses frames into one object as they come. Without a ``file`` the object is only measured."""
@@ -81,8 +94,8 @@ class ObjectWriter:
     def add_payload(self, payload: bytes | memoryview) -> None:
         self._append(self._compressor.compress(payload))
 
-    def write(self, frames: pa.Array) -> None:
-        self.add_payload(joined_bytes(frames))
+    def write(self, rows: pa.RecordBatch) -> None:
+        self.add_payload(joined_bytes(rows["data"]))
 
     def close(self) -> tuple[int, str]:
         self._append(self._compressor.flush())
@@ -92,37 +105,72 @@ class ObjectWriter:
         return self._size, self._digest.hexdigest()
 
 
-def payload_of(content: memoryview) -> bytes | memoryview:
+def payload_pieces(content: Content) -> Iterator[memoryview]:
     """The uncompressed frames of a readable object."""
-    return _Object(content, zstandard.ZstdDecompressor()).payload
+    return (piece.payload for piece in _Object(content, zstandard.ZstdDecompressor()).pieces())
 
 
-def _decompress(body: memoryview, decompressor: zstandard.ZstdDecompressor) -> bytes | None:
-    """The content of one or more whole zstd frames; ``None`` if anything is cut off or left over."""
-    pieces = []
-    while body or not pieces:
-        stream = decompressor.decompressobj()
-        try:
-            pieces.append(stream.decompress(body))
-        except zstandard.ZstdError:
-            return None
-        if not stream.eof:
-            return None
-        body = stream.unused_data
-    return b"".join(pieces)
+class _BadPayload(Exception):
+    pass
+
+
+class _Piece(NamedTuple):
+    """Some whole frames of a payload, and what they need to know of those before them."""
+
+    payload: memoryview
+    frame_ends: np.ndarray
+    frames_before: int
+    offset_before: int
+
+
+def _sha256(blocks: Iterable[memoryview]) -> str:
+    digest = hashlib.sha256()
+    for block in blocks:
+        digest.update(block)
+    return digest.hexdigest()
+
+
+def _decompress(blocks: Iterable[memoryview], decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The content of one or more whole zstd frames. Raises if anything is cut off or left over."""
+    stream = decompressor.decompressobj()
+    for fed in (block[at : at + _FEED_BYTES] for block in blocks for at in range(0, len(block), _FEED_BYTES)):
+        while fed:
+            stream = decompressor.decompressobj() if stream.eof else stream
+            yield stream.decompress(fed)
+            fed = stream.unused_data
+    if not stream.eof:
+        raise _BadPayload
 
 
-def _frame_ends(payload: bytes) -> list[int] | None:
-    """Where each frame ends; ``None`` unless the lengths add up to exactly the payload."""
+def _frame_ends(payload: bytes) -> list[int]:
+    """Where each whole frame ends."""
     read_length = struct.Struct("<I").unpack_from
-    ends, position, last_start = [], 0, len(payload) - _MIN_FRAME_BYTES
-    while position <= last_start:
-        size = 4 + read_length(payload, position)[0]
-        if size < _MIN_FRAME_BYTES:
-            return None
-        position += size
+    ends, position, size = [], 0, len(payload)
+    while position + 4 <= size:
+        length = 4 + read_length(payload, position)[0]
+        if not _MIN_FRAME_BYTES <= length <= HELD_PAYLOAD_BYTES:
+            raise _BadPayload
+        position += length
         ends.append(position)
-    return ends if position == len(payload) else None
+    return ends[:-1] if position > size else ends
+
+
+def _cut_between_frames(chunks: Iterable[bytes | memoryview]) -> Iterator[_Piece]:
+    """Raises unless the lengths of the frames add up to exactly the payload."""
+    held, held_bytes, enough, frames, offset = [], 0, _BATCH_BYTES, 0, 0
+    for chunk in chain(filter(len, chunks), [b""]):
+        held.append(chunk)
+        held_bytes += len(chunk)
+        if held_bytes >= enough or not chunk:
+            payload = b"".join(held)
+            borders = [0, *_frame_ends(payload)]
+            if borders[-1]:
+                yield _Piece(memoryview(payload)[: borders[-1]], np.array(borders[1:]), frames, offset)
+                frames, offset = frames + len(borders) - 1, struct.unpack_from("<Iqq", payload, borders[-2])[2]
+            held, held_bytes = [payload[borders[-1] :]], held_bytes - borders[-1]
+            enough = max(_BATCH_BYTES, 2 * held_bytes)
+    if held_bytes:
+        raise _BadPayload
 
 
 class _Object:
@@ -130,67 +178,92 @@ class _Object:
 
     header_records = header_first_offset = header_last_offset = payload_bytes = None
 
-    def __init__(self, content: memoryview, decompressor: zstandard.ZstdDecompressor):
-        self._content = content.cast("B")
-        self.actual_bytes = len(content)
-        self.payload, self.frame_ends = b"", []
-        self.status = self._open(decompressor)
+    def __init__(self, content: Content, decompressor: zstandard.ZstdDecompressor):
+        self._content, self._decompressor, self.actual_bytes = content, decompressor, len(content)
+        #: The whole payload, or ``None`` if it is sound but too large.
+        self.held: list[_Piece] | None = []
+        self.status = self._open()
 
-    def _open(self, decompressor: zstandard.ZstdDecompressor) -> str:
+    def _blocks(self, skip: int = 0, spare: int = 0) -> Iterator[memoryview]:
+        end = self.actual_bytes - spare
+        return (self._content[at : min(at + _BATCH_BYTES, end)] for at in range(skip, end, _BATCH_BYTES))
+
+    def _open(self) -> str:
         if self.actual_bytes < HEADER_BYTES + FOOTER_BYTES:
             return "too_short"
-        start_mark, version, codec, *claimed = struct.unpack(HEADER_LAYOUT, self._content[:HEADER_BYTES])
+        start_mark, version, self._codec, *claimed = struct.unpack(HEADER_LAYOUT, self._content[:HEADER_BYTES])
         crc, end_mark = struct.unpack(FOOTER_LAYOUT, self._content[-FOOTER_BYTES:])
         if (start_mark, end_mark) != (START_MARK, END_MARK):
             return "bad_magic"
         if version != VERSION:
             return "bad_version"
-        if crc != zlib.crc32(self._content[:-FOOTER_BYTES]):
+        if crc != reduce(lambda so_far, block: zlib.crc32(block, so_far), self._blocks(spare=FOOTER_BYTES), 0):
             return "bad_crc"
         self.header_records, self.header_first_offset, self.header_last_offset = claimed
-        if codec not in (UNCOMPRESSED, ZSTD):
+        if self._codec not in (UNCOMPRESSED, ZSTD):
             return "bad_codec"
-        body = self._content[HEADER_BYTES:-FOOTER_BYTES]
-        payload = _decompress(body, decompressor) if codec == ZSTD else body
-        if payload is None or (ends := _frame_ends(payload)) is None:
+        try:
+            self.payload_bytes, self.held = self._read_through()
+        except (_BadPayload, zstandard.ZstdError):
             return "bad_payload"
-        self.payload, self.payload_bytes, self.frame_ends = payload, len(payload), ends
         return READABLE
 
-    @property
+    def _read_pieces(self) -> Iterator[_Piece]:
+        body = self._blocks(HEADER_BYTES, FOOTER_BYTES)
+        return _cut_between_frames(_decompress(body, self._decompressor) if self._codec == ZSTD else body)
+
+    def _read_through(self) -> tuple[int, list[_Piece] | None]:
+        """The size of the payload, and its pieces if they can be held. Those that cannot are checked now."""
+        size, pieces = 0, []
+        for piece in self._read_pieces():
+            size += len(piece.payload)
+            pieces.append(piece)
+            while size > HELD_PAYLOAD_BYTES and pieces:
+                if len(_Frames([(0, pieces.pop())]).spoiled):
+                    raise _BadPayload
+        return size, pieces if size <= HELD_PAYLOAD_BYTES else None
+
+    def pieces(self) -> Iterable[_Piece]:
+        return self._read_pieces() if self.held is None else self.held
+
+    @cached_property
     def actual_sha256(self) -> str:
-        return hashlib.sha256(self._content).hexdigest()
+        return _sha256(self._blocks())
 
-    @property
+    @cached_property
     def payload_sha256(self) -> str | None:
-        return hashlib.sha256(self.payload).hexdigest() if self.status == READABLE else None
+        return _sha256(piece.payload for piece in self.pieces()) if self.status == READABLE else None
 
 
 class _Frames:
-    """The fields of all frames of some objects, located together. A malformed frame spoils its object."""
-
-    def __init__(self, objects: list[_Object]):
-        counts = np.array([len(item.frame_ends) for item in objects])
-        payload_starts = np.cumsum([0, *(len(item.payload) for item in objects)])
-        self.owner = np.repeat(np.arange(len(objects)), counts)
-        self._ends = np.concatenate([np.array(item.frame_ends, np.int64) for item in objects])
-        self._ends += payload_starts[self.owner]
+    """The fields of all frames of some numbered objects' pieces, located together. A bad frame spoils its object."""
+
+    def __init__(self, owned: list[tuple[int, _Piece]], owners: pa.RecordBatch | None = None):
+        pieces, self._owners = [piece for _, piece in owned], owners
+        counts = np.array([len(piece.frame_ends) for piece in pieces], np.int64)
+        firsts = np.cumsum(counts) - counts
+
+        def per_frame(values: Iterable[int]) -> np.ndarray:
+            return np.repeat(np.fromiter(values, np.int64), counts)
+
+        self.owner = per_frame(number for number, _ in owned)
+        self._ends = np.concatenate([counts[:0], *(piece.frame_ends for piece in pieces)])
+        self._ends += per_frame(np.cumsum([0, *(len(piece.payload) for piece in pieces)])[:-1])
         starts = np.concatenate([[0], self._ends])[:-1] + 4
-        self._cursors = cursors = Cursors([item.payload for item in objects], starts, self._ends)
+        self._cursors = cursors = Cursors([piece.payload for piece in pieces], starts, self._ends)
 
         rows = np.arange(len(self.owner))
-        self._frame_no = rows - (np.cumsum(counts) - counts)[self.owner] + 1
+        self._frame_no = rows + 1 + per_frame(piece.frames_before for piece in pieces) - per_frame(firsts)
         self._timestamps = cursors.number(rows, "<i8")
         self._offsets = cursors.number(rows, "<i8")
+        self._previous_offsets = np.roll(self._offsets, 1)
+        self._previous_offsets[firsts] = [piece.offset_before for piece in pieces]
         self._keys = cursors.spans(rows, cursors.number(rows, "<i4"))
         self._values = cursors.spans(rows, cursors.number(rows, "<i4"))
         self._locate_headers(rows)
         cursors.require(rows, cursors.remaining(rows) == 0)
-
-        spoiled = np.unique(self.owner[~cursors.ok])
-        for index in spoiled:
-            objects[index].status, objects[index].frame_ends = "bad_payload", []
-        self._sound = rows[~np.isin(self.owner, spoiled)]
+        self.spoiled = np.unique(self.owner[~cursors.ok])
+        self._sound = rows[~np.isin(self.owner, self.spoiled)]
 
     def _locate_headers(self, rows: np.ndarray) -> None:
         cursors = self._cursors
@@ -218,7 +291,7 @@ class _Frames:
         return pa.array(self._offsets[rows])
 
     def previous_offset(self, rows: np.ndarray) -> pa.Array:
-        return pa.array(self._offsets[rows - 1], mask=self._frame_no[rows] == 1)
+        return pa.array(self._previous_offsets[rows], mask=self._frame_no[rows] == 1)
 
     def timestamp_ms(self, rows: np.ndarray) -> pa.Array:
         return pa.array(self._timestamps[rows])
@@ -254,52 +327,82 @@ class _Frames:
         pairs = pa.StructArray.from_arrays([keys, values], ["key", "value"])
         return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pairs)
 
-
-def _opened(batch: pa.RecordBatch, kept: list[str]) -> Iterator[tuple[pa.RecordBatch, list[_Object]]]:
-    """The batch's objects in groups of bounded payload, each with the ``kept`` columns of its rows."""
-    decompressor = zstandard.ZstdDecompressor()
-    if batch["content"].null_count:
-        batch = batch.filter(batch["content"].is_valid())
-    data, edges = binary_buffer(batch["content"])
-    others = batch.select(kept)
-    group, held_bytes = [], 0
-    for done in range(1, len(batch) + 1):
-        group.append(_Object(data[edges[done - 1] : edges[done]], decompressor))
-        held_bytes += len(group[-1].payload)
-        if held_bytes >= _BATCH_BYTES or done == len(batch):
-            yield others.slice(done - len(group), len(group)), group
-            group, held_bytes = [], 0
+    def record_hash(self, rows: np.ndarray) -> pa.Array:
+        """The hash of each record's canonical bytes, for owners that have a ``partition_no``."""
+        names = ("record_offset", "timestamp_ms", "record_key", "record_value", "headers")
+        records = {name: getattr(self, name)(rows) for name in names}
+        return each_sha256(canonical_records(records | {"partition_no": self._owners["partition_no"].take(self.owner[rows])}))
+
+
+def _opened(contents: Iterable[Content | None]) -> Iterator[dict[int, _Object]]:
+    """The objects by their number, in groups of bounded size. One that is too large to hold ends its group."""
+    decompressor, group, held_bytes = zstandard.ZstdDecompressor(), {}, 0
+    for number, content in enumerate(contents):
+        if content is not None:
+            group[number] = item = _Object(content, decompressor)
+            held_bytes += max(item.actual_bytes, item.payload_bytes or 0)
+            if held_bytes >= _BATCH_BYTES or item.held is None:
+                yield group
+                group, held_bytes = {}, 0
+    if group:
+        yield group
+
+
+def _located(group: dict[int, _Object], owners: pa.RecordBatch) -> Iterator[_Frames]:
+    """First the frames of all that is held, which settles every status, and then those of one piece at a time."""
+    objects = list(group.values())
+    frames = _Frames([(place, piece) for place, item in enumerate(objects) for piece in item.held or []], owners)
+    for place in frames.spoiled:
+        objects[place].status = "bad_payload"
+    yield frames
+    if objects[-1].held is None:
+        yield from (_Frames([(len(objects) - 1, piece)], owners) for piece in objects[-1].pieces())
+
+
+def _column_types(columns: Sequence[str]) -> tuple[dict[str, pa.DataType], dict[str, pa.DataType]]:
+    of_objects = {name: OBJECT_COLUMNS[name] for name in columns if name in OBJECT_COLUMNS}
+    return of_objects, {name: FRAME_COLUMNS[name] for name in columns if name not in of_objects}
+
+
+def decode_contents(
+    owners: pa.RecordBatch, contents: Iterable[Content | None], columns: Sequence[str], keep_frameless: bool
+) -> Iterator[pa.RecordBatch]:
+    """What :func:`decode_objects` does inside a task, given a row of ``owners`` for each content."""
+    object_columns, frame_columns = _column_types(columns)
+    names = [*owners.column_names, *object_columns, *frame_columns]
+    for group in _opened(contents):
+        own = pa.record_batch([column.take(list(group)) for column in owners.columns], owners.column_names)
+        for frames in _located(group, own):
+            described = (pa.array([getattr(item, name) for item in group.values()], kind) for name, kind in object_columns.items())
+            facts = [*own.columns, *described]
+            for rows in frames.slices():
+                fields = (getattr(frames, name)(rows) for name in frame_columns)
+                yield pa.record_batch([*(fact.take(frames.owner[rows]) for fact in facts), *fields], names)
+        frameless = [item.status != READABLE or not item.payload_bytes for item in group.values()]
+        if keep_frameless and any(frameless):
+            fields = (pa.nulls(sum(frameless), kind) for kind in frame_columns.values())
+            yield pa.record_batch([*(fact.filter(frameless) for fact in facts), *fields], names)
 
 
 def decode_objects(
-    objects: DataFrame, columns: Sequence[str], keep_frameless: bool = False, load: BatchStep = iter
+    objects: DataFrame, columns: Sequence[str], keep_frameless: bool = False, uri: str | None = None
 ) -> DataFrame:
     """Replace each row's ``object_key`` and ``content`` by one row per frame, with the chosen columns.
 
     Damage never raises: an unreadable object has no frames. With ``keep_frameless``, an object without frames
-    gives one row whose frame columns are null. ``load`` may add the content inside the task; rows that end up
-    without any are left out.
+    gives one row whose frame columns are null. Given the ``uri`` of a folder, tasks read the content there by its key.
+    Rows without any content are left out.
     """
     kept = objects.drop("object_key", "content").schema
-    object_columns = [name for name in columns if name in OBJECT_COLUMNS]
-    frame_columns = [name for name in columns if name not in OBJECT_COLUMNS]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for facts, group in (opened for batch in load(batches) for opened in _opened(batch, kept.names)):
-            frames = _Frames(group)
-            for name in object_columns:
-                values = pa.array([getattr(item, name) for item in group], OBJECT_COLUMNS[name])
-                facts = facts.append_column(name, values)
-            names = facts.column_names + frame_columns
-            for rows in frames.slices():
-                owners = facts.take(frames.owner[rows])
-                fields = [getattr(frames, name)(rows) for name in frame_columns]
-                yield pa.record_batch(owners.columns + fields, names)
-            if keep_frameless:
-                frameless = facts.filter([not item.frame_ends for item in group])
-                fields = [pa.nulls(len(frameless), FRAME_COLUMNS[name]) for name in frame_columns]
-                yield pa.record_batch(frameless.columns + fields, names)
-
-    types = OBJECT_COLUMNS | FRAME_COLUMNS
-    added = from_arrow_schema(pa.schema([(name, types[name]) for name in object_columns + frame_columns]))
-    return objects.mapInArrow(decode, StructType([*kept, *added]))
+        files = uri and Files(uri)
+        for batch in batches:
+            if files:
+                contents = (key and files.view(key) for key in batch["object_key"].to_pylist())
+            else:
+                contents = (memoryview(cell.as_buffer()) if cell.is_valid else None for cell in batch["content"])
+            yield from decode_contents(batch.select(kept.names), contents, columns, keep_frameless)
+
+    object_columns, frame_columns = _column_types(columns)
+    return objects.mapInArrow(decode, StructType([*kept, *from_arrow_schema(pa.schema(object_columns | frame_columns))]))

@@ -1,7 +1,8 @@
-"""Outputs that are replaced or extended without ever being deleted or half visible.
+"""Outputs that are replaced or extended without ever being overwritten or half visible.
 
-Every run writes a new numbered subfolder and marks it complete as its last step. Readers only look at
-complete ones, so a stopped run leaves the previous state readable. One writer at a time is assumed.
+Every run claims a new numbered subfolder and marks it complete as its last step. Readers only look at complete ones,
+so a stopped run leaves the previous state readable. Writers never share a folder, and one whose changes another
+would fold away unseen fails instead of publishing.
 
 Changes are folded together in tiers, like the digits of a counter. After n of them a reader opens about log n
 versions, and each row has been rewritten about log n times.
@@ -9,12 +10,14 @@ versions, and each row has been rewritten about log n times.
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coldtrail.functions.sql import named
 from coldtrail.functions.text import capture_number
@@ -25,7 +28,13 @@ from coldtrail.workspace import write_tables
 FOLDED_TOGETHER = 16
 
 _NAME = r"v([0-9]{8})"
-_MARKER = "_COMPLETE"
+_CLAIM, _MARKER = "_CLAIMED", "_COMPLETE"
+
+_claimed_here: set[str] = set()
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer published in the meantime. Nothing of this version is visible, so the job can be run again."""
 
 
 class _Version(NamedTuple):
@@ -67,33 +76,56 @@ class Versions:
         needed = {version.number for version in self._in_force()}
         return [self._folder_of(n) for n in self._numbers() if n < max(needed, default=0) and n not in needed]
 
+    def expire(self) -> None:
+        """Remove the superseded versions that this very program made. Results that read them must have been consumed."""
+        for folder in self.superseded():
+            if folder.uri in _claimed_here:
+                folder.files.delete_all()
+                _claimed_here.discard(folder.uri)
+
+    def last_batch_id(self) -> int | None:
+        return next((version.batch_id for version in self._in_force()), None)
+
     def ends_with(self, batch_id: int) -> bool:
         """Whether this streaming batch was the last one published, as it is when a batch is replayed."""
-        return next((version.batch_id == batch_id for version in self._in_force()), False)
+        return self.last_batch_id() == batch_id
 
     @contextmanager
     def publish(
         self, whole: bool = True, batch_id: int | None = None, folding: Sequence[_Version] = ()
     ) -> Iterator[Folder]:
         """A new folder to write into. It replaces all earlier ones if ``whole``, else only those it is ``folding``."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(n for n in count(max(self._numbers(), default=0) + 1) if self._folder_of(n).claim(_CLAIM))
+        _claimed_here.add(self._folder_of(number).uri)
         yield self._folder_of(number)
         marker = {"whole": whole, "batch_id": batch_id}
         if folding:
             marker |= {"replaces_from": folding[-1].replaces_from, "tier": folding[-1].tier + 1}
+        others = () if whole else (version for version in self._in_force() if version not in folding)
+        if any(other.replaces_from <= number and other.number >= marker.get("replaces_from", number) for other in others):
+            raise ConcurrentChange(f"another job changed {self.folder.uri} while version {number} was written")
         self._folder_of(number).files.write(_MARKER, json.dumps(marker).encode())
 
     def _numbered(self, table: str, versions: Sequence[_Version] | None = None) -> DataFrame:
         folders = self.current() if versions is None else [self._folder_of(version.number) for version in versions]
-        paths = [(folder / table).uri for folder in folders if table in folder.names()]
-        if not paths:
-            raise FileNotFoundError(f"no table {table} has been published in {self.folder.uri}")
         number = capture_number("_metadata.file_path", f".*/{_NAME}/.*")
-        return self.folder.spark.read.parquet(*paths).select("*", *named(_version=number))
+        return self._read(table, folders).select("*", *named(_version=number))
 
-    def read(self, table: str) -> DataFrame:
-        """All current rows of a table that is replaced whole or only appended to."""
-        return self._numbered(table).drop("_version")
+    def _read(self, table: str, folders: Sequence[Folder], schema: str | None = None) -> DataFrame:
+        spark, paths = self.folder.spark, [(folder / table).uri for folder in folders if table in folder.names()]
+        if paths:
+            return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+        if schema is None:
+            raise FileNotFoundError(f"no table {table} has been published in {self.folder.uri}")
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
+
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """All current rows of a table that is replaced whole or only appended to. With a ``schema`` it may be absent."""
+        return self._read(table, self.current(), schema)
+
+    def read_latest(self, table: str, schema: str | None = None) -> DataFrame:
+        """:meth:`read` for a table of which only the last version counts."""
+        return self._read(table, self.current()[:1], schema)
 
     def read_by_key(self, table: str, keys: Sequence[str], claims: str | None = None) -> DataFrame:
         """Each key's rows from the last version that has the key.
@@ -120,10 +152,22 @@ class Versions:
         with self.publish(False, batch_id, due) as version:
             version.write(table, rows)
 
-    def append(self, added: dict[str, DataFrame], batch_id: int | None = None, **state: DataFrame) -> None:
-        """Publish more rows of the ``added`` tables, along with ``state`` tables to be read from :meth:`latest`."""
+    def append(
+        self,
+        added: dict[str, DataFrame],
+        batch_id: int | None = None,
+        still_needed: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+        **state: DataFrame,
+    ) -> None:
+        """Publish more rows of the ``added`` tables, along with ``state`` tables for :meth:`read_latest`.
+
+        When earlier rows of a table are folded in, only those that its ``still_needed`` picks are kept.
+        """
         if due := self._due_for_folding():
-            added = {name: rows.unionByName(self._numbered(name, due).drop("_version")) for name, rows in added.items()}
+            folders = [self._folder_of(version.number) for version in due]
+            earlier = {name: self._read(name, folders, rows.schema.toDDL()) for name, rows in added.items()}
+            earlier |= {name: pick(earlier[name]) for name, pick in (still_needed or {}).items()}
+            added = {name: rows.unionByName(earlier[name]) for name, rows in added.items()}
         with self.publish(False, batch_id, due) as version:
             write_tables(version, **added, **state)
 

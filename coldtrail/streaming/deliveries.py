@@ -1,8 +1,8 @@
 """Drop repeated deliveries from a stream, however late they come.
 
 A watermark would have to forget records, and ``dropDuplicates`` without one keeps a state row for each. Here
-the state is one compressed bitmap per block of offsets, a few dozen bytes once the block is full. Blocks are
-also the unit of parallelism, so a hot partition is spread over all tasks.
+the state is the ranges of offsets seen, so a log without gaps needs the same few bytes however long it grows. Blocks of
+offsets are dealt out to lanes, each with a state of its own, so a hot partition is spread over many tasks.
 """
 
 import zlib
@@ -16,7 +16,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coldtrail.functions.sql import named
 
-BLOCK_BITS = 13
+BLOCK_BITS, LANE_BITS = 13, 8
+# Lanes start anew every so many bits of offset, which bounds the state of one however many gaps the log has.
+_ERA_BITS = 30
 
 
 def _without_nearby_copies(stream: DataFrame, identity: list[str]) -> DataFrame:
@@ -36,29 +38,32 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
 
     Integer columns must not hold nulls, as they pass through pandas.
     """
-    block_size = 1 << BLOCK_BITS
+    block_bits, lane_bits = BLOCK_BITS, LANE_BITS
+
+    def places(rows: pd.DataFrame) -> np.ndarray:
+        """Offsets without the bits that name their lane, so that a lane's blocks follow each other."""
+        offsets = rows[offset].to_numpy()
+        return offsets >> (block_bits + lane_bits) << block_bits | offsets % (1 << block_bits)
+
+    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
+        return (rows.sort_values(prefer) if prefer else rows).drop_duplicates(offset)
 
     def unseen(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        packed = zlib.decompress(state.get[0]) if state.exists else bytes(block_size // 8)
-        seen = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
-        fresh = None
-        for part in parts:
-            part = part if fresh is None else pd.concat([fresh, part])
-            slots = part[offset].to_numpy() % block_size
-            by_preference = np.argsort(part[prefer or offset].to_numpy(), kind="stable")
-            firsts = by_preference[np.unique(slots[by_preference], return_index=True)[1]]
-            fresh = part.take(firsts[~seen[slots[firsts]]])
+        # Where ranges begin and end, in turn. Ends that meet cancel out.
+        borders = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", "<i8"))
+        fresh = firsts(pd.concat(firsts(part[np.searchsorted(borders, places(part), "right") % 2 == 0]) for part in parts))
         if len(fresh):
-            seen[fresh[offset].to_numpy() % block_size] = True
-            state.update((zlib.compress(np.packbits(seen).tobytes()),))
+            borders = np.setxor1d(borders, np.setxor1d(places(fresh), places(fresh) + 1))
+            state.update((zlib.compress(np.diff(borders, prepend=0).astype("<i8").tobytes()),))
             yield fresh
 
     distinct = _without_nearby_copies(stream, [*keys, offset, prefer] if prefer else [*keys, offset])
-    blocked = distinct.select("*", *named(block=f"shiftright({offset}, {BLOCK_BITS})"))
-    grouped = blocked.groupBy(*keys, "block")
+    era, lane = f"shiftright({offset}, {_ERA_BITS})", f"pmod(shiftright({offset}, {block_bits}), {1 << lane_bits})"
+    dealt = distinct.select("*", *named(lane=f"shiftleft({era}, {lane_bits}) + {lane}"))
+    grouped = dealt.groupBy(*keys, "lane")
     return grouped.applyInPandasWithState(
-        unseen, blocked.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
-    ).drop("block")
+        unseen, dealt.schema, "borders BINARY", "append", GroupStateTimeout.NoTimeout
+    ).drop("lane")
 
 
 def first_wide_deliveries(

@@ -1,64 +1,172 @@
-"""Keep an archive up to date from the live log."""
+"""Keep an archive up to date from the live log, in a form that verification, sealing and the prune gate accept.
+
+Archive order has to be offset order, although records come in any order. So each partition has a frontier, and a batch
+archives only the records that continue from it without a hole. The others are held back: a later batch may close the
+hole. When the run ends they are archived too. An object that such a record belongs into is written again with it,
+under a new name; nothing is overwritten or deleted, so an earlier manifest stays true.
+"""
 
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldtrail.functions.sql import named
 from coldtrail.operators import archiving
+from coldtrail.operators.consumers import positions
 from coldtrail.operators.digests import archive_digests
-from coldtrail.operators.manifest_checks import partition_totals
-from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
+from coldtrail.operators.folds import write_text_files
+from coldtrail.operators.log_profile import of_topics
+from coldtrail.operators.ordered import as_of, greatest, previous
+from coldtrail.sources.archive import RECORD_COLUMNS, Archive, ObjectFolder
+from coldtrail.sources.entry_log import EntryLog
 from coldtrail.sources.folder import Folder
-from coldtrail.sources.tables import PARTITION
+from coldtrail.sources.manifests import ANCHOR_FILE, backup_file
+from coldtrail.sources.tables import PARTITION, RECORD, Tables
 from coldtrail.streaming.deliveries import first_wide_deliveries
 from coldtrail.streaming.runner import results, start
-from coldtrail.workspace import materialize
+from coldtrail.workspace import broadcast_if_small, materialize, scratch_scope, write_tables
+
+ARCHIVE_FOLDER = "archive"
+_OBJECT = [*PARTITION, "start_offset"]
+_RECORD_COLUMNS = [*RECORD, "timestamp_ms", "record_key", "record_value"]
+_ADDED_HEADERS = 2
+
+
+def advance_frontiers(frontiers: DataFrame, records: DataFrame) -> DataFrame:
+    """Per partition, the frontier that it ``had`` and the new ``frontier``: the first offset from there on that is absent.
+
+    A new partition starts at its least offset.
+    """
+    least = records.groupBy(*PARTITION).agg(*named(least="min(record_offset)"))
+    known = frontiers.join(least, PARTITION, "full").select(*PARTITION, *named(had="coalesce(frontier, least)"))
+    followers = records.select(*PARTITION, *named(record_offset="record_offset + 1"))
+    absent = followers.union(known).join(records, RECORD, "left_anti").join(known, PARTITION)
+    return absent.where("record_offset >= had").groupBy(*PARTITION, "had").agg(*named(frontier="min(record_offset)"))
+
+
+def entries_around(entries: DataFrame, records: DataFrame) -> DataFrame:
+    """The entries whose offsets span one of the records. Entries must not overlap."""
+    spans = entries.select(*PARTITION, *named(first="start_offset", last="end_offset"))
+    below = {"start_offset": greatest("first"), "end": previous("last")}
+    placed = as_of(records.select(*RECORD), "record_offset", spans, "first", PARTITION, **below)
+    return entries.join(placed.where("record_offset <= end").select(*_OBJECT).distinct(), _OBJECT, "left_semi")
+
+
+@dataclass(frozen=True)
+class IncrementalBackup:
+    """The archive below ``out``, with the progress of the stream that feeds it.
+
+    With ``tables``, it holds the catalog's topics in objects of their own size, with their settings and their consumer
+    groups. Without, it holds every topic of the stream and nothing but records.
+    """
+
+    out: Folder
+    tables: Tables | None = None
+    object_max_bytes: int = archiving.DEFAULT_OBJECT_BYTES
+
+    @property
+    def log(self) -> EntryLog:
+        return EntryLog(results(self.out))
+
+    @property
+    def folder(self) -> Folder:
+        return self.out / ARCHIVE_FOLDER
+
+    def run(self, records: DataFrame) -> None:
+        """Archive what the stream has now and no earlier run took, each record exactly once."""
+        self.start(records).awaitTermination()
+        self.finish()
+
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Begin a run. Once its query has ended or been stopped, :meth:`finish` it."""
+        stream, firsts_of = first_wide_deliveries(records, PARTITION, "record_offset")
 
+        def append(batch: DataFrame, batch_id: int) -> None:
+            wanted = of_topics(batch, self.tables.topic_catalog) if self.tables else batch
+            self._append(materialize(firsts_of(wanted)), batch_id)
 
-def _append_batch(records: DataFrame, batch_id: int, out: Folder, object_max_bytes: int) -> None:
-    """Objects first, then manifests, then the batch's receipt. Each step can be repeated without harm."""
-    archive, now_ms, earlier = out / "archive", time.time_ns() // 10**6, results(out).latest()
-    plan = archiving.plan_objects(records.select("*", *named(object_max_bytes=f"{object_max_bytes}L")))
-    with results(out).publish(batch_id=batch_id) as version:
-        packed = archiving.pack_objects(records, plan, archive).drop("object_no")
-        added = version.write("objects", packed.select("*", *named(uploaded_at=f"{now_ms}L")))
-        topics, entries = added.select("topic").distinct(), added
-        if earlier:
-            known = earlier.read("anchors")
-            listed = Archive.in_folder(archive, known.join(topics, "topic", "left_semi")).entries
-            entries = added.unionByName(listed.join(added, "object_key", "left_anti").select(*added.columns))
-        anchors = archiving.write_manifests(topics, entries, archive, now_ms)
-        version.write("anchors", anchors.unionByName(known.join(topics, "topic", "left_anti")) if earlier else anchors)
+        return start(stream, self.out, append, interval)
 
+    def _pack(self, records: DataFrame, barriers: DataFrame | None = None) -> DataFrame:
+        limit = f"{self.object_max_bytes}L"
+        if self.tables:
+            sizes = self.tables.topic_catalog.selectExpr("topic", "object_max_bytes AS wanted_bytes")
+            records = records.join(broadcast_if_small(sizes), "topic", "left")
+            limit = f"if(wanted_bytes > 0, wanted_bytes, {limit})"
+        plan = archiving.plan_objects(records.select("*", *named(object_max_bytes=limit)), barriers)
+        packed = archiving.pack_objects(records, plan, self.folder, archiving.NAMED_BY_CONTENT)
+        return packed.select("*", *named(uploaded_at=f"{_now_ms()}L"))
 
-def back_up_incrementally(
-    log: DataFrame, out: Folder, object_max_bytes: int = archiving.DEFAULT_OBJECT_BYTES, interval: str | None = None
-) -> StreamingQuery:
-    """Archive every record of the stream exactly once, in whatever order and however often it arrives."""
-    stream, firsts_of = first_wide_deliveries(log, PARTITION, "record_offset")
+    def _append(self, new: DataFrame, batch_id: int) -> None:
+        """Objects first, then the log. A replayed batch writes the same objects again."""
+        waiting = new.unionByName(self.log.held().drop("behind"))
+        frontiers = materialize(advance_frontiers(self.log.frontiers(), waiting.select(*RECORD)))
+        small = broadcast_if_small(frontiers)
+        ready = waiting.join(small, PARTITION).where("record_offset >= had AND record_offset < frontier")
+        held = new.join(small, PARTITION).where("record_offset < had OR record_offset >= frontier")
+        held = held.select(*new.columns, *named(behind="record_offset < had"))
+        self.log.append(self._pack(ready), held, frontiers.drop("had"), batch_id)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(materialize(firsts_of(batch)), batch_id, out, object_max_bytes)
+    def _records_of(self, entries: DataFrame) -> DataFrame:
+        """The source records in some objects. Raises if any is lost, as the objects are about to be replaced."""
+        frames = ObjectFolder(self.folder).decode(entries, PARTITION, RECORD_COLUMNS, keep_frameless=False)
+        own_headers = f"slice(headers, 1, array_size(headers) - {_ADDED_HEADERS})"
+        records = materialize(frames.select(*_RECORD_COLUMNS, *named(headers=own_headers)))
+        if records.count() != entries.selectExpr("sum(record_count)").first()[0]:
+            raise RuntimeError(f"an object in {self.folder.uri} that late records belong into is missing or damaged")
+        return records
 
-    return start(stream, out, append, interval)
+    def _with_held_records(self, version: Folder) -> DataFrame:
+        """All entries once nothing is held back any more. Those that had to give way are stored as ``replaced``."""
+        entries, held = self.log.entries(), self.log.held()
+        if held.isEmpty():
+            return entries
+        replaced = version.write("replaced", entries_around(entries, held.where("behind")))
+        kept, records = entries.join(replaced, _OBJECT, "left_anti"), held.select(*_RECORD_COLUMNS, "headers")
+        if not replaced.isEmpty():
+            records = records.union(self._records_of(replaced))
+        return kept.unionByName(self._pack(records, barriers=kept).select(*kept.columns))
 
+    def finish(self) -> None:
+        """End a run: archive what is held back, then write group snapshots, manifests and anchors. May be repeated."""
+        with scratch_scope(), self.log.checkpoint() as version:
+            entries = version.write("entries", self._with_held_records(version))
+            topics = entries.select("topic").distinct()
+            if self.tables:
+                catalog = self.tables.topic_catalog
+                topics = topics.join(archiving.captured_topics(catalog), "topic", "full")
+                archiving.write_group_snapshots(catalog, positions(self.tables.group_commits), self.folder).count()
+            anchors = write_tables(
+                version,
+                frontiers=entries.groupBy(*PARTITION).agg(*named(frontier="max(end_offset) + 1")),
+                anchors=archiving.write_manifests(topics, entries, self.folder, _now_ms()),
+            )["anchors"]
+            write_text_files(anchors, self.folder, backup_file(ANCHOR_FILE), [], "anchor_sha256", tail="").count()
 
-def incremental_archive(out: Folder) -> Archive:
-    return Archive.in_folder(out / "archive", results(out).read("anchors"))
+    def archive(self) -> Archive:
+        """The archive as the run that has just been finished left it."""
+        return Archive.in_folder(self.folder, results(self.out).latest().read("anchors"))
 
+    def listed_partitions(self) -> DataFrame:
+        """Per partition, what the archive holds according to its log."""
+        totals = named(
+            objects="count(*)",
+            records="sum(record_count)",
+            first_offset="min(start_offset)",
+            archived_to="max(end_offset)",
+            compressed_bytes="sum(compressed_size)",
+        )
+        return self.log.entries().groupBy(*PARTITION).agg(*totals)
 
-def listed_partitions(out: Folder) -> DataFrame:
-    """Per partition, what the archive holds according to its manifests."""
-    totals = partition_totals(incremental_archive(out).partitions)
-    return totals.select(*PARTITION, "objects", "records", "first_offset", "archived_to", "compressed_bytes")
+    def archived_partitions(self) -> DataFrame:
+        """Per partition, what the archive holds when all its objects are decoded, and how many there are."""
+        archive = self.archive().parsed()
+        objects = archive.entries.groupBy(*PARTITION).agg(*named(objects="count(*)"))
+        figures = ["records", "first_offset", "last_offset", "min_ts", "max_ts", "digest", "objects"]
+        return archive_digests(archive, PARTITION).join(objects, PARTITION).select(*PARTITION, *figures)
 
 
-def archived_partitions(out: Folder) -> DataFrame:
-    """Per partition, what the archive holds when all its objects are decoded, and how many there are."""
-    archive = incremental_archive(out)
-    held = archive_digests(archive, PARTITION, ["record_offset", *ARCHIVE_ORDER])
-    objects = partition_totals(archive.partitions).select(*PARTITION, "objects")
-    figures = ["records", "first_offset", "last_offset", "min_ts", "max_ts", "digest", "objects"]
-    return held.join(objects, PARTITION).select(*PARTITION, *figures)
+def _now_ms() -> int:
+    return time.time_ns() // 10**6

@@ -1,11 +1,13 @@
 """Watch a live log: daily statistics, late records, and backups that fall behind."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldtrail.functions.binary import byte_count
 from coldtrail.functions.sql import named
-from coldtrail.operators.digests import with_day
+from coldtrail.operators.digests import PARTITION_DAY, with_day
 from coldtrail.operators.log_profile import with_clock
 from coldtrail.operators.manifest_checks import partition_totals
 from coldtrail.policy import Policy
@@ -17,8 +19,6 @@ from coldtrail.streaming.deliveries import first_deliveries
 from coldtrail.streaming.runner import results, start, with_stored_totals
 from coldtrail.workspace import broadcast_if_small
 
-PARTITION_DAY = [*PARTITION, "day"]
-
 # Each daily statistic: the function that builds it and the column it is built from.
 _DAILY = {
     "records": ("sum", "1L"),
@@ -30,6 +30,20 @@ _DAILY = {
 }
 _DAILY_AGGREGATES = {name: f"{function}({column})" for name, (function, column) in _DAILY.items()}
 
+_HORIZONS = ["archived_to", "predicted_log_start"]
+_UNARCHIVED = "(record_offset <= archived_to) IS NOT TRUE"
+# Each figure of a partition's lag: the function that builds it and the value that a record gives.
+_LAG = {
+    "lag_records": ("sum", "1L"),
+    "oldest_lag_ts": ("min", "timestamp_ms"),
+    "at_risk_records": ("sum", "if(record_offset < predicted_log_start, 1L, 0L)"),
+}
+_ALERT = "CASE WHEN at_risk_records > 0 THEN 'behind_retention' WHEN lag_records > 0 THEN 'lagging' ELSE 'ok' END"
+_STAMP_SCHEMA = "topic STRING, partition_no INT, record_offset BIGINT, timestamp_ms BIGINT"
+_ALERT_SCHEMA = """
+    topic STRING, partition_no INT, newest_offset BIGINT, archived_to BIGINT, predicted_log_start BIGINT,
+    lag_records BIGINT, oldest_lag_ts BIGINT, at_risk_records BIGINT, alert STRING"""
+
 
 def _sized(log: DataFrame) -> DataFrame:
     return log.select(*RECORD, "timestamp_ms", *named(value_bytes=byte_count("record_value")))
@@ -90,48 +104,54 @@ def out_of_order_records(out: Folder) -> DataFrame:
     return results(out).read("out_of_order")
 
 
-def fix_horizons(archive: Archive, predicted: DataFrame, out: Folder) -> None:
+def publish_horizons(archive: Archive, predicted: DataFrame, out: Folder) -> None:
     """Store the offset that each partition is ``archived_to`` and its ``predicted_log_start``.
 
-    Lag is counted against them for as long as ``out`` is used, so new horizons need a new folder.
+    Call it again whenever the backup or the prediction has moved, also while the lag is being tracked.
     """
-    if has_horizons(out):
-        raise FileExistsError(f"{out.uri} already counts lag against other horizons")
     archived = partition_totals(archive.partitions).select(*PARTITION, "archived_to")
     with Versions(out / "horizons").publish() as version:
         version.write("horizons", archived.join(predicted.select(*PARTITION, "predicted_log_start"), PARTITION, "full"))
 
 
-def has_horizons(out: Folder) -> bool:
-    return Versions(out / "horizons").latest() is not None
+def _update_alerts(records: DataFrame, batch_id: int | None, out: Folder) -> None:
+    """Add new records to the lag. Only where a horizon has moved are the earlier unarchived ones counted again."""
+    stored, horizons = results(out), broadcast_if_small(Versions(out / "horizons").read("horizons"))
+
+    def unarchived(stamps: DataFrame) -> DataFrame:
+        return stamps.join(horizons, PARTITION, "left").where(_UNARCHIVED).select(*records.columns)
+
+    alerts = stored.read_latest("alerts", _ALERT_SCHEMA)
+    before = alerts.withColumnsRenamed({name: f"old_{name}" for name in _HORIZONS}).join(horizons, PARTITION, "left")
+    unmoved = " AND ".join(f"{name} <=> old_{name}" for name in _HORIZONS)
+    moved = broadcast_if_small(before.where(f"NOT ({unmoved})").select(*PARTITION))
+    counted = records.unionByName(stored.read("unarchived", _STAMP_SCHEMA).join(moved, PARTITION, "left_semi"))
+    shares = named(**{name: value for name, (_, value) in _LAG.items()})
+    parts = [
+        counted.join(horizons, PARTITION, "left").where(_UNARCHIVED).select(*PARTITION, *shares),
+        before.where(unmoved).select(*PARTITION, *_LAG),
+        alerts.select(*PARTITION, "newest_offset").union(records.select(*RECORD)),
+    ]
+    totals = named(newest_offset="max(newest_offset)", **{name: f"{combine}({name})" for name, (combine, _) in _LAG.items()})
+    summed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy(*PARTITION).agg(*totals)
+    judged = summed.fillna(0, ["lag_records", "at_risk_records"]).join(horizons, PARTITION, "left")
+    alerts = judged.select("*", *named(alert=_ALERT)).select(*alerts.columns)
+    stored.append({"unarchived": unarchived(records)}, batch_id, {"unarchived": unarchived}, alerts=alerts)
 
 
 def track_backup_lag(log: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
-    """Keep :func:`lag_alerts` up to date, against what :func:`fix_horizons` stored in ``out``."""
-    horizons = broadcast_if_small(Versions(out / "horizons").read("horizons"))
-    lagging = "(record_offset <= archived_to) IS NOT TRUE"
-    figures = {
-        "newest_offset": ("max", "record_offset"),
-        "archived_to": ("max", "archived_to"),
-        "predicted_log_start": ("max", "predicted_log_start"),
-        "lag_records": ("sum", f"int({lagging})"),
-        "oldest_lag_ts": ("min", f"if({lagging}, timestamp_ms, NULL)"),
-        "at_risk_records": ("sum", f"if({lagging} AND record_offset < predicted_log_start, 1, 0)"),
-    }
-    alert = "CASE WHEN at_risk_records > 0 THEN 'behind_retention' WHEN lag_records > 0 THEN 'lagging' ELSE 'ok' END"
-
-    def per_partition(batch: DataFrame) -> DataFrame:
-        aggregates = {name: f"{function}({value})" for name, (function, value) in figures.items()}
-        return batch.groupBy(*PARTITION).agg(*named(**aggregates))
-
-    def upsert(partitions: DataFrame, batch_id: int) -> None:
-        combine = {name: function for name, (function, _) in figures.items()}
-        totals = with_stored_totals(partitions, out, "alerts", PARTITION, **combine)
-        results(out).upsert("alerts", totals.select("*", *named(alert=alert)), PARTITION, batch_id)
+    """Keep :func:`lag_alerts` up to date. Each batch reads anew what :func:`publish_horizons` stored in ``out``.
 
+    A record that was once archived is forgotten, so a backup that loses records is for verification to find.
+    """
     records = first_deliveries(log.select(*RECORD, "timestamp_ms"), PARTITION, "record_offset")
-    return start(records.join(horizons, PARTITION, "left"), out, upsert, interval, per_partition)
+    return start(records, out, partial(_update_alerts, out=out), interval)
+
+
+def refresh_lag_alerts(out: Folder) -> None:
+    """Apply the latest horizons although no record has come. The lag must not be being tracked meanwhile."""
+    _update_alerts(results(out).read("unarchived", _STAMP_SCHEMA).limit(0), results(out).last_batch_id(), out)
 
 
 def lag_alerts(out: Folder) -> DataFrame:
-    return results(out).read_by_key("alerts", PARTITION)
+    return results(out).read_latest("alerts", _ALERT_SCHEMA)

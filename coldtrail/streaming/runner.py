@@ -12,6 +12,8 @@ from coldtrail.sources.versions import Versions
 from coldtrail.workspace import scratch, scratch_scope
 
 FILES_PER_BATCH = 10_000
+#: If true, a streaming job removes the versions of its results that it has itself made and superseded.
+EXPIRY_SETTING = "spark.coldtrail.expireVersions"
 
 
 def follow_table(spark: SparkSession, table: str, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -42,6 +44,8 @@ def start(
             stored = scratch(out.spark).write("batch", condense(batch))
             if not results(out).ends_with(batch_id):
                 apply(stored, batch_id)
+        if out.spark.conf.get(EXPIRY_SETTING, "false") == "true":
+            results(out).expire()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", (out / "progress").uri)
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

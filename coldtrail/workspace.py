@@ -6,7 +6,9 @@ of any executor, and they give the optimizer true sizes to choose joins by.
 
 import atexit
 import functools
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +30,8 @@ _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 _made_outside_scopes: list[Folder] = []
+_freeing_blocks: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
 
 
 def _shared_root(spark: SparkSession) -> Folder:
@@ -79,20 +83,30 @@ def input_folder(spark: SparkSession, path: str | None) -> Folder | None:
     return None if path is None else Folder.at(spark, path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have shuffle files freed as each query ends, while any thread is in this block. A session's own choice stands."""
+    with _freeing_lock:
+        if managed := _freeing_blocks[spark] > 0 or spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None:
+            _freeing_blocks[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            _freeing_blocks[spark] -= managed
+            if managed and not _freeing_blocks[spark]:
+                spark.conf.unset(_FREE_SHUFFLES_SETTING)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the stored result.
 
     The stored table replaces the shuffle files that led to it, so Spark is told to free those when the write ends,
     and not whenever the JVM happens to collect garbage.
     """
-    settings, folder = rows.sparkSession.conf, scratch(rows.sparkSession)
-    if settings.get(_FREE_SHUFFLES_SETTING) == "true":
-        return folder.write("rows", rows)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        return folder.write("rows", rows)
-    finally:
-        settings.unset(_FREE_SHUFFLES_SETTING)
+    with _freeing_shuffles(rows.sparkSession):
+        return scratch(rows.sparkSession).write("rows", rows)
 
 
 def broadcast_bytes(rows: DataFrame) -> str:
@@ -124,6 +138,13 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in pending]
 
 
+@contextmanager
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Callable[[], Any]]:
+    """Start a step now, and give the block a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(step)).result
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent tables at the same time."""
     return together(tables[0].sparkSession, *(functools.partial(materialize, rows) for rows in tables))

@@ -3,8 +3,8 @@
 from itertools import pairwise
 
 from tests.model import archives, source
-from tests.model.estate import AUDIT_DAYS, CUT, INSTANT, PAD, Copy, bounds, grouped, inside
-from tests.model.formats import digest, frame, pack, schema_id, sha, with_bookkeeping
+from tests.model.estate import AUDIT_DAYS, CUT, INSTANT, PAD, Copy, bounds, by_day, grouped, inside
+from tests.model.formats import canonical, digest, frame, pack, schema_id, sha, with_bookkeeping
 from tests.model.segment_rules import predictions, snapshot_rows, topic_gates
 
 
@@ -94,6 +94,46 @@ def seal_backup(estate):
         yield copy.backup_id, action, *copied, unlocked, not unlocked and after.anchored and intact
 
 
+def seal_lock_check(estate):
+    for name, copy in estate.sealed.items():
+        folder = {key: held for key, held in estate.bucket("sealed").items() if key.startswith(f"backups/{name}/")}
+        locked = {key for key, (_, mode) in folder.items() if mode == "GOVERNANCE"}
+        exposed_bytes = sum(len(content) for key, (content, _) in folder.items() if key not in locked)
+        missing = sum(entry.object_key not in folder for entry in copy.entries)
+        exposed = sum(entry.record_count for entry in copy.entries if entry.object_key not in locked)
+        yield name, len(folder), len(locked), exposed_bytes, missing, exposed, len(locked) == len(folder) > 0
+
+
+def is_kept(entry, others, records):
+    spanned = [record for record in records if entry.start_offset <= record.offset <= entry.end_offset]
+    held = grouped(entry.records, lambda record: record.offset)
+    return (
+        archives.checksum_status(entry, entry.content) == "ok"
+        and archives.header_matches(entry)
+        and archives.bad_headers(entry.records) == (0, 0)
+        and all(o is entry or o.end_offset < entry.start_offset or o.start_offset > entry.end_offset for o in others)
+        and all(list(map(canonical, held.get(record.offset, []))) == [canonical(record)] for record in spanned)
+    )
+
+
+def archive_repair(estate):
+    for name, copy in estate.main.items():
+        marks, source_days, objects = estate.marks_of(name), by_day(estate.records_of(name)), []
+        for partition in {*marks, *copy.partitions}:
+            entries, records = copy.partitions.get(partition, []), estate.log.get((name, partition), [])
+            kept = [entry for entry in entries if is_kept(entry, entries, records)]
+            spans = [(s["start_offset"], s["end_offset"]) for s in [*map(vars, kept), *copy.ranges(partition, "pruned")]]
+            low, high = marks.get(partition, (0, 0))
+            expected = (record for record in records if copy.starts.get(partition, low) <= record.offset < high)
+            objects += [(entry.start_offset, False, entry.records) for entry in kept]
+            objects += [(r.offset, True, [r]) for r in expected if not any(inside(r.offset, span) for span in spans)]
+        mended = by_day(record for *_, held in sorted(objects, key=lambda item: item[0]) for record in held)
+        refilled = by_day(record for _, is_new, held in objects if is_new for record in held)
+        for key in {*source_days, *mended}:
+            held, new = mended.get(key, []), len(refilled.get(key, []))
+            yield name, *key, len(held) - new, new, digest(held), digest(held) == digest(source_days.get(key))
+
+
 def archive_compaction(estate):
     for name, copy in estate.working.items():
         limit = max(estate.catalog.get(copy.topic, {}).get("object_max_bytes") or 0, 0) or 134217728

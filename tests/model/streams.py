@@ -1,7 +1,13 @@
 """The final state of the streaming jobs."""
 
-from tests.model.estate import PAD, bounds, size, traced
-from tests.model.formats import canonical, digest, sha
+import json
+from copy import copy
+
+from tests.building import entry_for
+from tests.compare import COLUMNS
+from tests.model import backups, retention
+from tests.model.estate import PAD, Copy, bounds, grouped, size, traced
+from tests.model.formats import canonical, digest, pack, sha, with_bookkeeping
 from tests.model.segment_rules import predictions
 from tests.model.source import day_groups, lateness
 
@@ -20,6 +26,39 @@ def stream_incremental_backup(estate):
         )
 
 
+def whole_backup(estate, topic):
+    """A locked backup of all of a topic's records, with one object per partition."""
+    held = {partition: records for (name, partition), records in estate.log.items() if name == topic}
+    contents = {partition: pack(list(map(with_bookkeeping, records))) for partition, records in held.items()}
+    listing = {
+        "name": topic,
+        "original_partition_count": estate.catalog[topic]["partition_count"],
+        "configurations": {item["name"]: item["value"] for item in estate.catalog[topic]["configs"] or []},
+        "partitions": [{"partition_id": p, "segments": [entry_for(str(p), held[p], contents[p])]} for p in held],
+    }
+    groups = [
+        {"group_id": group, "offsets": {topic: {partition: offset for (_, partition), offset in own}}}
+        for group, own in grouped(estate.positions(topic).items(), lambda position: position[0][0]).items()
+    ]
+    text, snapshot = json.dumps({"topics": [listing]}), json.dumps({"groups": groups})
+    row = {"backup_id": topic, "topic": topic, "anchor_sha256": sha(text), "group_snapshot": snapshot}
+    return Copy(row | {"start_offsets": None}, text, {f"backups/{p}": (contents[p], "locked") for p in held})
+
+
+def stream_offload_run(estate):
+    def failed(job, row):
+        return ",".join(sorted(column.split()[0] for column, flag in zip(COLUMNS[job][:-1], row) if flag is False))
+
+    offloaded = copy(estate)
+    offloaded.working = offloaded.main = offloaded.main_sealed = {t: whole_backup(estate, t) for t in estate.catalog}
+    for checks, gates in zip(backups.verify_backup(offloaded), retention.prune_gate(offloaded)):
+        backup = offloaded.main[checks[0]]
+        records = len(backup.archived)
+        objects = frozenset(range(len(backup.entries), records + 1))
+        sealed = (records, failed("prune_gate", gates)) if checks[-1] else (None, None)
+        yield backup.topic, records, len(backup.snapshot), objects, failed("verify_backup", checks), *sealed
+
+
 def stream_daily_stats(estate):
     for key, found in day_groups(estate):
         offsets = found[0].offset, found[-1].offset

@@ -2,8 +2,10 @@
 
 import json
 import os
+import random
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -20,13 +22,13 @@ from coldtrail.sources.archive import Archive
 from coldtrail.sources.tables import Tables
 from coldtrail.sources.versions import Versions
 from tests.awkward.documents import READINGS
-from tests.building import backup_of, log_row, record
+from tests.building import arrow_table, backup_of, log_row, record
 from tests.compare import assert_rows, rows_of
 from tests.model import model_of
 from tests.model import archives as archive_model
 from tests.model import source as source_model
 from tests.model.estate import CUT, DAY, Estate
-from tests.model.formats import avro_value, sha, unpack, with_bookkeeping
+from tests.model.formats import avro_value, pack, sha, unpack, with_bookkeeping
 
 RECORDS = [record(offset, ts) for offset, ts in enumerate([5, 1, 7, 8, 9, 9, CUT, CUT + 1])]
 OBJECTS = [RECORDS[:3], RECORDS[3:5], RECORDS[5:6], RECORDS[6:]]
@@ -119,6 +121,36 @@ def test_a_task_that_dies_after_writing_is_retried_without_harm(spark, data_dir,
     assert contents(out_path / "a") == contents(out_path / "b")
 
 
+@pytest.mark.parametrize("layout, shuffled", [("ordered", 10), ("random", 100), ("moved", 100), ("flooded", 20)])
+def test_objects_are_the_same_for_any_row_order_and_only_split_ones_are_shuffled(
+    spark, setting, monkeypatch, tmp_path, out, out_path, layout, shuffled
+):
+    """Ten objects of ten records in two files. In a log that ``moved``, other tasks read them than the plan saw."""
+
+    def log_in(name, rows):
+        (tmp_path / name).mkdir()
+        for number, part in enumerate([rows[:45], rows[45:]]):
+            table = arrow_table("log_records", [log_row("t", item) for item in part])
+            pq.write_table(table, tmp_path / name / f"{number}.parquet")
+        return spark.read.parquet(str(tmp_path / name)).selectExpr("*", "970L AS object_max_bytes")
+
+    def counting(rows, *arguments):
+        moved.append(rows.count())
+        return fold_in_order(rows, *arguments)
+
+    held, moved, fold_in_order = [record(offset) for offset in range(100)], [], archiving.fold_in_order
+    monkeypatch.setattr(archiving, "fold_in_order", counting)
+    monkeypatch.setattr(archiving, "FLOOD_ROWS", 50)
+    ordered = log_in("ordered", held + held[-1:] * 99 * (layout == "flooded"))
+    mixed = log_in("mixed", random.Random(1).sample(held, 100))
+    with setting("spark.sql.files.minPartitionNum", 2):
+        plan = archiving.plan_objects(mixed if layout == "random" else ordered)
+        entries = archiving.pack_objects(mixed if layout in ("random", "moved") else ordered, plan, out).collect()
+    expected = [pack(list(map(with_bookkeeping, held[at : at + 10]))) for at in range(0, 100, 10)]
+    assert [content for _, content in sorted(contents(out_path).items())] == expected
+    assert sorted(entry.sha256 for entry in entries) == sorted(map(sha, expected)) and moved == [shuffled]
+
+
 def test_verification_stores_its_reasons_hazards_and_anchors(spark, data_dir, out, out_path):
     stored = backup_of("t", [*OBJECTS, [record(8)], [record(9)]])
     tables = data_dir(**TOPIC, backup_sets=stored["backup_sets"], store_objects=stored["store_objects"][:1])

@@ -9,6 +9,7 @@ import pytest
 from coldtrail import cli
 from coldtrail.operators import restoring
 from coldtrail.plans.restore import restored_table
+from coldtrail.plans.retention_change import Prediction
 from coldtrail.policy import DEFAULT_POLICY, Policy
 from coldtrail.queries import archives, backups, evidence, restores, retention, source
 from coldtrail.sources.versions import Versions
@@ -158,13 +159,16 @@ def test_a_change_stops_at_its_first_failed_step_and_is_applied_once(spark, data
     ]
 
 
-def test_a_prediction_that_changed_since_the_last_gate_fails_the_command(data_dir, out):
+def test_a_prediction_that_changed_fails_the_command_until_it_is_approved(data_dir, out):
     tables = data_dir(**sound_topic(stamps=[*STAMPS[:3], CUT - DAY // 2, *STAMPS[4:]]))
     assert status("verify_backup", tables, "--out", (out / "verified").uri) == 0
     gate = "prune_gate", tables, "--out", (out / "gate").uri, "--verification-dir", (out / "verified").uri
-    assert [status(*gate, "--now-ms", now_ms) for now_ms in (NOW - DAY, NOW - DAY + 1, NOW)] == [0, 0, 1]
+    assert [status(*gate, "--now-ms", now_ms) for now_ms in (NOW - DAY, NOW - DAY + 1, NOW, NOW)] == [0, 0, 1, 1]
     (line,) = gate_lines(Versions(out / "gate").latest() / "rerun")
     assert line.startswith("GATE prune_gate.t.prediction_unchanged: FAIL")
+    assert Prediction.stored_in(out / "gate").partitions.first().deleted_bytes == 100
+    assert status(*gate, "--approve") == 0
+    assert Prediction.stored_in(out / "gate").partitions.first().deleted_bytes == 200
 
 
 def test_the_reclaim_that_brokers_report_sets_the_exit_status(data_dir, out):

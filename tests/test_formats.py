@@ -78,7 +78,7 @@ def test_a_malformed_frame_spoils_its_own_object_only(frame, monkeypatch, batch_
 def test_packed_objects_read_back_without_the_library(out):
     writer = ObjectWriter(out.files.create("object"), 3, 7, 9, len(PAYLOAD))
     for held in (HELD[:1], [], HELD[1:]):
-        writer.write(pa.array(list(map(frame_bytes, held)), pa.binary()))
+        writer.write(pa.record_batch({"data": pa.array(list(map(frame_bytes, held)), pa.binary())}))
     size, _ = writer.close()
     assert unpack(out.files.read("object")) == ("readable", (3, 7, 9), HELD) and size == out.files.size("object")
 

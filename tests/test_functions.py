@@ -6,10 +6,11 @@ from fractions import Fraction
 import pytest
 
 from coldtrail.functions import binary, display, partitioner, records, text, times
-from coldtrail.functions.encoding import archive_frame, canonical_bytes
+from coldtrail.functions.encoding import canonical_bytes
 from coldtrail.functions.sql import exact_quotient, quoted
 from coldtrail.policy import Policy, TimeWindow
-from tests.building import log_row, record
+from coldtrail.sources.record_bytes import archive_frames, canonical_records
+from tests.building import arrow_table, log_row, record
 from tests.compare import rows_of
 from tests.model import formats
 from tests.model.estate import DAY, ms
@@ -65,17 +66,28 @@ def test_policy_derives_its_windows_from_now():
     assert policy.retention_stages == [180, 90]
 
 
-def test_records_encode_byte_for_byte(frame):
-    log = frame("log_records", [log_row("t", item) for item in ODD_RECORDS]).coalesce(1)
-    encoded = log.selectExpr(canonical_bytes(), archive_frame(), records.archive_frame_size())
-    frames = [formats.frame(formats.with_bookkeeping(item)) for item in ODD_RECORDS]
-    assert rows_of(encoded) == list(zip(map(formats.canonical, ODD_RECORDS), frames, map(len, frames)))
+def batch_of(held):
+    """The records as a slice of a longer batch, as tasks often see them."""
+    return arrow_table("log_records", [log_row("t", item) for item in [ODD_RECORDS[-1], *held]]).to_batches()[0][1:]
 
 
-def test_a_header_key_that_overflows_its_frame_field_is_refused(frame):
-    log = frame("log_records", [log_row("t", record(0, headers=[("k" * 65_536, b"")]))])
-    with pytest.raises(Exception, match="does not fit"):
-        log.selectExpr(archive_frame()).collect()
+@pytest.mark.parametrize("generated_code", [False, True])
+def test_records_encode_byte_for_byte(frame, setting, generated_code):
+    held = [*ODD_RECORDS, record(3, headers=[(f"é{n}", b"\xff" * n) for n in range(300)])]
+    canonical = list(map(formats.canonical, held))
+    frames = [formats.frame(formats.with_bookkeeping(item)) for item in held]
+    with setting("spark.sql.codegen.wholeStage", generated_code):
+        log = frame("log_records", [log_row("t", item) for item in held]).coalesce(1)
+        encoded = rows_of(log.selectExpr(canonical_bytes(), records.archive_frame_size()))
+    assert encoded == list(zip(canonical, map(len, frames)))
+    assert canonical_records(batch_of(held)).to_pylist() == canonical
+    assert archive_frames(batch_of(held)).to_pylist() == frames
+    assert len(canonical_records(batch_of([]))) == len(archive_frames(batch_of([]))) == 0
+
+
+def test_a_header_key_that_overflows_its_frame_field_is_refused():
+    with pytest.raises(ValueError, match="does not fit"):
+        archive_frames(batch_of([record(0, headers=[("k" * 65_536, b"")])]))
 
 
 def test_the_last_header_counts_even_if_it_is_unusable(frame):

@@ -82,6 +82,7 @@ def test_digests_ignore_row_order_repeats_batches_and_floods(
     log = frame("log_records", rng.sample(rows, len(rows)))
     monkeypatch.setattr(folds, "FLOOD_ROWS", flood_rows)
     monkeypatch.setattr(folds, "MAX_FLOODS", 2)
+    monkeypatch.setattr(digests, "LONG_GROUP_ROWS", flood_rows)
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
         assert_rows(digests.day_digests(log), day_rows(records))
 

@@ -21,7 +21,8 @@ def test_query_on_awkward_tables(spark, awkward, name):
 
 @pytest.mark.parametrize(
     "name",
-    "end_to_end_run restore_request_run verify_restore archive_compaction cost_model backup_duration_model".split(),
+    """end_to_end_run restore_request_run verify_restore archive_compaction archive_repair cost_model
+       backup_duration_model""".split(),
 )
 def test_query_on_empty_tables(spark, data_dir, name):
     assert_rows(COMMANDS[name](spark, data_dir()), [])

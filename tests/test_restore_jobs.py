@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from coldtrail.operators.restore_checks import even_sample, outline, sample_decode
 from coldtrail.operators.schemas import registry
@@ -150,6 +151,40 @@ def test_a_replay_is_paced_resumes_and_resets_groups_by_what_arrived(spark, fram
         replay.replay(archive, out / "second", **arguments)
 
 
+class FileCluster:
+    """Stands in for a cluster that tasks append to. The first task to send record 13 dies just after it."""
+
+    def __init__(self, frame, path):
+        self.frame, self.path = frame, path
+        path.touch()
+
+    def send(self, records, batch_bytes):
+        path = self.path
+
+        def append(batches):
+            for offset in (offset for batch in batches for offset in batch["source_offset"].to_pylist()):
+                with path.open("a") as log:
+                    log.write(f"{offset}\n")
+                if offset == 13 and TaskContext.get().attemptNumber() == 0:
+                    raise ConnectionError
+            yield from ()
+
+        records.mapInArrow(append, "unused INT").collect()
+
+    def fetch(self, topics):
+        sent = enumerate(with_bookkeeping(record(int(offset))) for offset in self.path.read_text().split())
+        return self.frame("log_records", [log_row("t-restored", item._replace(offset=at)) for at, item in sent])
+
+
+def test_a_task_that_fails_while_sending_leaves_no_duplicate(spark, frame, data_dir, out, tmp_path):
+    archive = Archive.sealed(Tables.in_folder(spark, data_dir(**backup_of("t", [list(map(record, range(10, 18)))]))))
+    cluster = FileCluster(frame, tmp_path / "sent")
+    assert replay.replay(archive, out, Policy(batch_records=4), cluster).first().status == "acknowledged"
+    assert list(map(int, cluster.path.read_text().split())) == list(range(10, 18))
+    ledger = Versions(Versions(out / "waves").latest() / "ledger").read("batches")
+    assert_rows(ledger.select("batch_no", "outcome"), [(n, end) for n in (0, 1) for end in ("aborted", "committed")])
+
+
 def test_a_replay_refuses_topics_with_unread_objects_or_oversized_batches(spark, frame, data_dir, out):
     parts = [backup_of(topic, [[record(0)], [record(1)]]) for topic in ("whole", "holed", "gone")]
     parts.append(backup_of("large", [[record(0, value=bytes(900))]]))

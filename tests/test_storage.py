@@ -2,6 +2,7 @@
 
 import json
 import struct
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -71,6 +72,44 @@ def test_appended_tables_are_folded_in_tiers(spark, out, monkeypatch):
     assert_rows(Versions(out).read("t"), zip(range(10)))
 
 
+def test_writers_at_the_same_time_never_share_a_folder(out, monkeypatch):
+    def publish(_):
+        with Versions(out).publish() as version:
+            return version.uri
+
+    monkeypatch.setattr(Versions, "_numbers", lambda self: [])
+    with ThreadPoolExecutor(8) as pool:
+        assert len(set(pool.map(publish, range(40)))) == 40
+
+
+def test_a_change_that_another_writer_would_fold_away_is_refused(spark, out, monkeypatch):
+    monkeypatch.setattr(versions, "FOLDED_TOGETHER", 2)
+    stored = Versions(out)
+    stored.append({"t": spark.range(1)})
+    with pytest.raises(versions.ConcurrentChange), stored.publish(whole=False):
+        stored.append({"t": spark.range(1, 2)})
+    assert_rows(stored.read("t"), [(0,), (1,)])
+
+
+def test_only_superseded_versions_that_this_program_made_expire(out):
+    (out / "v00000001").files.write("_COMPLETE", b'{"whole": true, "batch_id": null}')
+    out.files.write("notes.txt", b"kept")
+    for whole in (True, False, True, False):
+        with Versions(out).publish(whole):
+            pass
+    Versions(out).expire()
+    assert out.names() == ["notes.txt", "v00000001", "v00000004", "v00000005"]
+
+
+def test_storing_results_leaves_the_sessions_settings_as_they_were(spark, setting):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    workspace.materialize_all(spark.range(1), spark.range(2))
+    assert spark.conf.get(name, None) is None
+    with setting(name, "false"):
+        workspace.materialize(spark.range(1))
+        assert spark.conf.get(name, None) == "false"
+
+
 def test_work_is_spread_by_its_bytes(spark):
     assert [spread(spark.range(9), work_bytes=n * TASK_BYTES).rdd.getNumPartitions() for n in (0, 300)] == [4, 300]
 

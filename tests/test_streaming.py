@@ -1,6 +1,8 @@
 """Streaming jobs must end in the batch result, however deliveries, stops and replays fall."""
 
+import json
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +13,20 @@ from coldtrail.operators import retention
 from coldtrail.plans.retention_change import baseline_expiry
 from coldtrail.policy import DEFAULT_POLICY
 from coldtrail.queries import streams
+from coldtrail.sources import versions
 from coldtrail.sources.archive import Archive
-from coldtrail.sources.tables import Tables
-from coldtrail.streaming import incremental_backup, monitoring, restore_consumer
-from tests.building import arrow_table, log_row, record
+from coldtrail.sources.kafka import KafkaCluster
+from coldtrail.sources.tables import PARTITION, Tables
+from coldtrail.sources.versions import Versions
+from coldtrail.streaming import deliveries, monitoring, restore_consumer, runner
+from coldtrail.streaming.incremental_backup import IncrementalBackup
+from tests.building import arrow_table, backup_of, log_row, record
 from tests.compare import assert_rows
 from tests.model import streams as model
 from tests.model.estate import traced
+from tests.model.formats import sha, unpack, with_bookkeeping
+from tests.plans import executed_plans
+from tests.test_chained_jobs import gate_lines, sound_topics, together
 
 
 def deliver(folder: Path, table: str, number: int, rows: list) -> None:
@@ -57,12 +66,64 @@ def feed(spark, awkward, tmp_path, out, out_path):
 
 def test_every_record_is_archived_exactly_once(feed, awkward, out):
     listed = feed(streams.follow_backup)
-    assert_rows(incremental_backup.archived_partitions(out), model.stream_incremental_backup(awkward))
+    assert_rows(IncrementalBackup(out).archived_partitions(), model.stream_incremental_backup(awkward))
     assert_rows(
         listed.select("topic", "partition_no", "records"), [(*key, len(held)) for key, held in awkward.log.items()]
     )
 
 
+def test_records_wait_at_a_hole_and_late_ones_are_written_into_their_place(spark, tmp_path, out, setting, monkeypatch):
+    def batch(*offsets):
+        deliver(tmp_path, "log_records", offsets[0], [log_row("t", held[offset]) for offset in offsets])
+        backup.start(runner.follow_table(spark, "log_records", str(tmp_path / "log_records.parquet"))).awaitTermination()
+        return sorted(row.record_offset for row in backup.log.held().collect())
+
+    def objects_in(manifest):
+        entries = json.loads(manifest)["topics"][0]["partitions"][0]["segments"]
+        return [unpack(backup.folder.files.read(f"backups/{entry['key']}"))[2] for entry in entries]
+
+    def framed(*objects):
+        return [[with_bookkeeping(held[offset]) for offset in offsets] for offsets in objects]
+
+    monkeypatch.setattr(versions, "FOLDED_TOGETHER", 2)
+    held, backup = [record(offset, headers=[("x-original-offset", b"own")]) for offset in range(12)], IncrementalBackup(out)
+    with setting(runner.EXPIRY_SETTING, "true"):
+        assert batch(2, 3, 5, 9) == [5, 9]
+        assert batch(4, 7, 3) == [7, 9]
+    assert (out / "results").names() == ["v00000002"] and backup.folder.files.read("backups/t/manifest.json") is None
+    backup.finish()
+    first = backup.folder.files.read("backups/t/manifest.json")
+    with executed_plans(spark) as plans:
+        assert batch(8, 6, 0, 10) == [0, 6, 8]
+    assert plans and "from_json" not in "".join(plans)
+    backup.finish()
+    second = backup.folder.files.read("backups/t/manifest.json")
+    assert objects_in(first) == framed([2, 3], [4, 5], [7, 9])
+    assert objects_in(second) == framed([0], [2, 3], [4, 5], [6, 7, 8, 9], [10])
+    assert backup.folder.files.read("backups/t/manifest.sha256").decode() == sha(second)
+
+
+def test_a_stream_from_a_cluster_is_verified_sealed_and_gated_topic_by_topic(spark, data_dir, tmp_path, out, monkeypatch):
+    def read_files_instead(cluster, reader, **options):
+        requested.append(options)
+        return reader.schema(Tables.in_folder(spark, tables).log_records.schema).parquet(f"{tmp_path}/log_records.parquet")
+
+    topics, requested = sound_topics("sound", "holed", "drifted"), []
+    topics["holed"]["log_records"].pop(3)
+    topics["drifted"]["broker_files"].append((f"drifted-0/{6:020}.log", "gate", 0, None))
+    rows = together(topics.values())
+    deliver(tmp_path, "log_records", 0, rows.pop("log_records")[::-1] + [log_row("unknown", record(0))])
+    tables = data_dir(**rows)
+    monkeypatch.setattr(KafkaCluster, "_read", read_files_instead)
+    decided = streams.follow_offload(spark, tables, out.uri, bootstrap_servers="made-up:9092").drop("objects")
+    expected = [("sound", 6, 1, "", 6, ""), ("drifted", 6, 1, "", 6, "topic_unchanged")]
+    assert_rows(decided, [*expected, ("holed", 5, 1, "covers,objects_decode", None, None)])
+    assert requested[0]["subscribe"] == "drifted,holed,sound" and '"sound": {"0": 6}' in requested[1]["endingOffsets"]
+    lines = gate_lines(Versions(Versions(out / "decisions").latest() / "prune_gate").latest())
+    assert "GATE prune_gate.sound.sealed_verified: PASS - no violations" in lines
+    assert (out / "sealed/v00000002/backups").names() == ["drifted", "sound"]
+
+
 def test_daily_statistics_take_corrections(feed, awkward):
     assert_rows(feed(streams.follow_daily_stats), model.stream_daily_stats(awkward))
 
@@ -74,10 +135,43 @@ def test_clocks_survive_restarts(feed, awkward):
 def test_lag_is_counted_against_fixed_horizons(spark, feed, awkward, out):
     tables = Tables.in_folder(spark, awkward.folder)
     horizons = Archive.working(tables).main(), retention.prediction(baseline_expiry(tables), DEFAULT_POLICY), out
-    monitoring.fix_horizons(*horizons)
-    assert_rows(feed(streams.follow_backup_lag), model.stream_backup_lag_alert(awkward))
-    with pytest.raises(FileExistsError):
-        monitoring.fix_horizons(*horizons)
+    monitoring.publish_horizons(*horizons)
+    assert_rows(feed(partial(streams.follow_backup_lag, keep_horizons=True)), model.stream_backup_lag_alert(awkward))
+
+
+def test_an_alert_clears_as_the_backup_catches_up(spark, frame, data_dir, tmp_path, out, monkeypatch):
+    def archived_to(last):
+        tables = Tables.in_folder(spark, data_dir(**backup_of("t", [[record(0), record(last)]])))
+        predicted = frame("topic STRING, partition_no INT, predicted_log_start BIGINT", [("t", 0, 4)])
+        monitoring.publish_horizons(Archive.working(tables), predicted, out)
+
+    def alerts_after(offsets):
+        deliver(tmp_path, "log_records", offsets[0], [log_row("t", record(offset, 100 + offset)) for offset in offsets])
+        return streams.follow_backup_lag(spark, str(tmp_path), out.uri, keep_horizons=True)
+
+    monkeypatch.setattr(versions, "FOLDED_TOGETHER", 2)
+    archived_to(1)
+    assert_rows(alerts_after(range(7)), [("t", 0, 6, 1, 4, 5, 102, 2, "behind_retention")])
+    archived_to(4)
+    assert_rows(alerts_after([6, 7]), [("t", 0, 7, 4, 4, 3, 105, 0, "lagging")])
+    assert runner.results(out).read("unarchived").count() == 3
+    archived_to(7)
+    monitoring.refresh_lag_alerts(out)
+    assert_rows(monitoring.lag_alerts(out), [("t", 0, 7, 7, 4, 0, None, 0, "ok")])
+
+
+def test_the_state_of_a_feed_without_gaps_does_not_grow(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(deliveries, "BLOCK_BITS", 2)
+    monkeypatch.setattr(deliveries, "LANE_BITS", 2)
+    for number in range(3):
+        offsets = range(max(100 * number - 30, 0), 100 * number + 100)
+        deliver(tmp_path, "log_records", number, [log_row("t", record(offset)) for offset in offsets])
+    log, seen = runner.follow_table(spark, "log_records", str(tmp_path / "log_records.parquet"), 1), []
+    firsts = deliveries.first_deliveries(log.select(*PARTITION, "record_offset"), PARTITION, "record_offset")
+    query = runner.start(firsts, out, lambda batch, _: seen.extend(row.record_offset for row in batch.collect()))
+    query.awaitTermination()
+    assert sorted(seen) == list(range(300))
+    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [4, 4, 4]
 
 
 def test_restored_records_are_delivered_once_or_quarantined(feed, awkward, out):
