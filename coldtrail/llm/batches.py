@@ -15,6 +15,8 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 256
 _CELLS_PER_BLOCK = 1 << 13
 _TASKS_PER_CORE = 2
+_TASK_BYTES = 256 << 20
+_MAX_TASKS = 1 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -46,6 +48,13 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     return F.arrow_udf(over_slices, returns)(whole_text(text))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Merge small partitions, for tasks whose result is large. None grows so far that losing it would be dear."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    busy_cores = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(max(size // _TASK_BYTES, busy_cores), _MAX_TASKS))
+
+
 def sum_arrays(
     rows: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
@@ -75,8 +84,7 @@ def sum_arrays(
         yield from emit(totals.items())
 
     schema = "start BIGINT, cells BINARY"
-    tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    blocks = rows.coalesce(tasks).mapInArrow(add_rows, schema).repartition("start").mapInArrow(add_blocks, schema)
+    blocks = in_few_tasks(rows).mapInArrow(add_rows, schema).repartition("start").mapInArrow(add_blocks, schema)
     result = np.zeros(cells)
     for start, block in blocks.collect():
         result[start : start + _CELLS_PER_BLOCK] = np.frombuffer(block)

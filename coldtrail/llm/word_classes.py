@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldtrail.llm.arrays import Sparse, as_binaries, from_binaries, mix, run_starts
-from coldtrail.llm.batches import small_batches, sum_arrays
+from coldtrail.llm.batches import in_few_tasks, small_batches, sum_arrays
 from coldtrail.workspace import materialize
 
 BORDER = 0
@@ -26,7 +26,6 @@ _COUNT = np.dtype("<i8")
 _SLICES_PER_COUNT = 4
 _LEAST_SHARDS = 1024
 _WORDS_PER_SHARD = 1024
-_TASKS_PER_CORE = 2
 _LEAST_GAIN = 1e-6
 
 
@@ -188,8 +187,7 @@ def _exchange(neighbours: DataFrame, classes: np.ndarray, counts: np.ndarray, nu
             moves = {"word": words.astype(WORD), "target": gains.argmax(1).astype(np.int16)}
             yield pa.record_batch(moves).filter(gains.max(1) > _LEAST_GAIN)
 
-    tasks = _TASKS_PER_CORE * neighbours.sparkSession.sparkContext.defaultParallelism
-    moves = neighbours.coalesce(tasks).mapInArrow(choose, "word INT, target SMALLINT").toArrow()
+    moves = in_few_tasks(neighbours).mapInArrow(choose, "word INT, target SMALLINT").toArrow()
     moved = classes.copy()
     moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
     return moved
