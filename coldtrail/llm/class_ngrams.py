@@ -1,7 +1,8 @@
 """Perplexity under a class-based n-gram model (Brown et al., 1992).
 
 ``P(word | history) = P(class | classes before) * P(word | class)``. Transitions are interpolated by Witten-Bell,
-and emissions are absolutely discounted, which leaves each class some mass for a word that was never seen.
+and emissions are absolutely discounted, which leaves each class some mass for the words that were never seen. A
+bigram model of the vocabulary's bytes shares that mass among their spellings, so that gibberish is unlikely.
 
 The vocabulary is a table of exact counts and may have any size. Its most frequent words travel to the tasks; all
 others are looked up by a join, which for that reason has no hot keys. Every word with enough contexts is clustered on
@@ -11,7 +12,7 @@ its own, wherever it is looked up. Rare and unseen words have too few, and are c
 from collections.abc import Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from coldtrail.llm.arrays import as_binaries, as_lists, as_struct, from_binaries, offsets_of
 from coldtrail.llm.batches import map_texts, small_batches, sum_arrays, whole_text
 from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result
+from coldtrail.llm.ranks import with_rank
 from coldtrail.llm.word_classes import BORDER, WORD, exchange_clustering
 from coldtrail.llm.words import Spellings, Words
 from coldtrail.workspace import materialize, scratch_scope
@@ -30,9 +32,11 @@ DISCOUNT = 0.75
 MAX_TRANSITIONS = 1 << 24
 _ENDING_LETTERS = 3
 _ENDING_GROUPS = 1024
-_ROW_ID_BITS = 33
-_CODED_SCHEMA = "codes BINARY, others ARRAY<STRING>, endings BINARY"
-_SUMS_SCHEMA = f"{KEY_SCHEMA}, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_probability DOUBLE"
+_WORD_EDGE = 256
+_CODED_SCHEMA = "codes BINARY, others ARRAY<STRING>, endings BINARY, spellings BINARY"
+_SUMS_SCHEMA = f"""
+    {KEY_SCHEMA}, n_tokens BIGINT, n_known BIGINT, log_counts DOUBLE, log_probability DOUBLE, log_spellings DOUBLE"""
+_LOG = np.dtype("<f4")
 
 
 @dataclass(frozen=True)
@@ -57,10 +61,11 @@ class FrequentWords:
         alone = (ranks >= 0) & (ranks < self.clustered)
         return ranks, np.where(alone, 1 + ranks, self.ending_units(words))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, byte_steps: np.ndarray | None = None) -> pa.Array:
         """Each text's ``codes``, its distinct ``others`` that the head lacks, and the units of their ``endings``.
 
         A token's code is 0 for the border, counts up from 1 in the head, and down from -1 in the text's others.
+        Given the log probabilities of ``byte_steps``, ``spellings`` has that of each of the others.
         """
         words = _lower_words(texts)
         ranks, units = self.look_up(words.vocabulary)
@@ -70,14 +75,22 @@ class FrequentWords:
         pairs, places = np.unique(owners * width + words.ids[beyond], return_inverse=True)
         lengths = np.bincount(pairs // width, minlength=words.n_texts)
         codes[beyond] = offsets_of(lengths)[owners] - places - 1
+        spellings = pa.nulls(len(texts), pa.binary())
+        if byte_steps is not None:
+            owners, steps = _byte_steps(words.vocabulary)
+            spellings = as_binaries(lengths, np.bincount(owners, byte_steps[steps])[pairs % width].astype(_LOG))
         return as_struct(
             codes=as_binaries(words.lengths + 1, np.insert(codes, words.offsets[1:], BORDER)),
             others=as_lists(lengths, words.vocabulary.take(pairs % width)),
             endings=as_binaries(lengths, units[pairs % width].astype(WORD)),
+            spellings=spellings,
         )
 
-    def tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For rows of :func:`_looked_up`: their numbers of tokens, and each token's unit and count (0 for a border)."""
+    def tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For rows of :func:`_looked_up`: their numbers of tokens, and each token's unit and count (0 for a border).
+
+        Last comes each token's place among the batch's others, which is negative for the head and the border.
+        """
         lengths, codes = from_binaries(batch["codes"], WORD)
         n_others, endings = from_binaries(batch["endings"], WORD)
         units = np.concatenate([[BORDER], self.units, endings], dtype=WORD)
@@ -87,7 +100,7 @@ class FrequentWords:
         known = place + np.repeat(firsts, batch["known"].value_lengths().fill_null(0))
         units[known], counts[known] = np.where(unit, unit, units[known]), count
         entries = np.where(codes < 0, np.repeat(firsts - 1, lengths) - codes, codes)
-        return lengths, units[entries], counts[entries]
+        return lengths, units[entries], counts[entries], entries - 1 - len(self.counts)
 
     @cached_property
     def units(self) -> np.ndarray:
@@ -107,6 +120,8 @@ class ClassNgramModel:
     unit_classes: np.ndarray
     ngram_counts: np.ndarray
     class_types: np.ndarray
+    #: The log10 probability of each byte or word end, after each byte or word start.
+    byte_steps: np.ndarray
 
     @classmethod
     def fit(
@@ -117,21 +132,19 @@ class ClassNgramModel:
         order: int = 3,
         n_classes: int = 48,
         rounds: int = 10,
-        clustered_words: int | None = None,
         min_count: int = 10,
         broadcast_words: int = 1 << 17,
     ) -> "ClassNgramModel":
         """Count and cluster the words of all ``docs``, with A-Z in lower case and one end token after each text.
 
-        Every word seen ``min_count`` times is clustered on its own, unless the caller asks for only the commonest
-        ``clustered_words``. ``broadcast_words`` only decides where a word is looked up, and does not change scores.
-        Repeated rows count each time.
+        Every word seen ``min_count`` times is clustered on its own. ``broadcast_words`` only decides where a word is
+        looked up, and does not change scores. Repeated rows count each time.
         """
         if order < 2 or n_classes < 2 or n_classes**order > MAX_TRANSITIONS:
             raise ValueError(f"order and n_classes must be 2 or more, with at most {MAX_TRANSITIONS} class n-grams")
         texts = docs.select(whole_text(text_col).alias("text"))
         word_counts = materialize(_word_counts(texts))
-        vocabulary, clustered = _with_units(word_counts, min_count, clustered_words)
+        vocabulary, clustered = _with_units(word_counts, min_count)
         head = _commonest(word_counts, broadcast_words)
         frequent = FrequentWords(head["word"].combine_chunks(), head["count"].to_numpy(), clustered)
 
@@ -147,7 +160,7 @@ class ClassNgramModel:
         class_types = np.zeros(n_classes)
         for number, types in _with_classes(vocabulary, frequent, classes).groupBy("class").count().collect():
             class_types[number] = types
-        return cls(vocabulary, frequent, classes, ngram_counts, class_types)
+        return cls(vocabulary, frequent, classes, ngram_counts, class_types, _spelling_model(word_counts))
 
     @property
     def train_tokens(self) -> int:
@@ -166,10 +179,11 @@ class ClassNgramModel:
     ) -> DataFrame:
         """Add a struct that tells how likely each text is.
 
-        ``n_tokens`` counts its words and its end, ``n_known`` those seen in training. ``log10_probability`` and
-        ``perplexity`` are the model's; ``unigram_log10_probability`` is that of add-one smoothed word counts, for
-        comparison. An empty or null text is the end token alone. A model fitted on nothing finds all classes
-        equally likely.
+        ``n_tokens`` counts its words and its end, ``n_known`` those seen in training. ``log10_probability`` is the
+        model's and ``unigram_log10_probability`` that of add-one smoothed word counts; both take all unseen words as
+        one event, so they can be compared. ``perplexity`` also pays for how those words are spelled, and is the one to
+        filter by. An empty or null text is the end token alone. A model fitted on nothing finds all classes equally
+        likely.
         """
         totals = self._sums(keyed_texts(docs, id_col, text_col)).dropDuplicates(KEY)
         distinct_tokens = int(self.class_types.sum()) + bool(self.train_tokens)
@@ -179,7 +193,7 @@ class ClassNgramModel:
             "n_tokens",
             "n_known",
             F.col("log_probability").alias("log10_probability"),
-            F.pow(10.0, -F.col("log_probability") / F.col("n_tokens")).alias("perplexity"),
+            F.pow(10.0, -(F.col("log_probability") + F.col("log_spellings")) / F.col("n_tokens")).alias("perplexity"),
             (F.col("log_counts") - F.col("n_tokens") * log_total).alias("unigram_log10_probability"),
         )
         rows, found = attach(docs, id_col, text_col, findings)
@@ -195,7 +209,9 @@ class ClassNgramModel:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "codes"):
-                lengths, units, counts = frequent.tokens(batch)
+                lengths, units, counts, others = frequent.tokens(batch)
+                spellings, unseen = np.zeros(len(units)), (counts == 0) & (others >= 0)
+                spellings[unseen] = from_binaries(batch["spellings"], _LOG)[1][others[unseen]]
                 classes, starts = unit_classes[units], offsets_of(lengths)[:-1]
                 emissions = np.log10(np.where(counts, counts - DISCOUNT, reserved[classes]))
                 steps = log_steps[_ngrams(classes, order, n_classes)]
@@ -204,10 +220,11 @@ class ClassNgramModel:
                     "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64) + bool(n_ends),
                     "log_counts": np.add.reduceat(np.log10(counts + 1), starts) + np.log10(n_ends + 1),
                     "log_probability": np.add.reduceat(steps + emissions, starts),
+                    "log_spellings": np.add.reduceat(spellings, starts),
                 }
                 yield pa.record_batch({name: batch[name] for name in KEY} | sums)
 
-        return _looked_up(texts, frequent, self.vocabulary).mapInArrow(add_up, _SUMS_SCHEMA)
+        return _looked_up(texts, frequent, self.vocabulary, self.byte_steps).mapInArrow(add_up, _SUMS_SCHEMA)
 
 
 def witten_bell(counts: np.ndarray) -> np.ndarray:
@@ -221,20 +238,30 @@ def _lower_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts))
 
 
-def _with_units(word_counts: DataFrame, min_count: int, at_most: int | None) -> tuple[DataFrame, int]:
+def _byte_steps(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of neighbouring bytes, a word's edges included: the word's number, and the pair as one number."""
+    lengths, spelled = from_binaries(words, np.dtype("u1"))
+    edged = np.insert(spelled.astype(np.int32), offsets_of(lengths), _WORD_EDGE)
+    return np.repeat(np.arange(len(words)), lengths + 1), edged[:-1] * (_WORD_EDGE + 1) + edged[1:]
+
+
+def _spelling_model(vocabulary: DataFrame) -> np.ndarray:
+    """Add-one smoothed, with each word counted once: a new word looks like the many rare ones."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total += np.bincount(_byte_steps(batch["word"])[1], minlength=total.size).reshape(total.shape)
+
+    counts = 1 + sum_arrays(vocabulary.select("word"), (_WORD_EDGE + 1,) * 2, add)
+    return np.log10(counts / counts.sum(1, keepdims=True)).ravel()
+
+
+def _with_units(word_counts: DataFrame, min_count: int) -> tuple[DataFrame, int]:
     """Add each word's own ``unit``, from 1 by falling count, or 0 if it has none; and tell how many have one."""
     common = F.col("count") >= min_count
-    ordered = word_counts.where(common).orderBy(F.desc("count"), "word")
-    ordered = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
-    # An id is the number of a sorted partition, and below it the row's place in that partition.
-    part, place = F.shiftright("id", _ROW_ID_BITS).cast("int"), F.col("id") % (1 << _ROW_ID_BITS)
-    sizes = dict(ordered.groupBy(part).count().collect())
-    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]).tolist()
-    clustered = firsts[-1] if at_most is None else min(firsts[-1], at_most)
-    if clustered + _ENDING_GROUPS >= np.iinfo(WORD).max:
+    ranked = with_rank(word_counts.where(common), F.desc("count"), "word")
+    if (clustered := ranked.count()) + _ENDING_GROUPS >= np.iinfo(WORD).max:
         raise ValueError(f"{clustered} words to cluster do not fit into 32-bit numbers")
-    rank = F.get(F.lit(firsts), part) + place
-    numbered = ordered.withColumn("unit", F.when(rank < clustered, rank + 1).otherwise(0).cast("int")).drop("id")
+    numbered = ranked.withColumn("unit", (F.col("rank") + 1).cast("int")).drop("rank")
     return numbered.union(word_counts.where(~common).withColumn("unit", F.lit(0))), clustered
 
 
@@ -248,15 +275,17 @@ def _with_classes(vocabulary: DataFrame, frequent: FrequentWords, unit_classes:
     return vocabulary.mapInArrow(classify, "word STRING, count BIGINT, class INT")
 
 
-def _looked_up(texts: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) -> DataFrame:
+def _looked_up(
+    texts: DataFrame, frequent: FrequentWords, vocabulary: DataFrame, byte_steps: np.ndarray | None = None
+) -> DataFrame:
     """Replace ``text`` by its ``codes`` and ``endings``, and by what is ``known`` of its words beyond the head."""
-    kept = [name for name in texts.columns if name != "text"]
-    coded = texts.select(*kept, map_texts("text", frequent.encode, _CODED_SCHEMA).alias("coded"))
+    kept, encode = [name for name in texts.columns if name != "text"], partial(frequent.encode, byte_steps=byte_steps)
+    coded = texts.select(*kept, map_texts("text", encode, _CODED_SCHEMA).alias("coded"))
     coded = materialize(coded.select(F.monotonically_increasing_id().alias("row"), *kept, "coded.*"))
     others = coded.select("row", F.posexplode("others").alias("place", "word")).join(vocabulary, "word")
     known = others.repartition("row").groupBy("row")
     known = known.agg(F.collect_list(F.struct("place", "unit", "count")).alias("known"))
-    return coded.join(known, "row", "left").select(*kept, "codes", "endings", "known")
+    return coded.join(known, "row", "left").select(*kept, "codes", "endings", "spellings", "known")
 
 
 def _unit_sequences(texts: DataFrame, frequent: FrequentWords, vocabulary: DataFrame) -> DataFrame:
@@ -264,7 +293,7 @@ def _unit_sequences(texts: DataFrame, frequent: FrequentWords, vocabulary: DataF
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "codes"):
-            lengths, units, _ = frequent.tokens(batch)
+            lengths, units, *_ = frequent.tokens(batch)
             yield pa.record_batch({"words": as_binaries(lengths, units)})
 
     # The result belongs to the caller's scope; the coded texts are given back as soon as it is stored.

@@ -1,7 +1,9 @@
 """The class n-gram model against a token-by-token one, and exchange clustering against recounting."""
 
 import math
+import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +42,21 @@ def brute_force(training, class_of, n_classes, order):
             return 1
         return (counts[token] - DISCOUNT if token in counts else DISCOUNT * types[own]) / followers[()][own]
 
+    def byte_pairs(word):
+        return pairwise([None, *word.encode(), None])
+
+    pairs = Counter(pair for word in counts if word != END for pair in byte_pairs(word))
+    firsts = Counter(first for first, _ in pairs.elements())
+
+    def spelling(word):
+        return sum(math.log10((pairs[pair] + 1) / (firsts[pair[0]] + 257)) for pair in byte_pairs(word))
+
     def score(text):
         own = tokens(text)
         model = sum(math.log10(transition(g[:-1], g[-1]) * emission(t)) for g, t in zip(ngrams(text), own))
         base = sum(math.log10((counts[token] + 1) / (n_tokens + len(counts) + 1)) for token in own)
-        return len(own), sum(token in counts for token in own), model, 10 ** (-model / len(own)), base
+        spelled = model + sum(float(np.float32(spelling(token))) for token in own[:-1] if token not in counts)
+        return len(own), sum(token in counts for token in own), model, 10 ** (-spelled / len(own)), base
 
     return score
 
@@ -52,7 +64,7 @@ def brute_force(training, class_of, n_classes, order):
 def test_scores_equal_those_of_a_token_by_token_model(frame, documents, rng):
     training = [(number, prose(rng, 80).title()) for number in range(40)] + odd_rows(3000)
     rows = training + [(100 + number, prose(rng, 30, "cc") + " " + prose(rng, 30)) for number in range(10)]
-    settings = {"n_classes": 5, "rounds": 1, "clustered_words": 30, "broadcast_words": 60}
+    settings = {"n_classes": 5, "rounds": 1, "min_count": 25, "broadcast_words": 60}
     model = ClassNgramModel.fit(frame(DOCS, training), **settings)
     words = sorted({word for _, text in rows for word in words_of(text, lower=True)})
     class_of = dict(zip(words, model.unit_classes[model.frequent.look_up(pa.array(words))[1]].tolist())) | {END: 0}
@@ -62,6 +74,14 @@ def test_scores_equal_those_of_a_token_by_token_model(frame, documents, rng):
         assert tuple(row.likelihood) == pytest.approx(expected(row.text), rel=1e-9)
 
 
+def test_random_letters_are_more_perplexing_than_any_held_out_text(frame, rng):
+    model = ClassNgramModel.fit(frame(DOCS, [(number, prose(rng, 200)) for number in range(30)]), rounds=1)
+    junk = [" ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(50)) for _ in range(20)]
+    scored = model.score(frame(DOCS, [(0, prose(rng, 50)) for _ in range(50)] + [(1, text) for text in junk])).collect()
+    real, random = ([row.likelihood.perplexity for row in scored if row.doc_id == kind] for kind in (0, 1))
+    assert min(random) > 1000 * max(real)
+
+
 def test_exchange_clustering_finds_parts_of_speech_and_prefers_their_order(frame, rng):
     parts = [[f"{part}{number}" for number in range(6)] for part in ("det", "noun", "verb")]
 
@@ -130,4 +150,5 @@ def test_smoothed_transitions_are_positive_and_sum_to_one():
 def test_a_model_of_nothing_finds_all_classes_equally_likely(frame):
     model = ClassNgramModel.fit(frame(DOCS, []), n_classes=10, rounds=1)
     assert model.score(frame(DOCS, [])).isEmpty()
-    assert tuple(model.score(frame(DOCS, [(1, "a b")])).first().likelihood) == pytest.approx((3, 0, -3, 10, 0))
+    expected = 3, 0, -3, (10**3 * 257**4) ** (1 / 3), 0
+    assert tuple(model.score(frame(DOCS, [(1, "a b")])).first().likelihood) == pytest.approx(expected)
