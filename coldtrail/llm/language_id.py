@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import Sparse, as_lists, as_struct, expand, mix, offsets_of, places_in, run_starts
@@ -27,7 +27,6 @@ HASHED_FEATURES = 1 << 18
 _AFFIX_LETTERS = (1, 2, 3, 4)
 _RUN_WORDS = (3, 40)
 _RUNS_PER_SEQUENCE = 3
-_LONGEST_TRAINING_WORD = 64
 _LEAST_LEXICON_COUNT = 3
 _RESULT_SCHEMA = """
     lang STRING, score DOUBLE,
@@ -105,7 +104,7 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     max_examples: int = 4000,
-    runs_per_example: int = 2,
+    max_words: int = 250_000,
     lexicon_words: int = 10_000,
     penalty: float = 0.5,
     max_steps: int = 50,
@@ -113,14 +112,15 @@ def fit_languages(
     """Learn from the documents that have a language.
 
     A lexicon lists the words that make up at least one in ``lexicon_words`` of all words in its language's
-    documents, so it has at most that many. The weights are fitted on a bounded sample: ``runs_per_example`` runs
-    of up to 40 words from each of at most ``max_examples`` documents, shared equally among the languages.
+    documents, so it has at most that many. The weights are fitted on a bounded sample of whole documents, shared
+    equally among the languages: at most ``max_examples``, and no further one once ``max_words`` words are reached.
     """
     labelled = docs.select(
         F.col(id_col).alias("doc"), whole_text(text_col).alias("text"), F.col(lang_col).cast("string").alias("label")
     ).where("label IS NOT NULL")
     sample = labelled_sample(labelled, labelled, max_examples, "doc", "text", "label")
-    runs = _word_runs(sample, runs_per_example).toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
+    sample = _within_budget(materialize(sample), max_words)
+    runs = _word_runs(sample).toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
     languages = sorted(set(runs["label"].to_pylist())) or [UNDETERMINED]
     lexicons = _lexicons(labelled, languages, lexicon_words)
 
@@ -204,23 +204,35 @@ def _letter_words(texts: pa.Array) -> Words:
     return Words.split(texts).folded(NOT_LETTERS).without_empty()
 
 
-def _word_runs(sample: DataFrame, runs_per_example: int) -> DataFrame:
-    """Runs of ``words`` with their ``label``. The ``lot`` of a run decides its place, its length and its order."""
+def _within_budget(sample: DataFrame, max_words: int) -> DataFrame:
+    """Each label's documents in the order of their lots, until its share of the words is reached."""
+    size = F.regexp_count("text", F.lit(r"\S+"))
+    sizes = sample.select("doc", "label", size.alias("size"))
+    before = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc"), "doc")) - F.col("size")
+    share = max_words / max(sample.select("label").distinct().count(), 1)
+    return sample.join(F.broadcast(sizes.withColumn("before", before).where(F.col("before") < share)), ["doc", "label"])
+
+
+def _word_runs(sample: DataFrame) -> DataFrame:
+    """Cut all ``words`` of each text into runs with its ``label``. Their ``lot`` decides how they are spliced."""
     shortest, longest = _RUN_WORDS
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = _letter_words(batch["text"])
-            rows, numbers = expand(np.minimum(-(-words.lengths // longest), runs_per_example))
-            lots = (mix(mix(batch["doc"].to_numpy()[rows]) + numbers.astype(np.uint64)) >> 1).astype(np.int64)
-            lengths = np.minimum(shortest + lots % (longest - shortest + 1), words.lengths[rows])
-            starts = words.offsets[rows] + (lots >> 16) % (words.lengths[rows] - lengths + 1)
-            runs, places = expand(lengths)
-            drawn = words.vocabulary.take(words.ids[starts[runs] + places])
-            yield pa.record_batch({"lot": lots, "label": batch["label"].take(rows), "words": as_lists(lengths, drawn)})
-
-    runs = sample.mapInArrow(draw, "lot BIGINT, label STRING, words ARRAY<STRING>")
-    return runs.withColumn("words", F.transform("words", lambda word: F.left(word, F.lit(_LONGEST_TRAINING_WORD))))
+            # Every stretch of a shortest and a longest run is cut once, at a place of its own.
+            stretches, places = np.divmod(expand(words.lengths)[1], shortest + longest)
+            lots = mix(mix(batch["doc"].to_numpy()[words.texts]) + stretches.astype(np.uint64))
+            starts = np.flatnonzero((places == 0) | (places == shortest + lots % (longest - shortest + 1)))
+            yield pa.record_batch(
+                {
+                    "lot": mix(lots[starts] + places[starts].astype(np.uint64)).view(np.int64),
+                    "label": batch["label"].take(words.texts[starts]),
+                    "words": as_lists(np.diff(starts, append=len(places)), words.vocabulary.take(words.ids)),
+                }
+            )
+
+    return sample.select("doc", "label", "text").mapInArrow(cut, "lot BIGINT, label STRING, words ARRAY<STRING>")
 
 
 def _lexicons(labelled: DataFrame, languages: list[str], lexicon_words: int) -> Lexicons:

@@ -66,21 +66,20 @@ def fit_severity(
     grade_col: str = "grade",
     weight_col: str | None = None,
     max_examples: int = 24_000,
-    max_features: int = 5000,
     min_evidence: float = 15.0,
     penalty: float = 1.0,
 ) -> SeverityModel:
     """Learn from whole-number grades, of which the least means harmless. Null grades are ignored.
 
     The model is fitted on at most ``max_examples`` labelled documents, shared equally among the grades and
-    weighted back to their true shares. It uses up to ``max_features`` features: those most surely commoner
-    above the least grade, by a likelihood ratio statistic of ``min_evidence`` or more. A lasso ``penalty``
-    silences those that add nothing. With a single grade every text gets it, and with none, grade 0.
+    weighted back to their true shares. It uses every feature that is surely commoner above the least grade
+    there, by a likelihood ratio statistic of ``min_evidence`` or more. A lasso ``penalty`` silences those that add
+    nothing. With a single grade every text gets it, and with none, grade 0.
 
     If ``labels`` are a sample themselves, ``weight_col`` tells how many documents each stands for; null means one.
     """
     sample = materialize(labelled_sample(docs, labels, max_examples, id_col, text_col, grade_col))
-    features = _telling_features(sample, max_features, min_evidence)
+    features = _telling_features(sample, min_evidence)
 
     def entries(texts: pa.Array) -> pa.Array:
         matrix = _feature_matrix(texts, features)
@@ -164,7 +163,7 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> Sparse:
     return Sparse(rows, columns, np.log1p(counts, dtype=np.float32), (len(texts), len(features)))
 
 
-def _telling_features(sample: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
+def _telling_features(sample: DataFrame, min_evidence: float) -> np.ndarray:
     """The features that toxic examples use more often than chance explains. A text counts each word once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,5 +188,4 @@ def _telling_features(sample: DataFrame, max_features: int, min_evidence: float)
     terms = (seen * F.log(seen / (n * chance)) for seen, chance in ((toxic, share), (n - toxic, 1 - share)))
     evidence = 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
     telling = counts.where(toxic > n * share).select("feature", evidence.alias("evidence"))
-    best = telling.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "feature").limit(max_features)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return np.sort(telling.where(F.col("evidence") >= min_evidence).toArrow()["feature"].to_numpy())

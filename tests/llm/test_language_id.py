@@ -46,6 +46,12 @@ def test_unseen_texts_get_their_language_and_switches_are_found(frame, documents
     assert model.label(frame(DOCS, [(1, None)])).first().language.lang == "und"
 
 
+def test_the_last_letter_of_a_long_text_is_learned_from(frame, rng):
+    text, other = f"{prose(rng, 3000)} {'ka' * 60}", (2, prose(rng, 50, "bb"), "bb")
+    fitted = [fit_languages(frame(LABELLED, [(1, text + last, "aa"), other]), max_words=100) for last in "xy"]
+    assert not np.array_equal(*(model.weights != 0 for model in fitted))
+
+
 def test_without_examples_every_text_is_undetermined(frame):
     model = fit_languages(frame(LABELLED, []))
     assert model.label(frame(DOCS, [])).isEmpty()
