@@ -6,19 +6,22 @@ that of the k-th neighbour found so far. With a factor of 1 the search is exact;
 found is more than that many times as far as the true one of its rank.
 
 Rows go to shards by a hash of their id, so shards stay even however the vectors cluster. Queries go to blocks in
-the same way, and a task walks one tree with one block. The index is a plain table and never leaves the cluster.
+the same way, which are files on shared storage. A task holds one tree and streams every block past it, so the index is
+read once however many queries there are. It is a plain table and never leaves the cluster.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import mix
-from coldtrail.workspace import materialize
+from coldtrail.sources.files import Files
+from coldtrail.workspace import materialize, scratch
 
 # Distances near zero lose half their digits to the square root, so bounds are trusted only beyond this.
 _SLACK = 1e-6
@@ -82,25 +85,26 @@ class VantageTrees:
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be 1 or more")
         leaf_size, n_blocks = self.leaf_size, max(math.ceil(queries.count() / block_rows), 1)
-
-        def walk(tree: pa.Table, block: pa.Table) -> pa.Table:
-            nearest = _Nearest(block["id"].to_numpy(), k, exclude_own_id)
-            if len(tree) and len(block):
-                _descend(tree.sort_by("slot"), block, nearest, leaf_size, relaxation)
-            return nearest.table()
-
-        def each(n: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-        blocks = _usable(queries, id_col, vector_col)
-        blocks = blocks.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
-        meeting = ["shard", "block", "dimensions"]
-        found = (
-            self.nodes.withColumn("block", each(n_blocks))
-            .groupBy(*meeting)
-            .cogroup(blocks.withColumn("shard", each(self.n_shards)).groupBy(*meeting))
-            .applyInArrow(walk, "query_id BIGINT, neighbour_id BIGINT, score DOUBLE")
-        )
+        uri = scratch(queries.sparkSession).uri
+
+        def store(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+            with pa.ipc.new_stream(packed := pa.BufferOutputStream(), block.schema) as stream:
+                stream.write(block)
+            Files(uri).write("{}/{}".format(*key), packed.getvalue())
+            return pa.table({"rows": [len(block)]})
+
+        def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree, files = pa.Table.from_batches(parts).sort_by("slot"), Files(uri)
+            for name, _ in files.listing(str(tree["dimensions"][0])):
+                block = pa.ipc.open_stream(files.read(name)).read_all()
+                nearest = _Nearest(block["id"].to_numpy(), k, exclude_own_id)
+                _descend(tree, block, nearest, leaf_size, relaxation)
+                yield from nearest.table().to_batches()
+
+        blocks = _usable(queries, id_col, vector_col).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        blocks.groupBy("dimensions", "block").applyInArrow(store, "rows BIGINT").count()
+        trees = self.nodes.repartition(self.n_shards, "shard", "dimensions").groupBy("shard", "dimensions")
+        found = trees.applyInArrow(walk, "query_id BIGINT, neighbour_id BIGINT, score DOUBLE")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id"))
         return found.select("query_id", rank.alias("rank"), "neighbour_id", "score").where(F.col("rank") <= k)
 
