@@ -1,18 +1,18 @@
 """Finding benchmark items in a corpus by latent semantic retrieval, verbatim or reworded.
 
 1. Documents and items are cut into overlapping passages and weighted by TF-IDF.
-2. A randomised SVD of all passages gives the latent space. The benchmark's passages together weigh as much as the
-   corpus's, so that the space resolves the few texts that matter.
-3. Every corpus passage is compared with the benchmark's by cosine in that space.
-4. A candidate is confirmed by the longest common subsequence of words. Less is needed if the item's answer
-   stands there too, since a reworded question with its answer leaks as much as a copy.
-5. A long verbatim run of an item's words is a leak too. It may be too small a part of its passage for the cosine,
-   so runs are also looked up by their hashes.
+2. For each block of the benchmark, a randomised SVD of all passages gives a latent space. The block's passages together
+   weigh as much as the corpus's, so that the space resolves the few texts that matter.
+3. Every corpus passage is compared with the block's by cosine in that space. The bar is low enough for a short excerpt,
+   so a hit is weighed again at once by its exact cosine with the benchmark passage and with each of its excerpts.
+4. A candidate is confirmed by the longest common subsequence of words. Less is needed if the item's answer stands there
+   too, since a reworded question with its answer leaks as much as a copy, or if the words are one unbroken run.
 
 Case and punctuation are ignored throughout.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,20 +21,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from coldtrail.llm.arrays import SpanHasher, as_lists, expand
-from coldtrail.llm.batches import small_batches, whole_text
+from coldtrail.llm.arrays import Sparse, expand, offsets_of, places_in
+from coldtrail.llm.batches import slices, small_batches, whole_text
 from coldtrail.llm.bloom import possibly_among
 from coldtrail.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, put_result
-from coldtrail.llm.latent_space import TermSpace, matrix_blocks, randomized_svd
-from coldtrail.llm.words import Words, rough_word_hashes
+from coldtrail.llm.latent_space import (
+    TERMS,
+    MatrixBlock,
+    inverse_frequencies,
+    matrix_blocks,
+    passage_vectors,
+    randomized_svd,
+    renumbering,
+    terms_of,
+)
+from coldtrail.llm.words import Words
 from coldtrail.workspace import materialize
 
-_SCORES_AT_ONCE = 1 << 22
-_RUN_FILTER_BITS = 24
+_SCORES_AT_ONCE = 1 << 20
+_LEAST_RANK = 32
+# A passage's other words blur its place in the latent space, so there a quotation needs only this share of its due.
+_LATENT_EXCERPT_SHARE = 0.5
+# A query's ``column`` and ``weight`` are its key terms. Each has a row of ``excerpts``: its weight in every excerpt.
 _QUERY_SCHEMA = """
-    query BIGINT, item_id BIGINT, norm FLOAT, latent ARRAY<FLOAT>, words ARRAY<BIGINT>, answer ARRAY<BIGINT>,
-    runs ARRAY<BIGINT>"""
+    query BIGINT, item_id BIGINT, words ARRAY<BIGINT>, answer ARRAY<BIGINT>, norm FLOAT, column ARRAY<INT>,
+    weight ARRAY<FLOAT>, excerpts ARRAY<FLOAT>"""
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, item_id BIGINT, overlap DOUBLE, answer_found BOOLEAN, cosine DOUBLE"
 _LEAK_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.float64()]
 
@@ -44,8 +58,10 @@ class LeakRule:
     """How candidates are found and confirmed.
 
     - ``stride``: passages begin every so many words and are twice as long.
-    - ``rank``: dimensions of the latent space. Chance candidates grow with the benchmark and fall with the rank.
-    - ``key_share``, ``max_columns``: see :meth:`TermSpace.fit`.
+    - ``block_rows``: about so many benchmark passages share a latent space, and are broadcast for one scan.
+    - ``rank_share``: that space has so many dimensions for each of them.
+    - ``key_share``: a benchmark passage is sought by its heaviest terms, which carry this share of its squared length.
+    - ``excerpt_nats``: an excerpt is sought by at least so many of its terms that meeting them is this surprising.
     - ``min_cosine_share``: a candidate reaches this share of the cosine that a verbatim copy would reach in a
       passage of the same weight. A fixed cosine would miss short items, and items that are in many documents.
     - ``min_overlap``, ``min_overlap_with_answer``: the share of an item's passage that must occur, in order, within
@@ -54,21 +70,27 @@ class LeakRule:
     - ``min_run``: so many consecutive words of an item are evidence by themselves. Runs are sought within an item's
       passages, which hold every run of up to ``stride + 1`` words.
     - ``answer_words``: an item without a stated answer is taken to end in an answer of so many words.
-    - ``block_rows``: about so many benchmark passages are broadcast for one scan of the corpus's passages.
     """
 
     stride: int = 24
-    rank: int = 128
+    block_rows: int = 512
+    rank_share: float = 0.5
     key_share: float = 0.8
-    max_columns: int = 1 << 15
+    excerpt_nats: float = 16.0
     min_cosine_share: float = 0.3
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_common_words: int = 8
     answer_words: int = 5
-    block_rows: int = 1 << 15
     min_run: int = 13
 
+    @property
+    def excerpts(self) -> list[slice]:
+        """Short stretches of a passage, of which every run of ``min_run`` words holds a whole one."""
+        step = max(self.min_run // 3, 1)
+        length = self.min_run - step + 1
+        return [slice(start, start + length) for start in range(0, 2 * self.stride - length + 1, step)]
+
 
 def flag_contamination(
     docs: DataFrame,
@@ -85,7 +107,6 @@ def flag_contamination(
     It has ``contaminated``, the number ``n_items`` of items found, and the ``item_id``, ``overlap``,
     ``answer_found`` and ``cosine`` of the best match, which are null for a clean document. Ties go to the least
     item id. Documents without words are clean, items without words match nothing, and repeated items count once.
-    ``cosine`` is also null if only a verbatim run led to the match.
     """
     leaks = find_leaks(keyed_texts(docs, id_col, text_col), benchmark, rule, answer_col)
     details = ["item_id", "overlap", "answer_found", "cosine"]
@@ -145,19 +166,17 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule, answer_co
 def retrieve_candidates(
     texts: DataFrame, benchmark: DataFrame, rule: LeakRule, answer_col: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``passages`` of each keyed text that lie near or quote a ``query``, and the table of those queries."""
+    """The ``passages`` of each keyed text that lie near a ``query``, and the table of those queries."""
     answer = whole_text(answer_col) if answer_col else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"), answer.alias("answer"))
-    space = TermSpace.fit(texts, items, rule.stride, rule.key_share, rule.max_columns)
-    vectors = space.vectors("text").alias("vectors")
-    corpus = materialize(texts.select(*KEY, vectors).select(*KEY, "vectors.*"))
-    items = materialize(items.distinct().select("*", vectors).select(*items.columns, "vectors.*"))
-    _, basis = randomized_svd(_with_unit_mass(corpus).union(_with_unit_mass(items)), space.width, rule.rank)
-    queries = materialize(_queries(items, basis, rule))
+    idf, wanted = inverse_frequencies(texts, rule.stride), np.zeros(TERMS, bool)
+    queries = materialize(_queries(items.distinct(), idf, rule))
+    wanted[queries.select(F.explode("column")).distinct().toArrow()[0].to_numpy()] = True
+    vectors = passage_vectors("text", rule.stride, idf, wanted).alias("vectors")
+    corpus = _with_unit_mass(materialize(texts.select(*KEY, vectors).select(*KEY, "vectors.*")))
     n_blocks = max(math.ceil(queries.count() / rule.block_rows), 1)
-    blocks = (queries.where(F.pmod("query", F.lit(n_blocks)) == number) for number in range(n_blocks))
-    found = reduce(DataFrame.union, [materialize(_candidates(texts, corpus, block, basis, rule)) for block in blocks])
-    return found, queries
+    blocks = (queries.where(F.pmod(F.xxhash64("query"), F.lit(n_blocks)) == number) for number in range(n_blocks))
+    return reduce(DataFrame.union, [materialize(_candidates(corpus, block, rule)) for block in blocks]), queries
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
@@ -174,7 +193,7 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
 
 def _with_unit_mass(rows: DataFrame) -> DataFrame:
     n_passages = rows.select(F.sum(F.size("norms"))).first()[0] or 1
-    return rows.select("passage", "column", "weight", "norms", F.lit(1 / n_passages).alias("mass"))
+    return rows.withColumn("mass", F.lit(1 / n_passages))
 
 
 def _word_lists(texts: pa.Array) -> list[np.ndarray]:
@@ -182,102 +201,121 @@ def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words.hashes().view(np.int64), words.offsets[1:-1])
 
 
-def _queries(items: DataFrame, basis: np.ndarray, rule: LeakRule) -> DataFrame:
-    """One row per benchmark passage, with its latent vector, its words and those of its item's answer."""
+def _sought_by(terms: list[int], idf: np.ndarray, rule: LeakRule) -> dict:
+    """The fields of :data:`_QUERY_SCHEMA` that tell how a benchmark passage with these terms is sought."""
 
-    def lists(arrays: list[np.ndarray]) -> pa.Array:
-        return as_lists(np.array([len(values) for values in arrays]), np.concatenate(arrays))
+    def weighed(part: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct terms and their weights, the heaviest first."""
+        weights = Counter({term: (1 + math.log(n)) * idf[term] for term, n in Counter(part).items()})
+        return tuple(map(np.array, zip(*weights.most_common())))
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = _word_lists(batch["text"])
-            endings = (own[max(len(own) - rule.answer_words, 0) :] for own in words)
-            answers = [stated if len(stated) else end for stated, end in zip(_word_lists(batch["answer"]), endings)]
-            n_runs, hashes = _runs(batch["text"], rule.min_run)
-            runs, per_passage = np.split(hashes, np.cumsum(n_runs)[:-1]), max(2 * rule.stride - rule.min_run + 1, 0)
-            for block in matrix_blocks(batch, len(basis)):
-                starts = list(zip(block.owners, block.places * rule.stride))
-                yield pa.record_batch(
-                    {
-                        "query": batch["query"].to_numpy()[block.owners] ^ block.places,
-                        "item_id": batch["item_id"].take(block.owners),
-                        "norm": block.norms,
-                        "latent": lists(list(block.matrix @ basis)),
-                        "words": lists([words[owner][start : start + 2 * rule.stride] for owner, start in starts]),
-                        "answer": lists([answers[owner] for owner in block.owners]),
-                        "runs": lists([runs[owner][start : start + per_passage] for owner, start in starts]),
-                    }
-                )
-
-    return items.withColumn("query", F.xxhash64("item_id", "text", "answer")).mapInArrow(project, _QUERY_SCHEMA)
-
-
-def _runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many runs of ``length`` words each text has, and the hashes of all in order."""
-    words, offsets = rough_word_hashes(texts)
-    n_runs = np.maximum(np.diff(offsets) - length + 1, 0)
-    owners, places = expand(n_runs)
-    starts = offsets[owners] + places
-    return n_runs, SpanHasher(words)(starts, starts + length).view(np.int64)
-
-
-def _candidates(
-    texts: DataFrame, corpus: DataFrame, queries: DataFrame, basis: np.ndarray, rule: LeakRule
-) -> DataFrame:
-    """What either search finds for one block of queries, as one row per text and query."""
-    hits = _search(corpus, queries, basis, rule).unionByName(_quotes(texts, queries, rule), allowMissingColumns=True)
-    cosine = F.round(F.max("cosine").cast("double"), 4).alias("cosine")
-    return hits.groupBy(*KEY, "query").agg(F.collect_set("passage").alias("passages"), cosine)
+    columns, weights = weighed(terms)
+    keys = columns[np.cumsum(weights**2) - weights**2 < rule.key_share * (weights**2).sum()]
+    excerpts = np.zeros((len(columns), len(rule.excerpts)), np.float32)
+    for number, part in enumerate(rule.excerpts):
+        if part.stop <= len(terms):
+            own, own_weights = weighed(terms[part])
+            surprise_before = np.cumsum(idf[own] - 1) - (idf[own] - 1)
+            telling = np.isin(own, keys) | (surprise_before < rule.excerpt_nats)
+            excerpts[:, number] = (columns[:, None] == own) @ (own_weights * telling)
+    kept = np.isin(columns, keys) | excerpts.any(axis=1)
+    sparse = {"column": columns[kept], "weight": weights[kept], "excerpts": excerpts[kept].ravel()}
+    return {name: values.tolist() for name, values in sparse.items()} | {"norm": float(np.linalg.norm(weights))}
 
 
-def _quotes(texts: DataFrame, queries: DataFrame, rule: LeakRule) -> DataFrame:
-    """The passages in which a run of one of the queries begins."""
-    table = queries.select("query", F.explode("runs").alias("run")).toArrow().sort_by("run")
-    ids, runs = table["query"].to_numpy(), table["run"].to_numpy()
-    mask = (1 << _RUN_FILTER_BITS) - 1
+def _queries(items: DataFrame, idf: np.ndarray, rule: LeakRule) -> DataFrame:
+    """One row per benchmark passage, with what it is sought by, its words and those of its item's answer."""
+    schema = StructType.fromDDL(_QUERY_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        possible = np.zeros(mask + 1, bool)
-        possible[runs & mask] = True
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            n_runs, hashes = _runs(batch["text"], rule.min_run)
-            hopeful, ends = np.flatnonzero(possible[hashes & mask]), np.cumsum(n_runs)
-            first, last = (np.searchsorted(runs, hashes[hopeful], side) for side in ("left", "right"))
-            hits, nth = expand(last - first)
-            owners = np.searchsorted(ends, hopeful[hits], "right")
-            passages = (hopeful[hits] - (ends - n_runs)[owners]) // rule.stride
-            owners, found, passages = np.unique([owners, ids[first[hits] + nth], passages], axis=1)
-            keys = {name: batch[name].take(owners) for name in KEY}
-            yield pa.record_batch(keys | {"query": found, "passage": passages})
-
-    return texts.mapInArrow(search, f"{KEY_SCHEMA}, query BIGINT, passage BIGINT")
-
-
-def _search(corpus: DataFrame, queries: DataFrame, basis: np.ndarray, rule: LeakRule) -> DataFrame:
-    """Compare one block of queries with every passage, by the cosine between it and the query's projection."""
-    table = queries.select("query", "norm", "latent").toArrow()
-    ids, norms = table["query"].to_numpy(), table["norm"].to_numpy()
-    latent = table["latent"].combine_chunks().flatten().to_numpy().reshape(len(ids), basis.shape[1])
-    own_cosines = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
-    directions, bars = latent / own_cosines[:, None], rule.min_cosine_share * own_cosines
-    step = 1 + _SCORES_AT_ONCE // (1 + len(ids))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in matrix_blocks(batch, len(basis)):
-                projected = block.matrix @ basis
-                # No cosine exceeds the length of the projection, which rules out most passages at once.
-                lowest_bars = np.minimum(bars.min(initial=2), (bars * norms).min(initial=np.inf) / block.norms)
-                hopeful = np.flatnonzero(np.einsum("nd,nd->n", projected, projected) >= lowest_bars**2)
-                for rows in np.split(hopeful, range(step, len(hopeful), step)):
-                    cosines = projected[rows] @ directions.T
-                    hits, found = np.nonzero(cosines >= np.minimum(bars, bars * norms / block.norms[rows, None]))
-                    yield pa.record_batch(
-                        {name: batch[name].take(block.owners[rows[hits]]) for name in KEY}
-                        | {"query": ids[found], "passage": block.places[rows[hits]], "cosine": cosines[hits, found]}
-                    )
-
-    return corpus.mapInArrow(search, f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT")
+            terms, offsets = terms_of(batch["text"])
+            parts = np.split(terms, offsets[1:-1]), _word_lists(batch["text"]), _word_lists(batch["answer"])
+            for item, own, words, stated in zip(batch.select(["query", "item_id"]).to_pylist(), *parts):
+                answer, rows = stated if len(stated) else words[max(len(words) - rule.answer_words, 0) :], []
+                for start in range(0, max(len(own) - rule.stride, min(len(own), 1)), rule.stride):
+                    passage = slice(start, start + 2 * rule.stride)
+                    row = item | {"query": item["query"] ^ start, "words": words[passage], "answer": answer}
+                    rows.append(row | _sought_by(own[passage].tolist(), idf, rule))
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return items.withColumn("query", F.xxhash64("item_id", "text", "answer")).mapInArrow(cut, schema)
+
+
+class _LatentSearch:
+    """One block of queries in the latent space of its ``columns``."""
+
+    def __init__(self, queries: pa.Table, columns: np.ndarray, basis: np.ndarray, rule: LeakRule):
+        terms, weights, excerpts = (queries[name].combine_chunks() for name in ("column", "weight", "excerpts"))
+        owners, places = expand(terms.value_lengths().to_numpy())[0], np.searchsorted(columns, terms.flatten())
+        weights, excerpts = weights.flatten().to_numpy(), excerpts.flatten().to_numpy().reshape(len(owners), -1)
+
+        def matrix(values: np.ndarray) -> Sparse:
+            return Sparse(owners, places, values, (len(queries), len(columns)))
+
+        self._basis, self._share, self._norms = basis, rule.min_cosine_share, queries["norm"].to_numpy()
+        latent = matrix(weights / self._norms[owners]) @ basis
+        own_cosines = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
+        self._directions, self._bars = latent / own_cosines[:, None], rule.min_cosine_share * own_cosines
+        # The least product with a direction that any passage needs: that of a loose copy, or of the lightest excerpt.
+        self._reach, squares = self._bars * self._norms, np.add.reduceat(excerpts**2, offsets_of(terms.value_lengths())[:-1])
+        for values, exists in zip(excerpts.T, squares.T > 0):
+            due = np.einsum("qd,qd->q", matrix(values) @ basis, self._directions)
+            self._reach = np.where(exists, np.minimum(self._reach, _LATENT_EXCERPT_SHARE * due), self._reach)
+
+        # Per query and term, what it adds to the exact cosine with the passage and with each excerpt, as a share of
+        # what a verbatim copy of that would reach.
+        views = np.column_stack([weights / np.bincount(owners, weights**2)[owners], excerpts / squares.clip(1)[owners]])
+        order = np.argsort(cells := owners * len(columns) + places)
+        self._cells, self._views = cells[order], views[order].astype(np.float32)
+
+    def hits(self, block: MatrixBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of the block, the queries that they lie near, and the latent cosines."""
+        projected, step = block.matrix @ self._basis, 1 + _SCORES_AT_ONCE // len(self._bars)
+        per_row = np.bincount(block.matrix.rows, minlength=len(projected))
+        filled = np.flatnonzero(per_row)
+        for some in np.split(filled, range(step, len(filled), step)):
+            cosines = projected[some] @ self._directions.T
+            places, queries = np.nonzero(cosines >= np.minimum(self._bars, self._reach / block.norms[some, None]))
+            rows, cosines = some[places], cosines[places, queries]
+            for part in slices(per_row[rows], _SCORES_AT_ONCE):
+                near = self._exactly_near(block, per_row, rows[part], queries[part])
+                yield rows[part][near], queries[part][near], cosines[part][near]
+
+    def _exactly_near(self, block: MatrixBlock, per_row: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        pairs, nth = expand(per_row[rows])
+        entries = offsets_of(per_row)[rows[pairs]] + nth
+        cells = places_in(self._cells, queries[pairs] * len(self._basis) + block.matrix.columns[entries])
+        shared = cells >= 0
+        values = block.matrix.values[entries[shared]] * block.norms[rows[pairs[shared]]]
+        shares = Sparse(pairs[shared], cells[shared], values, (len(rows), len(self._cells))) @ self._views
+        loose_copy = shares[:, 0] >= self._share * np.minimum(1, block.norms[rows] / self._norms[queries])
+        return loose_copy | (shares[:, 1:] > 1 - 1e-3).any(axis=1)
+
+
+def _candidates(corpus: DataFrame, queries: DataFrame, rule: LeakRule) -> DataFrame:
+    """Fit the latent space of one block of queries and search it; one row per text and query that lie near."""
+    table, schema = queries.drop("words", "answer").toArrow(), f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT"
+    hits = corpus.sparkSession.createDataFrame([], schema)
+    if len(table):
+        columns, ids = np.unique(table["column"].combine_chunks().flatten()), table["query"].to_numpy()
+        own = queries.selectExpr("array_repeat(0, size(column)) AS passage", "column", "weight", "array(norm) AS norms")
+        rank = max(math.ceil(rule.rank_share * len(table)), _LEAST_RANK)
+        _, basis = randomized_svd(corpus.drop(*KEY).union(_with_unit_mass(own)), columns, rank)
+        space = _LatentSearch(table, columns, basis, rule)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            renumbered = renumbering(columns)
+            for batch in batches:
+                for block in matrix_blocks(batch, renumbered, len(columns)):
+                    for rows, found, cosines in space.hits(block):
+                        keys = {name: batch[name].take(block.owners[rows]) for name in KEY}
+                        yield pa.record_batch(keys | {"query": ids[found], "passage": block.places[rows], "cosine": cosines})
+
+        hits = corpus.drop("mass").mapInArrow(search, schema)
+    cosine = F.round(F.max("cosine").cast("double"), 4).alias("cosine")
+    return hits.groupBy(*KEY, "query").agg(F.collect_set("passage").alias("passages"), cosine)
 
 
 def _share_a_run(first: list[int], second: list[int], length: int) -> bool:

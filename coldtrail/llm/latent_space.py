@@ -22,6 +22,12 @@ _PRIOR_PASSAGES = 1000
 _VECTORS_SCHEMA = "passage ARRAY<INT>, column ARRAY<INT>, weight ARRAY<FLOAT>, norms ARRAY<FLOAT>"
 
 
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The term of each word, and where each text's begin."""
+    hashes, offsets = rough_word_hashes(texts)
+    return (hashes >> (64 - TERM_BITS)).astype(np.int32), offsets
+
+
 @dataclass(frozen=True)
 class Passages:
     """The term counts of a batch's passages, which are ``2 * stride`` words long and begin every ``stride`` words.
@@ -37,11 +43,10 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array, stride: int) -> "Passages":
-        hashes, offsets = rough_word_hashes(texts)
+        terms, offsets = terms_of(texts)
         per_text = np.where(lengths := np.diff(offsets), np.maximum(-(-lengths // stride) - 1, 1), 0)
         owners, places = expand(per_text)
         starts = offsets[owners] + places * stride
-        terms = (hashes >> (64 - TERM_BITS)).astype(np.int32)
         padded = np.concatenate([terms, np.zeros(2 * stride, np.int32)])
         matrix = np.lib.stride_tricks.sliding_window_view(padded, 2 * stride)[starts]
         matrix[np.arange(2 * stride) >= (offsets[owners + 1] - starts)[:, None]] = TERMS
@@ -60,69 +65,38 @@ class Passages:
         return np.add.reduceat(np.square(weights), run_starts(self.passage))
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """How passages become rows: each term's weight, and its column in the matrix or -1.
+def inverse_frequencies(corpus: DataFrame, stride: int) -> np.ndarray:
+    """Each term's weight: one more than how surprising it is, in nats, to find it in a passage of the corpus."""
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part in small_batches([batch]):
+            passages = Passages.of(part["text"], stride)
+            np.add.at(total, passages.term, 1.0)
+            total[TERMS] += passages.per_text.sum()
+
+    frequencies = sum_arrays(corpus.select("text"), (TERMS + 1,), add)
+    return (1 + np.log((_PRIOR_PASSAGES + frequencies[TERMS]) / (1 + frequencies[:TERMS]))).astype(np.float32)
 
-    Terms without a column still count in a passage's length.
+
+def passage_vectors(text: Column | str, stride: int, idf: np.ndarray, wanted: np.ndarray) -> Column:
+    """A text's rows of the matrix: entries as ``passage``, ``column`` and ``weight``, and each row's length.
+
+    A term is its own column. Only those that are flagged as ``wanted`` get entries, but all count in the length.
     """
 
-    stride: int
-    idf: np.ndarray
-    columns: np.ndarray
+    def of_texts(texts: pa.Array) -> pa.Array:
+        passages = Passages.of(texts, stride)
+        weights, kept = passages.weights(idf), np.flatnonzero(wanted[passages.term])
+        owners, places = (numbers[passages.passage[kept]] for numbers in expand(passages.per_text))
+        lengths = np.bincount(owners, minlength=len(texts))
+        return as_struct(
+            passage=as_lists(lengths, places.astype(np.int32)),
+            column=as_lists(lengths, passages.term[kept]),
+            weight=as_lists(lengths, weights[kept]),
+            norms=as_lists(passages.per_text, np.sqrt(passages.squared_norms(weights))),
+        )
 
-    @classmethod
-    def fit(cls, corpus: DataFrame, queries: DataFrame, stride: int, key_share: float, max_columns: int) -> "TermSpace":
-        """Weigh terms by all passages of the corpus, and give columns to the key terms of the queries.
-
-        A passage's key terms are its heaviest ones, as many as carry ``key_share`` of its squared length. If there
-        are more than ``max_columns`` in all, some share a column.
-        """
-
-        def add_frequencies(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for part in small_batches([batch]):
-                passages = Passages.of(part["text"], stride)
-                np.add.at(total, passages.term, 1.0)
-                total[TERMS] += passages.per_text.sum()
-
-        frequencies = sum_arrays(corpus.select("text"), (TERMS + 1,), add_frequencies)
-        idf = (1 + np.log((_PRIOR_PASSAGES + frequencies[TERMS]) / (1 + frequencies[:TERMS]))).astype(np.float32)
-
-        def add_key_terms(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            for part in small_batches([batch]):
-                passages = Passages.of(part["text"], stride)
-                weights = passages.weights(idf).astype(np.float64)
-                order = np.lexsort([-weights, passages.passage])
-                shares = weights[order] ** 2 / passages.squared_norms(weights)[passages.passage]
-                heavier = np.cumsum(shares) - shares - passages.passage
-                total[passages.term[order][heavier < key_share]] = 1
-
-        key_terms = np.flatnonzero(sum_arrays(queries.select("text"), (TERMS,), add_key_terms))
-        columns = np.full(TERMS, -1, np.int32)
-        columns[key_terms] = np.arange(len(key_terms)) % max_columns
-        return cls(stride, idf, columns)
-
-    @property
-    def width(self) -> int:
-        return max(int(self.columns.max()) + 1, 1)
-
-    def vectors(self, text: Column | str) -> Column:
-        """A text's rows of the matrix: entries as ``passage``, ``column`` and ``weight``, and each row's length."""
-
-        def of_texts(texts: pa.Array) -> pa.Array:
-            passages = Passages.of(texts, self.stride)
-            weights, columns = passages.weights(self.idf), self.columns[passages.term]
-            kept = np.flatnonzero(columns >= 0)
-            owners, places = (numbers[passages.passage[kept]] for numbers in expand(passages.per_text))
-            lengths = np.bincount(owners, minlength=len(texts))
-            return as_struct(
-                passage=as_lists(lengths, places.astype(np.int32)),
-                column=as_lists(lengths, columns[kept]),
-                weight=as_lists(lengths, weights[kept]),
-                norms=as_lists(passages.per_text, np.sqrt(passages.squared_norms(weights))),
-            )
-
-        return map_texts(text, of_texts, _VECTORS_SCHEMA)
+    return map_texts(text, of_texts, _VECTORS_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -135,12 +109,21 @@ class MatrixBlock:
     places: np.ndarray
 
 
-def matrix_blocks(batch: pa.RecordBatch, width: int) -> Iterator[MatrixBlock]:
-    """The fields of :meth:`TermSpace.vectors` as rows of unit length, in blocks of bounded size."""
+def renumbering(columns: np.ndarray) -> np.ndarray:
+    """For every term, its place among these columns, or -1."""
+    places = np.full(TERMS, -1, np.int32)
+    places[columns] = np.arange(len(columns))
+    return places
+
+
+def matrix_blocks(batch: pa.RecordBatch, renumbered: np.ndarray, width: int) -> Iterator[MatrixBlock]:
+    """The ``renumbered`` columns of :func:`passage_vectors`, with rows of unit length, in blocks of bounded size."""
     per_text = batch["norms"].value_lengths().to_numpy()
     (owners, places), norms = expand(per_text), batch["norms"].flatten().to_numpy()
     passage, columns, weights = (batch[name].flatten().to_numpy() for name in ("passage", "column", "weight"))
     rows = passage + np.repeat(offsets_of(per_text)[:-1], batch["passage"].value_lengths())
+    kept = renumbered[columns] >= 0
+    rows, columns, weights = rows[kept], renumbered[columns[kept]], weights[kept]
     per_row = np.bincount(rows, minlength=len(norms))
     starts = offsets_of(per_row)
     for part in slices(per_row + 1, _ENTRIES_AT_ONCE):
@@ -151,21 +134,22 @@ def matrix_blocks(batch: pa.RecordBatch, width: int) -> Iterator[MatrixBlock]:
 
 
 def randomized_svd(
-    rows: DataFrame, width: int, rank: int, power_iterations: int = 0, seed: int = 0
+    rows: DataFrame, columns: np.ndarray, rank: int, power_iterations: int = 0, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values and right singular vectors of the matrix (Halko, Martinsson and Tropp, 2011).
+    """The leading singular values and right singular vectors of some ``columns`` (Halko, Martinsson and Tropp, 2011).
 
-    ``rows`` holds the fields of :meth:`TermSpace.vectors`, and a ``mass`` that is each row's squared length. A pass
+    ``rows`` holds the fields of :func:`passage_vectors`, and a ``mass`` that is each row's squared length. A pass
     multiplies a thin matrix by ``A'A`` where the rows lie, so only ``width`` times ``rank`` numbers ever travel.
     The Nyström form of the sketch needs one such pass, and one more for each power iteration.
     """
+    width, renumbered = len(columns), renumbering(columns)
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
         factor = np.ascontiguousarray(thin, np.float32)
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             masses = batch["mass"].to_numpy().astype(np.float32)
-            for block in matrix_blocks(batch, width):
+            for block in matrix_blocks(batch, renumbered, width):
                 total += block.matrix.T @ ((block.matrix @ factor) * masses[block.owners, None])
 
         return sum_arrays(rows, thin.shape, add)

@@ -1,11 +1,15 @@
 """Benchmark items planted in made-up documents, verbatim and reworded."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coldtrail.llm import decontamination
 from coldtrail.llm.decontamination import LeakRule, common_subsequence, drop_contaminated, flag_contamination
+from coldtrail.llm.documents import keyed_texts
 from coldtrail.llm.latent_space import randomized_svd
 from tests.llm.corpus import DOCS, odd_rows, prose, results
 
@@ -68,6 +72,19 @@ def test_a_verbatim_excerpt_of_thirteen_words_leaks_wherever_it_is_cut(frame, rn
     flagged = flag_contamination(frame(DOCS, list((leaking | clean).items())), benchmark).collect()
     found = {row.doc_id: row.contamination.item_id for row in flagged if row.contamination.contaminated}
     assert found == {number: number % 1000 for number in leaking}
+    assert all(row.contamination.cosine > 0 for row in flagged if row.doc_id in found)
+
+
+def test_the_search_leaves_few_candidates_and_finds_what_checking_all_pairs_does(frame, rng):
+    items = [prose(rng, 40).split() for _ in range(1200)]
+    texts = [f"{prose(rng, 15)} {reworded(rng, ' '.join(item), rng.randint(3, 5))}" for item in items[:100]]
+    texts += [prose(rng, 55) for _ in range(100)]
+    docs, benchmark = frame(DOCS, enumerate(texts)), frame(BENCHMARK, enumerate(map(" ".join, items)))
+    candidates, queries = decontamination.retrieve_candidates(keyed_texts(docs, "doc_id", "text"), benchmark, LeakRule())
+    found = set(candidates.join(queries, "query").select("doc", "item_id").collect())
+    pairs = product(enumerate(map(str.split, texts)), enumerate(items))
+    leaks = {(doc, item_id) for (doc, words), (item_id, item) in pairs if common_subsequence(item, words) >= 24}
+    assert len(found & leaks) >= 0.95 * len(leaks) > 90 and len(found) < 0.002 * len(texts) * len(items)
 
 
 def test_a_loose_rewording_leaks_only_together_with_its_answer(frame, rng):
@@ -92,7 +109,7 @@ def test_the_distributed_decomposition_agrees_with_an_exact_one(frame):
     matrix += 0.05 * rng.standard_normal(matrix.shape)
     rows = [([0] * 40, list(range(40)), row.tolist(), [2.0], 4.0) for row in matrix]
     schema = "passage ARRAY<INT>, column ARRAY<INT>, weight ARRAY<FLOAT>, norms ARRAY<FLOAT>, mass DOUBLE"
-    values, vectors = randomized_svd(frame(schema, rows).repartition(3), 40, 4, power_iterations=1)
+    values, vectors = randomized_svd(frame(schema, rows).repartition(3), np.arange(40), 4, power_iterations=1)
     _, exact_values, exact_vectors = np.linalg.svd(matrix)
     assert values == pytest.approx(exact_values[:4], rel=1e-4)
     assert np.allclose(np.abs(exact_vectors[:4] @ vectors), np.eye(4), atol=1e-3)
