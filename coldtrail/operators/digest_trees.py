@@ -8,19 +8,24 @@ Two trees are compared from the top. Equal roots settle a day; only below unequa
 where the copy went wrong.
 """
 
+import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.encoding import chained_sha256, record_hash
 from coldtrail.functions.sql import named
-from coldtrail.workspace import broadcast_if_small
+from coldtrail.operators.folds import fold_in_order, split_off_floods
+from coldtrail.sources.cursors import joined_bytes
 
 #: A range spans 2 ** RANGE_BITS offsets. Stored trees depend on it.
 RANGE_BITS = 12
 #: A range's columns. ``opens`` and ``closes`` are where its first and its last record stand in their copy.
-RANGE_COLUMNS = ("range_no", "records", "first_offset", "last_offset", "opens", "closes", "digest")
+RANGE_NODE = """records BIGINT, first_offset BIGINT, last_offset BIGINT, opens ARRAY<BIGINT>, closes ARRAY<BIGINT>,
+                digest STRING"""
 
 
 def leaves(records: DataFrame, *columns: str, offset: str = "record_offset") -> DataFrame:
@@ -28,28 +33,48 @@ def leaves(records: DataFrame, *columns: str, offset: str = "record_offset") ->
     return records.select(offset, *columns, *named(record_hash=record_hash(offset)))
 
 
+class _RangeNode:
+    """Hashes the leaves of one range, given rows of leaf, number of records, offset and then the position."""
+
+    def __init__(self) -> None:
+        self._digest, self._numbers = hashlib.sha256(), []
+
+    def write(self, rows: pa.RecordBatch) -> None:
+        hashes, *numbers = rows.columns
+        self._digest.update(joined_bytes(hashes))
+        self._numbers.append(np.array([column.to_numpy() for column in numbers]))
+
+    def close(self) -> tuple:
+        records, offsets, *position = np.concatenate(self._numbers, axis=1).tolist()
+        opens, closes = ([part[end] for part in position] for end in (0, -1))
+        return sum(records), min(offsets), max(offsets), opens, closes, self._digest.hexdigest()
+
+
 def range_nodes(
-    hashed: DataFrame, keys: Sequence[str], offset: str = "record_offset", position: str | None = None
+    hashed: DataFrame, keys: Sequence[str], offset: str = "record_offset", order: Sequence[str] = ()
 ) -> DataFrame:
     """The lowest level of each group's tree, from its :func:`leaves`.
 
-    In a source, offsets are the order and rows with one offset are the same record. In a copy, every row is a record
-    at some ``position``, and an offset that comes twice spoils its range.
+    The columns of ``order`` give a record's position in a copy; in a source that is its offset. Rows at one position
+    are the same record. A flood of rows with one offset is summed up before the shuffle.
     """
-    per_offset = named(
-        records="count(*)" if position else "1L", position=f"min({position or offset})", leaf="max(record_hash)"
+    order = list(order or [offset])
+    others = [name for name in order if name != offset]
+    calm, flood = split_off_floods(hashed.select(*keys, offset, *others, "record_hash"), keys, offset)
+    summed = named(
+        **{name: f"min({name})" for name in others},
+        records=f"count(DISTINCT {', '.join(order)})",
+        record_hash="max(record_hash)",
     )
-    per_range = named(
-        records="sum(records)",
-        first_offset=f"min({offset})",
-        last_offset=f"max({offset})",
-        opens="min(position)",
-        closes="max(position)",
-        digest=chained_sha256("if(records > 1, concat(leaf, leaf), leaf)", "position"),
-    )
-    # Both aggregations sort by their keys, and the first key alone settles nearly every comparison.
-    offsets = hashed.groupBy(offset, *keys).agg(*per_offset)
-    return offsets.groupBy(*named(range_no=f"shiftright({offset}, {RANGE_BITS})"), *keys).agg(*per_range)
+    spoiled = named(record_hash="if(records > 1, concat(record_hash, record_hash), record_hash)")
+    flood = flood.groupBy(*keys, offset).agg(*summed).select(*keys, offset, *others, *spoiled, "records")
+    rows = calm.select("*", *named(records="1L")).union(flood)
+    numbered = rows.select("*", *named(range_no=f"shiftright({offset}, {RANGE_BITS})"))
+
+    def arrange(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.select(["record_hash", "records", offset, *order])
+
+    return fold_in_order(numbered, ["range_no", *keys], order, _RangeNode, RANGE_NODE, encode=arrange)
 
 
 def _parents(nodes: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
@@ -69,7 +94,7 @@ def _parents(nodes: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
 class DigestTree(NamedTuple):
     #: Per group, its ``records``, ``first_offset``, ``last_offset`` and ``digest``.
     roots: DataFrame
-    #: Per group and range, the :data:`RANGE_COLUMNS`.
+    #: Per group and ``range_no``, the columns of a :data:`RANGE_NODE`.
     ranges: DataFrame
 
     @classmethod
@@ -86,11 +111,10 @@ def differing_ranges(
     The ``problem`` of a range is that it is ``missing`` or ``unexpected``, has too ``few`` or too ``many`` records, or
     was ``changed`` in content or order. A suspect without any has all its ranges, but not one after the other.
     """
-    suspects, both = broadcast_if_small(suspects.select(*dict.fromkeys([*copy_keys, *source_keys]))), []
+    suspects, both = suspects.select(*dict.fromkeys([*copy_keys, *source_keys])), []
     for name, tree, keys in (("source", source, source_keys), ("copy", copy, copy_keys)):
         node = named(**{name: "struct(records, first_offset, last_offset, digest)"})
-        below = tree.ranges.join(suspects, list(keys), "left_semi" if tree is copy else "inner")
-        both.append(below.select(*copy_keys, "range_no", *node))
+        both.append(tree.ranges.join(suspects, list(keys)).select(*copy_keys, "range_no", *node))
     findings = named(
         first_offset="least(source.first_offset, copy.first_offset)",
         last_offset="greatest(source.last_offset, copy.last_offset)",

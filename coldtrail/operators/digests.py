@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.encoding import chained_sha256, record_hash
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import utc_day
-from coldtrail.operators.digest_trees import RANGE_BITS, RANGE_COLUMNS, DigestTree
+from coldtrail.operators.digest_trees import RANGE_BITS, RANGE_NODE, DigestTree
 from coldtrail.operators.folds import fold_in_order, without_floods
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
 from coldtrail.sources.cursors import each_sha256, joined_bytes
@@ -66,8 +66,7 @@ class _Run:
 class _RunWithRanges(_Run):
     """Also gives the ranges of the run's tree, while the records are at hand and in order."""
 
-    RETURNS = f"""{_Run.RETURNS},
-        ranges ARRAY<STRUCT<{", ".join(f"{name}: BIGINT" for name in RANGE_COLUMNS[:-1])}, digest: STRING>>"""
+    RETURNS = f"{_Run.RETURNS}, ranges ARRAY<STRUCT<range_no BIGINT, {RANGE_NODE}>>"
 
     def __init__(self, files: Files | None, counted: Sequence[str]):
         super().__init__(files, counted)
@@ -85,8 +84,8 @@ class _RunWithRanges(_Run):
         ranges = []
         for number, held in groupby(self._leaves, lambda leaf: leaf[0] >> RANGE_BITS):
             offsets, hashes = zip(*held)
-            ends = offsets[0], offsets[-1]
-            ranges.append((number, len(offsets), *ends, *ends, hashlib.sha256(b"".join(hashes)).hexdigest()))
+            first, last, digest = offsets[0], offsets[-1], hashlib.sha256(b"".join(hashes)).hexdigest()
+            ranges.append((number, len(offsets), first, last, [first], [last], digest))
         return *super().close(), ranges
 
 

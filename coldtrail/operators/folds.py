@@ -36,8 +36,8 @@ class Sink(Protocol):
         """The group's result."""
 
 
-def without_floods(records: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
-    """Collapse the copies of records that were delivered very often, before they can all meet in one task.
+def split_off_floods(records: DataFrame, keys: Sequence[str], offset: str) -> tuple[DataFrame, DataFrame]:
+    """The ordinary rows, and those among which an offset comes so often that they must not all meet in one task.
 
     Floods are found from keys and offsets alone. Usually there is none, and adaptive execution removes both joins and
     the second scan.
@@ -46,8 +46,14 @@ def without_floods(records: DataFrame, keys: Sequence[str], offset: str) -> Data
     sizes = records.groupBy(*keys, *stretch).count()
     floods = F.broadcast(sizes.where(f"count > {FLOOD_ROWS}").orderBy(F.desc("count"), *place).limit(MAX_FLOODS))
     placed = records.select("*", *stretch)
-    thinned = placed.join(floods, place, "left_semi").dropDuplicates([*keys, offset])
-    return placed.join(floods, place, "left_anti").union(thinned).select(*records.columns)
+    calm, flood = (placed.join(floods, place, kind).select(*records.columns) for kind in ("left_anti", "left_semi"))
+    return calm, flood
+
+
+def without_floods(records: DataFrame, keys: Sequence[str], offset: str) -> DataFrame:
+    """Collapse the copies of records that were delivered very often."""
+    calm, flood = split_off_floods(records, keys, offset)
+    return calm.union(flood.dropDuplicates([*keys, offset]))
 
 
 def _differs_from_previous(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

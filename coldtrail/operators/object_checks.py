@@ -64,11 +64,10 @@ class Examination(NamedTuple):
     #: Every frame's entry with its time bounds, its number, offset, timestamp and ``record_hash``.
     frames: DataFrame
 
-    @property
     def tree(self) -> DigestTree:
         """The tree of each backup, partition and day."""
-        position = f"struct({', '.join(ARCHIVE_ORDER)})"
-        return DigestTree.above(range_nodes(with_day(self.frames), BACKUP_DAY, position=position), BACKUP_DAY)
+        ranges = range_nodes(with_day(self.frames), BACKUP_DAY, order=ARCHIVE_ORDER)
+        return DigestTree.above(materialize(ranges), BACKUP_DAY)
 
 
 def examine(archive: Archive) -> Examination:

@@ -121,8 +121,9 @@ def pad_recovery(restore_runs: DataFrame, archive: Archive, policy: Policy) -> D
 
 def restored_tree(outlined: DataFrame) -> DigestTree:
     """The tree of each restored day's traced records, in the order in which they were restored."""
-    traced = with_day(outlined.where("source_offset IS NOT NULL")).select(*POSITION, "day", "source_offset", "record_hash")
-    return DigestTree.above(range_nodes(traced.distinct(), RESTORED_DAY, "source_offset", "target_offset"), RESTORED_DAY)
+    traced = with_day(outlined.where("source_offset IS NOT NULL"))
+    ranges = range_nodes(traced, RESTORED_DAY, "source_offset", ["target_offset"])
+    return DigestTree.above(materialize(ranges), RESTORED_DAY)
 
 
 def records_in_reach(log: DataFrame, restore_runs: DataFrame, restored: DataFrame) -> DataFrame:

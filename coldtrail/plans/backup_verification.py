@@ -11,6 +11,7 @@ from coldtrail.operators.digest_trees import DigestTree, differing_ranges
 from coldtrail.operators.digests import PARTITION_DAY
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import of_topics, watermarks
+from coldtrail.operators.object_checks import BACKUP_DAY
 from coldtrail.plans.baseline import Baseline, source_tree
 from coldtrail.plans.outputs import record_gates
 from coldtrail.policy import Policy
@@ -185,33 +186,28 @@ def verify_backups(
         decided = verdicts(archive.backups.select("backup_id"), "backup_id", gates, evidence, ["covers"])
         return record_gates(version, decided, "backup_id", "verify_backup")
 
-    def locate_differences() -> None:
-        suspects = stored["differing_days"].join(archive.backups.select("backup_id", "topic"), "backup_id")
-        ranges = differing_ranges(suspects, source, PARTITION_DAY, found.tree, object_checks.BACKUP_DAY)
-        version.write("differing_ranges", ranges)
+    def from_archive() -> DigestTree:
+        found = object_checks.examine(archive)
+        findings = {"time_window_hazards": hazards.label_hazards(found.frames), "objects": found.objects}
+        return together(tables.spark, found.tree, lambda: write_tables(version, **findings))[0]
 
-    def compare() -> tuple[object_checks.Examination, DigestTree, dict[str, DataFrame]]:
-        examined, tree = together(
-            tables.spark,
-            lambda: object_checks.examine(archive),
-            lambda: baseline.tree if baseline else source_tree(of_topics(tables.log_records, archive.backups)),
-        )
-        compared = object_checks.content_compare(archive.backups, examined.tree.roots, tree.roots, expected)
-        findings = {
-            "differing_days": compared.where("status NOT IN ('same', 'partial')").drop("archive_digest"),
-            "time_window_hazards": hazards.label_hazards(examined.frames),
-            "objects": examined.objects,
-        }
-        return examined, tree, write_tables(version, **findings)
+    def from_source() -> DigestTree:
+        return baseline.tree if baseline else source_tree(of_topics(tables.log_records, archive.backups))
 
     with Versions(out).publish() as version:
         paperwork = from_documents, lambda: _record_anchors(archive.backups, version)
         if checksums_only:
             documented, _ = together(tables.spark, *paperwork)
             return decide([documented, checksum_evidence(archive.store.fingerprint(archive.entries))])
-        (found, source, stored), documented, _ = together(tables.spark, compare, *paperwork)
-        observed = [documented, *object_evidence(stored["objects"]), _content_evidence(stored["differing_days"])]
-        return together(tables.spark, lambda: decide(observed), locate_differences)[0]
+        archived, source, documented, _ = together(tables.spark, from_archive, from_source, *paperwork)
+        compared = object_checks.content_compare(archive.backups, archived.roots, source.roots, expected)
+        days = version.write("differing_days", compared.where("status NOT IN ('same', 'partial')").drop("archive_digest"))
+        suspects = days.join(archive.backups.select("backup_id", "topic"), "backup_id")
+        return together(
+            tables.spark,
+            lambda: decide([documented, *object_evidence(version.read("objects")), _content_evidence(days)]),
+            lambda: version.write("differing_ranges", differing_ranges(suspects, source, PARTITION_DAY, archived, BACKUP_DAY)),
+        )[0]
 
 
 def stored_verdicts(verification: Folder, backups: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _matches_baseline(baseline_days: DataFrame, copied_days: DataFrame) -> DataF
 def _verify(run: Run, topics: DataFrame, version: Folder) -> None:
     found = examine(run.working_archive(topics))
     evidence = [observed.withColumnRenamed("backup_id", "topic") for observed in object_evidence(found.objects)]
-    archived = found.tree.roots.withColumnRenamed("backup_id", "topic")
+    archived = found.tree().roots.withColumnRenamed("backup_id", "topic")
     evidence.append(_matches_baseline(run.read("baseline", "tree_roots"), archived))
     gates = ["objects_match", "objects_decode", "offset_headers_ok", "content_matches"]
     record_gates(version, verdicts(topics, "topic", gates, evidence), "topic", "verify")

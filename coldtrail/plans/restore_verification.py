@@ -13,6 +13,7 @@ from coldtrail.operators.digest_trees import DigestTree, differing_ranges
 from coldtrail.operators.digests import PARTITION_DAY
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.log_profile import watermarks
+from coldtrail.operators.restore_checks import RESTORED_DAY
 from coldtrail.plans.baseline import Baseline, source_tree
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import restored_table
@@ -116,15 +117,13 @@ def compare_days(tables: Tables, restored: DigestTree, expected: Expectation) ->
     return restore_checks.day_compare(tables.restore_runs, restored.roots, expected.source.roots, expected.missing)
 
 
-def _locate_differences(tables: Tables, restored: DigestTree, expected: Expectation, version: Folder) -> None:
-    suspects = version.read("differing_days").join(tables.restore_runs, "restore_id")
-    ranges = differing_ranges(suspects, expected.source, PARTITION_DAY, restored, restore_checks.RESTORED_DAY)
-    version.write("differing_ranges", ranges)
-
-
-def _day_evidence(days: DataFrame, version: Folder) -> DataFrame:
+def _day_evidence(tables: Tables, restored: DigestTree, expected: Expectation, version: Folder) -> DataFrame:
+    days = compare_days(tables, restored, expected).where("status IN ('explained', 'unexplained')")
+    days = version.write("differing_days", days)
+    suspects = days.join(tables.restore_runs, "restore_id")
+    version.write("differing_ranges", differing_ranges(suspects, expected.source, PARTITION_DAY, restored, RESTORED_DAY))
     return _observe(
-        version.write("differing_days", days.where("status IN ('explained', 'unexplained')")),
+        days,
         "partition %s, %s: %s of %s records restored, %s predicted missing",
         "partition_no",
         "day",
@@ -179,11 +178,10 @@ def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
     """
     with Versions(out).publish() as version, in_background(tables.spark, lambda: Expectation.of(tables, origin)) as expected:
         outlined = materialize(restore_checks.outline(tables.restored_records))
-        restored = restore_checks.restored_tree(outlined)
         checks, *evidence = together(
             tables.spark,
             lambda: _check_records(tables, outlined, version),
-            lambda: _day_evidence(compare_days(tables, restored, expected()), version),
+            lambda: _day_evidence(tables, restore_checks.restored_tree(outlined), expected(), version),
             lambda: _sample_evidence(decode_sample(tables, outlined)),
             lambda: _schema_evidence(tables, outlined),
             lambda: _group_evidence(tables, outlined, origin.archive.backups),
@@ -194,12 +192,7 @@ def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
         needed = ["samples_decode", "schemas_resolve", "group_mapped"]
         decided = verdicts(restores, "restore_id", RESTORE_GATES, evidence, need_evidence=needed)
         decided = decided.withColumn("group_mapped", F.expr("nvl2(group_id, group_mapped, NULL)")).drop("group_id")
-        gates, _ = together(
-            tables.spark,
-            lambda: record_gates(version, decided, "restore_id", "verify_restore"),
-            lambda: _locate_differences(tables, restored, expected(), version),
-        )
-        return gates
+        return record_gates(version, decided, "restore_id", "verify_restore")
 
 
 def as_restored_records(records: DataFrame, runs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from coldtrail.operators import digests
+from coldtrail.operators import digests, folds
 from coldtrail.operators.digest_trees import RANGE_BITS, DigestTree, differing_ranges, leaves, range_nodes
 from coldtrail.plans.baseline import source_tree
 from coldtrail.queries import backups, restores, source
@@ -25,10 +25,12 @@ SPREAD = [record(offset) for offset in (0, 1, RANGE, RANGE**2)]
 def copy_tree(frame, copies: list[list]) -> DigestTree:
     rows = [(*log_row(str(number), item), at) for number, held in enumerate(copies) for at, item in enumerate(held)]
     hashed = leaves(frame(f"{SCHEMAS['log_records']}, at INT", rows), "topic", "at")
-    return DigestTree.above(range_nodes(hashed, ["topic"], position="at"), ["topic"])
+    return DigestTree.above(range_nodes(hashed, ["topic"], order=["at"]), ["topic"])
 
 
-def test_only_the_same_records_in_the_same_order_have_the_sources_root(frame):
+@pytest.mark.parametrize("flood_rows", [1, 100])
+def test_only_the_same_records_in_the_same_order_have_the_sources_root(frame, monkeypatch, flood_rows):
+    monkeypatch.setattr(folds, "FLOOD_ROWS", flood_rows)
     choices = [*SPREAD, record(1, value=b"altered")]
     copies = [list(held) for size in range(1, 6) for held in product(choices, repeat=size)]
     (root,) = source_tree(frame("log_records", [log_row("t", item) for item in SPREAD * 2])).roots.collect()
