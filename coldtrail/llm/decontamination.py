@@ -259,7 +259,8 @@ class _LatentSearch:
         own_cosines = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
         self._directions, self._bars = latent / own_cosines[:, None], rule.min_cosine_share * own_cosines
         # The least product with a direction that any passage needs: that of a loose copy, or of the lightest excerpt.
-        self._reach, squares = self._bars * self._norms, np.add.reduceat(excerpts**2, offsets_of(terms.value_lengths())[:-1])
+        self._reach = self._bars * self._norms
+        squares = np.add.reduceat(excerpts**2, offsets_of(terms.value_lengths())[:-1])
         for values, exists in zip(excerpts.T, squares.T > 0):
             due = np.einsum("qd,qd->q", matrix(values) @ basis, self._directions)
             self._reach = np.where(exists, np.minimum(self._reach, _LATENT_EXCERPT_SHARE * due), self._reach)
@@ -283,7 +284,9 @@ class _LatentSearch:
                 near = self._exactly_near(block, per_row, rows[part], queries[part])
                 yield rows[part][near], queries[part][near], cosines[part][near]
 
-    def _exactly_near(self, block: MatrixBlock, per_row: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    def _exactly_near(
+        self, block: MatrixBlock, per_row: np.ndarray, rows: np.ndarray, queries: np.ndarray
+    ) -> np.ndarray:
         pairs, nth = expand(per_row[rows])
         entries = offsets_of(per_row)[rows[pairs]] + nth
         cells = places_in(self._cells, queries[pairs] * len(self._basis) + block.matrix.columns[entries])
@@ -296,7 +299,8 @@ class _LatentSearch:
 
 def _candidates(corpus: DataFrame, queries: DataFrame, rule: LeakRule) -> DataFrame:
     """Fit the latent space of one block of queries and search it; one row per text and query that lie near."""
-    table, schema = queries.drop("words", "answer").toArrow(), f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT"
+    table = queries.drop("words", "answer").toArrow()
+    schema = f"{KEY_SCHEMA}, query BIGINT, passage BIGINT, cosine FLOAT"
     hits = corpus.sparkSession.createDataFrame([], schema)
     if len(table):
         columns, ids = np.unique(table["column"].combine_chunks().flatten()), table["query"].to_numpy()
@@ -311,7 +315,8 @@ def _candidates(corpus: DataFrame, queries: DataFrame, rule: LeakRule) -> DataFr
                 for block in matrix_blocks(batch, renumbered, len(columns)):
                     for rows, found, cosines in space.hits(block):
                         keys = {name: batch[name].take(block.owners[rows]) for name in KEY}
-                        yield pa.record_batch(keys | {"query": ids[found], "passage": block.places[rows], "cosine": cosines})
+                        near = {"query": ids[found], "passage": block.places[rows], "cosine": cosines}
+                        yield pa.record_batch(keys | near)
 
         hits = corpus.drop("mass").mapInArrow(search, schema)
     cosine = F.round(F.max("cosine").cast("double"), 4).alias("cosine")

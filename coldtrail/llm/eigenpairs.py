@@ -79,7 +79,8 @@ class Tridiagonal:
         below = np.column_stack([self.beside, self.diagonal[1:] - shift, np.append(self.beside, 0)[1:], right[1:]])
         pending, triangle = np.array([self.diagonal[0] - shift, np.append(self.beside, 0)[0], 0, right[0]]), []
         for following in [*below, np.zeros(4)]:
-            pivot, other = (following, pending) if abs(following[0]) > max(abs(pending[0]), least) else (pending, following)
+            swap = abs(following[0]) > max(abs(pending[0]), least)
+            pivot, other = (following, pending) if swap else (pending, following)
             pivot[0] = np.copysign(max(abs(pivot[0]), least), pivot[0])
             reduced = other - other[0] / pivot[0] * pivot
             pending = np.array([reduced[1], reduced[2], 0, reduced[3]])

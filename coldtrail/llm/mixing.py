@@ -119,7 +119,8 @@ def _with_targets(sizes: DataFrame, weights: DataFrame, rule: MixRule) -> DataFr
     while True:
         is_full = weight * words_per_weight > ceiling
         left_over = F.sum("source_size") * rule.budget_share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        full, words, open_weight = sources.select(F.count_if(is_full), left_over, F.sum(F.when(~is_full, weight))).first()
+        totals = sources.select(F.count_if(is_full), left_over, F.sum(F.when(~is_full, weight)))
+        full, words, open_weight = totals.first()
         if full == full_before or not open_weight:
             return sources.withColumn("target", F.least(weight * words_per_weight, ceiling)).drop("weight")
         words_per_weight, full_before = max(words / open_weight, words_per_weight), full
@@ -162,7 +163,8 @@ def _settle_nodes(open_units: DataFrame, seed: int, level: int) -> DataFrame:
         mass = holder["mass"] + newcomer["mass"]
 
         def moved_to(gainer: Column, loser: Column) -> Column:
-            filled = _entry(loser["unit"], loser["words"], mass - gainer["words"]), F.array_append(raised, gainer["unit"])
+            remainder = _entry(loser["unit"], loser["words"], mass - gainer["words"])
+            filled = remainder, F.array_append(raised, gainer["unit"])
             emptied = _entry(gainer["unit"], gainer["words"], mass), raised
             return F.when(mass >= gainer["words"], state(*filled)).otherwise(state(*emptied))
 

@@ -61,7 +61,8 @@ def letter_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     """``doc_id`` and ``word`` of every run of Latin-1 letters, with A-Z in lower case. A null text has none."""
     runs = F.explode(F.regexp_extract_all(text_col, F.lit(LETTERS), 0)).alias("run")
     is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(is_ascii, F.lower("run")).otherwise(letter_by_letter)
     return docs.select(F.col(id_col).alias("doc_id"), runs).select("doc_id", word.alias("word"))
 
 
@@ -93,7 +94,7 @@ def group_variants(occurrences: DataFrame, rule: VariantRule = VariantRule(), *,
 
 
 def near_pairs(vocabulary: DataFrame, rule: VariantRule = VariantRule()) -> DataFrame:
-    """Each pair of near words once, as ``word``, ``n``, ``other`` and ``other_n``, given distinct ``word`` and ``n``."""
+    """Each near pair once, as ``word``, ``n``, ``other`` and ``other_n``, given distinct ``word`` and ``n``."""
     dictionary = GramDictionary.fit(vocabulary, rule.longest_gram, rule.min_gram_count, rule.max_grams)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

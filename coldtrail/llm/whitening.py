@@ -92,7 +92,8 @@ class Whitening:
 
     def transform(self, rows: DataFrame, *, vector_col: str = "embedding", output_col: str = "whitened") -> DataFrame:
         """Add each vector's coordinates along the components, in units of their standard deviations, as an array."""
-        shared = rows.sparkSession.sparkContext.broadcast((self.moments.mean, self.components / np.sqrt(self.variances)))
+        scaled = self.components / np.sqrt(self.variances)
+        shared = rows.sparkSession.sparkContext.broadcast((self.moments.mean, scaled))
 
         def project(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             mean, projection = shared.value

@@ -80,7 +80,8 @@ def test_the_search_leaves_few_candidates_and_finds_what_checking_all_pairs_does
     texts = [f"{prose(rng, 15)} {reworded(rng, ' '.join(item), rng.randint(3, 5))}" for item in items[:100]]
     texts += [prose(rng, 55) for _ in range(100)]
     docs, benchmark = frame(DOCS, enumerate(texts)), frame(BENCHMARK, enumerate(map(" ".join, items)))
-    candidates, queries = decontamination.retrieve_candidates(keyed_texts(docs, "doc_id", "text"), benchmark, LeakRule())
+    keyed = keyed_texts(docs, "doc_id", "text")
+    candidates, queries = decontamination.retrieve_candidates(keyed, benchmark, LeakRule())
     found = set(candidates.join(queries, "query").select("doc", "item_id").collect())
     pairs = product(enumerate(map(str.split, texts)), enumerate(items))
     leaks = {(doc, item_id) for (doc, words), (item_id, item) in pairs if common_subsequence(item, words) >= 24}

@@ -99,7 +99,8 @@ def test_odd_rows_and_weights(documents, frame):
     rows = [(*row, source) for row in odd_rows() for source in (None, "unweighted", "void")] + [(1, None, "wordless")]
     weights = [(None, 1.0), (None, 2.0), ("void", float("nan")), ("void", -1.0), ("void", None), ("wordless", 9.0)]
     docs, weights, rule = documents(rows, SOURCED), frame(WEIGHTS, weights), MixRule(0.5, 2, fan_in=2)
-    planned, size = results(docs, plan_mix(docs, weights, rule), "mix"), sum(len(words_of(row[1])) for row in odd_rows())
+    planned = results(docs, plan_mix(docs, weights, rule), "mix")
+    size = sum(len(words_of(text)) for _, text in odd_rows())
     outcomes, copies = defaultdict(set), Counter()
     for row in planned:
         assert row.mix[:2] == (len(words_of(row.text)), size * (row.source != "wordless"))

@@ -134,7 +134,8 @@ def test_every_source_of_the_mix_is_within_one_document_of_its_target(spark, sam
     schema = "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"
     mixed, expected = leading(queries.source_mix(spark, sample_dir), schema), []
     for number, size in words.items():
-        expected.append((number, size, sizes[sources[number]], targets[sources[number]], frozenset({0, size, 2 * size})))
+        source = sources[number]
+        expected.append((number, size, sizes[source], targets[source], frozenset({0, size, 2 * size})))
     assert_rows(mixed, expected)
     for row in mixed.collect():
         taken[sources[row.doc_id]] += row.taken

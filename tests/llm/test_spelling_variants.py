@@ -55,7 +55,8 @@ def substrings(words, longest: int) -> Counter:
     ],
 )
 def test_groups_equal_those_of_all_pairs(rng, documents, rule):
-    spellings = prose(rng, 500).split() + ["".join(rng.choices("ab^$é\U0001f642\n", k=rng.randint(1, 6))) for _ in range(500)]
+    spellings = prose(rng, 500).split()
+    spellings += ["".join(rng.choices("ab^$é\U0001f642\n", k=rng.randint(1, 6))) for _ in range(500)]
     spellings += ["".join(letters) for size in range(1, 9) for letters in product("xy", repeat=size)]
     words = [word for word in spellings for _ in range(int(2 ** rng.uniform(0, 5)))]
     found = group_variants(documents(zip(words), SPELLED), rule, word_col="spelling")

@@ -40,6 +40,13 @@ def test_held_out_texts_get_their_grade_however_long_they_are(frame, documents,
         assert (severity, probability) == pytest.approx((np.dot(shares, [0, 1, 3, 4]), 1 - shares[0]))
 
 
+def test_equal_texts_get_the_weighted_shares_of_their_grades(frame):
+    docs = frame(DOCS, [(number, "same words") for number in range(4)])
+    labels = frame(f"{GRADES}, stands_for DOUBLE", [(0, 0, 6.0), (1, 0, None), (2, 1, 2.0), (3, 2, 1.0)])
+    scored = fit_severity(docs, labels, weight_col="stands_for").score(docs).first().toxicity
+    assert [scored.severity, *scored[-1]] == pytest.approx([0.4, 0.7, 0.2, 0.1], abs=2e-3)
+
+
 @pytest.mark.parametrize("labels, grade", [([], 0), ([(1, 2)], 2)])
 def test_without_two_grades_every_text_gets_the_same(frame, labels, grade):
     docs = frame(DOCS, [(1, "words"), (2, None)])
