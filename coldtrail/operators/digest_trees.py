@@ -12,14 +12,12 @@ import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.encoding import chained_sha256, record_hash
 from coldtrail.functions.sql import named
-from coldtrail.operators.folds import fold_in_order, split_off_floods
-from coldtrail.sources.cursors import joined_bytes
+from coldtrail.operators.folds import PlainRows, fold_in_order, split_off_floods
 
 #: A range spans 2 ** RANGE_BITS offsets. Stored trees depend on it.
 RANGE_BITS = 12
@@ -37,17 +35,17 @@ class _RangeNode:
     """Hashes the leaves of one range, given rows of leaf, number of records, offset and then the position."""
 
     def __init__(self) -> None:
-        self._digest, self._numbers = hashlib.sha256(), []
+        self._digest, self._records, self._bounds, self._opens, self._closes = hashlib.sha256(), 0, [], None, None
 
-    def write(self, rows: pa.RecordBatch) -> None:
-        hashes, *numbers = rows.columns
-        self._digest.update(joined_bytes(hashes))
-        self._numbers.append(np.array([column.to_numpy() for column in numbers]))
+    def write(self, rows: tuple) -> None:
+        hashes, records, offsets, *position = rows
+        self._digest.update(hashes)
+        self._records += sum(records)
+        self._bounds += min(offsets), max(offsets)
+        self._opens, self._closes = self._opens or [part[0] for part in position], [part[-1] for part in position]
 
     def close(self) -> tuple:
-        records, offsets, *position = np.concatenate(self._numbers, axis=1).tolist()
-        opens, closes = ([part[end] for part in position] for end in (0, -1))
-        return sum(records), min(offsets), max(offsets), opens, closes, self._digest.hexdigest()
+        return self._records, min(self._bounds), max(self._bounds), self._opens, self._closes, self._digest.hexdigest()
 
 
 def range_nodes(
@@ -71,8 +69,8 @@ def range_nodes(
     rows = calm.select("*", *named(records="1L")).union(flood)
     numbered = rows.select("*", *named(range_no=f"shiftright({offset}, {RANGE_BITS})"))
 
-    def arrange(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.select(["record_hash", "records", offset, *order])
+    def arrange(batch: pa.RecordBatch) -> PlainRows:
+        return PlainRows(*(batch[name] for name in ("record_hash", "records", offset, *order)))
 
     return fold_in_order(numbered, ["range_no", *keys], order, _RangeNode, RANGE_NODE, encode=arrange)
 
@@ -99,8 +97,11 @@ class DigestTree(NamedTuple):
 
     @classmethod
     def above(cls, ranges: DataFrame, keys: Sequence[str]) -> "DigestTree":
-        branches = _parents(ranges.repartition(*keys), keys, f"shiftright(range_no, {RANGE_BITS})")
-        return cls(_parents(branches, keys, "0L").drop("range_no", "opens", "closes"), ranges)
+        """A group's only range is its root too."""
+        placed = ranges.select("*", *named(alone=f"count(*) OVER (PARTITION BY {', '.join(keys)}) = 1"))
+        branches = _parents(placed.where("NOT alone"), keys, f"shiftright(range_no, {RANGE_BITS})")
+        root = [*keys, "records", "first_offset", "last_offset", "digest"]
+        return cls(placed.where("alone").select(*root).union(_parents(branches, keys, "0L").select(*root)), ranges)
 
 
 def differing_ranges(

@@ -8,7 +8,7 @@ task then only streams those files into the hash. To compare two copies, :mod:`d
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from itertools import groupby, zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,9 +18,9 @@ from coldtrail.functions.encoding import chained_sha256, record_hash
 from coldtrail.functions.sql import named
 from coldtrail.functions.times import utc_day
 from coldtrail.operators.digest_trees import RANGE_BITS, RANGE_NODE, DigestTree
-from coldtrail.operators.folds import fold_in_order, without_floods
+from coldtrail.operators.folds import PlainRows, fold_in_order, without_floods
 from coldtrail.sources.archive import ARCHIVE_ORDER, Archive
-from coldtrail.sources.cursors import each_sha256, joined_bytes
+from coldtrail.sources.cursors import each_sha256
 from coldtrail.sources.files import Files
 from coldtrail.sources.record_bytes import CONTENT, canonical_records
 from coldtrail.sources.tables import PARTITION
@@ -41,26 +41,27 @@ class _Run:
 
     RETURNS = "digest STRING, run_file STRING"
 
-    def __init__(self, files: Files | None, counted: Sequence[str]):
-        self._name, self._digest, self._counted, self._parts = files and uuid.uuid4().hex, hashlib.sha256(), counted, []
+    def __init__(self, files: Files | None):
+        self._name, self._digest, self._parts = files and uuid.uuid4().hex, hashlib.sha256(), []
         self._file = files and files.create(self._name)
 
     @staticmethod
-    def prepare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows
+    def arrange(data: pa.Array, *columns: pa.Array) -> PlainRows:
+        """The columns are the offsets, the timestamps, and the conditions to count."""
+        return PlainRows(data, *columns)
 
-    def write(self, rows: pa.RecordBatch) -> None:
-        (self._file.write if self._file else self._digest.update)(joined_bytes(rows["data"]))
-        stamps, offsets = rows["timestamp_ms"].to_numpy(), rows["offset"].to_numpy()
-        counts = (rows[name].true_count for name in self._counted)
-        self._parts.append((len(rows), stamps.min(), stamps.max(), offsets.min(), offsets.max(), *counts))
+    def write(self, rows: tuple) -> None:
+        data, offsets, stamps, *conditions = rows
+        (self._file.write if self._file else self._digest.update)(data)
+        counts = [met.count(True) for met in conditions]
+        self._parts.append((len(offsets), min(stamps), max(stamps), min(offsets), max(offsets), *counts))
 
     def close(self) -> tuple:
         if self._file:
             self._file.commit()
-        combiners = [*_MEASURES.values(), *[sum] * len(self._counted)]
-        measures = (int(combine(values)) for combine, values in zip(combiners, zip(*self._parts)))
-        return *measures, None if self._file else self._digest.hexdigest(), self._name
+        measured = zip_longest(_MEASURES.values(), zip(*self._parts), fillvalue=sum)
+        digest = None if self._file else self._digest.hexdigest()
+        return *[combine(own) for combine, own in measured], digest, self._name
 
 
 class _RunWithRanges(_Run):
@@ -68,17 +69,17 @@ class _RunWithRanges(_Run):
 
     RETURNS = f"{_Run.RETURNS}, ranges ARRAY<STRUCT<range_no BIGINT, {RANGE_NODE}>>"
 
-    def __init__(self, files: Files | None, counted: Sequence[str]):
-        super().__init__(files, counted)
+    def __init__(self, files: Files | None):
+        super().__init__(files)
         self._leaves = []
 
     @staticmethod
-    def prepare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.append_column("leaf", each_sha256(rows["data"]))
+    def arrange(data: pa.Array, *columns: pa.Array) -> PlainRows:
+        return PlainRows(data, *columns, each_sha256(data))
 
-    def write(self, rows: pa.RecordBatch) -> None:
-        super().write(rows)
-        self._leaves += zip(rows["offset"].to_numpy().tolist(), rows["leaf"].to_numpy(zero_copy_only=False))
+    def write(self, rows: tuple) -> None:
+        super().write(rows[:-1])
+        self._leaves += zip(rows[1], rows[-1])
 
     def close(self) -> tuple:
         ranges = []
@@ -105,7 +106,7 @@ class _Chain:
 
 
 class _Runs(NamedTuple):
-    """One row per run, and the function that turns them into one per group."""
+    """One row per run and, if some group has several, the function that turns them into one per group."""
 
     rows: DataFrame
     chain: Callable[[DataFrame], DataFrame] | None
@@ -135,12 +136,12 @@ def _sorted_runs(
         records = without_floods(records, keys, *order) if sizes is None else records
         records = records.join(broadcast_if_small(materialize(long)), long.drop("count").columns, "left")
 
-    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-        measured = {name: rows[name] for name in ("timestamp_ms", *counted)}
-        return sink.prepare(pa.record_batch(measured | {"offset": rows[offset], "data": canonical_records(rows, offset)}))
+    def encode(rows: pa.RecordBatch) -> PlainRows:
+        measured = (rows[name] for name in (offset, "timestamp_ms", *counted))
+        return sink.arrange(canonical_records(rows, offset), *measured)
 
     def open_run(number: int | None) -> _Run:
-        return sink(None if number is None else Files(uri), list(counted))
+        return sink(None if number is None else Files(uri))
 
     def chain(runs: DataFrame) -> DataFrame:
         files = runs.where("run_file IS NOT NULL").select(*keys, "run_no", "run_file")
@@ -174,7 +175,8 @@ def day_digests(log: DataFrame) -> DataFrame:
 
 def day_digests_and_tree(log: DataFrame) -> tuple[DataFrame, DigestTree]:
     """:func:`day_digests`, and the tree that copies of the log are compared with, from one read of the values."""
-    runs = _sorted_runs(with_day(log), PARTITION_DAY, ["record_offset"], "record_offset", {}, sink=_RunWithRanges).stored()
+    offset = "record_offset"
+    runs = _sorted_runs(with_day(log), PARTITION_DAY, [offset], offset, {}, sink=_RunWithRanges).stored()
     return runs.groups(), DigestTree.above(runs.rows.selectExpr(*PARTITION_DAY, "inline(ranges)"), PARTITION_DAY)
 
 

@@ -7,7 +7,7 @@ sink, batch by batch, so that no group is ever held in memory.
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from coldtrail.functions.sql import named, quoted
-from coldtrail.sources.cursors import joined_bytes
+from coldtrail.sources.cursors import binary_buffer, joined_bytes
 from coldtrail.sources.files import Files
 from coldtrail.sources.folder import Folder, spread
 
@@ -30,12 +30,30 @@ MAX_FLOODS = 100_000
 class Sink(Protocol):
     """Takes one group's rows."""
 
-    def write(self, rows: pa.RecordBatch) -> None: ...
+    def write(self, rows: Any) -> None:
+        """The next slice of a batch, or of what the batch was encoded as."""
 
     def close(self) -> tuple:
         """The group's result."""
 
 
+class PlainRows:
+    """A batch's bytes and a few narrow columns as Python objects, which cost far less to cut into many small groups."""
+
+    def __init__(self, data: pa.Array, *columns: pa.Array):
+        self._data, edges = binary_buffer(data)
+        self._edges = edges.tolist()
+        self._columns = [column.to_numpy(zero_copy_only=False).tolist() for column in columns]
+
+    def __getitem__(self, part: slice) -> tuple:
+        """Some rows' bytes end to end, and then a list for each column."""
+        data = self._data[self._edges[part.start] : self._edges[part.stop]]
+        return data, *[column[part] for column in self._columns]
+
+
+Encoder = Callable[[pa.RecordBatch], pa.RecordBatch | PlainRows]
+
+
 def split_off_floods(records: DataFrame, keys: Sequence[str], offset: str) -> tuple[DataFrame, DataFrame]:
     """The ordinary rows, and those among which an offset comes so often that they must not all meet in one task.
 
@@ -72,7 +90,7 @@ def fold_in_order(
     open_sink: Callable[..., Sink],
     returns: str,
     arguments: Sequence[str] = (),
-    encode: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
+    encode: Encoder = lambda batch: batch,
     weighty: bool = False,
 ) -> DataFrame:
     """Bring each group's rows to one task for :func:`fold_in_place`. ``weighty`` rows are small but stand for much."""
@@ -87,7 +105,7 @@ def fold_in_place(
     open_sink: Callable[..., Sink],
     returns: str,
     arguments: Sequence[str],
-    encode: Callable[[pa.RecordBatch], pa.RecordBatch],
+    encode: Encoder,
 ) -> DataFrame:
     """Write the rows that a task has of each group to ``open_sink(*arguments)``, in order and through ``encode``.
 
@@ -114,12 +132,12 @@ def fold_in_place(
             given = [heads[name][len(head) :].to_pylist() for name in arguments]
             borders = [*starts.tolist(), len(batch)]
             if borders[0]:
-                sink.write(encoded[: borders[0]])
+                sink.write(encoded[0 : borders[0]])
             for (start, end), *values in zip(pairwise(borders), *given):
                 if sink:
                     results.append(sink.close())
                 sink = open_sink(*values)
-                sink.write(encoded.slice(start, end - start))
+                sink.write(encoded[start:end])
             yield finished(heads, results)
             last, head = [seen[-1:]], [heads[-1:]]
         if sink:

@@ -34,7 +34,8 @@ def folder_locks(sealed: Archive, mode: str, listing: DataFrame | None = None) -
 def lock_report(sealed: Archive, locks: DataFrame) -> DataFrame:
     """Per backup, the tallies of its :func:`folder_locks`, and the sealed records that are absent or not locked."""
     stored = named(objects="count(*)", locked="count_if(locked)", exposed_bytes=total("stored_bytes", "NOT locked"))
-    listed = named(missing_objects="count_if(locked IS NULL)", exposed_records=total("record_count", "locked IS NOT TRUE"))
+    exposed = total("record_count", "locked IS NOT TRUE")
+    listed = named(missing_objects="count_if(locked IS NULL)", exposed_records=exposed)
     entries = sealed.entries.join(locks, ["backup_id", "object_key"], "left")
     return (
         sealed.backups.select("backup_id")

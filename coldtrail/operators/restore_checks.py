@@ -137,7 +137,8 @@ def records_in_reach(log: DataFrame, restore_runs: DataFrame, restored: DataFram
         to_ms=f"max(greatest(coalesce(window_end_ms, {MAX_BIGINT}L), {day_end(utc_day('max_ts'))}))",
     )
     reach = materialize(restore_runs.join(held, "restore_id", "left").groupBy("topic").agg(*bounds))
-    size, first, last = reach.selectExpr(broadcast_bytes(reach), "nvl(min(from_ms), 0)", "nvl(max(to_ms), 0)").collect()[0]
+    outermost = reach.selectExpr(broadcast_bytes(reach), "nvl(min(from_ms), 0)", "nvl(max(to_ms), 0)")
+    size, first, last = outermost.collect()[0]
     nearby = log.where(log["timestamp_ms"].between(first, last)).join(broadcast_if_small(reach, size), "topic")
     return nearby.where("timestamp_ms BETWEEN from_ms AND to_ms")
 

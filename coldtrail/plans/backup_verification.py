@@ -168,9 +168,10 @@ def verify_backups(
     """Decide :data:`BACKUP_GATES` for every backup. Damage fails gates; it never stops the job.
 
     Each object is read once, and only hashes of its records are shuffled. Days that differ from the source are stored
-    as ``differing_days``, and the offsets at fault as ``differing_ranges``. ``checksums_only`` decodes nothing and leaves
-    out the gates that need it. With a stored ``baseline`` the log is not read again. The gate on the manifest's anchor
-    is stored beside the others.
+    as ``differing_days``, and the offsets at fault as ``differing_ranges``.
+
+    ``checksums_only`` decodes nothing and leaves out the gates that need it. With a stored ``baseline`` the log is not
+    read again. The gate on the manifest's anchor is stored beside the others.
     """
     archive = archive.parsed()
     marks = watermarks(tables.partition_marks)
@@ -201,12 +202,14 @@ def verify_backups(
             return decide([documented, checksum_evidence(archive.store.fingerprint(archive.entries))])
         archived, source, documented, _ = together(tables.spark, from_archive, from_source, *paperwork)
         compared = object_checks.content_compare(archive.backups, archived.roots, source.roots, expected)
-        days = version.write("differing_days", compared.where("status NOT IN ('same', 'partial')").drop("archive_digest"))
+        days = compared.where("status NOT IN ('same', 'partial')").drop("archive_digest")
+        days = version.write("differing_days", days)
         suspects = days.join(archive.backups.select("backup_id", "topic"), "backup_id")
+        ranges = differing_ranges(suspects, source, PARTITION_DAY, archived, BACKUP_DAY)
         return together(
             tables.spark,
             lambda: decide([documented, *object_evidence(version.read("objects")), _content_evidence(days)]),
-            lambda: version.write("differing_ranges", differing_ranges(suspects, source, PARTITION_DAY, archived, BACKUP_DAY)),
+            lambda: version.write("differing_ranges", ranges),
         )[0]
 
 

@@ -69,7 +69,8 @@ def _paperwork(tables: Tables, working: Archive, verified: DataFrame) -> DataFra
     if "run_id" in main.columns:
         reports = main.join(validation_reports(tables.evidence_files), ["run_id", "backup_id"], "left")
     else:
-        reports = main.join(verified.select("topic", "passed", *named(result_line="'see verification'")), "topic", "left")
+        stand_ins = verified.select("topic", "passed", *named(result_line="'see verification'"))
+        reports = main.join(stand_ins, "topic", "left")
     return reports.select("topic", "result_line", *named(validated="passed"), "anchor_sha256")
 
 

@@ -121,7 +121,8 @@ def _day_evidence(tables: Tables, restored: DigestTree, expected: Expectation, v
     days = compare_days(tables, restored, expected).where("status IN ('explained', 'unexplained')")
     days = version.write("differing_days", days)
     suspects = days.join(tables.restore_runs, "restore_id")
-    version.write("differing_ranges", differing_ranges(suspects, expected.source, PARTITION_DAY, restored, RESTORED_DAY))
+    ranges = differing_ranges(suspects, expected.source, PARTITION_DAY, restored, RESTORED_DAY)
+    version.write("differing_ranges", ranges)
     return _observe(
         days,
         "partition %s, %s: %s of %s records restored, %s predicted missing",
@@ -176,7 +177,8 @@ def verify_restores(tables: Tables, out: Folder, origin: Origin) -> DataFrame:
     sample. No value is shuffled but the sample's. Days that differ from the source are stored as ``differing_days``,
     and the offsets at fault as ``differing_ranges``.
     """
-    with Versions(out).publish() as version, in_background(tables.spark, lambda: Expectation.of(tables, origin)) as expected:
+    expectation = in_background(tables.spark, lambda: Expectation.of(tables, origin))
+    with Versions(out).publish() as version, expectation as expected:
         outlined = materialize(restore_checks.outline(tables.restored_records))
         checks, *evidence = together(
             tables.spark,

@@ -200,7 +200,8 @@ def prune_gate(
         )
         if copies.locks is not None:
             listed = version.write("locks", locks.folder_locks(sealed, policy.lock_mode, copies.locks))
-            evidence.append(locks.lock_evidence(sealed, listed, "sealed_verified").withColumnRenamed("backup_id", "topic"))
+            locked = locks.lock_evidence(sealed, listed, "sealed_verified")
+            evidence.append(locked.withColumnRenamed("backup_id", "topic"))
         if approved:
             write_tables(version / _APPROVED, **approved._asdict())
             changes = retention.prediction_changes(approved.segments, version.read("segments"))

@@ -11,7 +11,7 @@ from coldtrail.plans.baseline import open_baseline
 from coldtrail.policy import DEFAULT_POLICY, Policy
 from coldtrail.sources.archive import Archive, sealed_archive, working_archive
 from coldtrail.sources.tables import Tables
-from coldtrail.workspace import output_folder
+from coldtrail.workspace import output_folder, together
 
 
 def _working(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> Archive:
@@ -111,7 +111,9 @@ def archive_record_scan(
 def archive_content_compare(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Compare each archive's decoded content with the source, per partition and day."""
     archive, tables = _working(spark, data_dir, archive_dir), Tables.in_folder(spark, data_dir)
-    archived, source = archive_digests(archive, object_checks.BACKUP_DAY), day_digests(tables.log_records)
+    archived, source = together(
+        spark, lambda: archive_digests(archive, object_checks.BACKUP_DAY), lambda: day_digests(tables.log_records)
+    )
     return object_checks.content_compare(archive.backups, archived, source, _expected_offsets(archive, tables))
 
 

@@ -14,11 +14,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+    # Outputs have their own mark of completion.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-# Some kernels stall a loopback TCP connection that is full in both directions, as the one to a Python worker is
-# with wide records. On a cluster, also point spark.python.unix.domain.socket.dir at a short path.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+LOCAL_SETTINGS = {
+    # Some kernels stall a loopback TCP connection that is full in both directions, as the one to a Python worker is
+    # with wide records. On a cluster, also point spark.python.unix.domain.socket.dir at a short path.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Batch jobs want throughput, not short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -49,6 +49,6 @@ class EntryLog:
 
     @contextmanager
     def checkpoint(self) -> Iterator[Folder]:
-        """A version for all ``entries`` and ``frontiers``, with nothing held, that takes the place of the log so far."""
+        """A version for all ``entries`` and ``frontiers``, with nothing held, that replaces the log so far."""
         with self._versions.publish(batch_id=self._versions.last_batch_id()) as version:
             yield version

@@ -124,7 +124,7 @@ class Folder:
         return self._each_file(dealt, [key], "content", BinaryType(), Files.read)
 
     def with_texts(self, rows: DataFrame, **keys: str) -> DataFrame:
-        """Add a column for each keyword, with the text of the file that its expression names; null if it is missing."""
+        """Add a column per keyword, with the text of the file that its expression names; null if it is missing."""
         uri, names, count = self.uri, list(keys), len(rows.columns)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,8 @@ class Folder:
             return batches
 
         keyed = spread(rows.selectExpr("*", *(f"{key} AS _{name}" for name, key in keys.items())))
-        found = keyed.mapInArrow(read, StructType([*keyed.schema, *(StructField(name, BinaryType()) for name in names)]))
+        contents = (StructField(name, BinaryType()) for name in names)
+        found = keyed.mapInArrow(read, StructType([*keyed.schema, *contents]))
         return found.select(*found.columns[:count], *(found[name].cast("string") for name in names))
 
     def with_size(self, rows: DataFrame, key: str) -> DataFrame:

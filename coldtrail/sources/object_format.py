@@ -331,7 +331,8 @@ class _Frames:
         """The hash of each record's canonical bytes, for owners that have a ``partition_no``."""
         names = ("record_offset", "timestamp_ms", "record_key", "record_value", "headers")
         records = {name: getattr(self, name)(rows) for name in names}
-        return each_sha256(canonical_records(records | {"partition_no": self._owners["partition_no"].take(self.owner[rows])}))
+        records["partition_no"] = self._owners["partition_no"].take(self.owner[rows])
+        return each_sha256(canonical_records(records))
 
 
 def _opened(contents: Iterable[Content | None]) -> Iterator[dict[int, _Object]]:
@@ -373,7 +374,10 @@ def decode_contents(
     for group in _opened(contents):
         own = pa.record_batch([column.take(list(group)) for column in owners.columns], owners.column_names)
         for frames in _located(group, own):
-            described = (pa.array([getattr(item, name) for item in group.values()], kind) for name, kind in object_columns.items())
+            described = (
+                pa.array([getattr(item, name) for item in group.values()], kind)
+                for name, kind in object_columns.items()
+            )
             facts = [*own.columns, *described]
             for rows in frames.slices():
                 fields = (getattr(frames, name)(rows) for name in frame_columns)
@@ -405,4 +409,5 @@ def decode_objects(
             yield from decode_contents(batch.select(kept.names), contents, columns, keep_frameless)
 
     object_columns, frame_columns = _column_types(columns)
-    return objects.mapInArrow(decode, StructType([*kept, *from_arrow_schema(pa.schema(object_columns | frame_columns))]))
+    added = from_arrow_schema(pa.schema(object_columns | frame_columns))
+    return objects.mapInArrow(decode, StructType([*kept, *added]))

@@ -1,6 +1,6 @@
 """A batch of records as bytes, for the tasks that hash or compress them anyway.
 
-Headers of any number are encoded by Arrow's own kernels. In Spark that takes a lambda, which would move the whole stage,
+Headers of any number are encoded by Arrow's own kernels. In Spark that takes a lambda, which would move the stage,
 values and all, out of generated code.
 """
 

@@ -77,7 +77,7 @@ class Versions:
         return [self._folder_of(n) for n in self._numbers() if n < max(needed, default=0) and n not in needed]
 
     def expire(self) -> None:
-        """Remove the superseded versions that this very program made. Results that read them must have been consumed."""
+        """Remove the superseded versions that this very program made. No result may still be reading them."""
         for folder in self.superseded():
             if folder.uri in _claimed_here:
                 folder.files.delete_all()
@@ -102,7 +102,8 @@ class Versions:
         if folding:
             marker |= {"replaces_from": folding[-1].replaces_from, "tier": folding[-1].tier + 1}
         others = () if whole else (version for version in self._in_force() if version not in folding)
-        if any(other.replaces_from <= number and other.number >= marker.get("replaces_from", number) for other in others):
+        first = marker.get("replaces_from", number)
+        if any(other.replaces_from <= number and other.number >= first for other in others):
             raise ConcurrentChange(f"another job changed {self.folder.uri} while version {number} was written")
         self._folder_of(number).files.write(_MARKER, json.dumps(marker).encode())
 
@@ -120,7 +121,7 @@ class Versions:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)))
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
-        """All current rows of a table that is replaced whole or only appended to. With a ``schema`` it may be absent."""
+        """All current rows of a table that is replaced whole or appended to. With a ``schema`` it may be absent."""
         return self._read(table, self.current(), schema)
 
     def read_latest(self, table: str, schema: str | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
     def unseen(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Where ranges begin and end, in turn. Ends that meet cancel out.
         borders = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", "<i8"))
-        fresh = firsts(pd.concat(firsts(part[np.searchsorted(borders, places(part), "right") % 2 == 0]) for part in parts))
+        outside = (part[np.searchsorted(borders, places(part), "right") % 2 == 0] for part in parts)
+        fresh = firsts(pd.concat(map(firsts, outside)))
         if len(fresh):
             borders = np.setxor1d(borders, np.setxor1d(places(fresh), places(fresh) + 1))
             state.update((zlib.compress(np.diff(borders, prepend=0).astype("<i8").tobytes()),))

@@ -35,7 +35,7 @@ _ADDED_HEADERS = 2
 
 
 def advance_frontiers(frontiers: DataFrame, records: DataFrame) -> DataFrame:
-    """Per partition, the frontier that it ``had`` and the new ``frontier``: the first offset from there on that is absent.
+    """Per partition, the frontier that it ``had`` and the new ``frontier``: the first absent offset from there on.
 
     A new partition starts at its least offset.
     """

@@ -132,7 +132,8 @@ def _update_alerts(records: DataFrame, batch_id: int | None, out: Folder) -> Non
         before.where(unmoved).select(*PARTITION, *_LAG),
         alerts.select(*PARTITION, "newest_offset").union(records.select(*RECORD)),
     ]
-    totals = named(newest_offset="max(newest_offset)", **{name: f"{combine}({name})" for name, (combine, _) in _LAG.items()})
+    combined = {name: f"{combine}({name})" for name, (combine, _) in _LAG.items()}
+    totals = named(newest_offset="max(newest_offset)", **combined)
     summed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy(*PARTITION).agg(*totals)
     judged = summed.fillna(0, ["lag_records", "at_risk_records"]).join(horizons, PARTITION, "left")
     alerts = judged.select("*", *named(alert=_ALERT)).select(*alerts.columns)

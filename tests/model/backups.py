@@ -122,7 +122,8 @@ def archive_repair(estate):
         for partition in {*marks, *copy.partitions}:
             entries, records = copy.partitions.get(partition, []), estate.log.get((name, partition), [])
             kept = [entry for entry in entries if is_kept(entry, entries, records)]
-            spans = [(s["start_offset"], s["end_offset"]) for s in [*map(vars, kept), *copy.ranges(partition, "pruned")]]
+            taken = [*map(vars, kept), *copy.ranges(partition, "pruned")]
+            spans = [(item["start_offset"], item["end_offset"]) for item in taken]
             low, high = marks.get(partition, (0, 0))
             expected = (record for record in records if copy.starts.get(partition, low) <= record.offset < high)
             objects += [(entry.start_offset, False, entry.records) for entry in kept]

@@ -16,7 +16,7 @@ from coldtrail.queries import streams
 from coldtrail.sources import versions
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.kafka import KafkaCluster
-from coldtrail.sources.tables import PARTITION, Tables
+from coldtrail.sources.tables import PARTITION, SCHEMAS, Tables
 from coldtrail.sources.versions import Versions
 from coldtrail.streaming import deliveries, monitoring, restore_consumer, runner
 from coldtrail.streaming.incremental_backup import IncrementalBackup
@@ -75,7 +75,8 @@ def test_every_record_is_archived_exactly_once(feed, awkward, out):
 def test_records_wait_at_a_hole_and_late_ones_are_written_into_their_place(spark, tmp_path, out, setting, monkeypatch):
     def batch(*offsets):
         deliver(tmp_path, "log_records", offsets[0], [log_row("t", held[offset]) for offset in offsets])
-        backup.start(runner.follow_table(spark, "log_records", str(tmp_path / "log_records.parquet"))).awaitTermination()
+        log = runner.follow_table(spark, "log_records", str(tmp_path / "log_records.parquet"))
+        backup.start(log).awaitTermination()
         return sorted(row.record_offset for row in backup.log.held().collect())
 
     def objects_in(manifest):
@@ -86,7 +87,8 @@ def test_records_wait_at_a_hole_and_late_ones_are_written_into_their_place(spark
         return [[with_bookkeeping(held[offset]) for offset in offsets] for offsets in objects]
 
     monkeypatch.setattr(versions, "FOLDED_TOGETHER", 2)
-    held, backup = [record(offset, headers=[("x-original-offset", b"own")]) for offset in range(12)], IncrementalBackup(out)
+    held = [record(offset, headers=[("x-original-offset", b"own")]) for offset in range(12)]
+    backup = IncrementalBackup(out)
     with setting(runner.EXPIRY_SETTING, "true"):
         assert batch(2, 3, 5, 9) == [5, 9]
         assert batch(4, 7, 3) == [7, 9]
@@ -103,10 +105,10 @@ def test_records_wait_at_a_hole_and_late_ones_are_written_into_their_place(spark
     assert backup.folder.files.read("backups/t/manifest.sha256").decode() == sha(second)
 
 
-def test_a_stream_from_a_cluster_is_verified_sealed_and_gated_topic_by_topic(spark, data_dir, tmp_path, out, monkeypatch):
+def test_a_clusters_stream_is_verified_sealed_and_gated_topic_by_topic(spark, data_dir, tmp_path, out, monkeypatch):
     def read_files_instead(cluster, reader, **options):
         requested.append(options)
-        return reader.schema(Tables.in_folder(spark, tables).log_records.schema).parquet(f"{tmp_path}/log_records.parquet")
+        return reader.schema(SCHEMAS["log_records"]).parquet(f"{tmp_path}/log_records.parquet")
 
     topics, requested = sound_topics("sound", "holed", "drifted"), []
     topics["holed"]["log_records"].pop(3)
