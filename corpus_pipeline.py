@@ -2,6 +2,10 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns of ``documents``.
+
+Every stage reads texts whole, however long, and gives no rows for no rows. Further columns pass through all stages but
+the last, whatever their names. Repeated rows share their fate, until the second stage leaves one of them; wherever
+documents tie, the least id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
