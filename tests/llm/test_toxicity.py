@@ -1,5 +1,8 @@
 """Ordinal regression on known models, and on texts with insults that are made up for the test."""
 
+from collections import Counter
+from itertools import compress
+
 import numpy as np
 import pytest
 
@@ -40,6 +43,50 @@ def test_held_out_texts_get_their_grade_however_long_they_are(frame, documents,
         assert (severity, probability) == pytest.approx((np.dot(shares, [0, 1, 3, 4]), 1 - shares[0]))
 
 
+def plain_features(word):
+    return [word, *(word[:letters] + "*" for letters in range(3, min(len(word), 7) + 1))]
+
+
+def brute_force(texts, grades):
+    """Each text's probability of each of three grades, by counting strings and searching one parameter at a time."""
+    uses = [Counter(feature for word in set(text.split()) for feature in plain_features(word)) for text in texts]
+    in_all, in_toxic = sum(uses, Counter()), sum(compress(uses, grades), Counter())
+    share = in_toxic.total() / in_all.total()
+
+    def tells(feature):
+        toxic, n = in_toxic[feature], in_all[feature]
+        cells = [(toxic, n * share), (n - toxic, n * (1 - share))]
+        return toxic > n * share and 2 * sum(seen * np.log(seen / due) for seen, due in cells if seen) >= 15
+
+    telling = list(filter(tells, in_all))
+    counts = [Counter(feature for word in text.split() for feature in plain_features(word)) for text in texts]
+    matrix = np.log1p([[own[feature] for feature in telling] for own in counts])
+
+    def shares(point):
+        return np.diff(1 / (1 + np.exp((matrix @ point[2:])[:, None] - np.sort(point[:2]))), prepend=0, append=1)
+
+    def loss(point):
+        return np.hypot(point[2:], 0.01).sum() - np.log(shares(point)[np.arange(len(texts)), grades] + 1e-300).sum()
+
+    point = np.array([0.0, 1.0] + [0.0] * len(telling))
+    for step in 0.5 ** np.arange(12):
+        moves = step * np.vstack([np.eye(len(point)), -np.eye(len(point))])
+        while loss(best := min(point + moves, key=loss)) < loss(point):
+            point = best
+    return len(telling), shares(point)
+
+
+def test_the_whole_model_equals_a_brute_force_fit(frame, rng):
+    grades = [number % 4 % 3 for number in range(160)]
+    insults = [["zo"] * rng.randint(0, 2 * grade) + ["grx"] * rng.randint(0, grade) for grade in grades]
+    texts = [" ".join([prose(rng, 6), *own]) for own in insults]
+    docs = frame(DOCS, enumerate(texts))
+    model, (n_features, shares) = fit_severity(docs, frame(GRADES, enumerate(grades))), brute_force(texts, grades)
+    assert len(model.features) == n_features > 0
+    found = [row.toxicity.grade_probabilities for row in model.score(docs).orderBy("doc_id").collect()]
+    assert np.array(found) == pytest.approx(shares, abs=5e-3)
+
+
 def test_equal_texts_get_the_weighted_shares_of_their_grades(frame):
     docs = frame(DOCS, [(number, "same words") for number in range(4)])
     labels = frame(f"{GRADES}, stands_for DOUBLE", [(0, 0, 6.0), (1, 0, None), (2, 1, 2.0), (3, 2, 1.0)])
