@@ -20,9 +20,9 @@ def offset_bit(offset: str) -> str:
     return f"shiftleft(1L, int({offset} & 63))"
 
 
-def offset_set(rows: DataFrame, keys: Sequence[str], offset: str = "record_offset") -> DataFrame:
-    """Per key and ``word``, the ``bits`` of the offsets that occur."""
-    bits = named(bits=f"bit_or({offset_bit(offset)})")
+def offset_set(rows: DataFrame, keys: Sequence[str], offset: str = "record_offset", **aggregates: str) -> DataFrame:
+    """Per key and ``word``, the ``bits`` of the offsets that occur, and any further aggregates of their rows."""
+    bits = named(bits=f"bit_or({offset_bit(offset)})", **aggregates)
     return rows.groupBy(*keys, *named(word=f"shiftright({offset}, 6)")).agg(*bits)
 
 

@@ -1,8 +1,9 @@
 """Bring archived records back as new topics, each source record once and in source order.
 
 Objects are decoded once. A narrow look at the frames tells which offsets come back; from that, every chunk of a
-partition knows its first new offset. The records can then be numbered chunk by chunk, with a single shuffle and
-no task that sees a whole partition.
+partition knows its first new offset. Where a chunk has neither hole nor repeat, as nearly all have, a record's new
+offset follows from its old one, and it is written by the task that reads it. Only the other chunks are shuffled, and no
+task sees a whole partition.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,11 @@ from coldtrail.operators.ordered import chunk_of
 from coldtrail.policy import Policy, TimeWindow
 from coldtrail.sources.archive import ARCHIVE_ORDER, RECORD_COLUMNS, Archive
 from coldtrail.sources.manifests import snapshot_offsets
+from coldtrail.workspace import broadcast_if_small, materialize
 
 TARGET_PARTITION = ["target_topic", "partition_no"]
 TARGET_ENTRY = [*TARGET_PARTITION, "start_offset"]
+_TARGET_CHUNK = [*TARGET_PARTITION, "_chunk"]
 WINDOW = ["window_start_ms", "window_end_ms"]
 EXACT_DAYS = ["exact_from", "exact_to"]
 REQUEST = ["backup_id", "topic", "target_topic", *WINDOW, *EXACT_DAYS]
@@ -63,42 +66,54 @@ def window_frames(archive: Archive, selected: DataFrame) -> DataFrame:
 
 
 def index_frames(frames: DataFrame) -> DataFrame:
-    """Per object found and ``day``, its ``status`` and the set of its offsets inside the window."""
-    dated = frames.select("*", *named(day=f"if(inside, {utc_day()}, NULL)"))
-    return offset_set(dated, [*TARGET_ENTRY, "status", "day"], "if(inside, record_offset, NULL)")
+    """Per object found and ``day``, its ``status`` and the set of its offsets inside the window, with their span."""
+    dated, offset = frames.select("*", *named(day=f"if(inside, {utc_day()}, NULL)")), "if(inside, record_offset, NULL)"
+    span = {"frames": "count_if(inside)", "first_offset": f"min({offset})", "last_offset": f"max({offset})"}
+    return offset_set(dated, [*TARGET_ENTRY, "status", "day"], offset, **span)
+
+
+def _numbered_chunks(index: DataFrame) -> DataFrame:
+    """Per chunk, its ``first_offset`` in the source, the ``base`` that this becomes, and whether it is ``unbroken``."""
+    span = named(frames="sum(frames)", first_offset="min(first_offset)", last_offset="max(last_offset)")
+    words = index.where("word IS NOT NULL").select("*", *named(_chunk=chunk_of(index.sparkSession, WORD_START)))
+    numbering = named(
+        base=f"sum(size) OVER (PARTITION BY {', '.join(TARGET_PARTITION)} ORDER BY _chunk) - size",
+        unbroken="size = frames AND size = last_offset - first_offset + 1",
+    )
+    return (
+        words.repartition(*_TARGET_CHUNK)
+        .groupBy(*_TARGET_CHUNK, "word")
+        .agg(*span, *named(bits="bit_or(bits)"))
+        .groupBy(*_TARGET_CHUNK)
+        .agg(*span, *named(size="sum(bit_count(bits))"))
+        .select(*_TARGET_CHUNK, "first_offset", *numbering)
+    )
 
 
-def renumbered_records(frames: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records inside the window with new offsets from 0; ``offsets`` is the set of their old ones.
+def renumbered_records(frames: DataFrame, index: DataFrame) -> DataFrame:
+    """The records inside the window with new offsets from 0, given their :func:`index_frames`.
 
     Of records that share a source offset, the first in archive order is taken.
     """
-    spark, in_chunk = frames.sparkSession, [*TARGET_PARTITION, "_chunk"]
-    chunk_starts = (
-        offsets.groupBy(*TARGET_PARTITION, *named(_chunk=chunk_of(spark, WORD_START)))
-        .agg(*named(size="sum(bit_count(bits))"))
-        .select(
-            *in_chunk, *named(base="sum(size) OVER (PARTITION BY target_topic, partition_no ORDER BY _chunk) - size")
-        )
-    )
-    in_order = f"OVER (PARTITION BY {', '.join(in_chunk)} ORDER BY record_offset, {', '.join(ARCHIVE_ORDER)})"
-    return (
-        frames.where("inside")
-        .select("*", *named(_chunk=chunk_of(spark, "record_offset")))
+    chunked = frames.where("inside").select("*", *named(_chunk=chunk_of(frames.sparkSession, "record_offset")))
+    placed = chunked.join(broadcast_if_small(materialize(_numbered_chunks(index))), _TARGET_CHUNK)
+    shifted = placed.where("unbroken").select("*", *named(number="record_offset - first_offset"))
+    in_order = f"OVER (PARTITION BY {', '.join(_TARGET_CHUNK)} ORDER BY record_offset, {', '.join(ARCHIVE_ORDER)})"
+    counted = (
+        placed.where("NOT unbroken")
         .select("*", *named(repeated=f"record_offset <=> lag(record_offset) {in_order}"))
         .where("NOT repeated")
-        .select("*", *named(number=f"row_number() {in_order} - 1"))
-        .join(chunk_starts, in_chunk, "left")
-        .selectExpr(
-            *TARGET_PARTITION,
-            "base + number AS target_offset",
-            "record_offset AS source_offset",
-            "timestamp_ms",
-            f"{CREATE_TIME} AS timestamp_type",
-            "record_key",
-            "record_value",
-            "headers",
-        )
+        .select(*placed.columns, *named(number=f"row_number() {in_order} - 1"))
+    )
+    return shifted.union(counted).selectExpr(
+        *TARGET_PARTITION,
+        "base + number AS target_offset",
+        "record_offset AS source_offset",
+        "timestamp_ms",
+        f"{CREATE_TIME} AS timestamp_type",
+        "record_key",
+        "record_value",
+        "headers",
     )
 
 

@@ -76,7 +76,7 @@ def write_restore(archive: Archive, requests: DataFrame, version: Folder, job: s
         index = materialize(restoring.index_frames(frames))
         stored |= write_tables(
             version,
-            records=restoring.renumbered_records(frames, merged(index, TARGET_PARTITION)),
+            records=restoring.renumbered_records(frames, index),
             skipped=unusable_objects(selected, index, TARGET_ENTRY),
         )
     finally:
