@@ -135,6 +135,27 @@ def resume_offsets(stopped: DataFrame, restored: DataFrame, keys: list[str]) ->
     return _with_target_end(matched, restored, keys).select(*stopped.columns, *resume)
 
 
+def reset_outcomes(planned: DataFrame, restored: DataFrame, keys: list[str]) -> DataFrame:
+    """Judge distinct rows of :func:`resume_offsets` by the ``committed_offset`` that their group really has, if any.
+
+    The ``outcome`` is ``applied``, ``not_reset``, ``behind``, ``ahead``, or ``out_of_range`` beyond the partition's
+    end. ``records_skipped`` and ``records_reread`` count the restored records between the two offsets.
+    """
+    ends = "stack(2, target_offset, -1, coalesce(committed_offset, target_offset), 1) AS (bound, sign)"
+    probes = materialize(_with_target_end(planned, restored, keys)).selectExpr("*", ends)
+    counted = count_below(probes, "bound", offset_set(restored, keys, "target_offset"), keys, "below")
+    judged = named(
+        outcome="""CASE WHEN committed_offset IS NULL THEN 'not_reset'
+                        WHEN committed_offset = target_offset THEN 'applied'
+                        WHEN committed_offset > target_end THEN 'out_of_range'
+                        WHEN committed_offset > target_offset THEN 'ahead' ELSE 'behind' END""",
+        records_skipped="greatest(lead, 0)",
+        records_reread="greatest(-lead, 0)",
+    )
+    leads = counted.groupBy(*planned.columns, "target_end").agg(*named(lead="sum(sign * below)"))
+    return leads.select(*planned.columns, *judged)
+
+
 def offset_translation(restore_runs: DataFrame, restored: DataFrame, group_positions: DataFrame) -> DataFrame:
     """Where each group of a restore's source topic resumes in the restored topic."""
     groups = restore_runs.select("restore_id", "topic").join(group_positions, "topic")

@@ -16,11 +16,10 @@ from coldtrail.functions.display import sentence
 from coldtrail.functions.records import record_size, source_offset
 from coldtrail.functions.sql import named
 from coldtrail.operators import restoring
-from coldtrail.operators.consumers import resume_offsets
-from coldtrail.operators.folds import write_text_files
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.ordered import running, summed
 from coldtrail.operators.restoring import BATCH_OVERHEAD, RECORD_OVERHEAD, TARGET_PARTITION
+from coldtrail.plans.group_resets import Groups, reset_groups
 from coldtrail.plans.outputs import record_gates
 from coldtrail.plans.restore import Restore, write_full_restore
 from coldtrail.plans.send_ledger import SendAttempt
@@ -153,17 +152,6 @@ def _send_waves(
         pause(max(0.0, size / bytes_per_second - (time.monotonic() - started)))
 
 
-def _write_group_resets(carried: DataFrame, held: DataFrame, version: Folder) -> None:
-    """One CSV file per group, for ``kafka-consumer-groups --reset-offsets --from-file``.
-
-    The offsets come from what the cluster really holds, and not from what it should.
-    """
-    stopped = carried.select(*TARGET_PARTITION, "group_id", *named(source_offset="snapshot_offset"))
-    resets = version.write("offsets", resume_offsets(stopped, held, TARGET_PARTITION))
-    line = "concat_ws(',', target_topic, partition_no, target_offset)"
-    write_text_files(resets, version, "'groups/' || group_id || '.csv'", TARGET_PARTITION, line).count()
-
-
 def replay(
     archive: Archive,
     out: Folder,
@@ -171,11 +159,13 @@ def replay(
     cluster: Cluster | None = None,
     bytes_per_second: int = DEFAULT_BYTES_PER_SECOND,
     pause: Callable[[float], None] = time.sleep,
+    groups: Groups | None = None,
 ) -> DataFrame:
     """Prepare a replay and, given a ``cluster``, carry it out. Returns the schedule per partition.
 
     The target topics must exist, be empty, and have the partition counts and settings in the table ``topics``.
-    Until sending has begun, every call prepares anew, so a mended archive or another policy takes effect.
+    Until sending has begun, every call prepares anew, so a mended archive or another policy takes effect. At the
+    end the consumer ``groups`` are reset by what the cluster really holds; see :func:`reset_groups`.
     """
     plans, stages = Versions(out / "prepared"), Versions(out / "waves")
     if stages.latest() is None:
@@ -191,8 +181,7 @@ def replay(
             with stages.publish() as version:
                 _stage_waves(prepared, batches, version, policy)
         _send_waves(batches, stages.latest(), held, cluster, bytes_per_second, pause)
-        with Versions(out / "group_resets").publish() as version:
-            carried = prepared.read("group_offsets").join(admitted, "target_topic")
-            _write_group_resets(carried, _held(cluster, admitted), version)
+        carried = prepared.read("group_offsets").join(admitted, "target_topic")
+        reset_groups(carried, _held(cluster, admitted), out / "group_resets", groups)
     status = admitted.select("*", *named(status="'planned'" if cluster is None else "'acknowledged'"))
     return prepared.read("schedule").join(status, "target_topic", "left").fillna({"status": "refused"})

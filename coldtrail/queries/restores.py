@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.operators import restore_checks
 from coldtrail.operators.restore_checks import outline
-from coldtrail.plans import replay, restore, restore_requests, restore_verification
+from coldtrail.plans import group_resets, replay, restore, restore_requests, restore_verification
 from coldtrail.plans.baseline import open_baseline
 from coldtrail.plans.restore_verification import Origin
 from coldtrail.policy import DEFAULT_POLICY, Policy
@@ -92,11 +92,13 @@ def live_cluster_restore(
     bytes_per_second: int = replay.DEFAULT_BYTES_PER_SECOND,
     archive_dir: str | None = None,
 ) -> DataFrame:
-    """Prepare a rate-limited replay into Kafka; it is only sent if ``bootstrap_servers`` are given."""
-    archive, cluster = _sealed(spark, data_dir, archive_dir), None
-    if bootstrap_servers is not None:
-        cluster = KafkaCluster(spark, bootstrap_servers, max_message_bytes=policy.max_message_bytes)
-    return replay.replay(archive, output_folder(spark, out), policy, cluster, bytes_per_second)
+    """Prepare a rate-limited replay into Kafka; given ``bootstrap_servers``, send it and reset the consumer groups."""
+    archive, folder = _sealed(spark, data_dir, archive_dir), output_folder(spark, out)
+    if bootstrap_servers is None:
+        return replay.replay(archive, folder, policy, bytes_per_second=bytes_per_second)
+    cluster = KafkaCluster(spark, bootstrap_servers, max_message_bytes=policy.max_message_bytes)
+    with cluster.groups() as groups:
+        return replay.replay(archive, folder, policy, cluster, bytes_per_second, groups=groups)
 
 
 def restore_drill(
@@ -174,6 +176,11 @@ def group_offset_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_verification.group_mapping(tables, outline(tables.restored_records), tables.backup_sets)
 
 
+def group_reset_check(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Prove that every consumer group of a restored backup was reset, and count what it would skip or read again."""
+    return group_resets.check_resets(Tables.in_folder(spark, data_dir), output_folder(spark, out))
+
+
 def group_offset_translation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Translate all groups' live offsets onto restored topics, to repoint consumers after a rollback."""
     tables = Tables.in_folder(spark, data_dir)

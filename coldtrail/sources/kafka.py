@@ -5,8 +5,13 @@ so they are collected; a cluster's own limit on partitions bounds them.
 """
 
 import json
+import logging
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject, JavaPackage
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.policy import DEFAULT_POLICY
@@ -49,6 +54,29 @@ def _names(topics: DataFrame) -> str:
     return ",".join(sorted(row.topic for row in topics.collect()))
 
 
+@dataclass(frozen=True)
+class KafkaGroups:
+    """Consumer groups' offsets through the admin client that comes with the connector, which cannot commit any."""
+
+    admin: JavaObject
+    #: The package ``org.apache.kafka``.
+    kafka: JavaPackage
+
+    def commit(self, group_id: str, offsets: dict[tuple[str, int], int]) -> None:
+        wanted = {
+            self.kafka.common.TopicPartition(*place): self.kafka.clients.consumer.OffsetAndMetadata(offset)
+            for place, offset in offsets.items()
+        }
+        try:
+            self.admin.alterConsumerGroupOffsets(group_id, wanted).all().get()
+        except Py4JJavaError as refusal:
+            logging.getLogger(__name__).warning("group %s was not reset: %s", group_id, refusal.java_exception)
+
+    def committed(self, group_id: str) -> dict[tuple[str, int], int]:
+        found = self.admin.listConsumerGroupOffsets(group_id).partitionsToOffsetAndMetadata().get()
+        return {(place.topic(), place.partition()): at.offset() for place, at in found.items() if at is not None}
+
+
 @dataclass(frozen=True)
 class KafkaCluster:
     spark: SparkSession
@@ -79,6 +107,13 @@ class KafkaCluster:
         """A stream of the topics, from their log start."""
         return self._read(self.spark.readStream, subscribe=_names(topics), startingOffsets="earliest")
 
+    @contextmanager
+    def groups(self) -> Iterator[KafkaGroups]:
+        kafka, options = self.spark._jvm.org.apache.kafka, self._options().items()
+        settings = {name.removeprefix("kafka."): value for name, value in options if name.startswith("kafka.")}
+        with closing(kafka.clients.admin.AdminClient.create(settings)) as admin:
+            yield KafkaGroups(admin, kafka)
+
     def send(self, records: DataFrame, batch_bytes: int) -> None:
         producer = {
             "kafka.acks": "all",

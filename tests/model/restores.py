@@ -211,6 +211,28 @@ def group_offset_translation(estate):
             yield run.restore_id, group, partition, offset, *next(unread, (target_end(records), "end"))
 
 
+def group_reset_check(estate):
+    for run in (run for run in estate.runs if run.group_id is not None and run.backup_id in estate.working):
+        positions = estate.positions(run.target_topic, "target")
+        for (group, partition), offset in estate.working[run.backup_id].snapshot.items():
+            if offset is None or offset < 0:
+                continue
+            records, committed = estate.restored.get((run.restore_id, partition), []), positions.get((group, partition))
+            unread = (
+                (at, "exact" if r.offset == offset else "next") for at, r in traced(records) if r.offset >= offset
+            )
+            planned, kind = next(unread, (target_end(records), "end"))
+            if committed is None:
+                judged = "not_reset", 0, 0
+            elif committed > planned:
+                outcome = "ahead" if committed <= target_end(records) else "out_of_range"
+                judged = outcome, sum(planned <= r.offset < committed for r in records), 0
+            else:
+                outcome = "applied" if committed == planned else "behind"
+                judged = outcome, 0, sum(committed <= r.offset < planned for r in records)
+            yield run.restore_id, group, run.target_topic, partition, offset, committed, planned, kind, *judged
+
+
 def verify_restore(estate):
     checks = (
         restore_record_checks, restore_day_compare, restore_sample_decode, schema_resolution_check, group_offset_mapping

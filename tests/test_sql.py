@@ -4,13 +4,13 @@ import duckdb
 import pytest
 
 from coldtrail.cli import COMMANDS
-from coldtrail.queries import archives_sql, backups_sql, evidence_sql, retention_sql, source_sql
+from coldtrail.queries import archives_sql, backups_sql, evidence_sql, restores_sql, retention_sql, source_sql
 from coldtrail.sources.tables import SCHEMAS
 from tests.compare import assert_rows
 
 STATEMENTS = {
     name.lower(): statement
-    for module in (archives_sql, backups_sql, evidence_sql, retention_sql, source_sql)
+    for module in (archives_sql, backups_sql, evidence_sql, restores_sql, retention_sql, source_sql)
     for name, statement in vars(module).items()
     if name.lower() in COMMANDS
 }
