@@ -9,6 +9,8 @@ Training needs only the language of whole documents: runs of their words are spl
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ HASHED_FEATURES = 1 << 18
 _AFFIX_LETTERS = (1, 2, 3, 4)
 _RUN_WORDS = (3, 40)
 _RUNS_PER_SEQUENCE = 3
+_BLOCK_WORDS = 1024
 _LEAST_LEXICON_COUNT = 3
 _RESULT_SCHEMA = """
     lang STRING, score DOUBLE,
@@ -74,7 +77,7 @@ class LanguageModel:
     def _label_texts(self, texts: pa.Array) -> pa.Array:
         written = Words.split(texts).folded(NOT_LETTERS)
         words = written.without_empty()
-        scores = (self.lexicons.features(words.spellings) @ self.weights)[words.ids]
+        scores = (self.lexicons.features(words.spellings) @ self.weights).take(words.ids, 0)
         beliefs, _, _ = forward_backward(scores, self.transitions, words.offsets)
         shares = np.column_stack([words.sum_by_text(column) for column in beliefs.T])
         shares /= np.maximum(words.lengths, 1)[:, None]
@@ -88,7 +91,7 @@ class LanguageModel:
             lang=names.take(likeliest[borders[:-1]]),
             first_word=places[borders[:-1]],
             last_word=places[borders[1:] - 1],
-            score=np.minimum(np.add.reduceat(beliefs.max(1), borders[:-1]) / np.diff(borders), 1),
+            score=np.minimum(np.add.reduceat(_row_maxima(beliefs), borders[:-1]) / np.diff(borders), 1),
         )
         return as_struct(
             lang=names.take(np.where(words.lengths, shares.argmax(1), len(self.languages))),
@@ -134,38 +137,87 @@ def fit_languages(
 
 
 def forward_backward(
-    scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+    scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, block_words: int = _BLOCK_WORDS
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Each word's label probabilities, the expected count of each transition, and the summed log partition function.
 
-    ``scores`` has a row per word and a column per label, and ``offsets`` cut it into chains. All chains advance
-    together, longest first, so that each step is one matrix product.
+    ``scores`` has a row per word and a column per label, and ``offsets`` cut it into chains. Chains are cut into
+    blocks, and all blocks advance together, longest first, so that each step is one matrix product. A block is told
+    exactly what the rest of its chain implies, so ``block_words`` only changes the speed.
     """
-    lengths = np.diff(offsets)
-    alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    steps, chains = expand(alive)
-    order, starts = offsets[np.argsort(-lengths, kind="stable")][chains] + steps, offsets_of(alive).tolist()
-    peaks = scores.max(1, keepdims=True)
-    potentials, moves = np.exp((scores - peaks)[order], dtype=np.float64), np.exp(transitions)
-    forward, backward, scales = potentials.copy(), np.ones_like(potentials), np.ones((len(order), 1))
-    ones = np.ones((len(moves), 1))
-
-    for step, (start, end) in enumerate(zip(starts, starts[1:])):
+    chains, places = expand(-(-np.diff(offsets) // block_words))
+    borders = np.append(offsets[chains] + places * block_words, offsets[-1])
+    peaks, moves = _row_maxima(scores)[:, None], np.exp(transitions)
+    potentials = np.exp(scores - peaks, dtype=np.float64)
+    before, entering, leaving = _block_messages(potentials, moves, borders, places)
+
+    blocks, alive, order = _in_step(borders[:-1], np.diff(borders))
+    starts, seats = offsets_of(alive).tolist(), np.empty_like(order)
+    seats[order] = np.arange(len(order))
+    potentials = potentials.take(order, 0)
+    forward, backward, scales = potentials.copy(), np.empty_like(potentials), np.ones((len(order), 1))
+    forward[: len(blocks)] *= entering[blocks]
+    backward[seats[borders[1:] - 1]] = leaving
+    ones, expected = np.ones((len(moves), 1)), np.zeros_like(moves)
+
+    for step, (start, end) in enumerate(pairwise(starts)):
         here = forward[start:end]
         if step:
             here *= forward[starts[step - 1] : starts[step - 1] + end - start].dot(moves)
         here /= np.dot(here, ones, scales[start:end])
     potentials /= scales
     for earlier, start, end in reversed(list(zip(starts, starts[1:], starts[2:]))):
-        here = potentials[start:end]
+        here, previous = potentials[start:end], slice(earlier, earlier + end - start)
         here *= backward[start:end]
-        np.dot(here, moves.T, backward[earlier : earlier + end - start])
+        np.dot(here, moves.T, backward[previous])
+        expected += forward[previous].T.dot(here)
 
-    later = np.flatnonzero(steps)
-    expected = moves * (forward[later - alive[steps[later] - 1]].T @ potentials[later])
-    beliefs = np.empty_like(forward)
-    beliefs[order] = forward * backward
-    return beliefs, expected, np.log(scales).sum() + peaks.sum()
+    expected += before[blocks].T @ (potentials[: len(blocks)] * backward[: len(blocks)])
+    forward *= backward
+    return forward.take(seats, 0), moves * expected, np.log(scales).sum() + peaks.sum()
+
+
+def _row_maxima(matrix: np.ndarray) -> np.ndarray:
+    """Column by column, since NumPy is slow to reduce many short rows."""
+    return reduce(np.maximum, matrix.T)
+
+
+def _in_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks from the longest down, how many of them reach each step, and their words step by step."""
+    blocks, alive = np.argsort(-lengths, kind="stable"), len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    steps, ranks = expand(alive)
+    return blocks, alive, starts[blocks].take(ranks) + steps
+
+
+def _block_messages(
+    potentials: np.ndarray, moves: np.ndarray, borders: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each block has to know of its chain, given its place in it.
+
+    That is the forward vector of the word before it, the weights with which its first word is entered, and the backward
+    vector of its last word. Each block of a cut chain is summed up as one matrix from its first label to its last.
+    """
+    shape, later = (len(places), len(moves)), np.flatnonzero(places)
+    before, entering, leaving = np.zeros(shape), np.ones(shape), np.ones(shape)
+    cut = np.union1d(later - 1, later)
+    blocks, alive, order = _in_step(borders[cut], np.diff(borders)[cut])
+    transfers, own = np.tile(np.eye(len(moves)), (len(cut), 1, 1)), potentials.take(order, 0)[:, None]
+    for step, (start, end) in enumerate(pairwise(offsets_of(alive).tolist())):
+        here = transfers[: end - start]
+        np.multiply(here.reshape(-1, len(moves)).dot(moves).reshape(here.shape) if step else here, own[start:end], here)
+        here /= np.einsum("bij->b", here)[:, None, None]
+
+    seats = np.zeros(len(places), np.int64)
+    seats[cut[blocks]] = np.arange(len(cut))
+    by_place = [later[places[later] == place] for place in range(1, places.max(initial=0) + 1)]
+    for now in by_place:
+        reached = np.einsum("bi,bij->bj", entering[now - 1], transfers[seats[now - 1]])
+        before[now] = reached / reached.sum(1, keepdims=True)
+        entering[now] = before[now] @ moves
+    for now in reversed(by_place):
+        ahead = np.einsum("bij,bj->bi", transfers[seats[now]], leaving[now]) @ moves.T
+        leaving[now - 1] = ahead / (ahead * before[now]).sum(1, keepdims=True)
+    return before, entering, leaving
 
 
 def fit_crf(
@@ -187,7 +239,7 @@ def fit_crf(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         parameters = point.reshape(units.shape) * units
         weights, transitions = parameters[: len(used)], parameters[len(used) :]
-        scores = (matrix @ weights)[sequences.ids]
+        scores = (matrix @ weights).take(sequences.ids, 0)
         beliefs, expected, log_partition = forward_backward(scores, transitions, sequences.offsets)
         loss = log_partition - (scores * truth).sum() - (transitions * seen).sum()
         errors = np.column_stack([np.bincount(sequences.ids, own, matrix.shape[0]) for own in (beliefs - truth).T])

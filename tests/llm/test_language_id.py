@@ -3,15 +3,18 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from coldtrail.llm.language_id import fit_languages, forward_backward
+from coldtrail.llm.language_id import HASHED_FEATURES, fit_languages, forward_backward
+from coldtrail.llm.words import Spellings
 from tests.llm.corpus import DOCS, SYLLABLES, odd_rows, prose, results
 
 LABELLED = f"{DOCS}, lang STRING"
 
 
-def test_forward_backward_equals_summing_over_all_labellings():
+@pytest.mark.parametrize("block_words", [1, 2, 3, 1024])
+def test_forward_backward_equals_summing_over_all_labellings(block_words):
     rng, offsets = np.random.default_rng(0), np.array([0, 2, 2, 7, 8, 11])
     scores, transitions = 3 * rng.standard_normal((11, 3)), rng.standard_normal((3, 3))
     beliefs, moves, log_partition = np.zeros((11, 3)), np.zeros((3, 3)), 0
@@ -22,8 +25,36 @@ def test_forward_backward_equals_summing_over_all_labellings():
         for path, share in zip(paths, weights / sum(weights)):
             beliefs[range(start, end), path] += share
             np.add.at(moves, (path[:-1], path[1:]), share)
-    for found, expected in zip(forward_backward(scores, transitions, offsets), (beliefs, moves, log_partition)):
-        assert np.allclose(found, expected)
+    found = forward_backward(scores, transitions, offsets, block_words)
+    assert all(map(np.allclose, found, (beliefs, moves, log_partition)))
+
+
+def test_blocks_change_nothing_in_long_chains_with_extreme_scores():
+    rng, offsets = np.random.default_rng(1), np.array([0, 5000, 5001, 7049, 7049, 8000])
+    scores, transitions = rng.standard_normal((8000, 4)) * rng.choice([0.1, 900], (8000, 1)), 20 * np.eye(4)
+    whole, in_blocks = (forward_backward(scores, transitions, offsets, size) for size in (8000, 1024))
+    assert all(map(np.allclose, in_blocks, whole))
+
+
+def word_scores(model, word):
+    """The sum of the weights of one word's features."""
+    alone = Spellings(pa.array([word]))
+    parts = [alone.wholes(), alone.ngrams(3), *map(alone.prefixes, range(1, 5)), *map(alone.suffixes, range(1, 5))]
+    columns = [int(code) % HASHED_FEATURES for _, codes in parts for code in codes]
+    listed = model.lexicons.listed[model.lexicons.words == alone.hashes().view(np.int64)].any(0)
+    return model.weights[[*columns, *(HASHED_FEATURES + np.flatnonzero(listed))]].sum(0, dtype=float)
+
+
+def test_short_texts_get_the_shares_of_all_their_labellings(frame, rng):
+    training = [(number, prose(rng, 8, lang), lang) for number, lang in enumerate([*SYLLABLES] * 5)]
+    model = fit_languages(frame(LABELLED, training), penalty=20)
+    texts = [" ".join(prose(rng, 1, rng.choice([*SYLLABLES])) for _ in range(1 + n % 5)) for n in range(30)]
+    for row in model.label(frame(DOCS, enumerate(texts))).collect():
+        scores = np.array([word_scores(model, word) for word in row.text.split()])
+        paths = np.array(list(itertools.product(range(3), repeat=len(scores))))
+        odds = np.exp(scores[range(len(scores)), paths].sum(1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        shares = [np.average((paths == label).mean(1), weights=odds) for label in range(3)]
+        assert row.language[:2] == (model.languages[np.argmax(shares)], pytest.approx(max(shares), abs=1e-5))
 
 
 def test_unseen_texts_get_their_language_and_switches_are_found(frame, documents, rng):
