@@ -10,18 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.display import sentence
-from coldtrail.functions.sql import named
+from coldtrail.functions.sql import named, total
 from coldtrail.operators.archiving import DEFAULT_OBJECT_BYTES, OBJECT_HEADER, object_limits
-from coldtrail.operators.folds import fold_in_order
+from coldtrail.operators.folds import fold_in_place
 from coldtrail.operators.gates import observe, verdicts
 from coldtrail.operators.manifest_edits import ENTRIES, ManifestRows
 from coldtrail.operators.object_checks import CHECKSUM_STATUS
-from coldtrail.plans.outputs import backup_texts, record_anchors, record_gates
+from coldtrail.plans.outputs import record_anchors, record_gates, store_texts
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.files import Files, PendingFile
-from coldtrail.sources.folder import Folder
+from coldtrail.sources.folder import Folder, spread
 from coldtrail.sources.manifests import BACKUP_PARTITION, ENTRY, KEY_PREFIX, SNAPSHOT_FILE
-from coldtrail.sources.object_format import READABLE, ObjectWriter, payload_pieces
+from coldtrail.sources.object_format import READABLE, ObjectWriter, contents_of, payload_pieces
 
 _MERGED_KEY = KEY_PREFIX + "%s/topics/%s/partition=%d/merged-%020d.bin.zst"
 _TIME_BOUNDS = {"min_ts": "min(timestamp_ms)", "max_ts": "max(timestamp_ms)"}
@@ -30,12 +30,12 @@ _TIME_BOUNDS = {"min_ts": "min(timestamp_ms)", "max_ts": "max(timestamp_ms)"}
 class _Merger:
     """Writes the payloads of stored objects into one new object, and hashes them as they were."""
 
-    def __init__(self, file: PendingFile, *header: int):
-        self._writer, self._digest = ObjectWriter(file, *header), hashlib.sha256()
+    def __init__(self, source: Files | None, file: PendingFile, *header: int):
+        self._source, self._writer, self._digest = source, ObjectWriter(file, *header), hashlib.sha256()
 
     def write(self, rows: pa.RecordBatch) -> None:
-        for content in rows["data"]:
-            for payload in payload_pieces(memoryview(content.as_buffer())):
+        for content in filter(None, contents_of(rows, self._source)):
+            for payload in payload_pieces(content):
                 self._writer.add_payload(payload)
                 self._digest.update(payload)
 
@@ -67,8 +67,12 @@ def plan_merges(archive: Archive, topic_catalog: DataFrame) -> DataFrame:
 
 
 def _write_merged(archive: Archive, sound: DataFrame, out: Folder) -> DataFrame:
-    """One manifest entry per merged object; computing them writes the objects. Only compressed bytes are shuffled."""
-    uri, merge = out.uri, [*BACKUP_PARTITION, "merged_start"]
+    """One manifest entry per merged object; computing them writes the objects.
+
+    Objects that are files are opened by the task that merges them, so only their keys are shuffled. Those that are rows
+    of a table travel compressed. One that has gone since the plan is left out, which fails the proof of the copy.
+    """
+    source_uri, uri, merge = archive.store.uri, out.uri, [*BACKUP_PARTITION, "merged_start"]
     entries = sound.groupBy(*merge, "topic").agg(
         *named(
             key=f"format_string('{_MERGED_KEY}', backup_id, topic, partition_no, merged_start)",
@@ -86,13 +90,14 @@ def _write_merged(archive: Archive, sound: DataFrame, out: Folder) -> DataFrame:
     entries = entries.select("*", *named(start_offset="merged_start"))
     headers = entries.select(*merge, "key", *OBJECT_HEADER)
     parts = sound.select(*merge, "object_key", "compressed_size", *named(part="start_offset")).join(headers, merge)
-    contents = archive.store.fetch(parts).select("key", "part", *OBJECT_HEADER, *named(data="content"))
+    parts = (parts if source_uri else archive.store.fetch(parts)).drop(*merge, "compressed_size")
+    dealt = spread(parts, "key", work_bytes=sound.selectExpr(total("actual_bytes")).first()[0])
 
     def open_object(key: str, *header: int) -> _Merger:
-        return _Merger(Files(uri).create(key), *header)
+        return _Merger(source_uri and Files(source_uri), Files(uri).create(key), *header)
 
     returns = f"{ObjectWriter.RESULT}, joined_sha256 STRING"
-    written = fold_in_order(contents, ["key"], ["part"], open_object, returns, ["key", *OBJECT_HEADER])
+    written = fold_in_place(dealt, ["key"], ["part"], open_object, returns, ["key", *OBJECT_HEADER], lambda rows: rows)
     written = written.select("key", "compressed_size", "sha256", "joined_sha256")
     return entries.join(written, "key").drop("merged_start", "topic")
 
@@ -108,9 +113,8 @@ def compact(archive: Archive, topic_catalog: DataFrame, out: Folder) -> DataFram
     plan = out.write("plan", plan_merges(archive, topic_catalog))
     merged = out.write("merged", _write_merged(archive, plan.where("sound"), out))
     carried = out.write("carried_over", plan.where("NOT sound").select(*ENTRY, "object_key", "checksum", "status"))
-    unchanged = archive.store.fetch(carried.select("object_key").distinct())
-    snapshots = backup_texts(archive.backups, "group_snapshot", SNAPSHOT_FILE)
-    out.store_absent(unchanged.unionByName(snapshots), "object_key").count()
+    unchanged = archive.store.copy(out, carried.select("object_key").distinct())
+    unchanged.union(store_texts(archive.backups, out, group_snapshot=SNAPSHOT_FILE)).count()
     manifests = ManifestRows.of(archive.backups).without_entries(plan.where("sound"))
     manifests = manifests.adding(ENTRIES, merged.drop("merged_objects", "joined_sha256"))
     receipts = out.write("manifests", manifests.write(out))

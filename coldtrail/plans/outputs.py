@@ -40,18 +40,15 @@ def record_anchors(folder: Folder, anchors: DataFrame) -> DataFrame:
     return folder.write("anchors", folder.store_absent(files, "file_key").select(*anchors.columns))
 
 
-def backup_texts(backups: DataFrame, column: str, name: str) -> DataFrame:
-    """A text column of the backups as ``object_key`` and ``content`` of each one's file with this name."""
-    present = backups.where(f"{column} IS NOT NULL")
-    return present.select(*named(object_key=backup_file(name), content=f"binary({column})"))
+def store_texts(backups: DataFrame, folder: Folder, **file_names: str) -> DataFrame:
+    """Receipts for text columns as each backup's files, unless null or there already; computing them writes them."""
+    files = ", ".join(f"{backup_file(name)}, binary({column})" for column, name in file_names.items())
+    texts = backups.selectExpr(f"stack({len(file_names)}, {files}) AS (object_key, content)")
+    return folder.store_absent(texts.where("content IS NOT NULL"), "object_key")
 
 
 def copy_archive(archive: Archive, folder: Folder) -> DataFrame:
     """Receipts for a file copy of an archive's objects, manifests and snapshots; computing them makes it."""
     with_manifest = archive.backups.where("manifest IS NOT NULL")
-    files = (
-        archive.store.contents()
-        .unionByName(backup_texts(with_manifest, "manifest", MANIFEST_FILE))
-        .unionByName(backup_texts(with_manifest, "group_snapshot", SNAPSHOT_FILE))
-    )
-    return folder.store_absent(files, "object_key")
+    texts = store_texts(with_manifest, folder, manifest=MANIFEST_FILE, group_snapshot=SNAPSHOT_FILE)
+    return archive.store.copy(folder).unionByName(texts)

@@ -11,7 +11,7 @@ from coldtrail.functions.sql import named, total
 from coldtrail.operators import locks
 from coldtrail.operators.gates import verdicts
 from coldtrail.operators.object_checks import checksums
-from coldtrail.plans.outputs import backup_texts, copy_archive, record_gates
+from coldtrail.plans.outputs import copy_archive, record_gates, store_texts
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.folder import Folder
 from coldtrail.sources.manifests import ANCHOR_FILE, MANIFEST_FILE, SNAPSHOT_FILE, backup_file, is_anchored
@@ -68,8 +68,8 @@ def _prove(decisions: DataFrame, sealed: Folder, count_records: bool) -> DataFra
 
 def adopt(bucket: Archive, sealed: Folder) -> None:
     """Put what was sealed elsewhere into the sealed folder as it is, with its anchors, unless it is there already."""
-    anchors = backup_texts(bucket.backups.where("manifest IS NOT NULL"), "anchor_sha256", ANCHOR_FILE)
-    copy_archive(bucket, sealed).union(sealed.store_absent(anchors, "object_key")).count()
+    anchors = store_texts(bucket.backups.where("manifest IS NOT NULL"), sealed, anchor_sha256=ANCHOR_FILE)
+    copy_archive(bucket, sealed).union(anchors).count()
 
 
 def seal(
@@ -85,14 +85,9 @@ def seal(
     copied = decisions.where("action = 'copied'")
     backups = working.backups.join(copied, "backup_id", "left_semi")
     wanted = states.where("absent").join(copied, "backup_id", "left_semi")
-    contents = (
-        working.store.fetch(wanted.select("object_key", *named(compressed_size="actual_bytes")).distinct())
-        .drop("compressed_size")
-        .unionByName(backup_texts(backups, "group_snapshot", SNAPSHOT_FILE))
-        .unionByName(backup_texts(backups, "anchor_sha256", ANCHOR_FILE))
-    )
-    for files in (contents, backup_texts(backups, "manifest", MANIFEST_FILE)):
-        sealed.store_absent(files, "object_key").count()
+    objects = working.store.copy(sealed, wanted.select("object_key", *named(compressed_size="actual_bytes")).distinct())
+    objects.union(store_texts(backups, sealed, group_snapshot=SNAPSHOT_FILE, anchor_sha256=ANCHOR_FILE)).count()
+    store_texts(backups, sealed, manifest=MANIFEST_FILE).count()
     with Versions(receipts).publish() as version:
         return version.write("receipts", _prove(decisions, sealed, count_records))
 

@@ -34,12 +34,12 @@ _MAX_OBJECT_BYTES = 2 << 30
 
 
 class ObjectStore(Protocol):
+    #: The folder in which tasks can open objects by key, if they are files.
+    uri: str | None
+
     def inventory(self) -> DataFrame:
         """``object_key`` and ``stored_bytes`` of everything in the store."""
 
-    def contents(self) -> DataFrame:
-        """``object_key`` and ``content`` of everything in the store."""
-
     def everything(self) -> DataFrame:
         """The :meth:`inventory` with manifests and the like, and each one's ``lock_mode`` as far as the store tells."""
 
@@ -52,6 +52,12 @@ class ObjectStore(Protocol):
     def fingerprint(self, rows: DataFrame) -> DataFrame:
         """All rows, with their object's ``actual_bytes`` and ``actual_sha256``; null if it is missing."""
 
+    def copy(self, target: Folder, rows: DataFrame | None = None) -> DataFrame:
+        """Per object found for ``rows`` (default: all), its ``object_key`` and whether its copy was ``created``.
+
+        Rows must have distinct keys. Computing the result makes the copies; a file that exists is never touched.
+        """
+
     def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
         """The frames of each row's object, as :func:`decode_objects` gives them, with the columns to ``keep``."""
 
@@ -59,6 +65,8 @@ class ObjectStore(Protocol):
 class ObjectTable:
     """Objects that are rows of a table with ``object_key``, ``content`` and ``lock_mode``."""
 
+    uri = None
+
     def __init__(self, objects: DataFrame):
         self.objects = objects
 
@@ -94,15 +102,19 @@ class ObjectTable:
         # Hashing before the join keeps the content out of the shuffle.
         return rows.join(self.objects.select("object_key", *named(**_FINGERPRINT)), "object_key", "left")
 
+    def copy(self, target: Folder, rows: DataFrame | None = None) -> DataFrame:
+        contents = self.contents() if rows is None else self.fetch(rows.select("object_key"))
+        return target.store_absent(contents, "object_key")
+
     def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
         return decode_objects(self.fetch(rows.select("object_key", *keep)), columns, keep_frameless)
 
 
 class ObjectFolder:
-    """Objects that are files. Tasks open them by key, so nothing is listed and no content is shuffled."""
+    """Objects that are files. Tasks open them by key, and decode, hash or copy them block by block."""
 
     def __init__(self, folder: Folder):
-        self.folder = folder
+        self.folder, self.uri = folder, folder.uri
 
     def files(self) -> DataFrame:
         found = (self.folder / KEY_PREFIX.rstrip("/")).list_files(_LEVELS_TO_PARTITION_FOLDERS)
@@ -111,9 +123,6 @@ class ObjectFolder:
     def inventory(self) -> DataFrame:
         return self.files().where(f"substring_index(object_key, '/', -1) NOT IN ({listed(_BACKUP_FILES.values())})")
 
-    def contents(self) -> DataFrame:
-        return self.fetch(self.inventory().select("object_key"))
-
     def everything(self) -> DataFrame:
         return self.files().select("*", *named(lock_mode="string(NULL)"))
 
@@ -122,17 +131,20 @@ class ObjectFolder:
         return self.folder.spark.range(0).selectExpr("string(id) AS object_key")
 
     def fetch(self, rows: DataFrame) -> DataFrame:
-        return self._with_content(rows).where("content IS NOT NULL")
+        found = self.folder.with_content(rows, "object_key", work_bytes=_claimed_bytes(rows))
+        return found.where("content IS NOT NULL")
 
     def fingerprint(self, rows: DataFrame) -> DataFrame:
-        return self._with_content(rows).select(*rows.columns, *named(**_FINGERPRINT))
+        return self.folder.with_fingerprint(rows, "object_key", _claimed_bytes(rows))
+
+    def copy(self, target: Folder, rows: DataFrame | None = None) -> DataFrame:
+        if rows is None:
+            rows = materialize(self.inventory()).withColumnRenamed("stored_bytes", "compressed_size")
+        return target.copy_absent(self.folder, rows.select("object_key"), "object_key", _claimed_bytes(rows))
 
     def decode(self, rows: DataFrame, keep: Sequence[str], columns: Sequence[str], keep_frameless: bool) -> DataFrame:
         dealt = spread(rows.select("object_key", *keep), work_bytes=_claimed_bytes(rows))
-        return decode_objects(dealt, columns, keep_frameless, self.folder.uri)
-
-    def _with_content(self, rows: DataFrame) -> DataFrame:
-        return self.folder.with_content(rows, "object_key", work_bytes=_claimed_bytes(rows))
+        return decode_objects(dealt, columns, keep_frameless, self.uri)
 
 
 def _claimed_bytes(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Single files on shared storage, addressed by key. Safe to use inside tasks."""
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -94,6 +95,27 @@ class Files:
         with self._filesystem.open_input_stream(self._path(key), compression=None) as stream:
             yield from iter(lambda: stream.read(_BLOCK_BYTES), b"")
 
+    def fingerprint(self, key: str) -> tuple[int, str] | None:
+        """The file's size and SHA-256 from one read in bounded memory, or ``None`` if there is no such file."""
+        if self.size(key) is None:
+            return None
+        size, digest = 0, hashlib.sha256()
+        for block in self.blocks(key):
+            size += len(block)
+            digest.update(block)
+        return size, digest.hexdigest()
+
+    def copy_absent(self, source: "Files", key: str) -> bool | None:
+        """Copy a file block by block unless it is here already, and tell whether it was made. ``None``: no source."""
+        if source.size(key) is None:
+            return None
+        if absent := self.size(key) is None:
+            file = self.create(key)
+            for block in source.blocks(key):
+                file.write(block)
+            file.commit()
+        return absent
+
     def create(self, key: str) -> PendingFile:
         return PendingFile(self._filesystem, self._path(key))
 

@@ -2,18 +2,20 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, BooleanType, DataType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from coldtrail.sources.files import Files
 
 TASK_BYTES = 64 << 20
 _BATCH_BYTES = 32 << 20
-_ARROW_TYPES = {BinaryType(): pa.binary(), BooleanType(): pa.bool_(), LongType(): pa.int64()}
+_FINGERPRINT = StructType([StructField("actual_bytes", LongType()), StructField("actual_sha256", StringType())])
 _LISTING = pa.schema([("file_path", pa.string()), ("size_bytes", pa.int64())])
 _LISTING_DDL = "file_path STRING, size_bytes BIGINT"
 
@@ -29,6 +31,11 @@ def spread(rows: DataFrame, *columns: str, work_bytes: int = 0) -> DataFrame:
     return rows.repartition(tasks, *columns)
 
 
+@lru_cache(maxsize=1)
+def _opened(uri: str) -> Files:
+    return Files(uri)
+
+
 def _file_step(uri: str, inputs: list[str], output: str, kind: pa.DataType, act: Callable[..., Any]) -> BatchStep:
     """Call ``act(files, *inputs)`` for each row and put the answer in place of any content, in bounded batches."""
 
@@ -141,6 +148,21 @@ class Folder:
         """Add the ``stored_bytes`` of the file that column ``key`` names; null if it is missing."""
         return self._each_file(spread(rows, key), [key], "stored_bytes", LongType(), Files.size)
 
+    def with_fingerprint(self, rows: DataFrame, key: str, work_bytes: int = 0) -> DataFrame:
+        """Add the ``actual_bytes`` and ``actual_sha256`` of the file that column ``key`` names; null if missing."""
+        found = self._each_file(spread(rows, work_bytes=work_bytes), [key], "_found", _FINGERPRINT, Files.fingerprint)
+        return found.select(*rows.columns, "_found.*")
+
+    def copy_absent(self, source: "Folder", rows: DataFrame, key: str, work_bytes: int = 0) -> DataFrame:
+        """:meth:`store_absent` for files of any size that lie in ``source``. Rows whose file it lacks are left out."""
+        source_uri = source.uri
+
+        def copy(files: Files, name: str) -> bool | None:
+            return files.copy_absent(_opened(source_uri), name)
+
+        copied = self._each_file(spread(rows, work_bytes=work_bytes), [key], "created", BooleanType(), copy)
+        return copied.where("created IS NOT NULL")
+
     def store_absent(self, rows: DataFrame, key: str) -> DataFrame:
         """Write each row's ``content`` unless its file exists, and tell in ``created`` whether it did.
 
@@ -163,5 +185,5 @@ class Folder:
         self, rows: DataFrame, inputs: list[str], output: str, kind: DataType, act: Callable[..., Any]
     ) -> DataFrame:
         kept = [field for field in rows.schema if field.name != "content"]
-        step = _file_step(self.uri, inputs, output, _ARROW_TYPES[kind], act)
+        step = _file_step(self.uri, inputs, output, to_arrow_type(kind), act)
         return rows.mapInArrow(step, StructType([*kept, StructField(output, kind)]))

@@ -388,6 +388,13 @@ def decode_contents(
             yield pa.record_batch([*(fact.filter(frameless) for fact in facts), *fields], names)
 
 
+def contents_of(rows: pa.RecordBatch, files: Files | None) -> Iterator[Content | None]:
+    """Each row's object, one at a time: the file that its ``object_key`` names or, without files, its ``content``."""
+    if files:
+        return (key and files.view(key) for key in rows["object_key"].to_pylist())
+    return (memoryview(cell.as_buffer()) if cell.is_valid else None for cell in rows["content"])
+
+
 def decode_objects(
     objects: DataFrame, columns: Sequence[str], keep_frameless: bool = False, uri: str | None = None
 ) -> DataFrame:
@@ -402,11 +409,7 @@ def decode_objects(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = uri and Files(uri)
         for batch in batches:
-            if files:
-                contents = (key and files.view(key) for key in batch["object_key"].to_pylist())
-            else:
-                contents = (memoryview(cell.as_buffer()) if cell.is_valid else None for cell in batch["content"])
-            yield from decode_contents(batch.select(kept.names), contents, columns, keep_frameless)
+            yield from decode_contents(batch.select(kept.names), contents_of(batch, files), columns, keep_frameless)
 
     object_columns, frame_columns = _column_types(columns)
     added = from_arrow_schema(pa.schema(object_columns | frame_columns))
