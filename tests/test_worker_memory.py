@@ -4,9 +4,11 @@ import tracemalloc
 
 import pyarrow as pa
 
+from coldtrail.queries.backups import snapshot_backup
 from coldtrail.sources import object_format
-from tests.building import record
+from tests.building import log_row, record
 from tests.model.formats import frame, pack, wrap
+from tests.plans import executed_plans, operators
 
 
 def decoded(contents, columns):
@@ -33,3 +35,14 @@ def test_an_object_of_many_batches_is_never_held_whole(monkeypatch):
     assert frames == len(held) and peak < len(content) / 4
     spoiled_at_the_end = wrap(b"".join(map(frame, held))[:-2] + b"\x01\x00", codec=0)
     assert not list(decoded([memoryview(spoiled_at_the_end)], columns))
+
+
+def test_manifests_and_their_anchors_do_not_take_two_workers_per_task(spark, data_dir, out):
+    tables = data_dir(
+        log_records=[log_row("t", record(0))], topic_catalog=[("t", 1)], partition_marks=[("t", 0, "baseline", 0, 1)]
+    )
+    with executed_plans(spark) as plans:
+        snapshot_backup(spark, tables, out.uri)
+    steps = [{frozenset(columns) for columns, _ in operators([plan], "MapInArrow")} for plan in plans]
+    (anchoring,) = [inputs for inputs in steps if any({"file_key", "content"} <= columns for columns in inputs)]
+    assert len(anchoring) == 1
