@@ -5,7 +5,7 @@ import tracemalloc
 import pyarrow as pa
 
 from coldtrail.queries.backups import snapshot_backup
-from coldtrail.sources import object_format
+from coldtrail.sources import folder, object_format
 from tests.building import log_row, record
 from tests.model.formats import frame, pack, wrap
 from tests.plans import executed_plans, operators
@@ -46,3 +46,17 @@ def test_manifests_and_their_anchors_do_not_take_two_workers_per_task(spark, dat
     steps = [{frozenset(columns) for columns, _ in operators([plan], "MapInArrow")} for plan in plans]
     (anchoring,) = [inputs for inputs in steps if any({"file_key", "content"} <= columns for columns in inputs)]
     assert len(anchoring) == 1
+
+
+def test_a_large_object_file_is_read_block_by_block(out):
+    content = bytes(range(256)) * (1 << 16)
+    out.files.write("object", content)
+    ending, peak = with_peak(lambda: bytes(out.files.view("object")[-8:]))
+    assert ending == content[-8:] and peak < len(content) / 8
+
+
+def test_manifests_are_passed_on_a_few_at_a_time(out):
+    out.files.write("manifest", bytes(1 << 20))
+    read = folder._file_step(out.uri, ["key"], "text", pa.binary(), folder.Files.read)
+    sizes = [len(batch) for batch in read(iter([pa.record_batch({"key": ["manifest"] * 20})]))]
+    assert sum(sizes) == 20 and max(sizes) <= 4
