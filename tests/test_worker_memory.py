@@ -3,13 +3,19 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from coldtrail.queries.backups import snapshot_backup
 from coldtrail.sources import folder, object_format
+from coldtrail.sources.archive import RECORD_COLUMNS
 from tests.building import log_row, record
-from tests.model.formats import frame, pack, wrap
+from tests.model.formats import frame, pack, with_bookkeeping, wrap
 from tests.plans import executed_plans, operators
 
+READS = {
+    "whole records": ["status", *RECORD_COLUMNS],
+}
+
 
 def decoded(contents, columns):
     owners = pa.record_batch({"partition_no": [0] * len(contents)})
@@ -60,3 +66,10 @@ def test_manifests_are_passed_on_a_few_at_a_time(out):
     read = folder._file_step(out.uri, ["key"], "text", pa.binary(), folder.Files.read)
     sizes = [len(batch) for batch in read(iter([pa.record_batch({"key": ["manifest"] * 20})]))]
     assert sum(sizes) == 20 and max(sizes) <= 4
+
+
+@pytest.mark.parametrize("read", READS)
+def test_many_small_objects_are_decoded_a_few_at_a_time(read):
+    content = memoryview(pack([with_bookkeeping(record(offset, value=bytes(100))) for offset in range(50)]))
+    frames, peak = with_peak(lambda: sum(map(len, decoded([content] * 2500, READS[read]))))
+    assert frames == 125_000 and peak < 32 << 20
