@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from coldtrail.operators.hazards import HAZARD_COLUMNS
 from coldtrail.operators.object_checks import HEADER_COLUMNS
 from coldtrail.queries.backups import snapshot_backup
 from coldtrail.sources import folder, object_format
@@ -16,6 +17,7 @@ from tests.plans import executed_plans, operators
 READS = {
     "whole records": ["status", *RECORD_COLUMNS],
     "framing": ["status", *HEADER_COLUMNS, "frame_no", "record_offset", "previous_offset", "timestamp_ms", "headers"],
+    "hazards": HAZARD_COLUMNS,
 }
 
 
