@@ -18,6 +18,7 @@ READS = {
     "whole records": ["status", *RECORD_COLUMNS],
     "framing": ["status", *HEADER_COLUMNS, "frame_no", "record_offset", "previous_offset", "timestamp_ms", "headers"],
     "hazards": HAZARD_COLUMNS,
+    "days": ["timestamp_ms"],
 }
 
 
