@@ -78,3 +78,9 @@ def test_many_small_objects_are_decoded_a_few_at_a_time(read):
     content = memoryview(pack([with_bookkeeping(record(offset, value=bytes(100))) for offset in range(50)]))
     frames, peak = with_peak(lambda: sum(map(len, decoded([content] * 2500, READS[read]))))
     assert frames == 125_000 and peak < 32 << 20
+
+
+def test_wide_records_leave_the_worker_in_small_batches():
+    content = memoryview(pack([record(offset, value=bytes(2000)) for offset in range(100)]))
+    batches = [(len(batch), batch.nbytes) for batch in decoded([content] * 100, READS["whole records"])]
+    assert sum(rows for rows, _ in batches) == 10_000 and max(size for _, size in batches) < 4 << 20
