@@ -40,21 +40,24 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], offset: str, prefer
     """
     block_bits, lane_bits = BLOCK_BITS, LANE_BITS
 
-    def places(rows: pd.DataFrame) -> np.ndarray:
-        """Offsets without the bits that name their lane, so that a lane's blocks follow each other."""
-        offsets = rows[offset].to_numpy()
-        return offsets >> (block_bits + lane_bits) << block_bits | offsets % (1 << block_bits)
+    def firsts(rows: pd.DataFrame, borders: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
+        """Each new offset's row, and its place: the offset without its lane's bits, so that blocks follow each other.
 
-    def firsts(rows: pd.DataFrame) -> pd.DataFrame:
-        return (rows.sort_values(prefer) if prefer else rows).drop_duplicates(offset)
+        Every partition has lanes of its own, mostly with few rows, so rows are picked in NumPy and taken only once.
+        """
+        order = np.argsort(rows[prefer].to_numpy(), kind="stable") if prefer else np.arange(len(rows))
+        offsets, at = np.unique(rows[offset].to_numpy()[order], return_index=True)
+        places = offsets >> (block_bits + lane_bits) << block_bits | offsets % (1 << block_bits)
+        new = np.searchsorted(borders, places, "right") % 2 == 0
+        return rows if new.sum() == len(rows) else rows.take(order[at[new]]), places[new]
 
     def unseen(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         # Where ranges begin and end, in turn. Ends that meet cancel out.
         borders = np.cumsum(np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", "<i8"))
-        outside = (part[np.searchsorted(borders, places(part), "right") % 2 == 0] for part in parts)
-        fresh = firsts(pd.concat(map(firsts, outside)))
+        found = [firsts(part, borders) for part in parts]
+        fresh, places = found[0] if len(found) == 1 else firsts(pd.concat(rows for rows, _ in found), borders)
         if len(fresh):
-            borders = np.setxor1d(borders, np.setxor1d(places(fresh), places(fresh) + 1))
+            borders = np.setxor1d(borders, np.setxor1d(places, places + 1, assume_unique=True), assume_unique=True)
             state.update((zlib.compress(np.diff(borders, prepend=0).astype("<i8").tobytes()),))
             yield fresh
 

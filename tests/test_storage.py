@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from coldtrail import workspace
+from coldtrail.operators.folds import write_text_files
 from coldtrail.queries.source import bounded_log_scan, broker_segment_inventory
 from coldtrail.sources import kafka, versions
 from coldtrail.sources.folder import TASK_BYTES, spread
@@ -31,6 +32,12 @@ def test_an_unfinished_file_is_invisible(out):
     assert out.names() == [] and out.files.read("half") is None
 
 
+def test_many_small_text_files_are_shared_among_the_tasks(spark, out):
+    receipts = write_text_files(spark.range(40), out, "string(id)", [], "string(id * 2)")
+    assert len({row[0] for row in receipts.selectExpr("spark_partition_id()").collect()}) > 1
+    assert [out.files.read(str(number)) for number in range(40)] == [b"%d\n" % (2 * number) for number in range(40)]
+
+
 def test_only_files_that_were_created_can_be_taken_back(frame, out):
     out.files.write("old", b"kept")
     stored = workspace.materialize(
