@@ -1,5 +1,6 @@
 """What a Python worker holds at once. All objects and files here, the damaged ones too, are made up for the test."""
 
+import random
 import tracemalloc
 
 import pyarrow as pa
@@ -7,10 +8,12 @@ import pytest
 
 from coldtrail.operators.hazards import HAZARD_COLUMNS
 from coldtrail.operators.object_checks import HEADER_COLUMNS
+from coldtrail.queries.archives import object_decode_check
 from coldtrail.queries.backups import snapshot_backup
 from coldtrail.sources import folder, object_format
 from coldtrail.sources.archive import RECORD_COLUMNS
-from tests.building import log_row, record
+from coldtrail.workspace import scratch_scope
+from tests.building import backup_of, log_row, record
 from tests.model.formats import frame, pack, with_bookkeeping, wrap
 from tests.plans import executed_plans, operators
 
@@ -20,6 +23,8 @@ READS = {
     "hazards": HAZARD_COLUMNS,
     "days": ["timestamp_ms"],
 }
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+OBJECTS, OBJECT_BYTES, DAY_MS = 120, 100_000, 86_400_000
 
 
 def decoded(contents, columns):
@@ -84,3 +89,40 @@ def test_wide_records_leave_the_worker_in_small_batches():
     content = memoryview(pack([record(offset, value=bytes(2000)) for offset in range(100)]))
     batches = [(len(batch), batch.nbytes) for batch in decoded([content] * 100, READS["whole records"])]
     assert sum(rows for rows, _ in batches) == 10_000 and max(size for _, size in batches) < 4 << 20
+
+
+@pytest.fixture
+def bulky_archive(data_dir):
+    """Objects that do not compress. Each holds three records, of which the second is a day late."""
+    noise, times = random.Random(0).randbytes(OBJECT_BYTES), (DAY_MS, 0, DAY_MS)
+    objects = [[record(3 * n + at, ts, value=noise) for at, ts in enumerate(times)] for n in range(OBJECTS)]
+    return data_dir(**backup_of("t", objects))
+
+
+@pytest.fixture
+def largest_batch(monkeypatch, tmp_path):
+    """A function for the most bytes that Spark has handed to the decoder at once."""
+    noted, contents_of = tmp_path / "batch sizes", object_format.contents_of
+
+    def noting(rows, files):
+        with noted.open("a") as sizes:
+            sizes.write(f"{rows.nbytes}\n")
+        return contents_of(rows, files)
+
+    monkeypatch.setattr(object_format, "contents_of", noting)
+    return lambda: max(map(int, noted.read_text().split()))
+
+
+def test_objects_to_check_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
+    checked = object_decode_check(spark, bulky_archive).select("status", "records", "header_matches").collect()
+    assert checked == [("readable", 3, True)] * OBJECTS and largest_batch() < 3 << 20
+
+
+def test_small_batches_end_with_the_scope_and_yield_to_the_session(spark, bulky_archive, largest_batch, setting):
+    with scratch_scope():
+        object_decode_check(spark, bulky_archive)
+    assert largest_batch() < 3 << 20 and spark.conf.get(BATCH_SETTING, None) is None
+    with setting(BATCH_SETTING, "5m"):
+        with scratch_scope():
+            object_decode_check(spark, bulky_archive)
+        assert 4 << 20 < largest_batch() < 6 << 20 and spark.conf.get(BATCH_SETTING) == "5m"
