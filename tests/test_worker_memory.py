@@ -8,7 +8,7 @@ import pytest
 
 from coldtrail.operators.hazards import HAZARD_COLUMNS
 from coldtrail.operators.object_checks import HEADER_COLUMNS
-from coldtrail.queries.archives import object_decode_check
+from coldtrail.queries.archives import object_decode_check, time_window_hazards
 from coldtrail.queries.backups import snapshot_backup
 from coldtrail.sources import folder, object_format
 from coldtrail.sources.archive import RECORD_COLUMNS
@@ -126,3 +126,8 @@ def test_small_batches_end_with_the_scope_and_yield_to_the_session(spark, bulky_
         with scratch_scope():
             object_decode_check(spark, bulky_archive)
         assert 4 << 20 < largest_batch() < 6 << 20 and spark.conf.get(BATCH_SETTING) == "5m"
+
+
+def test_objects_to_search_for_hazards_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
+    found = time_window_hazards(spark, bulky_archive).select("record_offset", "side").collect()
+    assert sorted(found) == [(3 * n + 1, "before") for n in range(OBJECTS)] and largest_batch() < 3 << 20
