@@ -10,6 +10,7 @@ from coldtrail.operators.hazards import HAZARD_COLUMNS
 from coldtrail.operators.object_checks import HEADER_COLUMNS
 from coldtrail.queries.archives import object_decode_check, time_window_hazards
 from coldtrail.queries.backups import snapshot_backup
+from coldtrail.queries.evidence import fault_drill
 from coldtrail.sources import folder, object_format
 from coldtrail.sources.archive import RECORD_COLUMNS
 from coldtrail.workspace import scratch_scope
@@ -131,3 +132,8 @@ def test_small_batches_end_with_the_scope_and_yield_to_the_session(spark, bulky_
 def test_objects_to_search_for_hazards_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
     found = time_window_hazards(spark, bulky_archive).select("record_offset", "side").collect()
     assert sorted(found) == [(3 * n + 1, "before") for n in range(OBJECTS)] and largest_batch() < 3 << 20
+
+
+def test_objects_of_a_fault_drill_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
+    window = fault_drill(spark, bulky_archive).where("scenario = 'unpadded_window'").first()
+    assert (window.violations_before, window.violations_after) == (0, OBJECTS) and largest_batch() < 3 << 20
