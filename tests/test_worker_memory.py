@@ -11,6 +11,7 @@ from coldtrail.operators.object_checks import HEADER_COLUMNS
 from coldtrail.queries.archives import object_decode_check, time_window_hazards
 from coldtrail.queries.backups import snapshot_backup
 from coldtrail.queries.evidence import fault_drill
+from coldtrail.queries.restores import live_cluster_restore
 from coldtrail.sources import folder, object_format
 from coldtrail.sources.archive import RECORD_COLUMNS
 from coldtrail.workspace import scratch_scope
@@ -137,3 +138,8 @@ def test_objects_to_search_for_hazards_reach_a_worker_in_small_batches(spark, bu
 def test_objects_of_a_fault_drill_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
     window = fault_drill(spark, bulky_archive).where("scenario = 'unpadded_window'").first()
     assert (window.violations_before, window.violations_after) == (0, OBJECTS) and largest_batch() < 3 << 20
+
+
+def test_objects_to_replay_reach_a_worker_in_small_batches(spark, bulky_archive, largest_batch):
+    (schedule,) = live_cluster_restore(spark, bulky_archive).collect()
+    assert (schedule.records, schedule.skipped_objects) == (3 * OBJECTS, 0) and largest_batch() < 3 << 20
